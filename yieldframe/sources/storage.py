@@ -1,0 +1,98 @@
+"""Folders on whichever file system the cluster uses, and the shared working folder."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SUCCESS_MARKER = "_SUCCESS"
+
+
+def _locate(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def is_finished(spark: SparkSession, table: str) -> bool:
+    """Whether the write of a table ran to its end."""
+    return exists(spark, f"{table}/{SUCCESS_MARKER}")
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if it does not exist."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+
+def signature(spark: SparkSession, path: str) -> list[int]:
+    """Size, number of files and time of change: enough to notice that an input was replaced."""
+    system, location = _locate(spark, path)
+    content = system.getContentSummary(location)
+    return [content.getLength(), content.getFileCount(), system.getFileStatus(location).getModificationTime()]
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None without one."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return None
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode(errors="replace")
+    finally:
+        stream.close()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write or replace a small text file."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
+
+    Only a local session may leave the setting out. It gets a new temporary folder, which is
+    removed when the session's JVM ends.
+    """
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None)
+    current = context.getCheckpointDir()
+    if configured:
+        system, location = _locate(spark, configured)
+        if not (current or "").startswith(system.makeQualified(location).toString() + "/"):
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if context.master.partition("[")[0] != "local":
+            raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+        temporary = "file://" + tempfile.mkdtemp(prefix="yieldframe-")
+        system, location = _locate(spark, temporary)
+        system.deleteOnExit(location)
+        context.setCheckpointDir(temporary)
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder, for outputs that the caller gave no place."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute a table once, into the shared folder, where it outlives lost executors."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
