@@ -6,16 +6,14 @@ They run as Arrow UDFs on whole batches, over tables with a row per model or ter
 from __future__ import annotations
 
 import math
-import sys
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Tasks carry this module's code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from yieldframe.functions.linalg import batch_udf
 
 
 def _log_gamma(values: np.ndarray) -> np.ndarray:
@@ -66,13 +64,12 @@ def t_critical_values(df: np.ndarray, level: float) -> np.ndarray:
     return np.where(distinct > 0, np.tan(high), np.nan)[position]
 
 
-def _elementwise(function, *arguments: str) -> Column:
-    def apply(*columns):
+def _elementwise(function: Callable[..., np.ndarray], *arguments: str) -> Column:
+    def distribution(*columns):
         values = function(*(column.to_numpy(zero_copy_only=False) for column in columns))
         return pa.array(values, mask=np.isnan(values))
 
-    udf = F.arrow_udf(apply, "double", F.ArrowUDFType.SCALAR)
-    return udf(*(F.expr(f"double({argument})") for argument in arguments))
+    return batch_udf(distribution, "DOUBLE")(*(F.expr(f"double({argument})") for argument in arguments))
 
 
 def f_upper_tail(f: str, df_model: str, df_resid: str) -> Column:

@@ -30,7 +30,12 @@ def batch_udf(function: Callable[..., pa.Array], returns: str) -> Callable[...,
     """
     for module in (__name__, function.__module__):
         cloudpickle.register_pickle_by_value(sys.modules[module])
-    return F.arrow_udf(function, returns, F.ArrowUDFType.SCALAR).asNondeterministic()
+
+    def apply(*columns: pa.Array) -> pa.Array:
+        return function(*columns)
+
+    apply.__name__ = function.__name__
+    return F.arrow_udf(apply, returns).asNondeterministic()
 
 
 def to_stack(lists: pa.Array, width: int) -> np.ndarray:
