@@ -23,13 +23,15 @@ MOMENT_TOLERANCE = 1e-9
 NOISE = 1e-22
 
 
-def batch_udf(function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
-    """An Arrow UDF that carries its code along, so executors need not have this package installed.
+def ship_with_tasks(module: str) -> None:
+    """Have tasks carry the code they use from a module, so executors need not have this package installed."""
+    for name in (__name__, module):
+        cloudpickle.register_pickle_by_value(sys.modules[name])
 
-    It is marked non-deterministic only to keep Spark from running it again for a later filter.
-    """
-    for module in (__name__, function.__module__):
-        cloudpickle.register_pickle_by_value(sys.modules[module])
+
+def batch_udf(function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
+    """An Arrow UDF. It is marked non-deterministic only to keep Spark from running it again for a filter."""
+    ship_with_tasks(function.__module__)
 
     def apply(*columns: pa.Array) -> pa.Array:
         return function(*columns)
@@ -47,9 +49,15 @@ def to_stack(lists: pa.Array, width: int) -> np.ndarray:
     return stack
 
 
-def to_vectors(lists: pa.Array, width: int) -> np.ndarray:
-    """Arrays of ``width`` numbers as the rows of one matrix."""
-    return lists.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+def to_vectors(lists: pa.Array) -> np.ndarray:
+    """Arrays of equal length as the rows of one matrix."""
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
+
+
+def to_moments(mean: pa.Array, covariance: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The means of a batch of summaries as a matrix, and their covariances as a stack."""
+    means = to_vectors(mean)
+    return means, to_vectors(covariance).reshape(*means.shape, -1)
 
 
 def to_lists(stack: np.ndarray, keep: np.ndarray | None = None) -> pa.Array:

@@ -51,8 +51,13 @@ def decimal_number(text: str) -> Column:
 
 
 def published_number(text: str) -> Column:
-    """A figure as surveys print it: '91,300' is 91300, and codes such as '(D)' are null."""
-    return decimal_number(f"replace({text}, ',')")
+    """A figure as surveys print it: '91,300' is 91300, and codes such as '(D)' are null.
+
+    Most figures are percentages of one or two digits, which are read without a regular expression.
+    """
+    short = f"CASE WHEN octet_length({text}) IN (1, 2) THEN try_cast({text} AS INT) END"
+    without_commas = f"replace({text}, ',')"
+    return F.expr(f"coalesce({short}, {_decimal(without_commas)})")
 
 
 def year_key(text: str) -> Column:
@@ -67,8 +72,13 @@ def state_key(text: str) -> Column:
 
 
 def week_number(period: str) -> Column:
-    """The first run of digits in a period such as 'WEEK #031 (REV 2)', if it fits an integer."""
-    return F.expr(f"try_cast(regexp_extract({period}, '[0-9]+', 0) AS INT)")
+    """The first run of digits in a period such as 'WEEK #031 (REV 2)', if it fits an integer.
+
+    The usual spelling, 'WEEK #31', is read without a regular expression.
+    """
+    usual = f"octet_length({period}) = 8 AND {period} >= 'WEEK #0' AND {period} < 'WEEK #9'"
+    first_digits = f"try_cast(regexp_extract({period}, '[0-9]+', 0) AS INT)"
+    return F.expr(f"coalesce(CASE WHEN {usual} THEN try_cast(substr({period}, 7) AS INT) END, {first_digits})")
 
 
 def without_marker(text: str, marker: str, usual: tuple[str, ...] = ()) -> Column:

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-import json
+import hashlib
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from itertools import takewhile
+from itertools import dropwhile
 from typing import Any, NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-from yieldframe.sources.storage import is_finished, read_note, write_note
+from yieldframe.sources.storage import exists, is_finished, list_names, write_marker
 
 log = logging.getLogger(__name__)
 
-PROGRESS_FILE = "_progress.json"
+# Progress is kept as empty marker files, which cannot be left half written.
+RUNS_FOLDER = "_runs"
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
@@ -34,12 +35,15 @@ class Stage(NamedTuple):
     run: Callable[[], object]
 
 
-def _recorded_stages(spark: SparkSession, path: str, settings: str) -> list[str]:
-    try:
-        progress = json.loads(read_note(spark, path) or "")
-    except json.JSONDecodeError:
-        return []
-    return progress["done"] if progress["settings"] == settings else []
+def _run_folder(spark: SparkSession, folder: str, settings: Mapping[str, object], last_stage: str) -> str:
+    """Where this run marks its stages: in the latest run's folder if it continues that run, else in a new one."""
+    digest = hashlib.sha256(repr(dict(settings)).encode()).hexdigest()[:16]
+    runs = f"{folder}/{RUNS_FOLDER}"
+    latest = max(list_names(spark, runs), default="0-")
+    number, _, latest_digest = latest.partition("-")
+    if latest_digest == digest and not exists(spark, f"{runs}/{latest}/{last_stage}"):
+        return f"{runs}/{latest}"
+    return f"{runs}/{int(number) + 1:06d}-{digest}"
 
 
 def run_stages(
@@ -48,24 +52,18 @@ def run_stages(
     """Run stages in order and return, by name, the results of those that ran. The last one always does.
 
     If the last run in ``folder`` had the same ``settings`` and stopped early, this one resumes at its
-    first unfinished stage. A stage is finished once it is recorded and all its tables are complete.
+    first unfinished stage. A stage is finished once it is marked and all its tables are complete.
     After a run that ended, or under other settings, every stage runs again.
     """
-    path, described = f"{folder}/{PROGRESS_FILE}", repr(dict(settings))
+    run = _run_folder(spark, folder, settings, stages[-1].name)
+    write_marker(spark, f"{run}/_started")
 
-    def record(finished: Sequence[Stage]) -> None:
-        write_note(spark, path, json.dumps({"settings": described, "done": [stage.name for stage in finished]}))
+    def finished(stage: Stage) -> bool:
+        return exists(spark, f"{run}/{stage.name}") and all(is_finished(spark, table) for table in stage.outputs)
 
-    recorded = _recorded_stages(spark, path, described)
-    resumable = [] if stages[-1].name in recorded else recorded
-    done = list(
-        takewhile(lambda stage: stage.name in resumable and all(is_finished(spark, t) for t in stage.outputs), stages)
-    )
-    record(done)
     results = {}
-    for stage in stages[len(done) :]:
+    for stage in dropwhile(finished, stages):
         log.info("Running stage %s", stage.name)
         results[stage.name] = stage.run()
-        done.append(stage)
-        record(done)
+        write_marker(spark, f"{run}/{stage.name}")
     return results

@@ -13,42 +13,74 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldframe.functions.expressions import derive, named, quoted
-from yieldframe.functions.linalg import batch_udf, to_struct, to_vectors
+from yieldframe.functions.linalg import batch_udf, ratio, to_struct, to_vectors
 from yieldframe.sources.storage import materialize
 
-# How many distinct points the starting centres are chosen from. All points take part in the passes.
+# How many points the starting centres are chosen from, and how often. All points take part in the passes.
 SEED_POINTS = 512
 SEED_ATTEMPTS = 16
 
 
 def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.stack([((points - centre) ** 2).sum(axis=1) for centre in centres], axis=1)
+    return np.stack([np.vecdot(gaps, gaps) for gaps in (points - centre for centre in centres)], axis=1)
+
+
+def _centred_points(rows: DataFrame, key: str, columns: Sequence[str], standardize: bool) -> DataFrame:
+    """Each row's ``point``, measured from the mean of all, and its ``reach``: squared length over the average."""
+    values = rows.selectExpr(f"posexplode(array({', '.join(map(quoted, columns))})) AS (i, x)")
+    scales = sorted(values.groupBy("i").agg(F.avg("x"), F.stddev_pop("x")).collect()) or [(0, 0, 0)] * len(columns)
+    _, mean, spread = np.array(scales, dtype=float).T
+    factor = ratio(1.0, spread, spread > 1e-12 * np.abs(mean)) if standardize else np.ones(len(columns))
+    entries = (f"({quoted(name)} - {m!r}D) * {f!r}D" for name, m, f in zip(columns, mean.tolist(), factor.tolist()))
+    average = float(((spread * factor) ** 2).sum()) or 1.0
+    return rows.selectExpr(
+        quoted(key),
+        f"array({', '.join(entries)}) AS point",
+        f"aggregate(point, 0D, (total, x) -> total + x * x) / {average!r}D AS reach",
+    )
+
+
+def _coreset(points: DataFrame, key: str, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """At most ``size`` distinct points, with weights that let them stand for all.
 
+    Far points are drawn more often and weigh less (Bachem, Lucic and Krause, 2018), so that a small,
+    remote cluster is not missed. The draw is a hash of the key, and so is the same in every run.
+    """
+    distinct = points.groupBy(*named(point="transform(point, x -> rint(x * 1e9) / 1e9)")).agg(
+        *named(copies="count(*)", mass="sum(1 + reach)", draw=f"(pmod(xxhash64(min({quoted(key)})), 1L << 40) + 1) / (1L << 40)")
+    )
+    drawn = distinct.orderBy(F.expr("draw / mass")).take(size + 1)
+    cutoff = drawn[size].mass / drawn[size].draw if len(drawn) > size else 0.0
+    kept = drawn[:size]
+    return np.array([row.point for row in kept]), np.array([row.copies * max(1, cutoff / row.mass) for row in kept])
 
-def _starting_centres(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
+
+def _starting_centres(sample: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
     """The best of several k-means++ starts (Arthur and Vassilvitskii, 2007), each settled on the sample."""
     random = np.random.default_rng(seed)
 
+    def costs(centres: np.ndarray) -> np.ndarray:
+        return weights * _squared_distances(sample, centres).min(axis=1)
+
     def attempt() -> np.ndarray:
-        centres = sample[[random.integers(len(sample))]]
+        centres = random.choice(sample, 1, p=weights / weights.sum())
         while len(centres) < k:
-            gaps = _squared_distances(sample, centres).min(axis=1)
-            centres = np.vstack([centres, random.choice(sample, p=gaps / gaps.sum())])
+            odds = costs(centres)
+            centres = np.vstack([centres, random.choice(sample, p=odds / odds.sum())])
         for _ in range(20):
-            members = np.eye(k)[_squared_distances(sample, centres).argmin(axis=1)].T
+            members = np.eye(k)[_squared_distances(sample, centres).argmin(axis=1)].T * weights
             if members.any(axis=1).all():
                 centres = members @ sample / members.sum(axis=1, keepdims=True)
         return centres
 
-    attempts = (attempt() for _ in range(SEED_ATTEMPTS))
-    return min(attempts, key=lambda centres: _squared_distances(sample, centres).min(axis=1).sum().round(6))
+    return min((attempt() for _ in range(SEED_ATTEMPTS)), key=lambda centres: costs(centres).sum().round(6))
 
 
 def _assignment(centres: np.ndarray, others: np.ndarray) -> Column:
     """Each point's ``cluster`` among ``centres``, and whether it ``differs`` among ``others``."""
 
     def assign(points):
-        matrix = to_vectors(points, centres.shape[1])
+        matrix = to_vectors(points)
         gaps, other_gaps = _squared_distances(matrix, centres), _squared_distances(matrix, others)
         cluster = gaps.argmin(axis=1)
         return to_struct(
@@ -62,17 +94,23 @@ def _assignment(centres: np.ndarray, others: np.ndarray) -> Column:
 
 
 def k_means(
-    rows: DataFrame, key: str, columns: Sequence[str], k: int, unsettled_share: float = 0.01, seed: int = 0
+    rows: DataFrame,
+    key: str,
+    columns: Sequence[str],
+    k: int,
+    standardize: bool = False,
+    unsettled_share: float = 0.01,
+    seed: int = 0,
 ) -> DataFrame:
-    """Each row's ``cluster`` and its ``distance`` from that cluster's mean.
+    """Each complete row's ``cluster`` and its ``distance`` from that cluster's mean.
 
     There are ``k`` non-empty clusters, or one per distinct point if those are fewer, numbered from 1
-    in order of their least ``key``. Passes go on until at most ``unsettled_share`` of the rows have a
-    nearer mean than their own. A pass shuffles only ``k`` sums per task.
+    in order of their least ``key``. With ``standardize``, columns count in population standard deviations.
+    Passes go on until at most ``unsettled_share`` of the rows have a nearer mean than their own.
+    A pass shuffles only ``k`` sums per task.
     """
-    points = materialize(rows.selectExpr(quoted(key), f"array({', '.join(map(quoted, columns))}) AS point"))
-    distinct = points.groupBy(*named(point="transform(point, x -> rint(x * 1e9) / 1e9)")).agg(F.min(key).alias(key))
-    sample = np.array([row.point for row in distinct.orderBy(F.xxhash64(key), key).take(max(SEED_POINTS, k))])
+    points = _centred_points(materialize(rows.select(key, *columns).dropna()), key, columns, standardize)
+    sample, weights = _coreset(points, key, max(SEED_POINTS, k))
     if len(sample) == 0:
         return points.select(key, *named(cluster="0", distance="0D"))
 
@@ -83,7 +121,7 @@ def k_means(
         least_key=f"min({quoted(key)})",
         mean="array(" + ", ".join(f"avg(point[{i}])" for i in range(len(columns))) + ")",
     )
-    centres = previous = _starting_centres(sample, k, seed)
+    centres = previous = _starting_centres(sample, weights, k, seed)
     order = None
     while True:
         assigned = derive(points, near=_assignment(centres, previous))

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 
-from yieldframe.functions.expressions import named, quoted
+from yieldframe.functions.expressions import derive, named, quoted
 from yieldframe.operators.moments import group_moments
 from yieldframe.operators.regression import Model, fit_moments, training_rows
 from yieldframe.sources.storage import materialize
@@ -32,8 +32,8 @@ def fit_within(seasons: DataFrame, keys: Sequence[str], unit: str, model: Model)
         *(deviation.format(quoted(name), own) for name in columns),
         f"year = min(year) {own} AS _opens_unit",
     )
-    moments = group_moments(deviations, keys, columns, n_units="count_if(_opens_unit)")
-    return fit_moments(moments, [*keys, "n_units"], model)
+    moments = group_moments(deviations, keys, [*columns, "_opens_unit"])
+    return fit_moments(derive(moments, n_units="bigint(rint(n_obs * element_at(mean, -1)))"), [*keys, "n_units"], model)
 
 
 def _year_equations(histories: DataFrame) -> DataFrame:

@@ -71,7 +71,7 @@ def fit_diagnostics(fits: DataFrame) -> DataFrame:
     )
 
 
-def _with_omnibus(shapes: DataFrame) -> DataFrame:
+def with_omnibus(shapes: DataFrame) -> DataFrame:
     """Add the K-squared of D'Agostino, Belanger and D'Agostino (1990), which needs 8 observations."""
     steps = {
         "_n": "CASE WHEN n_obs >= 8 THEN double(n_obs) END",
@@ -102,7 +102,7 @@ def residual_tests(fits: DataFrame) -> DataFrame:
         skew=moment.format(3),
         kurtosis=moment.format(4),
     )
-    tested = derive(_with_omnibus(shapes), jarque_bera="n_obs * (skew * skew + pow(kurtosis - 3, 2) / 4) / 6")
+    tested = derive(with_omnibus(shapes), jarque_bera="n_obs * (skew * skew + pow(kurtosis - 3, 2) / 4) / 6")
     return derive(tested, jarque_bera_p="exp(-jarque_bera / 2)", omnibus_p="exp(-omnibus / 2)")
 
 

@@ -1,43 +1,98 @@
-"""Means and covariances: the fixed-size summary from which groups of any size are fitted."""
+"""Means and covariances: the fixed-size summary from which groups of any size are fitted.
+
+A summary has ``n_obs``, the array ``mean`` and the row-major population ``covariance``. Built-in
+aggregates would need one ``covar_pop`` per matrix entry, which for a dozen columns is more code
+than the JVM will compile. So tasks reduce their Arrow batches by matrix products instead, and
+only summaries are shuffled: it does not matter how the rows are spread over the groups.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
-from yieldframe.functions.expressions import named, quoted
+from yieldframe.functions.expressions import quoted
+from yieldframe.functions.linalg import ship_with_tasks, to_lists, to_vectors
 
+# A task passes its summaries on once it holds more than this many.
+MAX_HELD_GROUPS = 10_000
 
-def group_moments(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], /, **others: str) -> DataFrame:
-    """Per group with a complete row: ``n_obs``, the array ``mean``, the row-major ``covariance``, and
-    any ``others`` given as SQL aggregates.
 
-    Each task sends on one summary per group, so it does not matter how rows are spread over groups.
-    The matrix is aggregated one of its rows at a time. That takes as many aggregates as columns,
-    not their square, and keeps the generated code small enough to be compiled.
-    """
-    values = [f"double({quoted(name)})" for name in columns]
-    complete = rows.dropna(subset=list(columns))
-    entries = complete.selectExpr("*", f"posexplode(array({', '.join(values)})) AS (_index, _value)")
-    covariances = ", ".join(f"covar_pop(_value, {value})" for value in values)
-    scalars = {"n_obs": "count(*)", **others}
-    matrix_rows = entries.groupBy(*keys, "_index").agg(
-        *named(_row=f"struct(_index, avg(_value) AS mean, array({covariances}) AS covariance)", **scalars)
-    )
-    matrices = matrix_rows.groupBy(*keys).agg(
-        *named(_rows="sort_array(collect_list(_row))", **{name: f"max({quoted(name)})" for name in scalars})
-    )
-    return matrices.where("n_obs > 0").selectExpr(
-        "* EXCEPT (_rows)", "_rows.mean AS mean", "flatten(_rows.covariance) AS covariance"
-    )
+def _members_by_label(labels: pa.Table, n_rows: int) -> pa.Table:
+    """The distinct labels with the numbers of their rows in ``_row_list``. The last row's label comes last."""
+    if not labels.column_names:
+        return pa.table({"_row_list": [np.arange(n_rows)]})
+    numbered = labels.append_column("_row", pa.array(np.arange(n_rows)))
+    groups = numbered.group_by(labels.column_names, use_threads=False)
+    return groups.aggregate([("_row", "list"), ("_row", "max")]).sort_by("_row_max")
+
+
+def _pool(labels: pa.Table, counts: np.ndarray, means: np.ndarray, covariances: np.ndarray | None) -> pa.Table:
+    """One summary per distinct label, from smaller summaries or, without covariances, from single rows."""
+    groups, pooled = _members_by_label(labels, len(counts)), []
+    for members in groups["_row_list"].to_numpy():
+        total = counts[members].sum()
+        shares = counts[members] / total
+        # Measured from the first member, a constant column is exactly 0 and large means cost no precision.
+        origin = means[members[0]]
+        offsets = means[members] - origin
+        middle = shares @ offsets
+        offsets -= middle
+        within = 0.0 if covariances is None else shares @ covariances[members]
+        pooled.append((total, origin + middle, within + (offsets.T * shares @ offsets).ravel()))
+    n_obs, mean, covariance = map(np.array, zip(*pooled))
+    keys = {name: groups[name] for name in labels.column_names}
+    return pa.table({**keys, "n_obs": n_obs, "mean": to_lists(mean), "covariance": to_lists(covariance)})
+
+
+def _fold(summaries: Iterable[pa.Table], keys: list[str]) -> Iterator[pa.RecordBatch]:
+    """Merge a stream of summaries by key, in bounded memory. If it is sorted by key, each key comes out once."""
+    held = []
+    for table in summaries:
+        both = pa.concat_tables([*held, table], promote_options="default")
+        n_obs, mean, covariance = (both[name].combine_chunks() for name in ("n_obs", "mean", "covariance"))
+        merged = _pool(both.select(keys), n_obs.to_numpy(), to_vectors(mean), to_vectors(covariance))
+        if len(merged) > MAX_HELD_GROUPS:
+            yield from merged[:-1].to_batches()
+            merged = merged[-1:]
+        held = [merged]
+    for table in held:
+        yield from table.to_batches()
 
 
-def standardized(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Scale columns to mean 0 and population standard deviation 1. A constant column becomes 0."""
-    scales = ", ".join(f"struct(avg({quoted(name)}) AS mean, stddev_pop({quoted(name)}) AS spread)" for name in columns)
-    scaled = "if({1}.spread > 1e-12 * abs({1}.mean), ({0} - {1}.mean) / {1}.spread, 0D) AS {0}"
-    return rows.withColumn("_scales", rows.selectExpr(f"array({scales})").scalar()).selectExpr(
-        *(quoted(name) for name in rows.columns if name not in columns),
-        *(scaled.format(quoted(name), f"_scales[{i}]") for i, name in enumerate(columns)),
+def _summary_schema(frame: DataFrame, keys: Sequence[str]) -> StructType:
+    numbers = ArrayType(DoubleType())
+    key_fields = StructType([frame.schema[key] for key in keys]).toNullable()
+    return key_fields.add("n_obs", LongType()).add("mean", numbers).add("covariance", numbers)
+
+
+def partial_moments(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Summaries of the complete rows, about one per task and group. Nothing is shuffled."""
+    keys, columns = list(keys), list(columns)
+
+    def summarise(batch: pa.RecordBatch) -> pa.Table:
+        matrix = np.column_stack(batch.select(columns).columns)
+        return _pool(pa.table(batch).select(keys), np.ones(len(matrix), dtype=np.int64), matrix, None)
+
+    ship_with_tasks(__name__)
+    values = rows.selectExpr(*map(quoted, keys), *(f"double({quoted(name)}) AS {quoted(name)}" for name in columns))
+    return values.dropna(subset=columns).mapInArrow(
+        lambda batches: _fold(map(summarise, batches), keys), _summary_schema(values, keys)
     )
+
+
+def merge_moments(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One summary per key. A key's summaries are streamed through, never held all at once."""
+    keys = list(keys)
+    ship_with_tasks(__name__)
+    gathered = summaries.repartition(*keys).sortWithinPartitions(*keys) if keys else summaries.repartition(1)
+    return gathered.mapInArrow(lambda batches: _fold(map(pa.table, batches), keys), _summary_schema(summaries, keys))
+
+
+def group_moments(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The summary of ``columns`` for every group with a complete row. Without keys, that of the whole table."""
+    return merge_moments(partial_moments(rows, keys, columns), keys)

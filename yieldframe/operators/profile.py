@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldframe.functions.expressions import literal, named, quoted
-from yieldframe.operators.lines import varies
+from yieldframe.operators.moments import merge_moments, partial_moments
 
 
 def to_long(frame: DataFrame, keep: Sequence[str], measures: Sequence[str], name: str, value: str) -> DataFrame:
@@ -72,21 +72,33 @@ def centered(seasons: DataFrame, keys: Sequence[str], features: Sequence[str]) -
 def correlations(frame: DataFrame, variables: Sequence[str]) -> DataFrame:
     """Pearson's correlation of every two columns, each over the rows where both are known.
 
-    It is null if either is constant there. The rows are read once and never shuffled: each task
-    sends on one set of moments per two columns.
+    It is null if either is constant there. Rows with the same columns missing share a covariance
+    matrix, and two columns' figures merge those that know both. So the rows are read once and are
+    neither multiplied nor shuffled.
     """
-    pairs = list(combinations(sorted(variables), 2))
-    values = ", ".join(f"{i}, double({quoted(a)}), double({quoted(b)})" for i, (a, b) in enumerate(pairs))
-    observed = frame.selectExpr(f"stack({len(pairs)}, {values}) AS (pair, a, b)").dropna()
-    found = observed.groupBy("pair").agg(
-        *named(
-            n_pairs="count(*)",
-            correlation=f"""CASE WHEN {varies("a")} AND {varies("b")}
-                THEN try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b)) END""",
+    names = sorted(variables)
+    known = "concat(" + ", ".join(f"nvl2({quoted(name)}, 'y', 'n')" for name in names) + ") AS _known"
+    filled = frame.selectExpr(known, *(f"coalesce({quoted(name)}, 0) AS {quoted(name)}" for name in names))
+    places = ", ".join(f"{i * len(names) + j}" for i, j in combinations(range(len(names)), 2))
+    every_pair = f"explode(array({places})) AS pair"
+    a, b, step = f"int(pair div {len(names)})", f"pair % {len(names)}", len(names) + 1
+    summaries = (
+        partial_moments(filled, ["_known"], names)
+        .selectExpr("*", every_pair)
+        .where(f"substr(_known, {a} + 1, 1) = 'y' AND substr(_known, {b} + 1, 1) = 'y'")
+        .selectExpr(
+            "pair",
+            "n_obs",
+            f"array(mean[{a}], mean[{b}]) AS mean",
+            f"array(covariance[{a} * {step}], covariance[pair], covariance[pair], covariance[{b} * {step}]) AS covariance",
         )
     )
-    names = ", ".join(f"({i}, {literal(a)}, {literal(b)})" for i, (a, b) in enumerate(pairs))
-    wanted = frame.sparkSession.sql(f"SELECT * FROM VALUES {names} AS pairs(pair, variable_a, variable_b)")
-    return wanted.join(found, "pair", "left").selectExpr(
-        "variable_a", "variable_b", "coalesce(n_pairs, 0) AS n_pairs", "correlation"
+    name_of = f"array({', '.join(map(literal, names))})"
+    both_vary = "covariance[0] > pow(1e-13 * mean[0], 2) AND covariance[3] > pow(1e-13 * mean[1], 2)"
+    pairs = frame.sparkSession.sql(f"SELECT {every_pair}")
+    return pairs.join(merge_moments(summaries, ["pair"]), "pair", "left").selectExpr(
+        f"{name_of}[{a}] AS variable_a",
+        f"{name_of}[{b}] AS variable_b",
+        "coalesce(n_obs, 0) AS n_pairs",
+        f"CASE WHEN {both_vary} THEN covariance[1] / sqrt(covariance[0] * covariance[3]) END AS correlation",
     )

@@ -29,9 +29,9 @@ from yieldframe.functions.linalg import (
     batch_udf,
     rows_like,
     to_lists,
+    to_moments,
     to_stack,
     to_struct,
-    to_vectors,
 )
 from yieldframe.functions.text import finite
 from yieldframe.operators.moments import group_moments
@@ -214,11 +214,12 @@ def fit_histories(
 
 
 def fit_moments(moments: DataFrame, keep: Sequence[str], model: Model) -> DataFrame:
-    """The model table from ``group_moments`` of the model's terms followed by its target."""
+    """The model table from ``group_moments`` whose first columns are the model's terms and its target."""
     width = len(model.terms) + 1
 
     def solve(n_obs, mean, covariance):
-        stack = rows_like(n_obs.to_numpy(), to_vectors(mean, width), to_stack(covariance, width))
+        means, covariances = to_moments(mean, covariance)
+        stack = rows_like(n_obs.to_numpy(), means[:, :width], covariances[:, :width, :width])
         return to_struct(**_summary(LeastSquares(stack, MOMENT_TOLERANCE)))
 
     solved = derive(moments, model=literal(model.name), fit=batch_udf(solve, _FIT)("n_obs", "mean", "covariance"))

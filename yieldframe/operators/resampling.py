@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from yieldframe.functions.expressions import literal, named, quoted
-from yieldframe.functions.linalg import MOMENT_TOLERANCE, LeastSquares, batch_udf, rows_like, to_stack, to_struct, to_vectors
+from yieldframe.functions.linalg import MOMENT_TOLERANCE, LeastSquares, batch_udf, rows_like, to_moments, to_struct
 from yieldframe.operators.moments import group_moments
 from yieldframe.operators.regression import INTERCEPT, Model, training_rows
 
@@ -25,7 +25,7 @@ def bootstrap_years(rows: DataFrame, keys: Sequence[str], model: Model, resample
         estimates = []
         for years in groups:
             _, n_obs, mean, covariance = years.values.flatten()
-            blocks = rows_like(n_obs.to_numpy(), to_vectors(mean, width), to_stack(covariance, width))
+            blocks = rows_like(n_obs.to_numpy(), *to_moments(mean, covariance))
             once = np.ones(len(blocks))
             draws = np.vstack([once, np.random.default_rng(seed).multinomial(len(once), once / len(once), resamples)])
             stack = (np.sqrt(draws)[:, :, None, None] * blocks).reshape(len(draws), -1, width + 1)

@@ -46,11 +46,11 @@ def _next_search(width: int) -> Column:
     """A Newton step from a trial that lowered the loss; a shorter step in place of one that did not."""
 
     def advance(search, loss, gradient, hessian):
-        best, trial = (to_vectors(search.field(name), width) for name in ("best", "trial"))
+        best, trial = (to_vectors(search.field(name)) for name in ("best", "trial"))
         best_loss, descent, loss = search.field("loss").to_numpy(), search.field("descent").to_numpy(), loss.to_numpy()
-        gradient, (row, column) = to_vectors(gradient, width), np.tril_indices(width)
+        gradient, (row, column) = to_vectors(gradient), np.tril_indices(width)
         curvature = np.zeros((len(best), width, width))
-        curvature[:, row, column] = curvature[:, column, row] = to_vectors(hessian, len(row))
+        curvature[:, row, column] = curvature[:, column, row] = to_vectors(hessian)
         newton = -np.linalg.solve(curvature, gradient[:, :, None])[:, :, 0]
 
         better = loss <= best_loss * (1 + 1e-13)

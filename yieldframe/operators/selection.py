@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from yieldframe.functions.expressions import literal, quoted
-from yieldframe.functions.linalg import batch_udf, ratio, spread_and_correlation, to_lists, to_stack, to_struct, to_vectors
+from yieldframe.functions.linalg import batch_udf, ratio, spread_and_correlation, to_lists, to_moments, to_struct
 from yieldframe.operators.moments import group_moments
 
 
@@ -23,7 +23,7 @@ def forward_selection(
     width, steps = len(names) + 1, min(steps, len(names))
 
     def select(mean, covariance):
-        _, left = spread_and_correlation(to_vectors(mean, width), to_stack(covariance, width))
+        _, left = spread_and_correlation(*to_moments(mean, covariance))
         group = np.arange(len(left))
         unused = np.ones((len(left), width - 1), dtype=bool)
         chosen, r2 = np.zeros((len(left), steps), dtype=np.int32), np.zeros((len(left), steps))
@@ -59,7 +59,7 @@ def lasso(rows: DataFrame, keys: Sequence[str], features: Sequence[str], target:
     width = len(features) + 1
 
     def descend(mean, covariance):
-        spread, correlation = spread_and_correlation(to_vectors(mean, width), to_stack(covariance, width))
+        spread, correlation = spread_and_correlation(*to_moments(mean, covariance))
         overlap, pull = correlation[:, :-1, :-1], correlation[:, :-1, -1] * spread[:, -1:]
         coefficients, before = np.zeros_like(pull), np.full_like(pull, np.inf)
         while (np.abs(coefficients - before) > 1e-11 * spread[:, -1:]).any():

@@ -76,8 +76,11 @@ def national_yield(records: DataFrame, years: Years = PANEL_YEARS, period: str |
     return derive(yields, yield_t_ha=tonnes_per_hectare("yield_bu_acre"))
 
 
-def _county_estimates(extract: DataFrame, years: Years) -> DataFrame:
-    return extract.where(f"{FIELD_CROPS} AND agg_level_desc = 'COUNTY' AND county_id IS NOT NULL AND {years.condition}")
+def _county_estimates(extract: DataFrame, kind: str, years: Years) -> DataFrame:
+    """County records of one kind. That is tested first, as it rules out the ratings, which are most rows."""
+    return extract.where(
+        f"{kind} AND {FIELD_CROPS} AND agg_level_desc = 'COUNTY' AND county_id IS NOT NULL AND {years.condition}"
+    )
 
 
 def _latest_value(statistic: Statistic) -> str:
@@ -89,9 +92,8 @@ def county_harvest(extract: DataFrame, years: Years = PANEL_YEARS) -> DataFrame:
 
     A withheld revision makes the figure null: an older one does not stand in.
     """
-    finals = _county_estimates(extract, years).where(
-        f"reference_period_desc = '{FINAL_PERIOD}' AND ({YIELD.condition} OR {AREA.condition})"
-    )
+    kind = f"reference_period_desc = '{FINAL_PERIOD}' AND ({YIELD.condition} OR {AREA.condition})"
+    finals = _county_estimates(extract, kind, years)
     latest = finals.groupBy(*named(commodity="commodity_desc"), "county_id", "year").agg(
         *named(yield_bu_acre=_latest_value(YIELD), acres_harvested=_latest_value(AREA))
     )
@@ -149,10 +151,9 @@ def in_season_errors(
     extract: DataFrame, counties: DataFrame, years: Years = PANEL_YEARS, commodity: str = COMMODITY
 ) -> DataFrame:
     """How far the survey's own in-season yield forecasts were from the final figure, per state and period."""
-    estimates = _county_estimates(extract, years).where(
-        f"""{matching(commodity_desc=commodity)} AND {YIELD.condition}
-            AND (reference_period_desc = '{FINAL_PERIOD}' OR endswith(reference_period_desc, 'FORECAST'))"""
-    )
+    periods = f"(reference_period_desc = '{FINAL_PERIOD}' OR reference_period_desc LIKE '%FORECAST')"
+    kind = f"{YIELD.condition} AND {matching(commodity_desc=commodity)} AND {periods}"
+    estimates = _county_estimates(extract, kind, years)
     latest = estimates.groupBy("county_id", "year", *named(period="reference_period_desc")).agg(
         *named(value=_latest_value(YIELD))
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from yieldframe.functions.expressions import all_present, derive, named
+from yieldframe.functions.id_sets import id_bits, id_count, id_word
 from yieldframe.functions.text import published_number
 from yieldframe.operators.rollup import rollup_levels
 
@@ -18,37 +19,33 @@ ESTIMATE_KEYS = (
     "year",
     "reference_period_desc",
 )
-DELAY_KEYS = ("commodity", "load_week")
+LOAD_KEYS = ("commodity", "load_week", "word")
 
 
 def series_profile(extract: DataFrame) -> DataFrame:
     """One row per series, spelt as it is: size, distinct records and counties, year span and usable figures.
 
-    Rows with one ``record_id`` are copies and so share a county. That lets both exact distinct counts
-    come from one chain of ever coarser groups, without doubling the rows as two ``DISTINCT`` would.
+    Both distinct counts are exact. One scan groups each series by county and by word of record ids.
     """
-    records = extract.groupBy(*SERIES_KEYS, "county_id", "record_id", "year", "value").agg(*named(copies="count(*)"))
-    counties = (
-        derive(records, amount=published_number("value"))
-        .groupBy(*SERIES_KEYS, "county_id")
-        .agg(
-            *named(
-                n_rows="sum(copies)",
-                n_records="count(*)",
-                n_numeric="sum(nvl2(amount, copies, 0))",
-                first_year="min(year)",
-                last_year="max(year)",
-                min_amount="min(amount)",
-                max_amount="max(amount)",
-            )
-        )
+    figures = derive(extract, amount=published_number("value"), word=id_word("record_id"))
+    parts = rollup_levels(
+        figures,
+        SERIES_KEYS,
+        {"county": ["county_id"], "word": ["word"]},
+        records=id_bits("record_id"),
+        n_rows="count(*)",
+        n_numeric="count(amount)",
+        first_year="min(year)",
+        last_year="max(year)",
+        min_amount="min(amount)",
+        max_amount="max(amount)",
     )
-    return counties.groupBy(*SERIES_KEYS).agg(
+    return parts.groupBy(*SERIES_KEYS).agg(
         *named(
-            n_rows="sum(n_rows)",
-            n_records="sum(n_records)",
+            n_rows="sum(n_rows) FILTER (WHERE level = 'word')",
+            n_records=f"{id_count('records')} FILTER (WHERE level = 'word')",
             n_counties="count(county_id)",
-            n_numeric="sum(n_numeric)",
+            n_numeric="sum(n_numeric) FILTER (WHERE level = 'word')",
             first_year="min(first_year)",
             last_year="max(last_year)",
             min_amount="min(min_amount)",
@@ -79,48 +76,55 @@ def reporting_counties(extract: DataFrame, precision: int = 14) -> DataFrame:
     return spans.selectExpr(*series, "level AS span", "year", "n_rows", "approx_counties")
 
 
-def current_estimates(extract: DataFrame) -> DataFrame:
-    """Each county estimate's latest and first figure and its number of versions. It also runs on a stream."""
+def estimate_versions(extract: DataFrame) -> DataFrame:
+    """Every delivery of a county yield or area estimate, with its figure parsed."""
     estimates = extract.where(
-        f"agg_level_desc = 'COUNTY' AND statisticcat_desc != 'CONDITION' AND {all_present(ESTIMATE_KEYS)}"
-    ).select(*ESTIMATE_KEYS, "record_id", "load_time", *named(amount=published_number("value")))
+        f"statisticcat_desc != 'CONDITION' AND agg_level_desc = 'COUNTY' AND {all_present(ESTIMATE_KEYS)}"
+    )
+    return estimates.select(*ESTIMATE_KEYS, "record_id", "load_time", *named(amount=published_number("value")))
+
+
+def current_estimates(versions: DataFrame) -> DataFrame:
+    """From distinct :func:`estimate_versions`, each estimate's latest and first figure and its number of versions."""
     version = "struct(load_time, record_id, amount)"
-    return (
-        estimates.dropDuplicates(["record_id"])
-        .groupBy(*ESTIMATE_KEYS)
-        .agg(
-            *named(
-                record_id=f"max({version}).record_id",
-                amount=f"max({version}).amount",
-                first_amount=f"min({version}).amount",
-                n_versions="count(*)",
-            )
+    return versions.groupBy(*ESTIMATE_KEYS).agg(
+        *named(
+            record_id=f"max({version}).record_id",
+            amount=f"max({version}).amount",
+            first_amount=f"min({version}).amount",
+            n_versions="count(*)",
         )
     )
 
 
-def rating_delays(extract: DataFrame, allowed_days: int = 7) -> DataFrame:
-    """Per commodity and week of loading, how many ratings came and how many were late. It also runs on a stream."""
+def loaded_ratings(extract: DataFrame, allowed_days: int = 7) -> DataFrame:
+    """Per commodity, week of loading and word of ids: which ratings came, and which were undated or late.
+
+    Delivering a record again changes none of this, so on a stream it needs no separate deduplication.
+    """
     ratings = extract.where("statisticcat_desc = 'CONDITION'").selectExpr(
         "record_id",
+        f"{id_word('record_id')} AS word",
         "commodity_desc AS commodity",
-        "date_sub(date(load_time), weekday(date(load_time))) AS load_week",
+        "next_day(date_sub(date(load_time), 7), 'Monday') AS load_week",
         "datediff(date(load_time), week_ending) AS delay",
     )
-    return (
-        ratings.dropDuplicates(["record_id"])
-        .groupBy(*DELAY_KEYS)
-        .agg(
-            *named(
-                n_records="count(*)",
-                n_undated="count_if(delay IS NULL)",
-                n_late=f"count_if(delay > {allowed_days:d})",
-                max_delay_days="max(delay)",
-            )
+    return ratings.groupBy(*LOAD_KEYS).agg(
+        *named(
+            records=id_bits("record_id"),
+            undated=id_bits("record_id", "delay IS NULL"),
+            late=id_bits("record_id", f"delay > {allowed_days:d}"),
+            max_delay_days="max(delay)",
         )
     )
 
 
+def rating_delays(loaded: DataFrame) -> DataFrame:
+    """From :func:`loaded_ratings`, each commodity's weekly counts and its longest delay."""
+    counts = {f"n_{name}": id_count(name) for name in ("records", "undated", "late")}
+    return loaded.groupBy("commodity", "load_week").agg(*named(**counts, max_delay_days="max(max_delay_days)"))
+
+
 def record_summary(records: DataFrame) -> DataFrame:
     """Per commodity, statistic, state and year: how many flattened records and pages there are, and their mean."""
     return records.groupBy("commodity_desc", "statisticcat_desc", "state_alpha", "year").agg(

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from yieldframe.functions.expressions import derive, named
 from yieldframe.operators.clustering import k_means
-from yieldframe.operators.moments import standardized
 from yieldframe.operators.selection import forward_selection, lasso
 from yieldframe.plans.climate import ALL_MONTH_COLUMNS, MONTH_COLUMNS
 from yieldframe.settings import TRAINING_YEARS, Years
@@ -46,8 +45,8 @@ def sparse_month_effects(
 
 def climate_zones(normals: DataFrame, zones: int = 8) -> DataFrame:
     """Group the counties that have all 24 monthly normals into zones of similar climate."""
-    profiles = standardized(materialize(normals.dropna()), ALL_MONTH_COLUMNS)
-    return k_means(profiles, "county_id", ALL_MONTH_COLUMNS, zones).withColumnRenamed("cluster", "zone")
+    clusters = k_means(normals, "county_id", ALL_MONTH_COLUMNS, zones, standardize=True)
+    return clusters.withColumnRenamed("cluster", "zone")
 
 
 def loss_risk(

@@ -19,6 +19,15 @@ class Years:
     def __len__(self) -> int:
         return self.last - self.first + 1
 
+    def __str__(self) -> str:
+        return f"{self.first}-{self.last}"
+
+    @classmethod
+    def parse(cls, text: str) -> Years:
+        """The range written as in '1988-2024'."""
+        first, last = text.split("-")
+        return cls(int(first), int(last))
+
     @property
     def condition(self) -> str:
         """SQL condition that the ``year`` column lies in this range."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldframe.functions.expressions import derive, derive_once, literal, named
+from yieldframe.functions.expressions import derive_once, literal, named
 from yieldframe.functions.text import DECIMAL, NOT_SPACE, SPACE, strip
 from yieldframe.operators.checks import require_columns
 
@@ -26,8 +26,9 @@ NATION_CODE = 110
 _HEADER = "(?s)^[0-9]{3}.{3}[0-9]{4}"
 _TWELVE_NUMBERS = rf"^{SPACE}*+({DECIMAL}(?:{SPACE}++{DECIMAL}){{11}})(?:{SPACE}|\z)"
 _TWELVE_TOKENS = rf"^{SPACE}*+{NOT_SPACE}++(?:{SPACE}++{NOT_SPACE}++){{11}}"
-# Nearly every line is in this strict form, which is much cheaper to recognise and to split.
-_REGULAR_LINE = r"^[0-9]{10}(?: ++-?+[0-9]{1,9}+\.[0-9]++){12}\z"
+# Nearly every line has twelve fields of seven characters. Those are read by position, which is much faster.
+_FIELD_WIDTH = 7
+_FIXED_WIDTH_LINE = r"^[0-9]{10}(?: (?:  | [-0-9]|[-0-9][0-9])[0-9]\.[0-9][0-9]){12}\z"
 
 
 def read_line_files(spark: SparkSession, folder: str, element: str | None = None) -> DataFrame:
@@ -53,33 +54,37 @@ def read_line_files(spark: SparkSession, folder: str, element: str | None = None
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``state_code``, ``year``, the array ``readings`` and ``defect``, which is null for a valid line."""
     require_columns(lines, ["line"], "climate lines")
-    trimmed = derive_once(lines, _text=strip("line"))
-    trimmed = derive_once(trimmed, _regular=f"_text RLIKE r'{_REGULAR_LINE}'")
-    tokens = f"""
-        CASE WHEN _regular THEN array_remove(split(substr(_text, 11), ' '), '')
-             ELSE regexp_extract_all(regexp_extract(substr(_text, 11), r'{_TWELVE_NUMBERS}', 1), r'{NOT_SPACE}+', 0)
-        END"""
-    has_header = f"_regular OR _text RLIKE r'{_HEADER}'"
+    recognised = derive_once(
+        lines, _fixed=f"CASE WHEN line RLIKE r'{_FIXED_WIDTH_LINE}' THEN binary(line) END", _text=strip("line")
+    )
+    tokens = f"regexp_extract_all(regexp_extract(substr(_text, 11), r'{_TWELVE_NUMBERS}', 1), r'{NOT_SPACE}+', 0)"
+    has_header = f"_fixed IS NOT NULL OR _text RLIKE r'{_HEADER}'"
     parsed = derive_once(
-        trimmed,
+        recognised,
         state_code=f"CASE WHEN {has_header} THEN int(substr(_text, 1, 3)) END",
         year=f"CASE WHEN {has_header} THEN int(substr(_text, 7, 4)) END",
-        readings=f"CAST({tokens} AS ARRAY<DOUBLE>)",
+        _numbers=f"CASE WHEN _fixed IS NULL THEN CAST({tokens} AS ARRAY<DOUBLE>) END",
+    )
+    readings = ", ".join(
+        f"coalesce(double(string(substr(_fixed, {11 + i * _FIELD_WIDTH}, {_FIELD_WIDTH}))), get(_numbers, {i}))"
+        for i in range(len(MONTHS))
     )
     defect = f"""
         CASE WHEN state_code IS NULL THEN if(_text != '', 'bad_header', 'blank')
              WHEN state_code > {LAST_STATE_CODE} AND state_code != {NATION_CODE} THEN 'other_region'
-             WHEN _regular THEN NULL
+             WHEN _fixed IS NOT NULL THEN NULL
              WHEN NOT substr(_text, 11) RLIKE r'{_TWELVE_TOKENS}' THEN 'too_few_values'
-             WHEN size(readings) = 0 THEN 'bad_value'
-             WHEN greatest(array_max(readings), -array_min(readings)) = double('inf') THEN 'bad_value'
+             WHEN size(_numbers) = 0 THEN 'bad_value'
+             WHEN greatest(array_max(_numbers), -array_min(_numbers)) = double('inf') THEN 'bad_value'
         END"""
-    return derive(parsed, defect=defect).drop("_text", "_regular")
+    return parsed.selectExpr(
+        "* EXCEPT (_fixed, _text, _numbers)", f"array({readings}) AS readings", f"{defect} AS defect"
+    )
 
 
 def valid_lines(lines: DataFrame) -> DataFrame:
     """The lines without a defect, parsed. One bad reading drops the whole line."""
-    return parse_lines(lines).where("defect IS NULL").drop("line", "defect")
+    return parse_lines(lines).where("defect IS NULL")
 
 
 def with_state(frame: DataFrame, state_codes: DataFrame, how: str = "inner") -> DataFrame:

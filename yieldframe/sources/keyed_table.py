@@ -46,24 +46,29 @@ class KeyedTable:
         """Whether a first write has finished."""
         return bool(self.parts())
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The current row of every key, or of those that match a row of ``among`` in the key columns it has."""
         folders = [f"{self.path}/{name}" for name in self.parts()]
         if not folders:
             raise FileNotFoundError(f"No finished table at {self.path}")
-        rows = self.spark.read.parquet(folders[0])
-        if folders[1:]:
-            changes = self.spark.read.schema(rows.schema).parquet(*folders[1:])
-            unchanged = rows.join(changes.select(*self.keys), list(self.keys), "left_anti")
-            rows = latest_rows(changes, self.keys, ["_part"]).unionByName(unchanged)
-        return rows.drop("_part")
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace rows, at most one per key. Doing it twice changes nothing."""
+
+        def wanted(part: DataFrame) -> DataFrame:
+            return part if among is None else part.join(among, among.columns, "left_semi")
+
+        full = self.spark.read.parquet(folders[0])
+        if len(folders) == 1:
+            return wanted(full).drop("_part")
+        changes = wanted(self.spark.read.schema(full.schema).parquet(*folders[1:]))
+        unchanged = wanted(full).join(changes.select(*self.keys), list(self.keys), "left_anti")
+        return latest_rows(changes, self.keys, ["_part"]).unionByName(unchanged).drop("_part")
+
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Insert or replace rows, at most one per key, and return their stored copy. Doing it twice changes nothing."""
         parts = self.parts()
-        self._write(rows, parts, "changes" if parts else "all")
+        written = self._write(rows, parts, "changes" if parts else "all")
         if len(parts) >= self.max_changes:
             self.compact()
+        return written
 
     def compact(self) -> None:
         """Fold all changes into a new full part, which reads as a plain scan."""
@@ -87,6 +92,6 @@ class KeyedTable:
         else:
             self.upsert(latest_rows(rows, self.keys, version))
 
-    def _write(self, rows: DataFrame, parts: list[str], kind: str) -> None:
+    def _write(self, rows: DataFrame, parts: list[str], kind: str) -> DataFrame:
         number = int(PART_NAME.fullmatch(parts[-1])[1]) + 1 if parts else 0
-        write_parquet(rows.withColumn("_part", F.lit(number)), f"{self.path}/{number:08d}-{kind}")
+        return write_parquet(rows.withColumn("_part", F.lit(number)), f"{self.path}/{number:08d}-{kind}").drop("_part")

@@ -42,26 +42,10 @@ def signature(spark: SparkSession, path: str) -> list[int]:
     return [content.getLength(), content.getFileCount(), system.getFileStatus(location).getModificationTime()]
 
 
-def read_note(spark: SparkSession, path: str) -> str | None:
-    """The text of a small file, or None without one."""
+def write_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and the folders above it."""
     system, location = _locate(spark, path)
-    if not system.exists(location):
-        return None
-    stream = system.open(location)
-    try:
-        return bytes(stream.readAllBytes()).decode(errors="replace")
-    finally:
-        stream.close()
-
-
-def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Write or replace a small text file."""
-    system, location = _locate(spark, path)
-    stream = system.create(location, True)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
+    system.createNewFile(location)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -66,8 +66,8 @@ SCHEMAS = {
     "panel_uploads": {"upload_id": "bigint", "farm_id": "bigint", "received_at": "timestamp_ntz", "body": "string"},
 }
 
-# Tables of raw text, which takes far longer to parse than to read.
-RAW_TEXT_TABLES = ("climate_lines", "survey_pages")
+# The tables of raw text, which takes far longer to parse than to read, and their id columns.
+RAW_TEXT_IDS = {"climate_lines": "line_id", "survey_pages": "page_id", "panel_uploads": "upload_id"}
 
 
 def ddl(columns: dict[str, str]) -> str:
@@ -75,10 +75,10 @@ def ddl(columns: dict[str, str]) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Give every core a share of an input that has too few splits. Large inputs are not shuffled."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if 2 * frame.rdd.getNumPartitions() <= cores else frame
+def _spread(table: DataFrame, name: str, n_splits: int) -> DataFrame:
+    """Give every core a share of a raw table that has too few splits. Large ones are not shuffled."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores, RAW_TEXT_IDS[name]) if 0 < n_splits <= cores / 2 else table
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -88,18 +88,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     require_columns(table, declared, name)
     if table.dtypes != list(declared.items()):
         table = table.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in declared.items()))
-    return spread(table) if name in RAW_TEXT_TABLES else table
+    return _spread(table, name, table.rdd.getNumPartitions()) if name in RAW_TEXT_IDS else table
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read an input table as a stream of the files that land in it.
 
     A backlog is worked off in batches of about a gigabyte per core, or of ``files_per_batch`` files.
+    Most batches are a file or two, so raw text is always spread over the cores.
     """
-    reader = spark.readStream.schema(ddl(SCHEMAS[name]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        reader = reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism << 30)
+    cores = spark.sparkContext.defaultParallelism
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": cores << 30}
+    # By default a file is skipped if it is a week older than the newest one seen.
+    reader = spark.readStream.schema(ddl(SCHEMAS[name])).options(**limit, maxFileAge="36500d")
     # A file stream rejects the path of a single file but takes a pattern that matches it.
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    stream = reader.parquet(f"{folder}/{{{name}.parquet}}")
+    return stream.repartition(cores, RAW_TEXT_IDS[name]) if name in RAW_TEXT_IDS else stream

@@ -6,10 +6,12 @@ batches; without one the job takes what has landed and ends.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from yieldframe.functions.agronomy import RATING_BUCKETS, condition_index
-from yieldframe.functions.expressions import derive, named
+from yieldframe.functions.expressions import derive
 from yieldframe.plans import conditions, series
 from yieldframe.sources.keyed_table import KeyedTable
 from yieldframe.sources.sinks import write_parquet
@@ -41,41 +43,46 @@ def ingest_pages(pages: DataFrame, folder: str, every: str | None = None) -> Fee
     return Feed([start_batches(pages, store, f"{folder}/checkpoint", every)], read)
 
 
-def track_condition_features(extract: DataFrame, folder: str, every: str | None = None) -> Feed:
-    """Keep every county's season features current, counting each record once however late or often it comes.
+def _track_groups(
+    records: DataFrame, keys: Sequence[str], summarise: Callable[[DataFrame], DataFrame], folder: str, every: str | None
+) -> Feed:
+    """Keep one row per group in ``current``, counting each record once however late or often it comes.
 
-    The state of a county and year is the running mean of every bucket in the ten weeks that matter.
-    So a batch recomputes the seasons it touches from their state, without reading older ratings.
+    No lateness bound applies, so every record must be remembered. They are kept in the table ``records``
+    and not as streaming state, where each would cost many times the space and time. A batch adds its
+    records, and the groups that it touches are summarised again, reading only their crop years.
     """
-    keys = ["county_id", "year"]
-    table = KeyedTable(extract.sparkSession, f"{folder}/features", keys)
-    ratings = (
-        conditions.bucketed(conditions.county_ratings(extract))
-        .where(f"week IN {conditions.FEATURE_WEEKS}")
-        .select("record_id", *keys, "week", "bucket", "pct")
-        .dropDuplicates(["record_id"])
-    )
+    seen = KeyedTable(records.sparkSession, f"{folder}/records", [*keys, "record_id"])
+    current = KeyedTable(records.sparkSession, f"{folder}/current", keys)
+
+    def refresh(batch: DataFrame, _: int) -> None:
+        has_history = seen.exists()
+        touched = seen.upsert(batch.distinct().sortWithinPartitions("year"))
+        if has_history:
+            years = [row.year for row in touched.select("year").distinct().collect()]
+            touched = seen.read(among=touched.select(*keys).distinct()).where(F.col("year").isin(years))
+        current.upsert(summarise(touched))
 
-    def week_state(week: int) -> str:
-        means = ", ".join(f"{conditions.bucket_mean(name, f'week = {week}')} AS {name}" for name in RATING_BUCKETS)
-        return f"struct({week} AS week, bool_or(week = {week}) AS reported, {means})"
+    return Feed([start_batches(records, refresh, f"{folder}/checkpoint", every)], current.read)
 
-    seasons = ratings.groupBy(*keys).agg(*named(weeks=f"array({', '.join(map(week_state, conditions.FEATURE_WEEKS))})"))
 
-    def store(changed: DataFrame, _: int) -> None:
-        weekly = derive(changed.selectExpr(*keys, "inline(weeks)").where("reported"), cond_index=condition_index())
-        table.upsert(conditions.season_features(weekly, ["county_id"]))
+def track_condition_features(extract: DataFrame, folder: str, every: str | None = None) -> Feed:
+    """Keep every county's season features current as ratings arrive late, revised or twice."""
+
+    def features(ratings: DataFrame) -> DataFrame:
+        return conditions.season_features(conditions.weekly_conditions(ratings, ["county_id"]), ["county_id"])
 
-    return Feed([start_batches(seasons, store, f"{folder}/checkpoint", every)], table.read)
+    ratings = conditions.county_ratings(extract).where(f"week IN {conditions.FEATURE_WEEKS}").drop("load_time")
+    return _track_groups(ratings, ["county_id", "year"], features, folder, every)
 
 
 def track_estimates(extract: DataFrame, folder: str, every: str | None = None) -> Feed:
     """Keep the current yield and area estimate of every county series, whatever order revisions come in."""
-    table = KeyedTable(extract.sparkSession, f"{folder}/estimates", series.ESTIMATE_KEYS)
-    return Feed([start_upserts(series.current_estimates(extract), table, f"{folder}/checkpoint", every)], table.read)
+    return _track_groups(series.estimate_versions(extract), series.ESTIMATE_KEYS, series.current_estimates, folder, every)
 
 
 def track_rating_delays(extract: DataFrame, folder: str, every: str | None = None) -> Feed:
     """Keep weekly counts of the ratings that were loaded and of those that came late."""
-    table = KeyedTable(extract.sparkSession, f"{folder}/delays", series.DELAY_KEYS)
-    return Feed([start_upserts(series.rating_delays(extract), table, f"{folder}/checkpoint", every)], table.read)
+    table = KeyedTable(extract.sparkSession, f"{folder}/loaded", series.LOAD_KEYS)
+    query = start_upserts(series.loaded_ratings(extract), table, f"{folder}/checkpoint", every)
+    return Feed([query], lambda: series.rating_delays(table.read()))
