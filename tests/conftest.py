@@ -17,6 +17,7 @@ def pytest_addoption(parser):
         default=f"{AWKWARD},sf0.01",
         help=f"folders of TEST_DATA_DIR to run every query on; '{AWKWARD}' is built by the tests",
     )
+    parser.addoption("--spark-conf", action="append", default=[], metavar="KEY=VALUE", help="a setting for the session")
 
 
 def pytest_generate_tests(metafunc):
@@ -25,8 +26,9 @@ def pytest_generate_tests(metafunc):
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
-    session = get_session(cores=4, config={"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))})
+def spark(request, tmp_path_factory):
+    config = dict(setting.split("=", 1) for setting in request.config.getoption("spark_conf"))
+    session = get_session(cores=4, config={"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")), **config})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

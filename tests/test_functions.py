@@ -27,8 +27,8 @@ def evaluate(spark, column, values, kind="string"):
         (text.state_key, {" ia\t": "IA", "\xa0": None, None: None}),
         (text.published_number, {"1,234": 1234.0, "7": 7.0, " -.5e1\xa0": -5.0, "5.": 5.0, "-3": -3.0, "1,": 1.0}),
         (text.published_number, dict.fromkeys(["(D)", "", "1d", "nan", "inf", "1e999", "0x1p3", "1 2", ".", None])),
-        (text.decimal_number, {"1,234": None, "12.5\n": 12.5}),
-        (text.year_key, {"2020.0": 2020, " 0 ": 0, "2020.5": None, "10000": None, "-1": None, "n/a": None}),
+        (lambda x: text.decimal_numbers(f"array({x})")[0], {"1,234": None, "12.5\n": 12.5, "1e308": 1e308}),
+        (lambda x: text.year_key(f"double({x})"), {"2020.0": 2020, "0": 0, "2020.5": None, "10000": None, "-1": None}),
         (text.week_number, {"WEEK #07": 7, "WEEK #031 (REV 2)": 31, "WEEK #3a": 3, "WEEK #-5": 5, "WEEK #95": 95}),
         (text.week_number, dict.fromkeys(["SEASON", "WEEK #99999999999", None])),
         (agronomy.rating_label, {"PCT GOOD": "GOOD", "\tPCT PCT FAIR\xa0": "FAIR", "PCT good": "good", None: None}),

@@ -1,13 +1,32 @@
 """Every query whose result can be stated in SQL returns what that SQL does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+import pandas as pd
 import pytest
 
 from tests.support.tables import assert_same
 from yieldframe.queries import all_queries, sql
 
 
+@pytest.fixture(scope="module")
+def results(request, tables):
+    """The selected queries, running a few at a time, since each alone leaves most cores idle."""
+    selected = [item for item in request.session.items if "results" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+        yield {name: pool.submit(tables.query, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in all_queries() if sql.has_statement(name)])
-def test_query_matches_its_sql(tables, name):
+def test_query_matches_its_sql(tables, results, name):
     expected = tables.stated(name)
     assert not expected.empty
-    assert_same(tables.query(name), expected, rtol=1e-9)
+    assert_same(results[name].result(), expected, rtol=1e-9)
+
+
+@pytest.mark.parametrize("other", [[("a", 1.0)], [("a", 1.0), ("b", 0.0)], [("a", 1.001), ("b", None)], [("a", 1.0)] * 2])
+def test_the_comparison_notices_differences(other):
+    with pytest.raises(AssertionError):
+        assert_same(*(pd.DataFrame(rows, columns=["key", "x"]) for rows in ([("a", 1.0), ("b", None)], other)))

@@ -25,14 +25,10 @@ def _stripped(text: str) -> str:
     return f"btrim({text}, {literal(WHITE_SPACE)})"
 
 
-def _finite(number: str) -> str:
-    return f"CASE WHEN abs({number}) < double('inf') THEN {number} END"
-
-
 def _decimal(text: str) -> str:
-    plain = rf"{text} RLIKE r'^[0-9]{{1,15}}+(?:\.[0-9]*+)?+\z'"
-    extracted = rf"try_cast(regexp_extract({text}, r'^{SPACE}*+({DECIMAL}){SPACE}*+\z', 1) AS DOUBLE)"
-    return f"CASE WHEN {plain} THEN double({text}) ELSE {_finite(extracted)} END"
+    number = rf"try_cast(regexp_extract({text}, r'^{SPACE}*+({DECIMAL}){SPACE}*+\z', 1) AS DOUBLE)"
+    # Modulo infinity a number is itself and an overflow is NaN. Unlike a comparison, this parses only once.
+    return f"nanvl({number} % double('inf'), NULL)"
 
 
 def strip(text: str) -> Column:
@@ -42,12 +38,12 @@ def strip(text: str) -> Column:
 
 def finite(number: str) -> Column:
     """A number, with NaN and the infinities as null, so that aggregates skip them."""
-    return F.expr(_finite(number))
+    return F.expr(f"CASE WHEN abs({number}) < double('inf') THEN {number} END")
 
 
-def decimal_number(text: str) -> Column:
-    """The finite decimal number that the text holds, white space around it aside."""
-    return F.expr(_decimal(text))
+def decimal_numbers(texts: str) -> Column:
+    """For each text in an array, the finite decimal number that it holds, white space around it aside."""
+    return F.expr(f"transform({texts}, text -> {_decimal('text')})")
 
 
 def published_number(text: str) -> Column:
@@ -60,9 +56,8 @@ def published_number(text: str) -> Column:
     return F.expr(f"coalesce({short}, {_decimal(without_commas)})")
 
 
-def year_key(text: str) -> Column:
-    """A year written as a whole number up to 9999: '2020.0' is 2020, and '2020.5' is null."""
-    number = _decimal(text)
+def year_key(number: str) -> Column:
+    """A number as a year, if it is whole and from 0 to 9999: 2020.0 is 2020, and 2020.5 is null."""
     return F.expr(f"CASE WHEN {number} BETWEEN 0 AND 9999 AND {number} % 1 = 0 THEN int({number}) END")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from yieldframe.jobs.ingest import store_pages
 from yieldframe.jobs.stages import concurrently
+from yieldframe.operators.checks import complete_rows
 from yieldframe.plans import climate, conditions, harvest, panels
 from yieldframe.settings import PANEL_YEARS, RATING_YEARS, STATES, Years
 from yieldframe.sources.panel_csv import write_state_panel
@@ -115,7 +116,7 @@ def build_condition_features(
     """
     ratings = materialize(conditions.state_ratings(page_records(pages) if records is None else records, states, years))
     # One complete rating proves that every required field occurs, and spares a second pass over the pages.
-    if ratings.dropna().isEmpty():
+    if complete_rows(ratings).isEmpty():
         require_fields(pages)
     weekly = conditions.weekly_conditions(ratings, ["state"])
     undated = ratings.where("week IS NULL").drop("week")

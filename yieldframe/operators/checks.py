@@ -1,4 +1,4 @@
-"""Checks that stop a job early with a message that says what is missing."""
+"""What a table must have: checks that stop a job early and say what is missing, and complete rows."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
+from yieldframe.functions.expressions import all_present
+
 
 def require_columns(frame: DataFrame, names: Iterable[str], what: str = "The table") -> DataFrame:
     """Return ``frame``, or raise ``ValueError`` naming the absent columns. Like Spark, it ignores case."""
@@ -25,6 +27,15 @@ def require_rows(frame: DataFrame, at_least: int = 1, what: str = "The table") -
     return frame
 
 
+def complete_rows(frame: DataFrame, names: Iterable[str] | None = None) -> DataFrame:
+    """The rows in which none of the columns, by default all, is null.
+
+    ``dropna`` tests them in one predicate, which does not reach the scan and makes the optimizer's
+    work double with every column that is renamed later.
+    """
+    return frame.where(all_present(frame.columns if names is None else names))
+
+
 def numeric_columns(frame: DataFrame, excluding: Iterable[str] = ()) -> list[str]:
     """The names of the numeric columns, in schema order."""
     excluded = set(excluding)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from yieldframe.functions.expressions import derive, named, quoted
 from yieldframe.functions.linalg import batch_udf, ratio, to_struct, to_vectors
+from yieldframe.operators.checks import complete_rows
 from yieldframe.sources.storage import materialize
 
 # How many points the starting centres are chosen from, and how often. All points take part in the passes.
@@ -109,7 +110,7 @@ def k_means(
     Passes go on until at most ``unsettled_share`` of the rows have a nearer mean than their own.
     A pass shuffles only ``k`` sums per task.
     """
-    points = _centred_points(materialize(rows.select(key, *columns).dropna()), key, columns, standardize)
+    points = _centred_points(materialize(complete_rows(rows.select(key, *columns))), key, columns, standardize)
     sample, weights = _coreset(points, key, max(SEED_POINTS, k))
     if len(sample) == 0:
         return points.select(key, *named(cluster="0", distance="0D"))

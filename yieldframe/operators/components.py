@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from yieldframe.functions.expressions import derive, quoted
+from yieldframe.operators.checks import complete_rows
 from yieldframe.operators.moments import group_moments
 from yieldframe.sources.storage import materialize
 
@@ -19,7 +20,7 @@ def principal_scores(rows: DataFrame, columns: Sequence[str], n: int) -> DataFra
     ties, which fixes the signs. With ``n`` rows or fewer there is no result. Only one covariance
     matrix leaves the executors.
     """
-    complete = materialize(rows.dropna(subset=list(columns)))
+    complete = materialize(complete_rows(rows, columns))
     names = [f"score_{number}" for number in range(1, n + 1)]
     moments = group_moments(complete, [], columns).first()
     if moments is None or moments.n_obs <= n:

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 
 from yieldframe.functions.expressions import derive, named, quoted
+from yieldframe.operators.checks import complete_rows
 from yieldframe.operators.moments import group_moments
 from yieldframe.operators.regression import Model, fit_moments, training_rows
 from yieldframe.sources.storage import materialize
@@ -82,7 +83,7 @@ def unit_and_year_effects(seasons: DataFrame, unit: str, value: str) -> DataFram
     Unlike plain means, this is right when units cover different years. It is solved exactly, in two
     passes over the units, and not by alternating between units and years.
     """
-    known = seasons.dropna(subset=["year", value])
+    known = complete_rows(seasons, ["year", value])
     histories = materialize(
         known.groupBy(unit).agg(*named(_seasons=f"collect_list(struct(int(year) AS year, double({quoted(value)}) AS value))"))
     )

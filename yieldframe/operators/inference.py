@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from yieldframe.functions.distributions import f_upper_tail, t_critical, t_two_sided
-from yieldframe.functions.expressions import derive, literal, named, quoted
+from yieldframe.functions.expressions import all_present, derive, derive_once, literal, named, quoted
 from yieldframe.operators.regression import Model, score
 
 # The columns that fit_diagnostics and residual_tests report.
@@ -111,19 +111,20 @@ def prediction_intervals(
 ) -> DataFrame:
     """Score the rows that have all terms, with an interval for each and whether it ``covered`` the outcome."""
     values = ["1D", *map(quoted, model.terms)]
-    leverage = " + ".join(
-        f"{1 if i == j else 2} * {values[i]} * {values[j]} * inverse_gram[{i * len(values) + j}]"
+    # The quadratic form of a symmetric matrix, from its lower half.
+    halves = (
+        " + ".join(f"inverse_gram[{i * len(values) + j}] * {values[j]}" for j in range(i + 1)) + " / 2"
         for i in range(len(values))
-        for j in range(i + 1)
     )
-    spreads = regular_fits(fits).select(*keys, "coef", "sigma2", "inverse_gram", *named(reach=t_critical("df_resid", level)))
-    scored = score(rows, spreads, keys, model).where("predicted IS NOT NULL")
+    leverage = "2 * (" + " + ".join(f"{value} * ({half})" for value, half in zip(values, halves)) + ")"
+    spreads = regular_fits(fits).withColumn("reach", t_critical("df_resid", level))
+    scored = derive_once(score(rows, spreads, keys, model).where(all_present(model.terms)), leverage=leverage)
     return scored.selectExpr(
         *map(quoted, keys),
         "year",
         "predicted",
         f"{quoted(model.target)} AS actual",
-        f"sqrt(sigma2 * (1 + {leverage})) AS std_error",
+        "sqrt(sigma2 * (1 + leverage)) AS std_error",
         "predicted - reach * std_error AS lower",
         "predicted + reach * std_error AS upper",
         "actual BETWEEN lower AND upper AS covered",

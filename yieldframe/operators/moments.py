@@ -17,6 +17,7 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
 from yieldframe.functions.expressions import quoted
 from yieldframe.functions.linalg import ship_with_tasks, to_lists, to_vectors
+from yieldframe.operators.checks import complete_rows
 
 # A task passes its summaries on once it holds more than this many.
 MAX_HELD_GROUPS = 10_000
@@ -79,10 +80,9 @@ def partial_moments(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]
         return _pool(pa.table(batch).select(keys), np.ones(len(matrix), dtype=np.int64), matrix, None)
 
     ship_with_tasks(__name__)
-    values = rows.selectExpr(*map(quoted, keys), *(f"double({quoted(name)}) AS {quoted(name)}" for name in columns))
-    return values.dropna(subset=columns).mapInArrow(
-        lambda batches: _fold(map(summarise, batches), keys), _summary_schema(values, keys)
-    )
+    doubles = (f"double({quoted(name)}) AS {quoted(name)}" for name in columns)
+    values = complete_rows(rows, columns).selectExpr(*map(quoted, keys), *doubles)
+    return values.mapInArrow(lambda batches: _fold(map(summarise, batches), keys), _summary_schema(values, keys))
 
 
 def merge_moments(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:

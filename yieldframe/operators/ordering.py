@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,9 +31,9 @@ def number_sorted_files(stored: DataFrame, order: Sequence[str | Column]) -> Dat
     order. Only those lengths are gathered: one number for each task of the write.
     """
     rows = stored.selectExpr("_metadata.file_name AS _file", "*")
-    lengths = dict(sorted(rows.groupBy("_file").count().collect()))
-    starts = list(zip(lengths, accumulate(lengths.values(), initial=0)))
-    offsets = stored.sparkSession.createDataFrame(starts, "_file STRING, _start BIGINT")
+    files = rows.groupBy("_file").count().toArrow().sort_by("_file")
+    starts = files.append_column("_start", pc.subtract(pc.cumulative_sum(files["count"]), files["count"]))
+    offsets = stored.sparkSession.createDataFrame(starts.drop_columns("count"))
     placed = rows.withColumn("_place", F.row_number().over(Window.partitionBy("_file").orderBy(*order)))
     return placed.join(F.broadcast(offsets), "_file").selectExpr(
         "_start + _place AS position", *map(quoted, stored.columns)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 
 from yieldframe.functions.expressions import named, quoted
 from yieldframe.functions.linalg import batch_udf, ratio, to_struct, to_vectors
+from yieldframe.operators.checks import complete_rows
 from yieldframe.operators.joins import broadcast_if_few
 from yieldframe.operators.moments import group_moments
 from yieldframe.operators.regression import Model, coefficient_struct, fit_moments, training_rows
@@ -79,7 +80,7 @@ def fit_huber(
     checkpoints the searches, which stay a distributed table throughout.
     """
     columns, width = [*model.terms, model.target], len(model.terms) + 1
-    training = training_rows(rows, model).dropna(subset=list(keys)).select(*keys, *columns).persist()
+    training = training_rows(complete_rows(rows, keys), model).select(*keys, *columns).persist()
     try:
         starts = fit_moments(group_moments(training, keys, columns), keys, model)
         first = "struct(array(coef.*) AS best, double('inf') AS loss, array(coef.*) AS trial, 0D AS descent, false AS settled)"

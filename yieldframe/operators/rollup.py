@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldframe.functions.expressions import Expression, derive, literal, named, quoted
-from yieldframe.operators.checks import numeric_columns, require_columns
+from yieldframe.operators.checks import complete_rows, numeric_columns, require_columns
 
 
 def weighted_mean(value: str, weight: str) -> Column:
@@ -39,7 +39,7 @@ def weighted_rollup(
         )
         for name in numeric_columns(frame, excluding=[*by, *ignore])
     }
-    return frame.dropna(subset=list(by)).groupBy(*by).agg(*named(**figures))
+    return complete_rows(frame, by).groupBy(*by).agg(*named(**figures))
 
 
 def append_rollup(

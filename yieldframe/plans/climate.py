@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from yieldframe.functions.agronomy import mean_of_present
 from yieldframe.functions.expressions import derive, named, one_of, quoted
+from yieldframe.operators.checks import complete_rows
 from yieldframe.operators.dedup import latest_rows
 from yieldframe.operators.rollup import rollup_levels
 from yieldframe.settings import NATION, PANEL_YEARS, STATES, TARGET_YEAR, TRAINING_YEARS, Years
@@ -171,7 +172,7 @@ def analog_years(
                 stddev_samp(CASE WHEN {candidates.condition} THEN round({name}, 12) END) OVER ({place})), 2), 0D)"""
         for name in measures
     )
-    seasons = weather.dropna(subset=measures).where(f"{candidates.condition} OR year = {year:d}")
+    seasons = complete_rows(weather, measures).where(f"{candidates.condition} OR year = {year:d}")
     measured = derive(seasons, distance=f"sqrt({gaps})", has_year=f"bool_or(year = {year:d}) OVER ({place})")
     ranked = measured.where(f"has_year AND year != {year:d}").selectExpr(
         *map(quoted, keys),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldframe.functions.expressions import derive, named
+from yieldframe.operators.checks import complete_rows
 from yieldframe.operators.clustering import k_means
 from yieldframe.operators.selection import forward_selection, lasso
 from yieldframe.plans.climate import ALL_MONTH_COLUMNS, MONTH_COLUMNS
@@ -62,7 +63,7 @@ def loss_risk(
     half the squared slopes. Unless both outcomes occur in training there are no rows.
     """
     outcomes = detrended.selectExpr("county_id", "year", f"yield_bu_acre < {share_of_trend!r}D * trend_yield AS is_loss")
-    joined = weather.dropna(subset=LOSS_FEATURES).join(outcomes, ["county_id", "year"], "left")
+    joined = complete_rows(weather, LOSS_FEATURES).join(outcomes, ["county_id", "year"], "left")
     seasons = materialize(joined.selectExpr("county_id", "year", "is_loss", *LOSS_FEATURES))
     training = seasons.where(f"{years.condition} AND is_loss IS NOT NULL")
     later = seasons.where(f"year > {years.last}")

@@ -65,10 +65,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         year=f"CASE WHEN {has_header} THEN int(substr(_text, 7, 4)) END",
         _numbers=f"CASE WHEN _fixed IS NULL THEN CAST({tokens} AS ARRAY<DOUBLE>) END",
     )
-    readings = ", ".join(
-        f"coalesce(double(string(substr(_fixed, {11 + i * _FIELD_WIDTH}, {_FIELD_WIDTH}))), get(_numbers, {i}))"
-        for i in range(len(MONTHS))
-    )
+    fields = ", ".join(f"substr(_fixed, {11 + i * _FIELD_WIDTH}, {_FIELD_WIDTH})" for i in range(len(MONTHS)))
+    readings = f"coalesce(_numbers, CAST(CAST(array({fields}) AS ARRAY<STRING>) AS ARRAY<DOUBLE>))"
     defect = f"""
         CASE WHEN state_code IS NULL THEN if(_text != '', 'bad_header', 'blank')
              WHEN state_code > {LAST_STATE_CODE} AND state_code != {NATION_CODE} THEN 'other_region'
@@ -77,9 +75,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
              WHEN size(_numbers) = 0 THEN 'bad_value'
              WHEN greatest(array_max(_numbers), -array_min(_numbers)) = double('inf') THEN 'bad_value'
         END"""
-    return parsed.selectExpr(
-        "* EXCEPT (_fixed, _text, _numbers)", f"array({readings}) AS readings", f"{defect} AS defect"
-    )
+    return parsed.selectExpr("* EXCEPT (_fixed, _text, _numbers)", f"{readings} AS readings", f"{defect} AS defect")
 
 
 def valid_lines(lines: DataFrame) -> DataFrame:

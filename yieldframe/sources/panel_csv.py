@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from yieldframe.functions.expressions import derive_once, literal, named, quoted
-from yieldframe.functions.text import NOT_SPACE, decimal_number, state_key, year_key
+from yieldframe.functions.expressions import derive, derive_once, literal, named
+from yieldframe.functions.text import NOT_SPACE, decimal_numbers, state_key, year_key
 from yieldframe.operators.checks import require_columns
 from yieldframe.operators.dedup import collapse_rows, first_rows
 from yieldframe.sources.sinks import CSV_OPTIONS, write_report
@@ -30,10 +30,11 @@ PANEL_HEADER = (
 _FIELD = r'((?:"[^"]*+(?:""[^"]*+)*+")?+[^,]*+),'
 
 
-def _typed(texts: dict[str, str]) -> list[Column]:
-    """The declared panel columns, from SQL for the text of each."""
-    parsers = {"state": state_key, "year": year_key} | dict.fromkeys(PANEL_MEASURES, decimal_number)
-    return named(**{name: parse(texts[name]) for name, parse in parsers.items()})
+def _typed(rows: DataFrame) -> DataFrame:
+    """Replace the array ``texts``, a record's fields in the order of the header above, by the declared columns."""
+    measures = {name: f"numbers[{place}]" for place, name in enumerate(PANEL_MEASURES, start=2)}
+    parsed = derive_once(rows, numbers=decimal_numbers("texts"))
+    return derive(parsed, state=state_key("texts[0]"), year=year_key("numbers[1]"), **measures).drop("texts", "numbers")
 
 
 def write_state_panel(panel: DataFrame, path: str) -> DataFrame:
@@ -51,15 +52,12 @@ def read_state_panel(spark: SparkSession, path: str) -> DataFrame:
     """
     text = spark.read.options(**CSV_OPTIONS, enforceSchema=False).csv(path)
     require_columns(text, PANEL_HEADER, path)
-    spelling = {name.lower(): quoted(name) for name in text.columns}
-    rows = text.select(
-        *_typed(spelling),
-        *named(
-            written_key=f"struct({spelling['state']}, {spelling['year']})",
-            file_order="struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())",
-        ),
+    rows = text.selectExpr(
+        f"array({', '.join(PANEL_HEADER)}) AS texts",
+        "struct(state, year) AS written_key",
+        "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id()) AS file_order",
     )
-    kept = first_rows(rows, ["written_key"], ["file_order"]).where("state IS NOT NULL AND year IS NOT NULL")
+    kept = _typed(first_rows(rows, ["written_key"], ["file_order"])).where("state IS NOT NULL AND year IS NOT NULL")
     return collapse_rows(kept, ["state", "year"], "file_order", PANEL_MEASURES, labels=()).drop("n_rows")
 
 
@@ -122,8 +120,8 @@ def _records(parsed: DataFrame, keep: list[str]) -> DataFrame:
     places = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in PANEL_HEADER)
     located = parsed.selectExpr(*keep, f"array({places}) AS places", "CASE WHEN status = 'ok' THEN lines END AS lines")
     numbered = located.selectExpr(*keep, "places", "posexplode_outer(lines) AS (i, line)")
-    texts = {name.lower(): f"get(fields, places[{place}])" for place, name in enumerate(PANEL_HEADER)}
-    return derive_once(numbered, fields=_fields("line")).select(*keep, *named(row_no="i + 1"), *_typed(texts))
+    split = derive_once(numbered, fields=_fields("line"))
+    return _typed(split.selectExpr(*keep, "i + 1 AS row_no", "transform(places, place -> get(fields, place)) AS texts"))
 
 
 def upload_rows(uploads: DataFrame) -> DataFrame:
