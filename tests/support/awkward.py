@@ -99,7 +99,10 @@ def climate_lines(rng: random.Random) -> list[dict]:
         *(None, "", " \xa0\t", "013", "<html>", "A" + good[1:], good[:8] + "x" + good[9:], good[:10], good[:-7]),
         *(f"\xa0{good}\r", good.replace("   ", "\t"), good.replace("  ", "\xa0"), good + " note" * 1000),
         *(good[:3] + "x y" + good[6:], good[:10] + good[10:].lstrip(), good + "x", good + "\n"),
-        *(good.replace("3.00", token) for token in ("3e0", "+3.", ".3", "3,0", "nan", "3d", "1e999", "-1e999", "9" * 400)),
+        *(
+            good.replace("3.00", token)
+            for token in ("3e0", "+3.", ".3", "3,0", "nan", "3d", "1e999", "-1e999", "9" * 400)
+        ),
         *(f"{code}{good[3:]}" for code in ("000", "050", "051", "104", "250")),
     ]:
         add("precipitation", 3, line, day=5)
@@ -114,11 +117,15 @@ def survey_pages(rng: random.Random) -> list[dict]:
         level, records = "NATIONAL" if state == "US" else "STATE", []
         for year in YEARS:
             place = {"level": level, "year": rng.choice([year, str(year)]), "state_alpha": state}
-            records.append(record("YIELD", "BU / ACRE", **place, Value=_figure(rng, f"{_yield(state, year):.1f}", 0.01)))
+            records.append(
+                record("YIELD", "BU / ACRE", **place, Value=_figure(rng, f"{_yield(state, year):.1f}", 0.01))
+            )
             if year % 4 == 0:
                 records.append(record("YIELD", "BU / ACRE", **place, period="YEAR - AUG FORECAST", Value="44"))
             if rng.random() > 0.03:
-                records.append(record("AREA HARVESTED", "ACRES", **place, Value=_figure(rng, f"{rng.randint(10**6, 10**7):,}")))
+                records.append(
+                    record("AREA HARVESTED", "ACRES", **place, Value=_figure(rng, f"{rng.randint(10**6, 10**7):,}"))
+                )
             if rng.random() > 0.02:
                 for _, period, unit, value in _ratings(rng, state, year):
                     records.append(record("CONDITION", unit, **place, period=period, Value=value))
@@ -127,11 +134,24 @@ def survey_pages(rng: random.Random) -> list[dict]:
 
     one = record("YIELD", "BU / ACRE", "STATE", 2001, state_alpha="IA", Value="50")
     page = json.dumps({"data": [one]})
-    bodies += [None, "", "null", "<html>", "{}", f"[{page}]", page[:-1], page + "}", page + " x", page.replace('"', "'")]
+    bodies += [
+        None,
+        "",
+        "null",
+        "<html>",
+        "{}",
+        f"[{page}]",
+        page[:-1],
+        page + "}",
+        page + " x",
+        page.replace('"', "'"),
+    ]
     bodies += [json.dumps({"data": data}) for data in ([], None, "", one, [one, None], [1, one, one], [[one]], [{}])]
     bodies += [json.dumps({"data": [one | {"year": year} for year in (2001.0, " 2001", "n/a", None, 10**12, "02001")]})]
     bodies += [page.replace("Value", "value"), page.replace("YIELD", f"{chr(92)}u0059IELD")]
-    rows = [{"request_id": number, "page_no": 1, "http_status": 200, "body": body} for number, body in enumerate(bodies)]
+    rows = [
+        {"request_id": number, "page_no": 1, "http_status": 200, "body": body} for number, body in enumerate(bodies)
+    ]
     # Fetches of pages that were fetched before: failed, empty, and successful after a failure.
     rows += [rows[0] | {"http_status": 206}, rows[1] | {"body": '{"data": []}'}, rows[2], rows[18] | {"body": page}]
     return [
@@ -167,7 +187,9 @@ def survey_records(rng: random.Random) -> list[dict]:
                     if county == 10 and week not in (23, 29):
                         continue
                     sunday = date.fromisocalendar(year, week, 7)
-                    loaded = datetime.combine(sunday, datetime.min.time()) + timedelta(rng.choice([1] * 20 + [7, 8, 500]))
+                    loaded = datetime.combine(sunday, datetime.min.time()) + timedelta(
+                        rng.choice([1] * 20 + [7, 8, 500])
+                    )
                     timing = {"week_ending": sunday, "load_time": loaded}
                     rating = record("CONDITION", unit, **place, period=period, value="20" if county == 10 else value)
                     lost = {rng.choice(["county_id", "year", "week_ending"]): None} if rng.random() < 0.01 else {}
@@ -202,7 +224,8 @@ def farm_panel(rng: random.Random) -> list[dict]:
 
     ordinary = [farm() for _ in range(14)]
     for season in rng.sample([season for seasons in ordinary for season in seasons], 60):
-        season[rng.choice([name for name in season if name != "year"])] = rng.choice([None, math.nan, math.inf, -math.inf])
+        unknown = rng.choice([None, math.nan, math.inf, -math.inf])
+        season[rng.choice([name for name in season if name != "year"])] = unknown
     special = [
         *(farm(range(2020 - length, 2023)) for length in (0, 1, 2, 4, 5, 6, 7, 8, 14, 15)),
         farm(range(1988, 2012)),
@@ -241,7 +264,9 @@ def panel_uploads(rng: random.Random) -> list[dict]:
     bodies = [
         *(None, "", " \n\r\n", HEADER, HEADER + "\r\n\r\n", HEADER.lower() + "\n" + line(2020), "state,x\nIA,1"),
         "\n".join([HEADER, *(line(year) for year in (2020, "2020.0", "2020.5", "n/a", "2.021e3", -1, 10000, 2025))]),
-        "\r\n".join(["", reverse(HEADER), reverse(line(2020, " ia\xa0", "NaN")), "  ", reverse(line(2025, "", "(D)")), ""]),
+        "\r\n".join(
+            ["", reverse(HEADER), reverse(line(2020, " ia\xa0", "NaN")), "  ", reverse(line(2025, "", "(D)")), ""]
+        ),
         f'"note",{HEADER},year\n"wet, ""very""",{line(2019)},1900\n"",{line(2025, bushels=" 7 ")},1\n,IA,2018',
         f',{HEADER}\n0,"I,A","2017","1,000",{line(0).split(",", 3)[3]}',
         HEADER + "\n" + line(2020, bushels="60") + "\n" + line(2020, bushels="61"),

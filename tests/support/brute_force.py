@@ -52,7 +52,8 @@ class Fit:
 
     def metrics(self, *names: str) -> dict:
         r2 = 1 - self.sse / self.sst if np.ptp(self.y) else math.nan
-        r2_adj, rmse = (1 - (1 - r2) * (self.n - 1) / self.df, math.sqrt(self.sse / self.df)) if self.df else (math.nan,) * 2
+        r2_adj = 1 - (1 - r2) * (self.n - 1) / self.df if self.df else math.nan
+        rmse = math.sqrt(self.sse / self.df) if self.df else math.nan
         figures = {"n_obs": self.n, "r2": r2, "r2_adj": r2_adj, "rmse": rmse}
         return {name: figures[name] for name in names or figures}
 
@@ -79,7 +80,13 @@ class Fit:
     def scenario(self) -> list[dict]:
         values = self.assumed()
         return [
-            {"term": term, "coefficient": b, "assumed_value": values[term], "product": b * values[term], "forecast": self.at(values)}
+            {
+                "term": term,
+                "coefficient": b,
+                "assumed_value": values[term],
+                "product": b * values[term],
+                "forecast": self.at(values),
+            }
             for term, b in self.coefficients.items()
         ]
 

@@ -45,7 +45,9 @@ def test_forward_selection(tables, deviations):
         for step in range(1, 5) if len(rows) >= 20 else ():
             r2 = {name: brute.Fit(rows, [*chosen, name]).metrics()["r2"] for name in candidates if name not in chosen}
             chosen.append(max(r2, key=lambda name: round(r2[name], 9)))
-            expected.append({"state": state, "step": step, "feature": chosen[-1], "n_obs": len(rows), "r2": r2[chosen[-1]]})
+            expected.append(
+                {"state": state, "step": step, "feature": chosen[-1], "n_obs": len(rows), "r2": r2[chosen[-1]]}
+            )
     assert_same(tables.query("forward_month_selection"), expected)
 
 
@@ -100,7 +102,9 @@ def test_curve_components(tables):
     curves = weekly.pivot(index=KEYS, columns="week", values="ge").dropna()
     centred = (curves - curves.mean()).to_numpy()
     directions = [v * np.sign(v[np.abs(v).argmax()]) for v in np.linalg.svd(centred, full_matrices=False).Vh[:2]]
-    expected = curves.index.to_frame(index=False).assign(score_1=centred @ directions[0], score_2=centred @ directions[1])
+    expected = curves.index.to_frame(index=False).assign(
+        score_1=centred @ directions[0], score_2=centred @ directions[1]
+    )
     assert_same(tables.query("condition_curve_components"), expected)
 
 
@@ -139,13 +143,13 @@ def test_every_gap_gets_an_estimate_and_published_yields_stay(tables):
         assert source[KEYS].merge(result, how="left").yield_bu_acre.between(5, 120).all()
 
 
-def test_estimates_of_hidden_yields_beat_simple_guesses(sample, tmp_path):
+def test_estimates_of_hidden_yields_beat_simple_guesses(sample):
     data, truth = sample.catalog, sample.stated("county_detrended_yield")
     hidden = "pmod(hash(county_id, year), 10) = 0 OR pmod(hash(county_id), 15) = 0"
     harvest = derive(data.county_harvest, yield_bu_acre=f"CASE WHEN NOT ({hidden}) THEN yield_bu_acre END")
     weather = climate.with_june_shortfall(data.county_weather, ["county_id"], skip_missing=True)
     evidence = imputation.county_evidence(weather, harvest, data.county_features, data.counties)
-    filled = to_pandas(imputation.fill_yields(evidence, str(tmp_path))).rename(columns={"yield_bu_acre": "estimate"})
+    filled = to_pandas(imputation.fill_yields(evidence)).rename(columns={"yield_bu_acre": "estimate"})
     paired = filled.merge(truth.assign(year_mean=truth.groupby("year").yield_bu_acre.transform("mean")), on=KEYS)
 
     def error(basis: str, guess: str) -> float:

@@ -178,7 +178,9 @@ def test_weather_what_if(tables, long_fits):
         average = fit.assumed()
         for shift, percent in product((-2, 0, 2, 4), (50, 75, 100, 125)):
             rain = average["prec_ja"] * percent / 100
-            forecast = fit.at(average | {"temp_ja": average["temp_ja"] + shift, "prec_ja": rain, "prec_ja_pow2": rain**2})
+            forecast = fit.at(
+                average | {"temp_ja": average["temp_ja"] + shift, "prec_ja": rain, "prec_ja_pow2": rain**2}
+            )
             outcome = {"forecast": forecast, "yield_change": forecast - fit.at(average)}
             expected.append({"farm_id": farm, "temp_shift": shift, "rain_pct": percent, **outcome})
     assert_same(tables.query("farm_weather_what_if"), expected)
@@ -189,7 +191,9 @@ def test_weather_risk(tables, long_fits):
     for farm, _, fit in long_fits:
         outcomes = fit.predict(fit.rows.assign(trend=33.0, dummy_2003=0.0))
         points = {f"p{percent}_yield": np.percentile(outcomes, percent) for percent in (10, 50, 90)}
-        expected.append({"farm_id": farm, "n_years": fit.n, "mean_yield": outcomes.mean(), "worst_yield": outcomes.min(), **points})
+        expected.append(
+            {"farm_id": farm, "n_years": fit.n, "mean_yield": outcomes.mean(), "worst_yield": outcomes.min(), **points}
+        )
     assert_same(tables.query("farm_weather_risk"), expected)
 
 
@@ -223,4 +227,6 @@ def test_bottom_up_forecast(tables, long_fits):
 
 def test_sorted_export_loses_nothing(tables, seasons):
     ordered = seasons.drop(columns=["row_id", "county_id"]).sort_values(["state", "farm_id", "year"])
-    assert_same(tables.query("panel_sorted_export"), ordered.assign(position=range(1, len(ordered) + 1)), rtol=0, atol=0)
+    assert_same(
+        tables.query("panel_sorted_export"), ordered.assign(position=range(1, len(ordered) + 1)), rtol=0, atol=0
+    )

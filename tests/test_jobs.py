@@ -71,12 +71,17 @@ class TestStages:
 def test_feature_panel_job_stores_its_tables(awkward, tmp_path):
     inputs = [awkward.catalog.table(name) for name in ("climate_lines", "survey_pages", "state_codes")]
     state_tables.build_feature_panel(*inputs, str(tmp_path))
-    assert_same(read_single_csv(tmp_path / state_tables.STATE_PANEL).rename(columns=str.lower), awkward.stated("build_feature_panel"))
+    assert_same(
+        read_single_csv(tmp_path / state_tables.STATE_PANEL).rename(columns=str.lower),
+        awkward.stated("build_feature_panel"),
+    )
     for sql_name, places in (
         ("state_climate_wide", (state_tables.TEMPERATURE, state_tables.PRECIPITATION)),
         ("state_yield_area", (state_tables.STATE_YIELD, state_tables.STATE_AREA)),
     ):
-        assert_same(pd.merge(*(read_single_csv(tmp_path / place) for place in places), how="outer"), awkward.stated(sql_name))
+        assert_same(
+            pd.merge(*(read_single_csv(tmp_path / place) for place in places), how="outer"), awkward.stated(sql_name)
+        )
     unusable = pd.concat(map(pd.read_csv, (tmp_path / state_tables.UNUSABLE_PAGES).glob("part-*")))
     assert set(unusable.page_id) == set(awkward.stated("page_contents").dropna(subset="failure").page_id)
 
@@ -200,9 +205,13 @@ def test_models_can_be_fitted_per_state_on_other_years(awkward, tmp_path):
     seasons = awkward.catalog.farm_seasons.where("state IS NOT NULL")
     fits = farm_tables.store_models(seasons, str(tmp_path / "models"), ["state"], model)
     rows = brute.training(brute.with_terms(awkward.stated("panel_first_rows")), last_year=2010)
-    expected = [{"state": state, **brute.Fit(group, brute.BASELINE).coefficients} for state, group in rows.groupby("state")]
+    expected = [
+        {"state": state, **brute.Fit(group, brute.BASELINE).coefficients} for state, group in rows.groupby("state")
+    ]
     assert_same(fits.select("state", "coef.*"), expected)
-    scored = farm_tables.store_predictions(seasons, str(tmp_path / "models"), str(tmp_path / "scores"), ["state"], model)
+    scored = farm_tables.store_predictions(
+        seasons, str(tmp_path / "models"), str(tmp_path / "scores"), ["state"], model
+    )
     assert scored.where("in_training").selectExpr("avg(predicted - actual)").first()[0] == pytest.approx(0, abs=1e-9)
 
 
@@ -221,7 +230,11 @@ def test_models_can_be_fitted_per_state_on_other_years(awkward, tmp_path):
             "score-uploads --models {out}/models --output {out}/feed",
         ],
         ["state-study --output {out}/states", "county-study --output {out}/counties"],
-        ["merge-climate --output {out}/climate", "merge-uploads --output {out}/farms", "stream delays --output {out}/feed"],
+        [
+            "merge-climate --output {out}/climate",
+            "merge-uploads --output {out}/farms",
+            "stream delays --output {out}/feed",
+        ],
     ],
 )
 def test_command_line(awkward, tmp_path, capsys, commands):

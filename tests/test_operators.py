@@ -43,7 +43,9 @@ def test_checks_say_what_is_missing(points):
 
 
 def test_first_latest_and_collapsed_rows(spark):
-    frame = spark.createDataFrame([(1, 2, "b", 70.0), (1, 1, None, None), (1, 3, "c", 50.0)], "k int, n int, s string, x double")
+    frame = spark.createDataFrame(
+        [(1, 2, "b", 70.0), (1, 1, None, None), (1, 3, "c", 50.0)], "k int, n int, s string, x double"
+    )
     assert rows_of(dedup.first_rows(frame, ["k"], ["n"])) == [(1, 1, None, None)]
     assert rows_of(dedup.latest_rows(frame, ["k"], ["n"])) == [(1, 3, "c", 50.0)]
     assert rows_of(dedup.collapse_rows(frame, ["k"], "n")) == [(1, 3, "b", 60.0)]
@@ -81,7 +83,9 @@ def test_a_salted_join_equals_a_plain_one(spark, how):
 
 def test_last_known_values_come_from_strictly_earlier_years(spark):
     history = spark.createDataFrame([(1, 2000, "a"), (1, 2003, "b")], "key int, year int, value string")
-    rows = spark.createDataFrame([(1, 2000), (1, 2001), (1, 2003), (1, 2004), (1, 2050), (2, 2004)], "key int, year int")
+    rows = spark.createDataFrame(
+        [(1, 2000), (1, 2001), (1, 2003), (1, 2004), (1, 2050), (2, 2004)], "key int, year int"
+    )
     joined = joins.join_last_known(rows, history, ["key"], last_year=2003)
     assert rows_of(joined) == [(1, 2001, "a"), (1, 2003, "a"), (1, 2004, "b"), (1, 2050, "b")]
 
@@ -188,7 +192,9 @@ def test_huber_settles_when_most_rows_are_outliers(spark, monkeypatch, broadcast
     random = np.random.default_rng(3)
     rows = pd.DataFrame({"key": np.arange(120) % 2, "year": 1, "x": random.normal(size=120)})
     rows["y"] = 3 * rows.x + random.standard_cauchy(120) * np.where(rows.key, 20, 0.1)
-    fits = robust.fit_huber(spark.createDataFrame(rows), ["key"], Model("m", "y", {"x": "x"}, LINE.years), 1.0, min_obs=30)
+    fits = robust.fit_huber(
+        spark.createDataFrame(rows), ["key"], Model("m", "y", {"x": "x"}, LINE.years), 1.0, min_obs=30
+    )
     fitted = rows.merge(to_pandas(fits.selectExpr("key", "coef.intercept", "coef.x AS slope")))
     pull = (fitted.y - fitted.intercept - fitted.slope * fitted.x).clip(-1, 1)
     assert len(fitted) == len(rows)

@@ -10,8 +10,12 @@ from yieldframe.plans import climate, conditions, harvest, panels
 
 
 def shortfalls(spark, rains, **options):
-    weather = spark.createDataFrame([("a", *row) for row in enumerate(rains)], "place string, year int, prec_jun double")
-    return [row.jun_shortfall for row in climate.with_june_shortfall(weather, ["place"], **options).sort("year").collect()]
+    weather = spark.createDataFrame(
+        [("a", *row) for row in enumerate(rains)], "place string, year int, prec_jun double"
+    )
+    return [
+        row.jun_shortfall for row in climate.with_june_shortfall(weather, ["place"], **options).sort("year").collect()
+    ]
 
 
 def test_only_the_driest_tenth_of_junes_has_a_shortfall(spark):
@@ -24,7 +28,8 @@ def test_only_the_driest_tenth_of_junes_has_a_shortfall(spark):
 
 def test_state_months_average_placeholders_in_unless_told_not_to(awkward):
     rows = [("temperature", climate_line(13, 2001, [value] * 12)) for value in (70.1, -99.9)]
-    lines, codes = awkward.spark.createDataFrame(rows, "element string, line string"), awkward.catalog.table("state_codes")
+    lines = awkward.spark.createDataFrame(rows, "element string, line string")
+    codes = awkward.catalog.table("state_codes")
     assert climate.state_monthly(lines, codes).first().t_jul == pytest.approx(-14.9)
     skipping = climate.state_monthly(lines, codes, skip_placeholders=True)
     assert (skipping.first().t_jul, skipping.first().p_jul) == (70.1, None)
@@ -45,7 +50,9 @@ def test_state_areas_add_all_periods_unless_one_is_chosen(spark):
 
 
 def test_a_bucket_is_the_mean_of_its_labels_unless_summed(spark):
-    rows = [("a", 2020, 27, label, pct) for label, pct in zip((*RATING_LABELS, "?"), (10.0, 50.0, 25.0, 10.0, 5.0, 9.0))]
+    rows = [
+        ("a", 2020, 27, label, pct) for label, pct in zip((*RATING_LABELS, "?"), (10.0, 50.0, 25.0, 10.0, 5.0, 9.0))
+    ]
     ratings = spark.createDataFrame(rows, "place string, year int, week int, label string, pct double")
     assert rows_of(conditions.weekly_conditions(ratings, ["place"])) == [("a", 2020, 27, 30, 25, 7.5, 2.325, 5)]
     assert rows_of(conditions.weekly_conditions(ratings, ["place"], "sum")) == [("a", 2020, 27, 60, 25, 15, 3.9, 5)]
@@ -54,7 +61,9 @@ def test_a_bucket_is_the_mean_of_its_labels_unless_summed(spark):
 @pytest.fixture
 def weekly(spark):
     seasons = {1: {24: 40, 27: 36, 31: 30, 35: 24}, 2: {27: 36, 35: 24}, 3: {24: 40}, 4: {20: 10, 30: 30}}
-    rows = [("a", year, week, float(ge), 0.0, 0.0, 0.0) for year, weeks in seasons.items() for week, ge in weeks.items()]
+    rows = [
+        ("a", year, week, float(ge), 0.0, 0.0, 0.0) for year, weeks in seasons.items() for week, ge in weeks.items()
+    ]
     return spark.createDataFrame(rows, ["place", "year", "week", "ge", "fair", "pvp", "cond_index"])
 
 
@@ -73,7 +82,8 @@ def test_gaps_are_interpolated_between_reports_and_carried_beyond_them(weekly):
 
 def test_national_rain_is_squared_after_averaging_but_panel_rows_average_the_squares(spark):
     panel = spark.sql(
-        """SELECT *, 2001 AS year, 0D AS jun_shortfall, 70D AS temp_ja, prec_ja * prec_ja AS prec_ja_sq, 1D AS harvest_ha
+        """SELECT *, 2001 AS year, 0D AS jun_shortfall, 70D AS temp_ja, prec_ja * prec_ja AS prec_ja_sq,
+                  1D AS harvest_ha
            FROM VALUES ('IA', 2D, 100D), ('IL', 4D, 300D) AS states(state, prec_ja, acres_harvested)"""
     )
     nation = panels.with_nation(panel).where("state = 'US'")

@@ -46,7 +46,8 @@ def test_robust_fit(tables, seasons):
 
 def test_bootstrap(tables, seasons):
     rows = brute.training(seasons)
-    fit, result = brute.Fit(rows, brute.BASE), tables.query("bootstrap_weather_effects").set_index("term").loc[brute.BASE]
+    fit = brute.Fit(rows, brute.BASE)
+    result = tables.query("bootstrap_weather_effects").set_index("term").loc[brute.BASE]
     years = [brute.Fit(group, brute.BASE) for _, group in rows.groupby("year")]
     grams, pulls = np.array([y.x.T @ y.x for y in years]), np.array([y.x.T @ y.y for y in years])
     draws = np.random.default_rng(1).integers(len(years), size=(5000, len(years)))
@@ -76,14 +77,16 @@ def test_learner_beats_each_farms_trend_on_later_years(tables, seasons):
     result = tables.query("pooled_yield_learner")
     assert_same(result.drop(columns="predicted"), pd.concat(expected))
     assert result.predicted.notna().all()
-    learned, plain = (math.sqrt(((result[name] - result.actual) ** 2).mean()) for name in ("predicted", "trend_forecast"))
+    learned, plain = (
+        math.sqrt(((result[name] - result.actual) ** 2).mean()) for name in ("predicted", "trend_forecast")
+    )
     assert learned <= 0.95 * plain
 
 
 def test_learner_ignores_later_yields_and_scores_the_same_when_loaded(awkward, tmp_path):
     rated = pooled.farm_inputs(awkward.catalog.rated_farms)
     altered = derive(rated, yield_bu_acre="if(year > 2019, 0D, yield_bu_acre)")
-    trained = pooled.PooledModel.train(rated, "farm_id", pooled.FARM_MODEL, str(tmp_path / "plain"))
-    pooled.PooledModel.train(altered, "farm_id", pooled.FARM_MODEL, str(tmp_path / "altered"))
-    loaded = pooled.PooledModel.load(awkward.spark, "farm_id", pooled.FARM_MODEL, str(tmp_path / "altered"))
+    trained = pooled.PooledModel.train(rated, "farm_id", pooled.FARM_MODEL)
+    pooled.PooledModel.train(altered, "farm_id", pooled.FARM_MODEL).save(str(tmp_path))
+    loaded = pooled.PooledModel.load(awkward.spark, "farm_id", pooled.FARM_MODEL, str(tmp_path))
     assert_same(pooled.later_forecasts(loaded, rated), to_pandas(pooled.later_forecasts(trained, rated)))

@@ -26,7 +26,9 @@ def test_query_matches_its_sql(tables, results, name):
     assert_same(results[name].result(), expected, rtol=1e-9)
 
 
-@pytest.mark.parametrize("other", [[("a", 1.0)], [("a", 1.0), ("b", 0.0)], [("a", 1.001), ("b", None)], [("a", 1.0)] * 2])
+@pytest.mark.parametrize(
+    "other", [[("a", 1.0)], [("a", 1.0), ("b", 0.0)], [("a", 1.001), ("b", None)], [("a", 1.0)] * 2]
+)
 def test_the_comparison_notices_differences(other):
     with pytest.raises(AssertionError):
         assert_same(*(pd.DataFrame(rows, columns=["key", "x"]) for rows in ([("a", 1.0), ("b", None)], other)))

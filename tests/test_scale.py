@@ -50,7 +50,8 @@ def test_a_year_filter_passes_through_deduplication_to_the_scan(sample, capsys):
 
 
 @pytest.mark.parametrize(
-    "table", ["farm_seasons", "county_features", "county_detrended", "county_weather", "state_monthly", "state_features"]
+    "table",
+    ["farm_seasons", "county_features", "county_detrended", "county_weather", "state_monthly", "state_features"],
 )
 def test_rows_are_reduced_before_they_are_shuffled_by_a_key_that_may_be_hot(sample, table):
     steps = operators(getattr(sample.catalog, table))

@@ -8,7 +8,8 @@ from pyspark.errors import PySparkException
 
 from tests.support.awkward import HEADER, climate_line, record
 from tests.support.tables import assert_same, rows_of
-from yieldframe.sources import climate_text, panel_csv, sinks, storage, survey_json
+from yieldframe import storage
+from yieldframe.sources import climate_text, panel_csv, sinks, survey_json
 from yieldframe.sources.keyed_table import KeyedTable
 from yieldframe.sources.tables import read_table
 
@@ -113,6 +114,14 @@ def test_the_suffix_picks_the_format(spark, tmp_path, name, written, kind):
     assert list((tmp_path / written).glob(f"part-*.{kind}"))
 
 
+@pytest.mark.parametrize("target", ["", "notes.csv"])
+def test_only_tables_are_replaced(spark, tmp_path, target):
+    write(tmp_path / "notes.csv", "kept")
+    with pytest.raises(FileExistsError, match="notes.csv"):
+        sinks.write_csv(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "notes.csv").read_text() == "kept"
+
+
 def test_working_tables_go_to_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in storage.new_folder(spark, "test")
 

@@ -7,7 +7,11 @@ import pytest
 from tests.support import brute_force as brute
 from tests.support.tables import assert_same
 
-NATIONAL = {"national_A": (brute.BASE, 2013), "national_B": (brute.BASELINE, 2019), "national_Bp": (brute.AUGMENTED, 2019)}
+NATIONAL = {
+    "national_A": (brute.BASE, 2013),
+    "national_B": (brute.BASELINE, 2019),
+    "national_Bp": (brute.AUGMENTED, 2019),
+}
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +50,9 @@ def test_national_forecasts(tables, nation, national_fits):
 
 def test_national_summary(tables, national_fits):
     distributions = brute.Distributions(tables.spark)
-    expected = [{"model": name, **row} for name, fit in national_fits.items() for row in fit.regular().inference(distributions)]
+    expected = [
+        {"model": name, **row} for name, fit in national_fits.items() for row in fit.regular().inference(distributions)
+    ]
     assert_same(tables.query("national_model_summary"), expected)
 
 

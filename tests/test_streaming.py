@@ -47,7 +47,12 @@ def forget_last_commits(folder):
         ("survey_records", surveys.track_condition_features, "stream_condition_features", None),
         ("survey_records", surveys.track_estimates, "stream_survey_upsert", None),
         ("survey_records", surveys.track_rating_delays, "stream_late_ratings", None),
-        ("climate_lines", weather.track_season_weather, "stream_season_weather", ("climate_tokens", "defect", "line_id")),
+        (
+            "climate_lines",
+            weather.track_season_weather,
+            "stream_season_weather",
+            ("climate_tokens", "defect", "line_id"),
+        ),
     ],
 )
 def test_a_feed_survives_a_failure_and_a_replay(awkward, tmp_path, monkeypatch, table, start, result, quarantined):

@@ -55,7 +55,8 @@ class Catalog:
     @cached_property
     def state_panel(self) -> DataFrame:
         """The feature panel of the states, without national rows."""
-        return panels.feature_panel(self.state_monthly, harvest.state_harvest(self.page_records, years=self.years), STATE)
+        harvests = harvest.state_harvest(self.page_records, years=self.years)
+        return panels.feature_panel(self.state_monthly, harvests, STATE)
 
     @cached_property
     def state_weekly(self) -> DataFrame:

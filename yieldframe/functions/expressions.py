@@ -6,7 +6,7 @@ call instead of one per operator, which keeps plans quick to build.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +24,31 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def exact(number: float) -> str:
+    """A number as an SQL double, to its last bit. A plain literal with a point would be a decimal."""
+    return f"{float(number)!r}D"
+
+
+def listed(names: Iterable[str]) -> str:
+    """Column names as a comma-separated SQL list."""
+    return ", ".join(map(quoted, names))
+
+
+def array_of(expressions: Iterable[str]) -> str:
+    """SQL for an array of the expressions."""
+    return f"array({', '.join(expressions)})"
+
+
+def expand(names: Sequence[str], rows: Iterable[Sequence[str]]) -> str:
+    """SQL generator that turns each input row into the given rows of expressions, as the columns ``names``."""
+    values = [", ".join(row) for row in rows]
+    return f"stack({len(values)}, {', '.join(values)}) AS ({listed(names)})"
+
+
 def one_of(expression: str, values: Iterable[str]) -> str:
     """SQL condition that ``expression`` equals one of the strings; false if there is none."""
-    listed = ", ".join(map(literal, values))
-    return f"{expression} IN ({listed})" if listed else "false"
+    choices = ", ".join(map(literal, values))
+    return f"{expression} IN ({choices})" if choices else "false"
 
 
 def matching(**values: str) -> str:

@@ -8,20 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldframe.functions.expressions import derive, quoted
-from yieldframe.jobs.stages import concurrently
 from yieldframe.operators.ordering import number_sorted_files
 from yieldframe.operators.regression import Model, fit_histories, fit_pooled, score
 from yieldframe.plans.farms import FARM, FARM_YEAR
 from yieldframe.plans.models import BASELINE
+from yieldframe.session import concurrently
 from yieldframe.sources.keyed_table import KeyedTable
 from yieldframe.sources.panel_csv import rejected_uploads, upload_rows
 from yieldframe.sources.sinks import write_csv, write_parquet
-from yieldframe.sources.storage import materialize
 from yieldframe.sources.tables import PANEL_MEASURES
+from yieldframe.storage import materialize
 
 # A later upload replaces an earlier one, and within a file the first record of a year counts.
 _UPLOAD_ORDER = ("received_at", "upload_id", "precedence")
-_STORED_COLUMNS = (*FARM_YEAR, "action", "upload_id", "county_id", "state", *PANEL_MEASURES, "received_at", "precedence")
+_BOOKKEEPING = ("received_at", "precedence")
+_STORED_COLUMNS = (*FARM_YEAR, "action", "upload_id", "county_id", "state", *PANEL_MEASURES, *_BOOKKEEPING)
 
 
 def export_sorted(seasons: DataFrame, path: str) -> DataFrame:
@@ -50,7 +51,10 @@ def merge_uploads(seasons: DataFrame, uploads: DataFrame, folder: str) -> DataFr
             table.upsert(derive(seasons, action="'kept'", **untouched).selectExpr(*_STORED_COLUMNS))
 
     records, *_ = concurrently(
-        table.spark, lambda: materialize(upload_rows(uploads)), start_table, lambda: files.upsert(rejected_uploads(uploads))
+        table.spark,
+        lambda: materialize(upload_rows(uploads)),
+        lambda: files.upsert(rejected_uploads(uploads)),
+        start_table,
     )
     changes = derive(
         table.newer(derive(records.where("year IS NOT NULL"), precedence="-row_no"), _UPLOAD_ORDER),
@@ -62,7 +66,7 @@ def merge_uploads(seasons: DataFrame, uploads: DataFrame, folder: str) -> DataFr
         lambda: table.upsert(changes.selectExpr(*_STORED_COLUMNS)),
         lambda: undated.upsert(records.where("year IS NULL")),
     )
-    return table.read().drop("received_at", "precedence")
+    return table.read().drop(*_BOOKKEEPING)
 
 
 def store_models(seasons: DataFrame, path: str, keys: Sequence[str] = FARM, model: Model = BASELINE) -> DataFrame:

@@ -1,18 +1,16 @@
-"""Running a job's steps: side by side where they are independent, and resumably where they are long."""
+"""Running a long job as stages, so that it can resume after a stop."""
 
 from __future__ import annotations
 
 import hashlib
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from itertools import dropwhile
 from typing import Any, NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-from yieldframe.sources.storage import exists, is_finished, list_names, write_marker
+from yieldframe.storage import exists, is_finished, list_names, write_marker
 
 log = logging.getLogger(__name__)
 
@@ -20,13 +18,6 @@ log = logging.getLogger(__name__)
 RUNS_FOLDER = "_runs"
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions at the same time, so that small ones don't leave the cluster idle."""
-    with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]
-
-
 class Stage(NamedTuple):
     """A step that replaces its output tables and reads only inputs or the outputs of earlier stages."""
 

@@ -7,15 +7,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from yieldframe.jobs.stages import concurrently
 from yieldframe.operators.lines import rank_features
 from yieldframe.plans import forecasts, panels
 from yieldframe.plans.conditions import FEATURES
 from yieldframe.plans.models import NATIONAL_MODELS
+from yieldframe.session import concurrently
 from yieldframe.settings import MIN_SEASONS, NATION, STATES, TARGET_YEAR
 from yieldframe.sources.panel_csv import read_state_panel
 from yieldframe.sources.sinks import write_report
-from yieldframe.sources.storage import materialize
+from yieldframe.storage import materialize
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +37,8 @@ def checked_national_forecasts(frame: DataFrame, year: int = TARGET_YEAR, strict
     """The national forecasts. A missing target row or too short a training set is logged, or raised if ``strict``."""
     fitted = materialize(forecasts.national_forecasts(frame, year))
     has_target_row = dict(fitted.select("model", "has_target_row").collect())
-    problems = [f"Too few complete years to fit {model.name}" for model in NATIONAL_MODELS if model.name not in has_target_row]
+    unfitted = [model.name for model in NATIONAL_MODELS if model.name not in has_target_row]
+    problems = [f"Too few complete years to fit {name}" for name in unfitted]
     if not all(has_target_row.values()):
         problems.append(f"No {NATION} row for {year} to forecast from")
     _report(problems, strict)

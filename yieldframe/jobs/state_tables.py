@@ -9,14 +9,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from yieldframe.jobs.ingest import store_pages
-from yieldframe.jobs.stages import concurrently
 from yieldframe.operators.checks import complete_rows
 from yieldframe.plans import climate, conditions, harvest, panels
+from yieldframe.session import concurrently
 from yieldframe.settings import PANEL_YEARS, RATING_YEARS, STATES, Years
 from yieldframe.sources.panel_csv import write_state_panel
 from yieldframe.sources.sinks import save_by_suffix, write_csv, write_parquet, write_report
-from yieldframe.sources.storage import materialize
 from yieldframe.sources.survey_json import page_records, require_fields
+from yieldframe.storage import materialize
 
 # Where build_feature_panel puts its tables, relative to its output folder.
 RECORDS = "raw/survey_records"

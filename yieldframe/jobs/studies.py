@@ -18,7 +18,7 @@ from yieldframe.plans.models import AUGMENTED, BASELINE, outcome_columns
 from yieldframe.plans.panels import COUNTY_PANEL_SCHEMA, county_panel
 from yieldframe.settings import PANEL_YEARS, STATES, TARGET_YEAR, TRAINING_YEARS, Years
 from yieldframe.sources.sinks import write_parquet
-from yieldframe.sources.storage import signature
+from yieldframe.storage import signature
 
 
 def _input_signatures(data: Catalog, *tables: str) -> dict[str, list[int]]:
@@ -101,8 +101,8 @@ def run_county_study(
         write_parquet(forecast_year(rated, COUNTY, models, target_year), coefficients)
 
     def report() -> DataFrame:
-        scored = spark.read.parquet(coefficients).where("scorable")
-        return write_parquet(scored.selectExpr(*COUNTY, "model", "n_obs", "r2", "rmse", *outcome_columns(target_year)), results)
+        columns = [*COUNTY, "model", "n_obs", "r2", "rmse", *outcome_columns(target_year)]
+        return write_parquet(spark.read.parquet(coefficients).where("scorable").selectExpr(*columns), results)
 
     inputs = _input_signatures(data, "climate_lines", "survey_records", "counties")
     outcomes = run_stages(

@@ -12,10 +12,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yieldframe.functions.expressions import derive, named, quoted
+from yieldframe.functions.expressions import array_of, derive, exact, named, quoted
 from yieldframe.functions.linalg import batch_udf, ratio, to_struct, to_vectors
 from yieldframe.operators.checks import complete_rows
-from yieldframe.sources.storage import materialize
+from yieldframe.storage import materialize
 
 # How many points the starting centres are chosen from, and how often. All points take part in the passes.
 SEED_POINTS = 512
@@ -28,17 +28,14 @@ def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 def _centred_points(rows: DataFrame, key: str, columns: Sequence[str], standardize: bool) -> DataFrame:
     """Each row's ``point``, measured from the mean of all, and its ``reach``: squared length over the average."""
-    values = rows.selectExpr(f"posexplode(array({', '.join(map(quoted, columns))})) AS (i, x)")
+    values = rows.selectExpr(f"posexplode({array_of(map(quoted, columns))}) AS (i, x)")
     scales = sorted(values.groupBy("i").agg(F.avg("x"), F.stddev_pop("x")).collect()) or [(0, 0, 0)] * len(columns)
     _, mean, spread = np.array(scales, dtype=float).T
     factor = ratio(1.0, spread, spread > 1e-12 * np.abs(mean)) if standardize else np.ones(len(columns))
-    entries = (f"({quoted(name)} - {m!r}D) * {f!r}D" for name, m, f in zip(columns, mean.tolist(), factor.tolist()))
-    average = float(((spread * factor) ** 2).sum()) or 1.0
-    return rows.selectExpr(
-        quoted(key),
-        f"array({', '.join(entries)}) AS point",
-        f"aggregate(point, 0D, (total, x) -> total + x * x) / {average!r}D AS reach",
-    )
+    point = array_of(f"({quoted(name)} - {exact(m)}) * {exact(f)}" for name, m, f in zip(columns, mean, factor))
+    average = ((spread * factor) ** 2).sum() or 1
+    reach = f"aggregate(point, 0D, (total, x) -> total + x * x) / {exact(average)}"
+    return rows.select(key, *named(point=point, reach=reach))
 
 
 def _coreset(points: DataFrame, key: str, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -47,9 +44,9 @@ def _coreset(points: DataFrame, key: str, size: int) -> tuple[np.ndarray, np.nda
     Far points are drawn more often and weigh less (Bachem, Lucic and Krause, 2018), so that a small,
     remote cluster is not missed. The draw is a hash of the key, and so is the same in every run.
     """
-    distinct = points.groupBy(*named(point="transform(point, x -> rint(x * 1e9) / 1e9)")).agg(
-        *named(copies="count(*)", mass="sum(1 + reach)", draw=f"(pmod(xxhash64(min({quoted(key)})), 1L << 40) + 1) / (1L << 40)")
-    )
+    draw = f"(pmod(xxhash64(min({quoted(key)})), 1L << 40) + 1) / (1L << 40)"
+    same_point = points.groupBy(*named(point="transform(point, x -> rint(x * 1e9) / 1e9)"))
+    distinct = same_point.agg(*named(copies="count(*)", mass="sum(1 + reach)", draw=draw))
     drawn = distinct.orderBy(F.expr("draw / mass")).take(size + 1)
     cutoff = drawn[size].mass / drawn[size].draw if len(drawn) > size else 0.0
     kept = drawn[:size]
@@ -120,7 +117,7 @@ def k_means(
         size="count(*)",
         moved="count_if(near.differs)",
         least_key=f"min({quoted(key)})",
-        mean="array(" + ", ".join(f"avg(point[{i}])" for i in range(len(columns))) + ")",
+        mean=array_of(f"avg(point[{i}])" for i in range(len(columns))),
     )
     centres = previous = _starting_centres(sample, weights, k, seed)
     order = None

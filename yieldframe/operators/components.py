@@ -7,10 +7,10 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 
-from yieldframe.functions.expressions import derive, quoted
+from yieldframe.functions.expressions import derive, exact, quoted
 from yieldframe.operators.checks import complete_rows
 from yieldframe.operators.moments import group_moments
-from yieldframe.sources.storage import materialize
+from yieldframe.storage import materialize
 
 
 def principal_scores(rows: DataFrame, columns: Sequence[str], n: int) -> DataFrame:
@@ -31,7 +31,7 @@ def principal_scores(rows: DataFrame, columns: Sequence[str], n: int) -> DataFra
     for name, direction in zip(names, directions.T[::-1]):
         weights = direction * np.sign(direction[np.abs(direction).round(12).argmax()])
         scores[name] = " + ".join(
-            f"({quoted(column)} - {mean!r}D) * {weight!r}D"
-            for column, mean, weight in zip(columns, moments.mean, weights.tolist())
+            f"({quoted(column)} - {exact(mean)}) * {exact(weight)}"
+            for column, mean, weight in zip(columns, moments.mean, weights)
         )
     return derive(complete, **scores)

@@ -12,11 +12,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 
-from yieldframe.functions.expressions import derive, named, quoted
+from yieldframe.functions.expressions import derive, exact, listed, named, quoted
 from yieldframe.operators.checks import complete_rows
 from yieldframe.operators.moments import group_moments
 from yieldframe.operators.regression import Model, fit_moments, training_rows
-from yieldframe.sources.storage import materialize
+from yieldframe.storage import materialize
 
 
 def fit_within(seasons: DataFrame, keys: Sequence[str], unit: str, model: Model) -> DataFrame:
@@ -26,7 +26,7 @@ def fit_within(seasons: DataFrame, keys: Sequence[str], unit: str, model: Model)
     variation within units that is explained, and the intercept is 0.
     """
     columns = [*model.terms, model.target]
-    own = f"OVER (PARTITION BY {', '.join(map(quoted, [*keys, unit]))})"
+    own = f"OVER (PARTITION BY {listed([*keys, unit])})"
     deviation = "if(min({0}) {1} = max({0}) {1}, 0D, {0} - avg({0}) {1}) AS {0}"
     deviations = training_rows(seasons, model).selectExpr(
         *map(quoted, keys),
@@ -83,14 +83,13 @@ def unit_and_year_effects(seasons: DataFrame, unit: str, value: str) -> DataFram
     Unlike plain means, this is right when units cover different years. It is solved exactly, in two
     passes over the units, and not by alternating between units and years.
     """
-    known = complete_rows(seasons, ["year", value])
-    histories = materialize(
-        known.groupBy(unit).agg(*named(_seasons=f"collect_list(struct(int(year) AS year, double({quoted(value)}) AS value))"))
-    )
+    history = f"collect_list(struct(int(year) AS year, double({quoted(value)}) AS value))"
+    histories = materialize(complete_rows(seasons, ["year", value]).groupBy(unit).agg(*named(_seasons=history)))
     effects = _solve_years(_year_equations(histories).collect())
-    lookup = f"CAST(map({', '.join(f'{year}, {effect!r}D' for year, effect in effects.items())}) AS MAP<INT, DOUBLE>)"
-    level = f"aggregate(_seasons, 0D, (total, season) -> total + season.value - {lookup}[season.year]) / size(_seasons)"
-    rows = histories.selectExpr("*", f"{level} AS unit_effect").selectExpr(quoted(unit), "unit_effect", "inline(_seasons)")
+    entries = ", ".join(f"{year}, {exact(effect)}" for year, effect in effects.items())
+    lookup = f"CAST(map({entries}) AS MAP<INT, DOUBLE>)"
+    total = f"aggregate(_seasons, 0D, (total, season) -> total + season.value - {lookup}[season.year])"
+    rows = derive(histories, unit_effect=f"{total} / size(_seasons)").selectExpr("*", "inline(_seasons)")
     return rows.selectExpr(
         quoted(unit),
         "year",

@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from yieldframe.functions.distributions import f_upper_tail, t_critical, t_two_sided
-from yieldframe.functions.expressions import all_present, derive, derive_once, literal, named, quoted
-from yieldframe.operators.regression import Model, score
+from yieldframe.functions.expressions import all_present, derive, derive_once, expand, listed, literal, named, quoted
+from yieldframe.operators.regression import Model, fit_histories, prediction
 
 # The columns that fit_diagnostics and residual_tests report.
 DIAGNOSTICS = ("df_model", "df_resid", "f_value", "f_p_value", "log_likelihood", "aic", "bic", "condition_number")
@@ -31,16 +31,15 @@ def regular_fits(fits: DataFrame) -> DataFrame:
 def term_inference(fits: DataFrame, keep: Sequence[str], level: float = 0.95) -> DataFrame:
     """One row per fit and term: estimate, standard error, t, two-sided p-value and confidence interval."""
     terms = fits.schema["coef"].dataType.names
-    estimates = ", ".join(
-        f"{literal(name)}, coef.{quoted(name)}, sqrt(sigma2 * inverse_gram[{place * (len(terms) + 1)}])"
-        for place, name in enumerate(terms)
-    )
-    per_term = (
-        regular_fits(fits)
-        .withColumn("reach", t_critical("df_resid", level))
-        .selectExpr("*", f"stack({len(terms)}, {estimates}) AS (term, coefficient, std_error)")
-        .where("std_error > 0")
+    estimates = expand(
+        ["term", "coefficient", "std_error"],
+        (
+            (literal(name), f"coef.{quoted(name)}", f"sqrt(sigma2 * inverse_gram[{place * (len(terms) + 1)}])")
+            for place, name in enumerate(terms)
+        ),
     )
+    with_reach = regular_fits(fits).withColumn("reach", t_critical("df_resid", level))
+    per_term = with_reach.selectExpr("*", estimates).where("std_error > 0")
     return per_term.select(
         *keep,
         "term",
@@ -106,10 +105,11 @@ def residual_tests(fits: DataFrame) -> DataFrame:
     return derive(tested, jarque_bera_p="exp(-jarque_bera / 2)", omnibus_p="exp(-omnibus / 2)")
 
 
-def prediction_intervals(
-    rows: DataFrame, fits: DataFrame, keys: Sequence[str], model: Model, level: float = 0.95
-) -> DataFrame:
-    """Score the rows that have all terms, with an interval for each and whether it ``covered`` the outcome."""
+def prediction_intervals(seasons: DataFrame, keys: Sequence[str], model: Model, level: float = 0.95) -> DataFrame:
+    """Forecast every group's seasons after its training years, with an interval and whether it ``covered`` the outcome.
+
+    ``seasons`` has one row per group and year. Those to forecast travel with the fit, so there is no join.
+    """
     values = ["1D", *map(quoted, model.terms)]
     # The quadratic form of a symmetric matrix, from its lower half.
     halves = (
@@ -117,12 +117,14 @@ def prediction_intervals(
         for i in range(len(values))
     )
     leverage = "2 * (" + " + ".join(f"{value} * ({half})" for value, half in zip(values, halves)) + ")"
-    spreads = regular_fits(fits).withColumn("reach", t_critical("df_resid", level))
-    scored = derive_once(score(rows, spreads, keys, model).where(all_present(model.terms)), leverage=leverage)
-    return scored.selectExpr(
+    later = f"""collect_list(struct({listed(["year", model.target, *model.terms])}))
+        FILTER (WHERE year > {model.years.last:d} AND {all_present(model.terms)})"""
+    fits = regular_fits(fit_histories(seasons, keys, [model], {"_later": later}, details=True))
+    rows = fits.withColumn("reach", t_critical("df_resid", level)).selectExpr("*", "inline(_later)")
+    return derive_once(rows, leverage=leverage).selectExpr(
         *map(quoted, keys),
         "year",
-        "predicted",
+        f"{prediction(model.terms)} AS predicted",
         f"{quoted(model.target)} AS actual",
         "sqrt(sigma2 * (1 + leverage)) AS std_error",
         "predicted - reach * std_error AS lower",

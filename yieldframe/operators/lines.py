@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yieldframe.functions.expressions import derive, literal, named, quoted
+from yieldframe.functions.expressions import derive, named, quoted
+from yieldframe.operators.reshape import to_long
 
 
 def varies(value: str) -> str:
@@ -35,13 +36,12 @@ def fit_lines(frame: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFram
     return derive(moments, intercept="mean_y - slope * mean_x")
 
 
-def feature_values(frame: DataFrame, keep: Sequence[str], features: Sequence[str]) -> DataFrame:
+def _feature_values(frame: DataFrame, keep: Sequence[str], features: Sequence[str]) -> DataFrame:
     """One row per row and feature, with ``feature`` and ``x``. Features that are not columns are skipped."""
     present = [name for name in features if name in frame.columns]
     if not present:
         raise ValueError(f"The table has none of the features {', '.join(features)}")
-    values = ", ".join(f"{literal(name)}, double({quoted(name)})" for name in present)
-    return frame.selectExpr(*map(quoted, keep), f"stack({len(present)}, {values}) AS (feature, x)")
+    return to_long(frame, keep, present, "feature", "x")
 
 
 def rank_features(
@@ -52,7 +52,7 @@ def rank_features(
     A feature with fewer than ``min_obs`` complete pairs gets no row. A constant one gets the line of
     least norm through the mean, and explains nothing. Ties at nine decimals go by name.
     """
-    lines = fit_lines(feature_values(frame, [*keys, target], features), [*keys, "feature"], "x", target)
+    lines = fit_lines(_feature_values(frame, [*keys, target], features), [*keys, "feature"], "x", target)
     completed = derive(
         lines.where(f"n_obs >= {min_obs:d}"),
         coef="coalesce(slope, mean_y * mean_x / (mean_x * mean_x + 1))",
@@ -76,7 +76,7 @@ def line_points(
     frame: DataFrame, keys: Sequence[str], features: Sequence[str], target: str, min_obs: int, steps: int = 100
 ) -> DataFrame:
     """Each feature's fitted line at ``steps`` even steps across its range, raw and centred on its mean."""
-    lines = _plotted_lines(feature_values(frame, [*keys, target], features), keys, target, min_obs)
+    lines = _plotted_lines(_feature_values(frame, [*keys, target], features), keys, target, min_obs)
     stepped = lines.selectExpr("*", f"explode(sequence(0, {steps - 1:d})) AS step")
     raw_x = f"(least_x + step * (greatest_x - least_x) / {steps - 1:d})"
     return stepped.select(
@@ -92,7 +92,7 @@ def observed_points(
     frame: DataFrame, keys: Sequence[str], features: Sequence[str], target: str, min_obs: int
 ) -> DataFrame:
     """The yearly observations behind :func:`line_points`, on the same axes, with their fitted values."""
-    values = feature_values(frame, [*keys, "year", target], features)
+    values = _feature_values(frame, [*keys, "year", target], features)
     paired = values.join(_plotted_lines(values, keys, target, min_obs), [*keys, "feature"])
     return paired.select(
         *keys,

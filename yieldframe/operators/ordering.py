@@ -8,12 +8,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yieldframe.functions.expressions import named, quoted
+from yieldframe.functions.expressions import listed, named, quoted
 
 
 def head_and_tail(frame: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:
     """The first and last ``n`` rows by ``order``, each side numbered from its end, with ``total_rows``."""
-    fields = ", ".join(map(quoted, [*order, *(name for name in frame.columns if name not in order)]))
+    fields = listed([*order, *(name for name in frame.columns if name not in order)])
 
     def side(name: str, ascending: bool) -> DataFrame:
         ends = frame.orderBy(*order, ascending=ascending).limit(n)

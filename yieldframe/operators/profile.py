@@ -8,16 +8,10 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from yieldframe.functions.expressions import literal, named, quoted
+from yieldframe.functions.expressions import array_of, expand, literal, named, quoted
 from yieldframe.operators.moments import merge_moments, partial_moments
 
 
-def to_long(frame: DataFrame, keep: Sequence[str], measures: Sequence[str], name: str, value: str) -> DataFrame:
-    """One row per row and measure, nulls included, with the measure's ``name`` and its ``value`` as a double."""
-    pairs = ", ".join(f"{literal(measure)}, double({quoted(measure)})" for measure in measures)
-    return frame.selectExpr(*map(quoted, keep), f"stack({len(measures)}, {pairs}) AS ({quoted(name)}, {quoted(value)})")
-
-
 def table_profile(frame: DataFrame) -> DataFrame:
     """One row with a table's shape and the span of its ``year`` column."""
     return frame.agg(
@@ -40,7 +34,7 @@ def column_profile(
                 min_by(double({value}), {quoted(order)}) {present} AS first_value,
                 count({value}) >= {min_values:d} AS usable)"""
         )
-    wide = frame.groupBy(*keys).agg(*named(profiles=f"array({', '.join(profiles)})"))
+    wide = frame.groupBy(*keys).agg(*named(profiles=array_of(profiles)))
     return wide.select(*keys, F.inline("profiles"))
 
 
@@ -50,7 +44,7 @@ def centered(seasons: DataFrame, keys: Sequence[str], features: Sequence[str]) -
     ``seasons`` has one row per group and year, which bounds the window. The overall means are one
     row, which reaches the tasks as a scalar subquery.
     """
-    means = "array(" + ", ".join(f"avg({quoted(name)})" for name in features) + ")"
+    means = array_of(f"avg({quoted(name)})" for name in features)
     group = Window.partitionBy(*keys)
     with_means = seasons.select(
         *keys,
@@ -61,11 +55,13 @@ def centered(seasons: DataFrame, keys: Sequence[str], features: Sequence[str]) -
             own=F.array(*(F.avg(name).over(group) for name in features)),
         ),
     )
-    values = ", ".join(
-        f"{literal(name)}, {quoted(name)}, {quoted(name)} - overall[{i}], {quoted(name)} - own[{i}]"
-        for i, name in enumerate(features)
+    long = expand(
+        ["feature", "value", "overall_deviation", "group_deviation"],
+        (
+            (literal(name), quoted(name), f"{quoted(name)} - overall[{i}]", f"{quoted(name)} - own[{i}]")
+            for i, name in enumerate(features)
+        ),
     )
-    long = f"stack({len(features)}, {values}) AS (feature, value, overall_deviation, group_deviation)"
     return with_means.selectExpr(*map(quoted, keys), "year", long).where("value IS NOT NULL")
 
 
@@ -76,29 +72,24 @@ def correlations(frame: DataFrame, variables: Sequence[str]) -> DataFrame:
     matrix, and two columns' figures merge those that know both. So the rows are read once and are
     neither multiplied nor shuffled.
     """
-    names = sorted(variables)
-    known = "concat(" + ", ".join(f"nvl2({quoted(name)}, 'y', 'n')" for name in names) + ") AS _known"
-    filled = frame.selectExpr(known, *(f"coalesce({quoted(name)}, 0) AS {quoted(name)}" for name in names))
-    places = ", ".join(f"{i * len(names) + j}" for i, j in combinations(range(len(names)), 2))
-    every_pair = f"explode(array({places})) AS pair"
-    a, b, step = f"int(pair div {len(names)})", f"pair % {len(names)}", len(names) + 1
+    names, n = sorted(variables), len(variables)
+    known = array_of(f"nvl2({quoted(name)}, 'y', 'n')" for name in names)
+    filled = frame.selectExpr(
+        f"concat_ws('', {known}) AS _known", *(f"coalesce({quoted(name)}, 0) AS {quoted(name)}" for name in names)
+    )
+    two_columns = expand(["a", "b"], ((str(a), str(b)) for a, b in combinations(range(n), 2)))
+    block = array_of(f"covariance[{row} * {n} + {column}]" for row in "ab" for column in "ab")
     summaries = (
         partial_moments(filled, ["_known"], names)
-        .selectExpr("*", every_pair)
-        .where(f"substr(_known, {a} + 1, 1) = 'y' AND substr(_known, {b} + 1, 1) = 'y'")
-        .selectExpr(
-            "pair",
-            "n_obs",
-            f"array(mean[{a}], mean[{b}]) AS mean",
-            f"array(covariance[{a} * {step}], covariance[pair], covariance[pair], covariance[{b} * {step}]) AS covariance",
-        )
+        .selectExpr("*", two_columns)
+        .where("substr(_known, a + 1, 1) = 'y' AND substr(_known, b + 1, 1) = 'y'")
+        .selectExpr("a", "b", "n_obs", "array(mean[a], mean[b]) AS mean", f"{block} AS covariance")
     )
-    name_of = f"array({', '.join(map(literal, names))})"
     both_vary = "covariance[0] > pow(1e-13 * mean[0], 2) AND covariance[3] > pow(1e-13 * mean[1], 2)"
-    pairs = frame.sparkSession.sql(f"SELECT {every_pair}")
-    return pairs.join(merge_moments(summaries, ["pair"]), "pair", "left").selectExpr(
-        f"{name_of}[{a}] AS variable_a",
-        f"{name_of}[{b}] AS variable_b",
+    wanted = frame.sparkSession.sql(f"SELECT {two_columns}")
+    return wanted.join(merge_moments(summaries, ["a", "b"]), ["a", "b"], "left").selectExpr(
+        f"{array_of(map(literal, names))}[a] AS variable_a",
+        f"{array_of(map(literal, names))}[b] AS variable_b",
         "coalesce(n_obs, 0) AS n_pairs",
         f"CASE WHEN {both_vary} THEN covariance[1] / sqrt(covariance[0] * covariance[3]) END AS correlation",
     )

@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from yieldframe.functions.expressions import Expression, all_present, derive, literal, named, quoted
+from yieldframe.functions.expressions import Expression, all_present, array_of, derive, expand, literal, named, quoted
 from yieldframe.functions.linalg import (
     MOMENT_TOLERANCE,
     LeastSquares,
@@ -123,8 +123,8 @@ def history(model: Model, terms: Iterable[str] | None = None) -> str:
     Those of ``terms`` that the model does not use are packed as 0, which leaves them out of the fit.
     """
     values = [quoted(name) if name in model.terms else "0" for name in terms or model.terms]
-    row = ", ".join(f"double({value})" for value in ("year", "1", *values, quoted(model.target)))
-    return f"flatten(collect_list(CASE WHEN {model.in_training} THEN array({row}) END))"
+    row = array_of(f"double({value})" for value in ("year", "1", *values, quoted(model.target)))
+    return f"flatten(collect_list(CASE WHEN {model.in_training} THEN {row} END))"
 
 
 def unpack_histories(histories: pa.Array, n_terms: int) -> tuple[np.ndarray, np.ndarray]:
@@ -206,9 +206,9 @@ def fit_histories(
 
     histories = {f"_history_{i}": history(model, terms) for i, model in enumerate(models)}
     packed = with_terms(seasons, *models).groupBy(*keys).agg(*named(**histories, **carry))
-    labelled = ", ".join(f"{literal(model.name)}, {column}" for model, column in zip(models, histories))
-    per_model = packed.selectExpr(*map(quoted, [*keys, *carry]), f"stack({len(models)}, {labelled}) AS (model, _history)")
-    counted = per_model.selectExpr("*", f"size(_history) div {n_terms + 3} AS n_obs").where(f"n_obs >= {min_obs:d}")
+    labelled = expand(["model", "_history"], zip((literal(model.name) for model in models), histories))
+    per_model = derive(packed.selectExpr("*", labelled), n_obs=f"size(_history) div {n_terms + 3}")
+    counted = per_model.where(f"n_obs >= {min_obs:d}")
     solver = batch_udf(solve, f"{_FIT}, {_DETAILS}" if details else _FIT)
     return _model_table(counted.withColumn("fit", solver("_history")), [*keys, *carry], models)
 
@@ -231,7 +231,7 @@ def fit_pooled(rows: DataFrame, keys: Sequence[str], model: Model) -> DataFrame:
     return fit_moments(group_moments(training_rows(rows, model), keys, [*model.terms, model.target]), keys, model)
 
 
-def score(rows: DataFrame, fits: DataFrame, keys: Sequence[str], model: Model, how: str = "inner") -> DataFrame:
+def score(rows: DataFrame, fits: DataFrame, keys: Sequence[str], model: Model) -> DataFrame:
     """Join rows to their group's fit and add ``predicted``, which is null if a term is."""
-    joined = with_terms(rows, model).join(fits, list(keys), how)
+    joined = with_terms(rows, model).join(fits, list(keys))
     return joined.selectExpr("*", f"{prediction(model.terms)} AS predicted")

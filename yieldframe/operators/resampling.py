@@ -7,13 +7,15 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 
-from yieldframe.functions.expressions import literal, named, quoted
+from yieldframe.functions.expressions import array_of, literal, named, quoted
 from yieldframe.functions.linalg import MOMENT_TOLERANCE, LeastSquares, batch_udf, rows_like, to_moments, to_struct
 from yieldframe.operators.moments import group_moments
 from yieldframe.operators.regression import INTERCEPT, Model, training_rows
 
 
-def bootstrap_years(rows: DataFrame, keys: Sequence[str], model: Model, resamples: int = 1000, seed: int = 0) -> DataFrame:
+def bootstrap_years(
+    rows: DataFrame, keys: Sequence[str], model: Model, resamples: int = 1000, seed: int = 0
+) -> DataFrame:
     """Per group and term, the pooled ``coefficient`` and its ``std_error`` over resamples of the ``n_years`` years.
 
     Rows of one year share that season's shocks, so years are drawn and not rows. The data is read
@@ -38,10 +40,8 @@ def bootstrap_years(rows: DataFrame, keys: Sequence[str], model: Model, resample
         *named(n_years="count(*)", _years="sort_array(collect_list(struct(year, n_obs, mean, covariance)))")
     )
     solver = batch_udf(resample, "coefficient ARRAY<DOUBLE>, std_error ARRAY<DOUBLE>")
-    terms = ", ".join(map(literal, [INTERCEPT, *model.terms]))
-    return (
-        groups.where("n_years > 0")
-        .withColumn("fit", solver("_years"))
-        .selectExpr("*", f"inline(arrays_zip(array({terms}), fit.coefficient, fit.std_error)) AS (term, coefficient, std_error)")
-        .selectExpr(*map(quoted, keys), "term", "n_years", "coefficient", "std_error")
+    fitted = groups.where("n_years > 0").withColumn("fit", solver("_years"))
+    terms = array_of(map(literal, [INTERCEPT, *model.terms]))
+    return fitted.selectExpr("*", f"posexplode({terms}) AS (i, term)").selectExpr(
+        *map(quoted, keys), "term", "n_years", "fit.coefficient[i] AS coefficient", "fit.std_error[i] AS std_error"
     )

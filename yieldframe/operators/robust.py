@@ -7,13 +7,13 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import Column, DataFrame
 
-from yieldframe.functions.expressions import named, quoted
+from yieldframe.functions.expressions import array_of, exact, named, quoted
 from yieldframe.functions.linalg import batch_udf, ratio, to_struct, to_vectors
 from yieldframe.operators.checks import complete_rows
 from yieldframe.operators.joins import broadcast_if_few
 from yieldframe.operators.moments import group_moments
 from yieldframe.operators.regression import Model, coefficient_struct, fit_moments, training_rows
-from yieldframe.sources.storage import materialize
+from yieldframe.storage import materialize
 
 # Beyond the threshold the loss has no curvature. A trace of it keeps Newton's equations solvable.
 OUTLIER_CURVATURE = 1e-4
@@ -22,6 +22,8 @@ STEP_TOLERANCE = 1e-6
 # A group's search: the best coefficients so far, their loss, the next ones to try, and the
 # derivative of the loss along the step from the former to the latter.
 _SEARCH = "best ARRAY<DOUBLE>, loss DOUBLE, trial ARRAY<DOUBLE>, descent DOUBLE, settled BOOLEAN"
+_FIRST_SEARCH = """struct(
+    array(coef.*) AS best, double('inf') AS loss, array(coef.*) AS trial, 0D AS descent, false AS settled)"""
 
 
 def _evaluate(rows: DataFrame, keys: Sequence[str], model: Model, threshold: float) -> DataFrame:
@@ -31,14 +33,15 @@ def _evaluate(rows: DataFrame, keys: Sequence[str], model: Model, threshold: flo
     weighed = rows.selectExpr(
         "*",
         f"{quoted(model.target)} - ({fitted}) AS _residual",
-        f"greatest(least(_residual, {threshold!r}D), -{threshold!r}D) AS _clipped",
-        f"if(_clipped = _residual, 1D, {OUTLIER_CURVATURE!r}D * _clipped / _residual) AS _curvature",
+        f"greatest(least(_residual, {exact(threshold)}), {exact(-threshold)}) AS _clipped",
+        f"if(_clipped = _residual, 1D, {exact(OUTLIER_CURVATURE)} * _clipped / _residual) AS _curvature",
     )
-    gradient = ", ".join(f"-sum(_clipped * {value}) / count(*)" for value in values)
-    hessian = ", ".join(f"sum(_curvature * {a} * {b}) / count(*)" for i, a in enumerate(values) for b in values[: i + 1])
+    lower_half = [(a, b) for i, a in enumerate(values) for b in values[: i + 1]]
     return weighed.groupBy(*keys).agg(
         *named(
-            loss="avg(_clipped * (_residual - _clipped / 2))", gradient=f"array({gradient})", hessian=f"array({hessian})"
+            loss="avg(_clipped * (_residual - _clipped / 2))",
+            gradient=array_of(f"-sum(_clipped * {value}) / count(*)" for value in values),
+            hessian=array_of(f"sum(_curvature * {a} * {b}) / count(*)" for a, b in lower_half),
         )
     )
 
@@ -82,11 +85,9 @@ def fit_huber(
     columns, width = [*model.terms, model.target], len(model.terms) + 1
     training = training_rows(complete_rows(rows, keys), model).select(*keys, *columns).persist()
     try:
-        starts = fit_moments(group_moments(training, keys, columns), keys, model)
-        first = "struct(array(coef.*) AS best, double('inf') AS loss, array(coef.*) AS trial, 0D AS descent, false AS settled)"
-        searches = materialize(
-            starts.where(f"n_obs >= {min_obs:d} AND model_rank = {width}").select(*keys, "n_obs", *named(search=first))
-        )
+        fits = fit_moments(group_moments(training, keys, columns), keys, model)
+        starts = fits.where(f"n_obs >= {min_obs:d} AND model_rank = {width}")
+        searches = materialize(starts.select(*keys, "n_obs", *named(search=_FIRST_SEARCH)))
         finished = searches.limit(0)
         for _ in range(max_passes):
             finished = finished.unionByName(searches.where("search.settled"))
@@ -97,7 +98,7 @@ def fit_huber(
                 return finished.select(*keys, "n_obs", *named(coef=coef, mean_loss="search.loss"))
             moving = broadcast_if_few(moving, n_moving)
             trials = training.join(moving, list(keys)).selectExpr("*", "search.trial")
-            evaluated = _evaluate(trials, keys, model, float(threshold)).join(moving, list(keys))
+            evaluated = _evaluate(trials, keys, model, threshold).join(moving, list(keys))
             searches = materialize(evaluated.select(*keys, "n_obs", *named(search=_next_search(width))))
         raise RuntimeError(f"The robust fit did not settle in {max_passes} passes")
     finally:

@@ -4,21 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from yieldframe.functions.expressions import Expression, derive, literal, named, quoted
 from yieldframe.operators.checks import complete_rows, numeric_columns, require_columns
 
 
-def weighted_mean(value: str, weight: str) -> Column:
-    """A weighted mean over a whole group, or null.
+def weighted_mean(value: str, weight: str) -> str:
+    """SQL aggregate: a weighted mean over a whole group, or null.
 
     It is null if any value or weight is, even a value of weight 0, because a mean over some of the
-    members would pass for the mean over all. It is also null unless the total weight is positive.
+    members would pass for the mean over all. It is also null if the weights sum to 0.
     """
     product = f"({value}) * ({weight})"
-    return F.expr(f"CASE WHEN count({product}) = count(*) AND sum({weight}) > 0 THEN sum({product}) / sum({weight}) END")
+    return f"CASE WHEN count({product}) = count(*) THEN try_divide(sum({product}), sum({weight})) END"
 
 
 def weighted_rollup(
@@ -27,18 +26,17 @@ def weighted_rollup(
     """One row per group, with the :func:`weighted_mean` of every numeric column in the schema.
 
     The weight and the columns in ``totals`` are summed instead, and a null among them counts as 0.
-    ``ignore`` names numeric columns that are not measures, such as ids.
+    Means need a positive total weight. ``ignore`` names numeric columns that are not measures, such as ids.
     """
     require_columns(frame, [weight, *by], "The table to roll up")
     filled = f"coalesce(double({quoted(weight)}), 0D)"
-    figures = {
-        name: (
-            f"coalesce(sum(double({quoted(name)})), 0D)"
-            if name in (weight, *totals)
-            else weighted_mean(quoted(name), filled)
-        )
-        for name in numeric_columns(frame, excluding=[*by, *ignore])
-    }
+
+    def figure(name: str) -> str:
+        if name in (weight, *totals):
+            return f"coalesce(sum(double({quoted(name)})), 0D)"
+        return f"CASE WHEN sum({filled}) > 0 THEN {weighted_mean(quoted(name), filled)} END"
+
+    figures = {name: figure(name) for name in numeric_columns(frame, excluding=[*by, *ignore])}
     return complete_rows(frame, by).groupBy(*by).agg(*named(**figures))
 
 

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from yieldframe.functions.expressions import literal, quoted
+from yieldframe.functions.expressions import derive, expand, literal, quoted
 from yieldframe.operators.regression import INTERCEPT, Model, fit_histories, prediction, training_rows
 
 
@@ -27,7 +27,10 @@ def fit_scenario(
 def scenario_breakdown(scenarios: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per scenario and term: coefficient, assumed value, their product, and the whole forecast."""
     terms = scenarios.schema["coef"].dataType.names
-    parts = ", ".join(f"{literal(name)}, coef.{quoted(name)}, assumed.{quoted(name)}" for name in terms)
-    return scenarios.selectExpr("*", f"stack({len(terms)}, {parts}) AS (term, coefficient, assumed_value)").selectExpr(
-        *map(quoted, keep), "term", "coefficient", "assumed_value", "coefficient * assumed_value + 0D AS product", "forecast"
+    parts = expand(
+        ["term", "coefficient", "assumed_value"],
+        ((literal(name), f"coef.{quoted(name)}", f"assumed.{quoted(name)}") for name in terms),
     )
+    # Adding 0 turns the product of a negative coefficient and 0 from -0.0 into 0.0.
+    products = derive(scenarios.selectExpr("*", parts), product="coefficient * assumed_value + 0D")
+    return products.selectExpr(*map(quoted, keep), "term", "coefficient", "assumed_value", "product", "forecast")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 
-from yieldframe.functions.expressions import literal, quoted
+from yieldframe.functions.expressions import array_of, literal, quoted
 from yieldframe.functions.linalg import batch_udf, ratio, spread_and_correlation, to_lists, to_moments, to_struct
 from yieldframe.operators.moments import group_moments
 
@@ -44,7 +44,7 @@ def forward_selection(
     return paths.selectExpr("*", "posexplode(path.chosen) AS (i, chosen)").selectExpr(
         *map(quoted, keys),
         "i + 1 AS step",
-        f"array({', '.join(map(literal, names))})[chosen] AS feature",
+        f"{array_of(map(literal, names))}[chosen] AS feature",
         "n_obs",
         "path.r2[i] AS r2",
     )
@@ -71,5 +71,6 @@ def lasso(rows: DataFrame, keys: Sequence[str], features: Sequence[str], target:
 
     moments = group_moments(rows, keys, [*features, target])
     fitted = moments.withColumn("coefficients", batch_udf(descend, "ARRAY<DOUBLE>")("mean", "covariance"))
-    paired = f"inline(arrays_zip(array({', '.join(map(literal, features))}), coefficients)) AS (feature, coefficient)"
-    return fitted.selectExpr("*", paired).select(*keys, "feature", "n_obs", "coefficient")
+    return fitted.selectExpr("*", f"posexplode({array_of(map(literal, features))}) AS (i, feature)").selectExpr(
+        *map(quoted, keys), "feature", "n_obs", "coefficients[i] AS coefficient"
+    )

@@ -12,7 +12,7 @@ from dataclasses import replace
 import numpy as np
 from pyspark.sql import DataFrame
 
-from yieldframe.functions.expressions import Expression, all_present, derive, literal, named, quoted
+from yieldframe.functions.expressions import Expression, all_present, derive, listed, literal, named, quoted
 from yieldframe.functions.linalg import LeastSquares, batch_udf, to_lists, to_struct
 from yieldframe.operators.regression import (
     Model,
@@ -29,7 +29,7 @@ from yieldframe.settings import Years
 
 
 def _row(columns: Iterable[str]) -> str:
-    return f"struct({', '.join(map(quoted, dict.fromkeys(columns)))})"
+    return f"struct({listed(dict.fromkeys(columns))})"
 
 
 def forecast_year(
@@ -83,7 +83,7 @@ def rolling_backtest(seasons: DataFrame, keys: Sequence[str], model: Model, targ
     One row per group and target year with all terms and at least ``min_obs`` earlier training rows.
     """
     model = replace(model, years=Years(model.years.first, targets.last - 1))
-    n_terms, target_years = len(model.terms), range(targets.first, targets.last + 1)
+    n_terms, target_years, min_obs = len(model.terms), range(targets.first, targets.last + 1), max(min_obs, 1)
 
     def refit(histories):
         years, stack = unpack_histories(histories, n_terms)
@@ -92,7 +92,7 @@ def rolling_backtest(seasons: DataFrame, keys: Sequence[str], model: Model, targ
         for step, target in enumerate(target_years):
             known = years < target
             counts[:, step] = known.sum(axis=1)
-            enough = counts[:, step] >= max(min_obs, 1)
+            enough = counts[:, step] >= min_obs
             if enough.any():
                 past = (stack[enough] * known[enough, :, None])[:, : counts[:, step].max()]
                 coefficients[enough, step] = LeastSquares(past).coefficients
@@ -116,12 +116,14 @@ def rolling_backtest(seasons: DataFrame, keys: Sequence[str], model: Model, targ
         f"fits.counts[{step}] AS n_obs",
         f"slice(fits.coefficients, {step} * {n_terms + 1} + 1, {n_terms + 1}) AS coefficients",
     )
-    scored = derive(per_year.where(f"n_obs >= {max(min_obs, 1):d}"), coef=coefficient_struct(list(model.terms), "coefficients"))
-    return scored.select(
-        *keys,
+    scored = derive(per_year.where(f"n_obs >= {min_obs:d}"), coef=coefficient_struct(list(model.terms), "coefficients"))
+    return scored.selectExpr(
+        *map(quoted, keys),
         "_row.year",
         "n_obs",
-        *named(forecast=prediction(model.terms, "_row"), actual=f"_row.{quoted(model.target)}", error="forecast - actual"),
+        f"{prediction(model.terms, '_row')} AS forecast",
+        f"_row.{quoted(model.target)} AS actual",
+        "forecast - actual AS error",
     )
 
 
@@ -146,6 +148,5 @@ def leave_one_year_out(seasons: DataFrame, keys: Sequence[str], model: Model, mi
     packed = training_rows(seasons, model).groupBy(*keys).agg(*named(_history=history(model)))
     solver = batch_udf(hold_out, "year ARRAY<INT>, actual ARRAY<DOUBLE>, error ARRAY<DOUBLE>, cv_rmse DOUBLE")
     checked = packed.where(f"size(_history) >= {min_obs * (n_terms + 3):d}").withColumn("held", solver("_history"))
-    return checked.selectExpr(
-        *map(quoted, keys), "inline(arrays_zip(held.year, held.actual, held.error)) AS (year, actual, error)", "held.cv_rmse"
-    ).selectExpr(*map(quoted, keys), "year", "actual + error AS predicted", "actual", "error", "cv_rmse")
+    rows = checked.selectExpr("*", "inline(arrays_zip(held.year, held.actual, held.error)) AS (year, actual, error)")
+    return rows.selectExpr(*map(quoted, keys), "year", "actual + error AS predicted", "actual", "error", "held.cv_rmse")

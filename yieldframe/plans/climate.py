@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from yieldframe.functions.agronomy import mean_of_present
-from yieldframe.functions.expressions import derive, named, one_of, quoted
+from yieldframe.functions.expressions import array_of, derive, exact, listed, named, one_of, quoted
 from yieldframe.operators.checks import complete_rows
 from yieldframe.operators.dedup import latest_rows
 from yieldframe.operators.rollup import rollup_levels
@@ -27,7 +27,7 @@ RELEASE_ORDER = ("released_at", "line_id")
 
 
 def _observed(reading: str, element: str) -> str:
-    return f"CASE WHEN {reading} != {PLACEHOLDERS[element]}D THEN {reading} END"
+    return f"CASE WHEN {reading} != {exact(PLACEHOLDERS[element])} THEN {reading} END"
 
 
 def state_monthly(
@@ -108,7 +108,7 @@ def with_june_shortfall(
     years unless ``baseline`` restricts them. An unknown June leaves the percentile unknown, and
     so every shortfall 0, unless ``skip_missing`` is set.
     """
-    place = f"OVER (PARTITION BY {', '.join(map(quoted, keys))})"
+    place = f"OVER (PARTITION BY {listed(keys)})"
     counted = baseline.condition if baseline else "true"
     rain = f"CASE WHEN {counted} THEN prec_jun END"
     usable = "true" if skip_missing else f"count_if({counted} AND prec_jun IS NULL) {place} = 0"
@@ -132,17 +132,16 @@ def normal_anomalies(releases: DataFrame, baseline: Years = TRAINING_YEARS) -> D
 
     The statistics are taken while a year is still one row; the months are split apart only at the end.
     """
-    placeholder = "CASE element " + " ".join(f"WHEN '{name}' THEN {value}D" for name, value in PLACEHOLDERS.items()) + " END"
+    cases = " ".join(f"WHEN '{element}' THEN {exact(value)}" for element, value in PLACEHOLDERS.items())
+    observed = (f"nullif(readings[{i}], CASE element {cases} END) AS {quoted(month)}" for i, month in enumerate(MONTHS))
+    current = latest_rows(releases, RELEASE_KEYS, RELEASE_ORDER).selectExpr(*RELEASE_KEYS, *observed)
     series = "OVER (PARTITION BY county_id, element)"
-    current = latest_rows(releases, RELEASE_KEYS, RELEASE_ORDER).selectExpr(
-        *RELEASE_KEYS, *(f"nullif(readings[{i}], {placeholder}) AS {quoted(month)}" for i, month in enumerate(MONTHS))
-    )
     in_baseline = [f"CASE WHEN {baseline.condition} THEN {quoted(month)} END" for month in MONTHS]
-    with_normals = current.selectExpr(
-        *RELEASE_KEYS,
-        f"array({', '.join(map(quoted, MONTHS))}) AS readings",
-        f"array({', '.join(f'avg({value}) {series}' for value in in_baseline)}) AS normals",
-        f"array({', '.join(f'stddev_samp({value}) {series}' for value in in_baseline)}) AS spreads",
+    with_normals = derive(
+        current,
+        readings=array_of(map(quoted, MONTHS)),
+        normals=array_of(f"avg({value}) {series}" for value in in_baseline),
+        spreads=array_of(f"stddev_samp({value}) {series}" for value in in_baseline),
     )
     months = with_normals.selectExpr("*", "posexplode(readings) AS (i, reading)").where("reading IS NOT NULL")
     return months.selectExpr(
@@ -165,7 +164,7 @@ def analog_years(
     The distance is Euclidean, with each measure in standard deviations of the place's candidates.
     """
     measures = ("temp_ja", "prec_ja", "prec_jun")
-    place = f"PARTITION BY {', '.join(map(quoted, keys))}"
+    place = f"PARTITION BY {listed(keys)}"
     gaps = " + ".join(
         f"""coalesce(pow(try_divide(
                 {name} - max(CASE WHEN year = {year:d} THEN {name} END) OVER ({place}),
@@ -192,14 +191,14 @@ def rain_percentiles(
     Months stay columns while aggregating, so that a task holds few groups and never has to sort.
     """
     rain = valid_lines(lines.where("element = 'precipitation' AND county_id IS NOT NULL")).where(years.condition)
-    months = ", ".join(
+    months = array_of(
         f"""struct({i + 1} AS month, count_if(readings[{i}] >= 0) AS n_values,
                    percentile_approx(readings[{i}], array(0.1D, 0.5D, 0.9D), {accuracy:d})
                        FILTER (WHERE readings[{i}] >= 0) AS points)"""
         for i in range(len(MONTHS))
     )
     located = with_state(rain, state_codes.where(f"state != '{NATION}'"))
-    sketched = rollup_levels(located, [], {"state": ["state"], "nation": []}, months=f"array({months})")
+    sketched = rollup_levels(located, [], {"state": ["state"], "nation": []}, months=months)
     return (
         sketched.selectExpr(f"coalesce(state, '{NATION}') AS state", "inline(months)")
         .where("n_values > 0")

@@ -12,7 +12,17 @@ from typing import Literal
 from pyspark.sql import DataFrame
 
 from yieldframe.functions.agronomy import RATING_BUCKETS, condition_index, rating_bucket, rating_label
-from yieldframe.functions.expressions import all_present, derive, derive_once, matching, named, one_of, quoted
+from yieldframe.functions.expressions import (
+    all_present,
+    array_of,
+    derive,
+    derive_once,
+    listed,
+    matching,
+    named,
+    one_of,
+    quoted,
+)
 from yieldframe.functions.text import published_number, week_number
 from yieldframe.operators.checks import require_columns
 from yieldframe.operators.joins import join_last_known
@@ -124,7 +134,7 @@ def season_features(weekly: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def week_comparison(weekly: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each week's ``ge`` against exactly the week before, the year before, and the five years before."""
-    place = ", ".join(map(quoted, keys))
+    place = listed(keys)
     last_week = f"OVER (PARTITION BY {place}, year ORDER BY bigint(week) RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
     past_years = f"OVER (PARTITION BY {place}, week ORDER BY bigint(year) RANGE BETWEEN {{}} PRECEDING AND 1 PRECEDING)"
     # One shuffle by place serves both orders.
@@ -147,7 +157,7 @@ def fill_gaps(weekly: DataFrame, keys: Sequence[str]) -> DataFrame:
     from the only side that has one. Each report expands to the weeks up to the next, so no calendar
     has to be joined.
     """
-    season = f"PARTITION BY {', '.join(map(quoted, keys))}, year"
+    season = f"PARTITION BY {listed(keys)}, year"
     in_order = f"OVER ({season} ORDER BY week)"
     reports = weekly.selectExpr(
         *map(quoted, keys),
@@ -169,7 +179,7 @@ def fill_gaps(weekly: DataFrame, keys: Sequence[str]) -> DataFrame:
         "year",
         "week",
         f"if({between}, ge + (next_ge - ge) * (week - reported_week) / (next_week - reported_week), ge) AS ge",
-        f"CASE WHEN week = reported_week THEN 'reported' WHEN {between} THEN 'interpolated' ELSE 'carried' END AS origin",
+        f"if(week = reported_week, 'reported', if({between}, 'interpolated', 'carried')) AS origin",
     )
 
 
@@ -186,11 +196,11 @@ def features_as_of(ratings: DataFrame, keys: Sequence[str], cutoff_months: Seque
         for month in cutoff_months
     }
     weeks = timed.groupBy(*keys, "year", "week").agg(*named(ge=bucket_mean("ge"), **known))
-    views = ", ".join(
+    views = array_of(
         f"struct({month} AS cutoff_month, count({ge}) AS n_weeks, avg({ge}) AS gex_ja_mean, min({ge}) AS gex_ja_min)"
         for month, ge in zip(cutoff_months, known)
     )
-    seasons = weeks.groupBy(*keys, "year").agg(*named(views=f"array({views})", final_gex_ja_min="min(ge)"))
+    seasons = weeks.groupBy(*keys, "year").agg(*named(views=views, final_gex_ja_min="min(ge)"))
     return seasons.selectExpr(*map(quoted, keys), "year", "inline(views)", "final_gex_ja_min").where("n_weeks > 0")
 
 
@@ -209,11 +219,9 @@ def area_weighted(
         weekly, areas.select("county_id", "year", "state", "harvest_ha"), ["county_id"], harvest_years.last
     )
     means = {name: f"sum({name} * harvest_ha) / sum(harvest_ha)" for name in (*RATING_BUCKETS, "cond_index")}
-    levels = {"state": ["state"], "nation": []}
-    totals = rollup_levels(weighted, ["year", "week"], levels, n_counties="count(*)", weight_ha="sum(harvest_ha)", **means)
-    return totals.selectExpr(
-        "level", f"coalesce(state, '{NATION}') AS state", "year", "week", "n_counties", "weight_ha", *means
-    )
+    figures = {"n_counties": "count(*)", "weight_ha": "sum(harvest_ha)", **means}
+    totals = rollup_levels(weighted, ["year", "week"], {"state": ["state"], "nation": []}, **figures)
+    return totals.selectExpr("level", f"coalesce(state, '{NATION}') AS state", "year", "week", *figures)
 
 
 def rating_skill(weekly: DataFrame, detrended: DataFrame, counties: DataFrame, min_obs: int = MIN_SEASONS) -> DataFrame:

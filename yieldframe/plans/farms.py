@@ -7,10 +7,12 @@ the work on any one farm small, however often the farm's rows were handed in.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
+from itertools import product
 
 from pyspark.sql import DataFrame
 
-from yieldframe.functions.expressions import derive, derive_once, literal, named, quoted
+from yieldframe.functions.expressions import derive, derive_once, expand, literal, named, quoted
 from yieldframe.functions.text import finite, state_key
 from yieldframe.operators.checks import numeric_columns, require_columns
 from yieldframe.operators.dedup import collapse_rows, first_rows
@@ -51,7 +53,8 @@ def first_seasons(panel: DataFrame) -> DataFrame:
 def collapsed_seasons(panel: DataFrame) -> DataFrame:
     """All rows of each farm and year as one: mean measures, and the first known county and state."""
     require_columns(panel, SCHEMAS["farm_panel"], "The farm panel")
-    return collapse_rows(_normalised(panel.where("year IS NOT NULL")), FARM_YEAR, "row_id", labels=["county_id", "state"])
+    dated = _normalised(panel.where("year IS NOT NULL"))
+    return collapse_rows(dated, FARM_YEAR, "row_id", labels=["county_id", "state"])
 
 
 def with_county_rows(seasons: DataFrame, weight: str = WEIGHT) -> DataFrame:
@@ -97,7 +100,7 @@ def compare_term_sets(
 ) -> DataFrame:
     """Fit several models to the same rows of each farm. ``is_best`` marks the first with the least error."""
     columns = tuple(dict.fromkeys(name for model in models for name in (*model.terms, *model.requires)))
-    on_same_rows = [Model(model.name, model.target, model.terms, model.years, requires=columns) for model in models]
+    on_same_rows = [replace(model, requires=columns) for model in models]
     place = f"array_position(array({', '.join(literal(model.name) for model in models)}), model)"
     fits = derive(
         forecast_year(rated, FARM, on_same_rows, year, min_obs),
@@ -122,15 +125,11 @@ def weather_what_if(
     min_obs: int = MIN_PLANNING_SEASONS,
 ) -> DataFrame:
     """How each farm's forecast for an average season moves when the summer is hotter, cooler, drier or wetter."""
-    grid = ", ".join(
-        f"struct({shift:d} AS temp_shift, {percent:d} AS rain_pct)" for shift in temp_shifts for percent in rain_percents
-    )
-    rain = "assumed.prec_ja * (rain_pct / 100)"
-    changed = prediction(
-        BASELINE.terms, "assumed", temp_ja="assumed.temp_ja + temp_shift", prec_ja=rain, prec_ja_pow2=f"({rain}) * ({rain})"
-    )
+    grid = expand(["temp_shift", "rain_pct"], product(map(str, temp_shifts), map(str, rain_percents)))
+    heat, rain = "assumed.temp_ja + temp_shift", "assumed.prec_ja * (rain_pct / 100)"
+    changed = prediction(BASELINE.terms, "assumed", temp_ja=heat, prec_ja=rain, prec_ja_pow2=f"({rain}) * ({rain})")
     average = fit_scenario(seasons, FARM, BASELINE, average_season(), min_obs)
-    return average.selectExpr("*", f"inline(array({grid}))").selectExpr(
+    return average.selectExpr("*", grid).selectExpr(
         "farm_id", "temp_shift", "rain_pct", f"{changed} AS forecast", f"{changed} - forecast AS yield_change"
     )
 
@@ -161,7 +160,8 @@ def bottom_up_forecast(
 ) -> DataFrame:
     """Farm forecasts and outcomes for one year, weighted by acres up to counties, states and the nation."""
     that_year = {name: f"max({name}) FILTER (WHERE year = {year:d})" for name in ("county_id", "acres_harvested")}
-    farms = backtest(seasons, FARM, [BASELINE], year, min_obs, that_year).where("error IS NOT NULL AND acres_harvested > 0")
+    tested = backtest(seasons, FARM, [BASELINE], year, min_obs, that_year)
+    farms = tested.where("error IS NOT NULL AND acres_harvested > 0")
     sums = {
         "n_farms": "count(*)",
         "acres_harvested": "sum(acres_harvested)",

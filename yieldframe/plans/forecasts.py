@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from yieldframe.functions.expressions import derive, literal
-from yieldframe.operators.profile import to_long
+from yieldframe.functions.expressions import derive, exact, literal
 from yieldframe.operators.regression import fit_histories
+from yieldframe.operators.reshape import stack_tables, to_long
 from yieldframe.operators.scenarios import fit_scenario, scenario_breakdown
 from yieldframe.operators.validation import backtest, forecast_year
 from yieldframe.plans.models import (
@@ -19,7 +19,6 @@ from yieldframe.plans.models import (
     average_season,
     outcome_columns,
 )
-from yieldframe.plans.panels import stack_tables
 from yieldframe.settings import MIN_SEASONS, NATION, TARGET_YEAR
 
 METRICS = ("n_obs", "r2", "r2_adj", "rmse")
@@ -38,8 +37,9 @@ def national_forecasts(frame: DataFrame, year: int = TARGET_YEAR) -> DataFrame:
 
     The model with ratings needs five seasons. It only shows what ratings add, and makes no forecast.
     """
-    starts = ", ".join(f"{literal(model.name)}, min(year) FILTER (WHERE {model.in_training})" for model in NATIONAL_MODELS)
-    fits = forecast_year(frame.where(_IS_NATION), ["state"], NATIONAL_MODELS, year, carry={"starts": f"map({starts})"})
+    first_years = (f"{literal(model.name)}, min(year) FILTER (WHERE {model.in_training})" for model in NATIONAL_MODELS)
+    starts = {"starts": f"map({', '.join(first_years)})"}
+    fits = forecast_year(frame.where(_IS_NATION), ["state"], NATIONAL_MODELS, year, carry=starts)
     return fits.where(_LONG_ENOUGH).selectExpr(
         "model",
         "starts[model] AS first_year",
@@ -52,7 +52,7 @@ def national_forecasts(frame: DataFrame, year: int = TARGET_YEAR) -> DataFrame:
 def national_scenario(frame: DataFrame, benchmark: float = BENCHMARK_YIELD, years_ahead: int = 0) -> DataFrame:
     """The national forecast for an average season, term by term, and its ``error`` against a benchmark."""
     scenario = fit_scenario(frame.where(_IS_NATION), ["state"], NATIONAL_B, average_season(years_ahead))
-    return derive(scenario_breakdown(scenario, []), error=f"forecast - {float(benchmark)!r}D")
+    return derive(scenario_breakdown(scenario, []), error=f"forecast - {exact(benchmark)}")
 
 
 def state_backtests(frame: DataFrame, year: int = TARGET_YEAR) -> DataFrame:

@@ -8,7 +8,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import DataFrame
 
 from yieldframe.functions.agronomy import hectares, tonnes_per_hectare
-from yieldframe.functions.expressions import derive, matching, named, one_of, quoted
+from yieldframe.functions.expressions import derive, listed, matching, named, one_of, quoted
 from yieldframe.functions.text import published_number
 from yieldframe.operators.rollup import rollup_levels
 from yieldframe.settings import COMMODITY, MIN_SEASONS, NATION, PANEL_YEARS, STATES, TRAINING_YEARS, Years
@@ -49,7 +49,9 @@ def yearly_statistics(
     A statistic without records is null. If all its figures are withheld, a mean is null and a sum 0.
     """
     wanted = " OR ".join(statistic.condition for statistic in statistics.values())
-    series = matching(commodity_desc=commodity, agg_level_desc=level, **({"reference_period_desc": period} if period else {}))
+    series = matching(commodity_desc=commodity, agg_level_desc=level)
+    if period:
+        series += f" AND {matching(reference_period_desc=period)}"
     aggregates = {"mean": "avg(amount)", "sum": "sum(coalesce(amount, 0D))"}
     figures = {name: f"{aggregates[kind.combine]} FILTER (WHERE {kind.condition})" for name, kind in statistics.items()}
     selected = records.where(f"{FIELD_CROPS} AND {series} AND ({wanted}) AND {years.condition}")
@@ -111,7 +113,7 @@ def detrended(
 ) -> DataFrame:
     """Split every known yield into its place's linear ``trend_yield``, fitted on ``years``, and a ``deviation``."""
     pair = f"(CASE WHEN {years.condition} THEN yield_bu_acre END, year)"
-    place = f"OVER (PARTITION BY {', '.join(map(quoted, keys))})"
+    place = f"OVER (PARTITION BY {listed(keys)})"
     fitted = harvest.where("yield_bu_acre IS NOT NULL").selectExpr(
         *map(quoted, keys),
         "year",

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from yieldframe.functions.expressions import derive, named
 from yieldframe.operators.joins import salted_join
 from yieldframe.operators.regression import Model
-from yieldframe.plans.panels import stack_tables
+from yieldframe.operators.reshape import stack_tables
 from yieldframe.plans.pooled import PooledModel
 from yieldframe.settings import PANEL_YEARS, TREND_BASE_YEAR, Years
-from yieldframe.sources.storage import materialize
+from yieldframe.storage import materialize
 
 WEATHER = ("jun_shortfall", "temp_ja", "prec_ja", "prec_ja_sq")
 RATINGS = ("gex_ja_mean", "gex_ja_min")
@@ -54,7 +54,9 @@ def _regional_means(scored: DataFrame) -> DataFrame:
     shrunk = f"({{0}}_sum + {PRIOR_COUNTIES} * {{1}}) / ({{0}}_count + {PRIOR_COUNTIES})"
     national = "try_divide(sum({0}_sum) OVER (PARTITION BY year), sum({0}_count) OVER (PARTITION BY year))"
     state_means = states.selectExpr(
-        "year", "region", *(f"{shrunk.format(name, national.format(name))} AS state_{name}" for name in ("own", "residual"))
+        "year",
+        "region",
+        *(f"{shrunk.format(name, national.format(name))} AS state_{name}" for name in ("own", "residual")),
     )
     return salted_join(districts, state_means, ["year", "region"], spread_by="district").selectExpr(
         "year",
@@ -64,7 +66,7 @@ def _regional_means(scored: DataFrame) -> DataFrame:
     )
 
 
-def fill_yields(evidence: DataFrame, model_path: str, years: Years = PANEL_YEARS) -> DataFrame:
+def fill_yields(evidence: DataFrame, years: Years = PANEL_YEARS) -> DataFrame:
     """Give every row of :func:`county_evidence` a ``yield_bu_acre``: the published one, or else an estimate.
 
     An estimate adds three parts: what weather and ratings do to yields in all counties; the county's
@@ -75,7 +77,7 @@ def fill_yields(evidence: DataFrame, model_path: str, years: Years = PANEL_YEARS
     terms = {"trend": f"double(year - {TREND_BASE_YEAR})", **{name: name for name in (*WEATHER, *RATINGS)}}
     # Counties without a state or district are each other's neighbours.
     seasons = materialize(derive(evidence, region="coalesce(state, '')", district="coalesce(string(district_id), '')"))
-    pooled = PooledModel.train(seasons, "county_id", Model("county_yield", "yield_bu_acre", terms, years), model_path)
+    pooled = PooledModel.train(seasons, "county_id", Model("county_yield", "yield_bu_acre", terms, years))
     scored = pooled.score(seasons, how="left")
     placed = salted_join(scored, _regional_means(scored), ["year", "region", "district"], spread_by="county_id")
     estimate = "greatest(shared_part + coalesce(own_part, nearby_own, overall_own) + coalesce(nearby_residual, 0D), 0D)"

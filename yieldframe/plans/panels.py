@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from yieldframe.functions.agronomy import event_dummy, trend_index
-from yieldframe.functions.expressions import derive, literal, named, one_of
+from yieldframe.functions.expressions import derive, expand, literal, named, one_of
 from yieldframe.operators.checks import require_columns
+from yieldframe.operators.reshape import stack_tables
 from yieldframe.operators.rollup import append_rollup, weighted_mean, weighted_rollup
-from yieldframe.plans.climate import season_weather, with_june_shortfall
+from yieldframe.plans.climate import MONTH_COLUMNS, season_weather, with_june_shortfall
 from yieldframe.plans.conditions import FEATURES
 from yieldframe.settings import NATION, PANEL_YEARS, STATES, Years
 from yieldframe.sources.tables import PANEL_MEASURES, ddl
@@ -75,13 +75,13 @@ def national_features(
     """
     if "weighted" in methods:
         require_columns(panel, [WEIGHT], "The state panel")
-    weights = ", ".join(f"{literal(method)}, {WEIGHTINGS[method]}" for method in methods)
-    states = panel.where(f"state != '{NATION}'").selectExpr("*", f"stack({len(methods)}, {weights}) AS (method, weight)")
+    weightings = expand(["method", "weight"], ((literal(method), WEIGHTINGS[method]) for method in methods))
+    states = panel.where(f"state != '{NATION}'").selectExpr("*", weightings)
     yearly = states.groupBy("method", "year").agg(
         *named(
             trend=trend_index(),
             **{name: weighted_mean(name, "weight") for name in ("jun_shortfall", "temp_ja", "prec_ja")},
-            prec_ja_sq=weighted_mean("prec_ja", "weight") ** 2,
+            prec_ja_sq=f"pow({weighted_mean('prec_ja', 'weight')}, 2)",
             dummy_2003=event_dummy(),
             harvest_total_acres="coalesce(sum(acres_harvested), 0D)",
             harvest_total_ha="coalesce(sum(weight), 0D)",
@@ -96,9 +96,7 @@ def source_coverage(
 ) -> DataFrame:
     """Which sources each county and year has. ``yield_lost`` marks a known yield that the panel drops."""
     evidence = [
-        releases.selectExpr(
-            "county_id", "year", "element = 'temperature' AS has_temperature", "element = 'precipitation' AS has_precipitation"
-        ),
+        releases.selectExpr("county_id", "year", *(f"element = '{name}' AS has_{name}" for name in MONTH_COLUMNS)),
         harvest.selectExpr(
             "county_id", "year", "yield_bu_acre IS NOT NULL AS has_yield", "acres_harvested IS NOT NULL AS has_area"
         ),
@@ -108,8 +106,3 @@ def source_coverage(
     flags = named(**{name: f"coalesce(bool_or({name}), false)" for name in stacked.columns if name.startswith("has_")})
     covered = stacked.groupBy("county_id", "year").agg(*flags)
     return derive(covered, yield_lost="has_yield AND NOT (has_temperature AND has_precipitation)")
-
-
-def stack_tables(tables: Sequence[DataFrame]) -> DataFrame:
-    """Tables of different shapes as one, with null where a table lacks a column."""
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)

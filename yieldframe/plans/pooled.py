@@ -16,7 +16,7 @@ from yieldframe.operators.regression import Model, prediction, training_rows, wi
 from yieldframe.plans.models import BASE
 from yieldframe.settings import EVENT_YEAR, MIN_PLANNING_SEASONS
 from yieldframe.sources.sinks import write_parquet
-from yieldframe.sources.storage import materialize
+from yieldframe.storage import materialize
 
 # An unrated season has 0 for its ratings, and `rated` absorbs the difference in level.
 FARM_MODEL = replace(
@@ -38,7 +38,7 @@ DRIFT_PENALTY = 3000
 
 @dataclass(frozen=True)
 class PooledModel:
-    """A saved model: ``shared`` is one row of common coefficients, and ``units`` has a row per place."""
+    """A trained model: ``shared`` is one row of common coefficients, and ``units`` has a row per place."""
 
     model: Model
     unit: str
@@ -46,11 +46,11 @@ class PooledModel:
     units: DataFrame
 
     @classmethod
-    def train(cls, seasons: DataFrame, unit: str, model: Model, path: str) -> PooledModel:
-        """Learn from a table with one row per place and year, save to ``path`` and return the saved copy."""
-        shared = write_parquet(fit_within(seasons, [], unit, model), f"{path}/shared")
-        target = quoted(model.target)
-        residuals = derive(_with_shared(training_rows(seasons, model), shared, model), residual=f"{target} - shared_part")
+    def train(cls, seasons: DataFrame, unit: str, model: Model) -> PooledModel:
+        """Learn from a table with one row per place and year, in two passes over it."""
+        shared, target = materialize(fit_within(seasons, [], unit, model)), quoted(model.target)
+        explained = _with_shared(training_rows(seasons, model), shared, model)
+        residuals = derive(explained, residual=f"{target} - shared_part")
         units = residuals.groupBy(unit).agg(
             *named(
                 n_obs="count(*)",
@@ -61,15 +61,20 @@ class PooledModel:
                 own_slope=f"regr_slope({target}, year)",
             )
         )
-        return cls(model, unit, shared, write_parquet(units, f"{path}/units"))
+        return cls(model, unit, shared, materialize(units))
+
+    def save(self, path: str) -> PooledModel:
+        """Store the model as two tables in the folder ``path`` and return the stored copy."""
+        shared, units = write_parquet(self.shared, f"{path}/shared"), write_parquet(self.units, f"{path}/units")
+        return replace(self, shared=shared, units=units)
 
     @classmethod
     def load(cls, spark: SparkSession, unit: str, model: Model, path: str) -> PooledModel:
-        """Read what :meth:`train` saved."""
+        """Read what :meth:`save` stored."""
         return cls(model, unit, spark.read.parquet(f"{path}/shared"), spark.read.parquet(f"{path}/units"))
 
     def score(self, seasons: DataFrame, how: str = "inner") -> DataFrame:
-        """Add ``shared_part`` and ``own_part``, which sum to ``predicted``, and the place's plain ``trend_forecast``."""
+        """Add ``shared_part`` and ``own_part``, their sum ``predicted``, and the place's plain ``trend_forecast``."""
         joined = _with_shared(with_terms(seasons, self.model), self.shared, self.model).join(self.units, self.unit, how)
         return joined.selectExpr(
             "*",

@@ -7,13 +7,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yieldframe.functions.expressions import derive, named
+from yieldframe.functions.expressions import derive, exact, named
 from yieldframe.operators.checks import complete_rows
 from yieldframe.operators.clustering import k_means
 from yieldframe.operators.selection import forward_selection, lasso
 from yieldframe.plans.climate import ALL_MONTH_COLUMNS, MONTH_COLUMNS
 from yieldframe.settings import TRAINING_YEARS, Years
-from yieldframe.sources.storage import materialize
+from yieldframe.storage import materialize
 
 # April to September.
 GROWING_SEASON_COLUMNS = [column for columns in MONTH_COLUMNS.values() for column in columns[3:9]]
@@ -62,7 +62,8 @@ def loss_risk(
     One logistic model is trained on ``years``. It minimises the summed log loss plus ``penalty`` times
     half the squared slopes. Unless both outcomes occur in training there are no rows.
     """
-    outcomes = detrended.selectExpr("county_id", "year", f"yield_bu_acre < {share_of_trend!r}D * trend_yield AS is_loss")
+    is_loss = f"yield_bu_acre < {exact(share_of_trend)} * trend_yield"
+    outcomes = detrended.selectExpr("county_id", "year", f"{is_loss} AS is_loss")
     joined = complete_rows(weather, LOSS_FEATURES).join(outcomes, ["county_id", "year"], "left")
     seasons = materialize(joined.selectExpr("county_id", "year", "is_loss", *LOSS_FEATURES))
     training = seasons.where(f"{years.condition} AND is_loss IS NOT NULL")
@@ -73,5 +74,5 @@ def loss_risk(
         return derive(later.limit(0), probability="0D").drop(*LOSS_FEATURES)
     examples = training.select(*named(label="double(is_loss)", features=array_to_vector(F.array(*LOSS_FEATURES))))
     fit = LogisticRegression(regParam=penalty / n_obs, standardization=False, tol=1e-11, maxIter=1000).fit(examples)
-    slopes = " + ".join(f"{slope!r}D * {name}" for slope, name in zip(fit.coefficients.toArray().tolist(), LOSS_FEATURES))
-    return derive(later, probability=f"1 / (1 + exp(-({fit.intercept!r}D + {slopes})))").drop(*LOSS_FEATURES)
+    slopes = " + ".join(f"{exact(slope)} * {name}" for slope, name in zip(fit.coefficients.toArray(), LOSS_FEATURES))
+    return derive(later, probability=f"1 / (1 + exp(-({exact(fit.intercept)} + {slopes})))").drop(*LOSS_FEATURES)

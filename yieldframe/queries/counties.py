@@ -10,7 +10,7 @@ from yieldframe.operators.components import principal_scores
 from yieldframe.operators.lines import rank_features
 from yieldframe.plans import climate, conditions, harvest, imputation, panels, weather_effects
 from yieldframe.settings import MIN_SEASONS
-from yieldframe.sources.storage import new_folder
+from yieldframe.storage import new_folder
 
 
 def county_climate_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,4 +160,4 @@ def withheld_yield_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Catalog(spark, data_dir)
     weather = climate.with_june_shortfall(data.county_weather, COUNTY, skip_missing=True)
     evidence = imputation.county_evidence(weather, data.county_harvest, data.county_features, data.counties)
-    return imputation.fill_yields(evidence, new_folder(spark, "county-yield-model"))
+    return imputation.fill_yields(evidence)

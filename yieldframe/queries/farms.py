@@ -17,7 +17,7 @@ from yieldframe.plans.conditions import FEATURES
 from yieldframe.plans.farms import FARM
 from yieldframe.plans.models import AUGMENTED, BASE, BASELINE, average_season, outcome_columns
 from yieldframe.settings import MIN_PLANNING_SEASONS, MIN_SEASONS, TARGET_YEAR, Years
-from yieldframe.sources.storage import new_folder
+from yieldframe.storage import new_folder
 
 # Trend and weather alone, on the same rows that the farms' own models train on.
 _POOLED_WEATHER = replace(BASE, requires=("prec_ja_sq", "dummy_2003"))
@@ -27,8 +27,8 @@ def _seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return Catalog(spark, data_dir).farm_seasons
 
 
-def _detailed_fits(seasons: DataFrame) -> DataFrame:
-    return fit_histories(seasons.where(BASELINE.years.condition), FARM, [BASELINE], details=True)
+def _detailed_fits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fit_histories(_seasons(spark, data_dir).where(BASELINE.years.condition), FARM, [BASELINE], details=True)
 
 
 def panel_first_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,26 +120,24 @@ def farm_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def farm_term_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standard errors, significance and 95% intervals for every term of every farm's model."""
-    return inference.term_inference(_detailed_fits(_seasons(spark, data_dir)), FARM)
+    return inference.term_inference(_detailed_fits(spark, data_dir), FARM)
 
 
 def farm_fit_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each farm model's F test, likelihood, information criteria and conditioning."""
-    fits = _detailed_fits(_seasons(spark, data_dir))
+    fits = _detailed_fits(spark, data_dir)
     return inference.fit_diagnostics(fits).selectExpr("farm_id", *inference.DIAGNOSTICS)
 
 
 def farm_residual_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each farm model's residuals tested for serial correlation and for normality."""
-    fits = _detailed_fits(_seasons(spark, data_dir))
+    fits = _detailed_fits(spark, data_dir)
     return inference.residual_tests(fits).selectExpr("farm_id", "n_obs", *inference.RESIDUAL_TESTS)
 
 
 def farm_prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """95% intervals around each farm's forecasts after the training years, and whether they held."""
-    seasons = _seasons(spark, data_dir)
-    later = seasons.where(f"year > {BASELINE.years.last}")
-    return inference.prediction_intervals(later, _detailed_fits(seasons), FARM, BASELINE)
+    return inference.prediction_intervals(_seasons(spark, data_dir), FARM, BASELINE)
 
 
 def farm_scenario_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,5 +205,5 @@ def farm_year_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def pooled_yield_learner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save one model across all farms, and forecast later years beside each farm's own trend."""
     rated = pooled.farm_inputs(Catalog(spark, data_dir).rated_farms)
-    model = pooled.PooledModel.train(rated, "farm_id", pooled.FARM_MODEL, new_folder(spark, "pooled-model"))
+    model = pooled.PooledModel.train(rated, "farm_id", pooled.FARM_MODEL).save(new_folder(spark, "pooled-model"))
     return pooled.later_forecasts(model, rated)

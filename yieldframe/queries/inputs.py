@@ -8,7 +8,7 @@ from yieldframe.catalog import Catalog
 from yieldframe.jobs import ingest
 from yieldframe.plans import climate, conditions, series
 from yieldframe.sources import climate_text, panel_csv, survey_json
-from yieldframe.sources.storage import new_folder
+from yieldframe.storage import new_folder
 
 
 def climate_monthly_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yieldframe.catalog import Catalog
 from yieldframe.jobs import state_models, state_tables, studies
-from yieldframe.jobs.stages import concurrently
 from yieldframe.operators import inference, lines
 from yieldframe.plans import climate, forecasts, harvest, panels
 from yieldframe.plans.conditions import FEATURES
+from yieldframe.session import concurrently
 from yieldframe.settings import MIN_SEASONS
 from yieldframe.sources.panel_csv import write_state_panel
-from yieldframe.sources.storage import materialize, new_folder
+from yieldframe.storage import materialize, new_folder
 
 
 def _stored_panel_and_features(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:

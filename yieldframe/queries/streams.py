@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from yieldframe.catalog import Catalog
 from yieldframe.jobs.farm_tables import store_models
 from yieldframe.plans.series import record_summary
-from yieldframe.sources.storage import new_folder
+from yieldframe.storage import new_folder
 from yieldframe.streaming import surveys, uploads, weather
 
 

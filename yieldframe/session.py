@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -12,6 +15,7 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A survey response can be a megabyte, and a batch of one column must stay under two gigabytes.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -30,3 +34,10 @@ def get_session(cores: int | None = None, config: Mapping[str, str] | None = Non
             "spark.ui.showConsoleProgress": "false",
         }
     return SparkSession.builder.appName("yieldframe").config(map=settings | dict(config or {})).getOrCreate()
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at the same time, so that small ones don't leave the cluster idle."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in futures]

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldframe.functions.expressions import derive_once, literal, named
+from yieldframe.functions.expressions import array_of, derive_once, literal, named
 from yieldframe.functions.text import DECIMAL, NOT_SPACE, SPACE, strip
 from yieldframe.operators.checks import require_columns
 
@@ -65,8 +65,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         year=f"CASE WHEN {has_header} THEN int(substr(_text, 7, 4)) END",
         _numbers=f"CASE WHEN _fixed IS NULL THEN CAST({tokens} AS ARRAY<DOUBLE>) END",
     )
-    fields = ", ".join(f"substr(_fixed, {11 + i * _FIELD_WIDTH}, {_FIELD_WIDTH})" for i in range(len(MONTHS)))
-    readings = f"coalesce(_numbers, CAST(CAST(array({fields}) AS ARRAY<STRING>) AS ARRAY<DOUBLE>))"
+    fields = array_of(f"substr(_fixed, {11 + i * _FIELD_WIDTH}, {_FIELD_WIDTH})" for i in range(len(MONTHS)))
+    readings = f"coalesce(_numbers, CAST(CAST({fields} AS ARRAY<STRING>) AS ARRAY<DOUBLE>))"
     defect = f"""
         CASE WHEN state_code IS NULL THEN if(_text != '', 'bad_header', 'blank')
              WHEN state_code > {LAST_STATE_CODE} AND state_code != {NATION_CODE} THEN 'other_region'
@@ -84,8 +84,9 @@ def valid_lines(lines: DataFrame) -> DataFrame:
 
 
 def with_state(frame: DataFrame, state_codes: DataFrame, how: str = "inner") -> DataFrame:
-    """Look up ``state`` by ``state_code``. The lookup has one row per state, so it is broadcast."""
-    codes = state_codes.selectExpr("try_cast(state_code AS INT) AS state_code", "state")
+    """Look up ``state`` by ``state_code``. The lookup is broadcast: it has at most a row per three-digit code."""
+    possible = state_codes.where("state_code BETWEEN 0 AND 999")
+    codes = possible.groupBy(*named(state_code="int(state_code)")).agg(*named(state="min(state)"))
     return frame.join(F.broadcast(codes), "state_code", how)
 
 

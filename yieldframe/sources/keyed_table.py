@@ -9,10 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldframe.functions.expressions import quoted
+from yieldframe.functions.expressions import listed, quoted
 from yieldframe.operators.dedup import latest_rows
 from yieldframe.sources.sinks import write_parquet
-from yieldframe.sources.storage import is_finished, list_names
+from yieldframe.storage import is_finished, list_names
 
 PART_NAME = re.compile(r"([0-9]{8})-(all|changes)")
 
@@ -79,8 +79,8 @@ class KeyedTable:
 
         The stored row comes along as the struct ``stored``, which is null for a new key.
         """
-        stored = self.read().select(*self.keys, F.struct("*").alias("stored"))
-        offered = ", ".join(map(quoted, version))
+        stored = self.read(among=rows.select(*self.keys).distinct()).select(*self.keys, F.struct("*").alias("stored"))
+        offered = listed(version)
         known = ", ".join(f"stored.{quoted(name)}" for name in version)
         paired = latest_rows(rows, self.keys, version).join(stored, list(self.keys), "left")
         return paired.where(f"stored IS NULL OR struct({offered}) > struct({known})")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yieldframe.functions.expressions import derive, derive_once, literal, named
+from yieldframe.functions.expressions import array_of, derive, derive_once, literal, named
 from yieldframe.functions.text import NOT_SPACE, decimal_numbers, state_key, year_key
 from yieldframe.operators.checks import require_columns
 from yieldframe.operators.dedup import collapse_rows, first_rows
@@ -53,7 +53,7 @@ def read_state_panel(spark: SparkSession, path: str) -> DataFrame:
     text = spark.read.options(**CSV_OPTIONS, enforceSchema=False).csv(path)
     require_columns(text, PANEL_HEADER, path)
     rows = text.selectExpr(
-        f"array({', '.join(PANEL_HEADER)}) AS texts",
+        f"{array_of(PANEL_HEADER)} AS texts",
         "struct(state, year) AS written_key",
         "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id()) AS file_order",
     )
@@ -94,7 +94,7 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     headed = derive_once(
         split, header=f"coalesce({_fields('get(_lines, 0)')}, array())", lines="slice(_lines, 2, size(_lines))"
     )
-    absent = f"array_except(array({', '.join(map(literal, sorted(PANEL_HEADER)))}), header)"
+    absent = f"array_except({array_of(map(literal, sorted(PANEL_HEADER)))}, header)"
     return headed.select(
         "*",
         *named(
@@ -117,8 +117,8 @@ def rejected_uploads(uploads: DataFrame) -> DataFrame:
 
 def _records(parsed: DataFrame, keep: list[str]) -> DataFrame:
     """One typed row per record of the accepted files, and one with a null ``row_no`` per other file."""
-    places = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in PANEL_HEADER)
-    located = parsed.selectExpr(*keep, f"array({places}) AS places", "CASE WHEN status = 'ok' THEN lines END AS lines")
+    places = array_of(f"int(array_position(header, '{name}')) - 1" for name in PANEL_HEADER)
+    located = parsed.selectExpr(*keep, f"{places} AS places", "CASE WHEN status = 'ok' THEN lines END AS lines")
     numbered = located.selectExpr(*keep, "places", "posexplode_outer(lines) AS (i, line)")
     split = derive_once(numbered, fields=_fields("line"))
     return _typed(split.selectExpr(*keep, "i + 1 AS row_no", "transform(places, place -> get(fields, place)) AS texts"))

@@ -1,20 +1,28 @@
-"""Writers. Each replaces the table at its path and marks it finished when the write succeeds."""
+"""Writers. Each replaces the table at its path and marks it finished when the write succeeds.
+
+A path that holds anything but an earlier table is refused, so a mistyped one cannot cost other data.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from yieldframe.storage import SUCCESS_MARKER, list_names
+
 # Standard CSV quoting, and no trimming, so that every string reads back as it was written.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, "partitionOverwriteMode": "static"}
 
 
-def _writer(frame: DataFrame) -> DataFrameWriter:
-    return frame.write.mode("overwrite").options(
-        **{"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, "partitionOverwriteMode": "static"}
-    )
+def _replace_table(frame: DataFrame, path: str, kind: str, partition_by: Sequence[str] = (), **options) -> None:
+    own = ("part-", SUCCESS_MARKER, "_temporary", "__magic", *(f"{name}=" for name in partition_by))
+    foreign = [name for name in list_names(frame.sparkSession, path) if not name.startswith(own)]
+    if foreign:
+        raise FileExistsError(f"Not writing to {path}: {foreign[0]} is not part of an earlier table")
+    frame.write.save(path, kind, "overwrite", list(partition_by) or None, **_WRITE_OPTIONS, **options)
 
 
 def write_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -23,12 +31,9 @@ def write_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ())
     Rows are rebalanced over ``partition_by`` first, which gives few files in a small partition
     and still splits a large one among tasks.
     """
-    schema = frame.schema
-    if not partition_by:
-        _writer(frame).parquet(path)
-        return frame.sparkSession.read.schema(schema).parquet(path)
-    _writer(frame.hint("rebalance", *partition_by)).partitionBy(*partition_by).parquet(path)
-    return frame.sparkSession.read.schema(schema).parquet(path).select(*schema.names)
+    _replace_table(frame.hint("rebalance", *partition_by) if partition_by else frame, path, "parquet", partition_by)
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return stored.select(*frame.columns) if partition_by else stored
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -38,7 +43,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 
 def write_csv(frame: DataFrame, path: str) -> DataFrame:
     """Store a table as a folder of headed CSV files and return the stored copy."""
-    _writer(frame).options(**CSV_OPTIONS).csv(path)
+    _replace_table(frame, path, "csv", **CSV_OPTIONS)
     return read_csv(frame.sparkSession, path, frame.schema)
 
 

@@ -11,8 +11,8 @@ from yieldframe.functions.expressions import derive_once, named
 from yieldframe.functions.text import published_number
 from yieldframe.operators.checks import require_columns
 from yieldframe.operators.joins import salted_join
-from yieldframe.sources.storage import materialize
 from yieldframe.sources.tables import SERIES_FIELDS
+from yieldframe.storage import materialize
 
 # A record's fields, and those without which a page is of no use. The year may be a number or text.
 RECORD_FIELDS = (*SERIES_FIELDS, "state_alpha", "year", "reference_period_desc", "unit_desc", "Value")

@@ -1,7 +1,7 @@
 """Starting streams that write to stored tables, and waiting for them.
 
 No stream here has a watermark. Revisions and late records come years after their season and must
-still count, so state is kept for good, in RocksDB on the executors' disks.
+still count, so what a job must remember is kept for good, on disk: in RocksDB or in a stored table.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from yieldframe.sources.keyed_table import KeyedTable
+from yieldframe.sources.sinks import write_parquet
+from yieldframe.storage import is_finished, list_names
 
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -46,6 +48,28 @@ class Feed:
         return self.read()
 
 
+@dataclass(frozen=True)
+class BatchLog:
+    """A Parquet table that grows by one folder per batch. A replayed batch replaces its own folder."""
+
+    spark: SparkSession
+    path: str
+
+    def append(self, rows: DataFrame, number: int) -> DataFrame:
+        """Store a batch's rows and return the stored copy."""
+        return write_parquet(rows, f"{self.path}/batch={number}")
+
+    def read(self) -> DataFrame:
+        """The rows of all finished batches. Only the latest can be unfinished."""
+        numbers = sorted(int(name.removeprefix("batch=")) for name in list_names(self.spark, self.path))
+        folders = [f"{self.path}/batch={number}" for number in numbers]
+        if folders and not is_finished(self.spark, folders[-1]):
+            folders.pop()
+        if not folders:
+            raise FileNotFoundError(f"No finished batch at {self.path}")
+        return self.spark.read.parquet(*folders)
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the defaults that the session leaves open. A query copies its settings when it starts."""

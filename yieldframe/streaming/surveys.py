@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from yieldframe.functions.expressions import derive
 from yieldframe.plans import conditions, series
 from yieldframe.sources.keyed_table import KeyedTable
-from yieldframe.sources.sinks import write_parquet
 from yieldframe.sources.survey_json import flatten_records, parse_pages
-from yieldframe.streaming.feeds import Feed, start_batches, start_upserts
+from yieldframe.streaming.feeds import BatchLog, Feed, start_batches, start_upserts
 
 
 def ingest_pages(pages: DataFrame, folder: str, every: str | None = None) -> Feed:
@@ -26,19 +25,20 @@ def ingest_pages(pages: DataFrame, folder: str, every: str | None = None) -> Fee
     of each page, so the table never shows half a batch. Unusable pages go to ``quarantine``.
     """
     spark, page_columns = pages.sparkSession, [*pages.columns, "failure"]
+    records, quarantine = BatchLog(spark, f"{folder}/records"), BatchLog(spark, f"{folder}/quarantine")
     current = KeyedTable(spark, f"{folder}/current_pages", ["request_id", "page_no"])
 
     def store(batch: DataFrame, number: int) -> None:
-        parsed = derive(parse_pages(batch), body="CASE WHEN failure IS NOT NULL THEN body END")
-        landed = write_parquet(flatten_records(parsed, page_columns, every_page=True), f"{folder}/records/batch={number}")
-        write_parquet(landed.where("failure IS NOT NULL").select(*page_columns), f"{folder}/quarantine/batch={number}")
+        parsed = derive(parse_pages(batch), body="CASE WHEN failure IS NOT NULL THEN body END", arrival=f"{number}L")
+        landed = records.append(flatten_records(parsed, [*page_columns, "arrival"], every_page=True), number)
+        quarantine.append(landed.where("failure IS NOT NULL").selectExpr(*page_columns), number)
         usable = landed.where("failure IS NULL AND (position IS NULL OR position = 1)")
-        fetches = usable.selectExpr("request_id", "page_no", "fetched_at", "page_id", f"{number} AS batch")
-        current.merge(fetches, ["fetched_at", "page_id"])
+        current.merge(usable.selectExpr(*current.keys, "fetched_at", "page_id", "arrival"), ["fetched_at", "page_id"])
 
     def read() -> DataFrame:
-        records = spark.read.parquet(f"{folder}/records").where("position IS NOT NULL")
-        return records.join(current.read(), ["batch", "page_id"], "left_semi").drop("batch", "body", "failure")
+        latest = current.read()
+        kept = records.read().where("position IS NOT NULL").join(latest, ["arrival", "page_id"], "left_semi")
+        return kept.drop("arrival", "body", "failure")
 
     return Feed([start_batches(pages, store, f"{folder}/checkpoint", every)], read)
 
@@ -78,7 +78,8 @@ def track_condition_features(extract: DataFrame, folder: str, every: str | None
 
 def track_estimates(extract: DataFrame, folder: str, every: str | None = None) -> Feed:
     """Keep the current yield and area estimate of every county series, whatever order revisions come in."""
-    return _track_groups(series.estimate_versions(extract), series.ESTIMATE_KEYS, series.current_estimates, folder, every)
+    versions = series.estimate_versions(extract)
+    return _track_groups(versions, series.ESTIMATE_KEYS, series.current_estimates, folder, every)
 
 
 def track_rating_delays(extract: DataFrame, folder: str, every: str | None = None) -> Feed:

@@ -5,16 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from yieldframe.plans.farms import score_uploads
+from yieldframe.session import concurrently
 from yieldframe.sources.panel_csv import rejected_uploads, upload_rows
-from yieldframe.streaming.feeds import Feed, start_appends
+from yieldframe.streaming.feeds import BatchLog, Feed, start_batches
 
 
 def score_on_arrival(uploads: DataFrame, models_path: str, folder: str, every: str | None = None) -> Feed:
-    """Append a score for every uploaded record to ``scores``, and files that lack a column to ``quarantine``."""
+    """Append a score for every uploaded record to ``scores``, and files that lack a column to ``quarantine``.
+
+    A batch first picks out its own farms' models. A plain stream-to-table join would shuffle the
+    whole model table for every batch, however few files it has.
+    """
     spark = uploads.sparkSession
-    scores = score_uploads(upload_rows(uploads), spark.read.parquet(models_path))
-    queries = [
-        start_appends(scores, f"{folder}/scores", f"{folder}/checkpoint/scores", every),
-        start_appends(rejected_uploads(uploads), f"{folder}/quarantine", f"{folder}/checkpoint/quarantine", every),
-    ]
-    return Feed(queries, lambda: spark.read.schema(scores.schema).parquet(f"{folder}/scores"))
+    models = spark.read.parquet(models_path)
+    scores, quarantine = BatchLog(spark, f"{folder}/scores"), BatchLog(spark, f"{folder}/quarantine")
+
+    def store(batch: DataFrame, number: int) -> None:
+        needed = models.join(batch.select("farm_id").distinct(), "farm_id", "left_semi")
+        concurrently(
+            spark,
+            lambda: scores.append(score_uploads(upload_rows(batch), needed), number),
+            lambda: quarantine.append(rejected_uploads(batch), number),
+        )
+
+    return Feed([start_batches(uploads, store, f"{folder}/checkpoint", every)], scores.read)
