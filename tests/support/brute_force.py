@@ -163,3 +163,15 @@ def group_fits(table: pd.DataFrame, key: str, terms: list[str] = BASELINE, min_o
         complete = training(rows, terms)
         if len(complete) >= min_obs:
             yield name, rows, Fit(complete, terms)
+
+
+def rolling_backtest(table: pd.DataFrame, key: str, terms: list[str] = BASELINE):
+    """Each group's forecasts for 2010 to 2024, from a new fit on the years before each."""
+    for name, rows in with_terms(table).groupby(key):
+        complete = training(rows, terms, last_year=2023)
+        for row in rows[rows.year.between(2010, 2024)].dropna(subset=terms).to_dict("records"):
+            past = complete[complete.year < row["year"]]
+            if len(past) >= 15:
+                forecast, actual = Fit(past, terms).at(row), row["yield_bu_acre"]
+                outcome = {"forecast": forecast, "actual": actual, "error": forecast - actual}
+                yield {key: name, "year": row["year"], "n_obs": len(past), **outcome}

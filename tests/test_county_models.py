@@ -134,13 +134,41 @@ def test_reporting_counties_are_within_their_error(tables):
     assert ((paired.approx_counties - paired.exact).abs() <= np.maximum(0.05 * paired.exact, 2)).all()
 
 
-def test_every_gap_gets_an_estimate_and_published_yields_stay(tables):
-    harvest, result = tables.stated("county_soybeans"), tables.query("withheld_yield_estimates")
-    columns = [*KEYS, "yield_bu_acre"]
-    assert_same(result.loc[~result.is_estimated, columns], harvest.dropna(subset="yield_bu_acre")[columns])
-    assert not result.duplicated(KEYS).any()
+@pytest.fixture(scope="module")
+def filled(tables):
+    return tables.query("withheld_yield_estimates")
+
+
+def test_rollup_of_filled_yields(tables, filled):
+    acres = filled.acres_harvested.fillna(filled.groupby("county_id").acres_harvested.transform("mean"))
+    states = filled.assign(acres=acres, level="state").query("acres > 0").dropna(subset="state")
+    both_levels = pd.concat([states, states.assign(level="nation", state="US")])
+
+    def mean(rows, name):
+        return np.average(rows[name], weights=rows.acres) if len(rows) else math.nan
+
+    expected = [
+        {
+            "level": level,
+            "state": state,
+            "year": year,
+            "n_counties": len(rows),
+            "acres_harvested": rows.acres.sum(),
+            "yield_bu_acre": mean(rows, "yield_bu_acre"),
+            "published_yield": mean(rows[~rows.is_estimated], "yield_bu_acre"),
+            "estimated_share": mean(rows, "is_estimated"),
+        }
+        for (level, state, year), rows in both_levels.groupby(["level", "state", "year"])
+    ]
+    assert_same(tables.query("filled_yield_rollup"), expected)
+
+
+def test_every_gap_gets_an_estimate_and_published_yields_stay(tables, filled):
+    harvest, columns = tables.stated("county_soybeans"), [*KEYS, "yield_bu_acre"]
+    assert_same(filled.loc[~filled.is_estimated, columns], harvest.dropna(subset="yield_bu_acre")[columns])
+    assert not filled.duplicated(KEYS).any()
     for source in (harvest, tables.stated("county_season_weather")):
-        assert source[KEYS].merge(result, how="left").yield_bu_acre.between(5, 120).all()
+        assert source[KEYS].merge(filled, how="left").yield_bu_acre.between(5, 120).all()
 
 
 def test_estimates_of_hidden_yields_beat_simple_guesses(sample):

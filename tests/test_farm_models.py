@@ -132,16 +132,7 @@ def test_scenario_table(tables, fits):
 
 
 def test_rolling_backtest(tables, seasons):
-    expected = []
-    for farm, rows in brute.with_terms(seasons).groupby("farm_id"):
-        complete = brute.training(rows, last_year=2023)
-        for row in rows[rows.year.between(2010, 2024)].dropna(subset=brute.BASELINE).to_dict("records"):
-            past = complete[complete.year < row["year"]]
-            if len(past) >= 15:
-                forecast, actual = brute.Fit(past, brute.BASELINE).at(row), row["yield_bu_acre"]
-                outcome = {"forecast": forecast, "actual": actual, "error": forecast - actual}
-                expected.append({"farm_id": farm, "year": row["year"], "n_obs": len(past), **outcome})
-    assert_same(tables.query("farm_rolling_backtest"), expected)
+    assert_same(tables.query("farm_rolling_backtest"), list(brute.rolling_backtest(seasons, "farm_id")))
 
 
 def test_leave_one_year_out(tables, long_fits):

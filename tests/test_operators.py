@@ -36,9 +36,7 @@ def points(spark):
 def test_checks_say_what_is_missing(points):
     with pytest.raises(ValueError, match="lacks required columns: w, z"):
         checks.require_columns(points, ["w", "X", "z"])
-    with pytest.raises(ValueError, match="has 5 rows but needs at least 6"):
-        checks.require_rows(points, 6)
-    assert checks.require_rows(points, 5) is points
+    assert checks.complete_rows(points.selectExpr("x", "nullif(y, 4) AS y")).count() == 3
     assert checks.numeric_columns(points, excluding=["year"]) == ["x", "y"]
 
 

@@ -78,6 +78,16 @@ def test_state_fits(tables, state_fits):
     assert_same(tables.query("state_model_fits"), expected)
 
 
+def test_rolling_backtests(tables):
+    frame = tables.stated("model_frame").query("state != 'US'")
+    expected = [
+        {"model": model, **row}
+        for model, terms in (("baseline", brute.BASELINE), ("augmented", brute.AUGMENTED))
+        for row in brute.rolling_backtest(frame, "state", terms)
+    ]
+    assert_same(tables.query("state_rolling_backtest"), expected)
+
+
 def test_stacked_report(tables, national_fits, state_fits):
     expected = [
         {"source": name, "metric": metric, "value": value}

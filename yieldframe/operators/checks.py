@@ -19,14 +19,6 @@ def require_columns(frame: DataFrame, names: Iterable[str], what: str = "The tab
     return frame
 
 
-def require_rows(frame: DataFrame, at_least: int = 1, what: str = "The table") -> DataFrame:
-    """Return ``frame``, or raise ``ValueError`` if it is too short. It reads no more rows than it must."""
-    found = frame.limit(at_least).count()
-    if found < at_least:
-        raise ValueError(f"{what} has {found} rows but needs at least {at_least}")
-    return frame
-
-
 def complete_rows(frame: DataFrame, names: Iterable[str] | None = None) -> DataFrame:
     """The rows in which none of the columns, by default all, is null.
 

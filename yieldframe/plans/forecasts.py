@@ -8,7 +8,7 @@ from yieldframe.functions.expressions import derive, exact, literal
 from yieldframe.operators.regression import fit_histories
 from yieldframe.operators.reshape import stack_tables, to_long
 from yieldframe.operators.scenarios import fit_scenario, scenario_breakdown
-from yieldframe.operators.validation import backtest, forecast_year
+from yieldframe.operators.validation import backtest, forecast_year, rolling_backtest
 from yieldframe.plans.models import (
     AUGMENTED,
     BASELINE,
@@ -19,7 +19,7 @@ from yieldframe.plans.models import (
     average_season,
     outcome_columns,
 )
-from yieldframe.settings import MIN_SEASONS, NATION, TARGET_YEAR
+from yieldframe.settings import MIN_PLANNING_SEASONS, MIN_SEASONS, NATION, ROLLING_YEARS, TARGET_YEAR, Years
 
 METRICS = ("n_obs", "r2", "r2_adj", "rmse")
 
@@ -61,6 +61,17 @@ def state_backtests(frame: DataFrame, year: int = TARGET_YEAR) -> DataFrame:
     return fits.selectExpr("state", "model", *METRICS, *outcome_columns(year), "coef")
 
 
+def state_rolling_backtests(frame: DataFrame, targets: Years = ROLLING_YEARS) -> DataFrame:
+    """Both of each state's models tested on every target year, each time trained on earlier years only."""
+    states = frame.where(f"NOT {_IS_NATION}")
+    return stack_tables(
+        [
+            derive(rolling_backtest(states, ["state"], model, targets, MIN_PLANNING_SEASONS), model=literal(model.name))
+            for model in (BASELINE, AUGMENTED)
+        ]
+    )
+
+
 def stacked_results(national: DataFrame, states: DataFrame) -> DataFrame:
     """National metrics, state backtests and state coefficients as one sparse table, tagged by ``source``."""
     outcomes = [name for name in states.columns if name not in ("state", "model", "coef", *METRICS)]

@@ -15,16 +15,21 @@ from yieldframe.settings import COMMODITY, MIN_SEASONS, NATION, PANEL_YEARS, STA
 
 
 class Statistic(NamedTuple):
-    """A published series, and how several estimates for one place and year are combined."""
+    """A published series, and how several estimates for one place and year are combined.
+
+    Estimates of every period count, in-season forecasts too, unless ``period`` picks one.
+    """
 
     category: str
     unit: str
     combine: Literal["mean", "sum"]
+    period: str | None = None
 
     @property
     def condition(self) -> str:
         """SQL condition that a record belongs to this series."""
-        return matching(statisticcat_desc=self.category, unit_desc=self.unit)
+        period = {"reference_period_desc": self.period} if self.period else {}
+        return matching(statisticcat_desc=self.category, unit_desc=self.unit, **period)
 
 
 # How the survey describes the series that the study uses.
@@ -41,23 +46,24 @@ def yearly_statistics(
     statistics: Mapping[str, Statistic],
     years: Years = PANEL_YEARS,
     commodity: str = COMMODITY,
-    period: str | None = None,
 ) -> DataFrame:
     """One row per place and year with a record of any of the statistics, and a column for each.
 
-    Every estimate counts, in-season forecasts and repeats included, unless ``period`` picks one kind.
-    A statistic without records is null. If all its figures are withheld, a mean is null and a sum 0.
+    Repeated records all count. A statistic without records is null. If all its figures are withheld,
+    a mean is null and a sum 0.
     """
     wanted = " OR ".join(statistic.condition for statistic in statistics.values())
     series = matching(commodity_desc=commodity, agg_level_desc=level)
-    if period:
-        series += f" AND {matching(reference_period_desc=period)}"
     aggregates = {"mean": "avg(amount)", "sum": "sum(coalesce(amount, 0D))"}
     figures = {name: f"{aggregates[kind.combine]} FILTER (WHERE {kind.condition})" for name, kind in statistics.items()}
     selected = records.where(f"{FIELD_CROPS} AND {series} AND ({wanted}) AND {years.condition}")
     return selected.groupBy(*keys, "year").agg(*named(**figures))
 
 
+def _of_states(records: DataFrame, states: Sequence[str]) -> DataFrame:
+    return derive(records.where(one_of("state_alpha", states)), state="state_alpha")
+
+
 def state_harvest(
     records: DataFrame,
     states: Sequence[str] = STATES,
@@ -66,15 +72,14 @@ def state_harvest(
     period: str | None = None,
 ) -> DataFrame:
     """Mean yield and total harvested area per state and year, from flattened survey responses."""
-    chosen = derive(records.where(one_of("state_alpha", states)), state="state_alpha")
-    statistics = {"yield_bu_acre": YIELD, "acres_harvested": AREA}
-    harvest = yearly_statistics(chosen, "STATE", ["state"], statistics, years, commodity, period)
+    statistics = {"yield_bu_acre": YIELD._replace(period=period), "acres_harvested": AREA._replace(period=period)}
+    harvest = yearly_statistics(_of_states(records, states), "STATE", ["state"], statistics, years, commodity)
     return derive(harvest, harvest_ha=hectares("acres_harvested"))
 
 
 def national_yield(records: DataFrame, years: Years = PANEL_YEARS, period: str | None = None) -> DataFrame:
     """The published national soybean yield per year, in bushels per acre and tonnes per hectare."""
-    yields = yearly_statistics(records, "NATIONAL", [], {"yield_bu_acre": YIELD}, years, period=period)
+    yields = yearly_statistics(records, "NATIONAL", [], {"yield_bu_acre": YIELD._replace(period=period)}, years)
     return derive(yields, yield_t_ha=tonnes_per_hectare("yield_bu_acre"))
 
 
@@ -149,6 +154,39 @@ def hierarchy_rollup(harvest: DataFrame, counties: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_states(
+    records: DataFrame,
+    harvest: DataFrame,
+    counties: DataFrame,
+    states: Sequence[str] = STATES,
+    years: Years = PANEL_YEARS,
+) -> DataFrame:
+    """Each state's soybean yield and area three ways: as in the panel, as finally published, and from its counties.
+
+    The panel adds up every area estimate, forecasts and refetched ones too. ``area_overcount`` is its
+    area over the final one, and so says by how much the state's weight in the US rows is inflated.
+    """
+    statistics = {
+        "panel_yield": YIELD,
+        "panel_acres": AREA,
+        "final_yield": YIELD._replace(period=FINAL_PERIOD),
+        "final_acres": AREA._replace(period=FINAL_PERIOD, combine="mean"),
+    }
+    published = yearly_statistics(_of_states(records, states), "STATE", ["state"], statistics, years)
+    from_counties = of_commodity(hierarchy_rollup(harvest, counties)).where("level = 'state'")
+    return published.join(from_counties, ["state", "year"], "left").selectExpr(
+        "state",
+        "year",
+        "panel_yield",
+        "final_yield",
+        "yield_bu_acre AS county_yield",
+        "panel_acres",
+        "final_acres",
+        "acres_harvested AS county_acres",
+        "try_divide(panel_acres, final_acres) AS area_overcount",
+    )
+
+
 def in_season_errors(
     extract: DataFrame, counties: DataFrame, years: Years = PANEL_YEARS, commodity: str = COMMODITY
 ) -> DataFrame:

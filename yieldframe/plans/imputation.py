@@ -8,8 +8,9 @@ from yieldframe.functions.expressions import derive, named
 from yieldframe.operators.joins import salted_join
 from yieldframe.operators.regression import Model
 from yieldframe.operators.reshape import stack_tables
+from yieldframe.operators.rollup import rollup_levels
 from yieldframe.plans.pooled import PooledModel
-from yieldframe.settings import PANEL_YEARS, TREND_BASE_YEAR, Years
+from yieldframe.settings import NATION, PANEL_YEARS, TREND_BASE_YEAR, Years
 from yieldframe.storage import materialize
 
 WEATHER = ("jun_shortfall", "temp_ja", "prec_ja", "prec_ja_sq")
@@ -98,3 +99,23 @@ def fill_yields(evidence: DataFrame, years: Years = PANEL_YEARS) -> DataFrame:
             "acres_harvested",
         )
     )
+
+
+def filled_rollup(filled: DataFrame) -> DataFrame:
+    """Area-weighted state and national yields over all counties of :func:`fill_yields`, estimates included.
+
+    An unknown area is taken as the county's mean; a county that never reports one has no weight.
+    ``published_yield`` leaves the estimates out, and ``estimated_share`` is their part of the area.
+    """
+    weighed = derive(filled, acres="coalesce(acres_harvested, avg(acres_harvested) OVER (PARTITION BY county_id))")
+    published = "FILTER (WHERE NOT is_estimated)"
+    figures = {
+        "n_counties": "count(*)",
+        "acres_harvested": "sum(acres)",
+        "yield_bu_acre": "sum(yield_bu_acre * acres) / sum(acres)",
+        "published_yield": f"sum(yield_bu_acre * acres) {published} / sum(acres) {published}",
+        "estimated_share": "sum(if(is_estimated, acres, 0)) / sum(acres)",
+    }
+    levels = {"state": ["state"], "nation": []}
+    totals = rollup_levels(weighed.where("acres > 0 AND state IS NOT NULL"), ["year"], levels, **figures)
+    return totals.selectExpr("level", f"coalesce(state, '{NATION}') AS state", "year", *figures)

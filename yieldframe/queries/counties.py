@@ -161,3 +161,8 @@ def withheld_yield_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     weather = climate.with_june_shortfall(data.county_weather, COUNTY, skip_missing=True)
     evidence = imputation.county_evidence(weather, data.county_harvest, data.county_features, data.counties)
     return imputation.fill_yields(evidence)
+
+
+def filled_yield_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State and national soybean yields with the gaps estimated, and how much of the area rests on estimates."""
+    return imputation.filled_rollup(withheld_yield_estimates(spark, data_dir))

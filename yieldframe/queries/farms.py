@@ -16,7 +16,7 @@ from yieldframe.plans import farms, pooled
 from yieldframe.plans.conditions import FEATURES
 from yieldframe.plans.farms import FARM
 from yieldframe.plans.models import AUGMENTED, BASE, BASELINE, average_season, outcome_columns
-from yieldframe.settings import MIN_PLANNING_SEASONS, MIN_SEASONS, TARGET_YEAR, Years
+from yieldframe.settings import MIN_PLANNING_SEASONS, MIN_SEASONS, ROLLING_YEARS, TARGET_YEAR
 from yieldframe.storage import new_folder
 
 # Trend and weather alone, on the same rows that the farms' own models train on.
@@ -148,8 +148,7 @@ def farm_scenario_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def farm_rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every farm's forecasts for 2010 to 2024, each trained on earlier seasons only."""
-    seasons = _seasons(spark, data_dir)
-    return validation.rolling_backtest(seasons, FARM, BASELINE, Years(2010, 2024), MIN_PLANNING_SEASONS)
+    return validation.rolling_backtest(_seasons(spark, data_dir), FARM, BASELINE, ROLLING_YEARS, MIN_PLANNING_SEASONS)
 
 
 def farm_leave_one_year_out(spark: SparkSession, data_dir: str) -> DataFrame:

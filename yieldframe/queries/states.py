@@ -47,6 +47,12 @@ def state_yield_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return harvest.state_harvest(Catalog(spark, data_dir).page_records)
 
 
+def state_estimate_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel's state yields and areas beside the final estimates and the counties' totals."""
+    data = Catalog(spark, data_dir)
+    return harvest.reconcile_states(data.page_records, harvest.county_harvest(data.extract), data.counties)
+
+
 def national_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published national soybean yield per year, in US and metric units."""
     return harvest.national_yield(Catalog(spark, data_dir).page_records)
@@ -109,6 +115,11 @@ def state_model_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.state_backtests(Catalog(spark, data_dir).rated_states).selectExpr("* EXCEPT (coef)", "coef.*")
 
 
+def state_rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both state models backtested on each year from 2010, to see whether ratings help beyond 2020 alone."""
+    return forecasts.state_rolling_backtests(materialize(Catalog(spark, data_dir).rated_states))
+
+
 def yield_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit all national and state models from the stored panel and write one stacked results table."""
     return state_models.write_model_report(*_stored_panel_and_features(spark, data_dir), new_folder(spark, "results"))

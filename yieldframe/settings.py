@@ -43,6 +43,7 @@ PANEL_YEARS = Years(1988, 2024)
 RATING_YEARS = Years(1988, 2025)
 TRAINING_YEARS = Years(1988, 2019)
 TARGET_YEAR = 2020
+ROLLING_YEARS = Years(2010, 2024)
 
 # The trend counts years from this one, whichever years a panel covers.
 TREND_BASE_YEAR = 1987

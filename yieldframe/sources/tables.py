@@ -95,12 +95,13 @@ def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: in
     """Read an input table as a stream of the files that land in it.
 
     A backlog is worked off in batches of about a gigabyte per core, or of ``files_per_batch`` files.
-    Most batches are a file or two, so raw text is always spread over the cores.
     """
-    cores = spark.sparkContext.defaultParallelism
+    schema, cores = ddl(SCHEMAS[name]), spark.sparkContext.defaultParallelism
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": cores << 30}
     # By default a file is skipped if it is a week older than the newest one seen.
-    reader = spark.readStream.schema(ddl(SCHEMAS[name])).options(**limit, maxFileAge="36500d")
+    reader = spark.readStream.schema(schema).options(**limit, maxFileAge="36500d")
     # A file stream rejects the path of a single file but takes a pattern that matches it.
     stream = reader.parquet(f"{folder}/{{{name}.parquet}}")
-    return stream.repartition(cores, RAW_TEXT_IDS[name]) if name in RAW_TEXT_IDS else stream
+    if name not in RAW_TEXT_IDS:
+        return stream
+    return _spread(stream, name, spark.read.schema(schema).parquet(f"{folder}/{name}.parquet").rdd.getNumPartitions())
