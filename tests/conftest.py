@@ -1,12 +1,14 @@
 from __future__ import annotations
 
 import os
+from contextlib import chdir
 
 import pytest
 
 from tests.support.awkward import write_awkward_tables
 from tests.support.tables import Tables
 from yieldframe import get_session
+from yieldframe.queries import all_queries
 
 AWKWARD = "awkward"
 
@@ -28,7 +30,9 @@ def pytest_generate_tests(metafunc):
 @pytest.fixture(scope="session")
 def spark(request, tmp_path_factory):
     config = dict(setting.split("=", 1) for setting in request.config.getoption("spark_conf"))
-    session = get_session(cores=4, config={"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")), **config})
+    # Started from elsewhere, the Python workers cannot import the package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("spark")):
+        session = get_session(4, {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")), **config})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -52,5 +56,10 @@ def sample(spark) -> Tables:
 def tables(request, spark) -> Tables:
     """In turn, each set of tables named by ``--tables``."""
     if request.param == AWKWARD:
-        return request.getfixturevalue(AWKWARD)
-    return Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], request.param))
+        opened = request.getfixturevalue(AWKWARD)
+    else:
+        opened = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], request.param))
+    users = [item for item in request.session.items if "tables" in item.fixturenames]
+    if sum(item.callspec.params["tables"] == request.param for item in users) > len(all_queries()) / 2:
+        opened.run_all_queries()
+    return opened

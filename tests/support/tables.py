@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -49,13 +50,22 @@ class Tables:
 
     def __init__(self, spark, folder: str) -> None:
         self.spark, self.folder, self.catalog = spark, folder, Catalog(spark, folder)
+        self._outcomes: dict[str, Future] = {}
         self.duck = duckdb.connect()
         for name in SCHEMAS:
             self.duck.sql(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
 
+    def _run(self, name: str) -> pd.DataFrame:
+        return to_pandas(all_queries()[name](self.spark, self.folder))
+
+    def run_all_queries(self) -> None:
+        """Run every query now, a few at a time, since each alone leaves most cores idle."""
+        with ThreadPoolExecutor(5) as pool:
+            self._outcomes = {name: pool.submit(self._run, name) for name in all_queries()}
+
     def query(self, name: str) -> pd.DataFrame:
         """The result of one of the library's queries."""
-        return to_pandas(all_queries()[name](self.spark, self.folder))
+        return self._outcomes[name].result() if self._outcomes else self._run(name)
 
     def stated(self, name: str) -> pd.DataFrame:
         """A table as its SQL states it."""

@@ -23,15 +23,14 @@ MOMENT_TOLERANCE = 1e-9
 NOISE = 1e-22
 
 
-def ship_with_tasks(module: str) -> None:
-    """Have tasks carry the code they use from a module, so executors need not have this package installed."""
-    for name in (__name__, module):
-        cloudpickle.register_pickle_by_value(sys.modules[name])
+def ship_with_tasks() -> None:
+    """Have tasks carry the code they use from this package, so executors need not have it installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[__name__.partition(".")[0]])
 
 
 def batch_udf(function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """An Arrow UDF. It is marked non-deterministic only to keep Spark from running it again for a filter."""
-    ship_with_tasks(function.__module__)
+    ship_with_tasks()
 
     def apply(*columns: pa.Array) -> pa.Array:
         return function(*columns)

@@ -79,7 +79,7 @@ def partial_moments(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]
         matrix = np.column_stack(batch.select(columns).columns)
         return _pool(pa.table(batch).select(keys), np.ones(len(matrix), dtype=np.int64), matrix, None)
 
-    ship_with_tasks(__name__)
+    ship_with_tasks()
     doubles = (f"double({quoted(name)}) AS {quoted(name)}" for name in columns)
     values = complete_rows(rows, columns).selectExpr(*map(quoted, keys), *doubles)
     return values.mapInArrow(lambda batches: _fold(map(summarise, batches), keys), _summary_schema(values, keys))
@@ -88,7 +88,7 @@ def partial_moments(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]
 def merge_moments(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One summary per key. A key's summaries are streamed through, never held all at once."""
     keys = list(keys)
-    ship_with_tasks(__name__)
+    ship_with_tasks()
     gathered = summaries.repartition(*keys).sortWithinPartitions(*keys) if keys else summaries.repartition(1)
     return gathered.mapInArrow(lambda batches: _fold(map(pa.table, batches), keys), _summary_schema(summaries, keys))
 

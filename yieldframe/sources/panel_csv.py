@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from yieldframe.functions.expressions import array_of, derive, derive_once, literal, named
-from yieldframe.functions.text import NOT_SPACE, decimal_numbers, state_key, year_key
-from yieldframe.operators.checks import require_columns
+from yieldframe.functions.text import NOT_SPACE, decimal_numbers, finite, state_key, year_key
+from yieldframe.operators.checks import complete_rows, require_columns
 from yieldframe.operators.dedup import collapse_rows, first_rows
 from yieldframe.sources.sinks import CSV_OPTIONS, write_report
-from yieldframe.sources.tables import PANEL_MEASURES
+from yieldframe.sources.tables import PANEL_MEASURES, ddl
 
 # The header of a panel file. Tables use the same names in lower case.
 PANEL_HEADER = (
@@ -25,18 +25,13 @@ PANEL_HEADER = (
     "acres_harvested",
     "harvest_ha",
 )
+# The declared types of a stored panel. The year is a double because files may spell it '2020.0'.
+STORED_TYPES = {"state": "string", **dict.fromkeys(("year", *PANEL_MEASURES), "double")}
 
 # One field with the comma after it. Inside double quotes a comma is text and a quote is doubled.
 _FIELD = r'((?:"[^"]*+(?:""[^"]*+)*+")?+[^,]*+),'
 
 
-def _typed(rows: DataFrame) -> DataFrame:
-    """Replace the array ``texts``, a record's fields in the order of the header above, by the declared columns."""
-    measures = {name: f"numbers[{place}]" for place, name in enumerate(PANEL_MEASURES, start=2)}
-    parsed = derive_once(rows, numbers=decimal_numbers("texts"))
-    return derive(parsed, state=state_key("texts[0]"), year=year_key("numbers[1]"), **measures).drop("texts", "numbers")
-
-
 def write_state_panel(panel: DataFrame, path: str) -> DataFrame:
     """Store a state panel as one headed CSV file and return the stored copy."""
     names = [name.lower() for name in PANEL_HEADER]
@@ -50,14 +45,20 @@ def read_state_panel(spark: SparkSession, path: str) -> DataFrame:
     the first in file order is kept. Keys are then normalised, and rows that only differed in
     spelling, such as ' ia' and 'IA', are averaged.
     """
-    text = spark.read.options(**CSV_OPTIONS, enforceSchema=False).csv(path)
-    require_columns(text, PANEL_HEADER, path)
-    rows = text.selectExpr(
-        f"{array_of(PANEL_HEADER)} AS texts",
-        "struct(state, year) AS written_key",
+    reader = spark.read.options(**CSV_OPTIONS, enforceSchema=False)
+    header = require_columns(reader.csv(path), PANEL_HEADER, path).columns
+    schema = ddl({name: STORED_TYPES.get(name.lower(), "string") for name in header})
+    rows = reader.csv(path, schema).selectExpr(
+        *(f"{name} AS {name.lower()}" for name in PANEL_HEADER),
         "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id()) AS file_order",
     )
-    kept = _typed(first_rows(rows, ["written_key"], ["file_order"])).where("state IS NOT NULL AND year IS NOT NULL")
+    normalised = derive(
+        first_rows(rows, ["state", "year"], ["file_order"]),
+        state=state_key("state"),
+        year=year_key("year"),
+        **{name: finite(name) for name in PANEL_MEASURES},
+    )
+    kept = complete_rows(normalised, ["state", "year"])
     return collapse_rows(kept, ["state", "year"], "file_order", PANEL_MEASURES, labels=()).drop("n_rows")
 
 
@@ -121,7 +122,10 @@ def _records(parsed: DataFrame, keep: list[str]) -> DataFrame:
     located = parsed.selectExpr(*keep, f"{places} AS places", "CASE WHEN status = 'ok' THEN lines END AS lines")
     numbered = located.selectExpr(*keep, "places", "posexplode_outer(lines) AS (i, line)")
     split = derive_once(numbered, fields=_fields("line"))
-    return _typed(split.selectExpr(*keep, "i + 1 AS row_no", "transform(places, place -> get(fields, place)) AS texts"))
+    in_order = derive_once(split, numbers=decimal_numbers("transform(places, place -> get(fields, place))"))
+    measures = {name: f"numbers[{place}]" for place, name in enumerate(PANEL_MEASURES, start=2)}
+    keys = {"row_no": "i + 1", "state": state_key("get(fields, places[0])"), "year": year_key("numbers[1]")}
+    return in_order.select(*keep, *named(**keys, **measures))
 
 
 def upload_rows(uploads: DataFrame) -> DataFrame:

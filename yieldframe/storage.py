@@ -62,7 +62,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not (current or "").startswith(system.makeQualified(location).toString() + "/"):
             context.setCheckpointDir(configured)
     elif current is None:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         temporary = "file://" + tempfile.mkdtemp(prefix="yieldframe-")
         system, location = _locate(spark, temporary)
