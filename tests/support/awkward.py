@@ -148,7 +148,7 @@ def survey_pages(rng: random.Random) -> list[dict]:
     ]
     bodies += [json.dumps({"data": data}) for data in ([], None, "", one, [one, None], [1, one, one], [[one]], [{}])]
     bodies += [json.dumps({"data": [one | {"year": year} for year in (2001.0, " 2001", "n/a", None, 10**12, "02001")]})]
-    bodies += [page.replace("Value", "value"), page.replace("YIELD", f"{chr(92)}u0059IELD")]
+    bodies += [page.replace("Value", "value"), page.replace("YIELD", r"\u0059IELD").replace("ACRE", r"\u0041CRE")]
     rows = [
         {"request_id": number, "page_no": 1, "http_status": 200, "body": body} for number, body in enumerate(bodies)
     ]

@@ -113,7 +113,7 @@ def test_model_jobs_report_data_that_is_too_short(awkward, tmp_path, caplog):
     results = state_models.write_model_report(panel, features, str(tmp_path / "results"))
     assert {row.source for row in results.collect()} == {"national_B"}
     assert len(read_single_csv(tmp_path / "results")) == 4
-    assert state_models.screen_conditions(panel, features).isEmpty()
+    assert state_models.screen_conditions(state_models.load_screening_frame(panel, features)).isEmpty()
     for problem in ("fit national_A", "fit national_Bp", "No US row for 2020", "Left out gex_trend"):
         assert problem in caplog.text
     with pytest.raises(ValueError, match="No US row for 2020"):
@@ -222,7 +222,7 @@ def test_models_can_be_fitted_per_state_on_other_years(awkward, tmp_path):
         [
             "feature-panel --output {out}/built --states IA IL --years 1990-2021",
             "model-report --panel {out}/built/processed/state_panel --output {out}/report --target-year 2021",
-            "screening --panel {out}/built/processed/state_panel --states IA IL --strict",
+            "screening --panel {out}/built/processed/state_panel --states IA IL --strict --plots {out}/plots",
         ],
         [
             "fit-farms --output {out}/models --training 1990-2015",

@@ -1,5 +1,7 @@
 """Table operators on cases small enough to work out by hand."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -22,6 +24,7 @@ from yieldframe.operators import (
     robust,
     rollup,
     selection,
+    validation,
 )
 
 LINE = Model("line", "y", {"x": "x", "nothing": "0 * x"}, Years(1, 9999))
@@ -105,6 +108,13 @@ def test_histories_with_a_repeated_year_are_refused(points):
         regression.fit_histories(points.union(points), ["key"], [LINE]).collect()
 
 
+def test_a_backtest_needs_a_year_that_was_not_trained_on(points):
+    with pytest.raises(ValueError, match="5 is a training year"):
+        validation.backtest(points, ["key"], [LINE], 5)
+    tested = validation.backtest(points, ["key"], [replace(LINE, years=Years(1, 4))], 5)
+    assert rows_of(tested.select("actual", "forecast", "error")) == [pytest.approx((5.0, 5.5, 0.5))]
+
+
 def test_omnibus_reproduces_the_published_example(spark):
     """The cholesterol sample of D'Agostino, Belanger and D'Agostino (1990) has K-squared 14.75."""
     shape = spark.sql("SELECT 62 AS n_obs, 1.02355D AS skew, 4.57739D AS kurtosis")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yieldframe.plans import climate, conditions, farms, harvest, panels
 from yieldframe.settings import PANEL_YEARS, Years
-from yieldframe.sources.survey_json import page_records
+from yieldframe.sources.survey_json import page_records, pages_mentioning
 from yieldframe.sources.tables import read_stream, read_table
 
 STATE = ("state",)
@@ -42,10 +42,20 @@ class Catalog:
         """The bulk survey extract."""
         return self.table("survey_records")
 
+    @cached_property
+    def pages(self) -> DataFrame:
+        """The raw survey responses."""
+        return self.table("survey_pages")
+
     @cached_property
     def page_records(self) -> DataFrame:
         """The records of all usable survey responses."""
-        return page_records(self.table("survey_pages"))
+        return page_records(self.pages)
+
+    @cached_property
+    def harvest_records(self) -> DataFrame:
+        """The records of only those responses that can hold a yield or an area, whose units are in acres."""
+        return page_records(pages_mentioning(self.pages, "ACRE"))
 
     @cached_property
     def state_monthly(self) -> DataFrame:
@@ -55,7 +65,7 @@ class Catalog:
     @cached_property
     def state_panel(self) -> DataFrame:
         """The feature panel of the states, without national rows."""
-        harvests = harvest.state_harvest(self.page_records, years=self.years)
+        harvests = harvest.state_harvest(self.harvest_records, years=self.years)
         return panels.feature_panel(self.state_monthly, harvests, STATE)
 
     @cached_property

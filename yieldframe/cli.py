@@ -42,12 +42,12 @@ def feature_panel(data: Catalog, args: argparse.Namespace) -> DataFrame:
 
 def condition_features(data: Catalog, args: argparse.Namespace) -> DataFrame:
     """Build the states' season condition features."""
-    pages = data.table("survey_pages")
+    pages = data.pages
     return state_tables.build_condition_features(pages, args.rating_years, args.states, args.save).annual
 
 
 def _features(data: Catalog, args: argparse.Namespace) -> DataFrame:
-    return state_tables.build_condition_features(data.table("survey_pages"), states=args.states).annual
+    return state_tables.build_condition_features(data.pages, states=args.states).annual
 
 
 def model_report(data: Catalog, args: argparse.Namespace) -> DataFrame:
@@ -60,7 +60,10 @@ def model_report(data: Catalog, args: argparse.Namespace) -> DataFrame:
 
 def screening(data: Catalog, args: argparse.Namespace) -> DataFrame:
     """Rank the condition features against the yields of a stored panel."""
-    return save_by_suffix(state_models.screen_conditions(args.panel, _features(data, args), args.strict), args.save)
+    frame = state_models.load_screening_frame(args.panel, _features(data, args))
+    if args.plots:
+        state_models.write_plot_data(frame, args.plots)
+    return save_by_suffix(state_models.screen_conditions(frame, args.strict), args.save)
 
 
 def state_study(data: Catalog, args: argparse.Namespace) -> DataFrame:
@@ -117,6 +120,7 @@ ARGUMENTS = {
     "--cores": {"type": int, "help": "run locally on this many cores"},
     "--output": {"required": True, "help": "folder for the job's tables"},
     "--save": {"help": "save the result here, as CSV or Parquet by the suffix"},
+    "--plots": {"help": "folder for the fitted lines and observed points"},
     "--panel": {"required": True, "help": "stored state panel: a CSV file or a folder of them"},
     "--models": {"required": True, "help": "model table written by fit-farms"},
     "--states": {"nargs": "+", "default": STATES, "help": "postal abbreviations"},
@@ -133,7 +137,7 @@ COMMANDS = {
     feature_panel: ["--output", "--years", "--states"],
     condition_features: ["--save", "--rating-years", "--states"],
     model_report: ["--panel", "--output", "--states", "--target-year", "--strict"],
-    screening: ["--panel", "--save", "--states", "--strict"],
+    screening: ["--panel", "--save", "--plots", "--states", "--strict"],
     state_study: ["--output", "--years", "--states", "--target-year"],
     county_study: ["--output", "--years", "--training", "--target-year"],
     merge_climate: ["--output"],

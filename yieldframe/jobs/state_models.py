@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from yieldframe.operators.lines import rank_features
+from yieldframe.operators.lines import line_points, observed_points, rank_features
 from yieldframe.plans import forecasts, panels
 from yieldframe.plans.conditions import FEATURES
 from yieldframe.plans.models import NATIONAL_MODELS
@@ -63,10 +64,37 @@ def write_model_report(
     return write_report(forecasts.stacked_results(national, by_state), results_path, ["source", "state", "metric"])
 
 
-def screen_conditions(panel_path: str, features: DataFrame, strict: bool = False) -> DataFrame:
+def load_screening_frame(panel_path: str, features: DataFrame) -> DataFrame:
+    """National yield and condition features per year, from the stored panel."""
+    return panels.screening_frame(read_state_panel(features.sparkSession, panel_path), features)
+
+
+def screen_conditions(frame: DataFrame, strict: bool = False) -> DataFrame:
     """Rank the condition features by how well each alone explains national yield, and report those left out."""
-    frame = panels.screening_frame(read_state_panel(features.sparkSession, panel_path), features)
     ranking = materialize(rank_features(frame, [], list(FEATURES), "yield_bu_acre", MIN_SEASONS))
     ranked = {row.feature for row in ranking.select("feature").collect()}
     _report([f"Left out {name}: it has under {MIN_SEASONS} values" for name in FEATURES if name not in ranked], strict)
     return ranking
+
+
+class PlotData(NamedTuple):
+    """What a scatter plot of yield against each feature needs: the fitted lines and the observed points."""
+
+    lines: DataFrame
+    points: DataFrame
+
+
+def write_plot_data(frame: DataFrame, folder: str) -> PlotData:
+    """Store a screening frame's ``lines`` and ``points`` as one CSV each, raw and centred, and return them."""
+    arguments = (materialize(frame), [], list(FEATURES), "yield_bu_acre", MIN_SEASONS)
+
+    def write(name: str, table: DataFrame) -> DataFrame:
+        renamed = table.withColumnsRenamed({"observed": "yield_bu_acre", "fitted": "fitted_yield"})
+        return write_report(renamed, f"{folder}/{name}", ["feature", "variant", "x"])
+
+    lines, points = concurrently(
+        frame.sparkSession,
+        lambda: write("lines", line_points(*arguments)),
+        lambda: write("points", observed_points(*arguments)),
+    )
+    return PlotData(lines, points)

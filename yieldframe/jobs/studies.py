@@ -39,7 +39,7 @@ def run_state_study(
     baseline and augmented backtest, read from the stored results.
     """
     data = Catalog(spark, input_folder, years)
-    pages = data.table("survey_pages")
+    pages = data.pages
     features = f"{output_folder}/processed/condition_features.parquet"
     undated = f"{output_folder}/raw/ratings_without_week"
     results = f"{output_folder}/results/yield_models"

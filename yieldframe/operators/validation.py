@@ -45,6 +45,8 @@ def forecast_year(
     Adds ``forecast``, ``actual`` and ``error`` (forecast minus actual), which are null where an input
     is. ``has_target_row`` says whether the row exists, and ``scorable`` whether it has the model's inputs.
     """
+    if any(year in model.years for model in models):
+        raise ValueError(f"{year} is a training year, so its forecast would already know the outcome")
     terms = all_terms(models)
     columns = [name for model in models for name in (model.target, *model.terms, *model.requires)]
     wanted = " OR ".join([f"year = {year:d}", *dict.fromkeys(model.years.condition for model in models)])

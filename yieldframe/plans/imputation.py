@@ -18,6 +18,9 @@ RATINGS = ("gex_ja_mean", "gex_ja_min")
 # A region's mean counts as this many extra counties in the mean of each region inside it.
 PRIOR_COUNTIES = 3
 
+_STATE_YEAR = ("region", "year")
+_DISTRICT_YEAR = ("region", "district", "year")
+
 
 def county_evidence(
     weather: DataFrame, harvest: DataFrame, features: DataFrame, counties: DataFrame, years: Years = PANEL_YEARS
@@ -44,26 +47,24 @@ def _regional_means(scored: DataFrame) -> DataFrame:
     Few counties make a noisy mean, so a district's is drawn towards its state's, and that towards the
     nation's. States and years are few; districts, which are not, never share a window.
     """
-    sums = {
-        "own_sum": "coalesce(sum(own_part), 0D)",
-        "own_count": "count(own_part)",
-        "residual_sum": "coalesce(sum(yield_bu_acre - predicted), 0D)",
-        "residual_count": "count(yield_bu_acre - predicted)",
-    }
-    districts = scored.groupBy("year", "region", "district").agg(*named(**sums))
-    states = districts.groupBy("year", "region").agg(*named(**{name: f"sum({name})" for name in sums}))
-    shrunk = f"({{0}}_sum + {PRIOR_COUNTIES} * {{1}}) / ({{0}}_count + {PRIOR_COUNTIES})"
-    national = "try_divide(sum({0}_sum) OVER (PARTITION BY year), sum({0}_count) OVER (PARTITION BY year))"
-    state_means = states.selectExpr(
-        "year",
-        "region",
-        *(f"{shrunk.format(name, national.format(name))} AS state_{name}" for name in ("own", "residual")),
+    parts = {"own": "own_part", "residual": "yield_bu_acre - predicted"}
+    totals = {f"{part}_sum": f"coalesce(sum({value}), 0D)" for part, value in parts.items()}
+    totals |= {f"{part}_count": f"count({value})" for part, value in parts.items()}
+
+    def national_mean(part: str) -> str:
+        return f"try_divide(sum({part}_sum) OVER (PARTITION BY year), sum({part}_count) OVER (PARTITION BY year))"
+
+    def drawn_towards(prior: str, part: str) -> str:
+        return f"({part}_sum + {PRIOR_COUNTIES} * {prior}) / ({part}_count + {PRIOR_COUNTIES})"
+
+    districts = scored.groupBy(*_DISTRICT_YEAR).agg(*named(**totals))
+    states = (
+        districts.groupBy(*_STATE_YEAR)
+        .agg(*named(**{name: f"sum({name})" for name in totals}))
+        .selectExpr(*_STATE_YEAR, *(f"{drawn_towards(national_mean(part), part)} AS state_{part}" for part in parts))
     )
-    return salted_join(districts, state_means, ["year", "region"], spread_by="district").selectExpr(
-        "year",
-        "region",
-        "district",
-        *(f"{shrunk.format(name, f'state_{name}')} AS nearby_{name}" for name in ("own", "residual")),
+    return salted_join(districts, states, _STATE_YEAR, spread_by="district").selectExpr(
+        *_DISTRICT_YEAR, *(f"{drawn_towards(f'state_{part}', part)} AS nearby_{part}" for part in parts)
     )
 
 
@@ -80,7 +81,7 @@ def fill_yields(evidence: DataFrame, years: Years = PANEL_YEARS) -> DataFrame:
     seasons = materialize(derive(evidence, region="coalesce(state, '')", district="coalesce(string(district_id), '')"))
     pooled = PooledModel.train(seasons, "county_id", Model("county_yield", "yield_bu_acre", terms, years))
     scored = pooled.score(seasons, how="left")
-    placed = salted_join(scored, _regional_means(scored), ["year", "region", "district"], spread_by="county_id")
+    placed = salted_join(scored, _regional_means(scored), _DISTRICT_YEAR, spread_by="county_id")
     estimate = "greatest(shared_part + coalesce(own_part, nearby_own, overall_own) + coalesce(nearby_residual, 0D), 0D)"
     return (
         placed.withColumn("overall_own", pooled.units.selectExpr("avg(level)").scalar())

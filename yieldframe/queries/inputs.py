@@ -26,12 +26,12 @@ def climate_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def survey_page_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the usable survey responses into one stored, typed table of estimates."""
-    return ingest.store_pages(Catalog(spark, data_dir).table("survey_pages"), new_folder(spark, "records")).records
+    return ingest.store_pages(Catalog(spark, data_dir).pages, new_folder(spark, "records")).records
 
 
 def survey_page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which survey responses failed, are empty or lack fields, and which must be fetched again."""
-    return survey_json.audit_pages(Catalog(spark, data_dir).table("survey_pages"))
+    return survey_json.audit_pages(Catalog(spark, data_dir).pages)
 
 
 def panel_upload_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yieldframe.catalog import Catalog
 from yieldframe.jobs import state_models, state_tables, studies
-from yieldframe.operators import inference, lines
+from yieldframe.operators import inference
 from yieldframe.plans import climate, forecasts, harvest, panels
-from yieldframe.plans.conditions import FEATURES
 from yieldframe.session import concurrently
-from yieldframe.settings import MIN_SEASONS
 from yieldframe.sources.panel_csv import write_state_panel
 from yieldframe.storage import materialize, new_folder
 
@@ -44,18 +42,18 @@ def state_season_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_yield_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Soybean yield and harvested area per state and year, over every published estimate."""
-    return harvest.state_harvest(Catalog(spark, data_dir).page_records)
+    return harvest.state_harvest(Catalog(spark, data_dir).harvest_records)
 
 
 def state_estimate_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel's state yields and areas beside the final estimates and the counties' totals."""
     data = Catalog(spark, data_dir)
-    return harvest.reconcile_states(data.page_records, harvest.county_harvest(data.extract), data.counties)
+    return harvest.reconcile_states(data.harvest_records, harvest.county_harvest(data.extract), data.counties)
 
 
 def national_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published national soybean yield per year, in US and metric units."""
-    return harvest.national_yield(Catalog(spark, data_dir).page_records)
+    return harvest.national_yield(Catalog(spark, data_dir).harvest_records)
 
 
 def state_condition_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +70,7 @@ def build_feature_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_condition_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and save the seven season features per state and year."""
-    pages, folder = Catalog(spark, data_dir).table("survey_pages"), new_folder(spark, "conditions")
+    pages, folder = Catalog(spark, data_dir).pages, new_folder(spark, "conditions")
     paths = {"save_path": f"{folder}/features", "set_aside_path": f"{folder}/without_week"}
     return state_tables.build_condition_features(pages, **paths).annual
 
@@ -80,7 +78,7 @@ def build_condition_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def national_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly national predictors, area-weighted and equally weighted, beside the published yield."""
     data = Catalog(spark, data_dir)
-    return panels.national_features(data.state_panel, harvest.national_yield(data.page_records))
+    return panels.national_features(data.state_panel, harvest.national_yield(data.harvest_records))
 
 
 def model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,17 +136,15 @@ def screening_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def condition_screening_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The condition features ranked by how well each alone explains national yield."""
-    return state_models.screen_conditions(*_stored_panel_and_features(spark, data_dir))
+    frame = state_models.load_screening_frame(*_stored_panel_and_features(spark, data_dir))
+    return state_models.screen_conditions(frame)
 
 
 def screening_fit_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines of national yield against each condition feature, raw and centred, ready to plot."""
-    points = lines.line_points(screening_frame(spark, data_dir), [], list(FEATURES), "yield_bu_acre", MIN_SEASONS)
-    return points.withColumnRenamed("fitted", "fitted_yield")
+    """Lines of national yield against each condition feature, raw and centred, stored with their points."""
+    return state_models.write_plot_data(screening_frame(spark, data_dir), new_folder(spark, "plots")).lines
 
 
 def screening_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The observed years that go with those lines, on the same axes."""
-    frame = materialize(screening_frame(spark, data_dir))
-    points = lines.observed_points(frame, [], list(FEATURES), "yield_bu_acre", MIN_SEASONS)
-    return points.withColumnsRenamed({"observed": "yield_bu_acre", "fitted": "fitted_yield"})
+    """The observed years behind the screening lines, on the same axes."""
+    return state_models.write_plot_data(screening_frame(spark, data_dir), new_folder(spark, "plots")).points

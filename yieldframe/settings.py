@@ -16,9 +16,6 @@ class Years:
         if self.first > self.last:
             raise ValueError(f"First year {self.first} is after last year {self.last}")
 
-    def __len__(self) -> int:
-        return self.last - self.first + 1
-
     def __str__(self) -> str:
         return f"{self.first}-{self.last}"
 
@@ -28,6 +25,9 @@ class Years:
         first, last = text.split("-")
         return cls(int(first), int(last))
 
+    def __contains__(self, year: int) -> bool:
+        return self.first <= year <= self.last
+
     @property
     def condition(self) -> str:
         """SQL condition that the ``year`` column lies in this range."""

@@ -5,9 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from yieldframe.functions.expressions import derive_once, named
+from yieldframe.functions.expressions import derive_once, literal, named
 from yieldframe.functions.text import published_number
 from yieldframe.operators.checks import require_columns
 from yieldframe.operators.joins import salted_join
@@ -35,6 +34,15 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def pages_mentioning(pages: DataFrame, word: str) -> DataFrame:
+    """The pages that can have a record with a ``word`` of ASCII letters in it. Searching costs far less than parsing.
+
+    JSON may spell any letter as an escape, so pages with escaped ASCII characters are kept too.
+    """
+    escapes_ascii = r"contains(body, r'\u00') AND body RLIKE r'\\u00[2-7]'"
+    return pages.where(f"contains(body, {literal(word)}) OR ({escapes_ascii})")
+
+
 def _strict_json(schema: str) -> str:
     """SQL that parses ``body`` into a struct of ``page`` and ``whole``.
 
@@ -136,5 +144,6 @@ def audit_pages(pages: DataFrame) -> DataFrame:
     """:func:`page_status` with ``needs_refetch``: whether every fetch of that page of its request failed."""
     statuses = materialize(page_status(pages))
     keys = ["request_id", "page_no"]
-    outcomes = statuses.groupBy(*keys).agg(F.expr("count(n_records) = 0 AS needs_refetch"))
-    return salted_join(statuses, outcomes, keys, spread_by="page_id").select(*statuses.columns, "needs_refetch")
+    outcomes = statuses.groupBy(*keys).agg(*named(lost="count(n_records) = 0"))
+    marked = salted_join(statuses, outcomes.where("lost"), keys, spread_by="page_id")
+    return marked.selectExpr(*statuses.columns, "lost IS NOT NULL AS needs_refetch")
