@@ -29,10 +29,16 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def spark(request, tmp_path_factory):
-    config = dict(setting.split("=", 1) for setting in request.config.getoption("spark_conf"))
+    config = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.memory": "4g",
+        # Hundreds of short queries end before the JVM's optimizing compiler pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
+        **dict(setting.split("=", 1) for setting in request.config.getoption("spark_conf")),
+    }
     # Started from elsewhere, the Python workers cannot import the package, just as on a cluster.
     with chdir(tmp_path_factory.mktemp("spark")):
-        session = get_session(4, {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")), **config})
+        session = get_session(cores=4, config=config)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
