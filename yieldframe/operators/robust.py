@@ -83,23 +83,20 @@ def fit_huber(
     checkpoints the searches, which stay a distributed table throughout.
     """
     columns, width = [*model.terms, model.target], len(model.terms) + 1
-    training = training_rows(complete_rows(rows, keys), model).select(*keys, *columns).persist()
-    try:
-        fits = fit_moments(group_moments(training, keys, columns), keys, model)
-        starts = fits.where(f"n_obs >= {min_obs:d} AND model_rank = {width}")
-        searches = materialize(starts.select(*keys, "n_obs", *named(search=_FIRST_SEARCH)))
-        finished = searches.limit(0)
-        for _ in range(max_passes):
-            finished = finished.unionByName(searches.where("search.settled"))
-            moving = searches.where("NOT search.settled")
-            n_moving = moving.count()
-            if n_moving == 0:
-                coef = coefficient_struct(list(model.terms), "search.trial")
-                return finished.select(*keys, "n_obs", *named(coef=coef, mean_loss="search.loss"))
-            moving = broadcast_if_few(moving, n_moving)
-            trials = training.join(moving, list(keys)).selectExpr("*", "search.trial")
-            evaluated = _evaluate(trials, keys, model, threshold).join(moving, list(keys))
-            searches = materialize(evaluated.select(*keys, "n_obs", *named(search=_next_search(width))))
-        raise RuntimeError(f"The robust fit did not settle in {max_passes} passes")
-    finally:
-        training.unpersist()
+    training = materialize(training_rows(complete_rows(rows, keys), model).select(*keys, *columns))
+    fits = fit_moments(group_moments(training, keys, columns), keys, model)
+    starts = fits.where(f"n_obs >= {min_obs:d} AND model_rank = {width}")
+    searches = materialize(starts.select(*keys, "n_obs", *named(search=_FIRST_SEARCH)))
+    finished = searches.limit(0)
+    for _ in range(max_passes):
+        finished = finished.unionByName(searches.where("search.settled"))
+        moving = searches.where("NOT search.settled")
+        n_moving = moving.count()
+        if n_moving == 0:
+            coef = coefficient_struct(list(model.terms), "search.trial")
+            return finished.select(*keys, "n_obs", *named(coef=coef, mean_loss="search.loss"))
+        moving = broadcast_if_few(moving, n_moving)
+        trials = training.join(moving, list(keys)).selectExpr("*", "search.trial")
+        evaluated = _evaluate(trials, keys, model, threshold).join(moving, list(keys))
+        searches = materialize(evaluated.select(*keys, "n_obs", *named(search=_next_search(width))))
+    raise RuntimeError(f"The robust fit did not settle in {max_passes} passes")
