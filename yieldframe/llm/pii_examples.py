@@ -10,11 +10,10 @@ import random
 import re
 import string
 
-from yieldframe.llm.pii_graph import GIVEN_NAMES
+from yieldframe.llm.pii_graph import GIVEN_NAMES, TITLES
 from yieldframe.llm.pii_patterns import Span
 from yieldframe.llm.text import STOP_WORDS
 
-_TITLES = "Mr. Mr Mrs. Ms. Dr. Dr Prof. Herr Frau Monsieur Madame Mme Sr. Sra. Señor Señora".split()
 _SLOT_KINDS = {
     **dict.fromkeys(("full", "familiar", "last", "mailbox"), "name"),
     **dict.fromkeys(("phone", "id"), "number"),
@@ -105,7 +104,7 @@ class _Writer:
         if slot in _FORMS:
             return self._code(slot)
         if slot == "title":
-            return self._random.choice(_TITLES)
+            return self._random.choice(TITLES) + self._random.choice(("", "."))
         words = self._words(1 if slot == "Word" else self._random.randint(2, 6))
         return words.upper() if slot.isupper() else words.capitalize() if slot.istitle() else words
 

@@ -30,6 +30,7 @@ GIVEN_NAMES = """
     Lucía Manuel Maria María Marie Mary Michael Michel Mohammed Monika Nicolas Patricia Paul Peter Pierre Richard
     Robert Sabine Sarah Sophie Stefan Susan Thomas Ursula William Wolfgang
 """.split()
+TITLES = "Dr Frau Herr Herrn Madame Mme Monsieur Mr Mrs Ms Mx Prof Señor Señora Sr Sra".split()
 _JOINING_GAPS = ("-", ".", "/", "'", "’", "_", ") ")
 # Where a token lies: in free text, a mailbox name, a phone number, or another part of a base span.
 _FREE, _MAILBOX, _PHONE, _FIXED = range(4)
@@ -147,7 +148,7 @@ class GraphBuilder:
 
     def __init__(self) -> None:
         self._kind_of = kind_table()
-        self._stop_words, self._given_names = _vocabulary(STOP_WORDS), _vocabulary(GIVEN_NAMES)
+        self._stop_words, self._given_names, self._titles = map(_vocabulary, (STOP_WORDS, GIVEN_NAMES, TITLES))
         self._space, self._joining_gaps = _vocabulary(" "), _vocabulary(_JOINING_GAPS)
 
     def _features(self, tokens: _Tokens, before: np.ndarray, after: np.ndarray, common: np.ndarray) -> np.ndarray:
@@ -160,6 +161,7 @@ class GraphBuilder:
             (word,),
             (common, zone),
             (self._given_names.find(word)[1], self._given_names.find(last_word)[1]),
+            tuple(self._titles.find(near(words, step))[1] for step in (0, -1, -2)),
             (before, last_word),
             (last_word, near(words, -2)),
             (before, near(cases, -1), near(words, -2)),
