@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from yieldframe.llm.arrays import begins_run
 from yieldframe.llm.frames import bounded_sample, chunked_udf, valid_text
 from yieldframe.llm.pii_examples import generated_examples
-from yieldframe.llm.pii_graph import GraphBuilder
+from yieldframe.llm.pii_graph import EDGE_PRIORS, GraphBuilder
 from yieldframe.llm.pii_patterns import Span, base_spans
 from yieldframe.llm.skip_chain import RandomField
 
@@ -55,7 +55,7 @@ class Tagger:
             phones = [("number", start, end) for kind, start, end in base[owner] if kind == "phone"]
             for kind, start, end in (span for span in (*spans, *phones) if span[0] in LABELS):
                 labels[slice(*np.searchsorted(places, [owner << 32 | start, owner << 32 | end]))] = LABELS.index(kind)
-        self.field = RandomField.fit(nodes.graph, labels, len(LABELS))
+        self.field = RandomField.fit(nodes.graph, labels, len(LABELS), EDGE_PRIORS)
 
     def spans(self, texts: pa.Array) -> list[list[Span]]:
         """Per text, its base spans and then the field's, by kind and start. The field's overlap no others."""

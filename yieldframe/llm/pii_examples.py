@@ -28,6 +28,7 @@ _TOPICS = (
         "Kind regards,\n{full} | Sincerely, {full} | {Words}, said {full}. | Please contact {full} {words}. | "
         "Mein Name ist {full}. | Je m'appelle {full}. | Me llamo {full}. | {Words} {title} {last}, {words}. | "
         "{Words} {mailbox} {words}.\n{Words} {last} {words}. | {Words} {mailbox}. | {familiar} {words}. | "
+        "{mailbox} {words}.\n{last} {words}. | {Words} <{mailbox}>. {last} {words}. | Email: {mailbox} | {mailbox} | "
         "{Words} {familiar} {words}. | {Word} {familiar} {words}. | {Words} {title} {last}. | {Words} {title} {last}",
         "{last} {words}. | {Words} {last} {words}. | {Words} {last}. | {Words}, {last}, {words}. | {Words} {full}.",
     ),

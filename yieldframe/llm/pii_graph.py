@@ -31,6 +31,8 @@ GIVEN_NAMES = """
     Robert Sabine Sarah Sophie Stefan Susan Thomas Ursula William Wolfgang
 """.split()
 TITLES = "Dr Frau Herr Herrn Madame Mme Monsieur Mr Mrs Ms Mx Prof Señor Señora Sr Sra".split()
+# How much disagreement is expected to cost across a space, across a joining mark, and between mentions.
+EDGE_PRIORS = (1.0, 1.0, 12.0)
 _JOINING_GAPS = ("-", ".", "/", "'", "’", "_", ") ")
 # Where a token lies: in free text, a mailbox name, a phone number, or another part of a base span.
 _FREE, _MAILBOX, _PHONE, _FIXED = range(4)

@@ -6,6 +6,7 @@ are the first axis of every array.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +17,7 @@ from yieldframe.llm.arrays import Lookup, offsets_of
 N_SWEEPS = 12
 NO_FEATURE = 0
 _DAMPING = np.float32(0.25)
-_MIN_FEATURE_COUNT = 4
+_MIN_FEATURE_COUNT, _N_STEPS, _RIDGE = 4, 90, 0.2
 
 
 @dataclass(frozen=True)
@@ -91,30 +92,32 @@ class RandomField:
         return _Propagation(graph, len(self.weights)).sweep(scores, self.potentials, N_SWEEPS)
 
     @classmethod
-    def fit(cls, graph: Graph, labels: np.ndarray, n_labels: int, n_steps: int = 90, ridge: float = 0.2) -> RandomField:
+    def fit(cls, graph: Graph, labels: np.ndarray, n_labels: int, prior_penalties: Sequence[float]) -> RandomField:
         """Climb the penalised likelihood with Adam, taking expectations from messages kept between steps.
 
         An edge may only penalise disagreement. It then spreads evidence but adds none; otherwise a word
-        could talk itself into a label just by being repeated often enough.
+        could talk itself into a label just by being repeated often enough. The ridge draws the weights to 0
+        and the penalties of each kind of edge to ``prior_penalties``.
         """
         keys, counts = np.unique(graph.features, return_counts=True)
         known = Lookup(keys[(counts >= _MIN_FEATURE_COUNT) & (keys != NO_FEATURE)])
         weights = np.zeros((n_labels, len(known.keys) + 1), np.float32)
-        potentials = np.zeros((len(graph.edges), n_labels, n_labels), np.float32)
+        prior = -np.multiply.outer(prior_penalties, 1 - np.eye(n_labels))
+        potentials = prior.astype(np.float32)
         field, propagation = cls(known, weights, potentials), _Propagation(graph, n_labels)
         columns, truth = field._columns(graph), np.eye(n_labels)[:, labels]
         observed = np.array([np.einsum("se,te->st", truth[:, left], truth[:, right]) for left, right in graph.edges])
         moments = [(np.zeros_like(values), np.zeros_like(values)) for values in (weights, potentials)]
-        for step in range(1, n_steps + 1):
+        for step in range(1, _N_STEPS + 1):
             scores = field._scores(columns)
             errors = np.tile(truth - propagation.sweep(scores, potentials, 3), len(columns))
             pull = np.array([np.bincount(columns.ravel(), row, weights.shape[1]) for row in errors])
             pull[:, -1] = 0
             gradients = pull, observed - propagation.edge_counts(scores, potentials)
-            for values, gradient, (mean, square) in zip((weights, potentials), gradients, moments):
-                gradient = gradient - ridge * values
+            for values, centre, gradient, (mean, square) in zip((weights, potentials), (0, prior), gradients, moments):
+                gradient = gradient - _RIDGE * (values - centre)
                 mean += 0.3 * (gradient - mean)
                 square += 0.1 * (gradient**2 - square)
-                values += 0.3 * (1 - step / n_steps) * mean / (np.sqrt(square) + 0.1)
+                values += 0.3 * (1 - step / _N_STEPS) * mean / (np.sqrt(square) + 0.1)
             potentials[:] = np.minimum(potentials, 0) * (1 - np.eye(n_labels))
         return field
