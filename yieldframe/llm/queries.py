@@ -117,7 +117,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         "size(benchmark_matches) > 0 AS contaminated",
         "CAST(size(benchmark_matches) AS LONG) AS n_items",
         "coalesce(array_max(benchmark_matches.containment), 0D) AS max_containment",
-        "benchmark_matches",
+        "concat_ws(',', CAST(benchmark_matches.item_id AS ARRAY<STRING>)) AS items",
     )
 
 
