@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 from functools import cached_property
 from itertools import product
 from pathlib import Path
@@ -24,6 +25,7 @@ from yieldframe.storage import is_finished, list_names, materialize
 REMEMBERED_WORDS = 500_000
 # Part of every version digest. Raise it whenever normalising or counting changes.
 _CACHE_FORMAT = 1
+_WORDS_PER_CALL = 500
 _BLANKS = " \t\n\x0b\x0c\r"
 _PROBE_WORDS = ("Word", "12", "'s", "...", "́é", "語", "")
 
@@ -73,7 +75,18 @@ class TokenCounter:
 
     def normalised(self, text: Column) -> Column:
         """The text without the differences that cannot change its count."""
-        return F.trim(F.regexp_replace(text, r"[\t-\r ]{2,}|[\t-\r]", " ")) if self.ignores_spacing else text
+        if not self.ignores_spacing:
+            return text
+        # Plain searches are several times faster than one pattern for all white space.
+        for blank in _BLANKS[1:]:
+            text = F.replace(text, F.lit(blank), F.lit(" "))
+        return F.trim(F.regexp_replace(text, "  +", " "))
+
+    @staticmethod
+    def _count_words(tokenizer: tokenizers.Tokenizer, words: list[str]) -> Iterator[tuple[str, int]]:
+        """Encode the words as one text, and give each the tokens that start within it."""
+        starts = [start for start, _ in tokenizer.encode(" ".join(words), add_special_tokens=False).offsets]
+        return zip(words, np.diff(np.searchsorted(starts, offsets_of([len(word) + 1 for word in words]))).tolist())
 
     def count(self, texts: pa.Array) -> pa.Array:
         """The number of tokens of each text."""
@@ -87,9 +100,9 @@ class TokenCounter:
         spellings = words.dictionary.to_numpy(zero_copy_only=False)
         if len(known) > REMEMBERED_WORDS:
             known.clear()
-        if new := [word for word in spellings if word not in known]:
-            word_of_token = tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False).word_ids
-            known.update(zip(new, np.bincount(np.array(word_of_token, np.int64), minlength=len(new)).tolist()))
+        new = [word for word in spellings if word not in known]
+        for first in range(0, len(new), _WORDS_PER_CALL):
+            known.update(self._count_words(tokenizer, new[first : first + _WORDS_PER_CALL]))
         counts = np.fromiter(map(known.__getitem__, spellings), np.int64, len(spellings))
         return pa.array(np.diff(offsets_of(counts[words.indices.to_numpy()])[split.offsets.to_numpy()]))
 
@@ -119,8 +132,8 @@ class CountCache:
 
 
 def _digest(content: Column) -> Column:
-    """The first 128 bits of the SHA-256."""
-    return F.unhex(F.substring(F.sha2(content, 256), 1, 32))
+    """The first 128 bits of the SHA-256. Declared never null, lest a join compute it again to test for that."""
+    return F.coalesce(F.unhex(F.substring(F.sha2(content, 256), 1, 32)), F.lit(b""))
 
 
 def _count_misses(docs: DataFrame, content: Column, counter: TokenCounter, cache: CountCache) -> None:
