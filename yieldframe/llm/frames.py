@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from yieldframe.functions.linalg import ship_with_tasks
 from yieldframe.llm.arrays import offsets_of
+from yieldframe.operators.joins import salted_join
 from yieldframe.storage import new_folder, signature
 
 # Kernels use some tens of bytes of working memory per byte of text, so they get it in chunks.
@@ -85,6 +86,11 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def skew_join(rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by: str, how: str = "left") -> DataFrame:
+    """A salted join that always shuffles. Spark would broadcast a lookup made by ``explode``, misjudging its size."""
+    return salted_join(rows, lookup.hint("merge"), keys, spread_by, how)
+
+
 def bounded_sample(frame: DataFrame, stratum: str, size: int, *identity: str) -> DataFrame:
     """Up to ``size`` distinct rows for each value of ``stratum``, numbered from 1 in a column ``draw``.
 

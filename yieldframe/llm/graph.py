@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yieldframe.operators.joins import salted_join
+from yieldframe.llm.frames import skew_join
 from yieldframe.storage import materialize
 
 
@@ -20,7 +20,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Tie each node's larger neighbours to the least node around it."""
     least = _both_ways(edges).groupBy(F.col("node").alias("low")).agg(F.min("neighbour").alias("target"))
-    return salted_join(edges, least.where("target < low"), ["low"], "high").selectExpr(
+    return skew_join(edges, least.where("target < low"), ["low"], "high").selectExpr(
         "high", "coalesce(target, low) AS low"
     )
 
@@ -28,7 +28,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the least of them."""
     least = edges.groupBy("high").agg(F.min("low").alias("target"))
-    moved = salted_join(edges, least, ["high"], "low")
+    moved = skew_join(edges, least, ["high"], "low")
     return moved.selectExpr("if(low = target, high, low) AS high", "target AS low").distinct()
 
 

@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldframe.llm.divide_skip import InvertedLists
-from yieldframe.llm.frames import stored, valid_text
+from yieldframe.llm.frames import skew_join, stored, valid_text
 from yieldframe.llm.graph import connected_components
 from yieldframe.llm.shingle_index import FREQUENCY_SHIFT, index_corpus
 from yieldframe.llm.text import Hashes
-from yieldframe.operators.joins import broadcast_if_few, salted_join
+from yieldframe.operators.joins import broadcast_if_few
 from yieldframe.storage import materialize
 
 BLOCK_TOKENS = 1 << 20
@@ -119,7 +119,7 @@ class JaccardJoin:
         """As ``members``, with ``component_id``: the smallest id that the document reaches by links."""
         found = connected_components(self._links(spanning=True), "left_id", "right_id")
         found = found.withColumnRenamed("node", "representative_id")
-        return salted_join(self._members, found, ["representative_id"], "doc_id").selectExpr(
+        return skew_join(self._members, found, ["representative_id"], "doc_id").selectExpr(
             "doc_id", "n_shingles", "coalesce(component, representative_id) AS component_id", "representative_id"
         )
 
@@ -154,8 +154,9 @@ class JaccardJoin:
         )
         tokens = tokens.where("n_sets > 1 AND least_size <= most_reach")
         tokens = tokens.selectExpr("*", f"explode(sequence(0L, {n_slices} - 1)) AS slice")
-        sent = postings.join(tokens, ["token", "slice"]).where("least_size <= reach AND size <= most_reach")
-        return sent.where("doc_id != host").select("host", "doc_id", "n_tokens").distinct()
+        sent = postings.join(tokens.hint("merge"), ["token", "slice"])
+        sent = sent.where("least_size <= reach AND size <= most_reach AND doc_id != host")
+        return sent.select("host", "doc_id", "n_tokens").distinct()
 
     def _count_parts(self, guests: DataFrame, name: str) -> DataFrame:
         """Per host, into how many parts of a block's size the guests must be cut."""
@@ -168,14 +169,14 @@ class JaccardJoin:
         def search_block(table: pa.Table) -> pa.Table:
             return _search_block(table, threshold, spanning)
 
-        filled = seats.join(self._sets.select("doc_id", "size", "tokens"), "doc_id")
+        filled = seats.join(self._sets.select("doc_id", "size", "tokens").hint("merge"), "doc_id")
         return materialize(filled.groupBy(*block).applyInArrow(search_block, _LINKS))
 
     def _links(self, spanning: bool) -> DataFrame:
         """Links between representatives, some more than once: all, or enough to span every component."""
         guests = materialize(self._guests())
         circles = self._count_parts(guests, "n_blocks")
-        guests = salted_join(guests, circles, ["host"], "doc_id")
+        guests = skew_join(guests, circles, ["host"], "doc_id")
         guests = materialize(guests.withColumn("block", F.expr("pmod(xxhash64(doc_id), n_blocks)")))
         seats = guests.selectExpr("host", "block", "explode(array(doc_id, host)) AS doc_id").distinct()
         seats = seats.selectExpr("*", "true AS asks", "true AS resident", "doc_id = host AS reaches_host")
@@ -187,9 +188,10 @@ class JaccardJoin:
         """Send the guests that are not known to reach their host, in parties, to the circle's other blocks."""
         ends = "explode(array(left_id, right_id)) AS doc_id"
         settled = within.where("reaches_host").selectExpr("host", "reaches_host", ends).distinct()
-        guests = materialize(guests.join(settled, ["host", "doc_id"], "left").fillna(False, "reaches_host"))
+        guests = guests.join(settled.hint("merge"), ["host", "doc_id"], "left")
+        guests = materialize(guests.fillna(False, "reaches_host"))
         parties = self._count_parts(guests.where("NOT reaches_host"), "n_parties")
-        guests = salted_join(guests, parties, ["host"], "doc_id", "inner")
+        guests = skew_join(guests, parties, ["host"], "doc_id", "inner")
         residents = guests.selectExpr("*", "explode(sequence(0, n_parties - 1)) AS party", "block AS visited")
         visitors = guests.where("NOT reaches_host").selectExpr(
             "*", "pmod(hash(doc_id), n_parties) AS party", "explode(sequence(0, n_blocks - 1)) AS visited"

@@ -16,14 +16,13 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from yieldframe.functions.linalg import ship_with_tasks, to_struct
 from yieldframe.llm.arrays import begins_run, find, list_array, mix, offsets_of, owners_of, ranges, runs
-from yieldframe.llm.frames import chunks, stored
+from yieldframe.llm.frames import chunks, skew_join, stored
 from yieldframe.llm.text import Hashes, words
-from yieldframe.operators.joins import salted_join
 from yieldframe.storage import materialize
 
 # A token holds, from the top: the bit length of the shingle's frequency, its bucket, its rank there.
@@ -32,6 +31,7 @@ _BUCKET_SHIFT = 30
 # A shingle is hot if it has a 1 / MAX_HOT_SHINGLES share of all postings, so there are no more than that.
 MAX_HOT_SHINGLES = 1 << 20
 _CHUNK_BYTES = 6 << 20
+_MAX_TASKS = 1 << 18
 _BLOCKS = "bucket int, n int, doc_ids binary, values binary"
 _CENSUS = (
     "documents array<struct<doc_id: long, size: long, digest_a: long, digest_b: long>>,"
@@ -83,6 +83,11 @@ def _gather(blocks: pa.Table, column: str) -> np.ndarray:
     return np.concatenate([np.frombuffer(buffer, np.int64).cumsum() for buffer in buffers])
 
 
+def _by_bucket(blocks: DataFrame, n_buckets: int) -> GroupedData:
+    """Buckets are of one size, so they are dealt to tasks in turn; hashing would give some tasks several."""
+    return blocks.repartitionById(min(n_buckets, _MAX_TASKS), "bucket").groupBy("bucket")
+
+
 def _tokens(frequencies: np.ndarray, bucket: int) -> np.ndarray:
     bit_lengths = np.frexp(frequencies)[1].astype(np.int64)
     return bit_lengths << FREQUENCY_SHIFT | bucket << _BUCKET_SHIFT | np.arange(len(frequencies))
@@ -125,7 +130,7 @@ def _shared_postings(texts: DataFrame, width: int, hot: pa.Table, n_buckets: int
         ids = _gather(blocks, "doc_ids")[order[np.repeat(shared, frequencies)]]
         return pa.table(_deal(ids, n_buckets, ids, np.repeat(tokens, frequencies[shared])))
 
-    by_shingle = texts.mapInArrow(deal_by_shingle, _BLOCKS).groupBy("bucket")
+    by_shingle = _by_bucket(texts.mapInArrow(deal_by_shingle, _BLOCKS), n_buckets)
     return stored(by_shingle.applyInArrow(number_shared, _BLOCKS), "shared-shingles")
 
 
@@ -164,7 +169,7 @@ def _assemble(postings: DataFrame, representatives: DataFrame, n_buckets: int, t
         return pa.table(columns | {"tokens": list_array(sets.counts, sets.values)})
 
     sizes = representatives.select("representative_id", "size").mapInArrow(deal_sizes, _BLOCKS)
-    by_document = postings.unionByName(sizes).groupBy("bucket")
+    by_document = _by_bucket(postings.unionByName(sizes), n_buckets)
     sets = by_document.applyInArrow(collect_sets, "doc_id long, size long, centrality long, tokens array<long>")
     return stored(sets, "shingle-sets")
 
@@ -183,7 +188,7 @@ def index_corpus(
     documents, digest = census.select(F.inline("documents")), ["size", "digest_a", "digest_b"]
     equal_sets = documents.where("size > 0").groupBy(*digest)
     representatives = materialize(equal_sets.agg(F.min("doc_id").alias("representative_id")))
-    members = salted_join(documents, representatives, digest, "doc_id").selectExpr(
+    members = skew_join(documents, representatives, digest, "doc_id").selectExpr(
         "doc_id", "size AS n_shingles", "coalesce(representative_id, doc_id) AS representative_id"
     )
 
