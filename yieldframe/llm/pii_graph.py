@@ -158,12 +158,15 @@ class GraphBuilder:
         words, cases, shapes, near = tokens.words, tokens.cases, tokens.shapes, tokens.near
         word, case, shape, zone = (values[tokens.nodes] for values in (words, cases, shapes, tokens.zones))
         last_word, next_word = near(words, -1), near(words, 1)
+        flags = [
+            (self._given_names.find(word)[1], self._given_names.find(last_word)[1]),
+            tuple(self._titles.find(near(words, step))[1] for step in (0, -1, -2)),
+        ]
         templates = [
+            *flags,
             (shape, zone),
             (word,),
             (common, zone),
-            (self._given_names.find(word)[1], self._given_names.find(last_word)[1]),
-            tuple(self._titles.find(near(words, step))[1] for step in (0, -1, -2)),
             (before, last_word),
             (last_word, near(words, -2)),
             (before, near(cases, -1), near(words, -2)),
@@ -177,6 +180,9 @@ class GraphBuilder:
         for number, parts in enumerate(templates):
             for part, factor in zip((case, *parts), mix(np.arange(len(parts) + 1) + 16 * number)):
                 features[number] += (part.astype(np.uint64) + np.uint64(1)) * factor
+        # That one mention lacks a title or a given name says nothing against another that has one.
+        for number, parts in enumerate(flags):
+            features[number, ~np.any(parts, axis=0)] = NO_FEATURE
         return features
 
     def build(self, texts: pa.Array, spans: Sequence[Sequence[Span]]) -> Nodes:

@@ -17,7 +17,7 @@ from yieldframe.llm.arrays import Lookup, offsets_of
 N_SWEEPS = 12
 NO_FEATURE = 0
 _DAMPING = np.float32(0.25)
-_MIN_FEATURE_COUNT, _N_STEPS, _RIDGE = 4, 90, 0.2
+_MIN_FEATURE_COUNT, _N_STEPS, _RIDGE = 4, 150, 0.05
 
 
 @dataclass(frozen=True)
