@@ -2,14 +2,18 @@
 
 MLlib's starting centres depend on how the rows are partitioned, and it may return fewer clusters
 than were asked for. Neither will do for zones that other tables refer to by number.
+
+Several attempts share every pass over the points, both to draw their starting centres and to move them.
+A pass shuffles only one point, or ``k`` sums, per attempt and task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from yieldframe.functions.expressions import array_of, derive, exact, named, quoted
@@ -17,9 +21,20 @@ from yieldframe.functions.linalg import batch_udf, ratio, to_struct, to_vectors
 from yieldframe.operators.checks import complete_rows
 from yieldframe.storage import materialize
 
-# How many points the starting centres are chosen from, and how often. All points take part in the passes.
-SEED_POINTS = 512
-SEED_ATTEMPTS = 16
+MAX_PASSES = 500
+# Points closer than the root of this count as the same.
+_SAME_POINT = 1e-18
+
+
+class _Attempt(NamedTuple):
+    """Points belong to the nearest of ``centres``, and ``means`` are the means of those clusters.
+
+    ``order`` lists the clusters by their least key. It is empty while the means are only guesses.
+    """
+
+    centres: np.ndarray
+    means: np.ndarray
+    order: Sequence[int] = ()
 
 
 def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -27,68 +42,83 @@ def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def _centred_points(rows: DataFrame, key: str, columns: Sequence[str], standardize: bool) -> DataFrame:
-    """Each row's ``point``, measured from the mean of all, and its ``reach``: squared length over the average."""
+    """Each row's ``key`` and its ``point``, measured from the mean of all."""
     values = rows.selectExpr(f"posexplode({array_of(map(quoted, columns))}) AS (i, x)")
     scales = sorted(values.groupBy("i").agg(F.avg("x"), F.stddev_pop("x")).collect()) or [(0, 0, 0)] * len(columns)
     _, mean, spread = np.array(scales, dtype=float).T
     factor = ratio(1.0, spread, spread > 1e-12 * np.abs(mean)) if standardize else np.ones(len(columns))
     point = array_of(f"({quoted(name)} - {exact(m)}) * {exact(f)}" for name, m, f in zip(columns, mean, factor))
-    average = ((spread * factor) ** 2).sum() or 1
-    reach = f"aggregate(point, 0D, (total, x) -> total + x * x) / {exact(average)}"
-    return rows.select(key, *named(point=point, reach=reach))
+    return rows.select(*named(key=quoted(key), point=point))
 
 
-def _coreset(points: DataFrame, key: str, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``size`` distinct points, with weights that let them stand for all.
+def _assigned(points: DataFrame, attempts: Sequence[_Attempt]) -> DataFrame:
+    """Per point and ``attempt``: its ``own`` cluster and the ``nearest`` mean, and the squared distances to both."""
 
-    Far points are drawn more often and weigh less (Bachem, Lucic and Krause, 2018), so that a small,
-    remote cluster is not missed. The draw is a hash of the key, and so is the same in every run.
-    """
-    draw = f"(pmod(xxhash64(min({quoted(key)})), 1L << 40) + 1) / (1L << 40)"
-    same_point = points.groupBy(*named(point="transform(point, x -> rint(x * 1e9) / 1e9)"))
-    distinct = same_point.agg(*named(copies="count(*)", mass="sum(1 + reach)", draw=draw))
-    drawn = distinct.orderBy(F.expr("draw / mass")).take(size + 1)
-    cutoff = drawn[size].mass / drawn[size].draw if len(drawn) > size else 0.0
-    kept = drawn[:size]
-    return np.array([row.point for row in kept]), np.array([row.copies * max(1, cutoff / row.mass) for row in kept])
+    def assign(points):
+        matrix = to_vectors(points)
+        own = np.stack([_squared_distances(matrix, attempt.centres).argmin(axis=1) for attempt in attempts], axis=1)
+        costs = np.stack([_squared_distances(matrix, attempt.means) for attempt in attempts], axis=1)
+        own_cost = np.take_along_axis(costs, own[:, :, None], axis=2)
+        return to_struct(own=own, own_cost=own_cost, nearest=costs.argmin(axis=2), cost=costs.min(axis=2))
 
+    returns = "own ARRAY<LONG>, own_cost ARRAY<DOUBLE>, nearest ARRAY<LONG>, cost ARRAY<DOUBLE>"
+    rows = derive(points, near=batch_udf(assign, returns)("point"))
+    fields = (f"near.{name}[attempt] AS {name}" for name in ("own_cost", "nearest", "cost"))
+    return rows.selectExpr("*", "posexplode(near.own) AS (attempt, own)").selectExpr("* EXCEPT (near)", *fields)
 
-def _starting_centres(sample: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """The best of several k-means++ starts (Arthur and Vassilvitskii, 2007), each settled on the sample."""
-    random = np.random.default_rng(seed)
 
-    def costs(centres: np.ndarray) -> np.ndarray:
-        return weights * _squared_distances(sample, centres).min(axis=1)
+def _starts(points: DataFrame, k: int, n_attempts: int, seed: int) -> list[_Attempt]:
+    """k-means++ (Arthur and Vassilvitskii, 2007): draw each centre from all points, by squared distance to the others.
 
-    def attempt() -> np.ndarray:
-        centres = random.choice(sample, 1, p=weights / weights.sum())
-        while len(centres) < k:
-            odds = costs(centres)
-            centres = np.vstack([centres, random.choice(sample, p=odds / odds.sum())])
-        for _ in range(20):
-            members = np.eye(k)[_squared_distances(sample, centres).argmin(axis=1)].T * weights
-            if members.any(axis=1).all():
-                centres = members @ sample / members.sum(axis=1, keepdims=True)
-        return centres
+    The draw is a race of exponential clocks that are set by a hash of the key, and so is the same in every run.
+    """
+    attempts, drawn = [], [[] for _ in range(n_attempts)]
+    costs = points.selectExpr("*", f"explode(sequence(0, {n_attempts - 1:d})) AS attempt", "1D AS cost")
+    for step in range(k):
+        clock = f"-ln((pmod(xxhash64(key, attempt, {step}, {seed:d}), 1L << 52) + 0.5D) / (1L << 52)) / cost"
+        racing = costs.where(F.col("cost") > _SAME_POINT).groupBy("attempt")
+        winners = racing.agg(F.min_by("point", F.expr(clock))).collect()
+        if len(winners) < n_attempts:
+            break
+        for attempt, point in winners:
+            drawn[attempt].append(point)
+        attempts = [_Attempt(centres, centres) for centres in np.array(drawn)]
+        costs = _assigned(points, attempts)
+    return attempts
 
-    return min((attempt() for _ in range(SEED_ATTEMPTS)), key=lambda centres: costs(centres).sum().round(6))
 
+def _advance(points: DataFrame, attempt: _Attempt, clusters: Sequence[Row]) -> _Attempt:
+    """One step of Lloyd's algorithm. Emptied clusters start again at the points that are served worst."""
+    means = [row.mean for row in clusters]
+    if n_empty := len(attempt.means) - len(clusters):
+        worst = _assigned(points, [attempt]).orderBy(F.desc("cost"), "key").take(n_empty)
+        return _Attempt(attempt.means, np.array(means + [row.point for row in worst]))
+    order = [row.nearest for row in sorted(clusters, key=lambda row: row.least_key)]
+    return _Attempt(attempt.means, np.array(means), order)
 
-def _assignment(centres: np.ndarray, others: np.ndarray) -> Column:
-    """Each point's ``cluster`` among ``centres``, and whether it ``differs`` among ``others``."""
 
-    def assign(points):
-        matrix = to_vectors(points)
-        gaps, other_gaps = _squared_distances(matrix, centres), _squared_distances(matrix, others)
-        cluster = gaps.argmin(axis=1)
-        return to_struct(
-            cluster=cluster.astype(np.int32),
-            distance=np.sqrt(gaps.min(axis=1)),
-            other_distance=np.sqrt(other_gaps[np.arange(len(cluster)), cluster]),
-            differs=cluster != other_gaps.argmin(axis=1),
-        )
-
-    return batch_udf(assign, "cluster INT, distance DOUBLE, other_distance DOUBLE, differs BOOLEAN")("point")
+def _best_settled(points: DataFrame, attempts: list[_Attempt], unsettled_share: float) -> _Attempt:
+    summary = named(
+        size="count(*)",
+        moved="count_if(own != nearest)",
+        cost="sum(own_cost)",
+        least_key="min(key)",
+        mean=array_of(f"avg(point[{i}])" for i in range(attempts[0].means.shape[1])),
+    )
+    settled: dict[np.float32, _Attempt] = {}
+    for _ in range(MAX_PASSES):
+        rows, moving = sorted(_assigned(points, attempts).groupBy("attempt", "nearest").agg(*summary).collect()), []
+        for number, attempt in enumerate(attempts):
+            clusters = [row for row in rows if row.attempt == number]
+            size, moved, cost = (sum(row[name] for row in clusters) for name in ("size", "moved", "cost"))
+            if attempt.order and moved <= unsettled_share * size:
+                # Rounded, so that the order of summation does not choose between equally good attempts.
+                settled.setdefault(np.float32(cost), attempt)
+            else:
+                moving.append(_advance(points, attempt, clusters))
+        if not (attempts := moving):
+            return settled[min(settled)]
+    raise ArithmeticError(f"The clusters did not settle in {MAX_PASSES} passes")
 
 
 def k_means(
@@ -98,45 +128,19 @@ def k_means(
     k: int,
     standardize: bool = False,
     unsettled_share: float = 0.01,
+    n_attempts: int = 12,
     seed: int = 0,
 ) -> DataFrame:
-    """Each complete row's ``cluster`` and its ``distance`` from that cluster's mean.
+    """Each complete row's ``cluster`` and its ``distance`` from that cluster's mean, by the best of ``n_attempts``.
 
     There are ``k`` non-empty clusters, or one per distinct point if those are fewer, numbered from 1
     in order of their least ``key``. With ``standardize``, columns count in population standard deviations.
     Passes go on until at most ``unsettled_share`` of the rows have a nearer mean than their own.
-    A pass shuffles only ``k`` sums per task.
     """
     points = _centred_points(materialize(complete_rows(rows.select(key, *columns))), key, columns, standardize)
-    sample, weights = _coreset(points, key, max(SEED_POINTS, k))
-    if len(sample) == 0:
-        return points.select(key, *named(cluster="0", distance="0D"))
-
-    k = min(k, len(sample))
-    summary = named(
-        size="count(*)",
-        moved="count_if(near.differs)",
-        least_key=f"min({quoted(key)})",
-        mean=array_of(f"avg(point[{i}])" for i in range(len(columns))),
-    )
-    centres = previous = _starting_centres(sample, weights, k, seed)
-    order = None
-    while True:
-        assigned = derive(points, near=_assignment(centres, previous))
-        clusters = sorted(assigned.groupBy("near.cluster").agg(*summary).collect())
-        if order and sum(row.moved for row in clusters) <= unsettled_share * sum(row.size for row in clusters):
-            break
-        means = [row.mean for row in clusters]
-        order = [row.cluster for row in sorted(clusters, key=lambda row: row.least_key)]
-        if len(clusters) < k:
-            # An emptied cluster starts again at the point that is served worst.
-            means.append(assigned.orderBy(F.desc("near.distance"), key).first().point)
-            order = None
-        previous, centres = centres, np.array(means)
-
-    # The clusters are those of the previous centres, and the current centres are exactly their means.
-    return derive(points, near=_assignment(previous, centres)).selectExpr(
-        quoted(key),
-        f"int(array_position(array({', '.join(map(str, order))}), near.cluster)) AS cluster",
-        "near.other_distance AS distance",
-    )
+    attempts = _starts(points, k, n_attempts, seed)
+    if not attempts:
+        return points.select(*named(**{key: "key"}, cluster="0", distance="0D"))
+    best = _best_settled(points, attempts, unsettled_share)
+    number = f"int(array_position({array_of(f'{cluster}L' for cluster in best.order)}, own))"
+    return _assigned(points, [best]).select(*named(**{key: "key"}, cluster=number, distance="sqrt(own_cost)"))

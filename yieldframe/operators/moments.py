@@ -2,7 +2,7 @@
 
 A summary has ``n_obs``, the array ``mean`` and the row-major population ``covariance``. Built-in
 aggregates would need one ``covar_pop`` per matrix entry, which for a dozen columns is more code
-than the JVM will compile. So tasks reduce their Arrow batches by matrix products instead, and
+than the JVM will compile. So tasks reduce their Arrow batches by segmented sums instead, and
 only summaries are shuffled: it does not matter how the rows are spread over the groups.
 """
 
@@ -21,6 +21,8 @@ from yieldframe.operators.checks import complete_rows
 
 # A task passes its summaries on once it holds more than this many.
 MAX_HELD_GROUPS = 10_000
+# Rows are summarised so many at a time, which makes the work per group small beside the work per row.
+POOLED_ROWS = 10 * MAX_HELD_GROUPS
 
 
 def _members_by_label(labels: pa.Table, n_rows: int) -> pa.Table:
@@ -34,29 +36,43 @@ def _members_by_label(labels: pa.Table, n_rows: int) -> pa.Table:
 
 def _pool(labels: pa.Table, counts: np.ndarray, means: np.ndarray, covariances: np.ndarray | None) -> pa.Table:
     """One summary per distinct label, from smaller summaries or, without covariances, from single rows."""
-    groups, pooled = _members_by_label(labels, len(counts)), []
-    for members in groups["_row_list"].to_numpy():
-        total = counts[members].sum()
-        shares = counts[members] / total
-        # Measured from the first member, a constant column is exactly 0 and large means cost no precision.
-        origin = means[members[0]]
-        offsets = means[members] - origin
-        middle = shares @ offsets
-        offsets -= middle
-        within = 0.0 if covariances is None else shares @ covariances[members]
-        pooled.append((total, origin + middle, within + (offsets.T * shares @ offsets).ravel()))
-    n_obs, mean, covariance = map(np.array, zip(*pooled))
-    keys = {name: groups[name] for name in labels.column_names}
-    return pa.table({**keys, "n_obs": n_obs, "mean": to_lists(mean), "covariance": to_lists(covariance)})
+    groups = _members_by_label(labels, len(counts))
+    members = groups["_row_list"].combine_chunks()
+    order, sizes = members.flatten().to_numpy(), members.value_lengths().to_numpy()
+    starts = sizes.cumsum() - sizes
+
+    def totals(values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(values, starts, axis=-1)
+
+    n_obs = totals(counts[order])
+    shares, values = counts[order] / n_obs.repeat(sizes), np.ascontiguousarray(means[order].T)
+    # Measured from the first member, a constant column is exactly 0 and large means cost no precision.
+    origin = values[:, starts]
+    offsets = values - origin.repeat(sizes, axis=1)
+    middle = totals(shares * offsets)
+    offsets -= middle.repeat(sizes, axis=1)
+    width = len(offsets)
+    covariance = np.empty((width, width, len(sizes)))
+    for i, weighted in enumerate(shares * offsets):
+        products = weighted * offsets[i:]
+        if covariances is not None:
+            products += shares * covariances[order, i * width + i : (i + 1) * width].T
+        covariance[i, i:] = covariance[i:, i] = totals(products)
+    figures = {"mean": to_lists((origin + middle).T), "covariance": to_lists(covariance.transpose(2, 0, 1))}
+    return pa.table({**{name: groups[name] for name in labels.column_names}, "n_obs": n_obs, **figures})
+
+
+def _merge(summaries: list[pa.Table], keys: list[str]) -> pa.Table:
+    together = pa.concat_tables(summaries, promote_options="default")
+    n_obs, mean, covariance = (together[name].combine_chunks() for name in ("n_obs", "mean", "covariance"))
+    return _pool(together.select(keys), n_obs.to_numpy(), to_vectors(mean), to_vectors(covariance))
 
 
 def _fold(summaries: Iterable[pa.Table], keys: list[str]) -> Iterator[pa.RecordBatch]:
     """Merge a stream of summaries by key, in bounded memory. If it is sorted by key, each key comes out once."""
     held = []
     for table in summaries:
-        both = pa.concat_tables([*held, table], promote_options="default")
-        n_obs, mean, covariance = (both[name].combine_chunks() for name in ("n_obs", "mean", "covariance"))
-        merged = _pool(both.select(keys), n_obs.to_numpy(), to_vectors(mean), to_vectors(covariance))
+        merged = _merge([*held, table], keys)
         if len(merged) > MAX_HELD_GROUPS:
             yield from merged[:-1].to_batches()
             merged = merged[-1:]
@@ -65,6 +81,18 @@ def _fold(summaries: Iterable[pa.Table], keys: list[str]) -> Iterator[pa.RecordB
         yield from table.to_batches()
 
 
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The batches in tables of about ``POOLED_ROWS`` rows."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= POOLED_ROWS:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _summary_schema(frame: DataFrame, keys: Sequence[str]) -> StructType:
     numbers = ArrayType(DoubleType())
     key_fields = StructType([frame.schema[key] for key in keys]).toNullable()
@@ -75,14 +103,15 @@ def partial_moments(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]
     """Summaries of the complete rows, about one per task and group. Nothing is shuffled."""
     keys, columns = list(keys), list(columns)
 
-    def summarise(batch: pa.RecordBatch) -> pa.Table:
-        matrix = np.column_stack(batch.select(columns).columns)
-        return _pool(pa.table(batch).select(keys), np.ones(len(matrix), dtype=np.int64), matrix, None)
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        for table in _gathered(batches):
+            matrix = np.column_stack(table.select(columns).columns)
+            yield _pool(table.select(keys), np.ones(len(matrix), dtype=np.int64), matrix, None)
 
     ship_with_tasks()
     doubles = (f"double({quoted(name)}) AS {quoted(name)}" for name in columns)
     values = complete_rows(rows, columns).selectExpr(*map(quoted, keys), *doubles)
-    return values.mapInArrow(lambda batches: _fold(map(summarise, batches), keys), _summary_schema(values, keys))
+    return values.mapInArrow(lambda batches: _fold(summarise(batches), keys), _summary_schema(values, keys))
 
 
 def merge_moments(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:

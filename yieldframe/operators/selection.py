@@ -11,6 +11,8 @@ from yieldframe.functions.expressions import array_of, literal, quoted
 from yieldframe.functions.linalg import batch_udf, ratio, spread_and_correlation, to_lists, to_moments, to_struct
 from yieldframe.operators.moments import group_moments
 
+MAX_SWEEPS = 1_000_000
+
 
 def forward_selection(
     rows: DataFrame, keys: Sequence[str], candidates: Sequence[str], target: str, steps: int, min_obs: int
@@ -61,13 +63,15 @@ def lasso(rows: DataFrame, keys: Sequence[str], features: Sequence[str], target:
     def descend(mean, covariance):
         spread, correlation = spread_and_correlation(*to_moments(mean, covariance))
         overlap, pull = correlation[:, :-1, :-1], correlation[:, :-1, -1] * spread[:, -1:]
-        coefficients, before = np.zeros_like(pull), np.full_like(pull, np.inf)
-        while (np.abs(coefficients - before) > 1e-11 * spread[:, -1:]).any():
+        coefficients = np.zeros_like(pull)
+        for _ in range(MAX_SWEEPS):
             before = coefficients.copy()
             for j in range(width - 1):
                 free = coefficients[:, j] + pull[:, j] - np.vecdot(overlap[:, j], coefficients)
                 coefficients[:, j] = free - free.clip(-penalty, penalty)
-        return to_lists(coefficients)
+            if (np.abs(coefficients - before) <= 1e-11 * spread[:, -1:]).all():
+                return to_lists(coefficients)
+        raise ArithmeticError(f"The lasso did not settle in {MAX_SWEEPS} sweeps")
 
     moments = group_moments(rows, keys, [*features, target])
     fitted = moments.withColumn("coefficients", batch_udf(descend, "ARRAY<DOUBLE>")("mean", "covariance"))
