@@ -50,8 +50,10 @@ def published_number(text: str) -> Column:
     """A figure as surveys print it: '91,300' is 91300, and codes such as '(D)' are null.
 
     Most figures are percentages of one or two digits, which are read without a regular expression.
+    The cast would overlook control characters, so it counts only if it gives the very same text back.
     """
-    short = f"CASE WHEN octet_length({text}) IN (1, 2) THEN try_cast({text} AS INT) END"
+    whole = f"try_cast({text} AS INT)"
+    short = f"CASE WHEN octet_length({text}) IN (1, 2) AND string({whole}) = {text} THEN {whole} END"
     without_commas = f"replace({text}, ',')"
     return F.expr(f"coalesce({short}, {_decimal(without_commas)})")
 

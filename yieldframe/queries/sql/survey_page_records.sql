@@ -17,7 +17,8 @@ SELECT page_id, position,
        record ->> 'statisticcat_desc' AS statisticcat_desc,
        record ->> 'agg_level_desc' AS agg_level_desc,
        record ->> 'state_alpha' AS state_alpha,
-       try_cast(regexp_extract(record ->> 'year', '^\d+$') AS INT) AS year,
+       try_cast(if(json_type(record, '$.year') = 'BIGINT',
+                   record ->> 'year', regexp_extract(record ->> 'year', '^\d+$')) AS INT) AS year,
        record ->> 'reference_period_desc' AS reference_period_desc,
        record ->> 'unit_desc' AS unit_desc,
        CASE WHEN isfinite(figure) THEN figure END AS amount

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yieldframe.functions.expressions import array_of, derive, derive_once, literal, named
-from yieldframe.functions.text import NOT_SPACE, decimal_numbers, finite, state_key, year_key
+from yieldframe.functions.expressions import array_of, derive_once, literal, named
+from yieldframe.functions.text import NOT_SPACE, decimal_numbers, state_key, year_key
 from yieldframe.operators.checks import complete_rows, require_columns
-from yieldframe.operators.dedup import collapse_rows, first_rows
+from yieldframe.operators.dedup import first_rows
 from yieldframe.sources.sinks import CSV_OPTIONS, write_report
 from yieldframe.sources.tables import PANEL_MEASURES, ddl
 
@@ -25,8 +25,6 @@ PANEL_HEADER = (
     "acres_harvested",
     "harvest_ha",
 )
-# The declared types of a stored panel. The year is a double because files may spell it '2020.0'.
-STORED_TYPES = {"state": "string", **dict.fromkeys(("year", *PANEL_MEASURES), "double")}
 
 # One field with the comma after it. Inside double quotes a comma is text and a quote is doubled.
 _FIELD = r'((?:"[^"]*+(?:""[^"]*+)*+")?+[^,]*+),'
@@ -41,25 +39,22 @@ def write_state_panel(panel: DataFrame, path: str) -> DataFrame:
 def read_state_panel(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored state panel into the declared schema, with one row per state and year.
 
-    Columns are found by name, and absent ones fail the read. Of rows with the same key as written,
-    the first in file order is kept. Keys are then normalised, and rows that only differed in
-    spelling, such as ' ia' and 'IA', are averaged.
+    Columns are found by name, and absent ones fail the read. Keys are normalised, so ' ia' is 'IA', and
+    each key's first row in file order is kept. Fields are declared as text and then parsed strictly, because
+    the CSV reader would take '1d' for a number.
     """
     reader = spark.read.options(**CSV_OPTIONS, enforceSchema=False)
     header = require_columns(reader.csv(path), PANEL_HEADER, path).columns
-    schema = ddl({name: STORED_TYPES.get(name.lower(), "string") for name in header})
-    rows = reader.csv(path, schema).selectExpr(
-        *(f"{name} AS {name.lower()}" for name in PANEL_HEADER),
-        "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id()) AS file_order",
-    )
-    normalised = derive(
-        first_rows(rows, ["state", "year"], ["file_order"]),
-        state=state_key("state"),
-        year=year_key("year"),
-        **{name: finite(name) for name in PANEL_MEASURES},
+    rows = reader.csv(path, ddl(dict.fromkeys(header, "string"))).select(
+        *named(
+            state=state_key("state"),
+            numbers=decimal_numbers(array_of(PANEL_HEADER[1:])),
+            file_order="struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())",
+        )
     )
-    kept = complete_rows(normalised, ["state", "year"])
-    return collapse_rows(kept, ["state", "year"], "file_order", PANEL_MEASURES, labels=()).drop("n_rows")
+    measures = {name: f"numbers[{place}]" for place, name in enumerate(PANEL_MEASURES, start=1)}
+    typed = rows.select("state", *named(year=year_key("numbers[0]"), **measures), "file_order")
+    return first_rows(complete_rows(typed, ["state", "year"]), ["state", "year"], ["file_order"]).drop("file_order")
 
 
 def read_upload_files(spark: SparkSession, folder: str) -> DataFrame:

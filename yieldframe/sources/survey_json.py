@@ -17,7 +17,7 @@ from yieldframe.storage import materialize
 RECORD_FIELDS = (*SERIES_FIELDS, "state_alpha", "year", "reference_period_desc", "unit_desc", "Value")
 REQUIRED_FIELDS = ("year", "reference_period_desc", "state_alpha", "unit_desc", "Value")
 
-PAGE_SCHEMA = "STRUCT<data: ARRAY<STRUCT<" + ", ".join(f"{name}: STRING" for name in RECORD_FIELDS) + ">>>"
+RECORDS_SCHEMA = "ARRAY<STRUCT<" + ", ".join(f"{name}: STRING" for name in RECORD_FIELDS) + ">>"
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,31 +43,50 @@ def pages_mentioning(pages: DataFrame, word: str) -> DataFrame:
     return pages.where(f"contains(body, {literal(word)}) OR ({escapes_ascii})")
 
 
-def _strict_json(schema: str) -> str:
-    """SQL that parses ``body`` into a struct of ``page`` and ``whole``.
+def _json_values(data: str) -> str:
+    """SQL that parses ``body``, with ``data`` of the given type, as the start of an array that ends in a seal.
 
-    Spark stops reading at the end of the first JSON value and would overlook text after it. So the
-    body goes inside an object whose last field, ``whole``, is only reached if the body is well formed.
+    Spark stops reading at the end of the first JSON value and would overlook text after it. In the array,
+    only a body of exactly one value leaves the seal in second place, and no body can hold its own hash.
     """
     return f"""from_json(
-        concat('{{"page":', body, ',"whole":true}}'), 'page {schema}, whole BOOLEAN',
+        concat('[', body, ',{{"seal":"', xxhash64(body), '"}}]'), 'ARRAY<STRUCT<data: {data}, seal: STRING>>',
         map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
 
 
+def _is_one_object(values: str) -> str:
+    return f"(get({values}, 0) IS NOT NULL AND get({values}, 1).seal = string(xxhash64(body)))"
+
+
+def _unsign_text_years(records: str) -> str:
+    """SQL that blanks a year such as "-5", which is no string of digits, but not the JSON integer -5.
+
+    Both read as the same text, so the rare page with such a year is read again for its types.
+    """
+    is_text = "schema_of_variant(variant_get(typed, '$.year')) = 'STRING'"
+    values = {name: f"record.{name}" for name in RECORD_FIELDS}
+    values["year"] = f"if(startswith(record.year, '-') AND {is_text}, '', record.year)"
+    fields = ", ".join(f"'{name}', {value}" for name, value in values.items())
+    typed = "try_variant_get(try_parse_json(body), '$.data', 'ARRAY<VARIANT>')"
+    checked = f"zip_with({records}, {typed}, (record, typed) -> named_struct({fields}))"
+    return f"coalesce(if(exists({records}, record -> startswith(record.year, '-')), {checked}, NULL), {records})"
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add the array ``records`` to usable pages, and ``failure`` to the others.
 
     A failure is 'http_error', 'malformed' (not a JSON object) or 'no_data' (no array of objects).
     """
     require_columns(pages, ["http_status", "body"], "survey pages")
-    parsed = derive_once(pages, _json=f"CASE WHEN http_status = 200 THEN {_strict_json(PAGE_SCHEMA)} END")
-    usable = "_json.whole AND forall(_json.page.data, record -> record IS NOT NULL)"
+    parsed = derive_once(pages, _json=f"CASE WHEN http_status = 200 THEN {_json_values(RECORDS_SCHEMA)} END")
+    records = "get(_json, 0).data"
+    usable = f"{_is_one_object('_json')} AND forall({records}, record -> record IS NOT NULL)"
     # Only failed pages are read a second time, without looking inside, to tell why they failed.
-    is_object = f"exists(array({_strict_json('STRUCT<data: STRING>')}), json -> json.whole AND json.page IS NOT NULL)"
+    is_object = f"exists(array({_json_values('STRING')}), json -> {_is_one_object('json')})"
     return parsed.select(
         *pages.columns,
         *named(
-            records=f"CASE WHEN {usable} THEN _json.page.data END",
+            records=f"CASE WHEN {usable} THEN {_unsign_text_years(records)} END",
             failure=f"""
                 CASE WHEN {usable} THEN NULL
                      WHEN http_status IS DISTINCT FROM 200 THEN 'http_error'
@@ -89,7 +108,7 @@ def flatten_records(parsed: DataFrame, keep: Sequence[str] = ("page_id",), every
         *named(
             position="i + 1",
             **{name: f"record.{name}" for name in (*SERIES_FIELDS, "state_alpha")},
-            year=r"CASE WHEN record.year RLIKE r'^[0-9]+\z' THEN try_cast(record.year AS INT) END",
+            year=r"CASE WHEN record.year RLIKE r'^-?[0-9]+\z' THEN try_cast(record.year AS INT) END",
             reference_period_desc="record.reference_period_desc",
             unit_desc="record.unit_desc",
             amount=published_number("record.Value"),
