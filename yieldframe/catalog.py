@@ -9,11 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yieldframe.plans import climate, conditions, farms, harvest, panels
 from yieldframe.settings import PANEL_YEARS, Years
-from yieldframe.sources.survey_json import page_records, pages_mentioning
+from yieldframe.sources.climate_text import read_line_files, standard_state_codes
+from yieldframe.sources.panel_csv import read_upload_files
+from yieldframe.sources.survey_json import page_records, pages_mentioning, read_page_files
 from yieldframe.sources.tables import read_stream, read_table
+from yieldframe.storage import exists
 
 STATE = ("state",)
 COUNTY = ("county_id",)
+RAW_READERS = {"climate_lines": read_line_files, "survey_pages": read_page_files, "panel_uploads": read_upload_files}
 
 
 @dataclass(frozen=True)
@@ -24,8 +28,18 @@ class Catalog:
     folder: str
     years: Years = PANEL_YEARS
 
+    def location(self, name: str) -> str | None:
+        """Where an input is: at ``<name>.parquet``, else in a folder ``<name>`` of raw files, else nowhere."""
+        places = [f"{self.folder}/{name}.parquet", *([f"{self.folder}/{name}"] if name in RAW_READERS else [])]
+        return next((place for place in places if exists(self.spark, place)), None)
+
     def table(self, name: str) -> DataFrame:
-        """An input table."""
+        """An input table, from Parquet or from raw files. Without ``state_codes``, the standard ones apply."""
+        location = self.location(name)
+        if location == f"{self.folder}/{name}":
+            return RAW_READERS[name](self.spark, location)
+        if location is None and name == "state_codes":
+            return standard_state_codes(self.spark)
         return read_table(self.spark, self.folder, name)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -78,10 +92,15 @@ class Catalog:
         """Condition features per state and year."""
         return conditions.season_features(self.state_weekly, STATE)
 
+    @cached_property
+    def state_surveys(self) -> DataFrame:
+        """Yield, area and condition features per state and year, from one parse of the responses."""
+        return panels.state_surveys(self.page_records, years=self.years)
+
     @cached_property
     def rated_states(self) -> DataFrame:
         """The state panel with its condition features."""
-        return panels.rated_states(self.state_panel, self.state_features)
+        return panels.feature_panel(self.state_monthly, self.state_surveys, STATE, carry=conditions.FEATURES)
 
     @cached_property
     def county_releases(self) -> DataFrame:

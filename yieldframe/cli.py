@@ -5,18 +5,20 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import fields, replace
 
 from pyspark.sql import DataFrame
 
 from yieldframe.catalog import Catalog
 from yieldframe.jobs import farm_tables, ingest, state_models, state_tables, studies
+from yieldframe.plans import forecasts, harvest, panels
 from yieldframe.plans.farms import FARM
 from yieldframe.plans.models import BASELINE
 from yieldframe.queries import all_queries
 from yieldframe.session import get_session
-from yieldframe.settings import PANEL_YEARS, RATING_YEARS, STATES, TARGET_YEAR, TRAINING_YEARS, Years
+from yieldframe.settings import PANEL_YEARS, RATING_YEARS, STATES, TARGET_YEAR, TRAINING_YEARS, SourceOptions, Years
 from yieldframe.sources.sinks import save_by_suffix
+from yieldframe.storage import materialize
 from yieldframe.streaming import surveys, uploads, weather
 
 # Each stream's input table and the job that reads it.
@@ -34,27 +36,39 @@ def query(data: Catalog, args: argparse.Namespace) -> DataFrame:
     return save_by_suffix(all_queries()[args.name](data.spark, data.folder), args.save)
 
 
+def _options(args: argparse.Namespace) -> SourceOptions:
+    return SourceOptions(**{field.name: vars(args).get(field.name, field.default) for field in fields(SourceOptions)})
+
+
 def feature_panel(data: Catalog, args: argparse.Namespace) -> DataFrame:
     """Build the state feature panel."""
     inputs = map(data.table, ("climate_lines", "survey_pages", "state_codes"))
-    return state_tables.build_feature_panel(*inputs, args.output, args.years, args.states)
+    return state_tables.build_feature_panel(*inputs, args.output, args.years, args.states, options=_options(args))
 
 
 def condition_features(data: Catalog, args: argparse.Namespace) -> DataFrame:
     """Build the states' season condition features."""
-    pages = data.pages
-    return state_tables.build_condition_features(pages, args.rating_years, args.states, args.save).annual
+    return save_by_suffix(_features(data, args), args.save)
 
 
 def _features(data: Catalog, args: argparse.Namespace) -> DataFrame:
-    return state_tables.build_condition_features(data.pages, states=args.states).annual
+    tables = state_tables.build_condition_features(data.pages, args.rating_years, args.states, options=_options(args))
+    return tables.annual
+
+
+def national_model(data: Catalog, args: argparse.Namespace) -> DataFrame:
+    """Fit the published national yield to the states' weighted weather, and score every year."""
+    panel = data.state_panel.selectExpr("*", panels.PRODUCTION)
+    published = harvest.national_yield(data.harvest_records)
+    features = materialize(panels.national_features(panel, published, [args.method], [args.weight]))
+    return save_by_suffix(forecasts.published_yield_scores(features, replace(BASELINE, years=args.training)), args.save)
 
 
 def model_report(data: Catalog, args: argparse.Namespace) -> DataFrame:
     """Fit and report the national and state models from a stored panel."""
     features = _features(data, args)
     return state_models.write_model_report(
-        args.panel, features, args.output, args.states, args.target_year, args.strict
+        args.panel, features, args.output, args.states, args.target_year, args.strict, args.training
     )
 
 
@@ -68,7 +82,8 @@ def screening(data: Catalog, args: argparse.Namespace) -> DataFrame:
 
 def state_study(data: Catalog, args: argparse.Namespace) -> DataFrame:
     """Run or resume the whole state study."""
-    return studies.run_state_study(data.spark, data.folder, args.output, args.years, args.states, args.target_year)
+    choices = (args.years, args.states, args.target_year, args.training, args.rating_years, _options(args), args.strict)
+    return studies.run_state_study(data.spark, data.folder, args.output, *choices)
 
 
 def county_study(data: Catalog, args: argparse.Namespace) -> DataFrame:
@@ -92,6 +107,12 @@ def fit_farms(data: Catalog, args: argparse.Namespace) -> DataFrame:
     return farm_tables.store_models(data.farm_seasons, args.output, args.keys, model)
 
 
+def refresh_farms(data: Catalog, args: argparse.Namespace) -> DataFrame:
+    """Merge uploads into the stored farm panel, and refit the farms whose training rows changed."""
+    model = replace(BASELINE, years=args.training)
+    return farm_tables.refresh_models(data.farm_seasons, data.table("panel_uploads"), args.output, model)
+
+
 def score_farms(data: Catalog, args: argparse.Namespace) -> DataFrame:
     """Score all farm seasons with stored models."""
     model = replace(BASELINE, years=args.training)
@@ -116,7 +137,7 @@ def _year_range(default: Years, purpose: str) -> dict:
 ARGUMENTS = {
     "name": {"choices": all_queries(), "metavar": "NAME", "help": "a name from 'yieldframe list'"},
     "feed": {"choices": STREAMS},
-    "--input": {"required": True, "help": "folder of input tables"},
+    "--input": {"required": True, "help": "folder of input tables or raw files"},
     "--cores": {"type": int, "help": "run locally on this many cores"},
     "--output": {"required": True, "help": "folder for the job's tables"},
     "--save": {"help": "save the result here, as CSV or Parquet by the suffix"},
@@ -129,20 +150,31 @@ ARGUMENTS = {
     "--rating-years": _year_range(RATING_YEARS, "years of ratings"),
     "--training": _year_range(TRAINING_YEARS, "years that the models train on"),
     "--target-year": {"type": int, "default": TARGET_YEAR, "help": "year to forecast"},
+    "--period": {"help": "use only yields and areas of this period, such as YEAR for final figures"},
+    "--areas": {"choices": ("sum", "mean"), "default": "sum", "help": "how a year's area estimates are combined"},
+    "--skip-placeholders": {"action": "store_true", "help": "leave unobserved months out of the climate means"},
+    "--labels": {"choices": ("mean", "sum"), "default": "mean", "help": "how good and excellent are combined"},
+    "--method": {"default": "weighted", "help": "'weighted', or anything else for equal weights"},
+    "--weight": {"default": panels.WEIGHT, "help": "a panel column or production_bu; if absent, weights are equal"},
     "--strict": {"action": "store_true", "help": "fail, rather than warn, if data is too short"},
     "--every": {"help": "keep running at this interval, such as '10 minutes', rather than catch up and end"},
 }
+_PANEL_ARGUMENTS = ("--years", "--period", "--areas", "--skip-placeholders")
+_RATING_ARGUMENTS = ("--rating-years", "--labels")
+_MODEL_ARGUMENTS = ("--training", "--target-year", "--strict")
 COMMANDS = {
     query: ["name", "--save"],
-    feature_panel: ["--output", "--years", "--states"],
-    condition_features: ["--save", "--rating-years", "--states"],
-    model_report: ["--panel", "--output", "--states", "--target-year", "--strict"],
-    screening: ["--panel", "--save", "--plots", "--states", "--strict"],
-    state_study: ["--output", "--years", "--states", "--target-year"],
+    feature_panel: ["--output", "--states", *_PANEL_ARGUMENTS],
+    condition_features: ["--save", "--states", *_RATING_ARGUMENTS],
+    national_model: ["--save", "--method", "--weight", "--training"],
+    model_report: ["--panel", "--output", "--states", *_RATING_ARGUMENTS, *_MODEL_ARGUMENTS],
+    screening: ["--panel", "--save", "--plots", "--states", *_RATING_ARGUMENTS, "--strict"],
+    state_study: ["--output", "--states", *_PANEL_ARGUMENTS, *_RATING_ARGUMENTS, *_MODEL_ARGUMENTS],
     county_study: ["--output", "--years", "--training", "--target-year"],
     merge_climate: ["--output"],
     merge_uploads: ["--output"],
     fit_farms: ["--output", "--keys", "--training"],
+    refresh_farms: ["--output", "--training"],
     score_farms: ["--models", "--output", "--keys", "--training"],
     score_uploads: ["--models", "--output", "--every"],
     stream: ["feed", "--output", "--every"],

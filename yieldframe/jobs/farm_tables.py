@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldframe.functions.expressions import derive, quoted
+from yieldframe.functions.expressions import array_of, derive, named, quoted
 from yieldframe.operators.ordering import number_sorted_files
-from yieldframe.operators.regression import Model, fit_histories, fit_pooled, score
+from yieldframe.operators.regression import Model, fit_histories, fit_pooled, score, training_rows
 from yieldframe.plans.farms import FARM, FARM_YEAR
 from yieldframe.plans.models import BASELINE
 from yieldframe.session import concurrently
-from yieldframe.sources.keyed_table import KeyedTable
+from yieldframe.sources.keyed_table import KeyedTable, id_ranges
 from yieldframe.sources.panel_csv import rejected_uploads, upload_rows
-from yieldframe.sources.sinks import write_csv, write_parquet
+from yieldframe.sources.sinks import write_parquet, write_sorted_csv
 from yieldframe.sources.tables import PANEL_MEASURES
 from yieldframe.storage import materialize
 
@@ -23,6 +23,17 @@ from yieldframe.storage import materialize
 _UPLOAD_ORDER = ("received_at", "upload_id", "precedence")
 _BOOKKEEPING = ("received_at", "precedence")
 _STORED_COLUMNS = (*FARM_YEAR, "action", "upload_id", "county_id", "state", *PANEL_MEASURES, *_BOOKKEEPING)
+_FARM_RANGES = id_ranges("farm_id", 100_000)
+
+
+def stored_panel(spark: SparkSession, folder: str) -> KeyedTable:
+    """The panel that :func:`merge_uploads` keeps in ``folder``."""
+    return KeyedTable(spark, f"{folder}/panel", FARM_YEAR, _FARM_RANGES)
+
+
+def stored_models(spark: SparkSession, folder: str) -> KeyedTable:
+    """The model table that :func:`refresh_models` keeps in ``folder``."""
+    return KeyedTable(spark, f"{folder}/models", FARM, _FARM_RANGES, present="n_obs IS NOT NULL")
 
 
 def export_sorted(seasons: DataFrame, path: str) -> DataFrame:
@@ -32,7 +43,7 @@ def export_sorted(seasons: DataFrame, path: str) -> DataFrame:
     """
     order = [F.asc_nulls_last("state"), *FARM_YEAR]
     rows = seasons.selectExpr("state", *FARM_YEAR, *PANEL_MEASURES)
-    return number_sorted_files(write_csv(rows.orderBy(*order), path), order)
+    return number_sorted_files(write_sorted_csv(rows, path, order), order)
 
 
 def merge_uploads(seasons: DataFrame, uploads: DataFrame, folder: str) -> DataFrame:
@@ -41,7 +52,7 @@ def merge_uploads(seasons: DataFrame, uploads: DataFrame, folder: str) -> DataFr
     Each row says whether it was 'kept', 'updated' or 'inserted', and by which upload. Uploads may come
     in any batches and order, or twice. Rejected files and records without a year go to ``quarantine``.
     """
-    table = KeyedTable(seasons.sparkSession, f"{folder}/panel", FARM_YEAR)
+    table = stored_panel(seasons.sparkSession, folder)
     files = KeyedTable(seasons.sparkSession, f"{folder}/quarantine/files", ["upload_id"])
     undated = KeyedTable(seasons.sparkSession, f"{folder}/quarantine/records", ["upload_id", "row_no"])
 
@@ -69,6 +80,43 @@ def merge_uploads(seasons: DataFrame, uploads: DataFrame, folder: str) -> DataFr
     return table.read().drop(*_BOOKKEEPING)
 
 
+def refresh_models(seasons: DataFrame, uploads: DataFrame, folder: str, model: Model = BASELINE) -> DataFrame:
+    """Merge uploads into the panel in ``folder``, refit the farms whose training rows changed, and report on all.
+
+    Each stored model has a digest of the rows that it was trained on. Only the uploading farms' digests are
+    computed again, so a run that stopped after the merge is completed by running it again. A farm's
+    ``status`` is 'added', 'dropped', 'refitted' or 'unchanged'.
+    """
+    panel, models = stored_panel(seasons.sparkSession, folder), stored_models(seasons.sparkSession, folder)
+    # Adding zero makes -0.0 the same as 0.0.
+    row = array_of(f"{quoted(name)} + 0D" for name in ("year", model.target, *model.terms))
+    digest = {"digest": f"sha2(to_json(sort_array(collect_list({row}))), 256)"}
+
+    def fit(rows: DataFrame) -> DataFrame:
+        return fit_histories(training_rows(rows, model), FARM, [model], carry=digest)
+
+    if not models.exists():
+        models.upsert(fit(panel.read() if panel.exists() else seasons))
+    old = models.read().selectExpr(*FARM, *(f"{name} AS old_{name}" for name in ("digest", "n_obs", "rmse")))
+    merge_uploads(seasons, uploads, folder)
+
+    senders = materialize(uploads.select(*FARM).distinct())
+    digests = training_rows(panel.read(among=senders), model).groupBy(*FARM).agg(*named(**digest))
+    compared = digests.join(models.read(among=senders).selectExpr(*FARM, "digest AS old_digest"), list(FARM), "full")
+    changed = materialize(compared.where("digest IS DISTINCT FROM old_digest").select(*FARM))
+    if not changed.isEmpty():
+        models.upsert(changed.join(fit(panel.read(among=changed)), list(FARM), "left"))
+
+    status = """
+        CASE WHEN old_digest IS NULL THEN 'added'
+             WHEN digest IS NULL THEN 'dropped'
+             WHEN digest = old_digest THEN 'unchanged'
+             ELSE 'refitted'
+        END AS status"""
+    both = old.join(models.read(), list(FARM), "full")
+    return both.selectExpr(*FARM, status, "old_n_obs", "old_rmse", "n_obs", "rmse", "coef.*")
+
+
 def store_models(seasons: DataFrame, path: str, keys: Sequence[str] = FARM, model: Model = BASELINE) -> DataFrame:
     """Fit ``model`` to every group of a cleaned panel, replace the model table at ``path`` and return it.
 
@@ -83,6 +131,7 @@ def store_predictions(
     seasons: DataFrame, models_path: str, path: str, keys: Sequence[str] = FARM, model: Model = BASELINE
 ) -> DataFrame:
     """Score every season with the stored models, without refitting, and replace the table at ``path``."""
-    scored = score(seasons, seasons.sparkSession.read.parquet(models_path), keys, model)
+    fits = seasons.sparkSession.read.parquet(models_path)
+    scored = score(seasons, fits, keys, model, spread_by=None if "farm_id" in keys else "farm_id")
     columns = [*FARM_YEAR, "predicted", f"{quoted(model.target)} AS actual", f"{model.in_training} AS in_training"]
     return write_parquet(scored.selectExpr(*columns), path)

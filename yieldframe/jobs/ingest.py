@@ -29,10 +29,10 @@ def _split_pages(stored: DataFrame) -> StoredPages:
     )
 
 
-def store_pages(pages: DataFrame, path: str) -> StoredPages:
-    """Parse survey responses once into a Parquet table, which later jobs can filter at the scan."""
+def store_pages(pages: DataFrame, path: str, wanted: str = "true") -> StoredPages:
+    """Parse survey responses once into a Parquet table of the records that meet the SQL condition ``wanted``."""
     rows = flatten_records(parse_pages(pages), ["page_id", "request_id", "page_no", "failure"], every_page=True)
-    return _split_pages(write_parquet(rows, path))
+    return _split_pages(write_parquet(rows.where(f"failure IS NOT NULL OR ({wanted})"), path))
 
 
 def read_stored_pages(spark: SparkSession, path: str) -> StoredPages:
@@ -50,7 +50,7 @@ def merge_climate_releases(lines: DataFrame, path: str) -> DataFrame:
 
     Releases may be merged in any batches, in any order and more than once.
     """
-    table = KeyedTable(lines.sparkSession, path, RELEASE_KEYS)
+    table = KeyedTable(lines.sparkSession, path, RELEASE_KEYS, partition_by="year")
     table.merge(county_releases(lines), RELEASE_ORDER)
     return county_monthly(table.read())
 

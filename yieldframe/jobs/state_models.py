@@ -13,9 +13,9 @@ from yieldframe.plans import forecasts, panels
 from yieldframe.plans.conditions import FEATURES
 from yieldframe.plans.models import NATIONAL_MODELS
 from yieldframe.session import concurrently
-from yieldframe.settings import MIN_SEASONS, NATION, STATES, TARGET_YEAR
+from yieldframe.settings import MIN_SEASONS, NATION, STATES, TARGET_YEAR, TRAINING_YEARS, Years
 from yieldframe.sources.panel_csv import read_state_panel
-from yieldframe.sources.sinks import write_report
+from yieldframe.sources.sinks import write_parquet, write_report
 from yieldframe.storage import materialize
 
 log = logging.getLogger(__name__)
@@ -34,9 +34,11 @@ def load_model_frame(panel_path: str, features: DataFrame, states: Sequence[str]
     return panels.model_frame(materialize(panels.rated_states(panel, features, states)))
 
 
-def checked_national_forecasts(frame: DataFrame, year: int = TARGET_YEAR, strict: bool = False) -> DataFrame:
+def checked_national_forecasts(
+    frame: DataFrame, year: int = TARGET_YEAR, strict: bool = False, training: Years = TRAINING_YEARS
+) -> DataFrame:
     """The national forecasts. A missing target row or too short a training set is logged, or raised if ``strict``."""
-    fitted = materialize(forecasts.national_forecasts(frame, year))
+    fitted = materialize(forecasts.national_forecasts(frame, year, training))
     has_target_row = dict(fitted.select("model", "has_target_row").collect())
     unfitted = [model.name for model in NATIONAL_MODELS if model.name not in has_target_row]
     problems = [f"Too few complete years to fit {name}" for name in unfitted]
@@ -53,15 +55,25 @@ def write_model_report(
     states: Sequence[str] = STATES,
     year: int = TARGET_YEAR,
     strict: bool = False,
+    training: Years = TRAINING_YEARS,
+    backtests_path: str | None = None,
 ) -> DataFrame:
-    """Fit the three national models and two for each state, store all results as one CSV and return it."""
+    """Fit the three national models and two for each state, store all results as one CSV and return it.
+
+    With ``backtests_path``, the forecasts of both models for the states and 'US' are also stored, as Parquet.
+    """
     frame = load_model_frame(panel_path, features, states)
-    national, by_state = concurrently(
-        features.sparkSession,
-        lambda: checked_national_forecasts(frame, year, strict),
-        lambda: materialize(forecasts.state_backtests(frame, year)),
-    )
-    return write_report(forecasts.stacked_results(national, by_state), results_path, ["source", "state", "metric"])
+
+    def write_results() -> DataFrame:
+        national = checked_national_forecasts(frame, year, strict, training)
+        stacked = forecasts.stacked_results(national, forecasts.state_backtests(frame, year, training))
+        return write_report(stacked, results_path, ["source", "state", "metric"])
+
+    def write_backtests() -> None:
+        if backtests_path:
+            write_parquet(forecasts.place_backtests(frame, year, training), backtests_path)
+
+    return concurrently(features.sparkSession, write_results, write_backtests)[0]
 
 
 def load_screening_frame(panel_path: str, features: DataFrame) -> DataFrame:

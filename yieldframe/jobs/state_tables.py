@@ -12,7 +12,7 @@ from yieldframe.jobs.ingest import store_pages
 from yieldframe.operators.checks import complete_rows
 from yieldframe.plans import climate, conditions, harvest, panels
 from yieldframe.session import concurrently
-from yieldframe.settings import PANEL_YEARS, RATING_YEARS, STATES, Years
+from yieldframe.settings import ALL_FIGURES, PANEL_YEARS, RATING_YEARS, STATES, SourceOptions, Years
 from yieldframe.sources.panel_csv import write_state_panel
 from yieldframe.sources.sinks import save_by_suffix, write_csv, write_parquet, write_report
 from yieldframe.sources.survey_json import page_records, require_fields
@@ -60,21 +60,27 @@ def build_feature_panel(
     years: Years = PANEL_YEARS,
     states: Sequence[str] = STATES,
     weight: str = panels.WEIGHT,
+    options: SourceOptions = ALL_FIGURES,
+    keep_all_records: bool = False,
 ) -> DataFrame:
     """From raw climate lines and survey responses, store the state panel with a weighted 'US' row per year.
 
     The tables it is made from, and a list of the unusable pages, go to ``raw`` in ``folder``.
+    Of the survey records, those are only yields and areas, unless a later job needs ``keep_all_records``.
     Malformed climate lines are dropped. Returns the stored panel.
     """
     spark = lines.sparkSession
 
     def read_surveys() -> tuple[DataFrame, DataFrame]:
-        stored = store_pages(pages, f"{folder}/{RECORDS}")
-        return materialize(harvest.state_harvest(stored.records, states, years)), stored.unusable
+        wanted = "true" if keep_all_records else f"{harvest.YIELD.condition} OR {harvest.AREA.condition}"
+        stored = store_pages(pages, f"{folder}/{RECORDS}", wanted)
+        harvests = harvest.state_harvest(stored.records, states, years, period=options.period, areas=options.areas)
+        return materialize(harvests), stored.unusable
 
-    monthly, (harvests, unusable) = concurrently(
-        spark, lambda: materialize(climate.state_monthly(lines, state_codes, states, years)), read_surveys
-    )
+    def read_climate() -> DataFrame:
+        return materialize(climate.state_monthly(lines, state_codes, states, years, options.skip_placeholders))
+
+    monthly, (harvests, unusable) = concurrently(spark, read_climate, read_surveys)
     panel = panels.with_nation(panels.feature_panel(monthly, harvests, ["state"]), weight)
     areas = harvests.where("acres_harvested IS NOT NULL").drop("yield_bu_acre")
     stored_panel, *_ = concurrently(
@@ -103,6 +109,7 @@ def build_condition_features(
     save_path: str | None = None,
     set_aside_path: str | None = None,
     records: DataFrame | None = None,
+    options: SourceOptions = ALL_FIGURES,
 ) -> ConditionTables:
     """Turn survey responses into the states' weekly conditions and seven season features.
 
@@ -113,12 +120,13 @@ def build_condition_features(
         save_path: Where to save the features, as Parquet or CSV by its suffix.
         set_aside_path: Where to store the ratings whose period has no week number.
         records: The pages' records, if they are already flattened and stored.
+        options: Says how the labels of a bucket are combined.
     """
     ratings = materialize(conditions.state_ratings(page_records(pages) if records is None else records, states, years))
     # One complete rating proves that every required field occurs, and spares a second pass over the pages.
     if complete_rows(ratings).isEmpty():
         require_fields(pages)
-    weekly = conditions.weekly_conditions(ratings, ["state"])
+    weekly = conditions.weekly_conditions(ratings, ["state"], options.labels)
     undated = ratings.where("week IS NULL").drop("week")
     annual, set_aside = concurrently(
         pages.sparkSession,

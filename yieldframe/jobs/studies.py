@@ -16,13 +16,25 @@ from yieldframe.operators.validation import forecast_year
 from yieldframe.plans.forecasts import state_comparison
 from yieldframe.plans.models import AUGMENTED, BASELINE, outcome_columns
 from yieldframe.plans.panels import COUNTY_PANEL_SCHEMA, county_panel
-from yieldframe.settings import PANEL_YEARS, STATES, TARGET_YEAR, TRAINING_YEARS, Years
+from yieldframe.settings import (
+    ALL_FIGURES,
+    PANEL_YEARS,
+    RATING_YEARS,
+    STATES,
+    TARGET_YEAR,
+    TRAINING_YEARS,
+    SourceOptions,
+    Years,
+)
 from yieldframe.sources.sinks import write_parquet
 from yieldframe.storage import signature
 
+# Where the state study stores the forecasts of the states and the nation, relative to its output folder.
+BACKTESTS = "results/backtests"
+
 
 def _input_signatures(data: Catalog, *tables: str) -> dict[str, list[int]]:
-    return {name: signature(data.spark, f"{data.folder}/{name}.parquet") for name in tables}
+    return {name: signature(data.spark, data.location(name)) for name in tables if data.location(name)}
 
 
 def run_state_study(
@@ -32,39 +44,48 @@ def run_state_study(
     years: Years = PANEL_YEARS,
     states: Sequence[str] = STATES,
     target_year: int = TARGET_YEAR,
+    training: Years = TRAINING_YEARS,
+    rating_years: Years = RATING_YEARS,
+    options: SourceOptions = ALL_FIGURES,
+    strict: bool = False,
 ) -> DataFrame:
     """Build the state panel and the condition features, then fit and report all models.
 
-    Tables go to ``raw``, ``processed`` and ``results`` in ``output_folder``. Returns each state's
-    baseline and augmented backtest, read from the stored results.
+    The inputs are tables or raw files, as ``Catalog`` finds them. Tables go to ``raw``, ``processed`` and
+    ``results`` in ``output_folder``. A missing 'US' target row or too short a training set is logged, or
+    raised if ``strict``. Returns each state's baseline and augmented backtest, read from the stored results.
     """
     data = Catalog(spark, input_folder, years)
     pages = data.pages
     features = f"{output_folder}/processed/condition_features.parquet"
     undated = f"{output_folder}/raw/ratings_without_week"
     results = f"{output_folder}/results/yield_models"
+    backtests = f"{output_folder}/{BACKTESTS}"
 
     def build_panel() -> None:
+        panel_options = {"options": options, "keep_all_records": True}
         lines, codes = data.table("climate_lines"), data.table("state_codes")
-        state_tables.build_feature_panel(lines, pages, codes, output_folder, years, states)
+        state_tables.build_feature_panel(lines, pages, codes, output_folder, years, states, **panel_options)
 
     def build_conditions() -> None:
         records = read_stored_pages(spark, f"{output_folder}/{state_tables.RECORDS}").records
-        state_tables.build_condition_features(pages, years, states, features, undated, records)
+        state_tables.build_condition_features(pages, rating_years, states, features, undated, records, options)
 
     def fit_models() -> DataFrame:
         panel = f"{output_folder}/{state_tables.STATE_PANEL}"
-        return write_model_report(panel, spark.read.parquet(features), results, states, target_year)
+        rated = spark.read.parquet(features)
+        return write_model_report(panel, rated, results, states, target_year, strict, training, backtests)
 
     inputs = _input_signatures(data, "climate_lines", "survey_pages", "state_codes")
+    spans = {"years": years, "rating_years": rating_years, "training": training, "target": target_year}
     outcomes = run_stages(
         spark,
         output_folder,
-        {"folder": input_folder, "inputs": inputs, "years": years, "states": list(states), "target": target_year},
+        {"folder": input_folder, "inputs": inputs, "states": list(states), "options": options, **spans},
         [
             Stage("panel", [f"{output_folder}/{name}" for name in state_tables.PANEL_OUTPUTS], build_panel),
             Stage("conditions", [features, undated], build_conditions),
-            Stage("models", [results], fit_models),
+            Stage("models", [results, backtests], fit_models),
         ],
     )
     return state_comparison(outcomes["models"], target_year)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,14 +26,21 @@ def head_and_tail(frame: DataFrame, order: Sequence[str], n: int = 5) -> DataFra
     return both.select("*", *named(total_rows=frame.selectExpr("count(*)").scalar()))
 
 
+def _numbers(file_name: str) -> list[int]:
+    """The task's number, and the file's within the task, in a name such as part-00012-<uuid>-c003.csv."""
+    return [int(number) for number in re.findall(r"(?:^part-|[-.]c(?=[0-9]+\.[a-z]+(?:\.|$)))([0-9]+)", file_name)]
+
+
 def number_sorted_files(stored: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     """Add ``position``, from 1 without gaps, to a table that was written sorted and is read from its files.
 
-    A row's position is its place in its own file plus the length of all files before it in name
-    order. Only those lengths are gathered: one number for each task of the write.
+    A row's position is its place in its own file plus the length of all files before it. Files go
+    by the numbers in their names, which Spark pads only up to 99999. Only their lengths are gathered: one
+    number for each task of the write.
     """
     rows = stored.selectExpr("_metadata.file_name AS _file", "*")
-    files = rows.groupBy("_file").count().toArrow().sort_by("_file")
+    files = rows.groupBy("_file").count().toArrow()
+    files = files.take(pa.array(sorted(range(len(files)), key=lambda i: _numbers(files["_file"][i].as_py())), "int64"))
     starts = files.append_column("_start", pc.subtract(pc.cumulative_sum(files["count"]), files["count"]))
     offsets = stored.sparkSession.createDataFrame(starts.drop_columns("count"))
     placed = rows.withColumn("_place", F.row_number().over(Window.partitionBy("_file").orderBy(*order)))

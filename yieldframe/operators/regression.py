@@ -34,6 +34,7 @@ from yieldframe.functions.linalg import (
     to_struct,
 )
 from yieldframe.functions.text import finite
+from yieldframe.operators.joins import salted_join
 from yieldframe.operators.moments import group_moments
 from yieldframe.settings import Years
 
@@ -231,7 +232,13 @@ def fit_pooled(rows: DataFrame, keys: Sequence[str], model: Model) -> DataFrame:
     return fit_moments(group_moments(training_rows(rows, model), keys, [*model.terms, model.target]), keys, model)
 
 
-def score(rows: DataFrame, fits: DataFrame, keys: Sequence[str], model: Model) -> DataFrame:
-    """Join rows to their group's fit and add ``predicted``, which is null if a term is."""
-    joined = with_terms(rows, model).join(fits, list(keys))
+def score(
+    rows: DataFrame, fits: DataFrame, keys: Sequence[str], model: Model, spread_by: str | None = None
+) -> DataFrame:
+    """Join rows to their group's fit and add ``predicted``, which is null if a term is.
+
+    Where a group can be large, ``spread_by`` names a column by which its rows are split among tasks.
+    """
+    rows = with_terms(rows, model)
+    joined = salted_join(rows, fits, keys, spread_by, "inner") if spread_by else rows.join(fits, list(keys))
     return joined.selectExpr("*", f"{prediction(model.terms)} AS predicted")

@@ -20,6 +20,8 @@ from yieldframe.sources.climate_text import MONTHS, PLACEHOLDERS, PREFIXES, vali
 
 MONTH_COLUMNS = {element: [f"{prefix}_{month}" for month in MONTHS] for element, prefix in PREFIXES.items()}
 ALL_MONTH_COLUMNS = [column for columns in MONTH_COLUMNS.values() for column in columns]
+# All that the growing season needs of a monthly table.
+SEASON_COLUMNS = ("year", "has_temperature", "has_precipitation", "p_jun", "t_jul", "p_jul", "t_aug", "p_aug")
 
 # A county's line is replaced by a later release for the same year and element.
 RELEASE_KEYS = ("county_id", "year", "element")

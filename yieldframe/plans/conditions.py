@@ -38,7 +38,7 @@ MIDSUMMER_WEEKS = tuple(range(FIRST_WEEK, LAST_WEEK + 1))
 FEATURE_WEEKS = (EARLY_WEEK, *MIDSUMMER_WEEKS)
 CURVE_COLUMNS = tuple(f"week_{week}" for week in MIDSUMMER_WEEKS)
 
-_MIDSUMMER = f"week BETWEEN {FIRST_WEEK} AND {LAST_WEEK}"
+IN_MIDSUMMER = f"week BETWEEN {FIRST_WEEK} AND {LAST_WEEK}"
 _PLACED = all_present(["county_id", "year", "week"])
 
 
@@ -48,27 +48,42 @@ def _ge_in(week: int) -> str:
 
 # Each season feature as an aggregate over a place's weeks. 'gex' stands for good or excellent.
 FEATURES = {
-    "gex_ja_mean": f"avg(ge) FILTER (WHERE {_MIDSUMMER})",
-    "gex_ja_min": f"min(ge) FILTER (WHERE {_MIDSUMMER})",
-    "fair_ja_mean": f"avg(fair) FILTER (WHERE {_MIDSUMMER})",
-    "pvp_ja_max": f"max(pvp) FILTER (WHERE {_MIDSUMMER})",
-    "cond_index_ja_mean": f"avg(cond_index) FILTER (WHERE {_MIDSUMMER})",
+    "gex_ja_mean": f"avg(ge) FILTER (WHERE {IN_MIDSUMMER})",
+    "gex_ja_min": f"min(ge) FILTER (WHERE {IN_MIDSUMMER})",
+    "fair_ja_mean": f"avg(fair) FILTER (WHERE {IN_MIDSUMMER})",
+    "pvp_ja_max": f"max(pvp) FILTER (WHERE {IN_MIDSUMMER})",
+    "cond_index_ja_mean": f"avg(cond_index) FILTER (WHERE {IN_MIDSUMMER})",
     "gex_week31": f"coalesce({_ge_in(MIDDLE_WEEK)}, 0D)",
     "gex_trend": f"coalesce({_ge_in(LAST_WEEK)}, 0D) - coalesce({_ge_in(EARLY_WEEK)}, 0D)",
 }
+# What a week's means are made from. Unlike means, these can be added up as further ratings arrive.
+WEEKLY_TOTALS = {
+    f"{bucket}_{total}": f"{total}(pct) FILTER (WHERE bucket = '{bucket}')"
+    for bucket in RATING_BUCKETS
+    for total in ("sum", "count")
+}
 
 
-def _ratings(records: DataFrame, level: str, commodity: str) -> DataFrame:
-    series = {
+def rating_series(level: str, commodity: str = COMMODITY) -> dict[str, str]:
+    """How the survey describes a crop's ratings for states or counties."""
+    return {
         "source_desc": "SURVEY",
         "group_desc": "FIELD CROPS",
         "commodity_desc": commodity,
         "statisticcat_desc": "CONDITION",
         "agg_level_desc": level,
     }
+
+
+def with_week_and_label(records: DataFrame) -> DataFrame:
+    """Add the ``week`` and the ``label`` that survey records have if they are ratings."""
+    return derive_once(records, week=week_number("reference_period_desc"), label=rating_label("unit_desc"))
+
+
+def _ratings(records: DataFrame, level: str, commodity: str) -> DataFrame:
+    series = rating_series(level, commodity)
     require_columns(records, [*series, "year", "reference_period_desc", "unit_desc"], "The survey table")
-    selected = records.where(matching(**series))
-    return derive_once(selected, week=week_number("reference_period_desc"), label=rating_label("unit_desc"))
+    return with_week_and_label(records.where(matching(**series)))
 
 
 def state_ratings(
@@ -125,9 +140,20 @@ def weekly_conditions(ratings: DataFrame, keys: Sequence[str], combine: Literal[
     return derive(weeks, cond_index=condition_index()).selectExpr("* EXCEPT (n_ratings)", "n_ratings")
 
 
+def weekly_totals(ratings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The :data:`WEEKLY_TOTALS` per place and week."""
+    return bucketed(ratings).groupBy(*keys, "year", "week").agg(*named(**WEEKLY_TOTALS))
+
+
+def weekly_means(totals: DataFrame) -> DataFrame:
+    """Add the figures of :func:`weekly_conditions` to :func:`weekly_totals`."""
+    means = {bucket: f"coalesce(try_divide({bucket}_sum, {bucket}_count), 0D)" for bucket in RATING_BUCKETS}
+    return derive(derive(totals, **means), cond_index=condition_index())
+
+
 def season_features(weekly: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The seven :data:`FEATURES` for every place and year with a midsummer week. None is ever null."""
-    weeks = weekly.where(f"week = {EARLY_WEEK} OR {_MIDSUMMER}")
+    weeks = weekly.where(f"week = {EARLY_WEEK} OR {IN_MIDSUMMER}")
     seasons = weeks.groupBy(*keys, "year").agg(*named(**FEATURES, last_week="max(week)"))
     return seasons.where(f"last_week >= {FIRST_WEEK}").drop("last_week")
 
@@ -167,7 +193,7 @@ def fill_gaps(weekly: DataFrame, keys: Sequence[str]) -> DataFrame:
         f"lead(week) {in_order} AS next_week",
         f"lead(ge) {in_order} AS next_ge",
         f"if(lag(week) {in_order} IS NULL, {EARLY_WEEK}, greatest(week, {EARLY_WEEK})) AS from_week",
-        f"bool_or({_MIDSUMMER}) OVER ({season}) AS has_midsummer",
+        f"bool_or({IN_MIDSUMMER}) OVER ({season}) AS has_midsummer",
     )
     to_week = f"least(next_week - 1, {LAST_WEEK})"
     weeks = reports.where(f"has_midsummer AND from_week <= {to_week}").selectExpr(
@@ -190,7 +216,7 @@ def features_as_of(ratings: DataFrame, keys: Sequence[str], cutoff_months: Seque
     figure from all records. The cutoffs are columns until the end, so the ratings are not multiplied.
     """
     months_in = "(year(load_time) - bigint(year)) * 12 + month(load_time)"
-    timed = derive(bucketed(ratings).where(_MIDSUMMER), months_in=months_in)
+    timed = derive(bucketed(ratings).where(IN_MIDSUMMER), months_in=months_in)
     known = {
         f"ge_{month:d}": f"CASE WHEN min(months_in) < {month} THEN {bucket_mean('ge', f'months_in < {month}')} END"
         for month in cutoff_months
@@ -207,7 +233,7 @@ def features_as_of(ratings: DataFrame, keys: Sequence[str], cutoff_months: Seque
 def midsummer_curves(weekly: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per place and year, with the ``ge`` of each midsummer week as ``week_27`` to ``week_35``."""
     weeks = named(**{column: _ge_in(week) for column, week in zip(CURVE_COLUMNS, MIDSUMMER_WEEKS)})
-    return weekly.where(_MIDSUMMER).groupBy(*keys, "year").agg(*weeks)
+    return weekly.where(IN_MIDSUMMER).groupBy(*keys, "year").agg(*weeks)
 
 
 def area_weighted(

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from yieldframe.functions.expressions import derive, exact, literal
-from yieldframe.operators.regression import fit_histories
+from yieldframe.operators.regression import Model, fit_histories, prediction, with_terms
 from yieldframe.operators.reshape import stack_tables, to_long
 from yieldframe.operators.scenarios import fit_scenario, scenario_breakdown
 from yieldframe.operators.validation import backtest, forecast_year, rolling_backtest
@@ -17,9 +19,18 @@ from yieldframe.plans.models import (
     NATIONAL_BP,
     NATIONAL_MODELS,
     average_season,
+    national_models,
     outcome_columns,
 )
-from yieldframe.settings import MIN_PLANNING_SEASONS, MIN_SEASONS, NATION, ROLLING_YEARS, TARGET_YEAR, Years
+from yieldframe.settings import (
+    MIN_PLANNING_SEASONS,
+    MIN_SEASONS,
+    NATION,
+    ROLLING_YEARS,
+    TARGET_YEAR,
+    TRAINING_YEARS,
+    Years,
+)
 
 METRICS = ("n_obs", "r2", "r2_adj", "rmse")
 
@@ -32,14 +43,15 @@ def national_fits(frame: DataFrame) -> DataFrame:
     return fit_histories(frame.where(_IS_NATION), ["state"], NATIONAL_MODELS, details=True).where(_LONG_ENOUGH)
 
 
-def national_forecasts(frame: DataFrame, year: int = TARGET_YEAR) -> DataFrame:
+def national_forecasts(frame: DataFrame, year: int = TARGET_YEAR, training: Years = TRAINING_YEARS) -> DataFrame:
     """Each national model's first training year, accuracy and forecast, and ``has_target_row``.
 
     The model with ratings needs five seasons. It only shows what ratings add, and makes no forecast.
     """
-    first_years = (f"{literal(model.name)}, min(year) FILTER (WHERE {model.in_training})" for model in NATIONAL_MODELS)
+    models = national_models(training)
+    first_years = (f"{literal(model.name)}, min(year) FILTER (WHERE {model.in_training})" for model in models)
     starts = {"starts": f"map({', '.join(first_years)})"}
-    fits = forecast_year(frame.where(_IS_NATION), ["state"], NATIONAL_MODELS, year, carry=starts)
+    fits = forecast_year(frame.where(_IS_NATION), ["state"], models, year, carry=starts)
     return fits.where(_LONG_ENOUGH).selectExpr(
         "model",
         "starts[model] AS first_year",
@@ -55,9 +67,33 @@ def national_scenario(frame: DataFrame, benchmark: float = BENCHMARK_YIELD, year
     return derive(scenario_breakdown(scenario, []), error=f"forecast - {exact(benchmark)}")
 
 
-def state_backtests(frame: DataFrame, year: int = TARGET_YEAR) -> DataFrame:
+def published_yield_scores(features: DataFrame, model: Model = NATIONAL_B) -> DataFrame:
+    """Fit the published yield to each weighting of ``national_features``, and score all its years.
+
+    A weighting without a training row keeps its years, with ``n_obs`` 0 and no prediction.
+    """
+    keys = ["method", "weight_column"]
+    fits = fit_histories(features, keys, [model]).select(*keys, "n_obs", "coef")
+    scored = derive(with_terms(features, model).join(fits, keys, "left"), predicted=prediction(model.terms))
+    inputs = ["weight_total", "jun_shortfall", "temp_ja", "prec_ja"]
+    outcomes = [f"{model.target} AS actual", "predicted", f"predicted - {model.target} AS error"]
+    return scored.selectExpr(*keys, "year", *inputs, "coalesce(n_obs, 0) AS n_obs", *outcomes)
+
+
+def _backtests(frame: DataFrame, year: int, training: Years) -> DataFrame:
+    return backtest(frame, ["state"], [replace(model, years=training) for model in (BASELINE, AUGMENTED)], year)
+
+
+def place_backtests(frame: DataFrame, year: int = TARGET_YEAR, training: Years = TRAINING_YEARS) -> DataFrame:
+    """Both models' accuracy and forecast for every state and for 'US', whose model with ratings needs five seasons."""
+    too_short = f"{_IS_NATION} AND model = '{AUGMENTED.name}' AND n_obs < {MIN_SEASONS}"
+    fits = _backtests(frame, year, training).where(f"NOT ({too_short})")
+    return fits.select("state", "model", "n_obs", "r2", "rmse", "actual", "forecast", "error")
+
+
+def state_backtests(frame: DataFrame, year: int = TARGET_YEAR, training: Years = TRAINING_YEARS) -> DataFrame:
     """Each state's 'baseline' and 'augmented' model: accuracy, the backtest on one year, and the struct ``coef``."""
-    fits = backtest(frame.where(f"NOT {_IS_NATION}"), ["state"], [BASELINE, AUGMENTED], year)
+    fits = _backtests(frame.where(f"NOT {_IS_NATION}"), year, training)
     return fits.selectExpr("state", "model", *METRICS, *outcome_columns(year), "coef")
 
 

@@ -11,7 +11,7 @@ from yieldframe.functions.agronomy import hectares, tonnes_per_hectare
 from yieldframe.functions.expressions import derive, listed, matching, named, one_of, quoted
 from yieldframe.functions.text import published_number
 from yieldframe.operators.rollup import rollup_levels
-from yieldframe.settings import COMMODITY, MIN_SEASONS, NATION, PANEL_YEARS, STATES, TRAINING_YEARS, Years
+from yieldframe.settings import COMMODITY, FINAL_PERIOD, MIN_SEASONS, NATION, PANEL_YEARS, STATES, TRAINING_YEARS, Years
 
 
 class Statistic(NamedTuple):
@@ -36,7 +36,20 @@ class Statistic(NamedTuple):
 FIELD_CROPS = matching(source_desc="SURVEY", sector_desc="CROPS", group_desc="FIELD CROPS")
 YIELD = Statistic("YIELD", "BU / ACRE", "mean")
 AREA = Statistic("AREA HARVESTED", "ACRES", "sum")
-FINAL_PERIOD = "YEAR"
+STATE_STATISTICS = {"yield_bu_acre": YIELD, "acres_harvested": AREA}
+
+
+def is_estimate(level: str, statistics: Mapping[str, Statistic], years: Years, commodity: str = COMMODITY) -> str:
+    """SQL condition that a record is an estimate of one of the statistics."""
+    wanted = " OR ".join(statistic.condition for statistic in statistics.values())
+    series = matching(commodity_desc=commodity, agg_level_desc=level)
+    return f"({FIELD_CROPS} AND {series} AND ({wanted}) AND {years.condition})"
+
+
+def combined(statistics: Mapping[str, Statistic]) -> dict[str, str]:
+    """The SQL aggregate of each statistic over a place's records of one year."""
+    aggregates = {"mean": "avg(amount)", "sum": "sum(coalesce(amount, 0D))"}
+    return {name: f"{aggregates[kind.combine]} FILTER (WHERE {kind.condition})" for name, kind in statistics.items()}
 
 
 def yearly_statistics(
@@ -52,12 +65,8 @@ def yearly_statistics(
     Repeated records all count. A statistic without records is null. If all its figures are withheld,
     a mean is null and a sum 0.
     """
-    wanted = " OR ".join(statistic.condition for statistic in statistics.values())
-    series = matching(commodity_desc=commodity, agg_level_desc=level)
-    aggregates = {"mean": "avg(amount)", "sum": "sum(coalesce(amount, 0D))"}
-    figures = {name: f"{aggregates[kind.combine]} FILTER (WHERE {kind.condition})" for name, kind in statistics.items()}
-    selected = records.where(f"{FIELD_CROPS} AND {series} AND ({wanted}) AND {years.condition}")
-    return selected.groupBy(*keys, "year").agg(*named(**figures))
+    selected = records.where(is_estimate(level, statistics, years, commodity))
+    return selected.groupBy(*keys, "year").agg(*named(**combined(statistics)))
 
 
 def _of_states(records: DataFrame, states: Sequence[str]) -> DataFrame:
@@ -70,9 +79,11 @@ def state_harvest(
     years: Years = PANEL_YEARS,
     commodity: str = COMMODITY,
     period: str | None = None,
+    areas: Literal["mean", "sum"] = "sum",
 ) -> DataFrame:
-    """Mean yield and total harvested area per state and year, from flattened survey responses."""
-    statistics = {"yield_bu_acre": YIELD._replace(period=period), "acres_harvested": AREA._replace(period=period)}
+    """Mean yield and harvested area per state and year, from flattened survey responses."""
+    area = AREA._replace(period=period, combine=areas)
+    statistics = {"yield_bu_acre": YIELD._replace(period=period), "acres_harvested": area}
     harvest = yearly_statistics(_of_states(records, states), "STATE", ["state"], statistics, years, commodity)
     return derive(harvest, harvest_ha=hectares("acres_harvested"))
 
@@ -83,6 +94,15 @@ def national_yield(records: DataFrame, years: Years = PANEL_YEARS, period: str |
     return derive(yields, yield_t_ha=tonnes_per_hectare("yield_bu_acre"))
 
 
+def published_harvest(records: DataFrame, states: Sequence[str] = STATES, years: Years = PANEL_YEARS) -> DataFrame:
+    """:func:`state_harvest` and, as state 'US', the published national figures, in one pass over the records."""
+    national, by_state = (is_estimate(level, STATE_STATISTICS, years) for level in ("NATIONAL", "STATE"))
+    selected = records.where(f"{national} OR ({by_state} AND {one_of('state_alpha', states)})")
+    places = selected.groupBy(*named(state=f"if(agg_level_desc = 'STATE', state_alpha, '{NATION}')"), "year")
+    figures = places.agg(*named(**combined(STATE_STATISTICS)))
+    return derive(figures, harvest_ha=hectares("acres_harvested"), yield_t_ha=tonnes_per_hectare("yield_bu_acre"))
+
+
 def _county_estimates(extract: DataFrame, kind: str, years: Years) -> DataFrame:
     """County records of one kind. That is tested first, as it rules out the ratings, which are most rows."""
     return extract.where(

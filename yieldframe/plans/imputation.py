@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from yieldframe.functions.expressions import derive, named
+from yieldframe.functions.expressions import derive, listed, named
 from yieldframe.operators.joins import salted_join
 from yieldframe.operators.regression import Model
 from yieldframe.operators.reshape import stack_tables
@@ -25,7 +25,7 @@ _DISTRICT_YEAR = ("region", "district", "year")
 def county_evidence(
     weather: DataFrame, harvest: DataFrame, features: DataFrame, counties: DataFrame, years: Years = PANEL_YEARS
 ) -> DataFrame:
-    """One row per county and year that any source mentions, with what is known about it.
+    """A row for every year of every county that is listed or has evidence, with what is known about it.
 
     Weather and ratings are given as departures from the county's own mean, so that an unknown one is 0.
     """
@@ -34,8 +34,14 @@ def county_evidence(
         weather.selectExpr("county_id", "year", *WEATHER),
         features.selectExpr("county_id", "year", *RATINGS),
     ]
-    known = named(**{name: f"max({name})" for name in ("yield_bu_acre", "acres_harvested", *WEATHER, *RATINGS)})
-    seasons = stack_tables(sources).where(years.condition).groupBy("county_id", "year").agg(*known)
+    mentioned = stack_tables([*sources, counties.selectExpr("county_id", f"{years.first:d} AS year")])
+    figures = ("yield_bu_acre", "acres_harvested", *WEATHER, *RATINGS)
+    known = named(**{name: f"max({name})" for name in figures})
+    reported = mentioned.where(years.condition).groupBy("county_id", "year").agg(*known)
+    by_year = f"map_from_entries(collect_list(struct(year, struct({listed(figures)}))))"
+    histories = reported.groupBy("county_id").agg(*named(by_year=by_year))
+    every_year = histories.selectExpr("*", f"explode(sequence({years.first:d}, {years.last:d})) AS year")
+    seasons = derive(every_year, known="try_element_at(by_year, year)").select("county_id", "year", "known.*")
     departure = "coalesce({0} - avg({0}) OVER (PARTITION BY county_id), 0D)"
     departures = derive(seasons, **{name: departure.format(name) for name in (*WEATHER, *RATINGS)})
     return departures.join(counties.select("county_id", "state", "district_id"), "county_id", "left")
@@ -106,17 +112,20 @@ def filled_rollup(filled: DataFrame) -> DataFrame:
     """Area-weighted state and national yields over all counties of :func:`fill_yields`, estimates included.
 
     An unknown area is taken as the county's mean; a county that never reports one has no weight.
+    ``n_unweighted`` counts those of the ``n_counties``. Counties without a state count towards the nation only.
     ``published_yield`` leaves the estimates out, and ``estimated_share`` is their part of the area.
     """
-    weighed = derive(filled, acres="coalesce(acres_harvested, avg(acres_harvested) OVER (PARTITION BY county_id))")
+    areas = derive(filled, acres="coalesce(acres_harvested, avg(acres_harvested) OVER (PARTITION BY county_id))")
+    weighed = derive(areas, acres="CASE WHEN acres > 0 THEN acres END")
     published = "FILTER (WHERE NOT is_estimated)"
     figures = {
         "n_counties": "count(*)",
+        "n_unweighted": "count_if(acres IS NULL)",
         "acres_harvested": "sum(acres)",
         "yield_bu_acre": "sum(yield_bu_acre * acres) / sum(acres)",
         "published_yield": f"sum(yield_bu_acre * acres) {published} / sum(acres) {published}",
         "estimated_share": "sum(if(is_estimated, acres, 0)) / sum(acres)",
     }
     levels = {"state": ["state"], "nation": []}
-    totals = rollup_levels(weighed.where("acres > 0 AND state IS NOT NULL"), ["year"], levels, **figures)
+    totals = rollup_levels(weighed, ["year"], levels, **figures).where("level = 'nation' OR state IS NOT NULL")
     return totals.selectExpr("level", f"coalesce(state, '{NATION}') AS state", "year", *figures)

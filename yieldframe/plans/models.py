@@ -42,6 +42,13 @@ NATIONAL_MODELS = (NATIONAL_A, NATIONAL_B, NATIONAL_BP)
 BENCHMARK_YIELD = 49.8
 
 
+def national_models(training: Years = TRAINING_YEARS) -> list[Model]:
+    """The three national models for other training years. The first still ends in 2013 if they include that."""
+    last = NATIONAL_A.years.last
+    early = Years(training.first, last) if last in training else training
+    return [replace(model, years=early if model is NATIONAL_A else training) for model in NATIONAL_MODELS]
+
+
 def average_season(years_ahead: int = 0) -> dict[str, str]:
     """Assumptions for a forecast made before the season: mean weather, no dry June and no one-off event.
 

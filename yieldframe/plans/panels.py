@@ -2,34 +2,71 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import product, starmap
 
 from pyspark.sql import DataFrame
 
-from yieldframe.functions.agronomy import event_dummy, trend_index
-from yieldframe.functions.expressions import derive, expand, literal, named, one_of
-from yieldframe.operators.checks import require_columns
+from yieldframe.functions.agronomy import (
+    RATING_BUCKETS,
+    condition_index,
+    event_dummy,
+    hectares,
+    rating_bucket,
+    trend_index,
+)
+from yieldframe.functions.expressions import derive, expand, literal, matching, named, one_of, quoted
+from yieldframe.operators.checks import complete_rows
 from yieldframe.operators.reshape import stack_tables
 from yieldframe.operators.rollup import append_rollup, weighted_mean, weighted_rollup
 from yieldframe.plans.climate import MONTH_COLUMNS, season_weather, with_june_shortfall
-from yieldframe.plans.conditions import FEATURES
-from yieldframe.settings import NATION, PANEL_YEARS, STATES, Years
+from yieldframe.plans.conditions import FEATURES, IN_MIDSUMMER, bucket_mean, rating_series, with_week_and_label
+from yieldframe.plans.harvest import STATE_STATISTICS, combined, is_estimate
+from yieldframe.settings import NATION, PANEL_YEARS, RATING_YEARS, STATES, Years
 from yieldframe.sources.tables import PANEL_MEASURES, ddl
 
 WEIGHT = "harvest_ha"
-# What each way of averaging states weighs them by.
-WEIGHTINGS = {"weighted": WEIGHT, "equal": "1D"}
+PRODUCTION = "yield_bu_acre * acres_harvested AS production_bu"
+# The ways of averaging states.
+METHODS = ("weighted", "equal")
 
 COUNTY_PANEL_SCHEMA = ddl(
     {"county_id": "bigint", "year": "int", "state": "string", **dict.fromkeys(PANEL_MEASURES, "double")}
 )
 
 
-def feature_panel(monthly: DataFrame, harvest: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The nine model measures for every place and year with weather. Harvests without weather give no row."""
+def feature_panel(monthly: DataFrame, harvest: DataFrame, keys: Sequence[str], carry: Iterable[str] = ()) -> DataFrame:
+    """The nine model measures for every place and year with weather, and the ``carry`` columns of ``harvest``.
+
+    Harvests without weather give no row.
+    """
     weather = with_june_shortfall(season_weather(monthly, keys), keys)
     joined = derive(weather.join(harvest, [*keys, "year"], "left"), trend=trend_index(), dummy_2003=event_dummy())
-    return joined.selectExpr(*keys, "year", *(f"double({name}) AS {name}" for name in PANEL_MEASURES))
+    return joined.selectExpr(*keys, "year", *(f"double({name}) AS {name}" for name in PANEL_MEASURES), *carry)
+
+
+def state_surveys(
+    records: DataFrame, states: Sequence[str] = STATES, years: Years = PANEL_YEARS, rating_years: Years = RATING_YEARS
+) -> DataFrame:
+    """Yield, area and the condition features per state and year, in one pass over flattened survey responses.
+
+    What a state did not report is null. Ratings are first reduced by week, and estimates to a row without one.
+    """
+    is_rating = f"({matching(**rating_series('STATE'))} AND {rating_years.condition})"
+    wanted = f"{one_of('state_alpha', states)} AND ({is_rating} OR {is_estimate('STATE', STATE_STATISTICS, years)})"
+    rows = derive(with_week_and_label(records.where(wanted)), bucket=rating_bucket("label"), pct="amount")
+    place = named(state="state_alpha", year="year", week=f"CASE WHEN {is_rating} AND bucket IS NOT NULL THEN week END")
+    buckets = {bucket: bucket_mean(bucket) for bucket in RATING_BUCKETS}
+    weeks = rows.groupBy(*place).agg(*named(**buckets, **combined(STATE_STATISTICS)))
+    figures = {name: f"max({name})" for name in STATE_STATISTICS}
+    figures |= {name: f"CASE WHEN bool_or({IN_MIDSUMMER}) THEN {feature} END" for name, feature in FEATURES.items()}
+    seasons = derive(weeks, cond_index=condition_index()).groupBy("state", "year").agg(*named(**figures))
+    return derive(seasons, harvest_ha=hectares("acres_harvested"))
+
+
+def features_of(surveys: DataFrame) -> DataFrame:
+    """The condition features of the rated rows of :func:`state_surveys`."""
+    return complete_rows(surveys.select("state", "year", *FEATURES))
 
 
 def county_panel(monthly: DataFrame, harvest: DataFrame, counties: DataFrame, years: Years = PANEL_YEARS) -> DataFrame:
@@ -66,29 +103,32 @@ def screening_frame(panel: DataFrame, features: DataFrame) -> DataFrame:
 
 
 def national_features(
-    panel: DataFrame, national_yield: DataFrame, methods: Sequence[str] = tuple(WEIGHTINGS)
+    panel: DataFrame, national_yield: DataFrame, methods: Sequence[str] = METHODS, weights: Sequence[str] = (WEIGHT,)
 ) -> DataFrame:
-    """Yearly national predictors from a state panel, for each method, beside the published national yield.
+    """Yearly national predictors from a state panel, per ``method`` and ``weight_column``, beside the published yield.
 
-    Unlike in the 'US' rows of a panel, rain is averaged before it is squared, and a state without an
-    area leaves the weighted means null.
+    Method 'weighted' weighs the states by the column. Under any other method, or if the panel lacks the
+    column, each weighs 1. Unlike in the 'US' rows of a panel, rain is averaged before it is squared, and a
+    state without a weight leaves the means null.
     """
-    if "weighted" in methods:
-        require_columns(panel, [WEIGHT], "The state panel")
-    weightings = expand(["method", "weight"], ((literal(method), WEIGHTINGS[method]) for method in methods))
+
+    def weighting(method: str, weight: str) -> tuple[str, str, str]:
+        weighted = method == "weighted" and weight.lower() in map(str.lower, panel.columns)
+        return literal(method), literal(weight), f"double({quoted(weight)})" if weighted else "1D"
+
+    weightings = expand(["method", "weight_column", "_weight"], starmap(weighting, product(methods, weights)))
     states = panel.where(f"state != '{NATION}'").selectExpr("*", weightings)
-    yearly = states.groupBy("method", "year").agg(
-        *named(
-            trend=trend_index(),
-            **{name: weighted_mean(name, "weight") for name in ("jun_shortfall", "temp_ja", "prec_ja")},
-            prec_ja_sq=f"pow({weighted_mean('prec_ja', 'weight')}, 2)",
-            dummy_2003=event_dummy(),
-            harvest_total_acres="coalesce(sum(acres_harvested), 0D)",
-            harvest_total_ha="coalesce(sum(weight), 0D)",
-        )
-    )
-    leading = ["method", "year", "yield_bu_acre", "yield_t_ha"]
-    return yearly.join(national_yield, "year", "left").selectExpr(*leading, f"* EXCEPT ({', '.join(leading)})")
+    figures = {
+        "trend": trend_index(),
+        **{name: weighted_mean(name, "_weight") for name in ("jun_shortfall", "temp_ja", "prec_ja")},
+        "prec_ja_sq": f"pow({weighted_mean('prec_ja', '_weight')}, 2)",
+        "dummy_2003": event_dummy(),
+        "harvest_total_acres": "coalesce(sum(acres_harvested), 0D)",
+        "weight_total": "coalesce(sum(_weight), 0D)",
+    }
+    keys, yields = ["method", "weight_column", "year"], ["yield_bu_acre", "yield_t_ha"]
+    yearly = states.groupBy(*keys).agg(*named(**figures))
+    return yearly.join(national_yield.select("year", *yields), "year", "left").select(*keys, *yields, *figures)
 
 
 def source_coverage(

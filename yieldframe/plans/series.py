@@ -19,6 +19,8 @@ ESTIMATE_KEYS = (
     "year",
     "reference_period_desc",
 )
+# The columns of revision_ends, and the aggregates that merge two such summaries.
+REVISION_ENDS = {"earliest": "min", "latest": "max", "n_versions": "sum"}
 LOAD_KEYS = ("commodity", "load_week", "word")
 
 
@@ -84,17 +86,17 @@ def estimate_versions(extract: DataFrame) -> DataFrame:
     return estimates.select(*ESTIMATE_KEYS, "record_id", "load_time", *named(amount=published_number("value")))
 
 
-def current_estimates(versions: DataFrame) -> DataFrame:
-    """From distinct :func:`estimate_versions`, each estimate's latest and first figure and its number of versions."""
+def revision_ends(versions: DataFrame) -> DataFrame:
+    """From distinct :func:`estimate_versions`, each estimate's earliest and latest version and their number."""
     version = "struct(load_time, record_id, amount)"
-    return versions.groupBy(*ESTIMATE_KEYS).agg(
-        *named(
-            record_id=f"max({version}).record_id",
-            amount=f"max({version}).amount",
-            first_amount=f"min({version}).amount",
-            n_versions="count(*)",
-        )
-    )
+    ends = named(earliest=f"min({version})", latest=f"max({version})", n_versions="count(*)")
+    return versions.groupBy(*ESTIMATE_KEYS).agg(*ends)
+
+
+def current_estimates(ends: DataFrame) -> DataFrame:
+    """From :func:`revision_ends`, each estimate's latest and first figure and its number of versions."""
+    figures = ["latest.record_id", "latest.amount", "earliest.amount AS first_amount", "n_versions"]
+    return ends.selectExpr(*ESTIMATE_KEYS, *figures)
 
 
 def loaded_ratings(extract: DataFrame, allowed_days: int = 7) -> DataFrame:

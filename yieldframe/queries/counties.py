@@ -8,9 +8,10 @@ from yieldframe.catalog import COUNTY, Catalog
 from yieldframe.jobs import ingest, studies
 from yieldframe.operators.components import principal_scores
 from yieldframe.operators.lines import rank_features
-from yieldframe.plans import climate, conditions, harvest, imputation, panels, weather_effects
+from yieldframe.plans import climate, conditions, harvest, imputation, outlook, panels, weather_effects
+from yieldframe.session import concurrently
 from yieldframe.settings import MIN_SEASONS
-from yieldframe.storage import new_folder
+from yieldframe.storage import materialize, new_folder
 
 
 def county_climate_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,6 +133,14 @@ def county_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.run_county_study(spark, data_dir, new_folder(spark, "county-study"))
 
 
+def in_season_outlook_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yield and production of counties, states and the nation as forecast after each month from May to August."""
+    data = Catalog(spark, data_dir)
+    summers = data.county_monthly.where(data.years.condition).select(*COUNTY, *climate.SEASON_COLUMNS)
+    inputs = concurrently(spark, lambda: materialize(summers), lambda: materialize(data.county_harvest))
+    return outlook.outlook_rollup(outlook.county_outlook(*inputs), data.counties)
+
+
 def forward_month_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four monthly weather figures that together best explain each state's yield deviations."""
     data = Catalog(spark, data_dir)

@@ -98,6 +98,12 @@ def farm_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return fits.selectExpr("farm_id", "n_obs", "model_rank", "coef.*", "r2", "r2_adj", "rmse")
 
 
+def farm_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the stored farm models up to date with the uploads, refitting only where training rows changed."""
+    data = Catalog(spark, data_dir)
+    return farm_tables.refresh_models(data.farm_seasons, data.table("panel_uploads"), new_folder(spark, "farm-refresh"))
+
+
 def farm_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every farm's 2020 yield as forecast from its observed weather, and the error."""
     fits = validation.backtest(_seasons(spark, data_dir), FARM, [BASELINE], TARGET_YEAR)

@@ -4,26 +4,40 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yieldframe.catalog import Catalog
+from yieldframe.catalog import STATE, Catalog
 from yieldframe.jobs import state_models, state_tables, studies
 from yieldframe.operators import inference
 from yieldframe.plans import climate, forecasts, harvest, panels
 from yieldframe.session import concurrently
+from yieldframe.settings import FINAL_FIGURES, NATION, Years
 from yieldframe.sources.panel_csv import write_state_panel
 from yieldframe.storage import materialize, new_folder
 
 
-def _stored_panel_and_features(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
-    """What the model jobs start from: the path of a newly stored state panel, and the condition features."""
-    data, path = Catalog(spark, data_dir), new_folder(spark, "state-panel")
-    _, features = concurrently(
+def _panel_and_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The state panel and the condition features, from one parse of the survey responses."""
+    data = Catalog(spark, data_dir)
+    monthly, surveys = concurrently(
         spark,
-        lambda: write_state_panel(panels.with_nation(materialize(data.state_panel)), path),
-        lambda: materialize(data.state_features),
+        lambda: materialize(data.state_monthly.select("state", *climate.SEASON_COLUMNS)),
+        lambda: materialize(data.state_surveys),
     )
+    return panels.feature_panel(monthly, surveys, STATE), panels.features_of(surveys)
+
+
+def _stored_panel_and_features(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
+    """What the model jobs start from: the path of a newly stored state panel, and the condition features."""
+    (panel, features), path = _panel_and_features(spark, data_dir), new_folder(spark, "state-panel")
+    write_state_panel(panels.with_nation(panel), path)
     return path, features
 
 
+def _panel_and_published_yield(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    data = Catalog(spark, data_dir)
+    published = materialize(harvest.published_harvest(data.harvest_records))
+    return panels.feature_panel(data.state_monthly, published, STATE), published.where(f"state = '{NATION}'")
+
+
 def _national_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.national_frame(Catalog(spark, data_dir).rated_states)
 
@@ -77,8 +91,16 @@ def build_condition_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def national_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly national predictors, area-weighted and equally weighted, beside the published yield."""
-    data = Catalog(spark, data_dir)
-    return panels.national_features(data.state_panel, harvest.national_yield(data.harvest_records))
+    features = panels.national_features(*_panel_and_published_yield(spark, data_dir))
+    return features.drop("weight_column").withColumnRenamed("weight_total", "harvest_total_ha")
+
+
+def published_yield_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weather model fitted to the published national yield under three weightings, and scored on every year."""
+    panel, published = _panel_and_published_yield(spark, data_dir)
+    panel = panel.selectExpr("*", panels.PRODUCTION)
+    features = panels.national_features(panel, published, ["weighted"], ["harvest_ha", "production_bu", "planted_ha"])
+    return forecasts.published_yield_scores(materialize(features)).drop("method")
 
 
 def model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,10 +150,18 @@ def forecast_study_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.run_state_study(spark, data_dir, new_folder(spark, "state-study"))
 
 
+def raw_file_study_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the study on final figures and observed months only, and backtest the states and the nation on 2015."""
+    folder = new_folder(spark, "final-figure-study")
+    studies.run_state_study(
+        spark, data_dir, folder, target_year=2015, training=Years(1988, 2014), options=FINAL_FIGURES
+    )
+    return spark.read.parquet(f"{folder}/{studies.BACKTESTS}")
+
+
 def screening_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condition features and yield weighted up to one national row per year, over the rated states."""
-    data = Catalog(spark, data_dir)
-    return panels.screening_frame(data.state_panel, data.state_features)
+    return panels.screening_frame(*_panel_and_features(spark, data_dir))
 
 
 def condition_screening_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Literal
 
 
 @dataclass(frozen=True)
@@ -34,6 +35,27 @@ class Years:
         return f"(year BETWEEN {self.first:d} AND {self.last:d})"
 
 
+@dataclass(frozen=True)
+class SourceOptions:
+    """How the state tables read their sources. By default every estimate and reading counts as it stands.
+
+    Attributes:
+        period: Use only the yields and areas of this period; 'YEAR' leaves out in-season forecasts.
+        areas: How a state's several area estimates of a year are combined.
+        skip_placeholders: Leave the marks for unobserved months out of the climate means.
+        labels: How the labels of a rating bucket, such as good and excellent, are combined.
+    """
+
+    period: str | None = None
+    areas: Literal["mean", "sum"] = "sum"
+    skip_placeholders: bool = False
+    labels: Literal["mean", "sum"] = "mean"
+
+
+FINAL_PERIOD = "YEAR"
+ALL_FIGURES = SourceOptions()
+FINAL_FIGURES = SourceOptions(FINAL_PERIOD, areas="mean", skip_placeholders=True, labels="sum")
+
 # The seven main soybean states, and the label of rows that add states up.
 STATES = ("IA", "IL", "IN", "OH", "MO", "MN", "NE")
 NATION = "US"
@@ -44,6 +66,7 @@ RATING_YEARS = Years(1988, 2025)
 TRAINING_YEARS = Years(1988, 2019)
 TARGET_YEAR = 2020
 ROLLING_YEARS = Years(2010, 2024)
+OUTLOOK_YEARS = Years(2020, 2024)
 
 # The trend counts years from this one, whichever years a panel covers.
 TREND_BASE_YEAR = 1987

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from yieldframe.functions.expressions import array_of, derive_once, literal, named
 from yieldframe.functions.text import DECIMAL, NOT_SPACE, SPACE, strip
 from yieldframe.operators.checks import require_columns
+from yieldframe.settings import NATION
 
 MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 # Each element's column prefix, and the reading that the files print for an unobserved month.
@@ -22,6 +23,11 @@ PLACEHOLDERS = {"temperature": -99.9, "precipitation": -9.99}
 # Region codes up to 50 are states and 110 is the nation. The others are multi-state regions.
 LAST_STATE_CODE = 50
 NATION_CODE = 110
+# The states by region code, from 1: the contiguous ones in order of their names, then Hawaii and Alaska.
+CODED_STATES = """
+    AL AZ AR CA CO CT DE FL GA ID IL IN IA KS KY LA ME MD MA MI MN MS MO MT NE
+    NV NH NJ NM NY NC ND OH OK OR PA RI SC SD TN TX UT VT VA WA WV WI WY HI AK
+""".split()
 
 _HEADER = "(?s)^[0-9]{3}.{3}[0-9]{4}"
 _TWELVE_NUMBERS = rf"^{SPACE}*+({DECIMAL}(?:{SPACE}++{DECIMAL}){{11}})(?:{SPACE}|\z)"
@@ -31,6 +37,12 @@ _FIELD_WIDTH = 7
 _FIXED_WIDTH_LINE = r"^[0-9]{10}(?: (?:  | [-0-9]|[-0-9][0-9])[0-9]\.[0-9][0-9]){12}\z"
 
 
+def standard_state_codes(spark: SparkSession) -> DataFrame:
+    """The ``state_codes`` table, for raw files that come without one."""
+    states = spark.range(1).selectExpr(f"posexplode({array_of(map(literal, [*CODED_STATES, NATION]))}) AS (i, state)")
+    return states.selectExpr("state", f"bigint(if(i < {LAST_STATE_CODE}, i + 1, {NATION_CODE})) AS state_code")
+
+
 def read_line_files(spark: SparkSession, folder: str, element: str | None = None) -> DataFrame:
     """Read a folder of climate text files in the shape of the ``climate_lines`` table.
 

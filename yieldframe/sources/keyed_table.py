@@ -2,88 +2,91 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from yieldframe.functions.expressions import listed, quoted
 from yieldframe.operators.dedup import latest_rows
 from yieldframe.sources.sinks import write_parquet
-from yieldframe.storage import is_finished, list_names
+from yieldframe.storage import is_finished, list_names, materialize, read_text, write_text
 
-PART_NAME = re.compile(r"([0-9]{8})-(all|changes)")
+
+def id_ranges(column: str, width: int, n_ranges: int = 1024) -> str:
+    """SQL that keeps runs of ``width`` consecutive ids together, in at most ``n_ranges`` partitions."""
+    return f"pmod({quoted(column)} DIV {width:d}, {n_ranges:d})"
+
+
+class _Manifest(NamedTuple):
+    """The table after the write of part ``number``: its schema, and the parts that make up each partition."""
+
+    number: int
+    schema: dict
+    parts: dict[str, list[int]]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A stored table with one row per key, written by one job at a time. Keys must not be null.
 
-    It is a folder of numbered parts: one with all rows, then one with the changed rows of each
-    upsert, so an upsert costs as much as its changes and not as much as the table. Finished parts
-    are never altered and unfinished ones are never read, so a write that stops midway leaves the
-    earlier table as it was. After ``max_changes`` upserts the parts are folded into a new full one.
+    Every upsert writes its rows as a new part, divided by ``partition_by``, and then a manifest. Finished
+    parts are never altered, so a write that stops midway leaves the earlier table as it was. A merge reads
+    only the partitions that it touches, and a partition is rewritten only after ``max_changes`` upserts of
+    its own. Folders that ``folders()`` no longer lists can be deleted.
+
+    Attributes:
+        partition_by: SQL for an integer of few values, made from key columns.
+        present: SQL condition on a row. Upserting a row that fails it deletes the key.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
+    partition_by: str = "0"
+    present: str = "true"
     max_changes: int = 32
 
-    def parts(self) -> list[str]:
-        """Names of the parts that make up the table now. Any older ones can be deleted."""
-        current: list[str] = []
-        for name in reversed(list_names(self.spark, self.path)):
-            if PART_NAME.fullmatch(name) and is_finished(self.spark, f"{self.path}/{name}"):
-                current.insert(0, name)
-                if name.endswith("all"):
-                    break
-        return current
-
     def exists(self) -> bool:
         """Whether a first write has finished."""
-        return bool(self.parts())
+        return self._manifest().number >= 0
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current row of every key, or of those that match a row of ``among`` in the key columns it has."""
-        folders = [f"{self.path}/{name}" for name in self.parts()]
-        if not folders:
-            raise FileNotFoundError(f"No finished table at {self.path}")
+    def folders(self) -> list[str]:
+        """The folders that make up the table now."""
+        return [self._folder(number, name) for name, numbers in self._manifest().parts.items() for number in numbers]
 
-        def wanted(part: DataFrame) -> DataFrame:
-            return part if among is None else part.join(among, among.columns, "left_semi")
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The current row of every key, or of those that match a row of ``among`` in the key columns it has.
 
-        full = self.spark.read.parquet(folders[0])
-        if len(folders) == 1:
-            return wanted(full).drop("_part")
-        changes = wanted(self.spark.read.schema(full.schema).parquet(*folders[1:]))
-        unchanged = wanted(full).join(changes.select(*self.keys), list(self.keys), "left_anti")
-        return latest_rows(changes, self.keys, ["_part"]).unionByName(unchanged).drop("_part")
+        ``among`` is read several times, and needs the columns of ``partition_by``.
+        """
+        if among is None:
+            return self._read_partitions(None, None)
+        touched = among.selectExpr(f"string(int({self.partition_by}))").distinct().collect()
+        return self._read_partitions([name for (name,) in touched], among)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or replace rows, at most one per key, and return their stored copy. Doing it twice changes nothing."""
-        parts = self.parts()
-        written = self._write(rows, parts, "changes" if parts else "all")
-        if len(parts) >= self.max_changes:
-            self.compact()
+        written = self._write(rows)
+        if crowded := [name for name, numbers in self._manifest().parts.items() if len(numbers) > self.max_changes]:
+            self._write(self._read_partitions(crowded, None), replacing=crowded)
         return written
 
-    def compact(self) -> None:
-        """Fold all changes into a new full part, which reads as a plain scan."""
-        self._write(self.read(), self.parts(), "all")
-
     def newer(self, rows: DataFrame, version: Sequence[str]) -> DataFrame:
-        """Each key's latest row by ``version``, if it is later than the stored one.
+        """Each key's latest row by ``version``, if it is later than the stored one. ``rows`` is computed once.
 
         The stored row comes along as the struct ``stored``, which is null for a new key.
         """
-        stored = self.read(among=rows.select(*self.keys).distinct()).select(*self.keys, F.struct("*").alias("stored"))
-        offered = listed(version)
+        offers = materialize(latest_rows(rows, self.keys, version))
+        stored = self.read(among=offers.select(*self.keys)).select(*self.keys, F.struct("*").alias("stored"))
         known = ", ".join(f"stored.{quoted(name)}" for name in version)
-        paired = latest_rows(rows, self.keys, version).join(stored, list(self.keys), "left")
-        return paired.where(f"stored IS NULL OR struct({offered}) > struct({known})")
+        paired = offers.join(stored, list(self.keys), "left")
+        return paired.where(f"stored IS NULL OR struct({listed(version)}) > struct({known})")
 
     def merge(self, rows: DataFrame, version: Sequence[str]) -> None:
         """Keep each key's latest row by ``version``, however the rows are batched, ordered or repeated."""
@@ -92,6 +95,48 @@ class KeyedTable:
         else:
             self.upsert(latest_rows(rows, self.keys, version))
 
-    def _write(self, rows: DataFrame, parts: list[str], kind: str) -> DataFrame:
-        number = int(PART_NAME.fullmatch(parts[-1])[1]) + 1 if parts else 0
-        return write_parquet(rows.withColumn("_part", F.lit(number)), f"{self.path}/{number:08d}-{kind}").drop("_part")
+    def _folder(self, number: int, partition: str) -> str:
+        return f"{self.path}/_part={number}/_partition={partition}"
+
+    def _manifest(self) -> _Manifest:
+        """The latest manifest that was written to its end."""
+        for name in reversed(list_names(self.spark, f"{self.path}/_manifests")):
+            with suppress(json.JSONDecodeError):
+                manifest = _Manifest(**json.loads(read_text(self.spark, f"{self.path}/_manifests/{name}")))
+                if is_finished(self.spark, f"{self.path}/_part={manifest.number}"):
+                    return manifest
+        return _Manifest(-1, {}, {})
+
+    def _read_partitions(self, names: Iterable[str] | None, among: DataFrame | None) -> DataFrame:
+        manifest = self._manifest()
+        if manifest.number < 0:
+            raise FileNotFoundError(f"No finished table at {self.path}")
+        parts = manifest.parts if names is None else {name: manifest.parts.get(name, []) for name in names}
+
+        def scan(which: slice) -> DataFrame:
+            folders = [self._folder(number, name) for name, numbers in parts.items() for number in numbers[which]]
+            schema = StructType.fromJson(manifest.schema).add("_part", "integer").add("_partition", "string")
+            rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+            if among is None:
+                return rows
+            return rows.where(F.col("_partition").isin(*parts)).join(among, among.columns, "left_semi")
+
+        rows = scan(slice(0, 1))
+        if any(len(numbers) > 1 for numbers in parts.values()):
+            changes = scan(slice(1, None))
+            unchanged = rows.join(changes.select(*self.keys), list(self.keys), "left_anti")
+            rows = latest_rows(changes, self.keys, ["_part"]).unionByName(unchanged)
+        return rows.where(self.present).drop("_part", "_partition")
+
+    def _write(self, rows: DataFrame, replacing: Sequence[str] = ()) -> DataFrame:
+        earlier = self._manifest()
+        number = earlier.number + 1
+        folder, placed = f"{self.path}/_part={number}", rows.selectExpr("*", f"int({self.partition_by}) AS _partition")
+        written = write_parquet(placed, folder, ["_partition"])
+        parts = {name: numbers for name, numbers in earlier.parts.items() if name not in replacing}
+        for name in list_names(self.spark, folder):
+            if name.startswith("_partition="):
+                parts.setdefault(name.removeprefix("_partition="), []).append(number)
+        manifest = _Manifest(number, rows.schema.jsonValue(), parts)
+        write_text(self.spark, f"{self.path}/_manifests/{number:010d}.json", json.dumps(manifest._asdict()))
+        return written.drop("_partition")

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from yieldframe.storage import SUCCESS_MARKER, list_names
@@ -38,7 +38,8 @@ def write_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ())
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what :func:`write_csv` wrote, checking every file's header against the schema."""
-    return spark.read.options(**CSV_OPTIONS, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(path, schema)
+    strict = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+    return spark.read.options(**CSV_OPTIONS, **strict, recursiveFileLookup=True).csv(path, schema)
 
 
 def write_csv(frame: DataFrame, path: str) -> DataFrame:
@@ -47,6 +48,16 @@ def write_csv(frame: DataFrame, path: str) -> DataFrame:
     return read_csv(frame.sparkSession, path, frame.schema)
 
 
+def write_sorted_csv(frame: DataFrame, path: str, order: Sequence[str | Column]) -> DataFrame:
+    """Store a table as CSV files whose paths, in name order, hold it sorted, and return the stored copy.
+
+    Files go by the thousand into zero-padded folders, so names that are compared always have as many digits.
+    """
+    placed = frame.repartitionByRange(*order).selectExpr("*", "lpad(spark_partition_id() DIV 1000, 7, '0') AS files")
+    _replace_table(placed.sortWithinPartitions("files", *order), path, "csv", ["files"], **CSV_OPTIONS)
+    return read_csv(frame.sparkSession, path, frame.schema)
+
+
 def write_report(frame: DataFrame, path: str, order: Sequence[str]) -> DataFrame:
     """Store a summary as one sorted CSV file. Only for tables of a few rows per state and year."""
     return write_csv(frame.repartition(1).sortWithinPartitions(*order), path)

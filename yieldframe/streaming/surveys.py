@@ -6,16 +6,17 @@ batches; without one the job takes what has landed and ends.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from yieldframe.functions.expressions import derive
+from yieldframe.functions.expressions import derive, named
 from yieldframe.plans import conditions, series
-from yieldframe.sources.keyed_table import KeyedTable
+from yieldframe.sources.keyed_table import KeyedTable, id_ranges
 from yieldframe.sources.survey_json import flatten_records, parse_pages
 from yieldframe.streaming.feeds import BatchLog, Feed, start_batches, start_upserts
+from yieldframe.storage import materialize
 
 
 def ingest_pages(pages: DataFrame, folder: str, every: str | None = None) -> Feed:
@@ -26,7 +27,7 @@ def ingest_pages(pages: DataFrame, folder: str, every: str | None = None) -> Fee
     """
     spark, page_columns = pages.sparkSession, [*pages.columns, "failure"]
     records, quarantine = BatchLog(spark, f"{folder}/records"), BatchLog(spark, f"{folder}/quarantine")
-    current = KeyedTable(spark, f"{folder}/current_pages", ["request_id", "page_no"])
+    current = KeyedTable(spark, f"{folder}/current_pages", ["request_id", "page_no"], id_ranges("request_id", 1 << 16))
 
     def store(batch: DataFrame, number: int) -> None:
         parsed = derive(parse_pages(batch), body="CASE WHEN failure IS NOT NULL THEN body END", arrival=f"{number}L")
@@ -43,43 +44,67 @@ def ingest_pages(pages: DataFrame, folder: str, every: str | None = None) -> Fee
     return Feed([start_batches(pages, store, f"{folder}/checkpoint", every)], read)
 
 
-def _track_groups(
-    records: DataFrame, keys: Sequence[str], summarise: Callable[[DataFrame], DataFrame], folder: str, every: str | None
-) -> Feed:
-    """Keep one row per group in ``current``, counting each record once however late or often it comes.
+def _accumulate(
+    batch: DataFrame,
+    number: int,
+    totals: KeyedTable,
+    summarise: Callable[[DataFrame], DataFrame],
+    combine: Mapping[str, str],
+) -> DataFrame:
+    """Fold the records that no earlier batch had into ``totals``, and return the totals that changed.
 
-    No lateness bound applies, so every record must be remembered. They are kept in the table ``records``
-    and not as streaming state, where each would cost many times the space and time. A batch adds its
-    records, and the groups that it touches are summarised again, reading only their crop years.
+    No lateness bound applies, so every record must be remembered. They are kept in a table beside the
+    totals and not as streaming state, where each would cost many times the space and time. Only its ids
+    are ever read again, and only in the ranges that a batch has. ``combine`` names the aggregate that
+    merges each column of two summaries. Rows of both tables bear their batch, so a replay adds nothing twice.
     """
-    seen = KeyedTable(records.sparkSession, f"{folder}/records", [*keys, "record_id"])
-    current = KeyedTable(records.sparkSession, f"{folder}/current", keys)
-
-    def refresh(batch: DataFrame, _: int) -> None:
-        has_history = seen.exists()
-        touched = seen.upsert(batch.distinct().sortWithinPartitions("year"))
-        if has_history:
-            years = [row.year for row in touched.select("year").distinct().collect()]
-            touched = seen.read(among=touched.select(*keys).distinct()).where(F.col("year").isin(years))
-        current.upsert(summarise(touched))
-
-    return Feed([start_batches(records, refresh, f"{folder}/checkpoint", every)], current.read)
+    seen = KeyedTable(totals.spark, f"{totals.path}_records", ["record_id"], id_ranges("record_id", 1 << 24))
+    fresh = derive(batch.distinct(), batch=f"{number}L")
+    if seen.exists():
+        fresh = materialize(fresh)
+        known = seen.read(among=fresh.select("record_id")).where(f"batch < {number}")
+        fresh = fresh.join(known.select("record_id"), "record_id", "left_anti")
+    added = summarise(seen.upsert(fresh))
+    if totals.exists():
+        added = materialize(added)
+        stored = materialize(totals.read(among=added.select(*totals.keys)))
+        pending = added.join(stored.where(f"batch = {number}"), list(totals.keys), "left_anti")
+        merged = named(**{name: f"{aggregate}({name})" for name, aggregate in combine.items()})
+        added = stored.drop("batch").unionByName(pending).groupBy(*totals.keys).agg(*merged)
+    return totals.upsert(derive(added, batch=f"{number}L"))
 
 
 def track_condition_features(extract: DataFrame, folder: str, every: str | None = None) -> Feed:
-    """Keep every county's season features current as ratings arrive late, revised or twice."""
+    """Keep every county's season features current as ratings arrive late, revised or twice.
 
-    def features(ratings: DataFrame) -> DataFrame:
-        return conditions.season_features(conditions.weekly_conditions(ratings, ["county_id"]), ["county_id"])
+    New ratings are added to weekly sums and counts. A season's features are made from those ten rows,
+    however many observers the county has.
+    """
+    season = ["county_id", "year"]
+    totals = KeyedTable(extract.sparkSession, f"{folder}/weekly", [*season, "week"], partition_by="year")
+    current = KeyedTable(extract.sparkSession, f"{folder}/current", season, partition_by="year")
+    summarise = partial(conditions.weekly_totals, keys=["county_id"])
+
+    def refresh(batch: DataFrame, number: int) -> None:
+        has_history = totals.exists()
+        weeks = _accumulate(batch, number, totals, summarise, dict.fromkeys(conditions.WEEKLY_TOTALS, "sum"))
+        if has_history:
+            weeks = totals.read(among=weeks.select(*season))
+        current.upsert(conditions.season_features(conditions.weekly_means(weeks), ["county_id"]))
 
     ratings = conditions.county_ratings(extract).where(f"week IN {conditions.FEATURE_WEEKS}").drop("load_time")
-    return _track_groups(ratings, ["county_id", "year"], features, folder, every)
+    return Feed([start_batches(ratings, refresh, f"{folder}/checkpoint", every)], current.read)
 
 
 def track_estimates(extract: DataFrame, folder: str, every: str | None = None) -> Feed:
     """Keep the current yield and area estimate of every county series, whatever order revisions come in."""
-    versions = series.estimate_versions(extract)
-    return _track_groups(versions, series.ESTIMATE_KEYS, series.current_estimates, folder, every)
+    totals = KeyedTable(extract.sparkSession, f"{folder}/estimates", series.ESTIMATE_KEYS, partition_by="year")
+
+    def refresh(batch: DataFrame, number: int) -> None:
+        _accumulate(batch, number, totals, series.revision_ends, series.REVISION_ENDS)
+
+    query = start_batches(series.estimate_versions(extract), refresh, f"{folder}/checkpoint", every)
+    return Feed([query], lambda: series.current_estimates(totals.read()))
 
 
 def track_rating_delays(extract: DataFrame, folder: str, every: str | None = None) -> Feed:

@@ -16,7 +16,7 @@ def track_season_weather(lines: DataFrame, folder: str, every: str | None = None
     The state of a county and year is the latest line of each element. So the two pair up however far
     apart they arrive, with no stream-to-stream join, and an older release that comes later changes nothing.
     """
-    table = KeyedTable(lines.sparkSession, f"{folder}/weather", ["county_id", "year"])
+    table = KeyedTable(lines.sparkSession, f"{folder}/weather", ["county_id", "year"], partition_by="year")
     weather = season_weather(county_monthly(county_releases(lines)), ["county_id"])
     invalid = parse_lines(lines).where("defect IS NOT NULL").selectExpr(*lines.columns, "defect AS reason")
     queries = [
