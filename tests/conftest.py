@@ -6,6 +6,7 @@ from contextlib import chdir
 import pytest
 
 from tests.support.awkward import write_awkward_tables
+from tests.support.plans import record_plans
 from tests.support.tables import Tables
 from yieldframe import get_session
 from yieldframe.queries import all_queries
@@ -13,6 +14,12 @@ from yieldframe.queries import all_queries
 AWKWARD = "awkward"
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
@@ -55,7 +62,7 @@ def awkward(spark, tmp_path_factory) -> Tables:
 @pytest.fixture(scope="session")
 def sample(spark) -> Tables:
     """The medium-sized sample tables."""
-    return Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return Tables(spark, sample_folder("sf0.01"))
 
 
 @pytest.fixture(scope="session")
@@ -64,8 +71,16 @@ def tables(request, spark) -> Tables:
     if request.param == AWKWARD:
         opened = request.getfixturevalue(AWKWARD)
     else:
-        opened = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], request.param))
+        opened = Tables(spark, sample_folder(request.param))
     users = [item for item in request.session.items if "tables" in item.fixturenames]
     if sum(item.callspec.params["tables"] == request.param for item in users) > len(all_queries()) / 2:
         opened.run_all_queries()
     return opened
+
+
+@pytest.fixture
+def plans(spark, monkeypatch) -> list[str]:
+    """The plans of all that a test stores or collects, as they are when no table is small enough to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield record_plans(spark, monkeypatch)
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -51,12 +51,15 @@ class Tables:
     def __init__(self, spark, folder: str) -> None:
         self.spark, self.folder, self.catalog = spark, folder, Catalog(spark, folder)
         self._outcomes: dict[str, Future] = {}
+        self._columns: dict[str, str] = {}
         self.duck = duckdb.connect()
         for name in SCHEMAS:
             self.duck.sql(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
 
     def _run(self, name: str) -> pd.DataFrame:
-        return to_pandas(all_queries()[name](self.spark, self.folder))
+        frame = all_queries()[name](self.spark, self.folder)
+        self._columns[name] = ", ".join(f"{column} {kind}" for column, kind in frame.dtypes)
+        return to_pandas(frame)
 
     def run_all_queries(self) -> None:
         """Run every query now, a few at a time, since each alone leaves most cores idle."""
@@ -67,6 +70,11 @@ class Tables:
         """The result of one of the library's queries."""
         return self._outcomes[name].result() if self._outcomes else self._run(name)
 
+    def columns(self, name: str) -> str:
+        """The names and types of a query's columns, in order."""
+        self.query(name)
+        return self._columns[name]
+
     def stated(self, name: str) -> pd.DataFrame:
         """A table as its SQL states it."""
         return self.duck.sql(sql.statement(name)).to_arrow_table().to_pandas()

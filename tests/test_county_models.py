@@ -1,6 +1,7 @@
 """Models and estimates over all counties, against brute force, their defining conditions, or held-out yields."""
 
 import math
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -13,6 +14,7 @@ from yieldframe.plans import climate, imputation
 from yieldframe.plans.climate import ALL_MONTH_COLUMNS
 
 KEYS = ["county_id", "year"]
+OUTLOOK_KEYS = ["year", "known_month", "level", "state", "county_id"]
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +38,30 @@ def test_county_study(tables):
     assert_same(tables.query("county_forecast_run"), expected)
 
 
+def test_in_season_outlook(tables):
+    monthly, harvest = tables.stated("county_climate_latest").set_index(KEYS), tables.stated("county_soybeans")
+    shortfall = tables.stated("county_june_shortfall").set_index(KEYS).jun_shortfall
+    states, outlooks = dict(tables.duck.sql("SELECT county_id, state FROM counties").fetchall()), []
+    for county, _, fit in brute.group_fits(tables.stated("county_feature_panel"), "county_id", min_obs=15):
+        own, areas = monthly.loc[county].sort_index(), harvest.query("county_id == @county and acres_harvested > 0")
+        normals = own.loc[1988:2019].mean()
+        for year, month in product(range(2020, 2025), range(5, 9)):
+            earlier = areas[areas.year < year].sort_values("year").acres_harvested
+            if county not in states or earlier.empty:
+                continue
+            seen = own.reindex([year]).iloc[0].fillna(normals)
+            july, august = (seen if month >= due else normals for due in (7, 8))
+            heat, rain = (np.nanmean([july[f"{kind}_jul"], august[f"{kind}_aug"]]) for kind in "tp")
+            dry = shortfall.get((county, year), 0) * (month > 5)
+            forecast = fit.at(dict(zip(brute.BASELINE, [1, year - 1987, dry, heat, rain, rain**2, 0])))
+            figures = {"n_counties": 1, "acres": earlier.iloc[-1], "production_bu": forecast * earlier.iloc[-1]}
+            for place in (("county", states[county], county), ("state", states[county], None), ("nation", "US", None)):
+                outlooks.append(dict(zip(OUTLOOK_KEYS, (year, month, *place))) | figures)
+    totals = pd.DataFrame(outlooks).groupby(OUTLOOK_KEYS, dropna=False).sum().reset_index()
+    expected = totals.assign(forecast_yield=totals.production_bu / totals.acres)
+    assert_same(tables.query("in_season_outlook_run"), expected)
+
+
 def test_forward_selection(tables, deviations):
     candidates = sorted(f"{prefix}_{month}" for prefix in "tp" for month in ("apr", "may", "jun", "jul", "aug", "sep"))
     pairs = deviations.dropna(subset=candidates).merge(tables.duck.sql("FROM counties").df(), on="county_id")
@@ -141,8 +167,8 @@ def filled(tables):
 
 def test_rollup_of_filled_yields(tables, filled):
     acres = filled.acres_harvested.fillna(filled.groupby("county_id").acres_harvested.transform("mean"))
-    states = filled.assign(acres=acres, level="state").query("acres > 0").dropna(subset="state")
-    both_levels = pd.concat([states, states.assign(level="nation", state="US")])
+    states = filled.assign(acres=acres, level="state")
+    both_levels = pd.concat([states.dropna(subset="state"), states.assign(level="nation", state="US")])
 
     def mean(rows, name):
         return np.average(rows[name], weights=rows.acres) if len(rows) else math.nan
@@ -152,13 +178,15 @@ def test_rollup_of_filled_yields(tables, filled):
             "level": level,
             "state": state,
             "year": year,
-            "n_counties": len(rows),
-            "acres_harvested": rows.acres.sum(),
+            "n_counties": len(counties),
+            "n_unweighted": len(counties) - len(rows),
+            "acres_harvested": rows.acres.sum(min_count=1),
             "yield_bu_acre": mean(rows, "yield_bu_acre"),
             "published_yield": mean(rows[~rows.is_estimated], "yield_bu_acre"),
             "estimated_share": mean(rows, "is_estimated"),
         }
-        for (level, state, year), rows in both_levels.groupby(["level", "state", "year"])
+        for (level, state, year), counties in both_levels.groupby(["level", "state", "year"])
+        for rows in [counties[counties.acres > 0]]
     ]
     assert_same(tables.query("filled_yield_rollup"), expected)
 
@@ -171,6 +199,16 @@ def test_every_gap_gets_an_estimate_and_published_yields_stay(tables, filled):
         assert source[KEYS].merge(filled, how="left").yield_bu_acre.between(5, 120).all()
 
 
+def test_a_listed_county_without_any_record_gets_an_estimate_for_every_year(awkward):
+    data = awkward.catalog
+    counties = data.counties.union(awkward.spark.sql("SELECT 424242L, 'Nowhere', 'IA', NULL"))
+    weather = climate.with_june_shortfall(data.county_weather, ["county_id"], skip_missing=True)
+    evidence = imputation.county_evidence(weather, data.county_harvest, data.county_features, counties)
+    filled = to_pandas(imputation.fill_yields(evidence))
+    assert set(filled.groupby("county_id").yield_bu_acre.count()) == {37}
+    assert list(filled[filled.county_id == 424242].basis) == ["neighbours"] * 37
+
+
 def test_estimates_of_hidden_yields_beat_simple_guesses(sample):
     data, truth = sample.catalog, sample.stated("county_detrended_yield")
     hidden = "pmod(hash(county_id, year), 10) = 0 OR pmod(hash(county_id), 15) = 0"

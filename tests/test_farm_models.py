@@ -221,3 +221,22 @@ def test_sorted_export_loses_nothing(tables, seasons):
     assert_same(
         tables.query("panel_sorted_export"), ordered.assign(position=range(1, len(ordered) + 1)), rtol=0, atol=0
     )
+
+
+def test_model_refresh(tables):
+    old, new = (
+        {farm: fit for farm, _, fit in brute.group_fits(tables.stated(name), "farm_id")}
+        for name in ("panel_first_rows", "panel_upsert")
+    )
+    expected = []
+    for farm in old | new:
+        row = {"farm_id": farm, "status": "dropped"}
+        if farm in old:
+            row |= {f"old_{name}": value for name, value in old[farm].metrics("n_obs", "rmse").items()}
+        if farm in new:
+            row |= {"status": "added", **new[farm].metrics("n_obs", "rmse"), **new[farm].coefficients}
+        if farm in old and farm in new:
+            before, after = (fits[farm].rows[["year", "yield_bu_acre", *brute.BASELINE]] for fits in (old, new))
+            row["status"] = "unchanged" if before.values.tolist() == after.values.tolist() else "refitted"
+        expected.append(row)
+    assert_same(tables.query("farm_model_refresh"), expected)

@@ -1,6 +1,7 @@
 """What the batch jobs store, report and do after a stop or a rerun."""
 
 import json
+import re
 import shutil
 from dataclasses import replace
 
@@ -135,6 +136,25 @@ def test_state_study_resumes_after_a_stop_and_reruns_to_the_same_rows(awkward, t
     assert {path.name for path in tmp_path.iterdir()} == {"raw", "processed", "results", RUNS_FOLDER}
 
 
+def test_state_study_from_raw_files_with_other_years(sample, tmp_path):
+    raw, output = tmp_path / "raw", tmp_path / "out"
+    texts = sample.duck.sql("SELECT element, string_agg(line, chr(10)) FROM climate_lines GROUP BY element")
+    for element, lines in texts.fetchall():
+        (raw / f"climate_lines/element={element}").mkdir(parents=True)
+        (raw / f"climate_lines/element={element}/all.txt").write_text(lines)
+    (raw / "survey_pages").mkdir()
+    for page, body in sample.duck.sql("SELECT page_id, body FROM survey_pages WHERE http_status = 200").fetchall():
+        (raw / f"survey_pages/{page}.json").write_text(body or "")
+    years = "--training 1988-2014 --target-year 2015"
+    options = "--period YEAR --areas mean --skip-placeholders --labels sum"
+    cli.main(f"state-study --input {raw} --output {output} {years} {options}".split())
+    assert_same(sample.spark.read.parquet(str(output / studies.BACKTESTS)), sample.query("raw_file_study_run"))
+    features = sample.spark.read.parquet(str(output / "processed/condition_features.parquet"))
+    expected = sample.stated("build_condition_features")[["state", "year", "fair_ja_mean"]]
+    assert expected.year.max() == 2025
+    assert_same(features.select(*expected), expected)
+
+
 def test_county_study_takes_its_years_and_resumes_only_on_the_same_inputs(awkward, tmp_path, monkeypatch):
     inputs, output = shutil.copytree(awkward.folder, tmp_path / "in"), tmp_path / "out"
 
@@ -174,13 +194,37 @@ def test_climate_releases_merge_in_any_order_and_twice(awkward, tmp_path):
     assert_same(merged.drop("has_temperature", "has_precipitation"), awkward.stated("county_climate_latest"))
 
 
+def test_a_small_merge_parses_once_and_reads_only_its_year(awkward, tmp_path, plans):
+    lines = awkward.catalog.table("climate_lines")
+    ingest.merge_climate_releases(lines, str(tmp_path))
+    plans.clear()
+    ingest.merge_climate_releases(lines.where("line LIKE '0_____2001 %'"), str(tmp_path))
+    assert "".join(plans).count("RLIKE(line") == 1
+    assert re.search(r"InMemoryFileIndex\(1 paths\).*PartitionFilters: \[.*_partition.* = 2001", plans[-1])
+
+
+def test_a_refresh_in_any_order_and_after_a_stop_stores_the_models_of_a_fresh_fit(awkward, tmp_path):
+    data, folder = awkward.catalog, str(tmp_path / "refresh")
+    models = farm_tables.stored_models(awkward.spark, folder)
+    first, second = (data.table("panel_uploads").where(f"upload_id % 2 = {batch}") for batch in (0, 1))
+    farm_tables.refresh_models(data.farm_seasons, second, folder)
+    # As if the next refresh had stopped after its merge.
+    panel = farm_tables.merge_uploads(data.farm_seasons, first, folder)
+    farm_tables.refresh_models(data.farm_seasons, first, folder)
+    columns = ["farm_id", "n_obs", "coef.*"]
+    assert_same(models.read().select(columns), farm_tables.store_models(panel, str(tmp_path / "fit")).select(columns))
+    before = models.folders()
+    assert farm_tables.refresh_models(data.farm_seasons, first, folder).where("status != 'unchanged'").isEmpty()
+    assert models.folders() == before
+
+
 def test_uploads_merge_in_any_order_and_twice(awkward, tmp_path):
     data = awkward.catalog
     for batch in (2, 0, 2, 1):
         uploads = data.table("panel_uploads").where(f"upload_id % 3 = {batch}")
         merged = farm_tables.merge_uploads(data.farm_seasons, uploads, str(tmp_path))
     assert_same(merged, awkward.stated("panel_upsert"))
-    files, records = (awkward.spark.read.parquet(f"{tmp_path}/quarantine/{name}/*") for name in ("files", "records"))
+    files, records = (awkward.spark.read.parquet(f"{tmp_path}/quarantine/{name}") for name in ("files", "records"))
     audit = awkward.stated("panel_upload_audit")
     assert files.select("upload_id").distinct().count() == audit.status.isin(["empty", "missing_columns"]).sum()
     assert records.select("upload_id", "row_no").distinct().count() == audit.n_bad_years.sum()
@@ -193,7 +237,7 @@ def test_exported_files_hold_the_rows_in_order_once(sample, tmp_path):
             exported = to_pandas(farm_tables.export_sorted(sample.catalog.farm_seasons, str(tmp_path)))
     finally:
         sample.spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    files = sorted(tmp_path.glob("part-*.csv"))
+    files = sorted(tmp_path.rglob("part-*.csv"))
     stored = pd.concat([pd.read_csv(path, float_precision="round_trip") for path in files], ignore_index=True)
     assert len(files) > 1
     assert stored.sort_values(["state", "farm_id", "year"]).index.is_monotonic_increasing
@@ -219,6 +263,7 @@ def test_models_can_be_fitted_per_state_on_other_years(awkward, tmp_path):
     "commands",
     [
         ["query national_yield --save {out}/yield.csv", "condition-features --rating-years 2000-2001"],
+        ["national-model --method median --weight production_bu"],
         [
             "feature-panel --output {out}/built --states IA IL --years 1990-2021",
             "model-report --panel {out}/built/processed/state_panel --output {out}/report --target-year 2021",
@@ -233,6 +278,7 @@ def test_models_can_be_fitted_per_state_on_other_years(awkward, tmp_path):
         [
             "merge-climate --output {out}/climate",
             "merge-uploads --output {out}/farms",
+            "refresh-farms --output {out}/farms",
             "stream delays --output {out}/feed",
         ],
     ],

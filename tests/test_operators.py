@@ -194,6 +194,30 @@ def test_a_few_far_points_among_many_get_their_own_cluster(spark):
     assert rows_of(sizes) == [(1, 19_998), (2, 1), (3, 1)]
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_a_small_zone_among_large_ones_is_found(spark, seed):
+    random = np.random.default_rng(seed)
+    zones = np.append(random.integers(7, size=9995), [7] * 5)
+    rows = pd.DataFrame(random.normal(size=(8, 24))[zones] + random.normal(0, 0.01, (10_000, 24))).add_prefix("x")
+    planted_cost = ((rows - rows.groupby(zones).transform("mean")) ** 2).to_numpy().sum()
+    found = to_pandas(clustering.k_means(spark.createDataFrame(rows.reset_index()), "index", list(rows), k=8))
+    assert (found.distance**2).sum() <= 1.5 * planted_cost
+
+
+def test_clusters_that_do_not_settle_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "MAX_PASSES", 1)
+    with pytest.raises(ArithmeticError):
+        clustering.k_means(spark.range(9).selectExpr("id", "sin(id) AS x"), "id", ["x"], k=2)
+
+
+def test_files_are_in_order_beyond_five_digits(spark, tmp_path):
+    names = ["09999-c77-c000", "10000-c77-c000", "10001-c77.c999", "10001-c77.c1000", "100000-c77-c000"]
+    for x, name in enumerate(names):
+        (tmp_path / f"part-{name}.csv").write_text(f"{2 * x}\n{2 * x + 1}\n")
+    numbered = ordering.number_sorted_files(spark.read.csv(str(tmp_path), "x int"), ["x"])
+    assert rows_of(numbered) == [(x + 1, x) for x in range(10)]
+
+
 @pytest.mark.parametrize("broadcast_rows", [joins.BROADCAST_ROWS, 0])
 def test_huber_settles_when_most_rows_are_outliers(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)

@@ -1,11 +1,22 @@
 """Every query whose result can be stated in SQL returns what that SQL does."""
 
+from pathlib import Path
+
 import pandas as pd
 import pytest
 
 from tests.support.tables import assert_same
 from yieldframe.queries import all_queries, sql
 
+RESULT_COLUMNS = dict(
+    line.split(": ") for line in (Path(__file__).parent / "support/result_columns.txt").read_text().splitlines()
+)
+
+
+@pytest.mark.parametrize("name", RESULT_COLUMNS)
+def test_query_has_its_columns_in_order_and_with_their_types(tables, name):
+    assert tables.columns(name) == RESULT_COLUMNS[name]
+
 
 @pytest.mark.parametrize("name", [name for name in all_queries() if sql.has_statement(name)])
 def test_query_matches_its_sql(tables, name):

@@ -5,21 +5,18 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from tests.support.plans import physical_plan
 from tests.support.tables import write_table
 from yieldframe.queries import all_queries
 from yieldframe.sources.tables import SCHEMAS
 
 
-def physical_plan(frame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 def operators(frame) -> list[str]:
     """The lines of a plan without joins, from the scan upwards."""
     return [line.lstrip(" +-:") for line in reversed(physical_plan(frame).strip().split("+- "))]
 
 
-def test_every_query_takes_empty_tables_and_avoids_what_cannot_scale(spark, tmp_path):
+def test_every_query_takes_empty_tables_and_avoids_what_cannot_scale(spark, tmp_path, plans):
     for name in SCHEMAS:
         write_table(tmp_path, name, [])
 
@@ -33,6 +30,14 @@ def test_every_query_takes_empty_tables_and_avoids_what_cannot_scale(spark, tmp_
     whole_table_window = r"Window \[.*\n(?:.*Sort \[.*\n)?.*Exchange SinglePartition"
     banned = re.compile(f"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|FlatMapGroups|{whole_table_window}")
     assert [name for name, (plan, _) in outcomes.items() if banned.search(plan)] == []
+    assert len(plans) > 2 * len(outcomes)
+    assert [plan for plan in plans if banned.search(plan)] == []
+
+
+@pytest.mark.parametrize("name", ["state_model_fits", "yield_model_report", "national_feature_table"])
+def test_survey_responses_are_parsed_once(awkward, plans, name):
+    all_queries()[name](awkward.spark, awkward.folder).collect()
+    assert "".join(plans).count("from_json(") == 1
 
 
 def test_series_filters_and_column_choice_reach_the_scan(sample, capsys):

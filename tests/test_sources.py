@@ -1,6 +1,7 @@
 """Readers, writers and stored tables. The malformed files are made up for the tests."""
 
 import json
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
@@ -74,6 +75,34 @@ def test_survey_pages_from_json_files(spark, tmp_path):
     assert rows_of(audit.select("status", "needs_refetch")) == [("malformed", True), ("ok", False)]
 
 
+def test_a_body_must_be_exactly_one_json_object(spark):
+    good = '{"data":[{"year":2001}]}'
+    cases = {
+        f" \n{good}\r\n\t": None,
+        '{"data":[{"year":2001}],"seal":[1]}': None,
+        '{"data":[{"year":2001},5]}': "no_data",
+        '{"data":{"year":2001}}': "no_data",
+        "{}": "no_data",
+        **dict.fromkeys(["", "null", "5", f"[{good}]", good[:-1], f"{good}{good}", f"{good},{good}"], "malformed"),
+        **dict.fromkeys([f'{good},"x":1', f'{good},"whole":true}} junk', f'{good},{{"seal":"0"}}]'], "malformed"),
+        **dict.fromkeys([f"{good}]", f"{good},", f"{good} x", f"[{good}"], "malformed"),
+    }
+    pages = spark.createDataFrame([(200, body) for body in cases], "http_status int, body string")
+    assert dict(survey_json.parse_pages(pages).select("body", "failure").collect()) == cases
+
+
+def test_years_and_amounts_are_read_strictly(spark):
+    fields = [(-5, "5"), ("-5", "5\x00"), ("5", "55\x00"), (5.0, "-5"), (-5.5, "05")]
+    body = json.dumps({"data": [{"year": year, "Value": value} for year, value in fields]})
+    pages = spark.createDataFrame([(1, 200, body)], "page_id bigint, http_status int, body string")
+    records = survey_json.page_records(pages).select("position", "year", "amount")
+    assert rows_of(records) == [(1, -5, 5.0), (2, None, None), (3, 5, None), (4, None, -5.0), (5, None, 5.0)]
+
+
+def test_the_standard_state_codes_are_those_of_the_sample(sample):
+    assert_same(climate_text.standard_state_codes(sample.spark), sample.catalog.table("state_codes"))
+
+
 def test_uploads_from_csv_files(spark, tmp_path):
     write(tmp_path / "farm_id=1/a.csv", f'note,{HEADER}\r\n"a, ""b""", ia ,2020.0,50\r\n')
     write(tmp_path / "farm_id=2/b.csv", HEADER.replace("temp_JA", "temp_ja") + "\nIA,2020")
@@ -84,10 +113,11 @@ def test_uploads_from_csv_files(spark, tmp_path):
 
 
 def test_stored_panel_keeps_first_rows_and_normalises_keys(spark, tmp_path):
-    rows = ["IA,2020,50", "IA,2020,70", " ia,2020.0,60", "IL,n/a,1", ",2020,1", "MO,2020,NaN"]
+    rows = ["IA,2020,50", "IA,2020,70", " ia,2020.0,60", "IL,n/a,1", ",2020,1", "MO,2020,NaN", "OH,2020,1d"]
     write(tmp_path / "panel.csv", "\n".join([f",{HEADER}", *(f"{i},{row}" for i, row in enumerate(rows))]))
     panel = panel_csv.read_state_panel(spark, str(tmp_path / "panel.csv"))
-    assert rows_of(panel.select("state", "year", "yield_bu_acre")) == [("IA", 2020, 55.0), ("MO", 2020, None)]
+    expected = [("IA", 2020, 50.0), ("MO", 2020, None), ("OH", 2020, None)]
+    assert rows_of(panel.select("state", "year", "yield_bu_acre")) == expected
 
 
 def test_stored_panel_without_its_columns_is_refused(spark, tmp_path):
@@ -146,7 +176,7 @@ class TestKeyedTable:
         for _ in range(2):
             table.merge(rows((1, 1, "a"), (2, 2, None), (3, 1, "new")), ["version"])
         assert rows_of(table.read()) == [(1, 2, "b"), (2, 2, None), (3, 1, "new")]
-        assert table.spark.read.parquet(f"{table.path}/{table.parts()[-1]}").isEmpty()
+        assert len(table.folders()) == 2
         assert rows_of(table.read(among=rows((2, 0, "")).select("key"))) == [(2, 2, None)]
 
     def test_a_failed_write_leaves_the_earlier_table(self, table, rows):
@@ -160,13 +190,37 @@ class TestKeyedTable:
     def test_an_unfinished_part_is_not_read(self, table, rows, tmp_path):
         table.upsert(rows((1, 1, "a")))
         table.upsert(rows((1, 2, "b")))
-        (tmp_path / "table" / table.parts()[-1] / "_SUCCESS").unlink()
+        (tmp_path / "table/_part=1/_SUCCESS").unlink()
+        assert rows_of(table.read()) == [(1, 1, "a")]
+
+    def test_a_cut_off_manifest_is_not_read(self, table, rows):
+        table.upsert(rows((1, 1, "a")))
+        table.upsert(rows((1, 2, "b")))
+        storage.write_text(table.spark, f"{table.path}/_manifests/0000000001.json", '{"number": 1, "sch')
         assert rows_of(table.read()) == [(1, 1, "a")]
+        table.upsert(rows((2, 1, "c")))
+        assert rows_of(table.read()) == [(1, 1, "a"), (2, 1, "c")]
+
+    def test_only_touched_partitions_are_read_and_compacted(self, table, rows):
+        table = replace(table, partition_by="key DIV 10")
+        table.upsert(rows((1, 0, ""), (2, 0, ""), (11, 0, "")))
+        for version in range(1, 4):
+            table.upsert(rows((1, version, "")))
+        assert set(table.folders()) == {f"{table.path}/_part=4/_partition=0", f"{table.path}/_part=0/_partition=1"}
+        assert rows_of(table.read()) == [(1, 3, ""), (2, 0, ""), (11, 0, "")]
+        (file,) = table.read(among=rows((11, 0, ""), (99, 0, "")).select("key")).inputFiles()
+        assert "_partition=1" in file
+
+    def test_a_row_that_is_not_present_deletes_its_key(self, table, rows):
+        table = replace(table, present="value IS NOT NULL")
+        table.upsert(rows((1, 1, "a"), (2, 1, "b")))
+        table.upsert(rows((1, 2, None)))
+        assert rows_of(table.read()) == [(2, 1, "b")]
 
     def test_many_changes_are_compacted(self, table, rows):
         for version in range(5):
             table.upsert(rows((version % 2, version, "")))
-        assert table.parts() == ["00000004-all", "00000005-changes"]
+        assert table.folders() == [f"{table.path}/_part={number}/_partition=0" for number in (4, 5)]
         assert rows_of(table.read()) == [(0, 4, ""), (1, 3, "")]
 
     def test_a_missing_table_is_an_error(self, table):

@@ -2,6 +2,7 @@
 
 import math
 
+import pandas as pd
 import pytest
 
 from tests.support import brute_force as brute
@@ -108,3 +109,32 @@ def test_whole_study(tables, state_fits):
         row = expected.setdefault(state, {"state": state, "actual": outcome["y2020_actual"]})
         row |= {f"{model}_{name}": value for name, value in figures.items()}
     assert_same(tables.query("forecast_study_run"), list(expected.values()))
+
+
+def test_published_yield_model(tables):
+    panel = tables.stated("build_feature_panel").query("state != 'US'")
+    panel = panel.assign(production_bu=panel.yield_bu_acre * panel.acres_harvested, planted_ha=1.0)
+    published, expected = tables.stated("national_yield").set_index("year").yield_bu_acre, []
+    for name in ("harvest_ha", "production_bu", "planted_ha"):
+        weather, total = ["jun_shortfall", "temp_ja", "prec_ja"], panel.groupby("year")[name].sum()
+        sums = panel[weather].mul(panel[name], axis=0).groupby(panel.year).agg(lambda part: part.sum(skipna=False))
+        years = sums.div(total, axis=0).assign(weight_column=name, weight_total=total, actual=published).reset_index()
+        inputs = {"trend": years.year - 1987, "dummy_2003": years.year == 2003, "prec_ja_sq": years.prec_ja**2}
+        rows = brute.with_terms(years.assign(yield_bu_acre=years.actual, **inputs))
+        fit = brute.Fit(brute.training(rows), brute.BASELINE)
+        expected.append(years.assign(n_obs=fit.n, predicted=fit.predict(rows), error=fit.predict(rows) - years.actual))
+    assert_same(tables.query("published_yield_model"), pd.concat(expected))
+
+
+def test_study_on_final_figures(tables):
+    expected = []
+    for state, rows in brute.with_terms(tables.stated("final_model_frame")).groupby("state"):
+        for model, terms in (("baseline", brute.BASELINE), ("augmented", brute.AUGMENTED)):
+            training, target = brute.training(rows, terms, 2014), rows[rows.year == 2015].dropna(subset=terms)
+            if len(target) and len(training) >= (5 if (state, model) == ("US", "augmented") else 1):
+                fit = brute.Fit(training, terms)
+                actual, forecast = target.yield_bu_acre.item(), fit.predict(target).item()
+                outcome = {"actual": actual, "forecast": forecast, "error": forecast - actual}
+                expected.append({"state": state, "model": model, **fit.metrics("n_obs", "r2", "rmse"), **outcome})
+    assert expected
+    assert_same(tables.query("raw_file_study_run"), expected)

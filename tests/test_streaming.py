@@ -1,5 +1,6 @@
 """Streams give the batch answer whatever the arrival order, batch sizes, stops and restarts."""
 
+import re
 from itertools import count
 
 import numpy as np
@@ -80,6 +81,18 @@ def test_a_feed_survives_a_failure_and_a_replay(awkward, tmp_path, monkeypatch,
         assert stored.select(awkward.catalog.table(table).columns).exceptAll(awkward.catalog.table(table)).isEmpty()
 
 
+def test_a_later_batch_never_shuffles_raw_ratings_by_county_and_year(awkward, tmp_path, plans):
+    landing, folder = Landing(awkward, "survey_records", tmp_path), str(tmp_path / "feed")
+    surveys.track_condition_features(landing.deliver(0), folder).wait()
+    plans.clear()
+    surveys.track_condition_features(landing.deliver(1), folder).wait()
+    with_ratings = "".join(plan for plan in plans if "pct#" in plan)
+    shuffle_keys = re.findall(r"Exchange hashpartitioning\((.*)", with_ratings)
+    assert len(shuffle_keys) > 2 and all(re.search("record_id|week|_partition", keys) for keys in shuffle_keys)
+    assert re.search(r"hashpartitioning\(county_id.*week.*\n.*partial_sum", with_ratings)
+    assert "ReadSchema: struct<record_id:bigint,batch:bigint>" in with_ratings
+
+
 def test_uploads_are_scored_exactly_once(awkward, tmp_path):
     landing, folder, models = Landing(awkward, "panel_uploads", tmp_path), tmp_path / "feed", str(tmp_path / "models")
     fits = store_models(awkward.catalog.farm_seasons, models)
