@@ -64,16 +64,18 @@ def write_model_report(
     """
     frame = load_model_frame(panel_path, features, states)
 
-    def write_results() -> DataFrame:
-        national = checked_national_forecasts(frame, year, strict, training)
-        stacked = forecasts.stacked_results(national, forecasts.state_backtests(frame, year, training))
-        return write_report(stacked, results_path, ["source", "state", "metric"])
-
     def write_backtests() -> None:
         if backtests_path:
             write_parquet(forecasts.place_backtests(frame, year, training), backtests_path)
 
-    return concurrently(features.sparkSession, write_results, write_backtests)[0]
+    national, by_state, _ = concurrently(
+        features.sparkSession,
+        lambda: checked_national_forecasts(frame, year, strict, training),
+        # The report reads these fits twice, and this way they run beside the national ones.
+        lambda: materialize(forecasts.state_backtests(frame, year, training)),
+        write_backtests,
+    )
+    return write_report(forecasts.stacked_results(national, by_state), results_path, ["source", "state", "metric"])
 
 
 def load_screening_frame(panel_path: str, features: DataFrame) -> DataFrame:
