@@ -51,8 +51,10 @@ def test_votes_among_more_than_two(spark, four_languages, families):
 
 @pytest.mark.parametrize(("lang", "predicted"), [("en", "en"), (None, "und")])
 def test_one_language_or_none(spark, lang, predicted):
-    docs = documents(spark, [prose(1)], [lang])
-    assert column(with_language(docs, fit_languages(docs)), "lang_pred") == [predicted]
+    docs = documents(spark, [prose(1), "123"], [lang] * 2)
+    model = fit_languages(docs)
+    assert column(with_language(docs, model), "lang_pred") == [predicted, "und"]
+    assert column(keep_identified(docs, model), "text") == [prose(1)]
 
 
 def test_held_out_documents_get_their_language(sample):

@@ -192,8 +192,11 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
     """The rows of ``docs``, unchanged, that are in a learned language with a score of ``min_score`` or more.
 
-    A text that leaves both votes undecided scores 0.25.
+    A text that leaves both votes undecided scores 0.25. A model that has learned no language cannot tell
+    foreign texts from others, and rejects only those without a letter.
     """
+    if not model.families:
+        return docs.where(valid_text("text").rlike(_LETTER))
     name = unused_name()
     identified = (F.col(name)["lang_pred"] != UNDETERMINED) & (F.col(name)["score"] >= min_score)
     return docs.withColumn(name, _prediction(model)).where(identified).drop(name)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldframe.functions.linalg import to_struct
-from yieldframe.llm.arrays import Lookup, begins_run, binary_array, byte_view, list_array, offsets_of, owners_of, ranges
+from yieldframe.llm.arrays import Lookup, begins_run, binary_array, byte_view, list_array, offsets_of, owners_of
 from yieldframe.llm.frames import chunked_udf, valid_text, with_fields
 from yieldframe.llm.text import code_points
 
