@@ -22,8 +22,8 @@ from yieldframe.llm.sentence_pieces import PieceModel, with_round_trip
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that are in none of them.
 
-    Null and letterless texts go. A document with a null ``lang`` is judged like any other, but a table
-    without any label teaches no language, so nothing of it stays.
+    Null and letterless texts go. A document with a null ``lang`` is judged like any other. A table
+    without any label teaches no language, and keeps all its texts that have a letter.
     """
     return keep_identified(docs, fit_languages(docs))
 
