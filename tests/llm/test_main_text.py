@@ -63,6 +63,70 @@ def test_a_marked_article_keeps_its_headline_and_odd_blocks_inside_any_wrapper()
     assert main_text(page) == f"Rain\n\n{KEYWORDS}"
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        '<div class="page header-fixed">{}</div>',
+        "<form><div>{}</div></form>",
+        '<div class="content-sidebar-wrap"><article>{}</article><aside>Archive</aside></div>',
+    ],
+)
+def test_a_wrapper_around_the_whole_text_needs_no_headline(wrapper):
+    assert main_text(MENU + wrapper.format(f"<p>{FIRST}<p>{SECOND}</p>")) == f"{FIRST}\n\n{SECOND}"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<div class="comments-wrapper"><p>{FIRST}<p>{SECOND}</div>',
+        f'<div class="sidebar"><p>{FIRST}<p>{SECOND}</div>',
+        f'<div class="footer-container"><p>{FIRST}</div>',
+        f"<form><p>{FIRST}</form>",
+        f"<p>{KEYWORDS} {KEYWORDS}",
+    ],
+    ids=lambda page: page[:20],
+)
+def test_a_page_of_nothing_but_furniture_has_no_text(page):
+    assert main_text(MENU + page) == ""
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<article>{story}<section><article><p>{other}<p>{other}</article></section></article>",
+        "<main><article>{story}</article><article><h3><a href=x>Hail</a></h3><p>{other}</article></main>",
+        "<div>{story}</div><div><h3>Comments</h3><h4>A reader</h4><p>{other}</div>",
+        "<main>{story}<h2>12 Kommentare</h2><p>{other}</main>",
+        "<article>{story}<h2>Comments (2)</h2><p>{other}<h2>Leave a Reply</h2><p>{other}</article>",
+    ],
+    ids=["nested", "teaser", "bare heading", "counted", "two sections"],
+)
+def test_comments_and_teasers_go_without_any_class_name(page):
+    assert main_text(page.format(story=f"<h1>Rain</h1><p>{FIRST}</p>", other=SECOND)) == f"Rain\n\n{FIRST}"
+
+
+@pytest.mark.parametrize(
+    ("inside", "blocks"),
+    [
+        (f"<article><p>{FIRST}</article><article><p>{SECOND}</article>", [FIRST, SECOND]),
+        (f"<p>{FIRST}<h2>Comments</h2><p>{SECOND}", [FIRST, "Comments", SECOND]),
+        (f"<p>{FIRST}<h2>3 replies</h2><p>{MIDDLING}<h2>Outlook</h2><p>{SECOND}", [FIRST, "Outlook", SECOND]),
+        (f"<h4>3 comments</h4><p>{FIRST}", ["3 comments", FIRST]),
+    ],
+    ids=["body in parts", "part about comments", "text after comments", "counter under the headline"],
+)
+def test_parts_of_the_article_are_not_taken_for_comments(inside, blocks):
+    assert main_text(f"<article><h1>Rain</h1>{inside}</article>").split("\n\n") == ["Rain", *blocks]
+
+
+@pytest.mark.parametrize(
+    "sentence", ["河水在夜里上涨了，农民把牲畜转移到山上。", "Река поднялась ночью, и скот угнали на холмы.", "Joki nousi yöllä."]
+)
+def test_prose_is_kept_in_a_language_without_listed_stop_words(sentence):
+    text = " ".join([sentence] * 9)
+    assert main_text(f"{MENU}<div><p>{text}</div><p>{KEYWORDS}</p>{MENU}") == text
+
+
 @pytest.mark.parametrize(
     ("inside", "text"),
     [

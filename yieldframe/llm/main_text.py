@@ -35,6 +35,16 @@ _FURNITURE_WORDS = frozenset(
 )
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 _MAIN_WORDS = frozenset("content main".split())
+# Marks that a page's outer wrapper may bear too, as in "content-sidebar-wrap"; and words for such a wrapper.
+_LAYOUT_MARKS = frozenset("footer form header menu nav navbar side sidebar".split())
+_WRAPPER_WORDS = frozenset("container layout page wrap wrapper".split())
+# Headings over readers' comments, in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"(?P<before>[0-9]+ |leave an? )?(?:comments?|repl(?:y|ies)|kommentare?|commentaires?|comentarios?)"
+    r"(?P<after> \([0-9]+\))?:?",
+    re.IGNORECASE,
+)
+_SENTENCE_END = re.compile(r"[.!?…。！？؟।][\"'”’»」)]?$")
 # A class such as "has-sidebar" or "tag-cookies" describes the element's surroundings or topic, not the element.
 _DESCRIPTIVE_CLASS = re.compile(r"\S*\b(?:category|has|no|tag|with)-\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -71,17 +81,30 @@ def _plain_lengths(elements: list[Element], blocks: list[Block]) -> Counter:
     return lengths
 
 
-def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Block]:
-    """Leave out marked furniture. A form or class name does not count where it wraps the page's body of text."""
-    lengths, titled = _plain_lengths(elements, blocks), set()
+def _holding(elements: list[Element], *tags: str) -> set[Element]:
+    """The elements that have one of the tags, or hold one that has."""
+    holders = set()
     for element in reversed(elements):
-        if element.tag in ("h1", "main") or element in titled:
-            titled.update((element, element.parent))
+        if element.tag in tags or element in holders:
+            holders.update((element, element.parent))
+    return holders
+
+
+def _without_furniture(elements: list[Element], blocks: list[Block], rules: BlockRules) -> list[Block]:
+    """Leave out marked furniture. A form or class name does not count where it wraps the page's body of text.
+
+    That is where it holds the headline and half of the text; or, being a form or named as a wrapper, nine
+    tenths of a text that is not short.
+    """
+    lengths, titled = _plain_lengths(elements, blocks), _holding(elements, "h1", "main")
+    half, nearly_all = lengths[elements[0]] / 2, max(0.9 * lengths[elements[0]], 2 * rules.long_length)
     furniture, headers, in_article = set(), set(), set()
     for element in elements:
         words = _name_words(element)
-        wraps_text = element in titled and 2 * lengths[element] > lengths[elements[0]]
-        marks = set() if wraps_text else words & _FURNITURE_WORDS | {element.tag} & {"form"}
+        marks = words & _FURNITURE_WORDS | {element.tag} & {"form"}
+        is_wrapper = marks <= _LAYOUT_MARKS and (element.tag == "form" or bool(words & _WRAPPER_WORDS))
+        if (element in titled and lengths[element] > half) or (is_wrapper and lengths[element] >= nearly_all):
+            marks = set()
         marks |= {element.tag} & _FURNITURE_TAGS
         if element.parent in in_article or element.tag in ("article", "main") or words & _ARTICLE_WORDS:
             in_article.add(element)
@@ -94,6 +117,34 @@ def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Blo
     return [block for block in kept if block.holder not in headers or block.box.tag in HEADINGS]
 
 
+def _without_side_articles(elements: list[Element], blocks: list[Block], rules: BlockRules) -> list[Block]:
+    """Where an article has the headline and a body of its own, those in and beside it are comments or teasers."""
+    titled, nearest = _holding(elements, "h1"), {None: None}
+    for element in elements:
+        nearest[element] = element if element.tag == "article" else nearest[element.parent]
+    kept = [block for block in blocks if not nearest[block.holder] or nearest[block.holder] in titled]
+    body = sum(len(block.text) for block in kept if nearest[block.holder] and block.box.tag not in HEADINGS)
+    return kept if body >= rules.long_length else blocks
+
+
+def _without_comment_sections(blocks: list[Block], in_article: bool, rules: BlockRules) -> list[Block]:
+    """Leave out what lies under a heading such as "3 comments", as far as the next heading of its rank or above.
+
+    Before any text, such a heading is only a counter. Within a marked article the bare word is not enough,
+    as it may head a part of the text.
+    """
+    kept, rank, after_text = [], None, False
+    for block in blocks:
+        if block.box.tag not in HEADINGS:
+            after_text |= len(block.text) >= rules.short_length
+        elif after_text and (rank is None or block.box.tag <= rank):
+            match = block.box.tag != "h1" and _COMMENTS_HEADING.fullmatch(block.text)
+            rank = block.box.tag if match and (not in_article or match["before"] or match["after"]) else None
+        if rank is None:
+            kept.append(block)
+    return kept
+
+
 def _marked_article(elements: list[Element], blocks: list[Block]) -> list[Block]:
     """The blocks under the most specific mark of content that holds the headline or a third of the text."""
     for tag, words in (("article", set()), (None, _ARTICLE_WORDS), ("main", _MAIN_WORDS)):
@@ -110,14 +161,19 @@ def _marked_article(elements: list[Element], blocks: list[Block]) -> list[Block]
     return []
 
 
-def classify(block: Block, in_article: bool, rules: BlockRules) -> str:
-    """The first pass. Within a marked article, a lack of stop words makes a block ambiguous rather than bad."""
+def classify(block: Block, in_article: bool, rules: BlockRules, foreign: bool = False) -> str:
+    """The first pass. Within a marked article, a lack of stop words makes a block ambiguous rather than bad.
+
+    On a ``foreign`` page, whose stop words are not known, a block shows that it is prose by ending a sentence.
+    """
     if block.link_density > (rules.max_article_link_density if in_article else rules.max_link_density):
         return SHORT if in_article and block.box.tag == "h1" else BAD
     if "©" in block.text and not in_article:
         return BAD
     if len(block.text) < rules.short_length:
         return SHORT
+    if foreign and _SENTENCE_END.search(block.text[-2:]):
+        return GOOD if len(block.text) >= rules.long_length else NEAR_GOOD
     words = _TEXT_WORD.findall(block.text.lower())
     stop_density = sum(map(rules.stop_words.__contains__, words)) / max(len(words), 1)
     if stop_density >= rules.high_stop_density and len(block.text) >= rules.long_length:
@@ -161,10 +217,14 @@ def inherit(blocks: list[Block], labels: list[str], in_article: bool) -> list[bo
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The kept blocks of one page, in page order, joined by blank lines."""
     elements, blocks = parse_blocks(html)
-    blocks = _without_furniture(elements, blocks)
+    blocks = _without_side_articles(elements, _without_furniture(elements, blocks, rules), rules)
     article = _marked_article(elements, blocks)
-    blocks, in_article = article or blocks, bool(article)
-    kept = inherit(blocks, [classify(block, in_article, rules) for block in blocks], in_article)
+    in_article = bool(article)
+    blocks = _without_comment_sections(article or blocks, in_article, rules)
+    labels = [classify(block, in_article, rules) for block in blocks]
+    if GOOD not in labels and NEAR_GOOD not in labels:
+        labels = [classify(block, in_article, rules, foreign=True) for block in blocks]
+    kept = inherit(blocks, labels, in_article)
     return "\n\n".join(block.text for block, keep in zip(blocks, kept) if keep)
 
 
