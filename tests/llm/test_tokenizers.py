@@ -11,11 +11,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, column, documents, prose, sample_texts
+from tests.support.plans import physical_plan
 from tests.support.tables import rows_of
 from yieldframe.llm import queries, token_counts
 from yieldframe.llm.queries import COUNTING_TOKENIZER, PIECE_MODEL, tokenizer_path
 from yieldframe.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
 from yieldframe.llm.token_counts import TokenCounter, with_token_counts
+from yieldframe.operators import joins
 
 FRAGMENTS = [" ", " " * 19, "▁", "a", "th", "e", "=", "\n", "'s", "Σ", "́", "\x1c", "\x85", "<s>", "<|endoftext|>"]
 TEXTS = st.lists(st.one_of(st.text(), st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join)), min_size=1)
@@ -96,7 +98,8 @@ def test_counts_are_those_of_the_library(spark, tmp_path, name):
 
 @pytest.mark.parametrize("broadcast_rows", [token_counts.BROADCAST_ROWS, 0])
 def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(token_counts, "BROADCAST_ROWS", broadcast_rows)
+    for module in (token_counts, joins):
+        monkeypatch.setattr(module, "BROADCAST_ROWS", broadcast_rows)
 
     def n_stored_after(texts, name=COUNTING_TOKENIZER):
         counted = with_token_counts(documents(spark, texts), tokenizer_path(name), str(tmp_path))
@@ -109,6 +112,14 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path, monkeypa
     assert n_stored_after(["three"], PIECE_MODEL) == 4
 
 
+def test_many_copies_get_their_count_without_multiplying_the_cache(spark, tmp_path):
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "if(id % 3 = 0, 'one two', repeat('x ', id % 7)) AS text")
+    counted = with_token_counts(docs, tokenizer_path(COUNTING_TOKENIZER), str(tmp_path))
+    assert column(counted, "n_tokens") == [2 if i % 3 == 0 else i % 7 for i in range(30_000)]
+    assert "Generate" not in physical_plan(counted)
+    assert spark.read.parquet(f"{tmp_path}/*/*").count() == 8
+
+
 def test_an_append_that_did_not_finish_is_not_trusted(spark, tmp_path):
     arguments = documents(spark, ["one two"]), tokenizer_path(COUNTING_TOKENIZER), str(tmp_path)
     with_token_counts(*arguments)

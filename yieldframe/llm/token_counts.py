@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from yieldframe.llm.arrays import offsets_of
 from yieldframe.llm.frames import chunked_udf, unused_name, valid_text
-from yieldframe.operators.joins import BROADCAST_ROWS, SALTS
+from yieldframe.operators.joins import BROADCAST_ROWS, broadcast_if_few
 from yieldframe.storage import is_finished, list_names, materialize
 
 # A task remembers the counts of at most about this many words.
@@ -26,6 +26,8 @@ REMEMBERED_WORDS = 500_000
 # Part of every version digest. Raise it whenever normalising or counting changes.
 _CACHE_FORMAT = 1
 _WORDS_PER_CALL = 500
+# The copies of one text get their count in up to so many slices. Only slices that have a row cost anything.
+_SLICES = 4096
 _BLANKS = " \t\n\x0b\x0c\r"
 _PROBE_WORDS = ("Word", "12", "'s", "...", "́é", "語", "")
 
@@ -118,11 +120,11 @@ class CountCache:
     def __init__(self, spark: SparkSession, folder: str, version: str) -> None:
         self._spark, self._version, self._folder = spark, version, f"{folder}/{version}"
 
-    def read(self) -> DataFrame:
-        """``content_digest, n_tokens``, once per digest."""
+    def read(self, wanted: DataFrame) -> DataFrame:
+        """``content_digest, n_tokens``, once for each stored digest among those of ``wanted``."""
         parts = [f"{self._folder}/{name}" for name in list_names(self._spark, self._folder)]
         rows = self._spark.read.schema(self.SCHEMA).parquet(*(part for part in parts if is_finished(self._spark, part)))
-        rows = rows.where(F.col("tokenizer_digest") == self._version)
+        rows = rows.where(F.col("tokenizer_digest") == self._version).join(wanted, "content_digest", "left_semi")
         return rows.groupBy("content_digest").agg(F.min("n_tokens").alias("n_tokens"))
 
     def append(self, counts: DataFrame) -> None:
@@ -136,10 +138,10 @@ def _digest(content: Column) -> Column:
     return F.coalesce(F.unhex(F.substring(F.sha2(content, 256), 1, 32)), F.lit(b""))
 
 
-def _count_misses(docs: DataFrame, content: Column, counter: TokenCounter, cache: CountCache) -> None:
-    """Encode one copy of every text whose digest is not stored, and append the counts."""
+def _count_misses(docs: DataFrame, misses: DataFrame, counter: TokenCounter, cache: CountCache) -> None:
+    """Encode one copy of every text whose digest is among the ``misses``, and append the counts."""
+    content = counter.normalised(valid_text("text"))
     texts = docs.select(content.alias("content")).withColumn("content_digest", _digest(F.col("content")))
-    misses = materialize(texts.select("content_digest").distinct().join(cache.read(), "content_digest", "left_anti"))
     n_misses = misses.count()
     if not n_misses:
         return
@@ -156,16 +158,19 @@ def with_token_counts(docs: DataFrame, tokenizer_file: str, cache_folder: str) -
 
     A null text is empty and has no tokens. Every row gets its counts, repeated rows and those with a null
     ``doc_id`` too; columns with these two names are replaced. An empty table leaves the cache as it is.
-    Only the columns that the caller goes on to use are shuffled for the join with the counts.
+    Only the columns that the caller goes on to use are shuffled for the join with the counts, and a small
+    batch scans a large cache without shuffling it.
     """
     counter = TokenCounter(tokenizer_file)
     cache = CountCache(docs.sparkSession, cache_folder, counter.version)
-    content = counter.normalised(valid_text("text"))
-    _count_misses(docs, content, counter, cache)
-
     digest, salt = unused_name(), unused_name()
-    keys = {digest: _digest(content), salt: F.pmod(F.hash("doc_id"), F.lit(SALTS))}
+    keys = {digest: _digest(counter.normalised(valid_text("text"))), salt: F.pmod(F.hash("doc_id"), F.lit(_SLICES))}
     keyed = docs.drop("n_tokens").withColumns(keys | {"n_bytes": F.octet_length(valid_text("text")).cast("long")})
-    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
-    counts = cache.read().select(F.col("content_digest").alias(digest), salts.alias(salt), "n_tokens")
-    return keyed.join(counts, [digest, salt], "left").drop(digest, salt)
+
+    slices = materialize(keyed.select(F.col(digest).alias("content_digest"), salt).distinct())
+    wanted = broadcast_if_few(slices.select("content_digest"), slices.count())
+    misses = slices.select("content_digest").join(cache.read(wanted), "content_digest", "left_anti").distinct()
+    _count_misses(docs, materialize(misses), counter, cache)
+
+    counts = slices.join(cache.read(wanted), "content_digest").withColumnRenamed("content_digest", digest)
+    return keyed.join(counts.hint("merge"), [digest, salt], "left").drop(digest, salt)
