@@ -26,8 +26,6 @@ REMEMBERED_WORDS = 500_000
 # Part of every version digest. Raise it whenever normalising or counting changes.
 _CACHE_FORMAT = 1
 _WORDS_PER_CALL = 500
-# The copies of one text get their count in up to so many slices. Only slices that have a row cost anything.
-_SLICES = 4096
 _BLANKS = " \t\n\x0b\x0c\r"
 _PROBE_WORDS = ("Word", "12", "'s", "...", "́é", "語", "")
 
@@ -163,8 +161,10 @@ def with_token_counts(docs: DataFrame, tokenizer_file: str, cache_folder: str) -
     """
     counter = TokenCounter(tokenizer_file)
     cache = CountCache(docs.sparkSession, cache_folder, counter.version)
+    # The copies of one text get their count in a slice per partition. Only slices that have a row cost anything.
+    n_slices = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     digest, salt = unused_name(), unused_name()
-    keys = {digest: _digest(counter.normalised(valid_text("text"))), salt: F.pmod(F.hash("doc_id"), F.lit(_SLICES))}
+    keys = {digest: _digest(counter.normalised(valid_text("text"))), salt: F.pmod(F.hash("doc_id"), F.lit(n_slices))}
     keyed = docs.drop("n_tokens").withColumns(keys | {"n_bytes": F.octet_length(valid_text("text")).cast("long")})
 
     slices = materialize(keyed.select(F.col(digest).alias("content_digest"), salt).distinct())
