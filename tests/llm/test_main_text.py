@@ -119,6 +119,40 @@ def test_parts_of_the_article_are_not_taken_for_comments(inside, blocks):
     assert main_text(f"<article><h1>Rain</h1>{inside}</article>").split("\n\n") == ["Rain", *blocks]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<div class="x1"><p>{other}</div><div class="x2">{story}</div><div class="x3"><p>{middling}</div>',
+        "<div>{story}</div><div>{comment}{comment}{comment}</div>",
+        "<article>{story}<a href=x>Reply</a><ol><li>{comment}<li>{comment}</ol></article>",
+    ],
+    ids=["notice and side box", "comments beside", "comments inside"],
+)
+def test_the_article_is_found_where_class_names_say_nothing(page):
+    story, comment = f"<h1>Rain</h1><p>{FIRST}<p>{FIRST}</p>", f"<div>A reader<p>{SECOND}</p><a href=x>Reply</a></div>"
+    text = main_text(page.format(story=story, other=SECOND, middling=MIDDLING, comment=comment))
+    assert text.split("\n\n") == ["Rain", FIRST, FIRST]
+
+
+@pytest.mark.parametrize(
+    ("page", "blocks"),
+    [
+        (f"{MENU}<div><h1>Rain</h1><p>It fell.</p></div>{MENU}", ["It fell."]),
+        (f"<section><h1>Rain</h1>{f'<p>{FIRST}' * 3}</section><section><p>{SECOND}", [*[FIRST] * 3, SECOND]),
+        (f'<div class="x1"><h1>Rain</h1><p>{FIRST}</div><div><p>{SECOND}<p>{SECOND}', [FIRST, SECOND, SECOND]),
+        (f"<div><h2>Rain</h2><p>{FIRST}</p><a href=x>Reply</a></div>", [FIRST]),
+        (f'<article class="post comments-open"><h2>Rain</h2><p>{FIRST}</article>', [FIRST]),
+        (f'<h1><a href="/">Valley News</a></h1><article><h2>Rain</h2><p>{FIRST}</article>', [FIRST]),
+        (f"<article><h1>Rain</h1><p>{FIRST}<p>See <a href=x>the report</a>.</article>", [FIRST, "See the report."]),
+        ('<article><h1>Rain</h1><pre><span class="comment"># in mm</span></pre></article>', ["# in mm"]),
+        (f'<article class="{"x" * 300_000}"><h1>Rain</h1><p>{FIRST}', [FIRST]),
+    ],
+    ids=["short", "parts", "lead", "answerable", "state class", "site name", "linked sentence", "code", "long class"],
+)
+def test_the_whole_article_is_kept(page, blocks):
+    assert main_text(page).split("\n\n") == ["Rain", *blocks]
+
+
 @pytest.mark.parametrize(
     "sentence", ["河水在夜里上涨了，农民把牲畜转移到山上。", "Река поднялась ночью, и скот угнали на холмы.", "Joki nousi yöllä."]
 )

@@ -41,6 +41,7 @@ class Element:
     block_depth: int = 0
     silent: bool = False
     in_link: bool = False
+    in_code: bool = False
 
 
 @dataclass(eq=False)
@@ -53,6 +54,11 @@ class Block:
     holder: Element
     box: Element
 
+    @property
+    def plain_length(self) -> float:
+        """How much of the text is not linked."""
+        return len(self.text) * (1 - self.link_density)
+
 
 class _BlockParser(HTMLParser):
     """Keeps the stack of open elements as browsers do for the usual mistakes: unclosed and stray tags."""
@@ -108,6 +114,7 @@ class _BlockParser(HTMLParser):
             block_depth=depth if tag in _BLOCK_TAGS else parent.block_depth,
             silent=parent.silent or hidden or tag in _SILENT_TAGS,
             in_link=parent.in_link or (tag == "a" and "href" in attributes),
+            in_code=parent.in_code or tag in ("code", "pre"),
         )
         for holder in (self.elements, self._stack, self._open_by_tag[tag]):
             holder.append(element)

@@ -3,13 +3,14 @@
 The first pass judges each block alone, by its length, link density and stop-word density, and decides
 only the clear cases. The second lets the ambiguous blocks, mostly short ones, inherit from their nearest
 decided neighbours. Markup narrows what the passes see: what a page marks as furniture is left out, and
-where it marks its article, so is everything else.
+where it marks its article, or has most of its text in one box with the headline, so is everything else.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -44,9 +45,11 @@ _COMMENTS_HEADING = re.compile(
     r"(?P<after> \([0-9]+\))?:?",
     re.IGNORECASE,
 )
+# The link under a reader's comment, in the same languages.
+_REPLY_LINKS = frozenset("reply antworten répondre responder".split())
 _SENTENCE_END = re.compile(r"[.!?…。！？؟।][\"'”’»」)]?$")
-# A class such as "has-sidebar" or "tag-cookies" describes the element's surroundings or topic, not the element.
-_DESCRIPTIVE_CLASS = re.compile(r"\S*\b(?:category|has|no|tag|with)-\S*")
+# A class such as "has-sidebar", "tag-cookies" or "comments-open" tells of surroundings, topic or state only.
+_DESCRIPTIVE_CLASS = re.compile(r"\b(?:category|has|no|tag|with)-|-(?:closed|disabled|enabled|open)$")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _TEXT_WORD = re.compile(r"\w+")
 
@@ -65,17 +68,18 @@ class BlockRules:
 
 
 def _name_words(element: Element) -> set[str]:
-    if not element.attributes or element.tag in ("html", "body") or element.tag in HEADINGS:
+    if not element.attributes or element.in_code or element.tag in ("html", "body") or element.tag in HEADINGS:
         return set()
     names = " ".join(element.attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    return {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names))}
+    telling = (name for name in names.split() if not _DESCRIPTIVE_CLASS.search(name))
+    return {word.lower() for name in telling for word in _NAME_WORD.findall(name)}
 
 
 def _plain_lengths(elements: list[Element], blocks: list[Block]) -> Counter:
     """How much unlinked text each element holds."""
     lengths = Counter()
     for block in blocks:
-        lengths[block.holder] += len(block.text) * (1 - block.link_density)
+        lengths[block.holder] += block.plain_length
     for element in reversed(elements[1:]):
         lengths[element.parent] += lengths[element]
     return lengths
@@ -90,6 +94,22 @@ def _holding(elements: list[Element], *tags: str) -> set[Element]:
     return holders
 
 
+def _lineage(element: Element | None) -> Iterator[Element]:
+    """The element and those that it lies in, from the inside out."""
+    while element:
+        yield element
+        element = element.parent
+
+
+def _within(elements: list[Element], is_root: Callable[[Element], object]) -> set[Element]:
+    """The elements that pass a test, or lie in one that does."""
+    inside = set()
+    for element in elements:
+        if element.parent in inside or is_root(element):
+            inside.add(element)
+    return inside
+
+
 def _without_furniture(elements: list[Element], blocks: list[Block], rules: BlockRules) -> list[Block]:
     """Leave out marked furniture. A form or class name does not count where it wraps the page's body of text.
 
@@ -127,6 +147,20 @@ def _without_side_articles(elements: list[Element], blocks: list[Block], rules:
     return kept if body >= rules.long_length else blocks
 
 
+def _without_replies(elements: list[Element], blocks: list[Block], rules: BlockRules) -> list[Block]:
+    """Leave out the boxes of text that offer a "Reply" link, unless they hold the headline or the first prose."""
+    links = [block for block in blocks if block.link_density == 1 and block.text.lower() in _REPLY_LINKS]
+    opening = next((block for block in blocks if block.plain_length >= rules.short_length), None)
+    if not links or not opening:
+        return blocks
+    lengths, nearest = _plain_lengths(elements, blocks), {None: None}
+    for element in elements:
+        nearest[element] = element if lengths[element] >= rules.short_length else nearest[element.parent]
+    boxes = {nearest[link.holder] for link in links}.difference(_holding(elements, "h1"), _lineage(opening.holder))
+    comments = _within(elements, boxes.__contains__)
+    return [block for block in blocks if block.holder not in comments]
+
+
 def _without_comment_sections(blocks: list[Block], in_article: bool, rules: BlockRules) -> list[Block]:
     """Leave out what lies under a heading such as "3 comments", as far as the next heading of its rank or above.
 
@@ -146,28 +180,53 @@ def _without_comment_sections(blocks: list[Block], in_article: bool, rules: Bloc
 
 
 def _marked_article(elements: list[Element], blocks: list[Block]) -> list[Block]:
-    """The blocks under the most specific mark of content that holds the headline or a third of the text."""
+    """The blocks under the most specific mark of content that holds the headline or a third of the text.
+
+    A headline just before the mark belongs to them, unless it is a link, as the name of a site is.
+    """
     for tag, words in (("article", set()), (None, _ARTICLE_WORDS), ("main", _MAIN_WORDS)):
-        inside = set()
-        for element in elements:
-            if element.parent in inside or element.tag == tag or words & _name_words(element):
-                inside.add(element)
+        inside = _within(elements, lambda element: element.tag == tag or words & _name_words(element))
         marked = [block for block in blocks if block.holder in inside]
         titled = any(block.box.tag == "h1" for block in marked)
         large = 3 * sum(len(block.text) for block in marked) > sum(len(block.text) for block in blocks)
         if large or (titled and tag == "article"):
             headlines = [block for block in blocks[: blocks.index(marked[0])] if block.box.tag == "h1"]
-            return marked if titled else headlines[-1:] + marked
+            return marked if titled else [block for block in headlines[-1:] if block.plain_length] + marked
+    return []
+
+
+def _headlined_box(elements: list[Element], blocks: list[Block]) -> list[Block]:
+    """The blocks of the smallest box with the headline, half of the text, and two thirds of the text after it.
+
+    A box that has a sibling of the same tag and class may be just one part of the article, and does not count.
+    """
+    place = next((i for i, block in enumerate(blocks) if block.box.tag == "h1" and block.plain_length), None)
+    if place is None:
+        return []
+    lengths = _plain_lengths(elements, [block for block in blocks if block.box.tag not in HEADINGS])
+    following = sum(block.plain_length for block in blocks[place:] if block.box.tag not in HEADINGS)
+    needed = max(lengths[elements[0]] / 2, 2 * following / 3)
+
+    def kind(element: Element) -> tuple:
+        return element.parent, element.tag, element.attributes.get("class")
+
+    n_alike = Counter(kind(element) for element in elements if lengths[element])
+    for box in _lineage(blocks[place].box):
+        if lengths[box] > needed and n_alike[kind(box)] == 1 and box.tag not in ("html", "body"):
+            inside = _within(elements, lambda element: element is box)
+            return [block for block in blocks if block.holder in inside]
     return []
 
 
 def classify(block: Block, in_article: bool, rules: BlockRules, foreign: bool = False) -> str:
     """The first pass. Within a marked article, a lack of stop words makes a block ambiguous rather than bad.
 
+    So do many links there, in the headline or in a sentence that goes on outside them.
     On a ``foreign`` page, whose stop words are not known, a block shows that it is prose by ending a sentence.
     """
     if block.link_density > (rules.max_article_link_density if in_article else rules.max_link_density):
-        return SHORT if in_article and block.box.tag == "h1" else BAD
+        is_sentence = block.box.tag == "p" and block.plain_length and _SENTENCE_END.search(block.text[-2:])
+        return SHORT if in_article and (block.box.tag == "h1" or is_sentence) else BAD
     if "©" in block.text and not in_article:
         return BAD
     if len(block.text) < rules.short_length:
@@ -217,9 +276,12 @@ def inherit(blocks: list[Block], labels: list[str], in_article: bool) -> list[bo
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The kept blocks of one page, in page order, joined by blank lines."""
     elements, blocks = parse_blocks(html)
-    blocks = _without_side_articles(elements, _without_furniture(elements, blocks, rules), rules)
-    article = _marked_article(elements, blocks)
-    in_article = bool(article)
+    for narrow in (_without_furniture, _without_side_articles, _without_replies):
+        blocks = narrow(elements, blocks, rules)
+    marked = _marked_article(elements, blocks)
+    article = marked or _headlined_box(elements, blocks)
+    # A box without a mark is trusted like a marked one only if no block is long enough to be decided alone.
+    in_article = bool(marked) or 0 < max((len(block.text) for block in article), default=0) < rules.long_length
     blocks = _without_comment_sections(article or blocks, in_article, rules)
     labels = [classify(block, in_article, rules) for block in blocks]
     if GOOD not in labels and NEAR_GOOD not in labels:
