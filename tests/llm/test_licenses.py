@@ -1,6 +1,7 @@
 """Licence scans against comparing every passage with every template."""
 
 import re
+from itertools import groupby
 
 import pytest
 
@@ -17,6 +18,11 @@ def bigrams(text):
     return set(zip(words, words[1:]))
 
 
+def runs_of_wording(text, known):
+    runs = groupby(text.split("\n"), lambda line: 2 * len(bigrams(line) & known) >= len(bigrams(line)))
+    return [" ".join(lines) for is_wording, lines in runs if is_wording]
+
+
 @pytest.mark.parametrize("threshold", [0.8, 0.5])
 def test_pruning_loses_no_match(spark, threshold):
     texts = [
@@ -24,8 +30,9 @@ def test_pruning_loses_no_match(spark, threshold):
         for seed, (_, wording) in enumerate(TEMPLATES)
     ]
     templates, expected = [(name, bigrams(wording)) for name, wording in TEMPLATES], []
+    known = set().union(*(wording for _, wording in templates))
     for text in texts:
-        passages = {text, *(part for cut in BREAKS for part in re.split(cut, text))}
+        passages = {text, *runs_of_wording(text, known), *(part for cut in BREAKS for part in re.split(cut, text))}
         best = [
             min((-2 * len(own & other) / (len(own) + len(other)), -len(own & other), name) for name, other in templates)
             for own in map(bigrams, passages)
@@ -53,6 +60,18 @@ def test_notices_in_their_usual_settings(spark):
     assert column(scanned, "license") == [next(iter(names), None) for names in cases.values()]
 
 
+def test_a_whole_licence_is_found_inside_a_longer_file(spark):
+    def in_file(wording, margin, gap):
+        spaced = re.sub(r"\n(?=\d\. )", "\n\n", wording)
+        return gap.join([prose(1), spaced.replace("\n", f"\n{margin}"), prose(2, 2000)])
+
+    longest = dict(sorted(TEMPLATES, key=lambda template: len(template[1])))
+    names = ["BSD-2-Clause", "BSD-3-Clause", "MIT", "Apache-2.0", "GPL-3.0"]
+    layouts = [("", "\n\n"), (" * ", "\n"), ("# ", "")]
+    scanned = with_licenses(documents(spark, [in_file(longest[name], *layout) for name in names for layout in layouts]))
+    assert column(scanned, "licenses") == [[(name, 1, len(bigrams(longest[name])))] for name in names for _ in layouts]
+
+
 def test_own_templates_and_a_coefficient_at_the_threshold(spark):
     docs = documents(spark, ["a b c", "a b"])
     assert column(with_licenses(docs, [("house's own", "A, b; c d"), ("blank", "")]), "dice") == [0.8, None]

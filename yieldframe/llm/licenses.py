@@ -78,9 +78,26 @@ def _best_match(bigrams: Column, templates: Column, threshold: float, bound: flo
     return F.slice(F.sort_array(F.filter(compared, lambda match: -match["minus_dice"] >= threshold - _ROUNDING)), 1, 1)
 
 
-def _findings(text: Column, templates: Column, threshold: float, bound: float) -> Column:
+def _passages(text: Column, known: Column) -> Column:
+    """The text, its parts, and each run of lines that have at least half of their bigrams among the ``known``.
+
+    Such a run is how a licence of several paragraphs, or one in a comment, stands out from a longer file.
+    """
+
+    def line_or_break(line: Column) -> Column:
+        own = F.array_distinct(_bigrams(line))
+        is_wording = _let(own, lambda bigrams: 2 * F.size(F.array_intersect(known, bigrams)) >= F.size(bigrams))
+        return F.when(is_wording, line).otherwise("\n")
+
+    def cut(whole: Column) -> Column:
+        runs = F.split(F.array_join(F.transform(F.split(whole, "\n"), line_or_break), " "), "\n")
+        return F.concat(F.array(whole), runs, *(F.split(whole, pattern) for pattern in _PASSAGE_BREAKS))
+
+    return _let(text, cut)
+
+
+def _findings(passages: Column, templates: Column, threshold: float, bound: float) -> Column:
     """The best match of each licence over all passages, the one with the most shared bigrams first."""
-    passages = _let(text, lambda whole: F.concat(F.array(whole), *(F.split(whole, cut) for cut in _PASSAGE_BREAKS)))
     sets = F.transform(F.array_distinct(passages), lambda passage: F.array_distinct(_bigrams(passage)))
     matches = F.flatten(F.transform(sets, lambda bigrams: _best_match(bigrams, templates, threshold, bound)))
     ranked = F.sort_array(
@@ -97,7 +114,7 @@ def _findings(text: Column, templates: Column, threshold: float, bound: float) -
 def with_licenses(
     docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.8
 ) -> DataFrame:
-    """Add the licences whose wording a ``text``, or a paragraph, line or sentence of it, resembles.
+    """Add the licences whose wording a ``text``, or a paragraph, sentence, line or run of its lines, resembles.
 
     ``templates`` are pairs of licence and wording. A passage matches its template of the highest Dice
     coefficient, if that reaches ``threshold``; ties go to more shared bigrams, then to the first licence
@@ -120,13 +137,16 @@ def with_licenses(
 
         return F.filter(catalogue, is_plausible)
 
-    def search(candidates: Column) -> Column:
-        none = F.array().cast(_FINDINGS)
-        return F.when(F.size(candidates) > 0, _findings(text, candidates, threshold, bound)).otherwise(none)
+    def search(known: Column) -> Column:
+        def among(candidates: Column) -> Column:
+            findings = _findings(_passages(text, known), candidates, threshold, bound)
+            return F.when(F.size(candidates) > 0, findings).otherwise(F.array().cast(_FINDINGS))
+
+        return _let(plausible(known), among)
 
     known = F.expr(f"array_distinct(filter({bigrams}, bigram -> {one_of('bigram', vocabulary)}))")
     # Behind a generator the scan runs once per row, even when the caller filters on its results.
-    scan = F.explode(F.array(_let(_let(known, plausible), search)))
+    scan = F.explode(F.array(_let(known, search)))
     scanned, first = docs.withColumn(bigrams, _bigrams(text)).withColumn(found, scan), F.get(found, 0)
     results = {"license": first["license"], "dice": first["dice"], "licenses": F.col(found)}
     return scanned.withColumns(results).drop(bigrams, found)
