@@ -4,6 +4,7 @@ import re
 from itertools import count
 
 import numpy as np
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,7 +13,7 @@ from tests.support.tables import assert_same
 from yieldframe import Catalog
 from yieldframe.jobs.farm_tables import store_models
 from yieldframe.plans.farms import score_uploads
-from yieldframe.plans.series import record_summary
+from yieldframe.plans.series import loaded_ratings, rating_delays, record_summary
 from yieldframe.sources.keyed_table import KeyedTable
 from yieldframe.sources.panel_csv import upload_rows
 from yieldframe.streaming import feeds, surveys, uploads, weather
@@ -93,6 +94,16 @@ def test_a_later_batch_never_shuffles_raw_ratings_by_county_and_year(awkward, tm
     assert "ReadSchema: struct<record_id:bigint,batch:bigint>" in with_ratings
 
 
+def test_later_record_ids_leave_the_stored_delays_of_earlier_ones_alone(awkward, tmp_path):
+    landing, folder = Landing(awkward, "survey_records", tmp_path), tmp_path / "feed"
+    for number, part in enumerate(landing.parts):
+        ids = pc.add(pc.bit_wise_and(part["record_id"], (1 << 20) - 1), number << 24)
+        landing.parts[number] = part.set_column(part.column_names.index("record_id"), "record_id", ids)
+    delays = surveys.track_rating_delays(landing.deliver(0, 1), str(folder)).wait()
+    assert sorted(path.name for path in folder.glob("loaded/*/_partition=*")) == ["_partition=0", "_partition=1"]
+    assert_same(delays, rating_delays(loaded_ratings(landing.catalog.table("survey_records"))))
+
+
 def test_uploads_are_scored_exactly_once(awkward, tmp_path):
     landing, folder, models = Landing(awkward, "panel_uploads", tmp_path), tmp_path / "feed", str(tmp_path / "models")
     fits = store_models(awkward.catalog.farm_seasons, models)

@@ -24,6 +24,7 @@ _UPLOAD_ORDER = ("received_at", "upload_id", "precedence")
 _BOOKKEEPING = ("received_at", "precedence")
 _STORED_COLUMNS = (*FARM_YEAR, "action", "upload_id", "county_id", "state", *PANEL_MEASURES, *_BOOKKEEPING)
 _FARM_RANGES = id_ranges("farm_id", 100_000)
+_UPLOAD_RANGES = id_ranges("upload_id", 1 << 20)
 
 
 def stored_panel(spark: SparkSession, folder: str) -> KeyedTable:
@@ -53,8 +54,8 @@ def merge_uploads(seasons: DataFrame, uploads: DataFrame, folder: str) -> DataFr
     in any batches and order, or twice. Rejected files and records without a year go to ``quarantine``.
     """
     table = stored_panel(seasons.sparkSession, folder)
-    files = KeyedTable(seasons.sparkSession, f"{folder}/quarantine/files", ["upload_id"])
-    undated = KeyedTable(seasons.sparkSession, f"{folder}/quarantine/records", ["upload_id", "row_no"])
+    files = KeyedTable(seasons.sparkSession, f"{folder}/quarantine/files", ["upload_id"], _UPLOAD_RANGES)
+    undated = KeyedTable(seasons.sparkSession, f"{folder}/quarantine/records", ["upload_id", "row_no"], _UPLOAD_RANGES)
 
     def start_table() -> None:
         if not table.exists():

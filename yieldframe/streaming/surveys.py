@@ -15,8 +15,8 @@ from yieldframe.functions.expressions import derive, named
 from yieldframe.plans import conditions, series
 from yieldframe.sources.keyed_table import KeyedTable, id_ranges
 from yieldframe.sources.survey_json import flatten_records, parse_pages
-from yieldframe.streaming.feeds import BatchLog, Feed, start_batches, start_upserts
 from yieldframe.storage import materialize
+from yieldframe.streaming.feeds import BatchLog, Feed, start_batches, start_upserts
 
 
 def ingest_pages(pages: DataFrame, folder: str, every: str | None = None) -> Feed:
@@ -109,6 +109,6 @@ def track_estimates(extract: DataFrame, folder: str, every: str | None = None) -
 
 def track_rating_delays(extract: DataFrame, folder: str, every: str | None = None) -> Feed:
     """Keep weekly counts of the ratings that were loaded and of those that came late."""
-    table = KeyedTable(extract.sparkSession, f"{folder}/loaded", series.LOAD_KEYS)
+    table = KeyedTable(extract.sparkSession, f"{folder}/loaded", series.LOAD_KEYS, id_ranges("word", 1 << 18))
     query = start_upserts(series.loaded_ratings(extract), table, f"{folder}/checkpoint", every)
     return Feed([query], lambda: series.rating_delays(table.read()))
