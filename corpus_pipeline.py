@@ -7,16 +7,22 @@ through all stages as an empty table.
 
 from __future__ import annotations
 
+import argparse
+import hashlib
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldframe.llm.decontamination import decontaminate
-from yieldframe.llm.frames import read_corpus_table, stored
+from yieldframe.llm.frames import read_corpus_table, stored, unused_name
 from yieldframe.llm.jaccard_join import JaccardJoin
 from yieldframe.llm.language_id import fit_languages, keep_identified
 from yieldframe.llm.pii import redact_pii
 from yieldframe.llm.queries import PIECE_MODEL, tokenizer_path
 from yieldframe.llm.sentence_pieces import PieceModel, with_round_trip
+from yieldframe.session import get_session
+from yieldframe.storage import is_finished, list_names, signature
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +70,39 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def prepare_corpus(spark: SparkSession, input_folder: str, output_folder: str) -> dict[str, str]:
+    """As ``run``, but keep the stages' tables in ``output_folder``, and return their paths by stage.
+
+    A stage that an earlier call finished on the same input tables is not run again, so a stopped job
+    resumes. Nothing is replaced: every attempt at a stage, and every version of the input, has its own folder.
+    """
+    inputs = [f"{input_folder}/{table}.parquet" for table in ("documents", "benchmark")]
+    version = hashlib.sha256(repr([(path, signature(spark, path)) for path in inputs]).encode()).hexdigest()[:16]
+    docs, tables = read_corpus_table(spark, input_folder, "documents"), {}
+    for name, stage in STAGES:
+        folder = f"{output_folder}/{version}/{name}"
+        attempts = [f"{folder}/{attempt}" for attempt in list_names(spark, folder)]
+        tables[name] = next((attempt for attempt in attempts if is_finished(spark, attempt)), None)
+        if not tables[name]:
+            tables[name] = f"{folder}/attempt{unused_name()}"
+            stage(spark, docs, input_folder).write.parquet(tables[name])
+        docs = spark.read.parquet(tables[name])
+    return tables
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Prepare a corpus, and print how many documents each stage kept and where they are."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--input", required=True, help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="folder for the stages' tables; a stopped job resumes there")
+    parser.add_argument("--cores", type=int, help="run on this many local cores instead of a cluster")
+    args = parser.parse_args(argv)
+    spark = get_session(args.cores)
+    for name, table in prepare_corpus(spark, args.input, args.output).items():
+        print(f"{name:16} {spark.read.parquet(table).count():>14,} {table}")
+
+
+if __name__ == "__main__":
+    main()
