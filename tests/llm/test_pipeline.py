@@ -1,10 +1,12 @@
 """The pipeline on planted cases. The personal data is made up for the tests."""
 
+from pathlib import Path
+
 import pytest
 import sentencepiece
 
 import corpus_pipeline
-from tests.llm.corpus import DOCUMENTS, SYLLABLES, edited, prose
+from tests.llm.corpus import DOCUMENTS, SYLLABLES, column, documents, edited, prose
 from yieldframe.llm.frames import stored
 from yieldframe.llm.queries import PIECE_MODEL, tokenizer_path
 
@@ -45,6 +47,32 @@ def test_every_stage_acts_on_its_own_cases_and_on_no_others(spark, folder):
         assert (row.n_tokens, row.score, row.component_id) == (len(row.token_ids), 1, 2)
 
 
+def test_a_stopped_job_resumes_unless_its_input_has_changed(spark, folder, monkeypatch):
+    calls = []
+
+    def marking(name):
+        def stage(spark, docs, sf_dir):
+            calls.append(name)
+            return docs.selectExpr("doc_id", f"text || ' {name}' AS text")
+
+        return name, stage
+
+    def prepare():
+        return corpus_pipeline.prepare_corpus(spark, folder, f"{folder}/out")["second"]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [marking("first"), marking("second")])
+    documents(spark, ["old"]).write.parquet(f"{folder}/documents.parquet")
+    unfinished = prepare()
+    Path(unfinished, "_SUCCESS").unlink()
+    resumed = prepare()
+    assert unfinished != resumed == prepare()
+    assert calls == ["first", "second", "second"]
+
+    documents(spark, ["newer"]).write.parquet(f"{folder}/documents.parquet", mode="overwrite")
+    assert column(spark.read.parquet(prepare()), "text") == ["newer first second"]
+    assert column(spark.read.parquet(resumed), "text") == ["old first second"]
+
+
 def test_an_empty_table_passes_through(spark, folder):
     spark.createDataFrame([], DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).select("token_ids").collect() == []
