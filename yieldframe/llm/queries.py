@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldframe.llm.co_training import co_train, document_views, score_quality
+from yieldframe.llm.collocations import find_collocations
 from yieldframe.llm.decontamination import with_benchmark_matches
 from yieldframe.llm.frames import read_corpus_table
 from yieldframe.llm.jaccard_join import JaccardJoin
@@ -127,3 +128,9 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return encoded.selectExpr(
         "doc_id", "n_tokens", "sha2(token_ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases, with the counts of the phrase, its two parts and all words."""
+    counts = ("frequency AS a", "left_frequency AS l", "right_frequency AS r", "n_words AS n")
+    return find_collocations(_documents(spark, folder)).selectExpr("lang", "rank", "phrase", *counts, "score")

@@ -1,4 +1,4 @@
-"""What two of the corpus queries return, stated the slow way in DuckDB SQL. The tests hold the queries to it."""
+"""What some of the corpus queries return, stated the slow way in DuckDB SQL. The tests hold the queries to it."""
 
 NEAR_DUPLICATE_GROUPS = r"""
 WITH RECURSIVE worded AS (
@@ -54,3 +54,41 @@ SELECT doc_id,
 FROM documents LEFT JOIN matches USING (doc_id)
 GROUP BY doc_id
 """
+
+PHRASE_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents
+), worded AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words, unnest([1, 2, 3, 4]) AS width FROM pieces
+), occurrences AS (
+    SELECT lang, unnest(list_transform(range(len(words) - width + 1), lambda i: words[i + 1:i + width])) AS words
+    FROM worded
+), counts AS MATERIALIZED (
+    SELECT lang, words, count(*) AS f FROM occurrences GROUP BY ALL
+), candidates AS MATERIALIZED (
+    SELECT lang, words, f AS a FROM counts WHERE len(words) > 1 AND f >= 30
+), inner_phrases AS (
+    SELECT lang, a, len(words) AS width, unnest([words[1:2], words[2:3], words[3:4], words[1:3], words[2:4]]) AS words
+    FROM candidates
+), cuts AS (
+    SELECT *, unnest(range(1, len(words))) AS k
+    FROM candidates c
+    WHERE NOT EXISTS (
+        FROM inner_phrases i
+        WHERE i.lang = c.lang AND i.words = c.words AND i.width > len(c.words) AND 100 * i.a >= 80 * c.a)
+), scored AS (
+    SELECT c.lang, array_to_string(c.words, ' ') AS phrase, a, head.f AS l, rest.f AS r,
+           (2000000 * a::HUGEINT // (head.f + rest.f))::BIGINT AS score
+    FROM cuts c
+    JOIN counts head ON head.lang = c.lang AND head.words = c.words[1:k]
+    JOIN counts rest ON rest.lang = c.lang AND rest.words = c.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, encode(phrase)) AS rank,
+       phrase, a, l, r, n, score
+FROM scored JOIN (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE len(words) = 1 GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""
