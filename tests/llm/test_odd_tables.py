@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose
 from yieldframe.llm.co_training import co_train, document_views, score_quality
 from yieldframe.llm.decontamination import with_benchmark_matches
+from yieldframe.llm.fingerprints import build_lexicon, with_fingerprints
 from yieldframe.llm.jaccard_join import JaccardJoin
 from yieldframe.llm.language_id import fit_languages, with_language
 from yieldframe.llm.licenses import with_licenses
@@ -41,6 +42,7 @@ OPERATORS = {
     "rules": (lambda docs, path: apply_policy(write_ledger(docs, path)), "failure_bits"),
     "contamination": (contamination, "benchmark_matches"),
     "pieces": (lambda docs, _: with_round_trip(docs, PieceModel(tokenizer_path(PIECE_MODEL))), "n_tokens"),
+    "fingerprints": (lambda docs, _: with_fingerprints(docs, build_lexicon(docs)), "fingerprint"),
 }
 WORKING_NAMES = "_0 _salt bigram bucket col content content_digest count draw label lot n_words row score size".split()
 CLASHING = {name.upper() for name in (*WORKING_NAMES, *(result for _, result in OPERATORS.values()))}
