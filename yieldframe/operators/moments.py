@@ -114,12 +114,17 @@ def partial_moments(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]
     return values.mapInArrow(lambda batches: _fold(summarise(batches), keys), _summary_schema(values, keys))
 
 
-def merge_moments(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One summary per key. A key's summaries are streamed through, never held all at once."""
+def merge_within_tasks(summaries: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """About one summary per task and key. Nothing is shuffled."""
     keys = list(keys)
     ship_with_tasks()
+    return summaries.mapInArrow(lambda batches: _fold(map(pa.table, batches), keys), _summary_schema(summaries, keys))
+
+
+def merge_moments(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One summary per key. A key's summaries are streamed through, never held all at once."""
     gathered = summaries.repartition(*keys).sortWithinPartitions(*keys) if keys else summaries.repartition(1)
-    return gathered.mapInArrow(lambda batches: _fold(map(pa.table, batches), keys), _summary_schema(summaries, keys))
+    return merge_within_tasks(gathered, keys)
 
 
 def group_moments(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
