@@ -43,14 +43,14 @@ def pages_mentioning(pages: DataFrame, word: str) -> DataFrame:
     return pages.where(f"contains(body, {literal(word)}) OR ({escapes_ascii})")
 
 
-def _json_values(data: str) -> str:
+def _json_values(data: str, name: str = "data") -> str:
     """SQL that parses ``body``, with ``data`` of the given type, as the start of an array that ends in a seal.
 
     Spark stops reading at the end of the first JSON value and would overlook text after it. In the array,
     only a body of exactly one value leaves the seal in second place, and no body can hold its own hash.
     """
     return f"""from_json(
-        concat('[', body, ',{{"seal":"', xxhash64(body), '"}}]'), 'ARRAY<STRUCT<data: {data}, seal: STRING>>',
+        concat('[', body, ',{{"seal":"', xxhash64(body), '"}}]'), 'ARRAY<STRUCT<{name}: {data}, seal: STRING>>',
         map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
 
 
@@ -121,6 +121,31 @@ def page_records(pages: DataFrame) -> DataFrame:
     return flatten_records(parse_pages(pages))
 
 
+def record_shapes(pages: DataFrame, keep: Sequence[str] = ("page_id",)) -> DataFrame:
+    """One row per record of every usable page, with ``fields``: each top-level ``field`` and its ``json_type``.
+
+    Any name counts, known or not, and of a repeated one the last. Spark's variants refuse repeated names at any
+    depth, so records are read as maps of text instead. For that, an 's' is first put at the start of every JSON
+    string, after which a value's first character gives its type away and "12" differs from 12.
+    """
+    require_columns(pages, ["http_status", "body"], "survey pages")
+    fetched = pages.where("http_status = 200").selectExpr(*keep, "body AS _raw")
+    marked = derive_once(fetched, body=r"""regexp_replace(_raw, r'"((?:[^"\\]++|\\.)*+)"', '"s$1"')""")
+    parsed = derive_once(marked, _json=_json_values("ARRAY<MAP<STRING, STRING>>", "sdata"))
+    records = "get(_json, 0).sdata"
+    usable = parsed.where(f"{_is_one_object('_json')} AND forall({records}, record -> record IS NOT NULL)")
+    json_type = """
+        CASE ifnull(left(entry.value, 1), '')
+             WHEN 's' THEN 'string' WHEN '' THEN 'null' WHEN '[' THEN 'array' WHEN '{' THEN 'object'
+             WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number'
+        END"""
+    is_last = "NOT array_contains(slice(map_keys(record), i + 2, size(record)), entry.key)"
+    entries = f"""if(size(array_distinct(map_keys(record))) = size(record),
+                     map_entries(record), filter(map_entries(record), (entry, i) -> {is_last}))"""
+    fields = f"transform({entries}, entry -> struct(substr(entry.key, 2) AS field, {json_type} AS json_type))"
+    return usable.selectExpr(*keep, f"explode({records}) AS record").selectExpr(*keep, f"{fields} AS fields")
+
+
 def _has_field(name: str) -> str:
     return f"exists(records, record -> record.{name} IS NOT NULL)"
 
