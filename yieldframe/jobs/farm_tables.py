@@ -37,6 +37,11 @@ def stored_models(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/models", FARM, _FARM_RANGES, present="n_obs IS NOT NULL")
 
 
+def _unchecked_farms(spark: SparkSession, folder: str) -> KeyedTable:
+    """The farms whose uploads were merged since their models were last compared with the panel."""
+    return KeyedTable(spark, f"{folder}/unchecked", FARM, _FARM_RANGES, present="unchecked")
+
+
 def export_sorted(seasons: DataFrame, path: str) -> DataFrame:
     """Export a cleaned panel as headed CSV files that, in name order, hold it by state, farm and year.
 
@@ -67,6 +72,7 @@ def merge_uploads(seasons: DataFrame, uploads: DataFrame, folder: str) -> DataFr
         lambda: materialize(upload_rows(uploads)),
         lambda: files.upsert(rejected_uploads(uploads)),
         start_table,
+        lambda: _unchecked_farms(table.spark, folder).upsert(uploads.selectExpr(*FARM, "true AS unchecked").distinct()),
     )
     changes = derive(
         table.newer(derive(records.where("year IS NOT NULL"), precedence="-row_no"), _UPLOAD_ORDER),
@@ -85,8 +91,8 @@ def refresh_models(seasons: DataFrame, uploads: DataFrame, folder: str, model: M
     """Merge uploads into the panel in ``folder``, refit the farms whose training rows changed, and report on all.
 
     Each stored model has a digest of the rows that it was trained on. Only the uploading farms' digests are
-    computed again, so a run that stopped after the merge is completed by running it again. A farm's
-    ``status`` is 'added', 'dropped', 'refitted' or 'unchanged'.
+    computed again. Those farms are noted before the merge and cleared after the refit, so the next run completes
+    one that stopped, whichever uploads it gets. A farm's ``status`` is 'added', 'dropped', 'refitted' or 'unchanged'.
     """
     panel, models = stored_panel(seasons.sparkSession, folder), stored_models(seasons.sparkSession, folder)
     # Adding zero makes -0.0 the same as 0.0.
@@ -101,12 +107,14 @@ def refresh_models(seasons: DataFrame, uploads: DataFrame, folder: str, model: M
     old = models.read().selectExpr(*FARM, *(f"{name} AS old_{name}" for name in ("digest", "n_obs", "rmse")))
     merge_uploads(seasons, uploads, folder)
 
-    senders = materialize(uploads.select(*FARM).distinct())
+    unchecked = _unchecked_farms(seasons.sparkSession, folder)
+    senders = materialize(unchecked.read().select(*FARM))
     digests = training_rows(panel.read(among=senders), model).groupBy(*FARM).agg(*named(**digest))
     compared = digests.join(models.read(among=senders).selectExpr(*FARM, "digest AS old_digest"), list(FARM), "full")
     changed = materialize(compared.where("digest IS DISTINCT FROM old_digest").select(*FARM))
     if not changed.isEmpty():
         models.upsert(changed.join(fit(panel.read(among=changed)), list(FARM), "left"))
+    unchecked.upsert(derive(senders, unchecked="false"))
 
     status = """
         CASE WHEN old_digest IS NULL THEN 'added'
