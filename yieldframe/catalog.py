@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from yieldframe.plans import climate, conditions, farms, harvest, panels
 from yieldframe.settings import PANEL_YEARS, Years
-from yieldframe.sources.climate_text import read_line_files, standard_state_codes
+from yieldframe.sources.climate_text import PREFIXES, read_line_files, standard_state_codes
 from yieldframe.sources.panel_csv import read_upload_files
 from yieldframe.sources.survey_json import page_records, pages_mentioning, read_page_files
 from yieldframe.sources.tables import read_stream, read_table
@@ -20,26 +20,58 @@ COUNTY = ("county_id",)
 RAW_READERS = {"climate_lines": read_line_files, "survey_pages": read_page_files, "panel_uploads": read_upload_files}
 
 
+@dataclass(frozen=True)
+class RawFiles:
+    """Inputs as they were downloaded: one climate text file per element, and a folder of JSON survey responses."""
+
+    temperature: str | None = None
+    precipitation: str | None = None
+    responses: str | None = None
+
+    def __post_init__(self) -> None:
+        if bool(self.temperature) != bool(self.precipitation):
+            raise ValueError("Give both a temperature and a precipitation file, or neither")
+
+    def paths(self, table: str) -> list[str]:
+        """The paths that stand in for an input table, if any."""
+        given = {"climate_lines": [self.temperature, self.precipitation], "survey_pages": [self.responses]}
+        return [path for path in given.get(table, []) if path]
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """Those paths in the shape of that table."""
+        if table == "survey_pages":
+            return read_page_files(spark, self.responses)
+        return reduce(DataFrame.union, (read_line_files(spark, getattr(self, name), name) for name in PREFIXES))
+
+
 @dataclass(frozen=True)
 class Catalog:
-    """Lazy DataFrames over one input folder, for the given panel years. None is computed or stored here."""
+    """Lazy DataFrames over one input folder, for the given panel years. None is computed or stored here.
+
+    ``files`` take the place of the folder's tables. The state jobs need no folder if all three are given.
+    """
 
     spark: SparkSession
-    folder: str
+    folder: str | None
     years: Years = PANEL_YEARS
+    files: RawFiles = RawFiles()
 
     def location(self, name: str) -> str | None:
         """Where an input is: at ``<name>.parquet``, else in a folder ``<name>`` of raw files, else nowhere."""
         places = [f"{self.folder}/{name}.parquet", *([f"{self.folder}/{name}"] if name in RAW_READERS else [])]
-        return next((place for place in places if exists(self.spark, place)), None)
+        return next((place for place in places if self.folder and exists(self.spark, place)), None)
 
     def table(self, name: str) -> DataFrame:
         """An input table, from Parquet or from raw files. Without ``state_codes``, the standard ones apply."""
+        if self.files.paths(name):
+            return self.files.read(self.spark, name)
         location = self.location(name)
         if location == f"{self.folder}/{name}":
             return RAW_READERS[name](self.spark, location)
         if location is None and name == "state_codes":
             return standard_state_codes(self.spark)
+        if not self.folder:
+            raise ValueError(f"Neither an input folder nor raw files are given for {name}")
         return read_table(self.spark, self.folder, name)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -71,6 +103,10 @@ class Catalog:
         """The records of only those responses that can hold a yield or an area, whose units are in acres."""
         return page_records(pages_mentioning(self.pages, "ACRE"))
 
+    def records_with_unit(self, unit: str) -> DataFrame:
+        """:attr:`harvest_records`, or all records if those might lack some in this unit."""
+        return self.harvest_records if "ACRE" in unit else self.page_records
+
     @cached_property
     def state_monthly(self) -> DataFrame:
         """Monthly temperature and rain per state and year."""

@@ -7,17 +7,22 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yieldframe.catalog import COUNTY, Catalog
+from yieldframe.catalog import COUNTY, STATE, Catalog, RawFiles
 from yieldframe.jobs import state_tables
 from yieldframe.jobs.ingest import read_stored_pages
 from yieldframe.jobs.stages import Stage, run_stages
 from yieldframe.jobs.state_models import write_model_report
 from yieldframe.operators.validation import forecast_year
+from yieldframe.plans.attribution import national_attribution, state_effects
+from yieldframe.plans.climate import SEASON_COLUMNS, state_monthly
 from yieldframe.plans.forecasts import state_comparison
+from yieldframe.plans.harvest import YIELD, published_harvest
 from yieldframe.plans.models import AUGMENTED, BASELINE, outcome_columns
-from yieldframe.plans.panels import COUNTY_PANEL_SCHEMA, county_panel
+from yieldframe.plans.panels import COUNTY_PANEL_SCHEMA, county_panel, feature_panel
+from yieldframe.session import concurrently
 from yieldframe.settings import (
     ALL_FIGURES,
+    NATION,
     PANEL_YEARS,
     RATING_YEARS,
     STATES,
@@ -27,19 +32,20 @@ from yieldframe.settings import (
     Years,
 )
 from yieldframe.sources.sinks import write_parquet
-from yieldframe.storage import signature
+from yieldframe.storage import materialize, signature
 
 # Where the state study stores the forecasts of the states and the nation, relative to its output folder.
 BACKTESTS = "results/backtests"
 
 
 def _input_signatures(data: Catalog, *tables: str) -> dict[str, list[int]]:
-    return {name: signature(data.spark, data.location(name)) for name in tables if data.location(name)}
+    paths = [path for name in tables for path in data.files.paths(name) or [data.location(name)]]
+    return {path: signature(data.spark, path) for path in paths if path}
 
 
 def run_state_study(
     spark: SparkSession,
-    input_folder: str,
+    input_folder: str | None,
     output_folder: str,
     years: Years = PANEL_YEARS,
     states: Sequence[str] = STATES,
@@ -48,6 +54,7 @@ def run_state_study(
     rating_years: Years = RATING_YEARS,
     options: SourceOptions = ALL_FIGURES,
     strict: bool = False,
+    files: RawFiles = RawFiles(),
 ) -> DataFrame:
     """Build the state panel and the condition features, then fit and report all models.
 
@@ -55,7 +62,7 @@ def run_state_study(
     ``results`` in ``output_folder``. A missing 'US' target row or too short a training set is logged, or
     raised if ``strict``. Returns each state's baseline and augmented backtest, read from the stored results.
     """
-    data = Catalog(spark, input_folder, years)
+    data = Catalog(spark, input_folder, years, files)
     pages = data.pages
     features = f"{output_folder}/processed/condition_features.parquet"
     undated = f"{output_folder}/raw/ratings_without_week"
@@ -91,6 +98,31 @@ def run_state_study(
     return state_comparison(outcomes["models"], target_year)
 
 
+def run_yield_attribution(
+    data: Catalog,
+    path: str,
+    unit: str = YIELD.unit,
+    states: Sequence[str] = STATES,
+    training: Years = TRAINING_YEARS,
+    target_year: int = TARGET_YEAR,
+) -> DataFrame:
+    """Break each year's published national yield down by state and cause, and replace the table at ``path``.
+
+    ``data`` may be tables, or two climate files and a folder of responses. Each is parsed once. ``unit`` selects
+    the published national records. Returns the stored table.
+    """
+    lines, codes, records = data.table("climate_lines"), data.table("state_codes"), data.records_with_unit(unit)
+    monthly, published = concurrently(
+        data.spark,
+        lambda: materialize(state_monthly(lines, codes, states, data.years).select(*STATE, *SEASON_COLUMNS)),
+        lambda: materialize(published_harvest(records, states, data.years, unit)),
+    )
+    is_nation = f"state = '{NATION}'"
+    panel = materialize(feature_panel(monthly.where(f"NOT {is_nation}"), published, STATE))
+    effects = state_effects(panel, replace(BASELINE, years=training), target_year)
+    return write_parquet(national_attribution(effects, published.where(is_nation)), path)
+
+
 def store_county_panel(data: Catalog, path: str) -> DataFrame:
     """Replace the table at ``path`` with the feature panel of all counties, divided by year, and return it."""
     panel = county_panel(data.county_monthly, data.county_harvest, data.counties, data.years)

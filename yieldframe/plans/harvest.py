@@ -88,18 +88,29 @@ def state_harvest(
     return derive(harvest, harvest_ha=hectares("acres_harvested"))
 
 
-def national_yield(records: DataFrame, years: Years = PANEL_YEARS, period: str | None = None) -> DataFrame:
-    """The published national soybean yield per year, in bushels per acre and tonnes per hectare."""
-    yields = yearly_statistics(records, "NATIONAL", [], {"yield_bu_acre": YIELD._replace(period=period)}, years)
+def national_yield(
+    records: DataFrame, years: Years = PANEL_YEARS, period: str | None = None, unit: str = YIELD.unit
+) -> DataFrame:
+    """The published national soybean yield per year, in bushels per acre and tonnes per hectare.
+
+    ``unit`` only selects the records, for example those per planted acre. Their figures are taken as bushels per acre.
+    """
+    statistics = {"yield_bu_acre": YIELD._replace(period=period, unit=unit)}
+    yields = yearly_statistics(records, "NATIONAL", [], statistics, years)
     return derive(yields, yield_t_ha=tonnes_per_hectare("yield_bu_acre"))
 
 
-def published_harvest(records: DataFrame, states: Sequence[str] = STATES, years: Years = PANEL_YEARS) -> DataFrame:
+def published_harvest(
+    records: DataFrame, states: Sequence[str] = STATES, years: Years = PANEL_YEARS, national_unit: str = YIELD.unit
+) -> DataFrame:
     """:func:`state_harvest` and, as state 'US', the published national figures, in one pass over the records."""
-    national, by_state = (is_estimate(level, STATE_STATISTICS, years) for level in ("NATIONAL", "STATE"))
+    national_statistics = STATE_STATISTICS | {"yield_bu_acre": YIELD._replace(unit=national_unit)}
+    national = is_estimate("NATIONAL", national_statistics, years)
+    by_state = is_estimate("STATE", STATE_STATISTICS, years)
     selected = records.where(f"{national} OR ({by_state} AND {one_of('state_alpha', states)})")
     places = selected.groupBy(*named(state=f"if(agg_level_desc = 'STATE', state_alpha, '{NATION}')"), "year")
-    figures = places.agg(*named(**combined(STATE_STATISTICS)))
+    in_either_unit = f"avg(amount) FILTER (WHERE {matching(statisticcat_desc=YIELD.category)})"
+    figures = places.agg(*named(**combined(STATE_STATISTICS) | {"yield_bu_acre": in_either_unit}))
     return derive(figures, harvest_ha=hectares("acres_harvested"), yield_t_ha=tonnes_per_hectare("yield_bu_acre"))
 
 

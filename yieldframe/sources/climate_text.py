@@ -44,12 +44,13 @@ def standard_state_codes(spark: SparkSession) -> DataFrame:
 
 
 def read_line_files(spark: SparkSession, folder: str, element: str | None = None) -> DataFrame:
-    """Read a folder of climate text files in the shape of the ``climate_lines`` table.
+    """Read a climate text file, or a folder of them, in the shape of the ``climate_lines`` table.
 
     Sub-folders named ``element=temperature`` and ``county_id=1001`` supply those columns;
     ``element`` may be given as an argument instead. A file's time of change is its release time.
+    Only a line feed ends a line: a carriage return is white space, as it is in the table.
     """
-    files = spark.read.text(folder)
+    files = spark.read.text(folder, lineSep="\n")
     if element is None:
         require_columns(files, ["element"], folder)
     return files.select(
