@@ -218,6 +218,16 @@ def test_a_refresh_in_any_order_and_after_a_stop_stores_the_models_of_a_fresh_fi
     assert models.folders() == before
 
 
+def test_a_refresh_with_other_uploads_completes_one_that_stopped_after_its_merge(awkward, tmp_path):
+    data, folder = awkward.catalog, str(tmp_path / "refresh")
+    others, interrupted = (data.table("panel_uploads").where(f"farm_id {test} 1") for test in ("=", "!="))
+    farm_tables.refresh_models(data.farm_seasons, others, folder)
+    panel = farm_tables.merge_uploads(data.farm_seasons, interrupted, folder)
+    farm_tables.refresh_models(data.farm_seasons, others, folder)
+    stored, fresh = farm_tables.stored_models(awkward.spark, folder), farm_tables.store_models(panel, f"{tmp_path}/fit")
+    assert_same(*(models.select("farm_id", "n_obs", "coef.*") for models in (stored.read(), fresh)))
+
+
 def test_uploads_merge_in_any_order_and_twice(awkward, tmp_path):
     data = awkward.catalog
     for batch in (2, 0, 2, 1):
@@ -274,6 +284,9 @@ def test_models_can_be_fitted_per_state_on_other_years(awkward, tmp_path):
             "score-farms --models {out}/models --output {out}/scores --training 1990-2015",
             "score-uploads --models {out}/models --output {out}/feed",
         ],
+        ["fit-trees --output {out}/trees --trees 2 --depth 2", "score-trees --models {out}/trees"],
+        ["fit-mixed --output {out}/mixed --target-year 2021", "reconcile --training 1990-2015 --target-year 2016"],
+        ["field-drift --save {out}/drift.csv"],
         ["state-study --output {out}/states", "county-study --output {out}/counties"],
         [
             "merge-climate --output {out}/climate",

@@ -6,17 +6,28 @@ import argparse
 import logging
 from collections.abc import Sequence
 from dataclasses import fields, replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 
-from yieldframe.catalog import Catalog
-from yieldframe.jobs import farm_tables, ingest, state_models, state_tables, studies
-from yieldframe.plans import forecasts, harvest, panels
+from yieldframe.catalog import Catalog, RawFiles
+from yieldframe.jobs import county_trees, farm_tables, ingest, state_models, state_tables, studies
+from yieldframe.operators.trees import Boosting
+from yieldframe.plans import drift, forecasts, harvest, hierarchy, panels
 from yieldframe.plans.farms import FARM
-from yieldframe.plans.models import BASELINE
+from yieldframe.plans.models import BASE, BASELINE
 from yieldframe.queries import all_queries
 from yieldframe.session import get_session
-from yieldframe.settings import PANEL_YEARS, RATING_YEARS, STATES, TARGET_YEAR, TRAINING_YEARS, SourceOptions, Years
+from yieldframe.settings import (
+    EVENT_YEAR,
+    PANEL_YEARS,
+    RATING_YEARS,
+    STATES,
+    TARGET_YEAR,
+    TRAINING_YEARS,
+    SourceOptions,
+    Years,
+)
 from yieldframe.sources.sinks import save_by_suffix
 from yieldframe.storage import materialize
 from yieldframe.streaming import surveys, uploads, weather
@@ -59,7 +70,7 @@ def _features(data: Catalog, args: argparse.Namespace) -> DataFrame:
 def national_model(data: Catalog, args: argparse.Namespace) -> DataFrame:
     """Fit the published national yield to the states' weighted weather, and score every year."""
     panel = data.state_panel.selectExpr("*", panels.PRODUCTION)
-    published = harvest.national_yield(data.harvest_records)
+    published = harvest.national_yield(data.records_with_unit(args.unit), unit=args.unit)
     features = materialize(panels.national_features(panel, published, [args.method], [args.weight]))
     return save_by_suffix(forecasts.published_yield_scores(features, replace(BASELINE, years=args.training)), args.save)
 
@@ -83,7 +94,17 @@ def screening(data: Catalog, args: argparse.Namespace) -> DataFrame:
 def state_study(data: Catalog, args: argparse.Namespace) -> DataFrame:
     """Run or resume the whole state study."""
     choices = (args.years, args.states, args.target_year, args.training, args.rating_years, _options(args), args.strict)
-    return studies.run_state_study(data.spark, data.folder, args.output, *choices)
+    return studies.run_state_study(data.spark, data.folder, args.output, *choices, data.files)
+
+
+def attribute_yield(data: Catalog, args: argparse.Namespace) -> DataFrame:
+    """Break each year's published national yield down by state and cause."""
+    return studies.run_yield_attribution(data, args.output, args.unit, args.states, args.training, args.target_year)
+
+
+def field_drift(data: Catalog, args: argparse.Namespace) -> DataFrame:
+    """List the survey fields that are new, lost or retyped."""
+    return save_by_suffix(drift.field_drift(data.pages, args.baseline_day).where("status != 'same'"), args.save)
 
 
 def county_study(data: Catalog, args: argparse.Namespace) -> DataFrame:
@@ -91,6 +112,17 @@ def county_study(data: Catalog, args: argparse.Namespace) -> DataFrame:
     return studies.run_county_study(data.spark, data.folder, args.output, args.training, args.target_year, args.years)
 
 
+def fit_trees(data: Catalog, args: argparse.Namespace) -> DataFrame:
+    """Train and store boosted trees for county yields, forecast later years, and rank the inputs."""
+    boosting = Boosting(args.trees, args.depth)
+    return county_trees.train_county_trees(data, args.output, args.training, boosting).importance
+
+
+def score_trees(data: Catalog, args: argparse.Namespace) -> DataFrame:
+    """Forecast the counties' later years with stored trees."""
+    return save_by_suffix(county_trees.score_county_trees(data, args.models, args.training), args.save)
+
+
 def merge_climate(data: Catalog, args: argparse.Namespace) -> DataFrame:
     """Merge climate releases into the stored county table."""
     return ingest.merge_climate_releases(data.table("climate_lines"), args.output)
@@ -107,6 +139,20 @@ def fit_farms(data: Catalog, args: argparse.Namespace) -> DataFrame:
     return farm_tables.store_models(data.farm_seasons, args.output, args.keys, model)
 
 
+def fit_mixed(data: Catalog, args: argparse.Namespace) -> DataFrame:
+    """Fit and store one mixed model of all farms, and forecast a year with it."""
+    model = replace(BASELINE if EVENT_YEAR in args.training else BASE, years=args.training)
+    mixed = hierarchy.fit_farm_effects(data.farm_seasons, model).save(args.output)
+    return save_by_suffix(hierarchy.mixed_forecasts(mixed, data.farm_seasons, args.target_year), args.save)
+
+
+def reconcile(data: Catalog, args: argparse.Namespace) -> DataFrame:
+    """Forecast a year for farms, counties, states and the nation so that production adds up."""
+    model = replace(BASELINE, years=args.training)
+    base = hierarchy.base_forecasts(data.farm_seasons, data.counties, model, args.target_year)
+    return save_by_suffix(hierarchy.reconciled_forecasts(base), args.save)
+
+
 def refresh_farms(data: Catalog, args: argparse.Namespace) -> DataFrame:
     """Merge uploads into the stored farm panel, and refit the farms whose training rows changed."""
     model = replace(BASELINE, years=args.training)
@@ -137,13 +183,16 @@ def _year_range(default: Years, purpose: str) -> dict:
 ARGUMENTS = {
     "name": {"choices": all_queries(), "metavar": "NAME", "help": "a name from 'yieldframe list'"},
     "feed": {"choices": STREAMS},
-    "--input": {"required": True, "help": "folder of input tables or raw files"},
+    "--input": {"help": "folder of input tables or raw files"},
+    "--temperature": {"metavar": "FILE", "help": "monthly temperature text, in place of the folder's climate lines"},
+    "--precipitation": {"metavar": "FILE", "help": "monthly precipitation text, likewise"},
+    "--responses": {"metavar": "FOLDER", "help": "JSON survey responses, in place of the folder's survey pages"},
     "--cores": {"type": int, "help": "run locally on this many cores"},
     "--output": {"required": True, "help": "folder for the job's tables"},
     "--save": {"help": "save the result here, as CSV or Parquet by the suffix"},
     "--plots": {"help": "folder for the fitted lines and observed points"},
     "--panel": {"required": True, "help": "stored state panel: a CSV file or a folder of them"},
-    "--models": {"required": True, "help": "model table written by fit-farms"},
+    "--models": {"required": True, "help": "what fit-farms or fit-trees wrote"},
     "--states": {"nargs": "+", "default": STATES, "help": "postal abbreviations"},
     "--keys": {"nargs": "+", "default": FARM, "help": "the columns that name a group"},
     "--years": _year_range(PANEL_YEARS, "years of the panel"),
@@ -156,24 +205,35 @@ ARGUMENTS = {
     "--labels": {"choices": ("mean", "sum"), "default": "mean", "help": "how good and excellent are combined"},
     "--method": {"default": "weighted", "help": "'weighted', or anything else for equal weights"},
     "--weight": {"default": panels.WEIGHT, "help": "a panel column or production_bu; if absent, weights are equal"},
+    "--unit": {"default": harvest.YIELD.unit, "help": "the unit of the national yield records to use"},
+    "--baseline-day": {"type": date.fromisoformat, "help": "the day whose fields are expected (the first)"},
+    "--trees": {"type": int, "default": Boosting.n_trees, "help": "number of trees"},
+    "--depth": {"type": int, "default": Boosting.depth, "help": "greatest depth of a tree"},
     "--strict": {"action": "store_true", "help": "fail, rather than warn, if data is too short"},
     "--every": {"help": "keep running at this interval, such as '10 minutes', rather than catch up and end"},
 }
-_PANEL_ARGUMENTS = ("--years", "--period", "--areas", "--skip-placeholders")
+_RAW_FILES = ("--temperature", "--precipitation", "--responses")
+_PANEL_ARGUMENTS = (*_RAW_FILES, "--years", "--period", "--areas", "--skip-placeholders")
 _RATING_ARGUMENTS = ("--rating-years", "--labels")
 _MODEL_ARGUMENTS = ("--training", "--target-year", "--strict")
 COMMANDS = {
     query: ["name", "--save"],
     feature_panel: ["--output", "--states", *_PANEL_ARGUMENTS],
     condition_features: ["--save", "--states", *_RATING_ARGUMENTS],
-    national_model: ["--save", "--method", "--weight", "--training"],
+    national_model: [*_RAW_FILES, "--save", "--method", "--weight", "--training", "--unit"],
+    attribute_yield: [*_RAW_FILES, "--output", "--states", "--training", "--target-year", "--unit"],
+    field_drift: ["--responses", "--save", "--baseline-day"],
     model_report: ["--panel", "--output", "--states", *_RATING_ARGUMENTS, *_MODEL_ARGUMENTS],
     screening: ["--panel", "--save", "--plots", "--states", *_RATING_ARGUMENTS, "--strict"],
     state_study: ["--output", "--states", *_PANEL_ARGUMENTS, *_RATING_ARGUMENTS, *_MODEL_ARGUMENTS],
     county_study: ["--output", "--years", "--training", "--target-year"],
+    fit_trees: ["--output", "--training", "--trees", "--depth"],
+    score_trees: ["--models", "--save", "--training"],
     merge_climate: ["--output"],
     merge_uploads: ["--output"],
     fit_farms: ["--output", "--keys", "--training"],
+    fit_mixed: ["--output", "--save", "--training", "--target-year"],
+    reconcile: ["--save", "--training", "--target-year"],
     refresh_farms: ["--output", "--training"],
     score_farms: ["--models", "--output", "--keys", "--training"],
     score_uploads: ["--models", "--output", "--every"],
@@ -188,7 +248,8 @@ def _parser() -> argparse.ArgumentParser:
     for run, arguments in COMMANDS.items():
         command = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for name in ("--input", *arguments, "--cores"):
+        command.add_argument("--input", required="--responses" not in arguments, **ARGUMENTS["--input"])
+        for name in (*arguments, "--cores"):
             command.add_argument(name, **ARGUMENTS[name])
     return parser
 
@@ -202,4 +263,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("yieldframe").setLevel(logging.INFO)
-    args.run(Catalog(get_session(args.cores), args.input), args).show()
+    files = RawFiles(**{field.name: vars(args).get(field.name) for field in fields(RawFiles)})
+    args.run(Catalog(get_session(args.cores), args.input, files=files), args).show()

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from yieldframe.catalog import COUNTY, Catalog
-from yieldframe.jobs import ingest, studies
+from yieldframe.jobs import county_trees, ingest, studies
 from yieldframe.operators.components import principal_scores
 from yieldframe.operators.lines import rank_features
-from yieldframe.plans import climate, conditions, harvest, imputation, outlook, panels, weather_effects
+from yieldframe.operators.segmentation import fit_segments
+from yieldframe.plans import climate, conditions, harvest, imputation, outlook, panels, rating_curves, weather_effects
 from yieldframe.session import concurrently
 from yieldframe.settings import MIN_SEASONS
 from yieldframe.storage import materialize, new_folder
@@ -55,6 +56,12 @@ def county_detrended_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     return Catalog(spark, data_dir).county_detrended
 
 
+def county_trend_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each county's soybean yields cut into straight stretches, at the years where the trend jumped or turned."""
+    segments = fit_segments(Catalog(spark, data_dir).county_harvest, COUNTY, "yield_bu_acre")
+    return segments.withColumnRenamed("start_value", "start_yield")
+
+
 def yield_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """County yields weighted by area up to districts, states and the nation, for every field crop."""
     data = Catalog(spark, data_dir)
@@ -100,6 +107,17 @@ def condition_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return conditions.fill_gaps(Catalog(spark, data_dir).county_weekly, COUNTY)
 
 
+def smoothed_condition_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each season's underlying rating apart from reporting noise, as the weeks pass and in hindsight."""
+    return rating_curves.smoothed_ratings(Catalog(spark, data_dir).county_weekly, COUNTY)
+
+
+def similar_rating_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every rated season, the district's three past ones with the most alike curves, and their yields."""
+    data = Catalog(spark, data_dir)
+    return rating_curves.similar_seasons(data.county_weekly, data.counties, data.county_detrended)
+
+
 def condition_features_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condition features as they were known on the first of August, September and October."""
     return conditions.features_as_of(conditions.county_ratings(Catalog(spark, data_dir).extract), COUNTY)
@@ -153,6 +171,11 @@ def sparse_monthly_weather_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather_effects.sparse_month_effects(data.county_detrended, data.county_monthly)
 
 
+def county_nonlinear_yield_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save boosted trees on monthly weather and ratings, and forecast the counties' later yields."""
+    return county_trees.train_county_trees(Catalog(spark, data_dir), new_folder(spark, "county-trees")).forecasts
+
+
 def yield_loss_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance, given its summer, that a county's yield falls more than a tenth below trend."""
     data = Catalog(spark, data_dir)

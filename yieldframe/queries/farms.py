@@ -12,7 +12,8 @@ from yieldframe.operators import effects, inference, ordering, profile, scenario
 from yieldframe.operators.regression import fit_histories
 from yieldframe.operators.resampling import bootstrap_years
 from yieldframe.operators.robust import fit_huber
-from yieldframe.plans import farms, pooled
+from yieldframe.operators.sandwich import clustered_inference
+from yieldframe.plans import farms, hierarchy, pooled
 from yieldframe.plans.conditions import FEATURES
 from yieldframe.plans.farms import FARM
 from yieldframe.plans.models import AUGMENTED, BASE, BASELINE, average_season, outcome_columns
@@ -183,6 +184,24 @@ def bottom_up_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return farms.bottom_up_forecast(data.farm_seasons, data.counties)
 
 
+def reconciled_yield_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Separate 2020 forecasts of farms, counties, states and the nation, adjusted so that production adds up."""
+    data = Catalog(spark, data_dir)
+    return hierarchy.reconciled_forecasts(hierarchy.base_forecasts(data.farm_seasons, data.counties))
+
+
+def farm_mixed_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every farm's own level, trend and weather slopes, drawn towards those of all farms, and its 2020 forecast."""
+    seasons = _seasons(spark, data_dir)
+    return hierarchy.mixed_forecasts(hierarchy.fit_farm_effects(seasons), seasons)
+
+
+def clustered_weather_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather effects over all farms, tested with allowance for shocks shared by a county, a year, or either."""
+    clusters = {"county": "county_id", "year": "year"}
+    return clustered_inference(_seasons(spark, data_dir), _POOLED_WEATHER, clusters, joint="two_way")
+
+
 def state_fixed_effects_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One set of trend and weather effects per state, each of its farms keeping its own level."""
     fits = effects.fit_within(_seasons(spark, data_dir).where("state IS NOT NULL"), ["state"], "farm_id", BASELINE)

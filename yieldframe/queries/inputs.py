@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yieldframe.catalog import Catalog
 from yieldframe.jobs import ingest
-from yieldframe.plans import climate, conditions, series
+from yieldframe.plans import climate, conditions, drift, series
 from yieldframe.sources import climate_text, panel_csv, survey_json
 from yieldframe.storage import new_folder
 
@@ -34,6 +34,11 @@ def survey_page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return survey_json.audit_pages(Catalog(spark, data_dir).pages)
 
 
+def survey_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, which fields of the survey's records are new, lost or retyped since the first download."""
+    return drift.field_drift(Catalog(spark, data_dir).pages)
+
+
 def panel_upload_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed records of the farms' CSV uploads, read by each file's own header; bad files are set aside."""
     uploads = Catalog(spark, data_dir).table("panel_uploads")

@@ -159,6 +159,11 @@ def raw_file_study_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{studies.BACKTESTS}")
 
 
+def national_yield_attribution_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each year's published national yield as every state's trend, weather and unexplained parts."""
+    return studies.run_yield_attribution(Catalog(spark, data_dir), new_folder(spark, "yield-attribution"))
+
+
 def screening_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condition features and yield weighted up to one national row per year, over the rated states."""
     return panels.screening_frame(*_panel_and_features(spark, data_dir))
