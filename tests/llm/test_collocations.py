@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, stated
 from tests.support.tables import assert_same, rows_of
-from yieldframe.llm import queries, sql, stripes
+from yieldframe.llm import queries, sieve, sql, stripes
 from yieldframe.llm.collocations import find_collocations, score_phrases
 
 COLUMNS = ("lang", "rank", "phrase", "frequency", "left_frequency", "right_frequency", "n_words", "score")
@@ -49,12 +49,12 @@ def chatter(seed):
 
 @pytest.mark.parametrize(
     "options, bucket_bytes, sieve_words",
-    [({"min_count": 3, "top": 40}, 8 << 20, 1), ({"min_count": 2, "max_words": 5}, 40_000, stripes.MAX_SIEVE_WORDS)],
+    [({"min_count": 3, "top": 40}, 8 << 20, 1), ({"min_count": 2, "max_words": 5}, 40_000, sieve.MAX_WORDS)],
 )
 def test_odd_rows_equal_plain_counting_with_a_full_sieve_or_hot_prefixes(
     spark, monkeypatch, options, bucket_bytes, sieve_words
 ):
-    monkeypatch.setattr(stripes, "MAX_SIEVE_WORDS", sieve_words)
+    monkeypatch.setattr(sieve, "MAX_WORDS", sieve_words)
     texts = [*map(chatter, range(300)), *ODD_TEXTS, *[chatter(0)] * 5]
     langs = [("en", "de", None, "und", "")[number % 5] for number in range(len(texts))]
     clashing = dict.fromkeys(("PREFIX", "phrase", "bucket", "rank", "n", "doc_id"), F.lit(None))

@@ -10,13 +10,14 @@ change it, so further signatures use random subsets of the lexicon, some of whic
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yieldframe.llm.frames import skew_join, stored, unused_name, valid_text
+from yieldframe.functions.expressions import quoted
+from yieldframe.llm.frames import let, skew_join, stored, text_digest, unused_name, valid_text, with_looked_up
 
 # The share of the lexicon behind each signature after the first, which uses all of it.
 SUBSET_SHARES = (2 / 3,) * 3 + (1 / 4,) * 4 + (1 / 16,) * 4 + (1 / 64,) * 4
@@ -25,11 +26,6 @@ MAX_TABLE_BYTES = 16 << 20
 _SEPARATOR = "-"
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once per row, however often ``body`` names it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def distinct_terms(text: str | Column) -> Column:
     """The distinct stretches of letters, marks and digits in a text, in lower case."""
     return F.array_remove(F.array_distinct(F.split(F.lower(valid_text(text)), r"[^\p{L}\p{M}\p{N}]+")), "")
@@ -65,15 +61,12 @@ class Lexicon:
                 return F.find_in_set(term, table[_slot(term, len(self.slots))]) > 0
 
             return docs.withColumn(output, F.filter(distinct_terms(text), is_known))
-        digest, spread = unused_name(), unused_name()
-        keyed = docs.withColumn(digest, F.unhex(F.sha2(valid_text(text), 256)))
-        postings = keyed.select(digest, F.explode(distinct_terms(text)).alias("term"))
-        known = skew_join(postings, self.terms.select("term"), ["term"], digest, "inner")
-        known = known.groupBy(digest).agg(F.collect_set("term").alias(output))
-        # Whole rows travel as one value, whose hash spreads the copies of a text.
-        rows = keyed.select(digest, F.struct("*").alias("row"), F.hash(F.to_json(F.struct("*"))).alias(spread))
-        joined = skew_join(rows, known, [digest], spread)
-        return joined.select("row.*", F.coalesce(output, F.array()).alias(output)).drop(digest)
+        postings = docs.select(text_digest(text).alias("digest"), F.explode(distinct_terms(text)).alias("term"))
+        known = skew_join(postings, self.terms.select("term"), ["term"], "digest", "inner")
+        by_text = known.groupBy("digest").agg(F.collect_set("term"))
+        whole_row = F.to_json(F.struct(*map(quoted, docs.columns)))
+        joined = with_looked_up(docs, text_digest(text), by_text, output, spread_by=whole_row)
+        return joined.withColumn(output, F.coalesce(output, F.array()))
 
 
 def build_lexicon(
@@ -103,7 +96,7 @@ def _signatures(digests: Column, shares: Sequence[float]) -> Column:
 
     def subset(number: int, share: float) -> Column:
         drawn = F.filter(digests, lambda term: F.xxhash64(term, F.lit(number)) <= int(share * 2**64) - 2**63 - 1)
-        return _let(drawn, lambda kept: F.when(F.size(kept) > 0, kept).otherwise(digests))
+        return let(drawn, lambda kept: F.when(F.size(kept) > 0, kept).otherwise(digests))
 
     subsets = [digests, *(subset(number, share) for number, share in enumerate(shares, start=1))]
     hashes = (F.xxhash64(F.lit(number), terms) for number, terms in enumerate(subsets))
@@ -130,15 +123,15 @@ def with_fingerprints(
     if min_terms < 1 or not all(0 < share <= 1 for share in shares):
         raise ValueError("min_terms must be positive, and each share above 0 and at most 1")
     known = unused_name()
-    all_terms = _let(distinct_terms(text), lambda terms: F.when(F.size(terms) > 0, terms))
-    chosen = _let(F.col(known), lambda terms: F.when(F.size(terms) >= min_terms, terms))
+    all_terms = let(distinct_terms(text), lambda terms: F.when(F.size(terms) > 0, terms))
+    chosen = let(F.col(known), lambda terms: F.when(F.size(terms) >= min_terms, terms))
     ordered = F.sort_array(F.coalesce(chosen, all_terms, F.array(valid_text(text))))
     digests = F.transform(ordered, lambda term: F.xxhash64(term))
-    fingerprint = _let(digests, lambda bound: _signatures(bound, shares))
+    fingerprint = let(digests, lambda bound: _signatures(bound, shares))
     return lexicon.with_known_terms(docs, text, known).withColumn(output, fingerprint).drop(known)
 
 
 def likeness(left: str | Column, right: str | Column) -> Column:
     """The share of two fingerprints' signatures that agree, from 0 to 1."""
     agree = F.zip_with(F.split(left, _SEPARATOR), F.split(right, _SEPARATOR), lambda one, other: one == other)
-    return _let(agree, lambda flags: F.size(F.array_remove(flags, False)) / F.size(flags))
+    return let(agree, lambda flags: F.size(F.array_remove(flags, False)) / F.size(flags))

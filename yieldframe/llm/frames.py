@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 
 from yieldframe.functions.linalg import ship_with_tasks
 from yieldframe.llm.arrays import offsets_of
-from yieldframe.operators.joins import salted_join
-from yieldframe.storage import new_folder, signature
+from yieldframe.operators.joins import BROADCAST_ROWS, SALTS, salted_join
+from yieldframe.storage import materialize, new_folder, signature
 
 # Kernels use some tens of bytes of working memory per byte of text, so they get it in chunks.
 CHUNK_BYTES = 1 << 20
 CHUNK_ROWS = 512
-MAX_STRATA = 256
 # Spark does not cut files into smaller pieces than this.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
@@ -38,6 +37,16 @@ def valid_text(text: str | Column) -> Column:
     return F.make_valid_utf8(F.coalesce(column.cast("string"), F.lit("")))
 
 
+def text_digest(text: str | Column) -> Column:
+    """128 bits that stand for a ``valid_text``."""
+    return F.unhex(F.sha2(valid_text(text), 256).substr(1, 32))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once however often, and in whatever lambda, the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def chunks(values: pa.Array, max_size: int = CHUNK_BYTES, max_rows: int = CHUNK_ROWS) -> Iterator[slice]:
     """Cut strings or lists into runs of rows of about ``max_size`` bytes or elements. A row is never cut."""
     sizes = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
@@ -91,17 +100,35 @@ def skew_join(rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by: st
     return salted_join(rows, lookup.hint("merge"), keys, spread_by, how)
 
 
+def with_looked_up(
+    rows: DataFrame, key: Column, lookup: DataFrame, output: str, spread_by: Column, n_values: int | None = None
+) -> DataFrame:
+    """Add as ``output`` the value, or null, that a table of unique keys and their values has for each row's ``key``.
+
+    The table is broadcast if it was counted at few ``n_values``. Otherwise both sides are shuffled, and the rows of
+    one key are split by ``spread_by``. No name of the rows' columns can clash with those used here.
+    """
+    known, value, salt = unused_name(), unused_name(), unused_name()
+    lookup, matches = lookup.toDF(known, value), key == F.col(known)
+    if n_values is not None and n_values <= BROADCAST_ROWS:
+        lookup = F.broadcast(lookup)
+    else:
+        lookup = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))).hint("merge")
+        matches &= F.pmod(F.hash(spread_by), F.lit(SALTS)) == F.col(salt)
+    return rows.join(lookup, matches, "left").withColumn(output, F.col(value)).drop(known, value, salt)
+
+
 def bounded_sample(frame: DataFrame, stratum: str, size: int, *identity: str) -> DataFrame:
     """Up to ``size`` distinct rows for each value of ``stratum``, numbered from 1 in a column ``draw``.
 
     Rows are drawn by a hash of the ``identity`` columns, so partitioning does not matter. Each stratum
-    is thinned to little more than ``size`` rows before anything is shuffled.
+    is thinned to little more than ``size`` rows before it is brought together. There may be any number of strata;
+    rows with a null one are never drawn.
     """
-    counts = frame.groupBy(stratum).count().limit(MAX_STRATA + 1).collect()
-    if len(counts) > MAX_STRATA:
-        raise ValueError(f"{stratum} has more than {MAX_STRATA} values")
-    rates = [F.when(F.col(stratum) == value, (1.2 * size + 50) / count) for value, count in counts]
+    rates = materialize(frame.groupBy(stratum).agg(((1.2 * size + 50) / F.count("*")).alias(unused_name())))
     lots = frame.withColumn("lot", F.shiftrightunsigned(F.xxhash64(*identity), 11) / float(1 << 53))
-    thinned = lots.where(F.col("lot") < F.coalesce(*rates, F.lit(0.0))).dropDuplicates([stratum, "lot"])
+    rate = unused_name()
+    rated = with_looked_up(lots, F.col(stratum), rates, rate, F.col("lot"), rates.count())
+    thinned = rated.where(F.col("lot") < F.col(rate)).drop(rate).dropDuplicates([stratum, "lot"])
     drawn = thinned.withColumn("draw", F.row_number().over(Window.partitionBy(stratum).orderBy("lot")))
     return drawn.where(F.col("draw") <= size).drop("lot")

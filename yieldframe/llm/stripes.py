@@ -5,8 +5,8 @@ of text gives its own stripes, and those of one prefix are merged word by word.
 stripe counts a language's words.
 
 Prefixes grow by one word per pass over the texts. A phrase can only be frequent if it is so without
-its first word and without its last, and a bit set of the last pass's frequent phrases turns the others
-away before the shuffle. That set only saves work: words are compared by their bytes, and counts are exact.
+its first word and without its last, and a Bloom filter of the last pass's frequent phrases turns the others
+away before the shuffle. That filter only saves work: words are compared by their bytes, and counts are exact.
 The stripe of a very frequent prefix is cut by its next words, and merged in many tasks.
 """
 
@@ -26,13 +26,13 @@ from yieldframe.functions.linalg import ship_with_tasks, to_struct
 from yieldframe.llm.arrays import Lookup, binary_array, byte_view, list_array, mix, offsets_of, owners_of, runs
 from yieldframe.llm.exchange import BLOCKS, Exchange
 from yieldframe.llm.frames import chunks, stored
+from yieldframe.llm.sieve import Sieve
 from yieldframe.llm.text import hash_spans, stretches
 
 # The characters that no phrase runs across, and those that only part words.
 PHRASE_BREAKS = b".,;:!?\n\x0b\x0c\r"
 WORD_BREAKS = b" \t"
-# The bit set has this many bits per frequent phrase, but takes no more than 64 MB.
-_SIEVE_BITS_PER_PHRASE, MAX_SIEVE_WORDS = 16, 1 << 23
+_SIEVE_BITS_PER_PHRASE = 16
 # A prefix is hot if it has a 1 / MAX_HOT_PREFIXES share of all occurrences, so there are no more than that.
 MAX_HOT_PREFIXES = 1 << 20
 _CHUNK_BYTES, _CHUNK_WORDS = 4 << 20, 1 << 20
@@ -51,32 +51,25 @@ def _extend(keys: np.ndarray, word_hashes: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Prefixes:
-    """What tasks know of the frequent phrases of ``length`` words: a bit set of their keys, and the hot ones."""
+    """What tasks know of the frequent phrases of ``length`` words: a filter of their keys, and the hot ones."""
 
     length: int
-    sieve: np.ndarray
+    sieve: Sieve
     hot: Lookup
 
     @classmethod
     def empty(cls) -> _Prefixes:
-        return cls(0, np.full(1, -1), Lookup(np.zeros(0, np.uint64)))
+        return cls(0, Sieve(np.full(1, -1)), Lookup(np.zeros(0, np.uint64)))
 
     @classmethod
     def after(cls, stripes: DataFrame, length: int, least_hot: int) -> _Prefixes:
         """From the stripes of the prefixes that are one word shorter."""
         frequent = stripes.select(F.inline("extensions"))
         n_phrases, n_occurrences = frequent.agg(F.count("*"), F.sum("n")).first()
-        sieve = np.zeros(min(1 << (n_phrases * _SIEVE_BITS_PER_PHRASE // 64).bit_length(), MAX_SIEVE_WORDS), np.int64)
-        places = frequent.groupBy(F.expr(f"int(shiftright(key, 6) & {len(sieve) - 1}) AS place"))
-        filled = places.agg(F.expr("bit_or(shiftleft(1L, int(key & 63))) AS bits")).toArrow()
-        sieve[filled["place"].to_numpy()] = filled["bits"].to_numpy()
+        sieve = Sieve.of(frequent, n_phrases, _SIEVE_BITS_PER_PHRASE)
         hot = frequent.where(F.col("n") > max((n_occurrences or 0) // MAX_HOT_PREFIXES, least_hot)).select("key")
         return cls(length, sieve, Lookup(np.unique(hot.toArrow()["key"].to_numpy().view(np.uint64))))
 
-    def may_be_frequent(self, keys: np.ndarray) -> np.ndarray:
-        keys = keys.view(np.int64)
-        return self.sieve.take(keys >> 6 & len(self.sieve) - 1) >> (keys & 63) & 1 == 1
-
     def are_hot(self, keys: np.ndarray) -> np.ndarray:
         return self.hot.find(keys)[1] if self.length else np.ones(len(keys), bool)
 
@@ -112,10 +105,10 @@ class _Chunk:
         length, no_word = prefixes.length, len(self.vocabulary) - 1
         places = places[self.room[places] >= length]
         keys = self._keys(places, length)
-        frequent = prefixes.may_be_frequent(keys)
+        frequent = prefixes.sieve.passes(keys)
         places, keys = places[frequent], keys[frequent]
         continued = np.flatnonzero(self.room[places] > length)
-        continued = continued[prefixes.may_be_frequent(self._keys(places[continued], length, skip=1))]
+        continued = continued[prefixes.sieve.passes(self._keys(places[continued], length, skip=1))]
         following = np.full(len(places), no_word)
         following[continued] = self.codes[places[continued] + length]
 
