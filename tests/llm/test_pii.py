@@ -64,8 +64,37 @@ def test_message_passing_is_exact_on_a_tree_and_close_on_a_loop():
         for labels in product(range(3), repeat=5):
             pairs = sum(potentials[kind, labels[a], labels[b]] for kind in (0, 1) for a, b in edges[kind])
             exact[labels, range(5)] += np.exp(weights[labels, range(5)].sum() + pairs)
-        graph = Graph(field.known.keys[None], [tuple(np.array(pairs).T) for pairs in edges])
+        graph = Graph(field.known.keys[None], [tuple(np.array(pairs).T) for pairs in edges], np.zeros(5, int))
         np.testing.assert_allclose(field.marginals(graph), exact / exact.sum(axis=0), atol=tolerance)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        field.marginals(graph, patience=2)
+
+
+def test_a_whole_documents_labels_are_those_of_summing_over_all_labellings():
+    text, tagger = "We met Okafor in Paris. Call 555-0142 for Dr. Okafor.", default_tagger()
+    graph, field = tagger.builder.build(pa.array([text]), [[]]).graph, tagger.field
+    scores = field._scores(field._columns(graph))
+    labellings = np.indices([len(LABELS)] * scores.shape[1]).reshape(scores.shape[1], -1)
+    totals = sum(scores[labels, node] for node, labels in enumerate(labellings)) + sum(
+        potential[labellings[left], labellings[right]].sum(axis=0)
+        for potential, (left, right) in zip(field.potentials, graph.edges)
+    )
+    weights = np.exp(totals - totals.max())
+    exact = np.transpose([np.bincount(labels, weights) for labels in labellings]) / weights.sum()
+    np.testing.assert_allclose(field.marginals(graph), exact, atol=1e-3)
+    assert redacted(text) == ["We met [NAME] in Paris. Call [NUMBER] for Dr. [NAME]."]
+
+
+@pytest.mark.parametrize("n_mentions", [61, 1001, 100_000])
+def test_every_mention_is_marked_wherever_the_cue_is_and_whatever_shares_the_chunk(n_mentions):
+    plain, cue = "We met Okafor there. ", "Then Dr. Okafor left. "
+    texts = [plain * before + cue + plain * (n_mentions - 1 - before) for before in (0, n_mentions // 2, n_mentions - 1)]
+    assert redacted(*texts, plain) == [*(text.replace("Okafor", "[NAME]") for text in texts), plain]
+
+
+def test_a_documents_spans_do_not_depend_on_its_chunk():
+    texts = [text for text, _ in generated_examples(1600)[1500:]]
+    assert redacted(*texts) == [redacted(text)[0] for text in texts]
 
 
 def test_one_cue_marks_the_distant_mentions_of_its_own_document_only():
@@ -85,6 +114,7 @@ def test_one_cue_marks_the_distant_mentions_of_its_own_document_only():
         ("🌱 10.0.0.1, 256.0.0.1, 4111-1111-1111-1111", "🌱 [IP], 256.0.0.1, [CARD]"),
         ("+1 10.20.30.40 overlaps", "[PHONE] overlaps"),
         ("The United Nations met in New York in 1999. The Security Council had 15 members.", None),
+        ("They sailed across San Francisco Bay and on to Santa Barbara County.", None),
         (f"commit {KEY}", None),
         ("Haha " * 50, None),
     ],

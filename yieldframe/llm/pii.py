@@ -89,7 +89,8 @@ def with_pii_spans(docs: DataFrame, tagger: Tagger | None = None) -> DataFrame:
     Offsets are code points, with the end excluded. Spans come by kind (``BASE_KINDS``, then ``LABELS``) and
     then by start; base spans of different kinds may overlap. A null or empty text has none. Each row gets
     its own result, whatever its other columns hold and however often it repeats; a column of that name is
-    replaced.
+    replaced. Texts of any length are tagged whole, labels that tie go to the earlier one, which is first of all
+    "not personal", and an empty table gives an empty one.
     """
     tagger = tagger or default_tagger()
 

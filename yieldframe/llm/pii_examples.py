@@ -10,7 +10,7 @@ import random
 import re
 import string
 
-from yieldframe.llm.pii_graph import GIVEN_NAMES, TITLES
+from yieldframe.llm.pii_graph import GIVEN_NAMES, PLACE_PREFIXES, TITLES
 from yieldframe.llm.pii_patterns import Span
 from yieldframe.llm.text import STOP_WORDS
 
@@ -56,6 +56,7 @@ _DECOYS = (
     "{place} {words}. | {Words} {place} {words}. | {Words} {place}. | {Words}, {place}, {words}. | {Words} {Word}. | "
     "{Words} {Word} {place}. | {Words} the {Word} {Word} {Word}, {words}. | {Word} {Word} {Word} | {Word}. {Word}. | "
     "{place}. {place}. {place}. | {Word} {place}. | {WORDS}!! {WORDS} | {Word}: {Words}. | Dear {Word} Team, | "
+    "{Words} {landmark} {words}. | {landmark} {Word} {words}. | {Words} the {landmark} {Word}. | "
     "{Words} {figure} {words}. | {Words} {figure}. | {Word} {figure}, {words}. | {Words} {code} {words}. | "
     "commit {code} | sha256: {code} | Order {figure} {words}. | {Words} {address} {words}. | {Word} | {Word}, {words}."
 )
@@ -104,6 +105,8 @@ class _Writer:
             return self._values[slot]
         if slot in _FORMS:
             return self._code(slot)
+        if slot == "landmark":
+            return f"{self._random.choice(PLACE_PREFIXES)} {self._random.choice(GIVEN_NAMES)}"
         if slot == "title":
             return self._random.choice(TITLES) + self._random.choice(("", "."))
         words = self._words(1 if slot == "Word" else self._random.randint(2, 6))

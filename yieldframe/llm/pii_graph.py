@@ -31,6 +31,8 @@ GIVEN_NAMES = """
     Robert Sabine Sarah Sophie Stefan Susan Thomas Ursula William Wolfgang
 """.split()
 TITLES = "Dr Frau Herr Herrn Madame Mme Monsieur Mr Mrs Ms Mx Prof Señor Señora Sr Sra".split()
+# Words that make the given name after them part of a place's name.
+PLACE_PREFIXES = "Cape Fort Lake Mount Port Puerto Saint Sainte San Sankt Santa Santo São St".split()
 # How much disagreement is expected to cost across a space, across a joining mark, and between mentions.
 EDGE_PRIORS = (1.0, 1.0, 12.0)
 _JOINING_GAPS = ("-", ".", "/", "'", "’", "_", ") ")
@@ -151,6 +153,7 @@ class GraphBuilder:
     def __init__(self) -> None:
         self._kind_of = kind_table()
         self._stop_words, self._given_names, self._titles = map(_vocabulary, (STOP_WORDS, GIVEN_NAMES, TITLES))
+        self._place_prefixes = _vocabulary(PLACE_PREFIXES)
         self._space, self._joining_gaps = _vocabulary(" "), _vocabulary(_JOINING_GAPS)
 
     def _features(self, tokens: _Tokens, before: np.ndarray, after: np.ndarray, common: np.ndarray) -> np.ndarray:
@@ -158,8 +161,12 @@ class GraphBuilder:
         words, cases, shapes, near = tokens.words, tokens.cases, tokens.shapes, tokens.near
         word, case, shape, zone = (values[tokens.nodes] for values in (words, cases, shapes, tokens.zones))
         last_word, next_word = near(words, -1), near(words, 1)
+
+        def is_given_name(step: int) -> np.ndarray:
+            return self._given_names.find(near(words, step))[1] & ~self._place_prefixes.find(near(words, step - 1))[1]
+
         flags = [
-            (self._given_names.find(word)[1], self._given_names.find(last_word)[1]),
+            (is_given_name(0), is_given_name(-1)),
             tuple(self._titles.find(near(words, step))[1] for step in (0, -1, -2)),
         ]
         templates = [
@@ -205,5 +212,5 @@ class GraphBuilder:
             attached[left + 1] = True
             left = left[_firsts(mix(mention_keys[left]) + words[left + 1])]
             chain_edges.append((left, left + 1))
-        graph = Graph(features, [*chain_edges, skip_edges])
+        graph = Graph(features, [*chain_edges, skip_edges], owners)
         return Nodes(graph, owners, starts, ends, tokens.zones[tokens.nodes] == _FREE, attached)

@@ -1,7 +1,8 @@
 """A conditional random field on any graph, with sum-product loopy belief propagation.
 
-A whole chunk of documents is one graph in flat arrays, so all its messages are updated at once. Labels
-are the first axis of every array.
+A whole chunk of documents is one graph in flat arrays, so all its messages are updated at once. Each
+document is swept until its own messages settle and then leaves, so evidence travels as far as it has to and no
+result depends on the other documents of the chunk. Labels are the first axis of every array.
 """
 
 from __future__ import annotations
@@ -13,8 +14,8 @@ import numpy as np
 
 from yieldframe.llm.arrays import Lookup, offsets_of
 
-# Always this many, so that a document's result does not depend on the others in its chunk.
-N_SWEEPS = 12
+# A document has settled when no log message of it moves by more than this in a sweep.
+TOLERANCE = 1e-3
 NO_FEATURE = 0
 _DAMPING = np.float32(0.25)
 _MIN_FEATURE_COUNT, _N_STEPS, _RIDGE = 4, 150, 0.05
@@ -22,10 +23,14 @@ _MIN_FEATURE_COUNT, _N_STEPS, _RIDGE = 4, 150, 0.05
 
 @dataclass(frozen=True)
 class Graph:
-    """Nodes with one 64-bit key per feature template (rows of ``features``), and edges of several kinds."""
+    """Nodes with one 64-bit key per feature template (rows of ``features``), and edges of several kinds.
+
+    ``owners`` numbers each node's document. No edge joins two documents.
+    """
 
     features: np.ndarray
     edges: list[tuple[np.ndarray, np.ndarray]]
+    owners: np.ndarray
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
@@ -51,14 +56,39 @@ class _Propagation:
         returning = np.roll(self._messages, len(self._sources) // 2, axis=1)
         return np.split(_softmax(self._log_beliefs(scores).take(self._sources, axis=1) - returning), self._bounds, 1)
 
+    def _update(self, scores: np.ndarray, potentials: np.ndarray) -> None:
+        factors = np.exp([*potentials.transpose(0, 2, 1), *potentials])
+        sent = np.hstack([np.einsum("ts,se->te", *pair) for pair in zip(factors, self._cavities(scores))])
+        self._messages = _DAMPING * self._messages + (1 - _DAMPING) * np.log(sent)
+
+    def _keep(self, nodes: np.ndarray) -> None:
+        """Drop all but the flagged nodes, which make up whole documents, and number those anew."""
+        kept, numbers = nodes[self._sources], nodes.cumsum() - 1
+        self._sources, self._targets = numbers[self._sources[kept]], numbers[self._targets[kept]]
+        self._bounds, self._messages = offsets_of(kept)[self._bounds], self._messages.compress(kept, axis=1)
+
     def sweep(self, scores: np.ndarray, potentials: np.ndarray, n_sweeps: int) -> np.ndarray:
         """Update all messages ``n_sweeps`` times, and return the nodes' marginals."""
-        factors = np.exp([*potentials.transpose(0, 2, 1), *potentials])
         for _ in range(n_sweeps):
-            sent = np.hstack([np.einsum("ts,se->te", *pair) for pair in zip(factors, self._cavities(scores))])
-            self._messages = _DAMPING * self._messages + (1 - _DAMPING) * np.log(sent)
+            self._update(scores, potentials)
         return _softmax(self._log_beliefs(scores))
 
+    def settle(self, scores: np.ndarray, potentials: np.ndarray, owners: np.ndarray, patience: int) -> np.ndarray:
+        """Each node's marginals at the sweep in which its document settles. This uses the messages up."""
+        marginals, nodes = np.empty_like(scores), np.arange(len(owners))
+        for _ in range(patience):
+            before = self._messages
+            self._update(scores, potentials)
+            moved = np.abs(self._messages - before).max(axis=0) > TOLERANCE
+            moving = (np.bincount(owners[self._sources[moved]], minlength=owners.max(initial=0) + 1) > 0)[owners]
+            if not moving.all():
+                marginals[:, nodes[~moving]] = _softmax(self._log_beliefs(scores)[:, ~moving])
+                scores, nodes, owners = scores.compress(moving, axis=1), nodes[moving], owners[moving]
+                self._keep(moving)
+            if not len(nodes):
+                return marginals
+        raise RuntimeError(f"The messages of a document did not settle in {patience} sweeps")
+
     def edge_counts(self, scores: np.ndarray, potentials: np.ndarray) -> np.ndarray:
         """Per kind of edge, the expected number of edges with each pair of labels."""
         cavities, counts = self._cavities(scores), []
@@ -86,10 +116,13 @@ class RandomField:
     def _scores(self, columns: np.ndarray) -> np.ndarray:
         return np.array([row.take(columns).sum(axis=0) for row in self.weights])
 
-    def marginals(self, graph: Graph) -> np.ndarray:
-        """The probability of each label (rows) at each node (columns)."""
+    def marginals(self, graph: Graph, patience: int = 100_000) -> np.ndarray:
+        """The probability of each label (rows) at each node (columns).
+
+        Raises ``RuntimeError`` rather than answer from messages that still move after ``patience`` sweeps.
+        """
         scores = self._scores(self._columns(graph))
-        return _Propagation(graph, len(self.weights)).sweep(scores, self.potentials, N_SWEEPS)
+        return _Propagation(graph, len(self.weights)).settle(scores, self.potentials, graph.owners, patience)
 
     @classmethod
     def fit(cls, graph: Graph, labels: np.ndarray, n_labels: int, prior_penalties: Sequence[float]) -> RandomField:
