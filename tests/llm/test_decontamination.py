@@ -1,13 +1,14 @@
 """The containment search against intersecting every item with every text."""
 
 import random
+from functools import cache
 
 import pytest
 import regex
 
 from tests.llm.corpus import ODD_TEXTS, column, documents, edited, prose, stated
 from tests.support.tables import assert_same
-from yieldframe.llm import queries, sql
+from yieldframe.llm import queries, sieve, sql
 from yieldframe.llm.decontamination import decontaminate, with_benchmark_matches
 
 ITEMS = [prose(seed, n_words) for seed, n_words in enumerate((3, 5, 6, 8, 13, 14, 21, 40, 70, 300))] + [None, "?!"]
@@ -17,30 +18,59 @@ def benchmark(spark, texts=ITEMS):
     return spark.createDataFrame(list(enumerate(texts)) * 2, "item_id long, text string")
 
 
-def shingle_set(text):
-    parts = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
-    return {tuple(parts[i : i + 5]) for i in range(max(len(parts) - 4, bool(parts)))}
+def words_of(text):
+    return regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
 
 
-@pytest.mark.parametrize("options", [{}, {"threshold": 0.8, "shard_bytes": 9000}], ids=["defaults", "shards"])
-def test_matches_are_those_of_brute_force(spark, options):
+@cache
+def shingle_set(text, width):
+    parts = words_of(text)
+    return {tuple(parts[i : i + width]) for i in range(len(parts) - width + 1)}
+
+
+def brute_force(text, items, threshold=0.5):
+    sets = [(i, shingle_set(item, width), width) for i, item in enumerate(items) if (width := len(words_of(item)[:5]))]
+    shared = [(i, len(item & shingle_set(text, width)), len(item)) for i, item, width in sets]
+    return [(i, n, n / size) for i, n, size in shared if n / size >= threshold]
+
+
+@pytest.mark.parametrize("threshold, sieve_words", [(0.5, sieve.MAX_WORDS), (0.8, 1)], ids=["defaults", "full sieve"])
+def test_matches_are_those_of_brute_force(spark, monkeypatch, threshold, sieve_words):
+    monkeypatch.setattr(sieve, "MAX_WORDS", sieve_words)
     draw, texts = random.Random(0), [*ODD_TEXTS, ITEMS[0].upper(), " ".join(ITEMS[1:5])]
     for seed, item in enumerate(ITEMS[:10] * 4, start=100):
         parts = item.split()
         half = len(parts) // 2
         forms = [item, "—".join(parts).title(), edited(item, 1, seed), " ".join(parts[: half + 3])]
-        forms.append(" ".join([*parts[half:], prose(seed, 500), *parts[:half]]))
+        forms += [" ".join([*parts[half:], prose(seed, 500), *parts[:half]]), " ".join(parts[: half + 1])]
         texts += [f"{prose(seed, draw.choice((1, 37, 5000)))}\n{form} {prose(-seed, 9)}" for form in forms]
-    items, threshold = list(enumerate(map(shingle_set, ITEMS))), options.get("threshold", 0.5)
-    expected = [
-        [(i, n, n / len(item)) for i, item in items if item and (n := len(item & own)) / len(item) >= threshold]
-        for own in map(shingle_set, texts)
-    ]
-    found = column(with_benchmark_matches(documents(spark, texts), benchmark(spark), **options), "benchmark_matches")
+    expected = [brute_force(text, ITEMS, threshold) for text in texts]
+    matched = with_benchmark_matches(documents(spark, texts), benchmark(spark), threshold=threshold)
+    found = column(matched, "benchmark_matches")
     assert 50 < sum(map(bool, expected)) < len(texts) - 50
     assert [list(map(tuple, matches)) for matches in found] == expected
 
 
+def test_items_of_one_to_four_words_are_found_inside_long_texts(spark):
+    items = ["Zugzwang", "Boiling point?", "Name three primes.", "Who painted Guernica originally?"]
+    texts = [f"{prose(1, 3000)} {quote} {prose(2, 3000)}" for quote in (*items, "Who painted Guernica?")]
+    found = column(with_benchmark_matches(documents(spark, texts), benchmark(spark, items)), "benchmark_matches")
+    assert found == [[(0, 1, 1)], [(1, 1, 1)], [(2, 1, 1)], [(3, 1, 1)], []]
+
+
+def test_a_large_benchmark_takes_one_signing_of_the_texts_and_stores_none(spark, plans):
+    def question(number, n_words):
+        words = f"array_join(transform(sequence(1, {n_words}), i -> concat('w', abs(hash({number}, i)))), ' ')"
+        return f"'which of the following is ' || {words} AS text"
+
+    items = spark.range(20_000).selectExpr("id AS item_id", question("id", 11))
+    docs = spark.range(400).selectExpr("id AS doc_id", question("id * 50", "6 + int(id % 2)"))
+    found = column(with_benchmark_matches(docs, items), "benchmark_matches")
+    assert found == [[(50 * i, 7 + i % 2, (7 + i % 2) / 12)] for i in range(400)]
+    over_texts = [plan for plan in plans if "Range (0, 400," in plan]
+    assert ["ArrowEvalPython" in plan for plan in over_texts] == [True, False]
+
+
 def test_only_contaminated_rows_go(spark):
     docs = documents(spark, [prose(50), f"{prose(51, 20_000)} {ITEMS[5]}", None])
     docs = docs.selectExpr("*", "1 AS benchmark_matches")

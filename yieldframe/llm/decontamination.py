@@ -3,18 +3,23 @@
 An item inside a long document has a tiny Jaccard similarity with it, so plain MinHash misses it. As in
 LSH Ensemble (Zhu and others, VLDB 2016), sets are therefore partitioned by size, and the containment
 threshold becomes one Jaccard bound per partition. Items go into partitions by powers of two, and for
-each partition a document is signed in blocks of that size.
+each partition a document is signed in blocks of that size. Items too short for a whole shingle have a
+partition per length, for which a document's shingles are of that length too.
 
 A shared shingle is the minimum of both its item, of n shingles, and its block, of u, with a chance of
 at least 1 / (n + u - 1). With c shared shingles, wherever in the document they lie, a permutation thus
 collides with a chance of c / (n + u - 1) or more. Each partition uses as many permutations as bring the
-chance of fewer than two collisions below ``miss_rate``. Candidates are verified against the whole
-document, so there are no false matches.
+chance of fewer than two collisions below ``miss_rate``. Stock phrases, which many items share, are left
+out of their signatures, or every text with such a phrase would collide with all of them; those items get
+more permutations instead.
+
+Documents are signed once, and their signatures are joined with the items', so the benchmark may have any size.
+A Bloom filter keeps shingles that are in no item out of the shuffle. Candidates are then verified by their
+exact containment in the whole document, so there are no false matches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count
 
@@ -24,123 +29,160 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldframe.functions.linalg import to_struct
-from yieldframe.llm.arrays import find, list_array, mix, offsets_of, owners_of, ranges, runs
-from yieldframe.llm.frames import chunked_udf, unused_name, valid_text
+from yieldframe.llm.arrays import begins_run, list_array, mix, offsets_of
+from yieldframe.llm.frames import chunked_udf, skew_join, stored, text_digest, unused_name, valid_text, with_looked_up
+from yieldframe.llm.sieve import Sieve
 from yieldframe.llm.text import Hashes, plain_words
 from yieldframe.storage import materialize
 
-_MATCHES = "array<struct<item_id: long, n_shared: long, containment: double>>"
-# About what an item adds to the index: so much per byte of its text, and so much for its signature.
-_INDEX_BYTES_PER_BYTE, _INDEX_BYTES_PER_ITEM = 3, 2000
-
-
-def _block_signatures(shingles: Hashes, block: int, n_permutations: int) -> tuple[np.ndarray, np.ndarray]:
-    """The MinHash signature of every ``block`` consecutive shingles, and the number of blocks per text."""
-    n_blocks, offsets = -(-shingles.counts // block), offsets_of(shingles.counts)
-    # A text's last block is filled up with copies of its last shingle.
-    places = np.minimum(ranges(offsets[:-1], n_blocks * block), np.repeat(offsets[1:] - 1, n_blocks * block))
-    values = np.ascontiguousarray(shingles.values.astype(np.uint32)[places].reshape(-1, block).T)
-    factors = mix(np.arange(n_permutations)).astype(np.uint32) | np.uint32(1)
-    return np.stack([(values * factor).min(axis=0) for factor in factors], axis=1), n_blocks
-
-
-def _double_blocks(signatures: np.ndarray, n_blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The same for blocks of twice the size, from the signatures of their halves."""
-    offsets, halved = offsets_of(n_blocks), (n_blocks + 1) // 2
-    first = np.repeat(offsets[:-1], halved) + 2 * ranges(0, halved)
-    second = np.minimum(first + 1, np.repeat(offsets[1:] - 1, halved))
-    return np.minimum(signatures[first], signatures[second]), halved
-
+_SIGNED = "shingles array<long>, signature array<long>"
+_MIN_COLLISIONS = 2
+_SIEVE_BITS_PER_SHINGLE = 256
+# A shingle of more items than this is a stock phrase. Those may make up this share of what a match needs.
+_STOCK_ITEMS, _STOCK_SHARE = 8, 0.8
 
-def _subset(sets: Hashes, chosen: np.ndarray) -> Hashes:
-    return Hashes(sets.values[ranges(offsets_of(sets.counts)[chosen], sets.counts[chosen])], sets.counts[chosen])
 
-
-@dataclass
+@dataclass(frozen=True)
 class _Partition:
-    """The signatures of the items of one size class, as sorted keys ``permutation << 32 | minimum``."""
+    """The items whose shingles have ``width`` words, and that sign over half of ``block`` of them but no more."""
 
+    width: int
     block: int
     n_permutations: int
-    keys: np.ndarray
-    items: np.ndarray
-    # Which low bits occur among the keys: this turns nearly all look-ups away without a search.
-    sieve: np.ndarray
-
-    @classmethod
-    def of(cls, sets: Hashes, items: np.ndarray, block: int, collision_rate: float, miss_rate: float) -> _Partition:
-        n_permutations = next(
-            n for n in count(2) if (1 - collision_rate) ** (n - 1) * (1 + (n - 1) * collision_rate) <= miss_rate
+
+    def factors(self) -> np.ndarray:
+        """The odd multipliers that serve as permutations. An item that needs fewer uses the first ones."""
+        return mix(np.arange(self.n_permutations) + (self.block << 32)) | np.uint64(1)
+
+    def places(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A row per block. One that is cut short by its text's end is filled up with its last place."""
+        return np.minimum(starts[:, None] + np.arange(self.block), ends[:, None] - 1)
+
+
+def _permutations_needed(rates: np.ndarray, miss_rate: float) -> np.ndarray:
+    """For each chance of a collision, after how many permutations fewer than two are unlikely enough."""
+    distinct, places = np.unique(rates, return_inverse=True)
+
+    def needed(rate: float) -> int:
+        return next(n for n in count(_MIN_COLLISIONS) if (1 - rate) ** (n - 1) * (1 + (n - 1) * rate) <= miss_rate)
+
+    return np.fromiter(map(needed, distinct.tolist()), np.int64)[places]
+
+
+def _sets_by_text(found: list[tuple[np.ndarray, np.ndarray]], n_texts: int) -> pa.ListArray:
+    """From arrays of text numbers and of hashes, each text's distinct hashes in ascending order."""
+    owners, hashes = map(np.concatenate, zip((np.zeros(0, np.int64), np.zeros(0, np.uint64)), *found))
+    order = np.lexsort((hashes, owners))
+    order = order[begins_run(owners[order], hashes[order])]
+    return list_array(np.bincount(owners[order], minlength=n_texts), hashes[order].view(np.int64))
+
+
+def _stock_phrases(items: DataFrame, width: int) -> Sieve:
+    def shingle(texts: pa.Array) -> pa.Array:
+        sets = plain_words(texts).shingles(width).distinct()
+        return list_array(sets.counts, sets.values.view(np.int64))
+
+    shingles = items.select(chunked_udf(shingle, "array<long>", F.col("text")).alias("keys"))
+    stock = shingles.selectExpr("explode(keys) AS key").groupBy("key").count().where(F.col("count") > _STOCK_ITEMS)
+    stock = materialize(stock)
+    return Sieve.of(stock, stock.count(), _SIEVE_BITS_PER_SHINGLE)
+
+
+def _sign_items(benchmark: DataFrame, width: int, threshold: float, miss_rate: float) -> DataFrame:
+    """Per distinct item with a word: its number ``item``, its partition, its ``shingles`` and its ``signature``."""
+    items = benchmark.select(F.col("item_id").cast("long"), valid_text("text").alias("text")).distinct()
+    stock = _stock_phrases(items, width)
+
+    def sign(texts: pa.Array) -> pa.Array:
+        words = plain_words(texts)
+        sets = words.shingles(width).distinct()
+        required, is_stock = np.maximum(np.ceil(np.round(threshold * sets.counts, 9)), 1), stock.passes(sets.values)
+        n_stock_so_far = is_stock.cumsum() - offsets_of(sets.tally(is_stock))[sets.owners()]
+        kept = ~is_stock | (n_stock_so_far > _STOCK_SHARE * required[sets.owners()])
+        values, sizes, minima = sets.values[kept], sets.tally(kept), []
+        offsets, blocks = offsets_of(sizes), np.where(sizes > 0, 1 << np.frexp(sizes - 1)[1], 0)
+        rates = (required - (sets.counts - sizes)) / np.maximum(sizes + blocks - 1, 1)
+        needed = _permutations_needed(rates, miss_rate)
+        for block, n_permutations in set(zip(blocks[blocks > 0].tolist(), needed[blocks > 0].tolist())):
+            partition = _Partition(width, block, n_permutations)
+            chosen = np.flatnonzero((blocks == block) & (needed == n_permutations))
+            shingles = values[partition.places(offsets[chosen], offsets[chosen + 1])]
+            minima += [(chosen, (shingles * factor).min(axis=1)) for factor in partition.factors()]
+        return to_struct(
+            width=np.minimum(words.counts, width),
+            block=blocks.astype(np.int64),
+            n_permutations=needed,
+            shingles=list_array(sets.counts, sets.values.view(np.int64)),
+            signature=_sets_by_text(minima, len(texts)),
         )
-        signatures, _ = _block_signatures(_subset(sets, items), block, n_permutations)
-        keys = (np.arange(n_permutations) << 32 | signatures).ravel()
-        sieve = np.zeros(1 << min(len(keys).bit_length() + 6, 22), bool)
-        sieve[keys & (len(sieve) - 1)] = True
-        order = np.argsort(keys)
-        return cls(block, n_permutations, keys[order], items[order // n_permutations], sieve)
-
-    def collisions(self, signatures: np.ndarray, n_blocks: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Yield texts with the items that they collide with under two permutations or more."""
-        sieved = self.sieve.take(signatures[:, : self.n_permutations] & np.uint32(len(self.sieve) - 1))
-        blocks, permutations = np.divmod(np.flatnonzero(sieved), self.n_permutations)
-        keys = permutations << 32 | signatures[blocks, permutations]
-        known = find(self.keys, keys)[1]
-        texts, keys = owners_of(n_blocks)[blocks[known]], keys[known]
-        for start, length in zip(*runs(texts)):
-            if length > 1:
-                own = np.unique(keys[start : start + length])
-                first, last = np.searchsorted(self.keys, own), np.searchsorted(self.keys, own, "right")
-                items, n_collisions = np.unique(self.items[ranges(first, last - first)], return_counts=True)
-                yield texts[start], items[n_collisions > 1]
-
-
-class BenchmarkIndex:
-    """The shingle sets of some benchmark items, and their signatures partitioned by size."""
-
-    def __init__(self, items: pa.Table, width: int, threshold: float, miss_rate: float) -> None:
-        self.width, self.item_ids = width, items["item_id"].combine_chunks()
-        self.sets = plain_words(items["text"].combine_chunks()).shingles(width).distinct()
-        sizes = self.sets.counts
-        self.required = np.ceil(np.round(threshold * sizes, 9))
-        blocks = np.where(sizes > 0, 1 << np.frexp(sizes - 1)[1], 0)
-        self.partitions = []
-        for block in np.unique(blocks[blocks > 0]).tolist():
-            chosen = np.flatnonzero(blocks == block)
-            collision_rate = (self.required[chosen] / (sizes[chosen] + block - 1)).min()
-            self.partitions.append(_Partition.of(self.sets, chosen, block, collision_rate, miss_rate))
-
-    def _candidates(self, shingles: Hashes) -> Iterator[tuple[int, np.ndarray]]:
-        if not self.partitions:
-            return
-        block, n_permutations = self.partitions[0].block, max(part.n_permutations for part in self.partitions)
-        signed = _block_signatures(shingles, block, n_permutations)
-        for partition in self.partitions:
-            while block < partition.block:
-                signed, block = _double_blocks(*signed), 2 * block
-            yield from partition.collisions(*signed)
-
-    def search(self, texts: pa.Array) -> pa.Array:
-        """For each text, the items that it contains."""
-        shingles = plain_words(texts).shingles(self.width)
-        offsets, matches = offsets_of(shingles.counts), []
-        for text, items in self._candidates(shingles):
-            asked = _subset(self.sets, items)
-            n_shared = asked.tally(find(np.sort(shingles.values[offsets[text] : offsets[text + 1]]), asked.values)[1])
-            contained = n_shared >= self.required[items]
-            matches += [(text, *match) for match in zip(items[contained], n_shared[contained])]
-        owners, items, n_shared = np.array(sorted(matches), np.int64).reshape(-1, 3).T
-        containment = n_shared / self.sets.counts[items]
-        found = to_struct(item_id=self.item_ids.take(items), n_shared=n_shared, containment=containment)
-        return list_array(np.bincount(owners, minlength=len(texts)), found)
-
-
-def _shards(benchmark: DataFrame, shard_bytes: int) -> list[DataFrame]:
-    """The distinct items in as many parts as keep the index of each near ``shard_bytes`` or below."""
-    items = benchmark.select(F.col("item_id").cast("long"), valid_text("text").alias("text"))
-    n_bytes = items.agg(F.sum(F.octet_length("text") * _INDEX_BYTES_PER_BYTE + _INDEX_BYTES_PER_ITEM)).first()[0]
-    n_shards = (n_bytes or 0) // shard_bytes + 1
-    shard = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards))
-    return [items.where(shard == number).distinct() for number in range(n_shards)]
+
+    signed = chunked_udf(sign, f"width long, block long, n_permutations long, {_SIGNED}", F.col("text"))
+    numbered = items.withColumns({"signed": signed, "item": F.monotonically_increasing_id()})
+    return stored(numbered.select("item", "item_id", "signed.*").where("block > 0"), "benchmark-signatures")
+
+
+def _block_minima(shingles: Hashes, suspect: np.ndarray, partition: _Partition) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Per permutation, the texts and the MinHash values of those blocks whose least shingle is ``suspect``."""
+    offsets, flagged = offsets_of(shingles.counts), np.flatnonzero(suspect)
+    texts = np.searchsorted(offsets, flagged, "right") - 1
+    starts = flagged - (flagged - offsets[texts]) % partition.block
+    texts, starts = texts[begins_run(starts)], starts[begins_run(starts)]
+    places = partition.places(starts, offsets[texts + 1])
+    # A text that repeats itself has the same block many times.
+    distinct = np.unique(shingles.values[places].sum(axis=1) + mix(texts), return_index=True)[1]
+    texts, values, suspect = texts[distinct], shingles.values[places[distinct]], suspect[places[distinct]]
+    minima, blocks = [], np.arange(len(texts))
+    for factor in partition.factors() if len(texts) else ():
+        least = blocks, (values * factor).argmin(axis=1)
+        minima.append((texts[suspect[least]], values[least][suspect[least]] * factor))
+    return minima
+
+
+def _sign_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """For the texts that may collide with an item: ``digest``, ``signature`` and the ``shingles`` that items may have.
+
+    ``probe`` names that set of shingles. Texts with the same one, such as all that quote one passage, hold the same
+    items and are searched for once.
+    """
+    sizes = items.groupBy("width", "block").agg(F.max("n_permutations"), F.sum(F.size("shingles"))).collect()
+    keys = items.select(F.explode("shingles").alias("key"))
+    sieve = Sieve.of(keys, sum(n for *_, n in sizes), _SIEVE_BITS_PER_SHINGLE)
+    partitions = [_Partition(*row[:-1]) for row in sizes]
+
+    def sign(texts: pa.Array) -> pa.Array:
+        words, suspects, minima = plain_words(texts), [], []
+        for width in {partition.width for partition in partitions}:
+            shingles = words.windows(width)
+            suspect = sieve.passes(shingles.values)
+            suspects.append((shingles.owners()[suspect], shingles.values[suspect]))
+            for partition in (partition for partition in partitions if partition.width == width):
+                minima += _block_minima(shingles, suspect, partition)
+        return to_struct(shingles=_sets_by_text(suspects, len(texts)), signature=_sets_by_text(minima, len(texts)))
+
+    signed = chunked_udf(sign, _SIGNED, valid_text("text"))
+    colliding = docs.select("text", signed.alias("signed")).where(F.size("signed.signature") >= _MIN_COLLISIONS)
+    probe = text_digest(F.col("signed.shingles").cast("string"))
+    return stored(colliding.select(text_digest("text").alias("digest"), probe.alias("probe"), "signed.*"), "signatures")
+
+
+def _candidates(signed: DataFrame, items: DataFrame) -> DataFrame:
+    """The ``probe`` and ``item`` that collide under enough permutations."""
+    asked = signed.select("probe", F.explode("signature").alias("minimum")).distinct()
+    offered = items.select("item", F.explode("signature").alias("minimum"))
+    offered = offered.join(asked.select("minimum").distinct().hint("merge"), "minimum")
+    collisions = skew_join(asked, offered, ["minimum"], "probe", "inner").groupBy("probe", "item").count()
+    return collisions.where(F.col("count") >= _MIN_COLLISIONS).drop("count")
+
+
+def _verified(candidates: DataFrame, signed: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
+    """Per ``probe``, the ``matches`` among its candidates."""
+    pairs = skew_join(candidates, items.select("item", "item_id", "shingles"), ["item"], "probe", "inner")
+    needed = pairs.selectExpr("probe", "item", "item_id", "size(shingles) AS size", "explode(shingles) AS shingle")
+    held = signed.select("probe", F.explode("shingles").alias("shingle")).distinct()
+    shared = needed.join(held.hint("merge"), ["probe", "shingle"]).groupBy("probe", "item", "item_id", "size").count()
+    match = F.struct("item_id", F.col("count").alias("n_shared"), F.expr("count / size AS containment"))
+    contained = shared.where(F.col("count") >= F.round(threshold * F.col("size"), 9))
+    return contained.groupBy("probe").agg(F.sort_array(F.collect_list(match)).alias("matches"))
 
 
 def with_benchmark_matches(
@@ -149,29 +191,32 @@ def with_benchmark_matches(
     width: int = 5,
     threshold: float = 0.5,
     miss_rate: float = 1e-6,
-    shard_bytes: int = 32 << 20,
     output: str = "benchmark_matches",
 ) -> DataFrame:
     """Add the items of ``benchmark`` (``item_id, text``) of whose shingles a ``text`` holds a ``threshold`` share.
 
     ``output``, which replaces a column of that name, lists ``item_id, n_shared, containment`` by item id.
-    Case and punctuation are ignored. An item of fewer than ``width`` words matches only a text of just
-    those words; null and wordless texts and items match nothing. Every row is judged by its text alone,
-    whatever its id, and repeated items count once. An item just at the threshold is missed with a chance
-    of at most ``miss_rate``, and a whole one with about the square of that.
+    Case and punctuation are ignored. An item of fewer than ``width`` words is found wherever it is quoted whole,
+    so a benchmark should not have bare answers such as "yes" as items. An item just at the threshold is missed
+    with a chance of at most ``miss_rate``, and a whole one with about the square of that.
+
+    Texts of any length are searched whole. Null and wordless texts and items match nothing, and so does an empty
+    benchmark; an empty table gives an empty one. Every row stays and is judged by its text, whatever its
+    ``doc_id``, and repeated items count once.
 
-    The corpus is never shuffled. Tasks get an index of about ``shard_bytes`` at most; a larger benchmark
-    is searched in shards, one pass over the corpus each.
+    No text is stored, and no item passes through the driver. The rows are shuffled only if there are too many
+    matches to broadcast.
     """
     if width < 1 or not 0 < threshold <= 1 or not 0 < miss_rate < 1:
         raise ValueError("width must be positive, and threshold and miss_rate between 0 and 1")
-    found = unused_name()
-    docs = docs.withColumn(found, F.array().cast(_MATCHES))
-    for number, shard in enumerate(_shards(benchmark, shard_bytes)):
-        index = BenchmarkIndex(shard.toArrow(), width, threshold, miss_rate)
-        docs = materialize(docs) if number else docs
-        docs = docs.withColumn(found, F.concat(found, chunked_udf(index.search, _MATCHES, valid_text("text"))))
-    return docs.withColumn(output, F.sort_array(found)).drop(found)
+    items = _sign_items(benchmark, width, threshold, miss_rate)
+    signed = _sign_documents(docs, items)
+    by_probe = _verified(_candidates(signed, items), signed, items, threshold)
+    by_text = skew_join(signed.select("digest", "probe").distinct(), by_probe, ["probe"], "digest", "inner")
+    found = stored(by_text.select("digest", "matches"), "benchmark-matches")
+    n_matches = found.agg(F.sum(F.size("matches"))).first()[0] or 0
+    matched = with_looked_up(docs, text_digest("text"), found, output, F.col("doc_id"), n_matches)
+    return matched.withColumn(output, F.coalesce(output, F.array()))
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:

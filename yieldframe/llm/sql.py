@@ -34,9 +34,9 @@ WITH worded AS (
     FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION SELECT true, item_id, text FROM benchmark)
 ), sets AS (
     SELECT is_item, id, list_distinct(list_transform(
-        range(if(len(words) = 0, 0, greatest(len(words) - 4, 1))),
-        lambda i: array_to_string(words[i + 1:i + 5], ' '))) AS shingles
-    FROM worded
+        range(len(words) - width + 1), lambda i: array_to_string(words[i + 1:i + width], ' '))) AS shingles
+    FROM worded JOIN (SELECT DISTINCT least(len(words), 5) AS width FROM worded WHERE is_item AND len(words) > 0)
+        ON NOT is_item OR width = least(len(words), 5)
 ), postings AS (
     SELECT is_item, id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
 ), matches AS (
