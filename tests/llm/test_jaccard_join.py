@@ -64,6 +64,18 @@ def test_links_and_components_are_those_of_all_pairs(spark, tangle, options):
     assert rows_of(join.pairs().drop("jaccard")) == between_representatives
 
 
+def test_templated_texts_give_all_links_and_no_two_guests_are_searched_twice(spark):
+    draw, template = random.Random(0), words(7, 200)
+    texts = [" ".join(w + draw.choice("abc") * (i % 12 == 6) for i, w in enumerate(template)) for _ in range(400)]
+    links = all_links(list(map(shingle_set, texts)), Fraction(3, 4))
+    join = JaccardJoin(documents(spark, texts), block_sets=150)
+    searched = join._links(spanning=False).collect()
+    assert len(links) > 100 and sorted({row[1:4] for row in searched}) == links
+    between_guests = [row[1:3] for row in searched if row.host not in row[1:3]]
+    assert len(between_guests) == len(set(between_guests))
+    assert column(join.components(), "component_id") == smallest_reachable(len(texts), links)
+
+
 def test_a_similarity_exactly_at_the_threshold_links(spark):
     at, below = words(1, 104), words(2, 105)
     texts = [" ".join(part) for part in (at, at[:79], below, below[:79])]
@@ -90,6 +102,7 @@ def test_divide_skip_finds_what_counting_finds(rows, least):
     sets, wanted = [own for own, _ in rows], bytearray([0, *(flag for _, flag in rows[1:])])
     index = InvertedLists(Hashes(np.array([token for own in sets for token in own]), np.array(list(map(len, sets)))))
     overlaps = [(i, len(sets[0] & own)) for i, own in enumerate(sets) if wanted[i]]
+    assert all(index.overlap_bounds(0, np.array([i])) >= overlap for i, overlap in overlaps)
     found = index.divide_skip(0, np.full(len(sets), least), wanted)
     assert list(found) == [(i, overlap) for i, overlap in overlaps if overlap >= least]
 

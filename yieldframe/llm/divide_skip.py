@@ -1,7 +1,8 @@
 """T-occurrence search within one block of sets: which sets are on at least T of a query's inverted lists?
 
 The algorithms are MergeSkip and DivideSkip, from Li, Lu and Lu, "Efficient Merging and Filtering
-Algorithms for Approximate String Searches" (ICDE 2008).
+Algorithms for Approximate String Searches" (ICDE 2008). The shingles of a shared passage all have the same
+list, so equal lists are folded into one that counts for as many.
 """
 
 from __future__ import annotations
@@ -13,11 +14,12 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 
-from yieldframe.llm.arrays import find, offsets_of
+from yieldframe.llm.arrays import find, mix, offsets_of
 from yieldframe.llm.text import Hashes
 
 # The paper's coefficient for how many lists to treat as long.
 MU = 0.0085
+_BITMAP_BITS_PER_TOKEN = 4
 
 
 class InvertedLists:
@@ -30,7 +32,33 @@ class InvertedLists:
         # The lists lie end to end, as ``list * n_sets + set``, so one search can probe many of them.
         self._entries = np.sort(self._list_of * self.n_sets + sets.owners())
         self._members = memoryview(self._entries % self.n_sets)
-        self.n_shared = sets.tally(self._lengths[self._list_of] > 1)
+        # Of equal lists, that of the least token gets all the weight. A list of one set has none.
+        contents = np.add.reduceat(mix(np.arange(self.n_sets))[self._members], self._list_offsets[:-1])
+        _, firsts, n_equal = np.unique(contents, return_index=True, return_counts=True)
+        self._weights = np.zeros(len(contents), np.int64)
+        self._weights[firsts] = n_equal * (self._lengths[firsts] > 1)
+
+        shared = self._lengths[self._list_of] > 1
+        self._n_shared = sets.tally(shared)
+        n_words = int(self._n_shared.mean()) * _BITMAP_BITS_PER_TOKEN // 64 + 1
+        words, bits = np.divmod(mix(sets.values[shared]) % np.uint64(64 * n_words), np.uint64(64))
+        self._bitmaps = np.zeros((self.n_sets, n_words), np.uint64)
+        np.bitwise_xor.at(self._bitmaps.ravel(), sets.owners()[shared] * n_words + words.view(np.int64), 1 << bits)
+
+    def _lists(self, query: int) -> np.ndarray:
+        return self._list_of[self._set_offsets[query] : self._set_offsets[query + 1]]
+
+    def overlap_bounds(self, query: int, others: np.ndarray) -> np.ndarray:
+        """What the overlaps cannot exceed: each bit in which two bitmaps differ is a token that only one set has."""
+        n_differing = np.bitwise_count(self._bitmaps[others] ^ self._bitmaps[query]).sum(axis=1, dtype=np.int64)
+        sizes = self._n_shared[others], self._n_shared[query]
+        return np.minimum(np.minimum(*sizes), (sum(sizes) - n_differing) // 2)
+
+    def first_common(self, query: int, others: np.ndarray, n_places: int) -> np.ndarray:
+        """The first of the query's ``n_places`` least tokens that each other set has too; ``n_places`` if none."""
+        places = np.flatnonzero(self._weights[self._lists(query)[:n_places]])
+        holds = find(self._entries, self._lists(query)[places, None] * self.n_sets + others)[1]
+        return np.where(holds, places[:, None], n_places).min(axis=0, initial=n_places)
 
     def divide_skip(self, query: int, required: np.ndarray, wanted: bytearray) -> Iterator[tuple[int, int]]:
         """Yield each wanted set that shares at least its ``required`` tokens with ``query``, and the overlap.
@@ -39,41 +67,46 @@ class InvertedLists:
         merged, and the long ones probed by binary search. The caller may clear flags of ``wanted``
         between results; the merge then skips those sets too.
         """
-        lists = self._list_of[self._set_offsets[query] : self._set_offsets[query + 1]]
-        lists = lists[self._lengths[lists] > 1]
-        least = int(required[np.frombuffer(wanted, bool)].min(initial=len(lists) + 1))
-        if len(lists) < least:
+        lists = self._lists(query)[self._weights[self._lists(query)] > 0]
+        least = int(required[np.frombuffer(wanted, bool)].min(initial=self._n_shared[query] + 1))
+        if self._n_shared[query] < least:
             return
         lists = lists[np.argsort(-self._lengths[lists])]
-        n_long = min(least - 1, int(least / (MU * math.log2(self._lengths[lists[0]]) + 1)))
-        long_lists = np.sort(lists[:n_long]) * self.n_sets
-        for candidate, count in self._merge_skip(lists[n_long:], least - n_long, wanted):
+        most_long = min(least - 1, least / (MU * math.log2(self._lengths[lists[0]]) + 1))
+        is_long = self._weights[lists].cumsum() <= most_long
+        long_lists = np.sort(lists[is_long])
+        probes, long_weights = long_lists * self.n_sets, self._weights[long_lists]
+        n_long = int(long_weights.sum())
+        for candidate, count in self._merge_skip(lists[~is_long], least - n_long, wanted):
             if count + n_long >= required[candidate]:
-                overlap = count + np.count_nonzero(find(self._entries, long_lists + candidate)[1])
+                overlap = count + int(long_weights @ find(self._entries, probes + candidate)[1])
                 if overlap >= required[candidate]:
                     yield candidate, overlap
 
     def _merge_skip(self, lists: np.ndarray, least: int, wanted: bytearray) -> Iterator[tuple[int, int]]:
-        """Yield each wanted set that is on at least ``least`` of the lists, and on how many."""
+        """Yield each wanted set whose lists among these weigh at least ``least``, and that weight."""
         members = self._members
-        bounds = zip(self._list_offsets[lists].tolist(), self._list_offsets[lists + 1].tolist())
-        heap = [(members[start], start, end) for start, end in bounds]
+        columns = (self._list_offsets[lists], self._list_offsets[lists + 1], self._weights[lists])
+        heap = [(members[start], start, end, weight) for start, end, weight in zip(*(c.tolist() for c in columns))]
         heapify(heap)
-        while len(heap) >= least:
-            smallest, popped = heap[0][0], []
+        while heap:
+            smallest, popped, count = heap[0][0], [], 0
             while heap and heap[0][0] == smallest:
                 popped.append(heappop(heap))
-            if len(popped) >= least:
+                count += popped[-1][3]
+            if count >= least:
                 if wanted[smallest]:
-                    yield smallest, len(popped)
+                    yield smallest, count
                 target = wanted.find(1, smallest + 1)
             else:
-                # Whatever lies before the heap's top after least - 1 pops is on too few lists.
-                popped += [heappop(heap) for _ in range(least - 1 - len(popped))]
-                target = wanted.find(1, heap[0][0])
+                # Whatever lies before the heap's top, while the popped lists still weigh too little, is on too few.
+                while heap and count + heap[0][3] < least:
+                    popped.append(heappop(heap))
+                    count += popped[-1][3]
+                target = wanted.find(1, heap[0][0]) if heap else -1
             if target < 0:
                 return
-            for _, place, end in popped:
+            for _, place, end, weight in popped:
                 place = bisect_left(members, target, place, end)
                 if place < end:
-                    heappush(heap, (members[place], place, end))
+                    heappush(heap, (members[place], place, end, weight))

@@ -5,7 +5,8 @@
    set as *host*, and sends its other sets there as guests. So every link lies within some host's circle,
    and a set goes to a few circles however many tokens it has. No pairs are listed.
 3. A circle is cut into blocks of bounded size, each with a copy of the host. Inside a block,
-   ``divide_skip`` finds the sets that reach the overlap that the threshold requires.
+   ``divide_skip`` finds the sets that reach the overlap that the threshold requires. Two guests may meet
+   in several circles, but are searched only in that of their first common token.
 4. Guests then query the other blocks of their circle. When only components are asked for, guests that
    are already connected to the host need not, which keeps a huge group of near copies linear.
 """
@@ -36,11 +37,12 @@ _LINKS = "host long, left_id long, right_id long, overlap long, jaccard double,
 def _search_block(block: pa.Table, threshold: Fraction, spanning: bool) -> pa.Table:
     """Search a block's residents for each of its queries; with ``spanning``, skip links that connect nothing new."""
     block = block.sort_by([("reaches_host", "descending"), ("doc_id", "ascending")]).combine_chunks()
-    ids, sizes, asks, resident, reaches_host = (
-        block[name].to_numpy() for name in ("doc_id", "size", "asks", "resident", "reaches_host")
+    ids, sizes, asks, asks_all, resident, reaches_host = (
+        block[name].to_numpy() for name in ("doc_id", "size", "asks", "asks_all", "resident", "reaches_host")
     )
     host, tokens = block["host"][0].as_py(), block["tokens"].chunk(0)
-    index = InvertedLists(Hashes(tokens.flatten().to_numpy(), tokens.value_lengths().to_numpy()))
+    n_tokens = tokens.value_lengths().to_numpy()
+    index = InvertedLists(Hashes(tokens.flatten().to_numpy(), n_tokens))
     # Label 0 stands for the host's component.
     labels, unsearched, links = np.where(reaches_host, 0, np.arange(len(ids)) + 1), resident.copy(), []
     for query in np.flatnonzero(asks):
@@ -48,8 +50,16 @@ def _search_block(block: pa.Table, threshold: Fraction, spanning: bool) -> pa.Ta
             continue
         unsearched[query] = False
         required = -(-(sizes + sizes[query]) * threshold.numerator // (threshold.numerator + threshold.denominator))
-        possible = unsearched & (np.minimum(index.n_shared, index.n_shared[query]) >= required)
-        wanted = bytearray(possible & (labels != labels[query]))
+        others = np.flatnonzero(unsearched & (labels != labels[query]) & (asks_all[query] | reaches_host))
+        others = others[index.overlap_bounds(query, others) >= required[others]]
+        if len(others) and ids[query] != host:
+            sent_by = block["places"][query].values.to_numpy()
+            first = index.first_common(query, others, sent_by.max() + 1)
+            others = others[np.isin(first, sent_by) & (n_tokens[query] - first >= required[others])]
+        if not len(others):
+            continue
+        wanted = bytearray(len(ids))
+        np.frombuffer(wanted, bool)[others] = True
         for found, overlap in index.divide_skip(query, required, wanted):
             links.append((query, found, overlap))
             if spanning:
@@ -87,7 +97,8 @@ class JaccardJoin:
     Words are the stretches between ASCII white space, with A-Z in lower case. A text with fewer than
     ``width`` words is one shingle. A null or blank text has none and is linked with nothing. Rows that
     share a ``doc_id`` are one document (see ``one_row_per_id``), and rows without one take no part. Other
-    columns are not read, and an empty table gives empty results.
+    columns are not read, and an empty table gives empty results. A similarity exactly at the threshold links.
+    A very long text is shingled whole, with some tens of bytes of working memory for each of its words.
 
     ``block_sets`` and ``bucket_postings`` bound what a task holds at once; they do not change results.
     """
@@ -130,7 +141,7 @@ class JaccardJoin:
         return self._docs.join(broadcast_if_few(copies, copies.count()), kept, "left_anti")
 
     def _guests(self) -> DataFrame:
-        """``host, doc_id, n_tokens``: who goes to which circle.
+        """``host, doc_id, n_tokens``: who goes to which circle, and the ``places`` of the tokens that send it there.
 
         A token's ``reach`` in a set is the largest size of a partner with which it can be the first
         common token. Where no other set of that token is within reach, it sends the set nowhere.
@@ -156,7 +167,7 @@ class JaccardJoin:
         tokens = tokens.selectExpr("*", f"explode(sequence(0L, {n_slices} - 1)) AS slice")
         sent = postings.join(tokens.hint("merge"), ["token", "slice"])
         sent = sent.where("least_size <= reach AND size <= most_reach AND doc_id != host")
-        return sent.select("host", "doc_id", "n_tokens").distinct()
+        return sent.groupBy("host", "doc_id", "n_tokens").agg(F.collect_list("place").alias("places"))
 
     def _count_parts(self, guests: DataFrame, name: str) -> DataFrame:
         """Per host, into how many parts of a block's size the guests must be cut."""
@@ -178,9 +189,10 @@ class JaccardJoin:
         circles = self._count_parts(guests, "n_blocks")
         guests = skew_join(guests, circles, ["host"], "doc_id")
         guests = materialize(guests.withColumn("block", F.expr("pmod(xxhash64(doc_id), n_blocks)")))
-        seats = guests.selectExpr("host", "block", "explode(array(doc_id, host)) AS doc_id").distinct()
-        seats = seats.selectExpr("*", "true AS asks", "true AS resident", "doc_id = host AS reaches_host")
-        within = self._search(seats, ["host", "block"], spanning)
+        hosts = guests.selectExpr("host", "block", "host AS doc_id").distinct()
+        seats = guests.select(*hosts.columns, "places").unionByName(hosts, allowMissingColumns=True)
+        roles = "true AS asks", "true AS asks_all", "true AS resident", "doc_id = host AS reaches_host"
+        within = self._search(seats.selectExpr("*", *roles), ["host", "block"], spanning)
         crowded = guests.where("n_blocks > 1")
         return within if crowded.isEmpty() else within.union(self._links_across(crowded, within, spanning))
 
@@ -196,7 +208,8 @@ class JaccardJoin:
         visitors = guests.where("NOT reaches_host").selectExpr(
             "*", "pmod(hash(doc_id), n_parties) AS party", "explode(sequence(0, n_blocks - 1)) AS visited"
         )
-        seats = residents.unionByName(visitors.where("visited != block")).selectExpr(
-            "host", "visited", "party", "doc_id", "reaches_host", "visited != block AS asks", "NOT asks AS resident"
-        )
+        seats = residents.unionByName(visitors.where("visited != block"))
+        # Of two guests who visit each other, only the one from the later block asks.
+        roles = "visited != block AS asks", "visited < block AS asks_all", "NOT asks AS resident"
+        seats = seats.selectExpr("host", "visited", "party", "doc_id", "places", "reaches_host", *roles)
         return self._search(seats, ["host", "visited", "party"], spanning)

@@ -16,11 +16,12 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldframe.functions.linalg import ship_with_tasks, to_struct
 from yieldframe.llm.arrays import begins_run, find, list_array, mix, offsets_of, owners_of, ranges, runs
+from yieldframe.llm.exchange import BLOCKS, Exchange
 from yieldframe.llm.frames import chunks, skew_join, stored
 from yieldframe.llm.text import Hashes, words
 from yieldframe.storage import materialize
@@ -31,8 +32,6 @@ _BUCKET_SHIFT = 30
 # A shingle is hot if it has a 1 / MAX_HOT_SHINGLES share of all postings, so there are no more than that.
 MAX_HOT_SHINGLES = 1 << 20
 _CHUNK_BYTES = 6 << 20
-_MAX_TASKS = 1 << 18
-_BLOCKS = "bucket int, n int, doc_ids binary, values binary"
 _CENSUS = (
     "documents array<struct<doc_id: long, size: long, digest_a: long, digest_b: long>>,"
     "repeated array<struct<shingle: long, frequency: long>>"
@@ -58,34 +57,9 @@ def _set_sums(sets: Hashes) -> np.ndarray:
     return np.diff(offsets_of(sets.values.view(np.int64))[offsets_of(sets.counts)])
 
 
-def _deal(keys: np.ndarray, n_buckets: int, ids: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-    """Pack postings into one block per bucket of ``keys``, as compressed differences."""
-    buckets = (mix(keys) % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
-    order = np.argsort(buckets, kind="stable")
-    starts, lengths = runs(buckets[order])
-    codec = pa.Codec("zstd")
-
-    def packed(column: np.ndarray) -> pa.Array:
-        column = column[order]
-        steps = np.diff(column, prepend=0)
-        steps[starts] = column[starts]
-        blocks = [codec.compress(steps[start : start + n], asbytes=True) for start, n in zip(starts, lengths)]
-        return pa.array(blocks, pa.binary())
-
-    block_keys = {"bucket": buckets[order[starts]].astype(np.int32), "n": lengths.astype(np.int32)}
-    return pa.record_batch(block_keys | {"doc_ids": packed(ids), "values": packed(values)})
-
-
-def _gather(blocks: pa.Table, column: str) -> np.ndarray:
-    """One column of a bucket's blocks, unpacked."""
-    codec = pa.Codec("zstd")
-    buffers = (codec.decompress(block.as_buffer(), 8 * n.as_py()) for block, n in zip(blocks[column], blocks["n"]))
-    return np.concatenate([np.frombuffer(buffer, np.int64).cumsum() for buffer in buffers])
-
-
-def _by_bucket(blocks: DataFrame, n_buckets: int) -> GroupedData:
-    """Buckets are of one size, so they are dealt to tasks in turn; hashing would give some tasks several."""
-    return blocks.repartitionById(min(n_buckets, _MAX_TASKS), "bucket").groupBy("bucket")
+def _deal(exchange: Exchange, keys: np.ndarray, ids: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    """Postings as blocks, bound for the buckets of their ``keys``."""
+    return exchange.deal(pa.table({"bucket": exchange.buckets(keys), "doc_id": ids, "value": values}))
 
 
 def _tokens(frequencies: np.ndarray, bucket: int) -> np.ndarray:
@@ -106,32 +80,32 @@ def _census(texts: DataFrame, width: int) -> DataFrame:
     return stored(texts.mapInArrow(count_chunks, _CENSUS), "shingle-census")
 
 
-def _shared_postings(texts: DataFrame, width: int, hot: pa.Table, n_buckets: int) -> DataFrame:
+def _shared_postings(texts: DataFrame, width: int, hot: pa.Table, exchange: Exchange) -> DataFrame:
     """Blocks, by document, of the tokens of all shingles that occur more than once.
 
     A shingle's postings meet in one bucket, where they are counted. Those of a hot shingle need no
     counting and are spread over all buckets.
     """
     hot = hot.sort_by("shingle")
-    hot_shingles, hot_tokens = hot["shingle"].to_numpy(), _tokens(hot["frequency"].to_numpy(), n_buckets)
+    hot_shingles, hot_tokens = hot["shingle"].to_numpy(), _tokens(hot["frequency"].to_numpy(), exchange.n_buckets)
 
     def deal_by_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, ids, shingles in _chunk_sets(batches, width):
-            yield _deal(shingles + ids * find(hot_shingles, shingles)[1], n_buckets, ids, shingles)
+            yield _deal(exchange, shingles + ids * find(hot_shingles, shingles)[1], ids, shingles)
 
-    def number_shared(blocks: pa.Table) -> pa.Table:
-        shingles = _gather(blocks, "values")
+    def number_shared(postings: pa.Table) -> pa.Table:
+        shingles = postings["value"].to_numpy()
         order = np.argsort(shingles)
         starts, frequencies = runs(shingles[order])
         places, is_hot = find(hot_shingles, shingles[order[starts]])
         shared = is_hot | (frequencies > 1)
-        tokens = _tokens(frequencies[shared], blocks["bucket"][0].as_py())
+        tokens = _tokens(frequencies[shared], postings["bucket"][0].as_py())
         tokens[is_hot[shared]] = hot_tokens[places[is_hot]]
-        ids = _gather(blocks, "doc_ids")[order[np.repeat(shared, frequencies)]]
-        return pa.table(_deal(ids, n_buckets, ids, np.repeat(tokens, frequencies[shared])))
+        ids = postings["doc_id"].to_numpy()[order[np.repeat(shared, frequencies)]]
+        return pa.table(_deal(exchange, ids, ids, np.repeat(tokens, frequencies[shared])))
 
-    by_shingle = _by_bucket(texts.mapInArrow(deal_by_shingle, _BLOCKS), n_buckets)
-    return stored(by_shingle.applyInArrow(number_shared, _BLOCKS), "shared-shingles")
+    blocks = texts.mapInArrow(deal_by_shingle, BLOCKS)
+    return stored(exchange.deliver(blocks, number_shared, BLOCKS), "shared-shingles")
 
 
 def _centrality(ids: np.ndarray, sizes: np.ndarray, sets: Hashes, threshold: Fraction) -> np.ndarray:
@@ -148,16 +122,16 @@ def _centrality(ids: np.ndarray, sizes: np.ndarray, sets: Hashes, threshold: Fra
     return reach << 28 | (mix(ids) >> np.uint64(36)).astype(np.int64)
 
 
-def _assemble(postings: DataFrame, representatives: DataFrame, n_buckets: int, threshold: Fraction) -> DataFrame:
+def _assemble(postings: DataFrame, representatives: DataFrame, exchange: Exchange, threshold: Fraction) -> DataFrame:
     """Collect each representative's tokens. Its size travels with them, negated so that it sorts first."""
 
     def deal_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["representative_id"].to_numpy()
-            yield _deal(ids, n_buckets, ids, -batch["size"].to_numpy())
+            yield _deal(exchange, ids, ids, -batch["size"].to_numpy())
 
-    def collect_sets(blocks: pa.Table) -> pa.Table:
-        ids, tokens = _gather(blocks, "doc_ids"), _gather(blocks, "values")
+    def collect_sets(arrived: pa.Table) -> pa.Table:
+        ids, tokens = arrived["doc_id"].to_numpy(), arrived["value"].to_numpy()
         order = np.lexsort((tokens, ids))
         ids, tokens = ids[order], tokens[order]
         starts, lengths = runs(ids)
@@ -168,10 +142,9 @@ def _assemble(postings: DataFrame, representatives: DataFrame, n_buckets: int, t
         columns = {"doc_id": ids, "size": sizes, "centrality": _centrality(ids, sizes, sets, threshold)}
         return pa.table(columns | {"tokens": list_array(sets.counts, sets.values)})
 
-    sizes = representatives.select("representative_id", "size").mapInArrow(deal_sizes, _BLOCKS)
-    by_document = _by_bucket(postings.unionByName(sizes), n_buckets)
-    sets = by_document.applyInArrow(collect_sets, "doc_id long, size long, centrality long, tokens array<long>")
-    return stored(sets, "shingle-sets")
+    sizes = representatives.select("representative_id", "size").mapInArrow(deal_sizes, BLOCKS)
+    schema = "doc_id long, size long, centrality long, tokens array<long>"
+    return stored(exchange.deliver(postings.unionByName(sizes), collect_sets, schema), "shingle-sets")
 
 
 def index_corpus(
@@ -193,8 +166,8 @@ def index_corpus(
     )
 
     n_postings = documents.agg(F.sum("size")).first()[0] or 0
-    n_buckets = max(n_postings // bucket_postings + 1, texts.sparkSession.sparkContext.defaultParallelism)
+    exchange = Exchange(max(n_postings // bucket_postings + 1, texts.sparkSession.sparkContext.defaultParallelism))
     frequencies = census.select(F.inline("repeated")).groupBy("shingle").agg(F.sum("frequency").alias("frequency"))
     hot = frequencies.where(F.col("frequency") > max(n_postings // MAX_HOT_SHINGLES, bucket_postings // 1000))
-    postings = _shared_postings(texts, width, hot.toArrow(), n_buckets)
-    return members, _assemble(postings, representatives, n_buckets, threshold)
+    postings = _shared_postings(texts, width, hot.toArrow(), exchange)
+    return members, _assemble(postings, representatives, exchange, threshold)
