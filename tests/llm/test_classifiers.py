@@ -1,13 +1,16 @@
-"""Language identification and the quality classifier, by their accuracy on held-out documents."""
+"""Language identification and the quality classifier, against plain versions and on held-out documents."""
 
+import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import SYLLABLES, column, documents, prose
 from tests.support.tables import assert_same, rows_of, to_pandas
-from yieldframe.llm import queries
+from yieldframe.llm import language_id, queries
 from yieldframe.llm.co_training import co_train, document_views, score_quality
 from yieldframe.llm.frames import bounded_sample
 from yieldframe.llm.language_id import fit_languages, keep_identified, with_language
@@ -64,6 +67,116 @@ def test_held_out_documents_get_their_language(sample):
     assert (rows.lang == rows.lang_pred)[rows.held_out].mean() > 0.98 and rows.score.between(0, 1).all()
 
 
+def plain_features(text):
+    data, counts = re.sub(rb"[^a-z\x80-\xff]+", b" ", f" {text} ".lower().encode()), np.zeros(language_id.N_FEATURES)
+    for gram in (data[i : i + width] for width in (2, 4) for i in range(len(data) - width + 1)):
+        counts[int.from_bytes(gram, "little") * 0x9E3779B1 % 2**32 >> 19] += 1
+    return np.sqrt(counts / max(counts.sum(), 1))
+
+
+@pytest.mark.parametrize("slice_bytes", [1, 5, 1 << 20])
+def test_predictions_equal_the_plain_two_step_vote_however_texts_are_sliced(monkeypatch, slice_bytes):
+    monkeypatch.setattr(language_id, "_SLICE_BYTES", slice_bytes)
+    families, weights = [["de", "en"], ["es", "fr"]], np.random.default_rng(0).normal(size=(3, language_id.N_FEATURES))
+    texts = ["a", "Ab ,,,  1 c", "語言", *(prose(seed, 5, lang) for seed, lang in enumerate(list(SYLLABLES) * 3))]
+    found = language_id.LanguageModel(families, weights, None, None).predict(pa.array(texts)).to_pylist()
+    for text, prediction in zip(texts, found):
+        margins = weights @ plain_features(text)
+        family = int(margins[0] < 0)
+        score = np.prod(1 / (1 + np.exp(-3 * np.abs(margins[[0, 1 + family]]))))
+        assert prediction == {"lang_pred": families[family][int(margins[1 + family] < 0)], "score": pytest.approx(score)}
+
+
+def test_tied_votes_go_to_the_first_name():
+    model = language_id.LanguageModel([["de", "en"], ["es"]], np.zeros((2, language_id.N_FEATURES)), None, None)
+    assert model.predict(pa.array(["any text"])).to_pylist() == [{"lang_pred": "de", "score": 0.25}]
+
+
+def test_a_machine_reaches_the_hinge_loss_of_plain_gradient_descent(monkeypatch):
+    monkeypatch.setattr(language_id, "_SVM_TOLERANCE", 1e-5)
+    texts, sides = [prose(seed, 2, ("en", "de")[seed % 2]) for seed in range(80)], np.tile([1, -1], 40)
+    vectors = language_id._training_vectors(pa.array(texts)).flatten()[::4]
+    keys = {"machine": [0] * 80, "lang": ["x"] * 80, "draw": range(80), "view": [0] * 80, "side": sides}
+    fitted = language_id._fit_svm(pa.table(keys | {name: vectors.field(name) for name in ("bins", "values")}))
+    signed, duals = np.array(list(map(plain_features, texts))) * sides[:, None], np.zeros(80)
+    kernel = signed @ signed.T
+    for _ in range(3000):
+        duals = np.clip(duals + (1 - kernel @ duals) / 80, 0, 0.3)
+    found, best = (
+        w @ w / 2 + 0.3 * np.maximum(1 - signed @ w, 0).sum()
+        for w in (fitted["weights"][0].values.to_numpy(), duals @ signed)
+    )
+    assert found == pytest.approx(best, rel=1e-4)
+
+
+def test_a_very_long_text_needs_little_working_memory():
+    text = pa.array([prose(1, 1000) * 3000])
+    tracemalloc.start()
+    features = language_id._features(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert text.nbytes > 20_000_000 and peak < 100 << 20
+    assert features[0] @ plain_features(prose(1, 1000)) > 0.999
+
+
+def test_three_hundred_languages_are_learned_with_few_machines(spark):
+    def sentence(number, seed):
+        return " ".join(chr(0x4E00 + 8 * number + i) * 2 for i in np.random.default_rng(seed).integers(8, size=12))
+
+    names = [f"x{number:03d}" for number in range(300)]
+    model = fit_languages(documents(spark, [sentence(number, number) for number in range(300)], names))
+    assert len(model.weights) < 2000
+    assert model.predict(pa.array([sentence(n, n) for n in range(0, 300, 10)])).field(0).to_pylist() == names[::10]
+
+
+def test_unlearned_languages_go_and_the_sample_documents_stay(sample):
+    foreign = [
+        "De rivier is vannacht buiten haar oevers getreden en de boeren hebben hun vee naar de heuvels gebracht.",
+        "Joki nousi yöllä yli äyräidensä, ja viljelijät siirsivät karjansa kukkuloille ennen aamua.",
+        "O rio transbordou durante a noite e os agricultores levaram o gado para as colinas antes do amanhecer.",
+        "Rzeka wystąpiła w nocy z brzegów, a rolnicy przenieśli bydło na wzgórza jeszcze przed świtem.",
+        "Il fiume è straripato durante la notte e gli agricoltori hanno portato il bestiame sulle colline.",
+    ]
+    docs, labels = (sample.spark.read.parquet(f"{sample.folder}/{name}.parquet") for name in ("documents", "labels"))
+    model, clean = fit_languages(docs.where("doc_id % 2 = 0")), docs.join(labels.where("quality = 1"), "doc_id")
+    assert keep_identified(documents(sample.spark, foreign), model).collect() == []
+    assert keep_identified(clean, model).count() == clean.count() > 100
+
+
+def test_quality_scores_equal_plain_co_training(spark):
+    """The rounds take all confident documents here, so that no sample has to be drawn again."""
+
+    def fit(x, y, weights=1.0, prior=0.0):
+        x = np.column_stack([x, np.ones(len(x))])
+        beta = centre = np.append(np.full(x.shape[1] - 1, prior), 0)
+        for _ in range(40):
+            p = 1 / (1 + np.exp(-x @ beta))
+            hessian = x.T * (weights * p * (1 - p)) @ x + 0.1 * np.eye(len(beta))
+            beta = beta - np.linalg.solve(hessian, x.T @ (weights * (p - y)) + 0.1 * (beta - centre)) / 2
+        return lambda rows: rows @ beta[:-1] + beta[-1]
+
+    def calibrated(odds):
+        n_good, n_bad = truth[held].sum(), (1 - truth[held]).sum()
+        targets = np.where(truth[held], (n_good + 1) / (n_good + 2), 1 / (n_bad + 2))
+        return fit(odds[held], targets, prior=1 / odds.shape[1])(odds)
+
+    truth, labelled = np.arange(120) % 2, np.arange(120) < 60
+    views = document_views(documents(spark, [prose(i, 40) if good else prose(i, 9) * 3 for i, good in enumerate(truth)]))
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], LABELS)
+    draws = column(bounded_sample(labels.selectExpr("*", "true AS all"), "all", 60, "doc_id"), "draw")
+    held = np.append(np.array(draws) % 4 == 0, np.zeros(60, bool))
+    features = [np.array([np.frombuffer(v, "f2") for v in column(views, view)], float) for view in ("content", "metadata")]
+    odds = [np.zeros(120)] * 2
+    for _ in range(2):
+        weights = [np.where(labelled, ~held, 0.2 * (np.abs(teacher) >= np.log(4))) for teacher in odds[::-1]]
+        targets = [np.where(labelled, truth, teacher > 0) for teacher in odds[::-1]]
+        odds = [calibrated(fit(*view)(view[0])[:, None]) for view in zip(features, targets, weights)]
+    model = co_train(views, labels, n_rounds=1, confidence=0.8)
+    assert min(model.n_pseudo_labels.values()) > 0
+    expected = 1 / (1 + np.exp(-calibrated(np.column_stack(odds))))
+    np.testing.assert_allclose(column(score_quality(views, model), "quality_score"), expected, atol=2e-3)
+
+
 def test_metadata_teaches_content_a_kind_of_junk_that_has_no_labels(spark):
     """Labelled junk is full of symbols; unlabelled junk from the same source shouts instead."""
     kinds = [(prose, "library"), (lambda seed: prose(seed).replace(" ", "## "), "mill")]

@@ -208,7 +208,8 @@ def score_quality(views: DataFrame, model: QualityModel, min_score: float = 0.5)
 
     A null text counts as empty; a text without words is scored but never kept. A null in a metadata
     column is a value like any other. Repeated rows and null ids get rows of their own. A model fitted
-    without any label scores 0.5 throughout, and a score equal to ``min_score`` is kept.
+    without any label scores 0.5 throughout, and a score equal to ``min_score`` is kept. The views are of whole
+    texts, however long, and an empty table gives an empty one.
     """
     kept = (F.col("quality_score") >= min_score) & (F.col("n_words") > 0)
     return with_fields(views, model.scores()).withColumn("kept", kept).drop("n_words", *VIEWS)

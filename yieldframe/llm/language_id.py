@@ -2,28 +2,32 @@
 
 Both steps are votes of one-versus-one linear support vector machines over hashed character n-grams.
 A machine that only has to tell two close relatives apart spends all its weight on how they differ.
+
+Margins between known languages cannot show an unknown one. So each language also remembers which n-grams its
+examples had, and a text counts as foreign if too few of its own are among them.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldframe.functions.linalg import to_struct
-from yieldframe.llm.arrays import begins_run, byte_view, histograms, list_array, owners_of, sigmoid
+from yieldframe.llm.arrays import begins_run, byte_view, list_array, owners_of, sigmoid
 from yieldframe.llm.frames import bounded_sample, chunked_udf, unused_name, valid_text, with_fields
+from yieldframe.operators.joins import broadcast_if_few
 from yieldframe.storage import materialize
 
 UNDETERMINED = "und"
-# Related languages by ISO 639-1 code. A language that is not listed is a family of its own.
+# Related languages by ISO 639-1 code. Those that are not listed are grouped by their n-grams.
 FAMILIES = {
     "baltic": ("lt", "lv"),
     "finnic": ("et", "fi"),
@@ -37,47 +41,105 @@ FAMILIES = {
 _FEATURE_BITS = 13
 N_FEATURES = 1 << _FEATURE_BITS
 _GRAM_BYTES = (2, 4)
+# The longest n-grams are remembered in a bit set of two to this power.
+_SEEN_BITS = 19
+_SLICE_BYTES = 1 << 20
 # Excerpts of so many words are learned beside each whole text, for the sake of short texts.
 _EXCERPT_WORDS = (2, 6, 20)
-_SVM_COST, _SVM_TOLERANCE, _SVM_EPOCHS = 0.3, 0.1, 20
+_SVM_COST, _SVM_TOLERANCE = 0.3, 0.1
 # Log odds per unit of margin: a text on a machine's margin gets 0.95 from it.
 _ODDS_PER_MARGIN = 3.0
 _LETTER = r"\p{L}"
+_PROFILE = "lang string, centre array<float>, seen array<byte>, usual_share double"
+
+
+def _grams(texts: pa.Array, widths: Sequence[int], n_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Slice by slice, the texts' numbers and the hashes of the byte n-grams of their lower-case words."""
+    lowered, offsets = byte_view(pc.utf8_lower(pc.binary_join_element_wise("", texts.cast(pa.string()), "", " ")))
+    data, owners = np.zeros(0, np.uint8), np.zeros(0, np.int32)
+    for start in range(0, len(lowered), _SLICE_BYTES):
+        # The end of the slice before is carried along, for the n-grams that span the cut.
+        part, n_carried = lowered[start : start + _SLICE_BYTES], len(data[-3:])
+        data = np.append(data[-3:], np.where((part >= 0x80) | (part - ord("a") < 26), part, np.uint8(ord(" "))))
+        owners = np.append(owners[-3:], owners_of(np.diff(offsets.clip(start, start + len(part)))).astype(np.int32))
+        kept = (data != ord(" ")) | begins_run(data, owners)
+        data, owners = data[kept], owners[kept]
+        quads = np.ndarray(len(data), "<u4", np.append(data, np.zeros(4, np.uint8)), strides=(1,)).copy()
+        for width in widths:
+            new = slice(max(n_carried - width + 1, 0), max(len(data) - width + 1, 0))
+            whole = owners[new] == owners[new.start + width - 1 :]
+            grams = quads[new][whole] & np.uint32((1 << 8 * width) - 1)
+            yield owners[new][whole], (grams * np.uint32(0x9E3779B1) >> np.uint32(32 - n_bits)).view(np.int32)
 
 
 def _features(texts: pa.Array) -> np.ndarray:
-    """A unit vector per text, of the byte n-grams of its lower-case words."""
-    spaced = pc.utf8_lower(pc.binary_join_element_wise("", texts.cast(pa.string()), "", " "))
-    data, offsets = byte_view(spaced)
-    data = np.where((data >= 0x80) | (data - ord("a") < 26), data, np.uint8(ord(" ")))
-    owners = owners_of(np.diff(offsets)).astype(np.int32)
-    kept = (data != ord(" ")) | begins_run(data, owners)
-    data, owners = data[kept], owners[kept]
-    quads = np.ndarray(len(data), "<u4", np.append(data, np.zeros(4, np.uint8)), strides=(1,)).copy()
-    gram_owners, bins = [], []
-    for width in _GRAM_BYTES:
-        n_grams = max(len(data) - width + 1, 0)
-        whole = owners[:n_grams] == owners[width - 1 :]
-        grams = quads[:n_grams][whole] & np.uint32((1 << 8 * width) - 1)
-        bins.append((grams * np.uint32(0x9E3779B1) >> np.uint32(32 - _FEATURE_BITS)).view(np.int32))
-        gram_owners.append(owners[:n_grams][whole])
-    return histograms(np.concatenate(gram_owners), np.concatenate(bins), len(texts), N_FEATURES)
+    """A unit vector per text: the square roots of the shares of its n-grams."""
+    counts = np.zeros((len(texts), N_FEATURES), np.float32)
+    for owners, bins in _grams(texts, _GRAM_BYTES, _FEATURE_BITS):
+        if len(owners):
+            rows = counts[owners[0] : owners[-1] + 1]
+            rows += np.bincount((owners - owners[0]) * N_FEATURES + bins, minlength=rows.size).reshape(rows.shape)
+    counts /= np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    return np.sqrt(counts, out=counts)
 
 
 def _training_vectors(texts: pa.Array) -> pa.Array:
-    """Per text, sparse features of the whole text and of each of its excerpts."""
+    """Per text, the whole text and each of its excerpts as sparse features and distinct ``grams``."""
     views = []
-    for text in texts.to_pylist():
-        words = text.split()
-        starts = [zlib.crc32(text.encode(), n) % max(len(words) - n + 1, 1) for n in _EXCERPT_WORDS]
-        views += [text, *(" ".join(words[start : start + n]) for start, n in zip(starts, _EXCERPT_WORDS))]
-    features = _features(pa.array(views, pa.string()))
+    for text, words in zip(texts, pc.utf8_split_whitespace(pc.utf8_trim_whitespace(texts))):
+        starts = [zlib.crc32(text.as_buffer(), n) % max(len(words) - n + 1, 1) for n in _EXCERPT_WORDS]
+        excerpts = (words.values[start : start + n].to_pylist() for start, n in zip(starts, _EXCERPT_WORDS))
+        views += [text.as_py(), *map(" ".join, excerpts)]
+    views, seen = pa.array(views, pa.string()), np.zeros(0, np.int64)
+    for owners, grams in _grams(views, _GRAM_BYTES[-1:], _SEEN_BITS):
+        seen = np.sort(np.append(seen, owners.astype(np.int64) << 32 | grams))
+        seen = seen[begins_run(seen)]
+    features = _features(views)
     rows, bins = np.nonzero(features)
-    lengths, values = np.bincount(rows, minlength=len(views)), features[rows, bins]
-    vectors = to_struct(bins=list_array(lengths, bins.astype(np.int16)), values=list_array(lengths, values))
+    lengths = np.bincount(rows, minlength=len(views))
+    vectors = to_struct(
+        bins=list_array(lengths, bins.astype(np.int16)),
+        values=list_array(lengths, features[rows, bins]),
+        grams=list_array(np.bincount(seen >> 32, minlength=len(views)), seen.astype(np.int32)),
+    )
     return list_array(np.full(len(texts), len(_EXCERPT_WORDS) + 1), vectors)
 
 
+def _profile(examples: pa.Table) -> pa.Table:
+    """A language's mean features, its bit set of n-grams, and the share of a new text's that should be in that.
+
+    The share is estimated by leaving out each example in turn, so a language with few examples expects little.
+    """
+    examples = examples.sort_by("draw")
+    bins, values, grams = (pc.list_flatten(examples[name]).to_numpy() for name in ("bins", "values", "grams"))
+    centre, n_texts = np.bincount(bins, values, N_FEATURES), np.bincount(grams, minlength=1 << _SEEN_BITS)
+    return pa.table(
+        {
+            "lang": examples["lang"][:1],
+            "centre": list_array([N_FEATURES], (centre / np.linalg.norm(centre)).astype("f4")),
+            "seen": list_array([len(n_texts) // 8], np.packbits(n_texts > 0, bitorder="little").view(np.int8)),
+            "usual_share": [n_texts[n_texts > 1].sum() / max(len(grams), 1)],
+        }
+    )
+
+
+def _group_alike(languages: list[str], centres: np.ndarray) -> list[list[str]]:
+    """Families for unlisted languages: again and again, the language with the closest relatives left, and those.
+
+    A family's size is the cube root of the number of languages, which is about what needs the fewest machines.
+    """
+    size, left, families = int(np.cbrt(len(languages))), np.arange(len(languages)), []
+    likeness = centres @ centres.T
+    np.fill_diagonal(likeness, 2)
+    while len(left):
+        among = likeness[np.ix_(left, left)]
+        nearest = np.argsort(-among, axis=1, kind="stable")[:, :size]
+        chosen = nearest[np.take_along_axis(among, nearest, axis=1).sum(axis=1).argmax()]
+        families.append(sorted(languages[number] for number in left[chosen]))
+        left = np.delete(left, chosen)
+    return families
+
+
 def _fit_svm(examples: pa.Table) -> pa.Table:
     """Minimise the hinge loss by dual coordinate descent (Hsieh and others, ICML 2008)."""
     examples = examples.sort_by([(name, "ascending") for name in ("lang", "draw", "view")]).combine_chunks()
@@ -86,7 +148,8 @@ def _fit_svm(examples: pa.Table) -> pa.Table:
     bins = np.split(bins.flatten().to_numpy(), lengths.cumsum()[:-1])
     values = np.split(values.flatten().to_numpy() * np.repeat(sides, lengths), lengths.cumsum()[:-1])
     weights, duals, random = np.zeros(N_FEATURES), [0.0] * len(sides), np.random.default_rng(0)
-    for _ in range(_SVM_EPOCHS):
+    largest_step = np.inf
+    while largest_step >= _SVM_TOLERANCE:
         largest_step = 0.0
         for row in random.permutation(np.flatnonzero(lengths)).tolist():
             step = min(max(1 - float(weights.take(bins[row]) @ values[row]), -duals[row]), _SVM_COST - duals[row])
@@ -94,8 +157,6 @@ def _fit_svm(examples: pa.Table) -> pa.Table:
                 duals[row] += step
                 weights[bins[row]] += step * values[row]
                 largest_step = max(largest_step, abs(step))
-        if largest_step < _SVM_TOLERANCE:
-            break
     return pa.table({"machine": examples["machine"][:1], "weights": list_array([N_FEATURES], weights.astype("f4"))})
 
 
@@ -116,10 +177,15 @@ def _vote(margins: np.ndarray, n_classes: int) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned languages, grouped by family, and a row of weights for each of ``contests``."""
+    """The learned languages, grouped by family, and a row of weights for each of ``contests``.
+
+    ``seen`` and ``usual_shares`` have a row per language, in order of their names; see ``familiarity``.
+    """
 
     families: list[list[str]]
     weights: np.ndarray
+    seen: np.ndarray
+    usual_shares: np.ndarray
 
     @staticmethod
     def contests(families: list[list[str]]) -> list[tuple[list[str], list[str]]]:
@@ -142,6 +208,21 @@ class LanguageModel:
                 languages[rows], scores[rows] = np.array(family, object)[members], family_scores[rows] * member_scores
         return to_struct(lang_pred=pa.array(languages, pa.string()), score=scores)
 
+    def familiarity(self, texts: pa.Array, languages: pa.Array) -> np.ndarray:
+        """The share of each text's n-grams that its language's examples had, relative to the usual share; at most 1."""
+        names = pa.array(sorted(language for family in self.families for language in family))
+        rows = pc.index_in(languages, names).fill_null(0).to_numpy()
+        n_known, n_grams = np.zeros((2, len(texts)))
+        for owners, grams in _grams(texts, _GRAM_BYTES[-1:], _SEEN_BITS):
+            n_known += np.bincount(owners, self.seen[rows[owners], grams >> 3] >> (grams & 7) & 1, len(texts))
+            n_grams += np.bincount(owners, minlength=len(texts))
+        expected = n_grams * self.usual_shares[rows]
+        return np.divide(n_known, expected, out=np.ones(len(texts)), where=n_known < expected)
+
+
+def _matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy().reshape(-1, width)
+
 
 def fit_languages(
     labelled: DataFrame, per_language: int = 1000, families: Mapping[str, Sequence[str]] = FAMILIES
@@ -150,34 +231,36 @@ def fit_languages(
 
     Rows with a null or ``und`` label or without a letter are not used, and repeated rows count once.
     Every machine is fitted in a task of its own, on at most about twice ``per_language`` documents.
+    There may be any number of languages; 300 need about 2,000 machines, of 32 KB each.
     """
     usable = labelled.select("doc_id", F.col("lang").cast("string"), valid_text("text").alias("text"))
     usable = usable.where((F.col("lang") != UNDETERMINED) & F.col("text").rlike(_LETTER))
     sample = bounded_sample(usable, "lang", per_language, "doc_id", "text")
-    vectors = chunked_udf(_training_vectors, "array<struct<bins: array<short>, values: array<float>>>", F.col("text"))
+    returns = "array<struct<bins: array<short>, values: array<float>, grams: array<int>>>"
+    vectors = chunked_udf(_training_vectors, returns, F.col("text"))
     examples = sample.withColumn("vectors", vectors).selectExpr("lang", "draw", "posexplode(vectors) AS (view, vector)")
     examples = materialize(examples.select("lang", "draw", "view", "vector.*"))
 
+    by_language = examples.where("view = 0").groupBy("lang")
+    profiles = by_language.applyInArrow(_profile, _PROFILE).toArrow().sort_by("lang")
+    names = profiles["lang"].to_pylist()
     family_of = {language: name for name, members in families.items() for language in members}
-    grouped: dict[str, list[str]] = {}
-    for (language,) in sorted(examples.select("lang").distinct().collect()):
-        grouped.setdefault(family_of.get(language, language), []).append(language)
-    learned = list(grouped.values())
+    unlisted = profiles.filter(pa.array([language not in family_of for language in names], pa.bool_()))
+    listed = ([language for language in names if family_of.get(language) == name] for name in families)
+    alike = _group_alike(unlisted["lang"].to_pylist(), _matrix(unlisted["centre"], N_FEATURES))
+    learned = sorted([*filter(None, listed), *alike])
     entrants = [
         (machine, language, side, -(-per_language // len(team)))
         for machine, teams in enumerate(LanguageModel.contests(learned))
         for side, team in zip((1, -1), teams)
         for language in team
     ]
-    # At most MAX_STRATA languages, each in fewer machines than that.
-    entries = F.broadcast(labelled.sparkSession.createDataFrame(entrants, "machine int, lang string, side byte, n int"))
-    by_machine = examples.join(entries, "lang").where("draw <= n").groupBy("machine")
-    fitted = by_machine.applyInArrow(_fit_svm, "machine int, weights array<float>").toArrow().sort_by("machine")
-    return LanguageModel(learned, fitted["weights"].combine_chunks().flatten().to_numpy().reshape(-1, N_FEATURES))
-
-
-def _prediction(model: LanguageModel) -> Column:
-    return chunked_udf(model.predict, "lang_pred string, score double", valid_text("text"))
+    entries = labelled.sparkSession.createDataFrame(entrants, "machine int, lang string, side byte, n int")
+    entered = examples.drop("grams").join(broadcast_if_few(entries, len(entrants)), "lang").where("draw <= n")
+    fitted = entered.groupBy("machine").applyInArrow(_fit_svm, "machine int, weights array<float>")
+    weights = _matrix(fitted.toArrow().sort_by("machine")["weights"], N_FEATURES)
+    seen = _matrix(profiles["seen"], 1 << _SEEN_BITS - 3)
+    return LanguageModel(learned, weights, seen, profiles["usual_share"].to_numpy())
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -185,18 +268,28 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter gets ``und`` and 0, as do all texts if the model has learned no
     language. Each row gets its own result, however often it repeats; columns with these names are replaced.
+    A tied vote goes to the side whose worst margin is best, and then to the first by name. A very long text is
+    counted a megabyte at a time, and an empty table gives an empty one.
     """
-    return with_fields(docs, _prediction(model))
+    return with_fields(docs, chunked_udf(model.predict, "lang_pred string, score double", valid_text("text")))
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
-    """The rows of ``docs``, unchanged, that are in a learned language with a score of ``min_score`` or more.
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.4, min_familiarity: float = 0.6
+) -> DataFrame:
+    """The rows of ``docs``, unchanged, that are in a learned language.
 
-    A text that leaves both votes undecided scores 0.25. A model that has learned no language cannot tell
-    foreign texts from others, and rejects only those without a letter.
+    That takes a score of ``min_score``, where a text that leaves both votes undecided scores 0.25, and a
+    ``LanguageModel.familiarity`` of ``min_familiarity``. An unlearned close relative of a learned language can
+    still pass. A model that has learned no language rejects only the texts without a letter.
     """
     if not model.families:
         return docs.where(valid_text("text").rlike(_LETTER))
+
+    def identify(texts: pa.Array) -> pa.Array:
+        languages, scores = model.predict(texts).flatten()
+        sure = (scores.to_numpy() >= min_score) & (model.familiarity(texts, languages) >= min_familiarity)
+        return pc.and_(pc.not_equal(languages, UNDETERMINED), sure)
+
     name = unused_name()
-    identified = (F.col(name)["lang_pred"] != UNDETERMINED) & (F.col(name)["score"] >= min_score)
-    return docs.withColumn(name, _prediction(model)).where(identified).drop(name)
+    return docs.withColumn(name, chunked_udf(identify, "boolean", valid_text("text"))).where(name).drop(name)

@@ -156,6 +156,7 @@ def write_ledger(
 
     Each row is judged by its ``text`` alone, so repeated rows and null ids get rows like any other. A null
     or blank text has no words and fails ``too_short``. Other columns are not read, and nothing is shuffled.
+    Texts of any length are measured whole, and an empty table gives an empty ledger.
     """
     measured = with_fields(docs, measure("text")).select(*carry, *MEASUREMENTS)
     evaluate(measured, rules).write.parquet(path)
