@@ -66,6 +66,13 @@ def test_odd_texts_and_endless_words_make_the_round_trip(spark, model, library):
     assert decoded == [(text or "").replace("▁", " ") for text in texts]
 
 
+def test_text_without_spaces_goes_through_the_merge_rounds(model, library, monkeypatch):
+    monkeypatch.delattr(PieceModel, "_merge_from_heap")
+    sentences = ["河水在夜里上涨了，农民把牲畜转移到山上。", "夜の間に川が増水しました。", "น้ำในแม่น้ำขึ้นในตอนกลางคืน", '{"a":[1,22]},']
+    texts = [sentence * 500 for sentence in sentences]
+    assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
 def test_ids_that_the_model_lacks_decode_to_null(spark, model):
     sequences = [None, [272, None], [32_000], [-1], [], [272]]
     rows = spark.createDataFrame(enumerate(sequences), "doc_id long, ids array<int>")

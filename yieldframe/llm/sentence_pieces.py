@@ -4,6 +4,9 @@ The symbols of all distinct words of a chunk lie in one flat array. In each roun
 pair of least rank by a segmented minimum, all words merge their leftmost such pair at once, and the array
 is compacted; a word leaves when it has no pair left. That is the order in which the ``sentencepiece``
 library merges, so the ids are the same. The library itself only serves to read the model file.
+
+No merge can join two characters that no piece has side by side, so words are first cut there. That changes
+no id, and turns text without spaces, such as Chinese, into short words too.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 import codecs
 import sys
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +28,8 @@ from yieldframe.llm.frames import chunked_udf, valid_text, with_fields
 from yieldframe.llm.text import code_points
 
 SPACE_MARK = "▁"
-# A word of n symbols may take n rounds over n symbols. Longer words than this take the same merges from a heap.
+# A stretch of n symbols that cannot be cut, such as one letter repeated, may take n rounds over n symbols.
+# Longer ones than this take the same merges from a heap.
 MAX_ROUND_SYMBOLS = 256
 _NO_PAIR = np.iinfo(np.int64).max
 _ID_BITS = 0xFFFFFFFF
@@ -73,6 +78,8 @@ class PieceModel:
         )
         pairs, self._merges = np.array(merges, np.int64).reshape(-1, 2).T.copy()
         self._pairs = Lookup(pairs)
+        inside = {pair for piece in ordinary for pair in pairwise(piece) if ordinary.keys() >= set(pair)}
+        self._joinable = Lookup(np.array(sorted(ordinary[a] << 32 | ordinary[b] for a, b in inside), np.int64))
 
         spans_words = any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in ordinary)
         if spans_words or self.encode(pa.array([_PROBE]), framed=False)[0].as_py() != reader.encode(_PROBE):
@@ -129,12 +136,17 @@ class PieceModel:
         """The ids of each word, from its code points."""
         symbol_of = np.arange(self.size, self.size + sys.maxunicode + 1, dtype=np.int32)
         symbol_of[self._letters[0]] = self._letters[1]
-        symbols, offsets, short = symbol_of[points].astype(np.int64), offsets_of(lengths), lengths <= MAX_ROUND_SYMBOLS
-        in_short = np.repeat(short, lengths)
-        symbols[in_short] = self._merge_in_rounds(symbols[in_short], lengths[short])
+        symbols, offsets = symbol_of[points].astype(np.int64), offsets_of(lengths)
+        cuts = np.append(~self._joinable.find(np.roll(symbols, 1) << 32 | symbols)[1], True)
+        cuts[offsets] = True
+        bounds = np.flatnonzero(cuts)
+        sizes = np.diff(bounds)
+        short = sizes <= MAX_ROUND_SYMBOLS
+        in_short = np.repeat(short, sizes)
+        symbols[in_short] = self._merge_in_rounds(symbols[in_short], sizes[short])
         if not short.all():
             merges = dict(zip(self._pairs.keys.tolist(), self._merges.tolist()))
-            for start, end in zip(offsets[:-1][~short], offsets[1:][~short]):
+            for start, end in zip(bounds[:-1][~short], bounds[1:][~short]):
                 symbols[start:end] = self._merge_from_heap(symbols[start:end], merges)
 
         unknown, n_ids = symbols >= self.size, (symbols >= 0).astype(np.int64)
@@ -205,7 +217,8 @@ def with_round_trip(docs: DataFrame, model: PieceModel, packed: bool = False) ->
 
     With ``packed``, the ids are one binary value of little-endian unsigned 32-bit integers, as training
     loaders read them. A null ``text`` is empty. Each row gets its own result, whatever its other columns
-    hold; columns with these three names are replaced.
+    hold and however often it repeats; columns with these three names are replaced. A text of any length is encoded
+    whole, equally ranked pairs merge from the left, and an empty table gives an empty one.
     """
 
     def round_trip(texts: pa.Array) -> pa.Array:
