@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from tests.support.tables import rows_of
 from yieldframe.llm import queries
 from yieldframe.llm.main_text import main_text
+from yieldframe.llm.text import STOP_WORDS
 
 FIRST = "The harvest was late in the valley this year, and farmers say that it is the rain of June" + " and July" * 9
 SECOND = FIRST.replace("late", "small")
@@ -98,8 +99,9 @@ def test_a_page_of_nothing_but_furniture_has_no_text(page):
         "<div>{story}</div><div><h3>Comments</h3><h4>A reader</h4><p>{other}</div>",
         "<main>{story}<h2>12 Kommentare</h2><p>{other}</main>",
         "<article>{story}<h2>Comments (2)</h2><p>{other}<h2>Leave a Reply</h2><p>{other}</article>",
+        "<article>{story}<h2>Comments</h2><p>{other}<p>Nice!</article>",
     ],
-    ids=["nested", "teaser", "bare heading", "counted", "two sections"],
+    ids=["nested", "teaser", "bare heading", "counted", "two sections", "last section"],
 )
 def test_comments_and_teasers_go_without_any_class_name(page):
     assert main_text(page.format(story=f"<h1>Rain</h1><p>{FIRST}</p>", other=SECOND)) == f"Rain\n\n{FIRST}"
@@ -109,7 +111,7 @@ def test_comments_and_teasers_go_without_any_class_name(page):
     ("inside", "blocks"),
     [
         (f"<article><p>{FIRST}</article><article><p>{SECOND}</article>", [FIRST, SECOND]),
-        (f"<p>{FIRST}<h2>Comments</h2><p>{SECOND}", [FIRST, "Comments", SECOND]),
+        (f"<p>{FIRST}<h2>Comments</h2><p>{SECOND}<h2>Loops</h2>", [FIRST, "Comments", SECOND, "Loops"]),
         (f"<p>{FIRST}<h2>3 replies</h2><p>{MIDDLING}<h2>Outlook</h2><p>{SECOND}", [FIRST, "Outlook", SECOND]),
         (f"<h4>3 comments</h4><p>{FIRST}", ["3 comments", FIRST]),
     ],
@@ -153,6 +155,31 @@ def test_the_whole_article_is_kept(page, blocks):
     assert main_text(page).split("\n\n") == ["Rain", *blocks]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<div class="elementor-widget-container">{}{}{}</div>',
+        '<div class="elementor-widget-container">{}</div>' * 3,
+        f"<nav>{MENU}<div>{{}}{{}}{{}}</div>",
+        f"<nav>{MENU}<article>{{}}{{}}{{}}</article>",
+        '{}<div>{}</div><div class="entry">{}</div>',
+        *(
+            f'<{tag}>{{}}{{}}<section id="{name}">{{}}</section><div class="share">Tell a friend</div></{tag}>'
+            for tag in ("article", "main")
+            for name in ("discussion", "related-work", "binary-search", "social-history", "cookies")
+        ),
+    ],
+)
+def test_prose_outweighs_a_name_or_an_unclosed_tag(page):
+    page = page.format("<h1>Rain</h1>", f"<p>{FIRST}</p>", f"<h2>Cookies</h2><p>{SECOND}<p>So.</p>")
+    assert main_text(MENU + page).split("\n\n") == ["Rain", FIRST, "Cookies", SECOND, "So."]
+
+
+@pytest.mark.parametrize("advert", [f"<div>{KEYWORDS}</div>", "<p>Cheap tractors, 50% off, buy now!</p>"])
+def test_an_unnamed_advert_without_stop_words_goes_from_an_article(advert):
+    assert main_text(f"<article><p>{FIRST}</p>{advert}<p>So.</p></article>") == f"{FIRST}\n\nSo."
+
+
 @pytest.mark.parametrize(
     "sentence", ["河水在夜里上涨了，农民把牲畜转移到山上。", "Река поднялась ночью, и скот угнали на холмы.", "Joki nousi yöllä."]
 )
@@ -184,11 +211,53 @@ def test_any_soup_gives_trimmed_blocks(parts):
     assert all(block == " ".join(block.split()) for block in main_text("<article>" + "".join(parts)).split("\n\n"))
 
 
-def test_the_query_gives_the_article_of_every_sample_page(sample):
-    def article(page):
-        blocks = re.split("</?p>|</?h1>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", " ", b)).split()) for b in blocks)))
+def texts_between(tags, markup):
+    texts = (html.unescape(re.sub("<.*?>", " ", block)) for block in re.split(tags, markup))
+    return [" ".join(text.split()) for text in texts if text.strip()]
+
+
+def article(page):
+    return "\n\n".join(texts_between("</?p>|</?h1>", re.search("<article>(.*)</article>", page, re.DOTALL)[1]))
 
+
+def plain_passes(blocks):
+    """Both passes for pairs of text and link density, each block being in a container of its own."""
+
+    def label(text, links):
+        words = re.findall(r"\w+", text.lower())
+        stops = sum(word in STOP_WORDS for word in words) / max(len(words), 1)
+        if links > 0.25 or "©" in text:
+            return "bad"
+        if len(text) < 70:
+            return "short"
+        return "bad" if stops < 0.1 else "good" if stops >= 0.15 and len(text) >= 140 else "near"
+
+    def supported(outwards):
+        return next((other != "bad" for other in outwards if other != "short"), False)
+
+    labels = [label(*block) for block in blocks]
+    sides = [supported(labels[:i][::-1]) + supported(labels[i + 1 :]) for i in range(len(labels))]
+    needed = {"good": 0, "near": 1, "short": 2, "bad": 3}
+    return [text for (text, _), own, n in zip(blocks, labels, sides) if n >= needed[own]]
+
+
+def test_sample_pages_without_any_structure_give_what_the_plain_passes_give(sample):
+    for page in pq.read_table(f"{sample.folder}/pages.parquet")["html"].to_pylist():
+        menu, rest = page.partition("<body>")[2].split("</nav>")
+        blocks = [(text, 1) for text in texts_between("<li>", menu)] + [(FIRST, 0)]
+        blocks += [(text, 0) for text in texts_between("</?(?:p|h1|div|footer)>", rest)]
+        flat = "".join(f"<div><p>{'<a href=x>' * linked}{html.escape(text)}</div>" for text, linked in blocks)
+        assert main_text(flat).split("\n\n") == plain_passes(blocks)
+
+
+def test_sample_articles_are_kept_without_their_semantic_tags_and_classes(sample):
+    pages = pq.read_table(f"{sample.folder}/pages.parquet")["html"].to_pylist()
+    unmarked = [main_text(re.sub('(?<=[</])(?:nav|article|footer|div class="ad")>', "div>", page)) for page in pages]
+    assert all(unmarked)
+    assert sum(text == article(page) for text, page in zip(unmarked, pages)) > 0.95 * len(pages)
+
+
+def test_the_query_gives_the_article_of_every_sample_page(sample):
     pages = pq.read_table(f"{sample.folder}/pages.parquet").sort_by("page_id").to_pylist()
     expected = [(page["page_id"], page["url"], text := article(page["html"]), len(text)) for page in pages]
     assert rows_of(queries.page_main_text(sample.spark, sample.folder)) == expected

@@ -42,6 +42,8 @@ class Element:
     silent: bool = False
     in_link: bool = False
     in_code: bool = False
+    # Whether its own end tag ended it.
+    closed: bool = False
 
 
 @dataclass(eq=False)
@@ -128,6 +130,7 @@ class _BlockParser(HTMLParser):
             if holds_blocks:
                 self.end_block()
             if tag in _BLOCK_TAGS or tag in _SILENT_TAGS or tag == "a" or not holds_blocks:
+                self._stack[depth].closed = True
                 self._close_from(depth)
 
     def handle_data(self, data: str) -> None:

@@ -2,15 +2,13 @@
 
 The first pass judges each block alone, by its length, link density and stop-word density, and decides
 only the clear cases. The second lets the ambiguous blocks, mostly short ones, inherit from their nearest
-decided neighbours. Markup narrows what the passes see: what a page marks as furniture is left out, and
-where it marks its article, or has most of its text in one box with the headline, so is everything else.
+decided neighbours. Every visible block goes through both. Where the markup places it, as ``page_marks``
+reads that, moves the limits of the first pass: less is asked of a block in the article than of one beside it.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -18,39 +16,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldframe.llm.frames import chunked_udf, valid_text
-from yieldframe.llm.html_blocks import HEADINGS, Block, Element, parse_blocks
+from yieldframe.llm.html_blocks import HEADINGS, Block, parse_blocks
+from yieldframe.llm.page_marks import ARTICLE, BESIDE, FURNITURE, UNMARKED, block_settings
 from yieldframe.llm.text import STOP_WORDS
 
-GOOD, BAD, NEAR_GOOD, SHORT = "good", "bad", "near good", "short"
+# Decided blocks. An inset, such as an advert, goes like a bad block, but the text may run on past it.
+GOOD, BAD, INSET = "good", "bad", "inset"
+# Ambiguous blocks. A stray one reads well but lies beside the article.
+NEAR_GOOD, SHORT, STRAY = "near good", "short", "stray"
 
-_FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
-# Words in a class, id or role that mark menus, notices, adverts, comments and the like; and the article.
-_FURNITURE_WORDS = frozenset(
-    """
-    ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
-    commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion
-    disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter notice pager pagination
-    popup promo recommended related replies reply respond search share sharing side sidebar signup social
-    sponsor sponsored subscribe toolbar widget
-    """.split()
-)
-_ARTICLE_WORDS = frozenset("article entry post story".split())
-_MAIN_WORDS = frozenset("content main".split())
-# Marks that a page's outer wrapper may bear too, as in "content-sidebar-wrap"; and words for such a wrapper.
-_LAYOUT_MARKS = frozenset("footer form header menu nav navbar side sidebar".split())
-_WRAPPER_WORDS = frozenset("container layout page wrap wrapper".split())
-# Headings over readers' comments, in English, German, French and Spanish.
-_COMMENTS_HEADING = re.compile(
-    r"(?P<before>[0-9]+ |leave an? )?(?:comments?|repl(?:y|ies)|kommentare?|commentaires?|comentarios?)"
-    r"(?P<after> \([0-9]+\))?:?",
-    re.IGNORECASE,
+# Calls to buy, and the labels of adverts in English, German, French and Spanish.
+_SALES_TALK = re.compile(
+    r"\b(?:(?:buy|order|shop|subscribe) (?:now|today)|free shipping|[0-9]{1,2} ?% off"
+    r"|advertisement|sponsored|anzeige|werbung|publicité|publicidad)\b"
 )
-# The link under a reader's comment, in the same languages.
-_REPLY_LINKS = frozenset("reply antworten répondre responder".split())
 _SENTENCE_END = re.compile(r"[.!?…。！？؟।][\"'”’»」)]?$")
-# A class such as "has-sidebar", "tag-cookies" or "comments-open" tells of surroundings, topic or state only.
-_DESCRIPTIVE_CLASS = re.compile(r"\b(?:category|has|no|tag|with)-|-(?:closed|disabled|enabled|open)$")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _TEXT_WORD = re.compile(r"\w+")
 
 
@@ -67,159 +47,8 @@ class BlockRules:
     stop_words: frozenset[str] = STOP_WORDS
 
 
-def _name_words(element: Element) -> set[str]:
-    if not element.attributes or element.in_code or element.tag in ("html", "body") or element.tag in HEADINGS:
-        return set()
-    names = " ".join(element.attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    telling = (name for name in names.split() if not _DESCRIPTIVE_CLASS.search(name))
-    return {word.lower() for name in telling for word in _NAME_WORD.findall(name)}
-
-
-def _plain_lengths(elements: list[Element], blocks: list[Block]) -> Counter:
-    """How much unlinked text each element holds."""
-    lengths = Counter()
-    for block in blocks:
-        lengths[block.holder] += block.plain_length
-    for element in reversed(elements[1:]):
-        lengths[element.parent] += lengths[element]
-    return lengths
-
-
-def _holding(elements: list[Element], *tags: str) -> set[Element]:
-    """The elements that have one of the tags, or hold one that has."""
-    holders = set()
-    for element in reversed(elements):
-        if element.tag in tags or element in holders:
-            holders.update((element, element.parent))
-    return holders
-
-
-def _lineage(element: Element | None) -> Iterator[Element]:
-    """The element and those that it lies in, from the inside out."""
-    while element:
-        yield element
-        element = element.parent
-
-
-def _within(elements: list[Element], is_root: Callable[[Element], object]) -> set[Element]:
-    """The elements that pass a test, or lie in one that does."""
-    inside = set()
-    for element in elements:
-        if element.parent in inside or is_root(element):
-            inside.add(element)
-    return inside
-
-
-def _without_furniture(elements: list[Element], blocks: list[Block], rules: BlockRules) -> list[Block]:
-    """Leave out marked furniture. A form or class name does not count where it wraps the page's body of text.
-
-    That is where it holds the headline and half of the text; or, being a form or named as a wrapper, nine
-    tenths of a text that is not short.
-    """
-    lengths, titled = _plain_lengths(elements, blocks), _holding(elements, "h1", "main")
-    half, nearly_all = lengths[elements[0]] / 2, max(0.9 * lengths[elements[0]], 2 * rules.long_length)
-    furniture, headers, in_article = set(), set(), set()
-    for element in elements:
-        words = _name_words(element)
-        marks = words & _FURNITURE_WORDS | {element.tag} & {"form"}
-        is_wrapper = marks <= _LAYOUT_MARKS and (element.tag == "form" or bool(words & _WRAPPER_WORDS))
-        if (element in titled and lengths[element] > half) or (is_wrapper and lengths[element] >= nearly_all):
-            marks = set()
-        marks |= {element.tag} & _FURNITURE_TAGS
-        if element.parent in in_article or element.tag in ("article", "main") or words & _ARTICLE_WORDS:
-            in_article.add(element)
-        if element.parent in furniture or marks - {"header"} or (marks and element not in in_article):
-            furniture.add(element)
-        elif element.parent in headers or marks:
-            headers.add(element)
-    # Of an article's own header, the headline stays.
-    kept = (block for block in blocks if block.holder not in furniture)
-    return [block for block in kept if block.holder not in headers or block.box.tag in HEADINGS]
-
-
-def _without_side_articles(elements: list[Element], blocks: list[Block], rules: BlockRules) -> list[Block]:
-    """Where an article has the headline and a body of its own, those in and beside it are comments or teasers."""
-    titled, nearest = _holding(elements, "h1"), {None: None}
-    for element in elements:
-        nearest[element] = element if element.tag == "article" else nearest[element.parent]
-    kept = [block for block in blocks if not nearest[block.holder] or nearest[block.holder] in titled]
-    body = sum(len(block.text) for block in kept if nearest[block.holder] and block.box.tag not in HEADINGS)
-    return kept if body >= rules.long_length else blocks
-
-
-def _without_replies(elements: list[Element], blocks: list[Block], rules: BlockRules) -> list[Block]:
-    """Leave out the boxes of text that offer a "Reply" link, unless they hold the headline or the first prose."""
-    links = [block for block in blocks if block.link_density == 1 and block.text.lower() in _REPLY_LINKS]
-    opening = next((block for block in blocks if block.plain_length >= rules.short_length), None)
-    if not links or not opening:
-        return blocks
-    lengths, nearest = _plain_lengths(elements, blocks), {None: None}
-    for element in elements:
-        nearest[element] = element if lengths[element] >= rules.short_length else nearest[element.parent]
-    boxes = {nearest[link.holder] for link in links}.difference(_holding(elements, "h1"), _lineage(opening.holder))
-    comments = _within(elements, boxes.__contains__)
-    return [block for block in blocks if block.holder not in comments]
-
-
-def _without_comment_sections(blocks: list[Block], in_article: bool, rules: BlockRules) -> list[Block]:
-    """Leave out what lies under a heading such as "3 comments", as far as the next heading of its rank or above.
-
-    Before any text, such a heading is only a counter. Within a marked article the bare word is not enough,
-    as it may head a part of the text.
-    """
-    kept, rank, after_text = [], None, False
-    for block in blocks:
-        if block.box.tag not in HEADINGS:
-            after_text |= len(block.text) >= rules.short_length
-        elif after_text and (rank is None or block.box.tag <= rank):
-            match = block.box.tag != "h1" and _COMMENTS_HEADING.fullmatch(block.text)
-            rank = block.box.tag if match and (not in_article or match["before"] or match["after"]) else None
-        if rank is None:
-            kept.append(block)
-    return kept
-
-
-def _marked_article(elements: list[Element], blocks: list[Block]) -> list[Block]:
-    """The blocks under the most specific mark of content that holds the headline or a third of the text.
-
-    A headline just before the mark belongs to them, unless it is a link, as the name of a site is.
-    """
-    for tag, words in (("article", set()), (None, _ARTICLE_WORDS), ("main", _MAIN_WORDS)):
-        inside = _within(elements, lambda element: element.tag == tag or words & _name_words(element))
-        marked = [block for block in blocks if block.holder in inside]
-        titled = any(block.box.tag == "h1" for block in marked)
-        large = 3 * sum(len(block.text) for block in marked) > sum(len(block.text) for block in blocks)
-        if large or (titled and tag == "article"):
-            headlines = [block for block in blocks[: blocks.index(marked[0])] if block.box.tag == "h1"]
-            return marked if titled else [block for block in headlines[-1:] if block.plain_length] + marked
-    return []
-
-
-def _headlined_box(elements: list[Element], blocks: list[Block]) -> list[Block]:
-    """The blocks of the smallest box with the headline, half of the text, and two thirds of the text after it.
-
-    A box that has a sibling of the same tag and class may be just one part of the article, and does not count.
-    """
-    place = next((i for i, block in enumerate(blocks) if block.box.tag == "h1" and block.plain_length), None)
-    if place is None:
-        return []
-    lengths = _plain_lengths(elements, [block for block in blocks if block.box.tag not in HEADINGS])
-    following = sum(block.plain_length for block in blocks[place:] if block.box.tag not in HEADINGS)
-    needed = max(lengths[elements[0]] / 2, 2 * following / 3)
-
-    def kind(element: Element) -> tuple:
-        return element.parent, element.tag, element.attributes.get("class")
-
-    n_alike = Counter(kind(element) for element in elements if lengths[element])
-    for box in _lineage(blocks[place].box):
-        if lengths[box] > needed and n_alike[kind(box)] == 1 and box.tag not in ("html", "body"):
-            inside = _within(elements, lambda element: element is box)
-            return [block for block in blocks if block.holder in inside]
-    return []
-
-
-def classify(block: Block, in_article: bool, rules: BlockRules, foreign: bool = False) -> str:
-    """The first pass. Within a marked article, a lack of stop words makes a block ambiguous rather than bad.
+def _by_text(block: Block, in_article: bool, rules: BlockRules, foreign: bool) -> str:
+    """Within the article, a lack of stop words makes a block ambiguous rather than bad, unless it is an advert.
 
     So do many links there, in the headline or in a sentence that goes on outside them.
     On a ``foreign`` page, whose stop words are not known, a block shows that it is prose by ending a sentence.
@@ -229,28 +58,44 @@ def classify(block: Block, in_article: bool, rules: BlockRules, foreign: bool =
         return SHORT if in_article and (block.box.tag == "h1" or is_sentence) else BAD
     if "©" in block.text and not in_article:
         return BAD
-    if len(block.text) < rules.short_length:
-        return SHORT
-    if foreign and _SENTENCE_END.search(block.text[-2:]):
-        return GOOD if len(block.text) >= rules.long_length else NEAR_GOOD
-    words = _TEXT_WORD.findall(block.text.lower())
+    lowered, is_short = block.text.lower(), len(block.text) < rules.short_length
+    words = _TEXT_WORD.findall(lowered)
     stop_density = sum(map(rules.stop_words.__contains__, words)) / max(len(words), 1)
+    if foreign and not is_short and _SENTENCE_END.search(block.text[-2:]):
+        return GOOD if len(block.text) >= rules.long_length else NEAR_GOOD
+    if in_article and not stop_density and not block.holder.in_code and block.box.tag not in HEADINGS:
+        is_banner = block.box.tag == "div" and not is_short and not foreign
+        if is_banner or (len(block.text) < 2 * rules.long_length and _SALES_TALK.search(lowered)):
+            return INSET
+    if is_short:
+        return SHORT
     if stop_density >= rules.high_stop_density and len(block.text) >= rules.long_length:
         return GOOD
     return NEAR_GOOD if stop_density >= rules.low_stop_density or in_article else BAD
 
 
+def classify(block: Block, setting: str, rules: BlockRules, foreign: bool = False) -> str:
+    """The first pass: a block's label, from its own text and its ``setting`` alone."""
+    if setting == FURNITURE:
+        return INSET
+    label = _by_text(block, setting == ARTICLE, rules, foreign)
+    if setting == BESIDE:
+        return STRAY if label in (GOOD, NEAR_GOOD) else INSET
+    return GOOD if block.box.tag == "h1" and not block.link_density else label
+
+
 def _support(blocks: list[Block], labels: list[str], in_article: bool) -> list[int]:
     """What each block gets from those before it, as far as the nearest decided one.
 
-    That is 2 from a good block in the same container or from the edge of a marked article, 1 from any
-    other good block or a near-good one on the way, and otherwise 0.
+    That is 2 from a good block in the same container or from the edge of the article, 1 from any other good
+    block or a near-good one on the way, and otherwise 0. A stray block gets 1 from a part of the article.
     """
-    support, strength, container = [], 2 * in_article, None
+    support, strength, container, at_edge = [], 2 * in_article, None, True
     for block, label in zip(blocks, labels):
-        support.append(strength + (container is not None and container is block.box.parent))
+        shares_container = container is not None and container is block.box.parent
+        support.append(int(strength and not at_edge) if label == STRAY else strength + shares_container)
         if label == GOOD or (label == NEAR_GOOD and in_article):
-            strength, container = (2, None) if in_article else (1, block.box.parent)
+            strength, container, at_edge = (2, None, False) if in_article else (1, block.box.parent, False)
         elif label == BAD:
             strength, container = 0, None
         elif label == NEAR_GOOD:
@@ -259,16 +104,16 @@ def _support(blocks: list[Block], labels: list[str], in_article: bool) -> list[i
 
 
 def inherit(blocks: list[Block], labels: list[str], in_article: bool) -> list[bool]:
-    """The second pass: whether each block is kept.
+    """The second pass: whether each block is kept. ``in_article`` says that the page shows where its article is.
 
-    A near-good block needs support from one side, unless it lies in a marked article. A short one needs
-    it from both, or strongly from one; a heading needs it only from the text that follows.
+    A near-good block needs support from one side, unless it lies in that article. A short or stray one needs
+    it from both, or strongly from one; a short heading needs it only from the text that follows.
     """
     before = _support(blocks, labels, in_article)
     after = _support(blocks[::-1], labels[::-1], in_article)[::-1]
-    needed = {GOOD: 0, NEAR_GOOD: 0 if in_article else 1, SHORT: 2}
+    needed = {GOOD: 0, NEAR_GOOD: 0 if in_article else 1, SHORT: 2, STRAY: 2}
     return [
-        label != BAD and earlier + later * (1 + (block.box.tag in HEADINGS)) >= needed[label]
+        label in needed and earlier + later * (1 + (label == SHORT and block.box.tag in HEADINGS)) >= needed[label]
         for block, label, earlier, later in zip(blocks, labels, before, after)
     ]
 
@@ -276,17 +121,14 @@ def inherit(blocks: list[Block], labels: list[str], in_article: bool) -> list[bo
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The kept blocks of one page, in page order, joined by blank lines."""
     elements, blocks = parse_blocks(html)
-    for narrow in (_without_furniture, _without_side_articles, _without_replies):
-        blocks = narrow(elements, blocks, rules)
-    marked = _marked_article(elements, blocks)
-    article = marked or _headlined_box(elements, blocks)
-    # A box without a mark is trusted like a marked one only if no block is long enough to be decided alone.
-    in_article = bool(marked) or 0 < max((len(block.text) for block in article), default=0) < rules.long_length
-    blocks = _without_comment_sections(article or blocks, in_article, rules)
-    labels = [classify(block, in_article, rules) for block in blocks]
-    if GOOD not in labels and NEAR_GOOD not in labels:
-        labels = [classify(block, in_article, rules, foreign=True) for block in blocks]
-    kept = inherit(blocks, labels, in_article)
+
+    def is_prose(block: Block, foreign: bool = True) -> bool:
+        return _by_text(block, False, rules, foreign) in (GOOD, NEAR_GOOD)
+
+    settings = block_settings(elements, blocks, is_prose, rules.short_length, rules.long_length)
+    placed = list(zip(blocks, settings))
+    foreign = not any(setting in (ARTICLE, UNMARKED) and is_prose(block, False) for block, setting in placed)
+    kept = inherit(blocks, [classify(block, setting, rules, foreign) for block, setting in placed], ARTICLE in settings)
     return "\n\n".join(block.text for block, keep in zip(blocks, kept) if keep)
 
 
@@ -295,7 +137,8 @@ def with_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFr
 
     The text is empty if the page is null, empty or all furniture. Broken and cut-off markup is read as far
     as it goes. Each row gets its own result, whatever its other columns hold and however often it
-    repeats; columns with these two names are replaced.
+    repeats; columns with these two names are replaced. A page of any length is read whole, and an empty table
+    gives an empty one.
     """
 
     def extract(htmls: pa.Array) -> pa.Array:
