@@ -1,7 +1,8 @@
 """Licence scans against comparing every passage with every template."""
 
 import re
-from itertools import groupby
+from itertools import compress, groupby, pairwise
+from pathlib import Path
 
 import pytest
 
@@ -13,9 +14,22 @@ from yieldframe.llm.licenses import with_licenses
 BREAKS = (r"\n\n", r"[.!?]\s", r"\n", r"[.!?]\s|\n")
 
 
+def pairs(text):
+    text = re.sub(r" v\.? ?(?=\d)", " version ", text.lower().replace("https:", "http:"))
+    text = re.sub(r"(spdx-license-identifier: [\w.-]*\w)", r"\1 spdx", text)
+    return list(pairwise(re.findall(r"[^\W_]*[0-9]\.[0-9]+|[^\W_]+", text)))
+
+
 def bigrams(text):
-    words = re.findall(r"[^\W_]+", re.sub(r" v\.? ?(?=\d)", " version ", text.lower().replace("https:", "http:")))
-    return set(zip(words, words[1:]))
+    return set(pairs(text))
+
+
+def windows(text, templates):
+    own = pairs(text)
+    for _, wording, required in templates:
+        for place in (place for place, pair in enumerate(own) if [pair] == required[-1:]):
+            start = place - wording.index(required[-1])
+            yield set(own[max(start, 0) : start + len(wording)])
 
 
 def runs_of_wording(text, known):
@@ -27,31 +41,46 @@ def runs_of_wording(text, known):
 def test_pruning_loses_no_match(spark, threshold):
     texts = [
         f"{prose(seed, 30)}\n{edited(wording, seed % 3, seed)} {prose(seed, seed % 4)}\n\n{prose(seed, 5)}"
-        for seed, (_, wording) in enumerate(TEMPLATES)
+        for seed, (_, wording, *_) in enumerate(TEMPLATES)
     ]
-    templates, expected = [(name, bigrams(wording)) for name, wording in TEMPLATES], []
-    known = set().union(*(wording for _, wording in templates))
+    templates = [(name, pairs(wording), sum(map(pairs, phrases), [])) for name, wording, *phrases in TEMPLATES]
+    sets, expected = [(name, set(wording), set(required)) for name, wording, required in templates], []
+    known = set().union(*(wording for _, wording, _ in sets))
     for text in texts:
         passages = {text, *runs_of_wording(text, known), *(part for cut in BREAKS for part in re.split(cut, text))}
+        whole, bound = bigrams(text), threshold / (2 - threshold) - 1e-9
+        held = (needs <= whole and len(own & whole) >= bound * len(own) for _, own, needs in sets)
         best = [
-            min((-2 * len(own & other) / (len(own) + len(other)), -len(own & other), name) for name, other in templates)
-            for own in map(bigrams, passages)
+            min(
+                (-2 * len(own & other) / (len(own) + len(other)), -len(own & other), name)
+                for name, other, required in sets
+                if required <= own
+            )
+            for own in (*map(bigrams, passages), *windows(text, compress(templates, held)))
         ]
         findings = {}
         for shared, dice, name in sorted((shared, dice, name) for dice, shared, name in best if -dice >= threshold):
             findings.setdefault(name, (name, -dice, -shared))
-        expected.append(list(findings.values()))
+        granted = [finding for name, finding in findings.items() if name != "all-rights-reserved"]
+        expected.append(granted or list(findings.values()))
     assert 0 < sum(map(bool, expected)) < len(texts)
     assert column(with_licenses(documents(spark, texts), threshold=threshold), "licenses") == expected
 
 
 def test_notices_in_their_usual_settings(spark):
     cases = {
-        "Copyright Example Ltd. All rights reserved.\n" + MIT.replace("\n", "\n * "): ["MIT", "all-rights-reserved"],
+        "Copyright Example Ltd. All rights reserved.\n" + MIT.replace("\n", "\n * "): ["MIT"],
+        "Copyright Example Ltd. All rights reserved.": ["all-rights-reserved"],
+        "The code in this repository is licensed under the MIT License.": ["MIT"],
+        "This work is licensed under CC BY-NC-SA 2.0": ["CC-BY-NC-SA-2.0"],
+        "This work is licensed under CC BY-NC-SA 2.5": [],
+        "SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
+        "// SPDX-License-Identifier: (GPL-2.0-or-later WITH Linux-syscall-note) AND ISC": ["GPL-2.0", "ISC"],
+        "SPDX-License-Identifier: MIT-0": [],
         f"{prose(1)}. RELEASED under the MIT Licence! {prose(2)}": ["MIT"],
         "Licensed under the GNU General Public License v2": ["GPL-2.0"],
         "Licensed under CC BY 4.0.\nLicensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0", "CC-BY-4.0"],
-        "Licensed under the GNU General Public License, version": ["GPL-2.0"],
+        "Licensed under the GNU General Public License, version": [],
         "She studied at MIT and lost her driving license under the bridge.": [],
         **dict.fromkeys(ODD_TEXTS, []),
     }
@@ -65,16 +94,27 @@ def test_a_whole_licence_is_found_inside_a_longer_file(spark):
         spaced = re.sub(r"\n(?=\d\. )", "\n\n", wording)
         return gap.join([prose(1), spaced.replace("\n", f"\n{margin}"), prose(2, 2000)])
 
-    longest = dict(sorted(TEMPLATES, key=lambda template: len(template[1])))
+    longest = {name: wording for name, wording, *_ in sorted(TEMPLATES, key=lambda template: len(template[1]))}
     names = ["BSD-2-Clause", "BSD-3-Clause", "MIT", "Apache-2.0", "GPL-3.0"]
     layouts = [("", "\n\n"), (" * ", "\n"), ("# ", "")]
     scanned = with_licenses(documents(spark, [in_file(longest[name], *layout) for name in names for layout in layouts]))
     assert column(scanned, "licenses") == [[(name, 1, len(bigrams(longest[name])))] for name in names for _ in layouts]
 
 
+def test_the_systems_whole_licence_texts_get_their_own_licence_and_no_other(spark):
+    folder = Path("/usr/share/common-licenses")
+    names = "Apache-2.0 CC0-1.0 GFDL-1.2 GFDL-1.3 GPL-1 GPL-2 GPL-3 LGPL-2 LGPL-2.1 LGPL-3 MPL-1.1 MPL-2.0".split()
+    if not all((folder / name).exists() for name in names):
+        pytest.skip(f"{folder} lacks some of the licences")
+    scanned = with_licenses(documents(spark, [(folder / name).read_text() for name in names]))
+    found = [[finding.license for finding in own] for own in column(scanned, "licenses")]
+    assert found == [[name if "." in name else f"{name}.0"] for name in names]
+
+
 def test_own_templates_and_a_coefficient_at_the_threshold(spark):
     docs = documents(spark, ["a b c", "a b"])
     assert column(with_licenses(docs, [("house's own", "A, b; c d"), ("blank", "")]), "dice") == [0.8, None]
+    assert column(with_licenses(docs, [("second", "a b c"), ("first", "a b c")]), "license") == ["first", None]
     assert column(with_licenses(docs, []), "dice") == [None, None]
 
 

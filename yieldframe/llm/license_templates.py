@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 # A one-line notice is a lead-in followed by a name.
-_LEAD_INS = ("licensed under", "released under", "distributed under", "this work is licensed under")
+_LEAD_INS = ("licensed under", "released under", "distributed under", "available under")
 _CREATIVE_COMMONS = {
     "BY": "Attribution",
     "BY-SA": "Attribution-ShareAlike",
@@ -18,16 +18,18 @@ _NAMES = {
     "BSD-2-Clause": ("the BSD 2-Clause License",),
     "BSD-3-Clause": ("the BSD 3-Clause License",),
     "CC0-1.0": ("CC0 1.0 Universal",),
-    "GPL-2.0": ("the GNU General Public License, version 2",),
-    "GPL-3.0": ("the GNU General Public License, version 3",),
+    "GPL-2.0": ("the GNU General Public License, version 2", "the GNU General Public License, version 2.0"),
+    "GPL-3.0": ("the GNU General Public License, version 3", "the GNU General Public License, version 3.0"),
     "ISC": ("the ISC License",),
     "LGPL-2.1": ("the GNU Lesser General Public License, version 2.1",),
     "LGPL-3.0": ("the GNU Lesser General Public License, version 3",),
     "MIT": ("the MIT License",),
+    "MPL-1.1": ("the Mozilla Public License, version 1.1",),
     "MPL-2.0": ("the Mozilla Public License, version 2.0",),
     **{
-        f"CC-{code}-4.0": (f"CC {code} 4.0", f"a Creative Commons {terms} 4.0 International License")
+        f"CC-{code}-{version}": (f"CC {code} {version}", f"a Creative Commons {terms} {version}")
         for code, terms in _CREATIVE_COMMONS.items()
+        for version in ("2.0", "3.0", "4.0")
     },
 }
 
@@ -90,26 +92,59 @@ _MPL_HEADER = """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
 distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
+_GNU_KINDS = {
+    "AGPL-3.0": ("Affero General", "3"),
+    "GPL-1.0": ("General", "1"),
+    "GPL-2.0": ("General", "2"),
+    "GPL-3.0": ("General", "3"),
+    "LGPL-2.0": ("Library General", "2"),
+    "LGPL-2.1": ("Lesser General", "2.1"),
+    "LGPL-3.0": ("Lesser General", "3"),
+}
+RIGHTS_RESERVED = "all-rights-reserved"
+# Whole texts and file headers, each with the phrases that tell it from its other versions.
 _TEXTS = {
-    "AGPL-3.0": _GNU_GRANT.format(kind="Affero General", version="3"),
-    "Apache-2.0": _APACHE_HEADER,
-    "BSD-2-Clause": _BSD_CLAUSES + _BSD_DISCLAIMER,
-    "BSD-3-Clause": _BSD_CLAUSES + _BSD_ENDORSEMENT + _BSD_DISCLAIMER,
-    "GPL-2.0": _GNU_GRANT.format(kind="General", version="2"),
-    "GPL-3.0": _GNU_GRANT.format(kind="General", version="3"),
-    "ISC": _ISC_GRANT,
-    "LGPL-2.1": _GNU_GRANT.format(kind="Lesser General", version="2.1"),
-    "LGPL-3.0": _GNU_GRANT.format(kind="Lesser General", version="3"),
-    "MIT": MIT,
-    "MPL-2.0": _MPL_HEADER,
-    "Unlicense": "This is free and unencumbered software released into the public domain.",
-    "all-rights-reserved": "All rights reserved.",
+    "Apache-2.0": (_APACHE_HEADER, "Apache License, Version 2.0"),
+    "BSD-2-Clause": (_BSD_CLAUSES + _BSD_DISCLAIMER,),
+    "BSD-3-Clause": (_BSD_CLAUSES + _BSD_ENDORSEMENT + _BSD_DISCLAIMER, "endorse or promote"),
+    "ISC": (_ISC_GRANT,),
+    "MIT": (MIT,),
+    "MPL-2.0": (_MPL_HEADER, "Mozilla Public License, version 2.0"),
+    "Unlicense": ("This is free and unencumbered software released into the public domain.",),
+    RIGHTS_RESERVED: ("All rights reserved.",),
+    **{
+        spdx: (_GNU_GRANT.format(kind=kind, version=version), f"GNU {kind} Public License", f"version {version}")
+        for spdx, (kind, version) in _GNU_KINDS.items()
+    },
+}
+# The long licences are known by the titles that their texts open with.
+_TITLES = {
+    "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "CC0-1.0": "Creative Commons Legal Code: CC0 1.0 Universal",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
+    "GPL-1.0": "GNU General Public License Version 1, February 1989",
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "MPL-1.1": "Mozilla Public License Version 1.1: 1. Definitions",
+    "MPL-2.0": "Mozilla Public License Version 2.0: 1. Definitions",
 }
 
-# Pairs of licence and wording. A text's first paragraph is a template too, as it is often quoted alone.
+# A licence, its wording, and the phrases that a match must have. A text's first paragraph is a template too, as
+# it is often quoted alone. A title must be there in full, or any mention of the licence would pass for its text.
 TEMPLATES = (
-    *((spdx, f"{lead_in} {name}") for spdx, names in _NAMES.items() for name in names for lead_in in _LEAD_INS),
-    *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
-    *_TEXTS.items(),
-    *((spdx, text.partition("\n\n")[0]) for spdx, text in _TEXTS.items() if "\n\n" in text),
+    *(
+        (spdx, f"{lead_in} {name}", lead_in, name.removeprefix("the ").removeprefix("a "))
+        for spdx, names in _NAMES.items()
+        for name in names
+        for lead_in in _LEAD_INS
+    ),
+    *((spdx, *[f"SPDX-License-Identifier: {spdx}"] * 2) for spdx in _NAMES | _TITLES),
+    *((spdx, title, title) for spdx, title in _TITLES.items()),
+    *((spdx, *wording) for spdx, wording in _TEXTS.items()),
+    *((spdx, text.partition("\n\n")[0], *phrases) for spdx, (text, *phrases) in _TEXTS.items() if "\n\n" in text),
 )

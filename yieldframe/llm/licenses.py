@@ -4,39 +4,55 @@ Sets A and T have a Dice coefficient of 2 |A ∩ T| / (|A| + |T|). It reaches t
 each of their sizes, is at least t / (2 - t) times the size of the other. That bound prunes twice: a
 document keeps only the templates of which it holds enough bigrams at all, and each of its passages is
 compared only with those of a fitting size.
+
+Two versions of a licence may differ in a single bigram. So a template can name phrases, usually its name and its
+version, that a passage must have whatever its coefficient.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldframe.functions.expressions import one_of
-from yieldframe.llm.frames import unused_name, valid_text
-from yieldframe.llm.license_templates import TEMPLATES
+from yieldframe.llm.frames import let, unused_name, valid_text
+from yieldframe.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
 
 # Spellings that mean the same in a licence.
 _EQUIVALENTS = {"licence": "license", "https:": "http:", "non-commercial": "noncommercial"}
 _VERSION_MARK = r" v\.? ?(?=[0-9])"
+# One identifier of an SPDX line, the first or one that follows OR or AND, without its "-only" or "-or-later".
+_SPDX_TAG = "spdx-license-identifier:"
+_SPDX_TERM = (
+    rf"(?:{_SPDX_TAG}|\G(?!\A)[ )]*(?:with +[\w.-]+[ )]*)?(?:or|and) )[ \t(]*"
+    r"([\w.-]*?\w)(?:-only|-or-later|\+)?(?![\w+]|[.-]\w)"
+)
+# A number such as 2.1 is one word.
+_WORD = r"[\p{L}\p{N}]+(?:\.(?<=[0-9]\.)[0-9]+)?"
 # Where a text is cut into paragraphs, into sentences, and into lines or the sentences on them.
 _PASSAGE_BREAKS = (r"\n[^\p{L}\p{N}\n]*\n", r"[.!?]\s", r"\n", r"[.!?]\s|\n")
 _FINDINGS = "array<struct<license: string, dice: double, n_shared: int>>"
+_CATALOGUE = (
+    "array<struct<license: string, bigrams: array<string>, required: array<string>,"
+    "length: int, anchor: string, lead: int>>"
+)
 _ROUNDING = 1e-9
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with the value computed once however often, and in whatever lambda, the body uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _normalised(text: Column) -> Column:
     text = F.lower(text)
     for variant, usual in _EQUIVALENTS.items():
         text = F.replace(text, F.lit(variant), F.lit(usual))
-    return F.regexp_replace(text, _VERSION_MARK, " version ")
+    return let(F.regexp_replace(text, _VERSION_MARK, " version "), _spell_out_identifiers)
+
+
+def _spell_out_identifiers(text: Column) -> Column:
+    """Give each identifier of an SPDX expression its own tag and an end mark, so that MIT-0 cannot pass for MIT."""
+    spelled = F.regexp_replace(text, _SPDX_TERM, f"{_SPDX_TAG} $1 spdx ")
+    return F.when(text.contains(_SPDX_TAG), spelled).otherwise(text)
 
 
 def _bigrams(normalised: Column) -> Column:
@@ -46,15 +62,28 @@ def _bigrams(normalised: Column) -> Column:
         n_pairs = F.greatest(F.size(words) - 1, F.lit(0))
         return F.transform(F.slice(words, 1, n_pairs), lambda word, place: F.concat_ws(" ", word, words[place + 1]))
 
-    return _let(F.regexp_extract_all(normalised, F.lit(r"[\p{L}\p{N}]+"), 0), pairs)
+    return let(F.regexp_extract_all(normalised, F.lit(_WORD), 0), pairs)
 
 
-def _prepare(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[dict]:
-    """Each template's licence and set of bigrams, made by the very expressions that documents go through."""
+def _prepare(spark: SparkSession, templates: Sequence[Sequence[str]]) -> list[dict]:
+    """Each template's set of bigrams and the ``required`` ones, made by the expressions that documents go through.
+
+    Its wording is ``length`` bigrams long, and has the last required one, the ``anchor``, after ``lead`` others.
+    """
     listed = spark.range(1).select(F.explode(F.from_json(F.lit(json.dumps(templates)), "array<array<string>>")))
-    bigrams = F.array_distinct(_bigrams(_normalised(F.col("col")[1])))
-    rows = listed.select(F.col("col")[0].alias("license"), bigrams.alias("bigrams")).collect()
-    return [row.asDict() for row in rows if row.bigrams]
+    rows, prepared = listed.select(F.transform("col", lambda part: _bigrams(_normalised(part)))).collect(), []
+    for (name, *_), ((_, wording, *phrases),) in zip(templates, rows):
+        required = [bigram for phrase in phrases for bigram in phrase]
+        if not set(required) <= set(wording):
+            raise ValueError(f"A required phrase of {name} is not in its wording")
+        anchored = {"anchor": required[-1], "lead": wording.index(required[-1])} if required else {}
+        figures = {"bigrams": list(dict.fromkeys(wording)), "required": required, "length": len(wording)}
+        prepared += [{"license": name, **figures, **anchored}] if wording else []
+    return prepared
+
+
+def _has_required(bigrams: Column, template: Column) -> Column:
+    return F.forall(template["required"], lambda bigram: F.array_contains(bigrams, bigram))
 
 
 def _best_match(bigrams: Column, templates: Column, threshold: float, bound: float) -> Column:
@@ -62,10 +91,10 @@ def _best_match(bigrams: Column, templates: Column, threshold: float, bound: flo
 
     def fits(template: Column) -> Column:
         sizes = F.size(bigrams), F.size(template["bigrams"])
-        return F.least(*sizes) >= bound * F.greatest(*sizes)
+        return (F.least(*sizes) >= bound * F.greatest(*sizes)) & _has_required(bigrams, template)
 
     def compare(template: Column) -> Column:
-        return _let(
+        return let(
             F.size(F.array_intersect(bigrams, template["bigrams"])),
             lambda n_shared: F.struct(
                 (-2 * n_shared / (F.size(bigrams) + F.size(template["bigrams"]))).alias("minus_dice"),
@@ -86,19 +115,36 @@ def _passages(text: Column, known: Column) -> Column:
 
     def line_or_break(line: Column) -> Column:
         own = F.array_distinct(_bigrams(line))
-        is_wording = _let(own, lambda bigrams: 2 * F.size(F.array_intersect(known, bigrams)) >= F.size(bigrams))
+        is_wording = let(own, lambda bigrams: 2 * F.size(F.array_intersect(known, bigrams)) >= F.size(bigrams))
         return F.when(is_wording, line).otherwise("\n")
 
     def cut(whole: Column) -> Column:
         runs = F.split(F.array_join(F.transform(F.split(whole, "\n"), line_or_break), " "), "\n")
         return F.concat(F.array(whole), runs, *(F.split(whole, pattern) for pattern in _PASSAGE_BREAKS))
 
-    return _let(text, cut)
+    return let(text, cut)
+
+
+def _windows(bigrams: Column, templates: Column) -> Column:
+    """Wherever a text has a template's anchor, the bigrams that the template's wording would cover there.
+
+    That is how a short notice stands out from a longer sentence.
+    """
+
+    def around_anchor(template: Column) -> Column:
+        def window(bigram: Column, place: Column) -> Column:
+            start = place - template["lead"]
+            covered = F.slice(bigrams, F.greatest(start, F.lit(0)) + 1, template["length"] + F.least(start, F.lit(0)))
+            return F.when(bigram == template["anchor"], covered)
+
+        return F.array_compact(F.transform(bigrams, window))
+
+    return F.flatten(F.transform(templates, around_anchor))
 
 
 def _findings(passages: Column, templates: Column, threshold: float, bound: float) -> Column:
-    """The best match of each licence over all passages, the one with the most shared bigrams first."""
-    sets = F.transform(F.array_distinct(passages), lambda passage: F.array_distinct(_bigrams(passage)))
+    """The best match of each licence over the bigrams of all passages, the one with the most shared first."""
+    sets = F.transform(passages, lambda passage: F.array_distinct(passage))
     matches = F.flatten(F.transform(sets, lambda bigrams: _best_match(bigrams, templates, threshold, bound)))
     ranked = F.sort_array(
         F.transform(matches, lambda match: F.struct(match["minus_shared"].alias("rank"), match.alias("match")))
@@ -112,41 +158,52 @@ def _findings(passages: Column, templates: Column, threshold: float, bound: floa
 
 
 def with_licenses(
-    docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.8
+    docs: DataFrame,
+    templates: Sequence[Sequence[str]] = TEMPLATES,
+    threshold: float = 0.8,
+    defaults: Collection[str] = (RIGHTS_RESERVED,),
 ) -> DataFrame:
-    """Add the licences whose wording a ``text``, or a paragraph, sentence, line or run of its lines, resembles.
+    """Add the licences whose wording a ``text``, or a paragraph, sentence, line, run of lines or window, resembles.
 
-    ``templates`` are pairs of licence and wording. A passage matches its template of the highest Dice
-    coefficient, if that reaches ``threshold``; ties go to more shared bigrams, then to the first licence
+    A template is a licence, its wording and any required phrases. A passage matches its template of the highest
+    Dice coefficient, if that reaches ``threshold``; ties go to more shared bigrams, then to the first licence
     by name. ``licenses`` lists each matched licence once, as ``license, dice, n_shared``, the most shared
-    bigrams first. ``license`` and ``dice`` are those of the first, and null if there is none, as for a null
-    or empty text. Each row gets its own result, whatever its other columns hold and however often it
-    repeats; columns with these three names are replaced.
+    bigrams first; the ``defaults`` only if no other licence is granted. ``license`` and ``dice`` are those of
+    the first, and null if there is none, as for a null or empty text.
+
+    Texts of any length are scanned whole. Each row gets its own result, whatever its other columns hold and
+    however often it repeats; columns with these three names are replaced, and an empty table gives an empty one.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     bound, prepared = threshold / (2 - threshold) - _ROUNDING, _prepare(docs.sparkSession, templates)
-    catalogue = F.from_json(F.lit(json.dumps(prepared)), "array<struct<license: string, bigrams: array<string>>>")
+    catalogue = F.from_json(F.lit(json.dumps(prepared)), _CATALOGUE)
     vocabulary = sorted({bigram for template in prepared for bigram in template["bigrams"]})
     text, bigrams, found = _normalised(valid_text("text")), unused_name(), unused_name()
 
     def plausible(known: Column) -> Column:
         def is_plausible(template: Column) -> Column:
             needed = bound * F.size(template["bigrams"])
-            return (F.size(known) >= needed) & (F.size(F.array_intersect(known, template["bigrams"])) >= needed)
+            return _has_required(known, template) & (F.size(F.array_intersect(known, template["bigrams"])) >= needed)
+
+        return F.when(F.size(known) > 0, F.filter(catalogue, is_plausible))
 
-        return F.filter(catalogue, is_plausible)
+    def without_defaults(findings: Column) -> Column:
+        granted = F.filter(findings, lambda finding: ~finding["license"].isin(*defaults))
+        return F.when(F.size(granted) > 0, granted).otherwise(findings)
 
     def search(known: Column) -> Column:
         def among(candidates: Column) -> Column:
-            findings = _findings(_passages(text, known), candidates, threshold, bound)
+            parts = F.transform(F.array_distinct(_passages(text, known)), _bigrams)
+            passages = F.concat(parts, _windows(F.col(bigrams), candidates))
+            findings = let(_findings(passages, candidates, threshold, bound), without_defaults)
             return F.when(F.size(candidates) > 0, findings).otherwise(F.array().cast(_FINDINGS))
 
-        return _let(plausible(known), among)
+        return let(plausible(known), among)
 
     known = F.expr(f"array_distinct(filter({bigrams}, bigram -> {one_of('bigram', vocabulary)}))")
     # Behind a generator the scan runs once per row, even when the caller filters on its results.
-    scan = F.explode(F.array(_let(known, search)))
+    scan = F.explode(F.array(let(known, search)))
     scanned, first = docs.withColumn(bigrams, _bigrams(text)).withColumn(found, scan), F.get(found, 0)
     results = {"license": first["license"], "dice": first["dice"], "licenses": F.col(found)}
     return scanned.withColumns(results).drop(bigrams, found)
