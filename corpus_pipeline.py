@@ -2,7 +2,8 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of input tables.
 All but the last return the columns that they were given, extra ones included. An empty table passes
-through all stages as an empty table.
+through all stages as an empty table. Every stage works on whole texts, however long. Only the second looks at
+other rows; the others treat a repeated row like any other.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldframe.llm.decontamination import decontaminate
-from yieldframe.llm.frames import read_corpus_table, stored, unused_name
+from yieldframe.llm.frames import read_corpus_table, stored, unused_name, with_fields
 from yieldframe.llm.jaccard_join import JaccardJoin
 from yieldframe.llm.language_id import fit_languages, keep_identified
 from yieldframe.llm.pii import redact_pii
@@ -28,6 +29,7 @@ from yieldframe.storage import is_finished, list_names, signature
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that are in none of them.
 
+    A document goes if no language wins it clearly, or if too few of its n-grams were seen in the one that does.
     Null and letterless texts go. A document with a null ``lang`` is judged like any other. A table
     without any label teaches no language, and keeps all its texts that have a letter.
     """
@@ -50,9 +52,14 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its ids in place of its text (null: empty), and whether they decode to that text exactly."""
-    encoded = with_round_trip(docs, PieceModel(tokenizer_path(PIECE_MODEL)))
-    return encoded.withColumn("lossless", F.expr("decoded = coalesce(text, '')")).drop("text", "decoded")
+    """Give every row ``token_ids`` in place of its text (null: empty), ``n_tokens`` and ``lossless``.
+
+    That says whether the ids decode to exactly the text. Columns with these three names are replaced.
+    """
+    row = unused_name()
+    encoded = with_round_trip(docs.select("text", F.struct("*").alias(row)), PieceModel(tokenizer_path(PIECE_MODEL)))
+    results = F.struct("token_ids", "n_tokens", F.expr("decoded = coalesce(text, '') AS lossless"))
+    return with_fields(encoded.select(f"{row}.*", results.alias(row)), F.col(row)).drop("text", row)
 
 
 STAGES = [
