@@ -1,12 +1,13 @@
 """The pipeline on planted cases. The personal data is made up for the tests."""
 
+from collections import Counter
 from pathlib import Path
 
 import pytest
 import sentencepiece
 
 import corpus_pipeline
-from tests.llm.corpus import DOCUMENTS, SYLLABLES, column, documents, edited, prose
+from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, SYLLABLES, column, documents, edited, prose
 from yieldframe.llm.frames import stored
 from yieldframe.llm.queries import PIECE_MODEL, tokenizer_path
 
@@ -47,6 +48,18 @@ def test_every_stage_acts_on_its_own_cases_and_on_no_others(spark, folder):
         assert (row.n_tokens, row.score, row.component_id) == (len(row.token_ids), 1, 2)
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_alone_takes_nulls_repeats_and_clashing_columns(spark, folder, name):
+    lost = {"language_id": [0, 1, 2, 4], "near_duplicates": [20]}.get(name, [])
+    rows = [(i, text, None, None, None) for i, text in enumerate(ODD_TEXTS)] + [(20, prose(1), None, "web", 1)] * 2
+    docs = spark.createDataFrame([*rows, (None, prose(2), None, None, None)], DOCUMENTS)
+    mine = ("decoded", "digest", "matches", "_salt", "lot")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs.selectExpr("*", *(f"7 AS {own}" for own in mine)), folder)
+    kept = result.select("doc_id", *mine).collect()
+    assert Counter(row.doc_id for row in kept) + Counter(lost) == Counter(row.doc_id for row in docs.collect())
+    assert {row[1:] for row in kept} == {(7,) * len(mine)}
+
+
 def test_a_stopped_job_resumes_unless_its_input_has_changed(spark, folder, monkeypatch):
     calls = []
 
