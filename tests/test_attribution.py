@@ -23,7 +23,8 @@ def test_the_parts_equal_brute_force_and_add_up_to_the_published_yield(tables):
         rows = rows[rows.harvest_ha > 0].dropna(subset=["yield_bu_acre", *brute.BASELINE])
         ordinary = rows.assign(**fit.rows[["temp_ja", "prec_ja"]].mean(), jun_shortfall=0, dummy_2003=0)
         trend = fit.predict(brute.with_terms(ordinary))
-        effects = {name: fit.predict(brute.with_terms(ordinary.assign(**rows[own]))) - trend for name, own in CAUSES.items()}
+        changed = {name: brute.with_terms(ordinary.assign(**rows[own])) for name, own in CAUSES.items()}
+        effects = {name: fit.predict(seasons) - trend for name, seasons in changed.items()}
         effects |= {"trend": trend, "unexplained": rows.yield_bu_acre - trend - sum(effects.values())}
         parts += [rows[["year", "state", "harvest_ha"]].assign(component=name, effect=e) for name, e in effects.items()]
     parts = pd.concat(parts, ignore_index=True)

@@ -27,7 +27,8 @@ class DenseModel:
         covariances = [z * self.variances[:-1] @ z.T + self.variances[-1] * np.eye(len(y)) for _, z, y in units]
         self.inverses = list(map(np.linalg.inv, covariances))
         self.gram = sum(x.T @ inverse @ x for (x, _, _), inverse in zip(units, self.inverses))
-        self.beta = np.linalg.solve(self.gram, sum(x.T @ inverse @ y for (x, _, y), inverse in zip(units, self.inverses)))
+        moments = sum(x.T @ inverse @ y for (x, _, y), inverse in zip(units, self.inverses))
+        self.beta = np.linalg.solve(self.gram, moments)
         self.pulls = [inverse @ (y - x @ self.beta) for (x, _, y), inverse in zip(units, self.inverses)]
         self.effects = np.array([self.variances[:-1] * (z.T @ pull) for (_, z, _), pull in zip(units, self.pulls)])
         deviances = (np.linalg.slogdet(2 * np.pi * v)[1] + pull @ v @ pull for v, pull in zip(covariances, self.pulls))
@@ -78,7 +79,8 @@ def test_no_nearby_variances_are_likelier_and_effects_are_conditional_means(tabl
     effects = pd.DataFrame(dense.effects, farms.size().index, [f"{name}_effect" for name in EFFECTS])
     target = seasons[seasons.year == 2020].set_index("farm_id").reindex(effects.index)
     forecast = target[brute.BASELINE] @ dense.beta + ((target[own] - centres).to_numpy() * dense.effects).sum(axis=1)
-    assert_same(found, effects.assign(n_obs=farms.size(), **variances, y2020_forecast=forecast).reset_index(), atol=1e-6)
+    expected = effects.assign(n_obs=farms.size(), **variances, y2020_forecast=forecast)
+    assert_same(found, expected.reset_index(), atol=1e-6)
 
 
 def test_short_histories_are_forecast_far_better_than_by_their_own_fits(sample):

@@ -15,8 +15,8 @@ LEVELS = {"farm": ["state", "county_id", "farm_id"], "county": ["state", "county
 def taken_rows(tables) -> pd.DataFrame:
     states, taken = dict(tables.duck.sql("SELECT county_id, state FROM counties").fetchall()), []
     for _, rows, fit in brute.group_fits(tables.stated("panel_first_rows"), "farm_id", min_obs=15):
-        last = rows[(rows.year == 2020) & (rows.acres_harvested > 0) & rows.county_id.isin(states)].dropna(subset=MEASURES)
-        for row in last.itertuples():
+        last = rows[(rows.year == 2020) & (rows.acres_harvested > 0) & rows.county_id.isin(states)]
+        for row in last.dropna(subset=MEASURES).itertuples():
             place = {"county_id": row.county_id, "state": states[row.county_id], "acres_harvested": row.acres_harvested}
             taken.append(pd.concat([fit.rows, last]).assign(**place))
     return pd.concat(taken)

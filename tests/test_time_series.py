@@ -53,8 +53,8 @@ def test_segments_are_those_of_exhaustive_search_ties_included(spark, min_rows,
 
 
 def test_a_jump_is_measured_from_the_previous_line_carried_forward(spark):
-    rows = [(year, float(year if year < 10 else 100 - 2 * year)) for year in [*range(8), *range(12, 20)]]
-    found = fit_segments(spark.createDataFrame(rows, "year int, y double").selectExpr("1 AS place", "*"), ["place"], "y")
+    rows = [(1, year, float(year if year < 10 else 100 - 2 * year)) for year in [*range(8), *range(12, 20)]]
+    found = fit_segments(spark.createDataFrame(rows, "place int, year int, y double"), ["place"], "y")
     lines = {"slope": [1.0, -2.0], "sse": [0.0, 0.0], "start_value": [0.0, 76.0], "jump": [None, 64.0]}
     assert_same(found.select(*lines), pd.DataFrame(lines))
 
@@ -114,7 +114,7 @@ def test_most_pairs_are_never_warped():
 def test_pruned_blocks_give_the_matches_of_comparing_everything(spark, block_size):
     random = np.random.default_rng(1)
     shapes = random.integers(0, 4, (25, 6)).astype(float).tolist()
-    rows = [((None, 1, 1)[unit % 3], unit, 2000 + year, shapes[random.integers(25)]) for unit, year in np.ndindex(30, 5)]
+    rows = [((None, 1, 1)[unit % 3], unit, 2000 + age, shapes[random.integers(25)]) for unit, age in np.ndindex(30, 5)]
     expected = []
     for group, unit, year, curve in rows:
         earlier = sorted((plain_warp(curve, c, 2), y, u) for g, u, y, c in rows if g == group and y < year)

@@ -46,7 +46,8 @@ WITH RECURSIVE seasons AS MATERIALIZED (
     GROUP BY clustering, i, n_obs, coefficient
 ), angles AS (
     -- Student's t for whole degrees of freedom is a finite series in this angle (Abramowitz and Stegun, 26.7.3-4).
-    SELECT *, n_clusters - 1 AS df, coefficient / std_error AS t_value, atan(abs(t_value) / sqrt(df)) AS angle FROM tests
+    SELECT *, n_clusters - 1 AS df, coefficient / std_error AS t_value, atan(abs(t_value) / sqrt(df)) AS angle
+    FROM tests
 )
 SELECT clustering, ['intercept', 'trend', 'jun_shortfall', 'temp_ja', 'prec_ja', 'prec_ja_pow2'][i + 1] AS term,
        n_obs, n_clusters, coefficient, std_error, t_value,

@@ -14,7 +14,8 @@ WITH RECURSIVE yields AS (
     GROUP BY a.county_id, a.n, a.place, b.place, a.year, b.year
 ), splits AS (
     -- Every way to cut the first rows of a county into segments.
-    SELECT county_id, n, 2 * ln(n) * sse / (n - 2) AS penalty, 0::BIGINT AS done, []::BIGINT[] AS starts, -penalty AS cost
+    SELECT county_id, n, 2 * ln(n) * sse / (n - 2) AS penalty,
+           0::BIGINT AS done, []::BIGINT[] AS starts, -penalty AS cost
     FROM lines
     WHERE n_obs = n
     UNION ALL

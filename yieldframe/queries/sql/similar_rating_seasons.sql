@@ -8,7 +8,8 @@ WITH RECURSIVE curves AS (
            a.curve, b.curve AS match_curve
     FROM curves a JOIN curves b ON b.year < a.year AND (a.county_id = b.county_id OR a.district_id = b.district_id)
 ), paths AS (
-    -- The least cost of reaching week i of one curve and week j of the other; a step enters row i + 1 and walks along it.
+    -- The least cost of reaching week i of one curve and week j of the other.
+    -- A step enters row i + 1, straight or diagonally, and walks along it.
     SELECT pair, 0 AS i, 0 AS j, 0::DOUBLE AS cost FROM pairs
     UNION ALL
     SELECT pair, i + 1, j + walk, min(cost + list_sum(
@@ -18,8 +19,8 @@ WITH RECURSIVE curves AS (
     GROUP BY ALL
 )
 SELECT p.county_id, p.year,
-       row_number() OVER (
-           PARTITION BY p.county_id, p.year ORDER BY round(sqrt(cost), 9), match_year, match_county_id)::INT AS position,
+       row_number() OVER (PARTITION BY p.county_id, p.year
+                          ORDER BY round(sqrt(cost), 9), match_year, match_county_id)::INT AS position,
        match_county_id, match_year, sqrt(cost) AS distance, deviation
 FROM pairs p JOIN paths USING (pair)
 LEFT JOIN county_detrended_yield d ON d.county_id = match_county_id AND d.year = match_year

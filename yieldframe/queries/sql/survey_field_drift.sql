@@ -32,5 +32,7 @@ SELECT fetch_day, field, json_type, expected_type,
             WHEN json_type <> expected_type THEN 'retyped' ELSE 'same' END AS status,
        count(*) AS n_records, count(*) / any_value(n_fetched) AS share,
        count(DISTINCT page_id) AS n_pages, min(page_id) AS first_page_id
-FROM (FROM present UNION ALL SELECT *, 'absent' FROM absent) JOIN days USING (fetch_day) LEFT JOIN expected USING (field)
+FROM (FROM present UNION ALL SELECT *, 'absent' FROM absent)
+JOIN days USING (fetch_day)
+LEFT JOIN expected USING (field)
 GROUP BY ALL
