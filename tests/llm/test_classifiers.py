@@ -11,7 +11,7 @@ import pytest
 from tests.llm.corpus import SYLLABLES, column, documents, prose
 from tests.support.tables import assert_same, rows_of, to_pandas
 from yieldframe.llm import language_id, queries
-from yieldframe.llm.co_training import co_train, document_views, score_quality
+from yieldframe.llm.co_training import VIEWS, co_train, document_views, score_quality
 from yieldframe.llm.frames import bounded_sample
 from yieldframe.llm.language_id import fit_languages, keep_identified, with_language
 
@@ -84,7 +84,7 @@ def test_predictions_equal_the_plain_two_step_vote_however_texts_are_sliced(monk
         margins = weights @ plain_features(text)
         family = int(margins[0] < 0)
         score = np.prod(1 / (1 + np.exp(-3 * np.abs(margins[[0, 1 + family]]))))
-        assert prediction == {"lang_pred": families[family][int(margins[1 + family] < 0)], "score": pytest.approx(score)}
+        assert tuple(prediction.values()) == (families[family][int(margins[1 + family] < 0)], pytest.approx(score))
 
 
 def test_tied_votes_go_to_the_first_name():
@@ -161,11 +161,12 @@ def test_quality_scores_equal_plain_co_training(spark):
         return fit(odds[held], targets, prior=1 / odds.shape[1])(odds)
 
     truth, labelled = np.arange(120) % 2, np.arange(120) < 60
-    views = document_views(documents(spark, [prose(i, 40) if good else prose(i, 9) * 3 for i, good in enumerate(truth)]))
+    texts = [prose(i, 40) if good else prose(i, 9) * 3 for i, good in enumerate(truth)]
+    views = document_views(documents(spark, texts))
     labels = spark.createDataFrame([(i, i % 2) for i in range(60)], LABELS)
     draws = column(bounded_sample(labels.selectExpr("*", "true AS all"), "all", 60, "doc_id"), "draw")
     held = np.append(np.array(draws) % 4 == 0, np.zeros(60, bool))
-    features = [np.array([np.frombuffer(v, "f2") for v in column(views, view)], float) for view in ("content", "metadata")]
+    features = [np.array([np.frombuffer(v, "f2") for v in column(views, view)], float) for view in VIEWS]
     odds = [np.zeros(120)] * 2
     for _ in range(2):
         weights = [np.where(labelled, ~held, 0.2 * (np.abs(teacher) >= np.log(4))) for teacher in odds[::-1]]

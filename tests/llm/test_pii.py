@@ -88,7 +88,7 @@ def test_a_whole_documents_labels_are_those_of_summing_over_all_labellings():
 @pytest.mark.parametrize("n_mentions", [61, 1001, 100_000])
 def test_every_mention_is_marked_wherever_the_cue_is_and_whatever_shares_the_chunk(n_mentions):
     plain, cue = "We met Okafor there. ", "Then Dr. Okafor left. "
-    texts = [plain * before + cue + plain * (n_mentions - 1 - before) for before in (0, n_mentions // 2, n_mentions - 1)]
+    texts = [plain * n + cue + plain * (n_mentions - 1 - n) for n in (0, n_mentions // 2, n_mentions - 1)]
     assert redacted(*texts, plain) == [*(text.replace("Okafor", "[NAME]") for text in texts), plain]
 
 
