@@ -35,13 +35,13 @@ def best_split(years, values, min_rows, penalty):
     return min((len(cuts), cuts) for cuts, cost in costs.items() if cost <= limit)[1]
 
 
-@pytest.mark.parametrize("min_rows, penalty", [(5, 1.0), (3, 0.0)])
+@pytest.mark.parametrize("min_rows, penalty", [(5, 2.0), (3, 0.0)])
 def test_segments_are_those_of_exhaustive_search_ties_included(spark, min_rows, penalty):
     random, rows, expected = np.random.default_rng(5), [(99, 2000, None), (99, None, 1.0)], []
     for place in range(90):
         years = np.sort(random.choice(np.arange(1988, 2012), place % 22 + 1, replace=False))
         # Where two exact lines meet, the year of the kink fits either, so the splits tie.
-        shapes = [np.abs(years - 2000.0), 40 + 30.0 * (years > 1995) - 50 * (years > 2004), years * 0 + 41.3]
+        shapes = [np.abs(years - 2000.0), 40 + 9.0 * ((years - 1988) % 8), years * 0 + 41.3]
         values = shapes[place % 3] + (place % 2) * random.normal(0, 2, len(years))
         rows += [(place, int(year), float(value)) for year, value in zip(years, values)]
         cuts = best_split(years, values, min_rows, penalty) if len(years) >= min_rows else ()
