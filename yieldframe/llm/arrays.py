@@ -110,3 +110,9 @@ def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The bytes of ``values[offsets[i]:offsets[i + 1]]`` for each ``i``, as an Arrow array."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int64) * values.itemsize), pa.py_buffer(values.ravel())]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def release_memory() -> None:
+    """Hand freed pages back to the system. A worker outlives its task, and Arrow and NumPy each hoard their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, GroupedData
 
 from yieldframe.functions.linalg import ship_with_tasks
-from yieldframe.llm.arrays import mix, runs
+from yieldframe.llm.arrays import mix, release_memory, runs
 
 BLOCKS = "address int, payload binary"
 _MAX_TASKS = 1 << 18
@@ -54,7 +54,9 @@ class Exchange:
         """Apply ``consume`` to the rows of each bucket that has any."""
 
         def consume_bucket(arrived: pa.Table) -> pa.Table:
-            return consume(_unpack(arrived))
+            result = consume(_unpack(arrived))
+            release_memory()
+            return result
 
         ship_with_tasks()
         settled = self.fan_out

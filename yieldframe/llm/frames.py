@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yieldframe.functions.linalg import ship_with_tasks
-from yieldframe.llm.arrays import offsets_of
+from yieldframe.llm.arrays import offsets_of, release_memory
 from yieldframe.operators.joins import BROADCAST_ROWS, SALTS, salted_join
 from yieldframe.storage import materialize, new_folder, signature
 
@@ -57,7 +57,7 @@ def chunks(values: pa.Array, max_size: int = CHUNK_BYTES, max_rows: int = CHUNK_
         start = end
 
 
-def chunked_udf(kernel: Callable[..., pa.Array], returns: str, *columns: Column) -> Column:
+def chunked_udf(kernel: Callable[..., pa.Array], returns: str, *columns: Column, max_rows: int = CHUNK_ROWS) -> Column:
     """Apply ``kernel``, a function of one Arrow array per column, in chunks sized by the first column.
 
     A task keeps one copy of the kernel for all its chunks. The column is marked non-deterministic
@@ -68,8 +68,9 @@ def chunked_udf(kernel: Callable[..., pa.Array], returns: str, *columns: Column)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             arrays = batch.flatten()
-            for rows in chunks(arrays[0]):
+            for rows in chunks(arrays[0], max_rows=max_rows):
                 yield kernel(*(array[rows] for array in arrays))
+            release_memory()
 
     apply.__name__ = kernel.__name__
     arguments = F.struct(*(column.alias(f"_{place}") for place, column in enumerate(columns)))

@@ -46,10 +46,12 @@ _SEEN_BITS = 19
 _SLICE_BYTES = 1 << 20
 # Excerpts of so many words are learned beside each whole text, for the sake of short texts.
 _EXCERPT_WORDS = (2, 6, 20)
+_TRAINING_CHUNK_ROWS = 64
 _SVM_COST, _SVM_TOLERANCE = 0.3, 0.1
 # Log odds per unit of margin: a text on a machine's margin gets 0.95 from it.
 _ODDS_PER_MARGIN = 3.0
 _LETTER = r"\p{L}"
+_ENTRANT = pa.struct({"machine": pa.int32(), "lang": pa.string(), "side": pa.int8(), "n": pa.int32()})
 _PROFILE = "lang string, centre array<float>, seen array<byte>, usual_share double"
 
 
@@ -237,7 +239,7 @@ def fit_languages(
     usable = usable.where((F.col("lang") != UNDETERMINED) & F.col("text").rlike(_LETTER))
     sample = bounded_sample(usable, "lang", per_language, "doc_id", "text")
     returns = "array<struct<bins: array<short>, values: array<float>, grams: array<int>>>"
-    vectors = chunked_udf(_training_vectors, returns, F.col("text"))
+    vectors = chunked_udf(_training_vectors, returns, F.col("text"), max_rows=_TRAINING_CHUNK_ROWS)
     examples = sample.withColumn("vectors", vectors).selectExpr("lang", "draw", "posexplode(vectors) AS (view, vector)")
     examples = materialize(examples.select("lang", "draw", "view", "vector.*"))
 
@@ -255,7 +257,8 @@ def fit_languages(
         for side, team in zip((1, -1), teams)
         for language in team
     ]
-    entries = labelled.sparkSession.createDataFrame(entrants, "machine int, lang string, side byte, n int")
+    # From a plain list, Spark would start a second pool of Python workers on every executor.
+    entries = labelled.sparkSession.createDataFrame(pa.Table.from_struct_array(pa.array(entrants, _ENTRANT)))
     entered = examples.drop("grams").join(broadcast_if_few(entries, len(entrants)), "lang").where("draw <= n")
     fitted = entered.groupBy("machine").applyInArrow(_fit_svm, "machine int, weights array<float>")
     weights = _matrix(fitted.toArrow().sort_by("machine")["weights"], N_FEATURES)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldframe.functions.linalg import ship_with_tasks, to_struct
-from yieldframe.llm.arrays import begins_run, find, list_array, mix, offsets_of, owners_of, ranges, runs
+from yieldframe.llm.arrays import begins_run, find, list_array, mix, offsets_of, owners_of, ranges, release_memory, runs
 from yieldframe.llm.exchange import BLOCKS, Exchange
 from yieldframe.llm.frames import chunks, skew_join, stored
 from yieldframe.llm.text import Hashes, words
@@ -51,6 +51,7 @@ def _chunk_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple
             shingles = sets.values[ranges(offsets_of(sets.counts)[first], sets.counts[first])].view(np.int64)
             documents = to_struct(doc_id=ids, size=sets.counts, digest_a=digest_a, digest_b=digest_b)
             yield documents, np.repeat(ids[first], sets.counts[first]), shingles
+        release_memory()
 
 
 def _set_sums(sets: Hashes) -> np.ndarray:
