@@ -13,19 +13,21 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import chain, islice
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldframe.functions.expressions import derive, quoted
-from yieldframe.functions.linalg import batch_udf, ship_with_tasks, to_lists, to_moments
+from yieldframe.functions.expressions import array_of, derive, exact, quoted
+from yieldframe.functions.linalg import batch_udf, to_struct, to_vectors
 from yieldframe.operators.joins import salted_join
 from yieldframe.operators.moments import group_moments
-from yieldframe.operators.pooling import PooledFit, pool_summaries
+from yieldframe.operators.pooling import SUMMARY, PooledFit, pool_summaries, sum_batches
 from yieldframe.operators.regression import INTERCEPT, Model, fit_moments, prediction, training_rows, with_terms
 from yieldframe.sources.sinks import write_parquet
 from yieldframe.storage import materialize
@@ -48,10 +50,7 @@ class _Design:
 
     def products(self, n_obs: pa.Array, mean: pa.Array, covariance: pa.Array) -> np.ndarray:
         """Per unit, the cross products of the effects' columns with all columns."""
-        means, covariances = to_moments(mean, covariance)
-        offsets = np.pad(means - self.pooled.mean, ((0, 0), (1, 0)), constant_values=1.0)
-        moments = np.pad(covariances, ((0, 0), (1, 0), (1, 0))) + offsets[:, :, None] * offsets[:, None, :]
-        return (n_obs.to_numpy()[:, None, None] * moments / np.outer(self.scales, self.scales))[:, self.places]
+        return self.pooled.products(n_obs, mean, covariance)[:, self.places]
 
     @property
     def scales(self) -> np.ndarray:
@@ -84,9 +83,7 @@ class _Point:
         shapes = [np.shape(part) for part in design.sums(np.zeros((0, len(ratios), len(design.scales))), ratios)]
         parts = np.split(totals, np.cumsum([math.prod(shape) for shape in shapes]))
         log_determinant, absorbed, traces, squares, pulls, bends = map(np.reshape, parts, shapes)
-        n_obs, gram = design.pooled.n_obs, np.pad(design.pooled.correlation, (1, 0))
-        gram[0, 0] = 1.0
-        gram = n_obs * gram - absorbed
+        n_obs, gram = design.pooled.n_obs, design.pooled.gram() - absorbed
         self.ratios, self.inverse_gram = ratios, np.linalg.inv(gram[:-1, :-1])
         # Applied to a row, ``contrast`` gives its residual.
         self.contrast = np.append(-self.inverse_gram @ gram[:-1, -1], 1.0)
@@ -100,6 +97,10 @@ class _Point:
         self._hessian = 2 * curvature / self.noise - squares - np.outer(explained, explained) / n_obs
         self._information = squares - np.outer(traces, traces) / n_obs
 
+    def restrict(self, allowed: np.ndarray) -> None:
+        """Keep the ratios that are not ``allowed``, which must be 0 here, at 0 in all successors."""
+        self._gradient = np.where(allowed, self._gradient, 0.0)
+
     def _step(self, curvature: np.ndarray) -> np.ndarray:
         """The step to the bottom of a quadratic. A variance that it would take below 0 is put at 0 and held there."""
         held = (self.ratios == 0) & (self._gradient >= 0)
@@ -130,29 +131,30 @@ class _Point:
 def _evaluate(summaries: DataFrame, design: _Design, trials: Sequence[np.ndarray]) -> list[_Point]:
     """Several points for the price of one pass."""
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0.0
-        for batch in batches:
-            products = design.products(*batch.columns)
-            total += np.concatenate([np.ravel(part) for ratios in trials for part in design.sums(products, ratios)])
-        yield pa.record_batch({"sums": to_lists(np.atleast_2d(total))})
-
-    ship_with_tasks()
-    by_task = summaries.select("n_obs", "mean", "covariance").mapInArrow(add_up, "sums ARRAY<DOUBLE>")
-    totals = by_task.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col").alias("total")).toArrow()
-    totals = totals.sort_by("pos")["total"].to_numpy().reshape(len(trials), -1)
+    def sums(*summary: pa.Array) -> np.ndarray:
+        products = design.products(*summary)
+        return np.concatenate([np.ravel(part) for ratios in trials for part in design.sums(products, ratios)])
+
+    totals = sum_batches(summaries.select(*SUMMARY), sums).reshape(len(trials), -1)
     return [_Point(design, ratios, own) for ratios, own in zip(trials, totals)]
 
 
-def _maximise(summaries: DataFrame, design: _Design, tolerance: float, max_passes: int) -> tuple[_Point, int]:
-    trials = [np.array([level, *[slope] * (len(design.places) - 1)]) for level, slope in _FIRST_RATIOS]
+def _maximise(
+    summaries: DataFrame, design: _Design, allowed: np.ndarray, tolerance: float, max_passes: int
+) -> tuple[list[_Point], int]:
+    """The likeliest point for each row of ``allowed``, which marks the effects to have. Searches share their passes."""
+    starts = [np.array([level, *[slope] * (len(design.places) - 1)]) for level, slope in _FIRST_RATIOS]
+    trials, best = {search: [start * mask for start in starts] for search, mask in enumerate(allowed)}, {}
     for n_passes in range(1, max_passes + 1):
-        points = _evaluate(summaries, design, trials)
-        good_enough = min(point.deviance for point in points) + _DEVIANCE_NOISE * design.pooled.n_obs
-        best = next(point for point in points if point.deviance <= good_enough)
-        if best.is_settled(tolerance):
-            return best, n_passes
-        trials = best.successors()
+        evaluated = iter(_evaluate(summaries, design, list(chain(*trials.values()))))
+        for search, own in trials.items():
+            points = list(islice(evaluated, len(own)))
+            good_enough = min(point.deviance for point in points) + _DEVIANCE_NOISE * design.pooled.n_obs
+            best[search] = next(point for point in points if point.deviance <= good_enough)
+            best[search].restrict(allowed[search])
+        trials = {search: best[search].successors() for search in trials if not best[search].is_settled(tolerance)}
+        if not trials:
+            return list(best.values()), n_passes
     raise RuntimeError(f"The variances did not settle in {max_passes} passes")
 
 
@@ -164,6 +166,21 @@ def _shows_noise(summaries: DataFrame, model: Model) -> bool:
     return not fits.where(f"model_rank = {' + '.join(['1', *used])} AND n_obs > model_rank AND sse > 0").isEmpty()
 
 
+def _summarise(
+    rows: DataFrame, unit: str, model: Model, slopes: Mapping[str, str]
+) -> tuple[DataFrame, _Design | None]:
+    """The units' summaries, and the design if they allow a mixed model."""
+    if not set(slopes.values()) <= set(model.terms):
+        raise ValueError(f"A unit's own slopes must be among the terms {', '.join(model.terms)}")
+    known = training_rows(rows, model).where(f"{quoted(unit)} IS NOT NULL")
+    summaries = materialize(group_moments(known, [unit], [*model.terms, model.target]))
+    pooled = pool_summaries(summaries, model)
+    if pooled is None or not _shows_noise(summaries, model):
+        log.warning("No mixed model: the terms are dependent, or no %s has a regular fit of its own", unit)
+        return summaries, None
+    return summaries, _Design(pooled, [0, *map([INTERCEPT, *model.terms].index, slopes.values())])
+
+
 def _doubles(names: Sequence[str]) -> str:
     return ", ".join(f"{quoted(name)} DOUBLE" for name in names)
 
@@ -179,7 +196,9 @@ def _shared_row(design: _Design, point: _Point, n_passes: int) -> tuple:
     variances = point.noise * target_scale**2 * np.append(point.ratios / design.scales[design.places] ** 2, 1.0)
     log_likelihood = -(point.deviance + pooled.n_obs * (1 + math.log(2 * math.pi * target_scale**2))) / 2
     structs = (coefficients, errors, np.append(0.0, pooled.mean)[design.places], variances)
-    return *(tuple(values.tolist()) for values in structs), pooled.n_obs, log_likelihood, n_passes
+    covariance = point.noise * target_scale**2 * point.inverse_gram / np.outer(design.scales[:-1], design.scales[:-1])
+    arrays = pooled.mean[:-1].tolist(), covariance.ravel().tolist()
+    return *(tuple(values.tolist()) for values in structs), pooled.n_obs, log_likelihood, n_passes, *arrays
 
 
 @dataclass(frozen=True)
@@ -190,7 +209,9 @@ class MixedModel:
         slopes: The name of each effect besides ``level``, and the term that it multiplies.
         shared: One row with ``n_obs``, ``log_likelihood``, ``n_passes`` and four structs: ``coef`` and ``std_error``
             by term; by effect the ``centre`` that is taken off its term, and its ``variance`` and that of ``noise``.
+            ``coef_covariance`` is the flat matrix of the coefficients of the terms less their ``term_means``.
         units: A row per unit with ``n_obs`` and the struct ``effect``: the conditional means given its rows.
+            The flat matrix ``gain`` says how far each effect makes up for an error in each of those coefficients.
     """
 
     model: Model
@@ -215,31 +236,29 @@ class MixedModel:
         or if no unit has a regular fit of its own. Raises ``RuntimeError`` rather than return unsettled variances.
         """
         spark, terms, effects = rows.sparkSession, [INTERCEPT, *model.terms], [LEVEL, *slopes]
-        if not set(slopes.values()) <= set(model.terms):
-            raise ValueError(f"A unit's own slopes must be among the terms {', '.join(model.terms)}")
         structs = {"coef": terms, "std_error": terms, "centre": effects, "variance": [*effects, "noise"]}
         schema = ", ".join(f"{name} STRUCT<{_doubles(fields)}>" for name, fields in structs.items())
         schema += ", n_obs BIGINT, log_likelihood DOUBLE, n_passes INT"
-        known = training_rows(rows, model).where(f"{quoted(unit)} IS NOT NULL")
-        summaries = materialize(group_moments(known, [unit], [*model.terms, model.target]))
-        pooled = pool_summaries(summaries, model)
-        if pooled is None or not _shows_noise(summaries, model):
-            log.warning("No mixed model: the terms are dependent, or no %s has a regular fit of its own", unit)
-            nothing = F.lit(None).cast(f"STRUCT<{_doubles(effects)}>").alias("effect")
-            units = summaries.select(unit, "n_obs", nothing).limit(0)
+        schema += ", term_means ARRAY<DOUBLE>, coef_covariance ARRAY<DOUBLE>"
+        own = f"STRUCT<effect STRUCT<{_doubles(effects)}>, gain ARRAY<DOUBLE>>"
+        summaries, design = _summarise(rows, unit, model, slopes)
+        if design is None:
+            units = summaries.withColumn("own", F.lit(None).cast(own)).select(unit, "n_obs", "own.*").limit(0)
             return cls(model, unit, slopes, spark.createDataFrame([], schema), units)
 
-        design = _Design(pooled, [0, *map(terms.index, slopes.values())])
-        point, n_passes = _maximise(summaries, design, tolerance, max_passes)
+        (point,), n_passes = _maximise(summaries, design, np.ones((1, len(effects)), bool), tolerance, max_passes)
 
         def conditional_means(*summary: pa.Array) -> pa.Array:
             weighted, _ = design.whiten(design.products(*summary), point.ratios)
-            means = weighted @ point.contrast * point.ratios * design.scales[-1] / design.scales[design.places]
-            return pa.StructArray.from_arrays(list(means.T + 0.0), names=effects)
+            gains = weighted * (point.ratios / design.scales[design.places])[:, None]
+            means = gains @ point.contrast * design.scales[-1]
+            return to_struct(
+                effect=pa.StructArray.from_arrays(list(means.T + 0.0), names=effects),
+                gain=(gains * design.scales)[:, :, :-1],
+            )
 
-        effect = batch_udf(conditional_means, f"STRUCT<{_doubles(effects)}>")("n_obs", "mean", "covariance")
-        shared = spark.createDataFrame([_shared_row(design, point, n_passes)], schema)
-        return cls(model, unit, slopes, shared, summaries.select(unit, "n_obs", effect.alias("effect")))
+        units = summaries.withColumn("own", batch_udf(conditional_means, own)(*SUMMARY)).select(unit, "n_obs", "own.*")
+        return cls(model, unit, slopes, spark.createDataFrame([_shared_row(design, point, n_passes)], schema), units)
 
     def save(self, path: str) -> MixedModel:
         """Store the model as two tables in the folder ``path`` and return the stored copy."""
@@ -262,4 +281,61 @@ class MixedModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``n_obs``, ``effect`` and ``predicted``. A unit that was not trained on gets the shared model."""
-        return self.predict(salted_join(rows, self.units, [self.unit], spread_by="year"))
+        return self.predict(salted_join(rows, self.units.drop("gain"), [self.unit], spread_by="year"))
+
+    def intervals(self, rows: DataFrame, level: float = 0.95) -> DataFrame:
+        """As :meth:`score`, with the forecast's ``std_error`` and the ``lower`` and ``upper`` ends of its interval.
+
+        The error has three parts: the season's noise, what the unit's rows leave unknown of its effects, and what
+        those effects do not make up for of the shared coefficients' error (Henderson, Biometrics 1975). The
+        variances are taken as known. Shocks that all units share in one year are not in the model, so intervals
+        hold ``level`` of the outcomes over many years, not within each.
+        """
+        if not 0 < level < 1:
+            raise ValueError("The level must lie between 0 and 1")
+        scored = self.predict(salted_join(rows, self.units, [self.unit], spread_by="year"))
+        reach = f"{exact(NormalDist().inv_cdf((1 + level) / 2))} * std_error"
+        with_error = scored.withColumn("std_error", F.when(F.col("predicted").isNotNull(), self._forecast_error()))
+        return derive(with_error, lower=f"predicted - {reach}", upper=f"predicted + {reach}").drop("gain")
+
+    def _forecast_error(self) -> Column:
+        """From a row's terms and its unit's ``gain``, which is 0 for a unit that was not trained on."""
+        shared, terms = self.shared.first(), [INTERCEPT, *self.model.terms]
+        if shared is None:
+            return F.lit(None).cast("double")
+        places, (*variances, noise) = [0, *map(terms.index, self.slopes.values())], shared.variance
+        covariance = np.reshape(shared.coef_covariance, (len(terms), -1))
+
+        def forecast_error(values: pa.Array, gain: pa.Array) -> pa.Array:
+            centred = to_vectors(values)
+            left = centred - np.vecmat(centred[:, places], to_vectors(gain).reshape(len(centred), len(places), -1))
+            of_effects = np.vecdot(left[:, places] * variances, centred[:, places])
+            return pa.array(np.sqrt(noise + of_effects + np.vecdot(left @ covariance, left)))
+
+        means = zip(self.model.terms, shared.term_means)
+        values = array_of(["1D", *(f"coalesce({quoted(term)} - {exact(mean)}, 0D)" for term, mean in means)])
+        gain = f"coalesce(gain, array_repeat(0D, {len(places) * len(terms):d}))"
+        return batch_udf(forecast_error, "DOUBLE")(F.expr(values), F.expr(gain))
+
+
+def effect_tests(
+    rows: DataFrame, unit: str, model: Model, slopes: Mapping[str, str], tolerance: float = 1e-7, max_passes: int = 200
+) -> DataFrame:
+    """Per ``effect`` of a :class:`MixedModel`, its ``variance`` and a test that the units do not differ in it.
+
+    The model is fitted again without each effect, all fits in the same passes. ``likelihood_ratio`` is twice the
+    log likelihood that is lost. A variance cannot be negative, so half of all samples without the effect lose
+    nothing, and ``p_value`` is half the chi-squared tail (Self and Liang, JASA 1987); it is 1 if the variance is 0.
+    There are no rows where :meth:`MixedModel.fit` gives no model.
+    """
+    schema = "effect STRING, n_obs BIGINT, variance DOUBLE, likelihood_ratio DOUBLE, p_value DOUBLE"
+    (summaries, design), effects, tests = _summarise(rows, unit, model, slopes), [LEVEL, *slopes], []
+    if design is not None:
+        allowed = ~np.eye(len(effects) + 1, len(effects), -1, bool)
+        (full, *reduced), _ = _maximise(summaries, design, allowed, tolerance, max_passes)
+        variances = full.noise * full.ratios * (design.scales[-1] / design.scales[design.places]) ** 2
+        for effect, variance, without in zip(effects, variances.tolist(), reduced):
+            lost = max(without.deviance - full.deviance, 0.0) if variance > 0 else 0.0
+            p_value = math.erfc(math.sqrt(lost / 2)) / 2 if lost else 1.0
+            tests.append((effect, design.pooled.n_obs, variance, lost, p_value))
+    return rows.sparkSession.createDataFrame(tests, schema)

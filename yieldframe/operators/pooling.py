@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from yieldframe.functions.linalg import spread_and_correlation
+from yieldframe.functions.linalg import ship_with_tasks, spread_and_correlation, to_lists, to_moments
 from yieldframe.operators.moments import merge_moments, merge_within_tasks
 from yieldframe.operators.regression import Model, fit_moments
 
+SUMMARY = ("n_obs", "mean", "covariance")
+
 
 class PooledFit(NamedTuple):
     """The moments of a model's terms and, in the last place, of its target."""
@@ -29,6 +34,19 @@ class PooledFit(NamedTuple):
         standardised = np.linalg.solve(self.correlation[:-1, :-1], self.correlation[:-1, -1])
         return standardised * self.spread[-1] / self.spread[:-1]
 
+    def gram(self) -> np.ndarray:
+        """The cross products of the columns ``[1, terms..., target]``, standardised over all rows."""
+        gram = np.pad(self.correlation, (1, 0))
+        gram[0, 0] = 1.0
+        return self.n_obs * gram
+
+    def products(self, n_obs: pa.Array, mean: pa.Array, covariance: pa.Array) -> np.ndarray:
+        """For each of a batch of summaries, its part of :meth:`gram`."""
+        (means, covariances), scales = to_moments(mean, covariance), np.append(1.0, self.spread)
+        offsets = np.pad(means - self.mean, ((0, 0), (1, 0)), constant_values=1.0)
+        moments = np.pad(covariances, ((0, 0), (1, 0), (1, 0))) + offsets[:, :, None] * offsets[:, None, :]
+        return n_obs.to_numpy()[:, None, None] * moments / np.outer(scales, scales)
+
 
 def pool_summaries(summaries: DataFrame, model: Model) -> PooledFit | None:
     """From any number of ``group_moments``. None without rows, with dependent terms, or if the fit is perfect."""
@@ -38,3 +56,19 @@ def pool_summaries(summaries: DataFrame, model: Model) -> PooledFit | None:
         return None
     mean = np.array(fit["mean"])
     return PooledFit(fit.n_obs, mean, *spread_and_correlation(mean, np.reshape(fit.covariance, (len(mean), -1))))
+
+
+def sum_batches(summaries: DataFrame, sums: Callable[..., np.ndarray], max_rows: int = 10_000) -> np.ndarray:
+    """The total of ``sums``, a flat array of fixed size made from the columns of up to ``max_rows`` rows at a time.
+
+    The tasks' totals are added up place by place in a shuffle, so only one such array is ever collected.
+    """
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (batch.slice(start, max_rows) for batch in batches for start in range(0, len(batch), max_rows))
+        yield pa.record_batch({"sums": to_lists(np.atleast_2d(sum((sums(*part.columns) for part in parts), 0.0)))})
+
+    ship_with_tasks()
+    by_task = summaries.mapInArrow(add_up, "sums ARRAY<DOUBLE>")
+    totals = by_task.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col").alias("total")).toArrow()
+    return totals.sort_by("pos")["total"].to_numpy()

@@ -44,6 +44,25 @@ def mixed_forecasts(mixed: MixedModel, seasons: DataFrame, year: int = TARGET_YE
     )
 
 
+def mixed_intervals(mixed: MixedModel, seasons: DataFrame, level: float = 0.95) -> DataFrame:
+    """Every season after training that has its terms: the forecast, its interval, and whether it ``covered`` the yield.
+
+    A unit that started after training has an ``n_obs`` of 0, the shared forecast, and a wider interval.
+    """
+    later = mixed.intervals(seasons.where(f"year > {mixed.model.years.last:d}"), level)
+    return later.where("predicted IS NOT NULL").selectExpr(
+        quoted(mixed.unit),
+        "year",
+        "coalesce(n_obs, 0L) AS n_obs",
+        "predicted",
+        f"{quoted(mixed.model.target)} AS actual",
+        "std_error",
+        "lower",
+        "upper",
+        f"{quoted(mixed.model.target)} BETWEEN lower AND upper AS covered",
+    )
+
+
 def _region_series(farms: DataFrame, measures: list[str]) -> DataFrame:
     """Per region and year, the measures' means over the farms present, each weighing its target year's acres."""
     yearly = farms.selectExpr(*REGIONS["county"], "acres_harvested AS _acres", "inline(seasons)")
