@@ -3,13 +3,22 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from yieldframe.catalog import Catalog
 from yieldframe.operators.trees import Boosting, TreeModel
-from yieldframe.plans.nonlinear import COUNTY_YEAR, SOURCES, county_examples, input_importance, tree_forecasts
+from yieldframe.plans.nonlinear import (
+    COUNTY_YEAR,
+    SOURCES,
+    SUMMER_INPUTS,
+    county_examples,
+    input_importance,
+    input_responses,
+    tree_forecasts,
+)
 from yieldframe.settings import TRAINING_YEARS, Years
 from yieldframe.sources.sinks import write_parquet
 from yieldframe.storage import materialize
@@ -51,3 +60,15 @@ def score_county_trees(data: Catalog, folder: str, training: Years = TRAINING_YE
     """Forecast the years after ``training`` with the latest model that was trained into ``folder``."""
     later = _examples(data, training).where(f"year > {training.last:d}")
     return tree_forecasts(TreeModel.load(data.spark, f"{folder}/model"), later)
+
+
+def explain_county_trees(
+    data: Catalog, folder: str | None = None, training: Years = TRAINING_YEARS, inputs: Sequence[str] = SUMMER_INPUTS
+) -> DataFrame:
+    """How the latest model in ``folder``, or else a newly trained one, responds to each input in the training years."""
+    examples = materialize(_examples(data, training).where(training.condition))
+    if folder:
+        model = TreeModel.load(data.spark, f"{folder}/model")
+    else:
+        model = TreeModel.train(examples, COUNTY_YEAR, list(SOURCES), "deviation")
+    return input_responses(model, examples, inputs)

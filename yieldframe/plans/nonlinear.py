@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yieldframe.functions.expressions import derive
+from yieldframe.functions.expressions import derive, exact, expand, literal, named
 from yieldframe.operators.trees import TreeModel
 from yieldframe.plans.climate import ALL_MONTH_COLUMNS
 from yieldframe.plans.conditions import FEATURES
@@ -17,6 +18,9 @@ INPUTS = (*ALL_MONTH_COLUMNS, *FEATURES)
 # Each feature and the input that it comes from. A crop has absolute limits, but a yield's deviation from its own
 # county's trend mostly follows how unusual the season was there, so the trees get both.
 SOURCES = {f"{name}{view}": name for name in INPUTS for view in ("", "_anomaly")}
+SUMMER_INPUTS = ("t_jun", "t_jul", "t_aug", "p_jun", "p_jul", "p_aug")
+# Departures from a county's normal, in standard deviations.
+STEPS = (-2.0, -1.5, -1.0, -0.5, 0.0, 0.5, 1.0, 1.5, 2.0)
 
 
 def county_examples(
@@ -56,3 +60,29 @@ def input_importance(spark: SparkSession, model: TreeModel | None) -> DataFrame:
     ranked = enumerate(sorted(shares, key=lambda name: (-shares[name], name)), start=1)
     rows = [(position, name, "rating" if name in FEATURES else "weather", shares[name]) for position, name in ranked]
     return spark.createDataFrame(rows, "position INT, input STRING, kind STRING, importance DOUBLE")
+
+
+def input_responses(
+    model: TreeModel | None, examples: DataFrame, inputs: Sequence[str] = SUMMER_INPUTS, steps: Sequence[float] = STEPS
+) -> DataFrame:
+    """What the trees predict had one ``input`` been ``step`` standard deviations off normal in all ``examples``.
+
+    ``anomaly`` is that departure in the input's own unit. ``mean_deviation`` traces the response and its thresholds,
+    and the ``least`` and ``greatest`` deviation show how far the other inputs matter. Those stay as observed, so harm
+    that the ratings already show is not counted again. Without a model or examples there are no rows.
+
+    ``examples`` is read twice. Its variants are scored and summed within each task, and never shuffled.
+    """
+    if not inputs or not steps or not set(inputs) <= set(INPUTS):
+        raise ValueError(f"Give at least one step, and inputs from among {', '.join(INPUTS)}")
+    spreads = examples.select(*named(**{name: f"coalesce(stddev_pop({name}_anomaly), 0D)" for name in inputs})).first()
+    cases, moved = [], {}
+    for name, spread in spreads.asDict().items():
+        cases += [(literal(name), exact(step), exact(step * spread)) for step in dict.fromkeys(steps)]
+        moved[name] = f"if(input = {literal(name)}, {name} - {name}_anomaly + anomaly, {name})"
+        moved[f"{name}_anomaly"] = f"if(input = {literal(name)}, anomaly, {name}_anomaly)"
+    variants = derive(examples.selectExpr(*SOURCES, expand(("input", "step", "anomaly"), cases)), **moved)
+    scored = model.score(variants) if model else derive(variants.limit(0), predicted="0D")
+    return scored.groupBy("input", "step", "anomaly").agg(
+        *named(n_obs="count(*)", mean_deviation="avg(predicted)", least="min(predicted)", greatest="max(predicted)")
+    )
