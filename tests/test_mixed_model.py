@@ -1,6 +1,7 @@
 """The mixed model against EM on dense covariance matrices, and against each farm's own fit."""
 
 from dataclasses import replace
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -10,7 +11,7 @@ from tests.support import brute_force as brute
 from tests.support.tables import assert_same, to_pandas
 from yieldframe import Model, Years
 from yieldframe.functions.expressions import derive
-from yieldframe.operators.mixed import MixedModel
+from yieldframe.operators.mixed import MixedModel, effect_tests
 from yieldframe.operators.validation import backtest
 from yieldframe.plans import hierarchy
 from yieldframe.plans.models import BASE
@@ -34,6 +35,17 @@ class DenseModel:
         deviances = (np.linalg.slogdet(2 * np.pi * v)[1] + pull @ v @ pull for v, pull in zip(covariances, self.pulls))
         self.log_likelihood = -sum(deviances) / 2
 
+    def forecast(self, place, x, z):
+        """The best linear unbiased prediction of a new row and its standard error; ``place`` is None for a new unit."""
+        predicted, variance = x @ self.beta, z * self.variances[:-1] @ z + self.variances[-1]
+        if place is not None:
+            seen_x, seen_z, _ = self.units[place]
+            covariance = seen_z * self.variances[:-1] @ z
+            weights = self.inverses[place] @ covariance
+            predicted += covariance @ self.pulls[place]
+            variance, x = variance - weights @ covariance, x - weights @ seen_x
+        return predicted, np.sqrt(variance + x @ np.linalg.solve(self.gram, x))
+
     def em_step(self):
         gains = sum(
             np.append((z.T @ pull) ** 2 - np.diagonal(z.T @ inverse @ z), pull @ pull - np.trace(inverse))
@@ -107,10 +119,71 @@ def test_a_single_unit_has_no_effects_of_its_own(spark):
 
 @pytest.mark.parametrize("change", [{"x": "70D"}, {"y": "unit * x"}, {"unit": "hash(x)"}], ids=str)
 def test_dependent_terms_or_no_sign_of_noise_give_no_model(spark, change):
-    mixed = MixedModel.fit(derive(spark.createDataFrame(lines(slope_spread=1)), **change), "unit", LINE, {"pace": "x"})
+    rows = derive(spark.createDataFrame(lines(slope_spread=1)), **change)
+    mixed = MixedModel.fit(rows, "unit", LINE, {"pace": "x"})
     assert mixed.shared.isEmpty() and mixed.units.isEmpty()
+    assert {(row.predicted, row.lower) for row in mixed.intervals(rows).collect()} == {(None, None)}
+    assert effect_tests(rows, "unit", LINE, {"pace": "x"}).isEmpty()
 
 
 def test_unsettled_variances_are_an_error(spark):
     with pytest.raises(RuntimeError, match="did not settle"):
         MixedModel.fit(spark.createDataFrame(lines(slope_spread=1)), "unit", LINE, {"pace": "x"}, max_passes=1)
+
+
+def test_intervals_are_those_of_dense_covariances_for_known_and_new_farms(tables):
+    seasons, own = brute.with_terms(tables.stated("panel_first_rows")), ["intercept", "trend", "temp_ja", "prec_ja"]
+    rows, later = brute.training(seasons), seasons[seasons.year > 2019].dropna(subset=brute.BASELINE)
+    centres, farms = rows[own].mean() * [0, 1, 1, 1], rows.groupby("farm_id")
+    units = [tuple(map(np.asarray, (g[brute.BASELINE], g[own] - centres, g.yield_bu_acre))) for _, g in farms]
+    dense = DenseModel(units, tables.query("farm_mixed_model").filter(like="var_").iloc[0])
+    places = map({farm: place for place, farm in enumerate(farms.size().index)}.get, later.farm_id)
+    new_rows = later[brute.BASELINE].to_numpy(float), (later[own] - centres).to_numpy(float)
+    predicted, error = np.array(list(map(dense.forecast, places, *new_rows))).T
+    lower, upper = predicted + np.outer([-1, 1], NormalDist().inv_cdf(0.975) * error)
+    expected = later[["farm_id", "year"]].assign(
+        n_obs=later.farm_id.map(farms.size()).fillna(0),
+        predicted=predicted,
+        actual=later.yield_bu_acre,
+        std_error=error,
+        lower=lower,
+        upper=upper,
+        covered=later.yield_bu_acre.between(lower, upper).astype(object).where(later.yield_bu_acre.notna()),
+    )
+    assert_same(tables.query("farm_mixed_intervals"), expected, atol=1e-6)
+
+
+def test_intervals_hold_most_later_yields_and_are_widest_for_new_farms(sample):
+    assert 0.9 < sample.query("farm_mixed_intervals").covered.dropna().mean() < 0.99
+    mixed = MixedModel.fit(sample.spark.createDataFrame(lines(slope_spread=1)), "unit", LINE, {"pace": "x"})
+    rows = [(0, 2001, 71.0), (98, 2001, 71.0), (99, 2001, None)]
+    found = mixed.intervals(sample.spark.createDataFrame(rows, "unit long, year int, x double"), level=0.5)
+    known, new, incomplete = found.sort("unit").collect()
+    assert known.std_error < new.std_error and incomplete.std_error is None
+    assert new.upper - new.predicted == pytest.approx(0.67449 * new.std_error, rel=1e-5)
+
+
+@pytest.mark.parametrize("slope_spread", [0, 1])
+def test_each_effect_is_tested_against_the_dense_fit_without_it(spark, slope_spread):
+    rows = lines(slope_spread)
+    designs = [(np.vander(own.x, 2, True), own.y.to_numpy()) for _, own in rows.groupby("unit")]
+
+    def log_likelihood(*variances):
+        dense = DenseModel([(x, x - [0, rows.x.mean()], y) for x, y in designs], [*variances, 1.0])
+        for _ in range(200):
+            dense = dense.em_step()
+        return dense.log_likelihood
+
+    level, pace = effect_tests(spark.createDataFrame(rows), "unit", LINE, {"pace": "x"}).sort("effect").collect()
+    # EM only crawls towards a variance of 0, so that end is tried separately.
+    reduced = np.maximum([log_likelihood(0, 1), log_likelihood(1, 0)], log_likelihood(0, 0))
+    lost = 2 * (max(log_likelihood(1, 1), *reduced) - reduced)
+    np.testing.assert_allclose([level.likelihood_ratio, pace.likelihood_ratio], lost, atol=1e-3)
+    assert level.p_value < 1e-6 and (pace.p_value < 1e-6 if slope_spread else pace.p_value > 0.05)
+
+
+def test_the_effect_tests_report_the_variances_of_the_model(tables):
+    found, fitted = tables.query("farm_effect_tests").set_index("effect"), tables.query("farm_mixed_model").iloc[0]
+    np.testing.assert_allclose(found.variance[EFFECTS], [fitted[f"var_{name}"] for name in EFFECTS], atol=1e-6)
+    tails = [NormalDist().cdf(-(lost**0.5)) if lost else 1 for lost in found.likelihood_ratio]
+    np.testing.assert_allclose(found.p_value, tails, atol=1e-12)

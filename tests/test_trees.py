@@ -6,7 +6,7 @@ import pytest
 
 from tests.support.tables import assert_same, rows_of, to_pandas
 from yieldframe.functions.expressions import derive
-from yieldframe.jobs.county_trees import score_county_trees, train_county_trees
+from yieldframe.jobs.county_trees import explain_county_trees, score_county_trees, train_county_trees
 from yieldframe.operators.trees import Boosting, TreeModel
 from yieldframe.plans import harvest, nonlinear
 
@@ -63,3 +63,30 @@ def test_the_job_ranks_inputs_and_its_stored_model_ignores_later_yields(sample,
     rescored = score_county_trees(sample.catalog, str(tmp_path / "altered"))
     assert rows_of(rescored.select("has_ratings").distinct()) == [(False,), (True,)]
     assert_same(rescored, report.forecasts)
+    responses = explain_county_trees(sample.catalog, str(tmp_path / "real"), inputs=["t_jul"])
+    assert sorted(responses.select("input", "step").collect()) == [("t_jul", step) for step in nonlinear.STEPS]
+
+
+def test_responses_show_a_planted_threshold_and_the_rain_that_lifts_it(spark):
+    """Ten bushels are lost in a July that is two degrees too hot, but only in the half of seasons with a dry August."""
+    seasons = derive(spark.range(1000), **dict.fromkeys(nonlinear.SOURCES, "0D"))
+    seasons = derive(seasons, t_jul="73D + id % 5", t_jul_anomaly="id % 5 - 2D", p_aug_anomaly="id % 2 - 0.5D")
+    seasons = derive(seasons, deviation="if(t_jul_anomaly = 2 AND p_aug_anomaly < 0, -10D, 0D)")
+    model = TreeModel.train(seasons, ["id"], list(nonlinear.SOURCES), "deviation", Boosting(n_trees=1, depth=2))
+    found = to_pandas(nonlinear.input_responses(model, seasons, ["t_jul", "p_aug"], [-1, 2]))
+    expected = [
+        ("t_jul", -1, -(2**0.5), 1000, 0, 0, 0),
+        ("t_jul", 2, 2 * 2**0.5, 1000, -5, -10, 0),
+        ("p_aug", -1, -0.5, 1000, -2, -10, 0),
+        ("p_aug", 2, 1, 1000, 0, 0, 0),
+    ]
+    assert_same(found, pd.DataFrame(expected, columns=found.columns))
+    assert nonlinear.input_responses(None, seasons).isEmpty()
+    assert nonlinear.input_responses(model, seasons.limit(0)).isEmpty()
+
+
+def test_the_learned_responses_say_that_midsummer_heat_harms_and_rain_helps(sample):
+    curves = sample.query("county_weather_responses").pivot(index="step", columns="input", values="mean_deviation")
+    change = curves.iloc[-1] - curves.iloc[0]
+    assert curves.shape == (len(nonlinear.STEPS), len(nonlinear.SUMMER_INPUTS))
+    assert change.t_jul + change.t_aug < 0 < change.p_jul + change.p_aug

@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame
 
 from yieldframe.catalog import Catalog, RawFiles
 from yieldframe.jobs import county_trees, farm_tables, ingest, state_models, state_tables, studies
+from yieldframe.operators.cluster_resampling import ClusteredFit
+from yieldframe.operators.mixed import MixedModel
+from yieldframe.operators.regression import Model
 from yieldframe.operators.trees import Boosting
-from yieldframe.plans import drift, forecasts, harvest, hierarchy, panels
+from yieldframe.plans import drift, forecasts, harvest, hierarchy, nonlinear, panels
 from yieldframe.plans.farms import FARM
 from yieldframe.plans.models import BASE, BASELINE
 from yieldframe.queries import all_queries
@@ -123,6 +126,11 @@ def score_trees(data: Catalog, args: argparse.Namespace) -> DataFrame:
     return save_by_suffix(county_trees.score_county_trees(data, args.models, args.training), args.save)
 
 
+def explain_trees(data: Catalog, args: argparse.Namespace) -> DataFrame:
+    """Trace how stored trees respond to chosen months and ratings."""
+    return save_by_suffix(county_trees.explain_county_trees(data, args.models, args.training, args.vary), args.save)
+
+
 def merge_climate(data: Catalog, args: argparse.Namespace) -> DataFrame:
     """Merge climate releases into the stored county table."""
     return ingest.merge_climate_releases(data.table("climate_lines"), args.output)
@@ -139,13 +147,28 @@ def fit_farms(data: Catalog, args: argparse.Namespace) -> DataFrame:
     return farm_tables.store_models(data.farm_seasons, args.output, args.keys, model)
 
 
+def _mixed_terms(training: Years) -> Model:
+    return replace(BASELINE if EVENT_YEAR in training else BASE, years=training)
+
+
 def fit_mixed(data: Catalog, args: argparse.Namespace) -> DataFrame:
     """Fit and store one mixed model of all farms, and forecast a year with it."""
-    model = replace(BASELINE if EVENT_YEAR in args.training else BASE, years=args.training)
-    mixed = hierarchy.fit_farm_effects(data.farm_seasons, model).save(args.output)
+    mixed = hierarchy.fit_farm_effects(data.farm_seasons, _mixed_terms(args.training)).save(args.output)
     return save_by_suffix(hierarchy.mixed_forecasts(mixed, data.farm_seasons, args.target_year), args.save)
 
 
+def score_mixed(data: Catalog, args: argparse.Namespace) -> DataFrame:
+    """Forecast all farms' later seasons with a stored mixed model, with intervals."""
+    mixed = MixedModel.load(data.spark, "farm_id", _mixed_terms(args.training), hierarchy.FARM_SLOPES, args.models)
+    return save_by_suffix(hierarchy.mixed_intervals(mixed, data.farm_seasons, args.level), args.save)
+
+
+def resample_effects(data: Catalog, args: argparse.Namespace) -> DataFrame:
+    """Test the weather effects over all farms by leaving out and by resampling whole years, states or counties."""
+    fit = ClusteredFit.of(data.farm_seasons, replace(BASE, years=args.training), args.cluster)
+    return save_by_suffix(fit.tests(args.resamples), args.save)
+
+
 def reconcile(data: Catalog, args: argparse.Namespace) -> DataFrame:
     """Forecast a year for farms, counties, states and the nation so that production adds up."""
     model = replace(BASELINE, years=args.training)
@@ -192,7 +215,7 @@ ARGUMENTS = {
     "--save": {"help": "save the result here, as CSV or Parquet by the suffix"},
     "--plots": {"help": "folder for the fitted lines and observed points"},
     "--panel": {"required": True, "help": "stored state panel: a CSV file or a folder of them"},
-    "--models": {"required": True, "help": "what fit-farms or fit-trees wrote"},
+    "--models": {"required": True, "help": "what fit-farms, fit-mixed or fit-trees wrote"},
     "--states": {"nargs": "+", "default": STATES, "help": "postal abbreviations"},
     "--keys": {"nargs": "+", "default": FARM, "help": "the columns that name a group"},
     "--years": _year_range(PANEL_YEARS, "years of the panel"),
@@ -209,6 +232,10 @@ ARGUMENTS = {
     "--baseline-day": {"type": date.fromisoformat, "help": "the day whose fields are expected (the first)"},
     "--trees": {"type": int, "default": Boosting.n_trees, "help": "number of trees"},
     "--depth": {"type": int, "default": Boosting.depth, "help": "greatest depth of a tree"},
+    "--vary": {"nargs": "+", "default": nonlinear.SUMMER_INPUTS, "help": "the inputs to vary, such as t_jul"},
+    "--level": {"type": float, "default": 0.95, "help": "share of outcomes that an interval should hold"},
+    "--cluster": {"default": "year", "help": "the column whose groups of rows share their shocks"},
+    "--resamples": {"type": int, "default": 999, "help": "number of bootstrap samples"},
     "--strict": {"action": "store_true", "help": "fail, rather than warn, if data is too short"},
     "--every": {"help": "keep running at this interval, such as '10 minutes', rather than catch up and end"},
 }
@@ -229,10 +256,13 @@ COMMANDS = {
     county_study: ["--output", "--years", "--training", "--target-year"],
     fit_trees: ["--output", "--training", "--trees", "--depth"],
     score_trees: ["--models", "--save", "--training"],
+    explain_trees: ["--models", "--save", "--training", "--vary"],
     merge_climate: ["--output"],
     merge_uploads: ["--output"],
     fit_farms: ["--output", "--keys", "--training"],
     fit_mixed: ["--output", "--save", "--training", "--target-year"],
+    score_mixed: ["--models", "--save", "--training", "--level"],
+    resample_effects: ["--save", "--training", "--cluster", "--resamples"],
     reconcile: ["--save", "--training", "--target-year"],
     refresh_farms: ["--output", "--training"],
     score_farms: ["--models", "--output", "--keys", "--training"],

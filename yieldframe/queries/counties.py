@@ -176,6 +176,11 @@ def county_nonlinear_yield_model(spark: SparkSession, data_dir: str) -> DataFram
     return county_trees.train_county_trees(Catalog(spark, data_dir), new_folder(spark, "county-trees")).forecasts
 
 
+def county_weather_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How yields respond to each summer month's heat and rain, as the boosted trees have learned it."""
+    return county_trees.explain_county_trees(Catalog(spark, data_dir))
+
+
 def yield_loss_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance, given its summer, that a county's yield falls more than a tenth below trend."""
     data = Catalog(spark, data_dir)

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from yieldframe.catalog import Catalog
 from yieldframe.jobs import farm_tables
 from yieldframe.operators import effects, inference, ordering, profile, scenarios, validation
+from yieldframe.operators.cluster_resampling import ClusteredFit
+from yieldframe.operators.mixed import effect_tests
 from yieldframe.operators.regression import fit_histories
 from yieldframe.operators.resampling import bootstrap_years
 from yieldframe.operators.robust import fit_huber
@@ -196,12 +198,33 @@ def farm_mixed_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return hierarchy.mixed_forecasts(hierarchy.fit_farm_effects(seasons), seasons)
 
 
+def farm_mixed_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """95% intervals around the mixed model's later forecasts, also for farms with a short history or none."""
+    seasons = _seasons(spark, data_dir)
+    return hierarchy.mixed_intervals(hierarchy.fit_farm_effects(seasons), seasons)
+
+
+def farm_effect_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether farms really differ in their level, their trend, and their response to heat and to rain."""
+    return effect_tests(_seasons(spark, data_dir), "farm_id", BASELINE, hierarchy.FARM_SLOPES)
+
+
 def clustered_weather_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather effects over all farms, tested with allowance for shocks shared by a county, a year, or either."""
     clusters = {"county": "county_id", "year": "year"}
     return clustered_inference(_seasons(spark, data_dir), _POOLED_WEATHER, clusters, joint="two_way")
 
 
+def influential_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weather effects over all farms with each year left out in turn, to see which summers carry them."""
+    return ClusteredFit.of(_seasons(spark, data_dir), _POOLED_WEATHER, "year").influence()
+
+
+def resampled_weather_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weather effects over all farms, tested by the jackknife and the wild bootstrap, which suit so few years."""
+    return ClusteredFit.of(_seasons(spark, data_dir), _POOLED_WEATHER, "year").tests()
+
+
 def state_fixed_effects_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One set of trend and weather effects per state, each of its farms keeping its own level."""
     fits = effects.fit_within(_seasons(spark, data_dir).where("state IS NOT NULL"), ["state"], "farm_id", BASELINE)
