@@ -53,18 +53,21 @@ def _accumulate(
 ) -> DataFrame:
     """Fold the records that no earlier batch had into ``totals``, and return the totals that changed.
 
-    No lateness bound applies, so every record must be remembered. They are kept in a table beside the
-    totals and not as streaming state, where each would cost many times the space and time. Only its ids
-    are ever read again, and only in the ranges that a batch has. ``combine`` names the aggregate that
-    merges each column of two summaries. Rows of both tables bear their batch, so a replay adds nothing twice.
+    No lateness bound applies, so every record's id must be remembered. The ids are kept in a table beside the
+    totals and not as streaming state, where each would cost many times the space and time. They are read
+    again only in the ranges that a batch has. ``combine`` names the aggregate that merges each column of two
+    summaries. Rows of both tables bear their batch, so a replay adds nothing twice.
     """
     seen = KeyedTable(totals.spark, f"{totals.path}_records", ["record_id"], id_ranges("record_id", 1 << 24))
-    fresh = derive(batch.distinct(), batch=f"{number}L")
+    ids = batch.selectExpr("record_id", f"{number}L AS batch").distinct()
     if seen.exists():
-        fresh = materialize(fresh)
-        known = seen.read(among=fresh.select("record_id")).where(f"batch < {number}")
-        fresh = fresh.join(known.select("record_id"), "record_id", "left_anti")
-    added = summarise(seen.upsert(fresh))
+        ids = materialize(ids)
+        known = seen.read(among=ids.select("record_id")).where(f"batch < {number}")
+        new_ids = seen.upsert(ids.join(known.select("record_id"), "record_id", "left_anti"))
+        batch = batch.join(new_ids.select("record_id"), "record_id", "left_semi")
+    else:
+        seen.upsert(ids)
+    added = summarise(batch.distinct())
     if totals.exists():
         added = materialize(added)
         stored = materialize(totals.read(among=added.select(*totals.keys)))
