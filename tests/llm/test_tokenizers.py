@@ -127,6 +127,14 @@ def test_many_copies_get_their_count_without_multiplying_the_cache(spark, tmp_pa
     assert spark.read.parquet(f"{tmp_path}/*/*").count() == 8
 
 
+def test_the_stored_counts_are_scanned_once(spark, tmp_path, plans):
+    arguments = tokenizer_path(COUNTING_TOKENIZER), str(tmp_path)
+    with_token_counts(documents(spark, ["one two", "three"]), *arguments)
+    plans.clear()
+    assert column(with_token_counts(documents(spark, ["three", "one two"]), *arguments), "n_tokens") == [1, 2]
+    assert sum("tokenizer_digest" in plan for plan in plans) == 1
+
+
 def test_an_append_that_did_not_finish_is_not_trusted(spark, tmp_path):
     arguments = documents(spark, ["one two"]), tokenizer_path(COUNTING_TOKENIZER), str(tmp_path)
     with_token_counts(*arguments)

@@ -125,10 +125,11 @@ class CountCache:
         rows = rows.where(F.col("tokenizer_digest") == self._version).join(wanted, "content_digest", "left_semi")
         return rows.groupBy("content_digest").agg(F.min("n_tokens").alias("n_tokens"))
 
-    def append(self, counts: DataFrame) -> None:
-        """Store rows of ``content_digest, n_tokens``."""
-        rows = counts.select(F.lit(self._version).alias("tokenizer_digest"), "content_digest", "n_tokens")
-        rows.write.parquet(f"{self._folder}/counts{unused_name()}")
+    def append(self, counts: DataFrame) -> DataFrame:
+        """Store rows of ``content_digest, n_tokens``, and return their stored copy."""
+        part = f"{self._folder}/counts{unused_name()}"
+        counts.select(F.lit(self._version).alias("tokenizer_digest"), "content_digest", "n_tokens").write.parquet(part)
+        return self._spark.read.schema(self.SCHEMA).parquet(part).drop("tokenizer_digest")
 
 
 def _digest(content: Column) -> Column:
@@ -136,19 +137,19 @@ def _digest(content: Column) -> Column:
     return F.coalesce(F.unhex(F.substring(F.sha2(content, 256), 1, 32)), F.lit(b""))
 
 
-def _count_misses(docs: DataFrame, misses: DataFrame, counter: TokenCounter, cache: CountCache) -> None:
-    """Encode one copy of every text whose digest is among the ``misses``, and append the counts."""
+def _count_misses(docs: DataFrame, misses: DataFrame, counter: TokenCounter, cache: CountCache) -> DataFrame:
+    """Encode one copy of every text whose digest is among the ``misses``; append the counts and return them."""
     content = counter.normalised(valid_text("text"))
     texts = docs.select(content.alias("content")).withColumn("content_digest", _digest(F.col("content")))
     n_misses = misses.count()
     if not n_misses:
-        return
+        return misses.withColumn("n_tokens", F.lit(None).cast("long"))
     if n_misses <= BROADCAST_ROWS:
         texts = texts.join(F.broadcast(misses), "content_digest", "left_semi").dropDuplicates(["content_digest"])
     else:
         # Each task folds its copies before the shuffle, and the join reuses that shuffle.
         texts = texts.dropDuplicates(["content_digest"]).join(misses, "content_digest", "left_semi")
-    cache.append(texts.withColumn("n_tokens", chunked_udf(counter.count, "long", F.col("content"))))
+    return cache.append(texts.withColumn("n_tokens", chunked_udf(counter.count, "long", F.col("content"))))
 
 
 def with_token_counts(docs: DataFrame, tokenizer_file: str, cache_folder: str) -> DataFrame:
@@ -157,7 +158,7 @@ def with_token_counts(docs: DataFrame, tokenizer_file: str, cache_folder: str) -
     A null text is empty and has no tokens. Every row gets its counts, repeated rows and those with a null
     ``doc_id`` too; columns with these two names are replaced. An empty table leaves the cache as it is.
     Only the columns that the caller goes on to use are shuffled for the join with the counts, and a small
-    batch scans a large cache without shuffling it.
+    batch scans a large cache once, without shuffling it.
     """
     counter = TokenCounter(tokenizer_file)
     cache = CountCache(docs.sparkSession, cache_folder, counter.version)
@@ -169,8 +170,9 @@ def with_token_counts(docs: DataFrame, tokenizer_file: str, cache_folder: str) -
 
     slices = materialize(keyed.select(F.col(digest).alias("content_digest"), salt).distinct())
     wanted = broadcast_if_few(slices.select("content_digest"), slices.count())
-    misses = slices.select("content_digest").join(cache.read(wanted), "content_digest", "left_anti").distinct()
-    _count_misses(docs, materialize(misses), counter, cache)
+    hits = materialize(cache.read(wanted))
+    misses = slices.select("content_digest").distinct().join(hits, "content_digest", "left_anti")
+    known = hits.unionByName(_count_misses(docs, materialize(misses), counter, cache))
 
-    counts = slices.join(cache.read(wanted), "content_digest").withColumnRenamed("content_digest", digest)
+    counts = slices.join(known, "content_digest").withColumnRenamed("content_digest", digest)
     return keyed.join(counts.hint("merge"), [digest, salt], "left").drop(digest, salt)
