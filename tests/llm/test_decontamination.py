@@ -63,10 +63,10 @@ def test_a_large_benchmark_takes_one_signing_of_the_texts_and_stores_none(spark,
         words = f"array_join(transform(sequence(1, {n_words}), i -> concat('w', abs(hash({number}, i)))), ' ')"
         return f"'which of the following is ' || {words} AS text"
 
-    items = spark.range(20_000).selectExpr("id AS item_id", question("id", 11))
-    docs = spark.range(400).selectExpr("id AS doc_id", question("id * 50", "6 + int(id % 2)"))
+    items = spark.range(100_000).selectExpr("id AS item_id", question("id", 11))
+    docs = spark.range(400).selectExpr("id AS doc_id", question("id * 250", "6 + int(id % 2)"))
     found = column(with_benchmark_matches(docs, items), "benchmark_matches")
-    assert found == [[(50 * i, 7 + i % 2, (7 + i % 2) / 12)] for i in range(400)]
+    assert found == [[(250 * i, 7 + i % 2, (7 + i % 2) / 12)] for i in range(400)]
     over_texts = [plan for plan in plans if "Range (0, 400," in plan]
     assert ["ArrowEvalPython" in plan for plan in over_texts] == [True, False]
 
