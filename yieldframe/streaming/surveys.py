@@ -62,11 +62,9 @@ def _accumulate(
     ids = batch.selectExpr("record_id", f"{number}L AS batch").distinct()
     if seen.exists():
         ids = materialize(ids)
-        known = seen.read(among=ids.select("record_id")).where(f"batch < {number}")
-        new_ids = seen.upsert(ids.join(known.select("record_id"), "record_id", "left_anti"))
-        batch = batch.join(new_ids.select("record_id"), "record_id", "left_semi")
-    else:
-        seen.upsert(ids)
+        known = seen.read(among=ids.select("record_id")).where(f"batch < {number}").select("record_id")
+        ids, batch = (rows.join(known, "record_id", "left_anti") for rows in (ids, batch))
+    seen.upsert(ids)
     added = summarise(batch.distinct())
     if totals.exists():
         added = materialize(added)
