@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from yieldframe.functions.expressions import derive, listed, named, quoted
 from yieldframe.operators.joins import salted_join
+from yieldframe.operators.minimum_trace import reconcile_correlated
 from yieldframe.operators.mixed import LEVEL, MixedModel
 from yieldframe.operators.reconciliation import reconcile
-from yieldframe.operators.regression import Model
+from yieldframe.operators.regression import Model, prediction
 from yieldframe.operators.rollup import rollup_levels
 from yieldframe.operators.validation import backtest
 from yieldframe.plans.farms import FARM
 from yieldframe.plans.models import BASELINE
-from yieldframe.settings import MIN_PLANNING_SEASONS, NATION, TARGET_YEAR
+from yieldframe.settings import MIN_PLANNING_SEASONS, NATION, TARGET_YEAR, TRAINING_YEARS, Years
 from yieldframe.storage import materialize
 
 # Besides its level, a farm has its own pace of progress and its own response to heat and to rain.
@@ -76,31 +78,78 @@ def base_forecasts(
     model: Model = BASELINE,
     year: int = TARGET_YEAR,
     min_obs: int = MIN_PLANNING_SEASONS,
+    residuals: bool = False,
 ) -> DataFrame:
     """A forecast for ``year`` of every farm, county and state and of the nation, each from a fit of its own.
 
     Farms take part if they have ``min_obs`` training rows and, in that year, a forecast, a yield, some acres and
     a listed county. A region's fit is to the mean series of those farms, with derived terms taken from the means.
+    ``residuals`` adds a column of that name: a map from each training year to the actual less the fitted yield.
     """
     measures = [model.target, *(name for name, sql in model.terms.items() if name == sql)]
     in_year = f"year = {year:d}"
     that_year = {name: f"max({name}) FILTER (WHERE {in_year})" for name in ("county_id", "acres_harvested")}
     own_rows = f"collect_list(struct(year, {listed(measures)})) FILTER (WHERE {model.in_training} OR {in_year})"
-    tested = backtest(seasons, FARM, [model], year, min_obs, that_year | {"seasons": own_rows})
     figures = ["acres_harvested", "actual AS actual_yield", "forecast AS base_forecast", "rmse AS base_rmse"]
+    if residuals:
+        missed = f"past.{quoted(model.target)} - {prediction(model.terms, 'past')}"
+        figures.append(f"map_from_arrays(_trained.year, transform(_trained, past -> {missed})) AS residuals")
+
+    def trained(fitted: Model) -> dict[str, str]:
+        row = f"struct(year, {listed([fitted.target, *fitted.terms])})"
+        return {"_trained": f"collect_list({row}) FILTER (WHERE {fitted.in_training})"} if residuals else {}
+
+    tested = backtest(seasons, FARM, [model], year, min_obs, that_year | trained(model) | {"seasons": own_rows})
     taken = tested.where("error IS NOT NULL AND acres_harvested > 0")
     located = salted_join(taken, counties.select(*REGIONS["county"]), ["county_id"], spread_by="farm_id", how="inner")
     farms = materialize(located.selectExpr("'farm' AS level", *LEVELS["farm"], *figures, "seasons"))
 
-    region, acres = ["level", *REGIONS["county"]], {"acres_harvested": that_year["acres_harvested"]}
-    regions = backtest(_region_series(farms, measures), region, [replace(model, requires=())], year, carry=acres)
+    region, of_means = ["level", *REGIONS["county"]], replace(model, requires=())
+    carry = {"acres_harvested": that_year["acres_harvested"], **trained(of_means)}
+    regions = backtest(_region_series(farms, measures), region, [of_means], year, carry=carry)
     return farms.drop("seasons").unionByName(regions.selectExpr(*region, *figures), allowMissingColumns=True)
 
 
+def _with_production(reconciled: DataFrame) -> DataFrame:
+    state = f"if(level = 'nation', '{NATION}', state)"
+    return derive(reconciled, state=state, production_bu="reconciled_forecast * acres_harvested")
+
+
 def reconciled_forecasts(base: DataFrame) -> DataFrame:
     """:func:`base_forecasts` adjusted by their reliability, so that every level gives the same ``production_bu``."""
-    return derive(
-        reconcile(base, LEVELS, weight="acres_harvested"),
-        state=f"if(level = 'nation', '{NATION}', state)",
-        production_bu="reconciled_forecast * acres_harvested",
+    return _with_production(reconcile(base, LEVELS, weight="acres_harvested"))
+
+
+def correlated_forecasts(base: DataFrame, training: Years = TRAINING_YEARS) -> DataFrame:
+    """Like :func:`reconciled_forecasts`, but allowing for the errors that places shared in their ``residuals``."""
+    return _with_production(reconcile_correlated(base, LEVELS, "acres_harvested", training)).drop("residuals")
+
+
+def reconciliation_skill(base: DataFrame, training: Years = TRAINING_YEARS) -> DataFrame:
+    """Per level and method, the forecasts' ``bias``, ``mae`` and ``rmse``, with each place weighing its acres.
+
+    ``base`` needs its residuals. The methods are ``separate`` forecasts, which do not add up; ``bottom_up`` sums of
+    the farms'; and reconciliation under ``independent`` or ``correlated`` errors. ``rmse_ratio`` is below 1 where
+    a method beat the separate forecasts.
+    """
+    base = materialize(base)
+    plain = base.drop("residuals")
+    farms_only = derive(plain, base_forecast="CASE WHEN level = 'farm' THEN base_forecast END")
+    inputs = derive(plain, method="'independent'").unionByName(derive(farms_only, method="'bottom_up'"))
+    swept = reconcile(inputs, {level: [*keys, "method"] for level, keys in LEVELS.items()}, "acres_harvested")
+    forecasts = (
+        derive(plain, method="'separate'", reconciled_forecast="base_forecast"),
+        swept,
+        derive(correlated_forecasts(base, training), method="'correlated'"),
+    )
+    columns = ("level", "method", "acres_harvested AS acres", "reconciled_forecast - actual_yield AS error")
+    errors = reduce(DataFrame.union, (frame.selectExpr(*columns) for frame in forecasts))
+    figures = named(
+        n_places="count(*)",
+        bias="sum(error * acres) / sum(acres)",
+        mae="sum(abs(error) * acres) / sum(acres)",
+        rmse="sqrt(sum(error * error * acres) / sum(acres))",
     )
+    benchmark = "max(CASE WHEN method = 'separate' THEN rmse END) OVER (PARTITION BY level)"
+    skill = errors.groupBy("level", "method").agg(*figures)
+    return skill.selectExpr("*", f"try_divide(rmse, {benchmark}) AS rmse_ratio")
