@@ -6,7 +6,7 @@ for a whole batch of histories at once. The lines themselves are then ordinary a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +39,17 @@ def _stretch_errors(present: np.ndarray, years: np.ndarray, values: np.ndarray,
     return np.where(valid, np.maximum(yy - ratio(xy * xy, xx, valid), 0), np.inf)
 
 
-def _segment_numbers(stack: np.ndarray, min_rows: int, penalty: float) -> np.ndarray:
-    """From histories of rows ``[1, year, value]`` in year order, the number of each row's segment."""
+def in_slices(stack: np.ndarray) -> Iterator[slice]:
+    """Runs of histories that are few enough to be searched at once."""
+    step = _TABLE_ENTRIES // stack.shape[1] ** 2 + 1
+    return (slice(at, at + step) for at in range(0, len(stack), step))
+
+
+def segment_numbers(stack: np.ndarray, min_rows: int, penalty: float, variance: np.ndarray | None = None) -> np.ndarray:
+    """From histories of rows ``[1, year, value]`` in year order, the number of each row's segment.
+
+    The penalty is scaled by each history's ``variance``, by default that about its unbroken line.
+    """
     present, years, values = stack.transpose(2, 0, 1)
     if (np.diff(years, axis=1)[present[:, 1:] > 0] == 0).any():
         raise ValueError("A group has several rows for one year")
@@ -51,7 +60,7 @@ def _segment_numbers(stack: np.ndarray, min_rows: int, penalty: float) -> np.nda
     for _ in range(sizes.max() // min_rows):
         rest.append((errors + rest[-1][:, None, :]).min(axis=2))
     rest = np.array(rest)
-    per_break = penalty * np.log(sizes) * rest[1, :, 0] / (sizes - 2)
+    per_break = penalty * np.log(sizes) * (rest[1, :, 0] / (sizes - 2) if variance is None else variance)
     costs = rest[:, :, 0] + per_break * (np.arange(len(rest))[:, None] - 1)
     limit = costs.min(axis=0) + TIE
     remaining = (costs <= limit).argmax(axis=0)
@@ -84,8 +93,7 @@ def label_segments(
 
     def number(histories: pa.Array) -> pa.Array:
         stack = to_stack(histories, 3)
-        step = _TABLE_ENTRIES // stack.shape[1] ** 2 + 1
-        parts = [_segment_numbers(stack[at : at + step], min_rows, penalty) for at in range(0, len(stack), step)]
+        parts = [segment_numbers(stack[at], min_rows, penalty) for at in in_slices(stack)]
         return to_lists(np.concatenate(parts), keep=stack[:, :, 0] > 0)
 
     history = f"sort_array(collect_list(array(1D, double(year), double({quoted(value)}))))"
