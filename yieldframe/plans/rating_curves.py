@@ -6,8 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from yieldframe.functions.expressions import derive, named
+from yieldframe.functions.expressions import derive, exact, listed, named
 from yieldframe.operators.joins import salted_join
+from yieldframe.operators.local_level import ReportedSeries
 from yieldframe.operators.smoothing import smooth_levels
 from yieldframe.operators.warping import nearest_earlier_curves
 from yieldframe.plans.conditions import fill_gaps
@@ -25,6 +26,31 @@ def smoothed_ratings(
     return smooth_levels(weekly, [*keys, "year"], "week", "ge", WEEKS_OF_YEAR, step_variance, noise_variance)
 
 
+def seasons_by_state(weekly: DataFrame, counties: DataFrame) -> ReportedSeries:
+    """Every county's seasons of ``ge``, grouped by state. Counties that are not listed share a null state."""
+    located = weekly.join(counties.select("county_id", "state"), "county_id", "left")
+    return ReportedSeries.of(located, ["county_id", "year"], "week", "ge", WEEKS_OF_YEAR, by=["state"])
+
+
+def rating_shocks(seasons: ReportedSeries, threshold: float = 3.0) -> DataFrame:
+    """Every reported week with its scores under the variances learned for its group, and a ``verdict``.
+
+    A week stands out if its spike or its shift reaches ``threshold`` standard errors and neither neighbouring report
+    scores higher, since one event also disturbs those; of two that tie, the later counts. It is then a ``shift``, such
+    as hail, if the rating stayed changed, a ``spike``, such as a typing error, if it came back, and ``open`` if no
+    later report can tell yet. All other weeks are ``usual``, or null if they cannot be scored.
+    """
+    season = f"OVER (PARTITION BY {listed([*seasons.by, *seasons.keys])} ORDER BY {listed([seasons.period])})"
+    scored = derive(seasons.scores(seasons.variances()), _z="round(greatest(abs(spike_z), abs(shift_z)), 6)")
+    verdict = f"""CASE
+        WHEN _z IS NULL THEN NULL
+        WHEN _z < {exact(threshold)} OR _z < lag(_z) {season} OR _z <= lead(_z) {season} THEN 'usual'
+        WHEN lead(_z) {season} IS NULL THEN 'open'
+        WHEN abs(shift_z) > abs(spike_z) THEN 'shift'
+        ELSE 'spike' END"""
+    return derive(scored, verdict=verdict).drop("_z")
+
+
 def similar_seasons(
     weekly: DataFrame, counties: DataFrame, detrended: DataFrame, k: int = 3, max_shift_weeks: int = 2
 ) -> DataFrame:
