@@ -289,6 +289,8 @@ def test_models_can_be_fitted_per_state_on_other_years(awkward, tmp_path):
         ["fit-trees --output {out}/stumps --trees 1 --depth 1", "explain-trees --models {out}/stumps --vary t_jul"],
         ["fit-mixed --output {out}/mixed", "score-mixed --models {out}/mixed --level 0.8"],
         ["resample-effects --cluster county_id --resamples 99"],
+        ["reconcile --correlated --training 1990-2015 --target-year 2016"],
+        ["broken-trends --training 1988-2015 --min-years 5 --penalty 1", "rating-shocks --threshold 1.5"],
         ["field-drift --save {out}/drift.csv"],
         ["state-study --output {out}/states", "county-study --output {out}/counties"],
         [

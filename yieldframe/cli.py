@@ -10,13 +10,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from yieldframe.catalog import Catalog, RawFiles
+from yieldframe.catalog import COUNTY, Catalog, RawFiles
 from yieldframe.jobs import county_trees, farm_tables, ingest, state_models, state_tables, studies
 from yieldframe.operators.cluster_resampling import ClusteredFit
 from yieldframe.operators.mixed import MixedModel
 from yieldframe.operators.regression import Model
 from yieldframe.operators.trees import Boosting
-from yieldframe.plans import drift, forecasts, harvest, hierarchy, nonlinear, panels
+from yieldframe.plans import drift, forecasts, harvest, hierarchy, nonlinear, panels, rating_curves, trends
 from yieldframe.plans.farms import FARM
 from yieldframe.plans.models import BASE, BASELINE
 from yieldframe.queries import all_queries
@@ -172,10 +172,26 @@ def resample_effects(data: Catalog, args: argparse.Namespace) -> DataFrame:
 def reconcile(data: Catalog, args: argparse.Namespace) -> DataFrame:
     """Forecast a year for farms, counties, states and the nation so that production adds up."""
     model = replace(BASELINE, years=args.training)
-    base = hierarchy.base_forecasts(data.farm_seasons, data.counties, model, args.target_year)
+    inputs = (data.farm_seasons, data.counties, model, args.target_year)
+    base = hierarchy.base_forecasts(*inputs, residuals=args.correlated)
+    if args.correlated:
+        return save_by_suffix(hierarchy.correlated_forecasts(base, args.training), args.save)
     return save_by_suffix(hierarchy.reconciled_forecasts(base), args.save)
 
 
+def broken_trends(data: Catalog, args: argparse.Namespace) -> DataFrame:
+    """Forecast the counties' later years from their weather and their latest trend."""
+    panel = panels.feature_panel(data.county_monthly.where(data.years.condition), data.county_harvest, COUNTY)
+    model = replace(BASE, years=args.training)
+    return save_by_suffix(trends.broken_trend_forecasts(panel, COUNTY, model, args.min_years, args.penalty), args.save)
+
+
+def rating_shocks(data: Catalog, args: argparse.Namespace) -> DataFrame:
+    """List the weeks in which a county's rating changed for good, or a single report strayed."""
+    seasons = rating_curves.seasons_by_state(data.county_weekly, data.counties)
+    return save_by_suffix(rating_curves.rating_shocks(seasons, args.threshold).where("verdict != 'usual'"), args.save)
+
+
 def refresh_farms(data: Catalog, args: argparse.Namespace) -> DataFrame:
     """Merge uploads into the stored farm panel, and refit the farms whose training rows changed."""
     model = replace(BASELINE, years=args.training)
@@ -236,6 +252,10 @@ ARGUMENTS = {
     "--level": {"type": float, "default": 0.95, "help": "share of outcomes that an interval should hold"},
     "--cluster": {"default": "year", "help": "the column whose groups of rows share their shocks"},
     "--resamples": {"type": int, "default": 999, "help": "number of bootstrap samples"},
+    "--correlated": {"action": "store_true", "help": "allow for the errors that places have shared in the past"},
+    "--min-years": {"type": int, "default": 8, "help": "fewest seasons between two breaks"},
+    "--penalty": {"type": float, "default": 3.0, "help": "the higher, the fewer breaks"},
+    "--threshold": {"type": float, "default": 3.0, "help": "standard errors from which a week stands out"},
     "--strict": {"action": "store_true", "help": "fail, rather than warn, if data is too short"},
     "--every": {"help": "keep running at this interval, such as '10 minutes', rather than catch up and end"},
 }
@@ -263,7 +283,9 @@ COMMANDS = {
     fit_mixed: ["--output", "--save", "--training", "--target-year"],
     score_mixed: ["--models", "--save", "--training", "--level"],
     resample_effects: ["--save", "--training", "--cluster", "--resamples"],
-    reconcile: ["--save", "--training", "--target-year"],
+    reconcile: ["--save", "--training", "--target-year", "--correlated"],
+    broken_trends: ["--save", "--training", "--min-years", "--penalty"],
+    rating_shocks: ["--save", "--threshold"],
     refresh_farms: ["--output", "--training"],
     score_farms: ["--models", "--output", "--keys", "--training"],
     score_uploads: ["--models", "--output", "--every"],

@@ -10,6 +10,7 @@ from yieldframe.operators.components import principal_scores
 from yieldframe.operators.lines import rank_features
 from yieldframe.operators.segmentation import fit_segments
 from yieldframe.plans import climate, conditions, harvest, imputation, outlook, panels, rating_curves, weather_effects
+from yieldframe.plans.trends import broken_trend_forecasts
 from yieldframe.session import concurrently
 from yieldframe.settings import MIN_SEASONS
 from yieldframe.storage import materialize, new_folder
@@ -62,6 +63,13 @@ def county_trend_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.withColumnRenamed("start_value", "start_yield")
 
 
+def county_broken_trend_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each county's later yields forecast from its weather and its latest trend, beside the unbroken trend's."""
+    data = Catalog(spark, data_dir)
+    monthly = data.county_monthly.where(data.years.condition)
+    return broken_trend_forecasts(panels.feature_panel(monthly, data.county_harvest, COUNTY), COUNTY)
+
+
 def yield_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """County yields weighted by area up to districts, states and the nation, for every field crop."""
     data = Catalog(spark, data_dir)
@@ -112,6 +120,18 @@ def smoothed_condition_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_curves.smoothed_ratings(Catalog(spark, data_dir).county_weekly, COUNTY)
 
 
+def state_rating_variances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state, how much a crop's underlying rating moves in a week and how much the reports of it scatter."""
+    data = Catalog(spark, data_dir)
+    return rating_curves.seasons_by_state(data.county_weekly, data.counties).variances()
+
+
+def county_rating_shocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every weekly rating tested for a lasting change in the crop and for a single stray report."""
+    data = Catalog(spark, data_dir)
+    return rating_curves.rating_shocks(rating_curves.seasons_by_state(data.county_weekly, data.counties))
+
+
 def similar_rating_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every rated season, the district's three past ones with the most alike curves, and their yields."""
     data = Catalog(spark, data_dir)

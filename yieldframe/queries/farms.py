@@ -192,6 +192,18 @@ def reconciled_yield_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return hierarchy.reconciled_forecasts(hierarchy.base_forecasts(data.farm_seasons, data.counties))
 
 
+def correlated_yield_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2020 forecasts of all levels made to add up, allowing for the errors that places have shared in the past."""
+    data = Catalog(spark, data_dir)
+    return hierarchy.correlated_forecasts(hierarchy.base_forecasts(data.farm_seasons, data.counties, residuals=True))
+
+
+def reconciliation_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far off the separate, bottom-up and reconciled 2020 forecasts were at each level."""
+    data = Catalog(spark, data_dir)
+    return hierarchy.reconciliation_skill(hierarchy.base_forecasts(data.farm_seasons, data.counties, residuals=True))
+
+
 def farm_mixed_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every farm's own level, trend and weather slopes, drawn towards those of all farms, and its 2020 forecast."""
     seasons = _seasons(spark, data_dir)
