@@ -291,6 +291,7 @@ def test_models_can_be_fitted_per_state_on_other_years(awkward, tmp_path):
         ["resample-effects --cluster county_id --resamples 99"],
         ["reconcile --correlated --training 1990-2015 --target-year 2016"],
         ["broken-trends --training 1988-2015 --min-years 5 --penalty 1", "rating-shocks --threshold 1.5"],
+        ["analog-outlook --weeks 30 --analogs 3"],
         ["field-drift --save {out}/drift.csv"],
         ["state-study --output {out}/states", "county-study --output {out}/counties"],
         [

@@ -16,7 +16,7 @@ from yieldframe.operators.cluster_resampling import ClusteredFit
 from yieldframe.operators.mixed import MixedModel
 from yieldframe.operators.regression import Model
 from yieldframe.operators.trees import Boosting
-from yieldframe.plans import drift, forecasts, harvest, hierarchy, nonlinear, panels, rating_curves, trends
+from yieldframe.plans import analogs, drift, forecasts, harvest, hierarchy, nonlinear, panels, rating_curves, trends
 from yieldframe.plans.farms import FARM
 from yieldframe.plans.models import BASE, BASELINE
 from yieldframe.queries import all_queries
@@ -192,6 +192,12 @@ def rating_shocks(data: Catalog, args: argparse.Namespace) -> DataFrame:
     return save_by_suffix(rating_curves.rating_shocks(seasons, args.threshold).where("verdict != 'usual'"), args.save)
 
 
+def analog_outlook(data: Catalog, args: argparse.Namespace) -> DataFrame:
+    """Forecast rated seasons, as of chosen weeks, from the past seasons that had gone most alike."""
+    inputs = (data.county_weekly, data.counties, data.county_harvest)
+    return save_by_suffix(analogs.analog_outlook(*inputs, args.weeks, args.analogs), args.save)
+
+
 def refresh_farms(data: Catalog, args: argparse.Namespace) -> DataFrame:
     """Merge uploads into the stored farm panel, and refit the farms whose training rows changed."""
     model = replace(BASELINE, years=args.training)
@@ -256,6 +262,8 @@ ARGUMENTS = {
     "--min-years": {"type": int, "default": 8, "help": "fewest seasons between two breaks"},
     "--penalty": {"type": float, "default": 3.0, "help": "the higher, the fewer breaks"},
     "--threshold": {"type": float, "default": 3.0, "help": "standard errors from which a week stands out"},
+    "--weeks": {"type": int, "nargs": "+", "default": analogs.OUTLOOK_WEEKS, "help": "weeks to forecast in, 27 to 35"},
+    "--analogs": {"type": int, "default": 10, "help": "number of past seasons to match"},
     "--strict": {"action": "store_true", "help": "fail, rather than warn, if data is too short"},
     "--every": {"help": "keep running at this interval, such as '10 minutes', rather than catch up and end"},
 }
@@ -286,6 +294,7 @@ COMMANDS = {
     reconcile: ["--save", "--training", "--target-year", "--correlated"],
     broken_trends: ["--save", "--training", "--min-years", "--penalty"],
     rating_shocks: ["--save", "--threshold"],
+    analog_outlook: ["--save", "--weeks", "--analogs"],
     refresh_farms: ["--output", "--training"],
     score_farms: ["--models", "--output", "--keys", "--training"],
     score_uploads: ["--models", "--output", "--every"],

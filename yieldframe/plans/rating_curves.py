@@ -51,6 +51,14 @@ def rating_shocks(seasons: ReportedSeries, threshold: float = 3.0) -> DataFrame:
     return derive(scored, verdict=verdict).drop("_z")
 
 
+def district_matches(filled: DataFrame, counties: DataFrame, k: int, max_shift_weeks: int = 2) -> DataFrame:
+    """From seasons that all have ``ge`` for the same weeks, each one's ``k`` nearest earlier ones in its district."""
+    curve = named(curve="sort_array(collect_list(struct(week, ge))).ge")
+    curves = filled.groupBy("county_id", "year").agg(*curve).join(counties, "county_id")
+    grouped = derive(curves, lone_county="CASE WHEN district_id IS NULL THEN county_id END")
+    return nearest_earlier_curves(grouped, ["district_id", "lone_county"], "county_id", k, max_shift_weeks)
+
+
 def similar_seasons(
     weekly: DataFrame, counties: DataFrame, detrended: DataFrame, k: int = 3, max_shift_weeks: int = 2
 ) -> DataFrame:
@@ -59,11 +67,7 @@ def similar_seasons(
     A crop may run up to ``max_shift_weeks`` early or late. A county without a district has only its own past.
     ``deviation`` is how far the matched season's yield lay from its trend, if that is known.
     """
-    season = ["county_id", "year"]
-    curve = named(curve="sort_array(collect_list(struct(week, ge))).ge")
-    curves = fill_gaps(weekly, ["county_id"]).groupBy(*season).agg(*curve).join(counties, "county_id")
-    grouped = derive(curves, lone_county="CASE WHEN district_id IS NULL THEN county_id END")
-    matches = nearest_earlier_curves(grouped, ["district_id", "lone_county"], "county_id", k, max_shift_weeks)
+    matches = district_matches(fill_gaps(weekly, ["county_id"]), counties, k, max_shift_weeks)
     outcomes = detrended.selectExpr("county_id AS match_county_id", "year AS match_year", "deviation")
     known = salted_join(matches, outcomes, ["match_county_id", "match_year"], spread_by="county_id")
     return known.select(*matches.columns, "deviation")

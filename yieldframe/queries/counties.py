@@ -10,6 +10,7 @@ from yieldframe.operators.components import principal_scores
 from yieldframe.operators.lines import rank_features
 from yieldframe.operators.segmentation import fit_segments
 from yieldframe.plans import climate, conditions, harvest, imputation, outlook, panels, rating_curves, weather_effects
+from yieldframe.plans.analogs import analog_outlook
 from yieldframe.plans.trends import broken_trend_forecasts
 from yieldframe.session import concurrently
 from yieldframe.settings import MIN_SEASONS
@@ -138,6 +139,12 @@ def similar_rating_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_curves.similar_seasons(data.county_weekly, data.counties, data.county_detrended)
 
 
+def analog_yield_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rated season's yield as forecast in July and August from the past seasons that had gone most alike."""
+    data = Catalog(spark, data_dir)
+    return analog_outlook(data.county_weekly, data.counties, data.county_harvest)
+
+
 def condition_features_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condition features as they were known on the first of August, September and October."""
     return conditions.features_as_of(conditions.county_ratings(Catalog(spark, data_dir).extract), COUNTY)
