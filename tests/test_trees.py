@@ -1,5 +1,7 @@
 """Boosted trees, by their accuracy on years that they have not seen."""
 
+from contextlib import ExitStack
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -9,6 +11,7 @@ from yieldframe.functions.expressions import derive
 from yieldframe.jobs.county_trees import explain_county_trees, score_county_trees, train_county_trees
 from yieldframe.operators.trees import Boosting, TreeModel
 from yieldframe.plans import harvest, nonlinear
+from yieldframe.session import METHOD_LIMIT_SETTING, wide_rows
 
 QUICK = Boosting(n_trees=4, depth=3)
 
@@ -50,6 +53,44 @@ def test_a_threshold_interaction_is_learned_the_same_under_any_partitioning(spar
     assert first.importance()["heat"] + first.importance()["rain"] == pytest.approx(1)
 
 
+def test_scoring_builds_no_vectors_and_reads_only_the_features_that_are_split_on(spark, tmp_path, capsys):
+    path = str(tmp_path / "seasons")
+    derive(spark.range(200), heat="double(id % 10)", moon="1D", loss="if(id % 10 > 6, -10D, 0D)").write.parquet(path)
+    seasons = spark.read.parquet(path)
+    model = TreeModel.train(seasons, ["id"], ["moon", "heat"], "loss", QUICK)
+    predictions = model.score(seasons).select("predicted")
+    predictions.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "ReadSchema: struct<heat:double>" in plan
+    assert "UDF" not in plan
+    assert rows_of(predictions.groupBy("predicted").count()) == [(-10, 60), (0, 140)]
+
+
+@pytest.mark.parametrize("boosting", [Boosting(), Boosting(n_trees=5, depth=10, min_leaf_rows=1)])
+def test_small_and_large_models_score_as_mllib_does_also_on_thresholds_and_gaps(spark, boosting):
+    features, random = ["heat", "rain", "wind"], np.random.default_rng(0)
+    units = np.array([1, 2.0**-14, 1e9])
+    table = pd.DataFrame(random.integers(-8, 8, size=(3000, 3)) * units, columns=features)
+    rows = spark.createDataFrame(table.assign(loss=random.normal(scale=0.01, size=len(table))).reset_index())
+    model = TreeModel.train(rows, ["index"], features, "loss", boosting)
+    # Thresholds lie halfway between the values that were learned from.
+    values = random.choice([*np.arange(-9, 9, 0.5), np.nan, np.inf, -np.inf], size=(2000, 3)) * units
+    cases = spark.createDataFrame([(i, *row) for i, row in enumerate(values.tolist())], ["index", *features])
+    cases = derive(cases, heat="if(index % 20 = 0, NULL, heat)")
+    found, expected = (score(cases).select("index", "predicted") for score in (model.score, model.pipeline.transform))
+    assert_same(found, expected, rtol=0, atol=1e-16)
+    assert model.score(cases).columns == [*cases.columns, "predicted"]
+
+
+def test_the_method_limit_is_put_back_after_failures_and_overlapping_jobs(spark):
+    before = spark.conf.get(METHOD_LIMIT_SETTING)
+    with ExitStack() as later, pytest.raises(KeyError), wide_rows(spark):
+        later.enter_context(wide_rows(spark))
+        assert spark.conf.get(METHOD_LIMIT_SETTING) == "8000" != before
+        raise KeyError
+    assert spark.conf.get(METHOD_LIMIT_SETTING) == before
+
+
 def test_the_job_ranks_inputs_and_its_stored_model_ignores_later_yields(sample, tmp_path):
     report = train_county_trees(sample.catalog, str(tmp_path / "real"), boosting=QUICK)
     importance = to_pandas(report.importance).sort_values("position")

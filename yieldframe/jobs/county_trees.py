@@ -19,6 +19,7 @@ from yieldframe.plans.nonlinear import (
     input_responses,
     tree_forecasts,
 )
+from yieldframe.session import wide_rows
 from yieldframe.settings import TRAINING_YEARS, Years
 from yieldframe.sources.sinks import write_parquet
 from yieldframe.storage import materialize
@@ -44,7 +45,8 @@ def train_county_trees(
 
     Without a single training season no model is stored, and both tables are empty.
     """
-    examples = materialize(_examples(data, training))
+    with wide_rows(data.spark):
+        examples = materialize(_examples(data, training))
     model = TreeModel.train(examples.where(training.condition), COUNTY_YEAR, list(SOURCES), "deviation", boosting)
     if model:
         model = model.save(data.spark, f"{folder}/model")
@@ -66,9 +68,11 @@ def explain_county_trees(
     data: Catalog, folder: str | None = None, training: Years = TRAINING_YEARS, inputs: Sequence[str] = SUMMER_INPUTS
 ) -> DataFrame:
     """How the latest model in ``folder``, or else a newly trained one, responds to each input in the training years."""
-    examples = materialize(_examples(data, training).where(training.condition))
+    with wide_rows(data.spark):
+        examples = materialize(_examples(data, training).where(training.condition))
     if folder:
         model = TreeModel.load(data.spark, f"{folder}/model")
     else:
         model = TreeModel.train(examples, COUNTY_YEAR, list(SOURCES), "deviation")
-    return input_responses(model, examples, inputs)
+    with wide_rows(data.spark):
+        return materialize(input_responses(model, examples, inputs))

@@ -2,23 +2,30 @@
 
 MLlib grows the trees from histograms that every task adds up, so the training rows may be any number. Around
 it, this module fills in missing inputs, makes training repeatable, and keeps fitted models as numbered versions.
+Rows are scored by the trees written as SQL, because building a row's vector costs far more than walking the trees.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 
-from yieldframe.functions.expressions import exact, named, quoted
+from yieldframe.functions.expressions import derive, exact, named, quoted
+from yieldframe.session import wide_rows
 from yieldframe.storage import SUCCESS_MARKER, is_finished, list_names, materialize, write_marker
 
 _ROWS_PER_TASK = 200_000
+# Larger models would take too long to plan and compile as SQL, so MLlib scores them.
+_MAX_SQL_NODES = 2_000
 _VECTOR, _FILLED = "_features", "_filled_"
+# A split or a leaf in MLlib's listing of a tree, which prints every number to its last bit.
+_NODE = re.compile(r"If \(feature (?P<feature>\d+) <= (?P<threshold>\S+)\)|Predict: (?P<leaf>\S+)")
 
 
 @dataclass(frozen=True)
@@ -40,6 +47,21 @@ def _snapped(value: str) -> str:
     return f"CASE WHEN abs(double({value})) < 1e300 THEN rint(double({value}) * 65536) / 65536 END"
 
 
+def _subtree(nodes: Iterator[re.Match], columns: Sequence[str], weight: float) -> str:
+    """SQL for the weighted prediction of the next subtree. ``nodes`` has each split before its left and right side."""
+    node = next(nodes)
+    if node["leaf"]:
+        return exact(weight * float(node["leaf"]))
+    left, right = _subtree(nodes, columns, weight), _subtree(nodes, columns, weight)
+    return f"if({quoted(columns[int(node['feature'])])} <= {exact(float(node['threshold']))}, {left}, {right})"
+
+
+def _total(terms: Sequence[str]) -> str:
+    """SQL for a sum, taken by halves so that hundreds of terms do not nest deeply."""
+    half = len(terms) // 2
+    return f"({_total(terms[:half])} + {_total(terms[half:])})" if half else terms[0]
+
+
 @dataclass(frozen=True)
 class TreeModel:
     """Fitted trees, together with the means that stand in for missing features."""
@@ -56,31 +78,33 @@ class TreeModel:
         and ordered by their keys alone, and the same rows give the same trees under any number of cores.
         """
         values = {name: _snapped(quoted(name)) for name in (*features, target)}
-        examples = materialize(rows.select(*keys, *named(**values)).where(f"{quoted(target)} IS NOT NULL"))
         means = (f"coalesce({_snapped(f'avg({quoted(name)})')}, 0D)" for name in features)
-        n_rows, *stand_ins = examples.selectExpr("count(*)", *means).first()
+        with wide_rows(rows.sparkSession):
+            examples = materialize(rows.select(*keys, *named(**values)).where(f"{quoted(target)} IS NOT NULL"))
+            n_rows, *stand_ins = examples.selectExpr("count(*)", *means).first()
         if not n_rows:
             return None
         fills = (
             f"coalesce({_snapped(quoted(name))}, {exact(mean)}) AS {quoted(_FILLED + name)}"
             for name, mean in zip(features, stand_ins)
         )
-        stages = [
-            SQLTransformer(statement=f"SELECT *, {', '.join(fills)} FROM __THIS__"),
-            VectorAssembler(inputCols=[_FILLED + name for name in features], outputCol=_VECTOR),
-            GBTRegressor(
-                featuresCol=_VECTOR,
-                labelCol=target,
-                predictionCol="predicted",
-                maxIter=boosting.n_trees,
-                maxDepth=boosting.depth,
-                stepSize=boosting.step,
-                minInstancesPerNode=boosting.min_leaf_rows,
-                seed=0,
-            ),
-        ]
+        filler = SQLTransformer(statement=f"SELECT *, {', '.join(fills)} FROM __THIS__")
+        assembler = VectorAssembler(inputCols=[_FILLED + name for name in features], outputCol=_VECTOR)
+        learner = GBTRegressor(
+            featuresCol=_VECTOR,
+            labelCol=target,
+            predictionCol="predicted",
+            maxIter=boosting.n_trees,
+            maxDepth=boosting.depth,
+            stepSize=boosting.step,
+            minInstancesPerNode=boosting.min_leaf_rows,
+            seed=0,
+        )
         placed = examples.repartition(n_rows // _ROWS_PER_TASK + 1, *keys).sortWithinPartitions(*keys)
-        return cls(Pipeline(stages=stages).fit(materialize(placed)))
+        # MLlib reads its input three times before the first tree, so it gets finished vectors.
+        with wide_rows(rows.sparkSession):
+            vectors = materialize(assembler.transform(filler.transform(placed)).select(_VECTOR, quoted(target)))
+        return cls(PipelineModel([filler, assembler, learner.fit(vectors)]))
 
     def save(self, spark: SparkSession, folder: str) -> TreeModel:
         """Store the model as the next version in ``folder``, and return the stored copy. Earlier versions stay."""
@@ -98,8 +122,17 @@ class TreeModel:
         return cls(PipelineModel.load(f"{folder}/{finished[-1]}"))
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``predicted``, without a shuffle. It is never null, whichever features a row lacks."""
-        return self.pipeline.transform(rows.drop("predicted")).drop(_VECTOR, *self.pipeline.stages[1].getInputCols())
+        """Add ``predicted``, without a shuffle. It is never null, whichever features a row lacks.
+
+        Unless the model has thousands of nodes, only the features that some tree splits on are read.
+        """
+        filler, assembler, trees = self.pipeline.stages
+        filled, columns = filler.transform(rows.drop("predicted")), assembler.getInputCols()
+        if trees.totalNumNodes > _MAX_SQL_NODES:
+            return trees.transform(assembler.transform(filled)).drop(_VECTOR, *columns)
+        weighted = zip(trees.trees, trees.treeWeights)
+        terms = [_subtree(_NODE.finditer(tree.toDebugString), columns, weight) for tree, weight in weighted]
+        return derive(filled, predicted=_total(terms)).drop(*columns)
 
     def importance(self) -> Mapping[str, float]:
         """Each feature's share of what all splits gained. All are 0 if no split was worth making."""

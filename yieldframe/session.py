@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -20,6 +21,8 @@ DEFAULTS = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
+_LONGEST_COMPILED_METHOD = 8000
 
 
 def get_session(cores: int | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
@@ -41,3 +44,22 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+@contextmanager
+def wide_rows(spark: SparkSession) -> Iterator[None]:
+    """Speed up the actions inside, if they compute dozens of columns at once. No result changes.
+
+    Spark fuses a stage into one method, and the JVM only interprets a method of over 8,000 bytes. Inside this block
+    such a stage runs as many short methods instead. Afterwards the session's own setting applies again.
+    """
+    before = int(spark.conf.get(METHOD_LIMIT_SETTING))
+    # Of blocks that overlap, as in several threads, only one that lowered the limit may put it back.
+    if before <= _LONGEST_COMPILED_METHOD:
+        yield
+        return
+    spark.conf.set(METHOD_LIMIT_SETTING, _LONGEST_COMPILED_METHOD)
+    try:
+        yield
+    finally:
+        spark.conf.set(METHOD_LIMIT_SETTING, before)
