@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, stated
 from tests.support.tables import assert_same, rows_of
-from yieldframe.llm import queries, sieve, sql, stripes
+from yieldframe.llm import exchange, queries, sieve, sql, stripes
 from yieldframe.llm.collocations import find_collocations, score_phrases
 
 COLUMNS = ("lang", "rank", "phrase", "frequency", "left_frequency", "right_frequency", "n_words", "score")
@@ -81,6 +81,20 @@ def test_a_hot_prefix_is_merged_in_parts_whose_totals_add_up(spark):
     assert sorted(entry[:2] for part in parts for entry in part.extensions) == sorted((f"w{i}", 40) for i in range(50))
 
 
+def test_a_prefix_that_is_never_extended_is_shuffled_once_however_many_tasks_see_it(spark, monkeypatch):
+    sent, deliver = [], exchange.Exchange.deliver
+
+    def recorded(self, blocks, *args):
+        sent.append(Counter(exchange._unpack(blocks.toArrow())["prefix"].to_pylist()))
+        return deliver(self, blocks, *args)
+
+    monkeypatch.setattr(exchange.Exchange, "deliver", recorded)
+    texts = spark.range(40, numPartitions=8).selectExpr("'en' AS lang", "concat('new york rare', id) AS text")
+    totals = stripes.count_stripes(texts, 3, 30, bucket_bytes=8 << 20).groupBy("prefix").sum("total")
+    assert rows_of(totals) == [("", 120), ("new", 40), ("new york", 40), ("york", 40)]
+    assert (sent[1]["york"], sent[2]["new york"]) == (1, 1)
+
+
 def test_scores_and_subsumption_are_exact_beyond_64_bits(spark):
     big = 10**18
     rows = [("a", 9 * big, [("b", 5 * big)]), ("b", 6 * big + 1, [("c", 5 * big - 2)]), ("c", 5 * big, [])]

Count each phrase prefix once in phrase_collocations

Symptom: phrase_collocations got dearer per GB as the corpus grew: five times the text took 6.6 times the shuffle and 5.7 times the CPU.
Evidence: The passes over two- and three-word prefixes grew 10 and 8.8 times (33 to 329 MB, 14 to 122 MB). A larger corpus has more frequent prefixes, and every chunk sent a stripe for each one it saw, only to recount a total that the pass before already had.
Fix: Send each prefix's total once, from the pass that found it. Chunks send only the words that can extend a prefix, and sieve each position once instead of twice.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 806 -> 762 s, shuffle 1.96 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 3.20 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 9365 -> 7259 s, shuffle 57.25 -> 42.02 GB, spill 0.00 -> 0.00 GB, read 31.73 -> 31.87 GB, longest task 37 -> 32 s, peak JVM execution memory of a task 303 -> 269 MB; with hot keys, at 0.6 GB of input CPU 385 -> 427 s, shuffle 0.40 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -7,6 +7,7 @@ stripe counts a language's words.
 Prefixes grow by one word per pass over the texts. A phrase can only be frequent if it is so without
 its first word and without its last, and a Bloom filter of the last pass's frequent phrases turns the others
 away before the shuffle. That filter only saves work: words are compared by their bytes, and counts are exact.
+The last pass has also counted the prefixes themselves, so a chunk sends nothing for one that it cannot extend.
 The stripe of a very frequent prefix is cut by its next words, and merged in many tasks.
 """
 
@@ -93,27 +94,32 @@ class _Chunk:
         lengths = np.diff(np.searchsorted(starts, np.sort(np.append(np.flatnonzero(kinds == 2), offsets))))
         self.room = np.repeat(lengths.cumsum(), lengths) - np.arange(len(starts))
 
-    def _keys(self, places: np.ndarray, length: int, skip: int = 0) -> np.ndarray:
-        words = (self.word_hashes.take(self.codes.take(places + step)) for step in range(skip, skip + length))
+    def _keys(self, places: np.ndarray, length: int) -> np.ndarray:
+        words = (self.word_hashes.take(self.codes.take(places + step)) for step in range(length))
         return reduce(_extend, words, _hashes(self.langs).take(self.lang_codes.take(places)))
 
+    def _candidates(self, places: np.ndarray, prefixes: _Prefixes) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the consecutive ``places`` at which a longer frequent phrase may start, and the prefixes' keys."""
+        length = prefixes.length
+        if not length:
+            return places, self._keys(places, length)
+        # A phrase without its first word is the prefix at the next place, so each place is sieved only once.
+        places = np.append(places, places[-1] + 1)[: len(self.codes) - places[0]]
+        places = places[self.room[places] >= length]
+        keys = self._keys(places, length)
+        frequent = prefixes.sieve.passes(keys)
+        kept = np.flatnonzero(frequent[:-1] & frequent[1:] & (self.room[places[:-1]] > length))
+        return places[kept], keys[kept]
+
     def stripes(self, places: np.ndarray, prefixes: _Prefixes, exchange: Exchange) -> pa.Table:
-        """The stripes of the prefixes that start at ``places``.
+        """The stripes of the prefixes at the consecutive ``places``, with the words that can be frequent after them.
 
-        The empty word counts a prefix's occurrences that have no next word, or none that can be frequent there.
+        Only the empty prefix has a ``total`` here, as no earlier pass has counted it.
         """
         length, no_word = prefixes.length, len(self.vocabulary) - 1
-        places = places[self.room[places] >= length]
-        keys = self._keys(places, length)
-        frequent = prefixes.sieve.passes(keys)
-        places, keys = places[frequent], keys[frequent]
-        continued = np.flatnonzero(self.room[places] > length)
-        continued = continued[prefixes.sieve.passes(self._keys(places[continued], length, skip=1))]
-        following = np.full(len(places), no_word)
-        following[continued] = self.codes[places[continued] + length]
-
-        hot = prefixes.are_hot(keys)
-        buckets = exchange.buckets(keys + self.word_hashes[following] * hot)
+        places, keys = self._candidates(places, prefixes)
+        following = self.codes[places + length]
+        buckets = exchange.buckets(keys + self.word_hashes[following] * prefixes.are_hot(keys))
         order = np.argsort(mix(keys + buckets).view(np.int64) << no_word.bit_length() | following)
         places, following = places[order], following[order]
         identity = [buckets[order], self.lang_codes[places], *(self.codes[places + step] for step in range(length))]
@@ -126,16 +132,31 @@ class _Chunk:
                 "bucket": bucket,
                 "lang": self.langs.take(lang),
                 "prefix": pc.binary_join_element_wise(*spelled, " "),
-                "is_part": hot[order[entries[firsts]]],
+                "total": np.zeros(len(firsts), np.int64) if length else np.add.reduceat(counts, firsts),
                 "words": list_array(widths, self.vocabulary.take(following[entries])),
                 "counts": list_array(widths, counts.astype(np.int32)),
             }
         )
 
 
+def _total_stripes(phrases: pa.RecordBatch, exchange: Exchange) -> pa.Table:
+    """For phrases that the last pass has counted, stripes without words that bring those counts along."""
+    widths = np.zeros(len(phrases), np.int64)
+    return pa.table(
+        {
+            "bucket": exchange.buckets(phrases["key"].to_numpy().view(np.uint64)),
+            "lang": phrases["lang"],
+            "prefix": phrases["phrase"].cast(pa.string()),
+            "total": phrases["n"],
+            "words": list_array(widths, pa.array([], pa.string())),
+            "counts": list_array(widths, pa.array([], pa.int32())),
+        }
+    )
+
+
 def _merge(stripes: pa.Table, length: int, min_count: int) -> pa.Table:
     """Add up the stripes of each prefix word by word, and keep their totals and their frequent words."""
-    langs, prefixes, is_part, words, counts = (stripes[name].chunk(0) for name in stripes.column_names[1:])
+    langs, prefixes, shares, words, counts = (stripes[name].chunk(0) for name in stripes.column_names[1:])
     lang_codes, prefix_codes = (column.dictionary_encode().indices.to_numpy() for column in (langs, prefixes))
     identity = lang_codes.astype(np.int64) << 32 | prefix_codes
     _, firsts, merged = np.unique(identity, return_index=True, return_inverse=True)
@@ -144,13 +165,13 @@ def _merge(stripes: pa.Table, length: int, min_count: int) -> pa.Table:
     order = np.argsort(cells)
     starts, _ = runs(cells[order])
     cells, counts = cells[order[starts]], np.add.reduceat(counts.flatten().to_numpy()[order], starts, dtype=np.int64)
-    totals = np.add.reduceat(counts, runs(cells >> 32)[0])
+    totals = np.zeros(len(firsts), np.int64)
+    np.add.at(totals, merged, shares.to_numpy())
 
-    is_word = pc.not_equal(following.dictionary, "").to_numpy(zero_copy_only=False)
-    frequent = (counts >= min_count) & is_word[cells & 0xFFFFFFFF]
-    kept = (totals >= min_count) | is_part.to_numpy(zero_copy_only=False)[firsts]
-    widths = np.bincount(cells[frequent] >> 32, minlength=len(firsts))[kept]
-    langs, prefixes = langs.take(firsts[kept]), prefixes.take(firsts[kept])
+    frequent = counts >= min_count
+    widths = np.bincount(cells[frequent] >> 32, minlength=len(firsts))
+    kept = (totals > 0) | (widths > 0)
+    langs, prefixes, widths = langs.take(firsts[kept]), prefixes.take(firsts[kept]), widths[kept]
     words = following.dictionary.take(cells[frequent] & 0xFFFFFFFF)
     prefix_words = _hashes(pc.split_pattern(prefixes, " ").flatten()).reshape(-1, length).T if length else []
     keys = _extend(reduce(_extend, prefix_words, _hashes(langs))[owners_of(widths)], _hashes(words))
@@ -158,7 +179,9 @@ def _merge(stripes: pa.Table, length: int, min_count: int) -> pa.Table:
     return pa.table({"lang": langs, "prefix": prefixes, "total": totals[kept], "extensions": extensions})
 
 
-def _count_pass(texts: DataFrame, prefixes: _Prefixes, min_count: int, exchange: Exchange) -> DataFrame:
+def _count_pass(
+    texts: DataFrame, prefixes: _Prefixes, min_count: int, exchange: Exchange, last_pass: DataFrame | None = None
+) -> DataFrame:
     length = prefixes.length
 
     def deal_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,7 +192,14 @@ def _count_pass(texts: DataFrame, prefixes: _Prefixes, min_count: int, exchange:
                     places = np.arange(start, min(start + _CHUNK_WORDS, len(chunk.codes)))
                     yield exchange.deal(chunk.stripes(places, prefixes, exchange))
 
+    def deal_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (exchange.deal(_total_stripes(batch, exchange)) for batch in batches)
+
     blocks = texts.mapInArrow(deal_stripes, BLOCKS)
+    if last_pass is not None:
+        phrase = "concat_ws(' ', nullif(prefix, ''), word) AS phrase"
+        counted = last_pass.select("lang", "prefix", F.inline("extensions")).selectExpr("lang", phrase, "n", "key")
+        blocks = blocks.union(counted.mapInArrow(deal_totals, BLOCKS))
     return stored(exchange.deliver(blocks, lambda stripes: _merge(stripes, length, min_count), _STRIPES), "stripes")
 
 
@@ -186,5 +216,5 @@ def count_stripes(texts: DataFrame, max_words: int, min_count: int, bucket_bytes
     passes = [_count_pass(texts, _Prefixes.empty(), min_count, exchange)]
     for length in range(1, max_words):
         prefixes = _Prefixes.after(passes[-1], length, least_hot=bucket_bytes // 64)
-        passes.append(_count_pass(texts, prefixes, min_count, exchange))
+        passes.append(_count_pass(texts, prefixes, min_count, exchange, passes[-1]))
     return reduce(DataFrame.union, passes)
