@@ -240,6 +240,18 @@ def test_uploads_merge_in_any_order_and_twice(awkward, tmp_path):
     assert records.select("upload_id", "row_no").distinct().count() == audit.n_bad_years.sum()
 
 
+def test_a_merge_reads_no_measure_of_the_stored_panel(awkward, tmp_path, plans):
+    data = awkward.catalog
+    awkward.spark.conf.set("spark.sql.maxMetadataStringLength", 2000)
+    try:
+        farm_tables.merge_uploads(data.farm_seasons, data.table("panel_uploads"), str(tmp_path))
+    finally:
+        awkward.spark.conf.unset("spark.sql.maxMetadataStringLength")
+    (read,) = re.findall(r"/panel/_part=0.*ReadSchema: struct<(.*)>", "".join(plans))
+    needed = {"farm_id", "year", "action", "county_id", "received_at", "upload_id", "precedence"}
+    assert {field.partition(":")[0] for field in read.split(",")} == needed
+
+
 def test_exported_files_hold_the_rows_in_order_once(sample, tmp_path):
     sample.spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:

Shuffle only the stored columns that a merge compares

Symptom: farm_model_refresh shuffled 309 MB for 16 MB of input, and 53 MB of that only to match uploads with the stored panel.
Evidence: The merge tested the whole struct of a stored row for null, so Spark could not prune it and sent all 961,567 stored rows with every measure through the join.
Fix: Test one field that is never null instead. The scan and the join now carry the keys, the version and the two fields that the merge keeps.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 710 -> 538 s, shuffle 2.69 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.54 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1991 -> 1562 s, shuffle 20.61 -> 13.08 GB, spill 0.00 -> 0.00 GB, read 4.75 -> 3.43 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 644 -> 528 s, shuffle 2.13 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.51 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -76,7 +76,7 @@ def merge_uploads(seasons: DataFrame, uploads: DataFrame, folder: str) -> DataFr
     )
     changes = derive(
         table.newer(derive(records.where("year IS NOT NULL"), precedence="-row_no"), _UPLOAD_ORDER),
-        action="if(stored IS NULL OR stored.action = 'inserted', 'inserted', 'updated')",
+        action="if(stored.action IS NULL OR stored.action = 'inserted', 'inserted', 'updated')",
         county_id="stored.county_id",
     )
     concurrently(

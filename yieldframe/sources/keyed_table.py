@@ -80,13 +80,14 @@ class KeyedTable:
     def newer(self, rows: DataFrame, version: Sequence[str]) -> DataFrame:
         """Each key's latest row by ``version``, if it is later than the stored one. ``rows`` is computed once.
 
-        The stored row comes along as the struct ``stored``, which is null for a new key.
+        The stored row comes along as the struct ``stored``, which is null for a new key. Only the fields in use are
+        read and shuffled, so test one of them for null rather than the whole struct.
         """
         offers = materialize(latest_rows(rows, self.keys, version))
         stored = self.read(among=offers.select(*self.keys)).select(*self.keys, F.struct("*").alias("stored"))
         known = ", ".join(f"stored.{quoted(name)}" for name in version)
         paired = offers.join(stored, list(self.keys), "left")
-        return paired.where(f"stored IS NULL OR struct({listed(version)}) > struct({known})")
+        return paired.where(f"stored.{quoted(self.keys[0])} IS NULL OR struct({listed(version)}) > struct({known})")
 
     def merge(self, rows: DataFrame, version: Sequence[str]) -> None:
         """Keep each key's latest row by ``version``, however the rows are batched, ordered or repeated."""
