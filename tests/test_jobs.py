@@ -3,7 +3,9 @@
 import json
 import re
 import shutil
+from collections import Counter
 from dataclasses import replace
+from datetime import datetime
 
 import pandas as pd
 import pytest
@@ -14,9 +16,11 @@ from tests.support.tables import assert_same, rows_of, to_pandas
 from yieldframe import Years, cli
 from yieldframe.jobs import farm_tables, ingest, state_models, state_tables, studies
 from yieldframe.jobs.stages import RUNS_FOLDER, Stage, run_stages
+from yieldframe.plans.farms import first_seasons
 from yieldframe.plans.models import BASELINE
-from yieldframe.sources.panel_csv import write_state_panel
+from yieldframe.sources.panel_csv import PANEL_HEADER, write_state_panel
 from yieldframe.sources.sinks import write_parquet
+from yieldframe.sources.tables import SCHEMAS, ddl
 
 
 def read_single_csv(folder) -> pd.DataFrame:
@@ -228,6 +232,34 @@ def test_a_refresh_with_other_uploads_completes_one_that_stopped_after_its_merge
     assert_same(*(models.select("farm_id", "n_obs", "coef.*") for models in (stored.read(), fresh)))
 
 
+def test_a_refresh_cleans_the_panel_once_and_refits_without_reading_it_again(spark, tmp_path, plans):
+    # Made-up farms: 1 is corrected, 2 repeats a value, 3 loses its only row, 4 is new, and 5 and null send nothing.
+    stored = [(1, 2000, 40.0), (1, 2000, 99.0), (1, 2001, None), (1, None, 7.0), (2, 2000, 41.0), (3, 2000, 42.0)]
+    stored += [(5, 2000, 43.0), (None, 2000, 44.0)]
+    measures = (1.0, 0.0, 70.0, 4.0, 16.0, 0.0, 100.0, 40.0)
+    rows = [(number, farm, None, "IA", year, value, *measures) for number, (farm, year, value) in enumerate(stored)]
+    seasons = first_seasons(spark.createDataFrame(rows, ddl(SCHEMAS["farm_panel"])))
+    sent = [(1, 2001, 45.0), (2, 2000, 41.0), (3, 2000, ""), (4, 2000, 46.0)]
+    files = [
+        (farm, farm, datetime(2024, 1, 1), f"{','.join(PANEL_HEADER)}\nIA,{','.join(map(str, (*values, *measures)))}")
+        for farm, *values in sent
+    ]
+    uploads = spark.createDataFrame(files * 2, ddl(SCHEMAS["panel_uploads"]))
+    report = farm_tables.refresh_models(seasons, uploads, str(tmp_path))
+    assert sum("row_id" in plan for plan in plans) == 1
+    first_fit, refit = (plan for plan in plans if "ArrowEvalPython" in plan)
+    assert "FileScan" in first_fit and "FileScan" not in refit
+    assert Counter(map(tuple, report.select("farm_id", "status", "old_n_obs", "n_obs").collect())) == {
+        (1, "refitted", 1, 2): 1,
+        (2, "unchanged", 1, 1): 1,
+        (3, "dropped", 1, None): 1,
+        (4, "added", None, 1): 1,
+        (5, "unchanged", 1, 1): 1,
+        (None, "dropped", 1, None): 1,
+        (None, "added", None, 1): 1,
+    }
+
+
 def test_uploads_merge_in_any_order_and_twice(awkward, tmp_path):
     data = awkward.catalog
     for batch in (2, 0, 2, 1):

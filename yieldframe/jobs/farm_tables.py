Gather a farm's training rows once for each fit in a refresh

Symptom: farm_model_refresh still shuffled 267 MB for 16 MB of input, and read the panel five times.
Evidence: The first fit cleaned the raw panel a second time (31 MB) and shuffled each row twice over, in its history and in the list for its digest (45 MB). The refit shuffled the whole panel again (27 MB) to find rows that the digests had just gathered.
Fix: Fit the first models from the panel just stored, shuffle plain rows by farm before they are packed, and keep the changed farms' rows with their digests for the refit.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 710 -> 538 s, shuffle 2.69 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.54 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1991 -> 1562 s, shuffle 20.61 -> 13.08 GB, spill 0.00 -> 0.00 GB, read 4.75 -> 3.43 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 644 -> 528 s, shuffle 2.13 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.51 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldframe.functions.expressions import array_of, derive, named, quoted
+from yieldframe.functions.expressions import array_of, derive, listed, named, quoted
 from yieldframe.operators.ordering import number_sorted_files
 from yieldframe.operators.regression import Model, fit_histories, fit_pooled, score, training_rows
 from yieldframe.plans.farms import FARM, FARM_YEAR
@@ -42,6 +43,14 @@ def _unchecked_farms(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/unchecked", FARM, _FARM_RANGES, present="unchecked")
 
 
+def _start_panel(seasons: DataFrame, folder: str) -> None:
+    """Store ``seasons`` as the panel in ``folder``, unless it has one."""
+    table = stored_panel(seasons.sparkSession, folder)
+    if not table.exists():
+        untouched = {"upload_id": "bigint(NULL)", "received_at": "CAST(NULL AS TIMESTAMP_NTZ)", "precedence": "0"}
+        table.upsert(derive(seasons, action="'kept'", **untouched).selectExpr(*_STORED_COLUMNS))
+
+
 def export_sorted(seasons: DataFrame, path: str) -> DataFrame:
     """Export a cleaned panel as headed CSV files that, in name order, hold it by state, farm and year.
 
@@ -62,16 +71,11 @@ def merge_uploads(seasons: DataFrame, uploads: DataFrame, folder: str) -> DataFr
     files = KeyedTable(seasons.sparkSession, f"{folder}/quarantine/files", ["upload_id"], _UPLOAD_RANGES)
     undated = KeyedTable(seasons.sparkSession, f"{folder}/quarantine/records", ["upload_id", "row_no"], _UPLOAD_RANGES)
 
-    def start_table() -> None:
-        if not table.exists():
-            untouched = {"upload_id": "bigint(NULL)", "received_at": "CAST(NULL AS TIMESTAMP_NTZ)", "precedence": "0"}
-            table.upsert(derive(seasons, action="'kept'", **untouched).selectExpr(*_STORED_COLUMNS))
-
     records, *_ = concurrently(
         table.spark,
         lambda: materialize(upload_rows(uploads)),
         lambda: files.upsert(rejected_uploads(uploads)),
-        start_table,
+        lambda: _start_panel(seasons, folder),
         lambda: _unchecked_farms(table.spark, folder).upsert(uploads.selectExpr(*FARM, "true AS unchecked").distinct()),
     )
     changes = derive(
@@ -95,25 +99,36 @@ def refresh_models(seasons: DataFrame, uploads: DataFrame, folder: str, model: M
     one that stopped, whichever uploads it gets. A farm's ``status`` is 'added', 'dropped', 'refitted' or 'unchanged'.
     """
     panel, models = stored_panel(seasons.sparkSession, folder), stored_models(seasons.sparkSession, folder)
+    columns = ("year", model.target, *model.terms)
     # Adding zero makes -0.0 the same as 0.0.
-    row = array_of(f"{quoted(name)} + 0D" for name in ("year", model.target, *model.terms))
+    row = array_of(f"{quoted(name)} + 0D" for name in columns)
     digest = {"digest": f"sha2(to_json(sort_array(collect_list({row}))), 256)"}
 
-    def fit(rows: DataFrame) -> DataFrame:
-        return fit_histories(training_rows(rows, model), FARM, [model], carry=digest)
+    def training_by_farm(rows: DataFrame) -> DataFrame:
+        """Shuffled as plain rows, which are smaller than the lists made of them. A farm has one for each year."""
+        return training_rows(rows, model).repartition(*FARM)
+
+    def fit(training: DataFrame) -> DataFrame:
+        """Training rows are complete and have a column for every term, so no other column is needed."""
+        on_columns = replace(model, terms={name: name for name in model.terms}, requires=())
+        return fit_histories(training, FARM, [on_columns], carry=digest)
 
     if not models.exists():
-        models.upsert(fit(panel.read() if panel.exists() else seasons))
+        _start_panel(seasons, folder)
+        models.upsert(fit(training_by_farm(panel.read())))
     old = models.read().selectExpr(*FARM, *(f"{name} AS old_{name}" for name in ("digest", "n_obs", "rmse")))
     merge_uploads(seasons, uploads, folder)
 
     unchecked = _unchecked_farms(seasons.sparkSession, folder)
     senders = materialize(unchecked.read().select(*FARM))
-    digests = training_rows(panel.read(among=senders), model).groupBy(*FARM).agg(*named(**digest))
+    # A farm's rows stay with their digest, so that the refit need not search the panel for them again.
+    gathered = named(**digest, training=f"collect_list(struct({listed(dict.fromkeys(columns))}))")
+    digests = training_by_farm(panel.read(among=senders)).groupBy(*FARM).agg(*gathered)
     compared = digests.join(models.read(among=senders).selectExpr(*FARM, "digest AS old_digest"), list(FARM), "full")
-    changed = materialize(compared.where("digest IS DISTINCT FROM old_digest").select(*FARM))
+    changed = materialize(compared.where("digest IS DISTINCT FROM old_digest").select(*FARM, "training"))
     if not changed.isEmpty():
-        models.upsert(changed.join(fit(panel.read(among=changed)), list(FARM), "left"))
+        refits = fit(changed.select(*FARM, F.inline("training")))
+        models.upsert(changed.select(*FARM).join(refits, list(FARM), "left"))
     unchecked.upsert(derive(senders, unchecked="false"))
 
     status = """
