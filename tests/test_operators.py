@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.errors import PythonException
 
+from tests.support.plans import physical_plan
 from tests.support.tables import assert_same, rows_of, to_pandas
 from yieldframe import Model, Years
 from yieldframe.operators import (
@@ -103,6 +104,22 @@ def test_both_ways_of_fitting_give_the_textbook_line(points):
         assert figures.nothing == 0.0
 
 
+def test_models_on_the_same_rows_share_a_history_and_fit_as_they_do_alone(spark):
+    rows = [(key, year, year**1.5, year % 3 - 1.0, year**2 / 4) for key in ("a", None) for year in range(1, 7)]
+    rows += [("a", 7, 1.0, None, 3.0), ("a", None, 1.0, 1.0, 3.0), ("b", 1, None, None, None), ("c", 2, 1.0, 2.0, 3.0)]
+    seasons = spark.createDataFrame(rows, "key string, year int, x double, z double, y double")
+    loose = Model("loose", "y", {"x": "x"}, Years(1, 9))
+    strict = replace(loose, name="strict", requires=("z",))
+    models = [strict, loose, loose.adding("both", "z"), replace(strict, name="early", years=Years(1, 4))]
+    together = regression.fit_histories(seasons, ["key"], models)
+    assert physical_plan(together).count("partial_collect_list") == 3
+    columns = ["key", "n_obs", "model_rank", "coef.intercept", "coef.x", "r2"]
+    for model in models:
+        alone = regression.fit_histories(seasons, ["key"], [model])
+        assert_same(together.where(f"model = '{model.name}'").select(columns), alone.select(columns))
+    assert regression.fit_histories(seasons.limit(0), ["key"], models).collect() == []
+
+
 def test_histories_with_a_repeated_year_are_refused(points):
     with pytest.raises(PythonException, match="several rows for one year"):
         regression.fit_histories(points.union(points), ["key"], [LINE]).collect()

@@ -128,6 +128,16 @@ def history(model: Model, terms: Iterable[str] | None = None) -> str:
     return f"flatten(collect_list(CASE WHEN {model.in_training} THEN {row} END))"
 
 
+def _shared_history(model: Model, models: Sequence[Model]) -> str:
+    """One :func:`history` for all the ``models`` that train on the same rows as ``model``, with the terms of each."""
+
+    def trained_on(one: Model) -> tuple[str, Years, set[str]]:
+        return one.target, one.years, {*one.terms, *one.requires}
+
+    alike = [other for other in models if trained_on(other) == trained_on(model)]
+    return history(replace(alike[0], terms=all_terms(alike)), all_terms(models))
+
+
 def unpack_histories(histories: pa.Array, n_terms: int) -> tuple[np.ndarray, np.ndarray]:
     """The years and the stack ``[1, terms..., target]`` of a batch of histories, in year order."""
     packed = to_stack(histories, n_terms + 3)
@@ -181,7 +191,8 @@ def fit_histories(
     Args:
         seasons: Rows with ``year``, unique in the keys and the year, with null and never NaN for unknown.
         keys: The columns that name a group.
-        models: The models; each gives a row per group with at least ``min_obs`` training rows.
+        models: The models; each gives a row per group with at least ``min_obs`` training rows. Those that
+            train on the same rows share one packed history.
         carry: Further aggregates over all of a group's rows, such as the row to forecast. They come
             with the fit, which saves a second pass and a join.
         details: Also give what inference needs: ``n_terms`` (those not always 0, with the intercept),
@@ -191,9 +202,11 @@ def fit_histories(
     carry = dict(carry or {})
     terms = list(all_terms(models))
     n_terms = len(terms)
+    unused = np.array([[False, *(name not in model.terms for name in terms), False] for model in models])
 
-    def solve(histories):
+    def solve(histories, model_numbers):
         years, stack = unpack_histories(histories, n_terms)
+        np.copyto(stack, 0, where=unused[model_numbers.to_numpy(), None])
         fit = LeastSquares(stack)
         if not details:
             return to_struct(**_summary(fit))
@@ -205,13 +218,16 @@ def fit_histories(
             residuals=to_lists(fit.residuals(), keep=~np.isnan(years)),
         )
 
-    histories = {f"_history_{i}": history(model, terms) for i, model in enumerate(models)}
+    wanted = [_shared_history(model, models) for model in models]
+    names = [f"_history_{wanted.index(aggregate)}" for aggregate in wanted]
+    histories = dict(zip(names, wanted))
     packed = with_terms(seasons, *models).groupBy(*keys).agg(*named(**histories, **carry))
-    labelled = expand(["model", "_history"], zip((literal(model.name) for model in models), histories))
+    labels = [(literal(model.name), str(number), names[number]) for number, model in enumerate(models)]
+    labelled = expand(["model", "_model_number", "_history"], labels)
     per_model = derive(packed.selectExpr("*", labelled), n_obs=f"size(_history) div {n_terms + 3}")
     counted = per_model.where(f"n_obs >= {min_obs:d}")
     solver = batch_udf(solve, f"{_FIT}, {_DETAILS}" if details else _FIT)
-    return _model_table(counted.withColumn("fit", solver("_history")), [*keys, *carry], models)
+    return _model_table(counted.withColumn("fit", solver("_history", "_model_number")), [*keys, *carry], models)
 
 
 def fit_moments(moments: DataFrame, keep: Sequence[str], model: Model) -> DataFrame:
