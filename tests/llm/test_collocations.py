@@ -95,6 +95,23 @@ def test_a_prefix_that_is_never_extended_is_shuffled_once_however_many_tasks_see
     assert (sent[1]["york"], sent[2]["new york"]) == (1, 1)
 
 
+def test_the_small_chunks_of_a_task_share_one_block_per_bucket(spark, monkeypatch):
+    n_blocks, deliver = [], exchange.Exchange.deliver
+
+    def recorded(self, blocks, *args):
+        n_blocks.append((blocks.count(), self.n_buckets))
+        return deliver(self, blocks, *args)
+
+    monkeypatch.setattr(exchange.Exchange, "deliver", recorded)
+    # Each 10,000 rows reach the task as a batch of their own; the middle one has no word.
+    texts = spark.range(30_000, numPartitions=1).selectExpr(
+        "'en' AS lang", "if(id DIV 10000 = 1, '', concat('w', id % 100)) AS text"
+    )
+    words = stripes.count_stripes(texts, 1, 30, bucket_bytes=8 << 20).select(F.inline("extensions"))
+    assert rows_of(words.select("word", "n")) == sorted((f"w{number}", 200) for number in range(100))
+    assert n_blocks == [(4, 4)]
+
+
 def test_scores_and_subsumption_are_exact_beyond_64_bits(spark):
     big = 10**18
     rows = [("a", 9 * big, [("b", 5 * big)]), ("b", 6 * big + 1, [("c", 5 * big - 2)]), ("c", 5 * big, [])]

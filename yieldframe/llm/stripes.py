Send the stripes of several chunks in one set of blocks

Symptom: phrase_collocations made 22 times the shuffle blocks for five times the text (4,494 and 100,314), each with its own header and compression.
Evidence: Every chunk was cut into one block per bucket, and chunks and buckets both grow with the corpus: the word pass made 987 blocks on 0.10 GB and 22,454 on 0.51 GB.
Fix: A task collects up to 8 MB of stripes before it deals them, and frees each chunk's words before it reads the next.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 806 -> 762 s, shuffle 1.96 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 3.20 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 9365 -> 7259 s, shuffle 57.25 -> 42.02 GB, spill 0.00 -> 0.00 GB, read 31.73 -> 31.87 GB, longest task 37 -> 32 s, peak JVM execution memory of a task 303 -> 269 MB; with hot keys, at 0.6 GB of input CPU 385 -> 427 s, shuffle 0.40 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -13,7 +13,7 @@ The stripe of a very frequent prefix is cut by its next words, and merged in man
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -37,6 +37,7 @@ _SIEVE_BITS_PER_PHRASE = 16
 # A prefix is hot if it has a 1 / MAX_HOT_PREFIXES share of all occurrences, so there are no more than that.
 MAX_HOT_PREFIXES = 1 << 20
 _CHUNK_BYTES, _CHUNK_WORDS = 4 << 20, 1 << 20
+_DEAL_BYTES = 8 << 20
 _STRIPES = "lang string, prefix string, total long, extensions array<struct<word: string, n: long, key: long>>"
 
 
@@ -179,21 +180,34 @@ def _merge(stripes: pa.Table, length: int, min_count: int) -> pa.Table:
     return pa.table({"lang": langs, "prefix": prefixes, "total": totals[kept], "extensions": extensions})
 
 
+def _deal_together(tables: Iterable[pa.Table], exchange: Exchange) -> Iterator[pa.RecordBatch]:
+    """Deal small tables several at a time. Each deal makes a block per bucket, and buckets grow in number."""
+    held = []
+    for table in tables:
+        held.append(table)
+        if sum(waiting.nbytes for waiting in held) >= _DEAL_BYTES:
+            yield exchange.deal(pa.concat_tables(held).combine_chunks())
+            held.clear()
+    if held:
+        yield exchange.deal(pa.concat_tables(held).combine_chunks())
+
+
 def _count_pass(
     texts: DataFrame, prefixes: _Prefixes, min_count: int, exchange: Exchange, last_pass: DataFrame | None = None
 ) -> DataFrame:
     length = prefixes.length
 
+    def chunk_stripes(rows: pa.RecordBatch) -> Iterator[pa.Table]:
+        chunk = _Chunk(rows["lang"], rows["text"])
+        for start in range(0, len(chunk.codes), _CHUNK_WORDS):
+            yield chunk.stripes(np.arange(start, min(start + _CHUNK_WORDS, len(chunk.codes))), prefixes, exchange)
+
     def deal_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in chunks(batch["text"], _CHUNK_BYTES, len(batch)):
-                chunk = _Chunk(batch["lang"][rows], batch["text"][rows])
-                for start in range(0, len(chunk.codes), _CHUNK_WORDS):
-                    places = np.arange(start, min(start + _CHUNK_WORDS, len(chunk.codes)))
-                    yield exchange.deal(chunk.stripes(places, prefixes, exchange))
+        pieces = (batch[rows] for batch in batches for rows in chunks(batch["text"], _CHUNK_BYTES, len(batch)))
+        return _deal_together((table for piece in pieces for table in chunk_stripes(piece)), exchange)
 
     def deal_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (exchange.deal(_total_stripes(batch, exchange)) for batch in batches)
+        return _deal_together((_total_stripes(batch, exchange) for batch in batches), exchange)
 
     blocks = texts.mapInArrow(deal_stripes, BLOCKS)
     if last_pass is not None:
