@@ -5,6 +5,8 @@ import re
 import string
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -112,6 +114,12 @@ def test_the_small_chunks_of_a_task_share_one_block_per_bucket(spark, monkeypatc
     assert n_blocks == [(4, 4)]
 
 
+def test_the_next_words_of_a_stripe_travel_as_one_string():
+    chunk = stripes._Chunk(pa.array(["en", "en"]), pa.array(["b\ta\xa0c, B", ""]))
+    (stripe,) = chunk.stripes(np.arange(3), stripes._Prefixes.empty(), exchange.Exchange(1)).to_pylist()
+    assert (stripe["words"], stripe["counts"], stripe["total"]) == ("b a\xa0c", [2, 1], 3)
+
+
 def test_scores_and_subsumption_are_exact_beyond_64_bits(spark):
     big = 10**18
     rows = [("a", 9 * big, [("b", 5 * big)]), ("b", 6 * big + 1, [("c", 5 * big - 2)]), ("c", 5 * big, [])]

Send a stripe's next words as one string

Symptom: phrase_collocations still shuffled 2.6 times its input, four fifths of it as stripes.
Evidence: Every next word carried its own offset, and offsets compress badly. The passes over words and word pairs wrote 182 and 615 MB.
Fix: Join a stripe's words by spaces, as its prefix already is, and split them again in the merge.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 806 -> 762 s, shuffle 1.96 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 3.20 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 9365 -> 7259 s, shuffle 57.25 -> 42.02 GB, spill 0.00 -> 0.00 GB, read 31.73 -> 31.87 GB, longest task 37 -> 32 s, peak JVM execution memory of a task 303 -> 269 MB; with hot keys, at 0.6 GB of input CPU 385 -> 427 s, shuffle 0.40 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -115,7 +115,8 @@ class _Chunk:
     def stripes(self, places: np.ndarray, prefixes: _Prefixes, exchange: Exchange) -> pa.Table:
         """The stripes of the prefixes at the consecutive ``places``, with the words that can be frequent after them.
 
-        Only the empty prefix has a ``total`` here, as no earlier pass has counted it.
+        Only the empty prefix has a ``total`` here, as no earlier pass has counted it. The ``words`` are joined by
+        spaces, like those of the prefix: a list would need an offset for each, and offsets compress badly.
         """
         length, no_word = prefixes.length, len(self.vocabulary) - 1
         places, keys = self._candidates(places, prefixes)
@@ -134,7 +135,7 @@ class _Chunk:
                 "lang": self.langs.take(lang),
                 "prefix": pc.binary_join_element_wise(*spelled, " "),
                 "total": np.zeros(len(firsts), np.int64) if length else np.add.reduceat(counts, firsts),
-                "words": list_array(widths, self.vocabulary.take(following[entries])),
+                "words": pc.binary_join(list_array(widths, self.vocabulary.take(following[entries])), " "),
                 "counts": list_array(widths, counts.astype(np.int32)),
             }
         )
@@ -142,15 +143,14 @@ class _Chunk:
 
 def _total_stripes(phrases: pa.RecordBatch, exchange: Exchange) -> pa.Table:
     """For phrases that the last pass has counted, stripes without words that bring those counts along."""
-    widths = np.zeros(len(phrases), np.int64)
     return pa.table(
         {
             "bucket": exchange.buckets(phrases["key"].to_numpy().view(np.uint64)),
             "lang": phrases["lang"],
             "prefix": phrases["phrase"].cast(pa.string()),
             "total": phrases["n"],
-            "words": list_array(widths, pa.array([], pa.string())),
-            "counts": list_array(widths, pa.array([], pa.int32())),
+            "words": pa.nulls(len(phrases), pa.string()),
+            "counts": list_array(np.zeros(len(phrases), np.int64), pa.array([], pa.int32())),
         }
     )
 
@@ -161,8 +161,8 @@ def _merge(stripes: pa.Table, length: int, min_count: int) -> pa.Table:
     lang_codes, prefix_codes = (column.dictionary_encode().indices.to_numpy() for column in (langs, prefixes))
     identity = lang_codes.astype(np.int64) << 32 | prefix_codes
     _, firsts, merged = np.unique(identity, return_index=True, return_inverse=True)
-    following = words.flatten().dictionary_encode()
-    cells = np.repeat(merged, words.value_lengths().to_numpy()) << 32 | following.indices.to_numpy()
+    following = pc.split_pattern(words, " ").flatten().dictionary_encode()
+    cells = np.repeat(merged, counts.value_lengths().to_numpy()) << 32 | following.indices.to_numpy()
     order = np.argsort(cells)
     starts, _ = runs(cells[order])
     cells, counts = cells[order[starts]], np.add.reduceat(counts.flatten().to_numpy()[order], starts, dtype=np.int64)
