Free a chunk's working arrays sooner in phrase_collocations

Symptom: Collecting stripes before they are sent had raised a Python worker's peak memory.
Evidence: One task's word-pair pass, run alone in a plain process on one file, peaked at 300 MB against 283 to 286 MB before.
Fix: Drop the keys and the sort order once they are used, and hand freed pages back after each deal.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 806 -> 762 s, shuffle 1.96 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 3.20 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 9365 -> 7259 s, shuffle 57.25 -> 42.02 GB, spill 0.00 -> 0.00 GB, read 31.73 -> 31.87 GB, longest task 37 -> 32 s, peak JVM execution memory of a task 303 -> 269 MB; with hot keys, at 0.6 GB of input CPU 385 -> 427 s, shuffle 0.40 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -24,7 +24,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldframe.functions.linalg import ship_with_tasks, to_struct
-from yieldframe.llm.arrays import Lookup, binary_array, byte_view, list_array, mix, offsets_of, owners_of, runs
+from yieldframe.llm.arrays import (
+    Lookup,
+    binary_array,
+    byte_view,
+    list_array,
+    mix,
+    offsets_of,
+    owners_of,
+    release_memory,
+    runs,
+)
 from yieldframe.llm.exchange import BLOCKS, Exchange
 from yieldframe.llm.frames import chunks, stored
 from yieldframe.llm.sieve import Sieve
@@ -123,8 +133,9 @@ class _Chunk:
         following = self.codes[places + length]
         buckets = exchange.buckets(keys + self.word_hashes[following] * prefixes.are_hot(keys))
         order = np.argsort(mix(keys + buckets).view(np.int64) << no_word.bit_length() | following)
-        places, following = places[order], following[order]
-        identity = [buckets[order], self.lang_codes[places], *(self.codes[places + step] for step in range(length))]
+        places, following, buckets = places[order], following[order], buckets[order]
+        del keys, order
+        identity = [buckets, self.lang_codes[places], *(self.codes[places + step] for step in range(length))]
         entries, counts = runs(*identity, following)
         firsts, widths = runs(*(column[entries] for column in identity))
         bucket, lang, *words = (column[entries[firsts]] for column in identity)
@@ -188,6 +199,7 @@ def _deal_together(tables: Iterable[pa.Table], exchange: Exchange) -> Iterator[p
         if sum(waiting.nbytes for waiting in held) >= _DEAL_BYTES:
             yield exchange.deal(pa.concat_tables(held).combine_chunks())
             held.clear()
+            release_memory()
     if held:
         yield exchange.deal(pa.concat_tables(held).combine_chunks())
 
